@@ -1,0 +1,77 @@
+"""Reading large text files in parallel without losing their order or their multi-line records."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from remitweave.scaling.joins import lookup
+from remitweave.scaling.ordered import scan
+from remitweave.scaling.scratch import stage
+
+# A CSV line that, read from its start, ends inside a quoted field.
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+
+def number_as_read(rows: DataFrame, name: str, *, per_file: bool) -> DataFrame:
+    """Add `file_path` and number rows from 1 as they stand in their files, taken by name.
+
+    `rows` has to come straight from a file reader. The rows are not sorted: each split of a file
+    is counted, and a row's number is its place in its split plus the rows of the splits before.
+    """
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    placed = stage(rows.withColumns({"_split": split, "_id": F.monotonically_increasing_id()}))
+    splits = placed.groupBy("_split", "_split.file_path").agg(
+        F.count("*").alias("rows"), F.max("_id").alias("last_id")
+    )
+    ends = scan(
+        splits, per=["file_path"] if per_file else [], order=["_split"], totals={"end": F.col("rows")}
+    )
+    offsets = stage(ends.select("_split", (F.col("end") - F.col("last_id")).alias("_offset")))
+    return lookup(placed, offsets, "_split").select(
+        *rows.columns, "_split.file_path", (F.col("_id") + F.col("_offset")).alias(name)
+    )
+
+
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Turn rows of `file_id`, `line_no` and `raw` into CSV records, numbered by their first line."""
+    spans = _multi_line_records(lines)
+    members = stage(
+        spans.select("file_id", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "raw")))["raw"]
+    joined = (
+        lines.join(members, ["file_id", "line_no"])
+        .groupBy("file_id", "first")
+        .agg(F.array_join(in_order, "\n").alias("raw"))
+        .withColumnRenamed("first", "line_no")
+    )
+    records = lines.join(members, ["file_id", "line_no"], "left_anti").unionByName(joined)
+    return records.withColumn("raw", F.regexp_replace("raw", r"\r\z", "")).where("raw != ''")
+
+
+def _multi_line_records(lines: DataFrame) -> DataFrame:
+    """The `first` and `last` line of each record that has a line break inside quotes.
+
+    Whether a line ends inside quotes depends on whether it began inside them. Trying both shows
+    that it either keeps that state, flips it, or sets it regardless. The state anywhere is then
+    the last one set, flipped once for each flip since, and only lines with a quote take part.
+    """
+    in_order = {"per": ["file_id"], "order": ["line_no"]}
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    quoted = lines.where(F.col("raw").contains('"')).select(
+        "file_id",
+        "line_no",
+        F.col("raw").rlike(_ENDS_IN_QUOTES).alias("from_outside"),
+        F.concat(F.lit('"'), "raw").rlike(_ENDS_IN_QUOTES).alias("from_inside"),
+    )
+    flips = (from_outside & ~from_inside).cast("int")
+    flipped = scan(quoted, totals={"flips": flips}, **in_order)
+    anchor = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
+    anchored = scan(flipped, previous={"anchor": anchor}, **in_order)
+
+    begins_inside = (F.zeroifnull("anchor") + F.col("flips") - flips) % 2 == 1
+    opens, closes = ~begins_inside & from_outside, begins_inside & ~from_inside
+    ends = {"last": F.when(closes, F.col("line_no"))}
+    paired = scan(anchored.where(opens | closes), following=ends, **in_order)
+    return paired.where(opens & F.isnotnull("last")).withColumnRenamed("line_no", "first")
