@@ -12,6 +12,7 @@ TOTAL = "decimal(38,2)"
 MISSING = "nan"
 
 _HALF_MANTISSA = 2.0**27 + 1
+_COARSER_THAN_HUNDREDTHS = 2.0**46
 
 
 def total(amount: Column | str) -> Column:
@@ -44,4 +45,5 @@ def round_to_hundredths(value: Column) -> Column:
     upper_half = spread - (spread - value)
     error = (upper_half * 100 - scaled) + (value - upper_half) * 100
     on_tie = F.abs(scaled - F.rint(scaled)) == 0.5
-    return F.rint(F.when(on_tie, scaled + F.signum(error) / 2).otherwise(scaled)) / 100
+    rounded = F.rint(F.when(on_tie, scaled + F.signum(error) / 2).otherwise(scaled)) / 100
+    return F.when(F.abs(value) < _COARSER_THAN_HUNDREDTHS, rounded).otherwise(value)

@@ -11,15 +11,12 @@ decides from the queues' lengths how many go from which day to which, and joins
 matter. For that the task sees a bounded number of them, and another pass follows if it needs more.
 """
 
-from bisect import bisect_left
-from collections import Counter
-from heapq import heapify, heappop, heappush
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitweave.functions.names import vendor_token
+from remitweave.operators.queues import OUTCOME, Queue, serve
 from remitweave.scaling.joins import among, lookup, spread_out
 from remitweave.scaling.ordered import number_rows
 from remitweave.scaling.scratch import stage
@@ -27,11 +24,6 @@ from remitweave.scaling.scratch import stage
 ROWS_PER_POOL = 200_000
 
 _PAIRS_PER_ROW = 10_000
-_OUTCOME = """struct<
-    transfers: array<struct<
-        paid_on: int, payments_taken: bigint, due_on: int, invoices_taken: bigint, pairs: bigint>>,
-    unfinished: array<struct<is_payment: boolean, day: int, taken: bigint, size: bigint>>
->"""
 
 
 def assign_orphans(
@@ -79,7 +71,7 @@ def _queue_key(is_payment: Column | str = "is_payment", day: str = "day") -> Col
 
 
 def _serve_pools(ranked: DataFrame, queues: DataFrame, rows_per_pool: int) -> DataFrame:
-    """One pass: show each pool's queues, with a share of their front rows, to `_serve`."""
+    """One pass: show each pool's queues, with a share of their front rows, to `serve`."""
     waiting, rank = F.col("size") - F.col("taken"), F.col("rank")
     share = waiting / F.sum(waiting).over(Window.partitionBy("queue.pool"))
     shown = queues.withColumn("shown_to", F.col("taken") + F.ceil(share * rows_per_pool))
@@ -93,9 +85,9 @@ def _serve_pools(ranked: DataFrame, queues: DataFrame, rows_per_pool: int) -> Da
     pools = fronts.groupBy("queue.pool").agg(F.collect_list(queue).alias("queues"))
 
     def serve_each(batch: pa.Array) -> pa.Array:
-        return pa.array([_serve([_Queue(**queue) for queue in pool.as_py()]) for pool in batch])
+        return pa.array([serve([Queue(**queue) for queue in pool.as_py()]) for pool in batch])
 
-    return pools.select("pool", F.arrow_udf(serve_each, _OUTCOME)("queues").alias("outcome"))
+    return pools.select("pool", F.arrow_udf(serve_each, OUTCOME)("queues").alias("outcome"))
 
 
 def _pairs(transfers: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -114,84 +106,3 @@ def _pairs(transfers: DataFrame, ranked: DataFrame) -> DataFrame:
         pairs = pairs.withColumns(place).join(ids, ["queue", "rank"])
     gap_days = F.abs(F.col("paid_on") - F.col("due_on")).alias("gap_days")
     return pairs.select("payment_id", "invoice_id", gap_days)
-
-
-class _Queue:
-    """A queue as a task sees it. `front` holds the `seq` of its next rows, the very next last."""
-
-    def __init__(self, is_payment: bool, day: int, taken: int, size: int, front: list):
-        self.is_payment, self.day, self.taken, self.size = is_payment, day, taken, size
-        self.front = [tuple(seq.values()) if isinstance(seq, dict) else seq for seq in front]
-
-    @property
-    def waiting(self) -> int:
-        return self.size - self.taken
-
-
-def _serve(queues: list[_Queue]) -> dict:
-    """Pair off one pool, gap by gap, until a side runs out or a row that was not shown is needed."""
-    transfers: list[dict] = []
-    while nearest := _nearest_days(queues):
-        if not _serve_gap(nearest, transfers):
-            unfinished = [
-                {"is_payment": q.is_payment, "day": q.day, "taken": q.taken, "size": q.size}
-                for q in queues
-                if q.waiting
-            ]
-            return {"transfers": transfers, "unfinished": unfinished}
-    return {"transfers": transfers, "unfinished": []}
-
-
-def _nearest_days(queues: list[_Queue]) -> dict[_Queue, list[_Queue]]:
-    """The payment queues at the pool's smallest gap, each with its one or two invoice queues."""
-    due = sorted((q for q in queues if q.waiting and not q.is_payment), key=lambda q: q.day)
-    days = [queue.day for queue in due]
-    by_gap: dict[int, dict[_Queue, list[_Queue]]] = {}
-    for paying in queues:
-        if paying.waiting and paying.is_payment:
-            at = bisect_left(days, paying.day)
-            for owed in due[max(at - 1, 0) : at + 1]:
-                by_gap.setdefault(abs(owed.day - paying.day), {}).setdefault(paying, []).append(owed)
-    return by_gap[min(by_gap)] if by_gap else {}
-
-
-def _serve_gap(nearest: dict[_Queue, list[_Queue]], transfers: list[dict]) -> bool:
-    """Make all pairs of one gap. Returns False on reaching a row whose order was not shown."""
-    claims = Counter(owed for choices in nearest.values() for owed in choices)
-    contested = []
-    for paying, (owed, *other) in nearest.items():
-        if other or claims[owed] > 1:
-            contested.append(paying)
-        else:
-            transfers.append(_transfer(paying, owed, min(paying.waiting, owed.waiting)))
-    if not all(paying.front for paying in contested):
-        return False
-
-    turns = [(paying.front[-1], paying.day, paying) for paying in contested]
-    heapify(turns)
-    while turns:
-        *_, paying = heappop(turns)
-        choices = [owed for owed in nearest[paying] if owed.waiting]
-        if not all(owed.front for owed in choices):
-            return False
-        if choices:
-            transfers.append(_transfer(paying, min(choices, key=lambda owed: owed.front[-1]), 1))
-            if paying.front:
-                heappush(turns, (paying.front[-1], paying.day, paying))
-            elif paying.waiting:
-                return False
-    return True
-
-
-def _transfer(paying: _Queue, owed: _Queue, pairs: int) -> dict:
-    transfer = {
-        "paid_on": paying.day,
-        "payments_taken": paying.taken,
-        "due_on": owed.day,
-        "invoices_taken": owed.taken,
-        "pairs": pairs,
-    }
-    for queue in (paying, owed):
-        queue.taken += pairs
-        del queue.front[-pairs:]
-    return transfer

@@ -82,11 +82,12 @@ def _parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         filled = lines.where(F.col("raw").rlike(r"\S"))
         return uploads.type_note_lines(filled.withColumnRenamed("line_no", "record_no"))
     records = join_quoted_lines(lines)
+    is_empty = F.col("raw") == ""
     first_records = records.groupBy("file_id").agg(
-        F.min("line_no").alias("header_line"), F.min_by("raw", "line_no").alias("header")
+        F.min(F.struct(is_empty, "line_no", "raw")).alias("header")
     )
-    layout = uploads.csv_layout(F.col("header"), feed).alias("layout")
-    headers = stage(first_records.select("file_id", "header_line", layout))
-    record_no = F.col("line_no") - F.col("header_line")
+    layout = uploads.csv_layout(F.col("header.raw"), feed).alias("layout")
+    headers = stage(first_records.select("file_id", F.col("header.line_no").alias("start"), layout))
+    record_no = F.col("line_no") - F.col("start")
     numbered = lookup(records, headers, "file_id").withColumn("record_no", record_no)
-    return uploads.type_csv_records(numbered, feed)
+    return uploads.type_csv_records(numbered.where(~is_empty | (record_no == 0)), feed)

@@ -47,7 +47,7 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
         .withColumnRenamed("first", "line_no")
     )
     records = lines.join(members, ["file_id", "line_no"], "left_anti").unionByName(joined)
-    return records.withColumn("raw", F.regexp_replace("raw", r"\r\z", "")).where("raw != ''")
+    return records.withColumn("raw", F.regexp_replace("raw", r"\r\z", ""))
 
 
 def _multi_line_records(lines: DataFrame) -> DataFrame:
