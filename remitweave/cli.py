@@ -1,49 +1,74 @@
-"""Reconcile a folder of invoice, payment and note files, and write the report as JSON."""
+"""Reconcile a folder of invoice, payment and note files, and write the report as JSON.
+
+With --job, run one of the table jobs on a folder of Parquet tables instead.
+"""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
+from remitweave.plans.catalogue import jobs
 from remitweave.plans.reconciliation import reconcile_uploads
-from remitweave.rewriters import KEY_VARIABLE, HostedModel
+from remitweave.rewriters import KEY_VARIABLE, NAME_SETTING, URL_SETTING, HostedModel
 from remitweave.rules import DEFAULT_RULES, STATUSES, Rules
 from remitweave.session import build_session
+from remitweave.sources.feeds import MissingColumnsError
 from remitweave.sources.folder import parse_folder
+from remitweave.sources.sinks import write_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job and print what it wrote."""
+    """Run what the arguments ask for and print what was written."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if bool(options.model_url) != bool(options.model):
         parser.error("--model-url and --model go together")
     if options.id_digits < 1:
         parser.error("--id-digits must be at least 1")
-    rewriter = HostedModel(options.model_url, options.model) if options.model else None
 
-    spark = build_session(options.master)
+    model = {URL_SETTING: options.model_url, NAME_SETTING: options.model} if options.model else {}
+    run = _run_table_job if options.job else _reconcile_files
     try:
-        parsed = parse_folder(spark, options.input)
-    except (AnalysisException, FileNotFoundError) as error:
+        result = run(build_session(options.master, model), options, Rules(options.id_digits))
+    except (AnalysisException, FileExistsError, FileNotFoundError, MissingColumnsError) as error:
         parser.error(str(error))
-    report = reconcile_uploads(parsed, options.output, Rules(options.id_digits), rewriter)
-
     if options.show:
-        report.drop("orphan_payment_id", "explanation").show(options.show, truncate=40)
+        result.show(options.show, truncate=40)
+
+
+def _reconcile_files(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> DataFrame:
+    parsed = parse_folder(spark, options.input)
+    report = reconcile_uploads(parsed, options.output, rules, HostedModel.from_settings(spark))
     counts = dict(report.groupBy("status").count().collect())
     for status in STATUSES:
         print(f"{status:<14}{counts.get(status, 0):>12}")
     print(f"{sum(counts.values())} records are in {options.output}/report")
     print(f"Anything that was set aside is in {options.output}/quarantine")
+    return report.drop("orphan_payment_id", "explanation")
+
+
+def _run_table_job(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> DataFrame:
+    job, model = jobs()[options.job], HostedModel.from_settings(spark)
+    offered = {"output_dir": options.output, "rules": rules, "rewriter": model}
+    taken = {name: offered[name] for name in inspect.signature(job).parameters if offered.get(name)}
+    result = write_table(job(spark, options.input, **taken), f"{options.output}/result")
+    print(f"{result.count()} rows are in {options.output}/result")
+    return result
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="remitweave", description=__doc__)
+    names = sorted(jobs())
+    parser = argparse.ArgumentParser(
+        prog="remitweave", description=__doc__, epilog=f"jobs: {', '.join(names)}"
+    )
     parser.add_argument("input", help="folder with invoices*.csv, payments*.csv and notes*.json")
     parser.add_argument("output", help="folder for the report and the quarantine")
+    parser.add_argument("--job", choices=names, metavar="NAME", help="a table job; see below")
     parser.add_argument(
         "--id-digits",
         type=int,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ CITED_NOTE = " Note: '{note}'."
 Facts = dict[str, Column]
 
 
+@cache
 def explanation(rules: Rules) -> Column:
     """The rule-based explanation of a classified case that carries its signals. Never null."""
     facts, status = _facts(), F.col("status")

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from remitweave.functions.logic import holds
-from remitweave.functions.text import all_matches, first_match, matches
+from remitweave.functions.text import all_matches, first_match, jvm_regex, matches
 
 INVOICE_PREFIX = "INV-"
 
@@ -52,6 +52,11 @@ def mentioned_invoice_ids(text: Column | str, digits: int) -> Column:
     return F.transform(numbers, lambda number: F.concat(F.lit(INVOICE_PREFIX), number))
 
 
+def with_bare_invoice_ids(text: Column | str, digits: int) -> Column:
+    """The text with each invoice id, however it was written, reduced to its digits."""
+    return F.regexp_replace(text, jvm_regex(_sized(EITHER_ID, digits)), "$1")
+
+
 def suffixed_invoice_id(text: Column | str, digits: int) -> Column:
     """The first id written like INV-1001, even if letters follow it, as in INV-1001A."""
     return _invoice_id(text, SUFFIXED_ID, digits)

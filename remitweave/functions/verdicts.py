@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,7 +56,8 @@ def amount_gap() -> Column:
 def amount_outcome() -> Column:
     """Whether the payment is 'exact', 'short' or 'over', without tolerance; else 'unknown'."""
     gap = amount_gap()
-    return F.when(gap == 0, "exact").when(gap > 0, "short").when(gap < 0, "over").otherwise("unknown")
+    known = F.when(gap == 0, "exact").when(gap > 0, "short").when(gap < 0, "over")
+    return known.otherwise("unknown")
 
 
 def data_status(rules: Rules) -> Column:
@@ -68,6 +71,7 @@ def data_status(rules: Rules) -> Column:
     )
 
 
+@cache
 def case_status(rules: Rules) -> Column:
     """Unmatched if a side is missing, else what the text says, else what the figures say."""
     decided = F.coalesce(keyword_status("evidence_text", rules.vocabulary), data_status(rules))

@@ -80,7 +80,10 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     histogram = (
         scored.where(F.col("fold") == "test")
         .groupBy(F.floor(F.col("probability") * _SCORE_STEPS).alias("step"))
-        .agg(F.count_if("approved").alias("approved"), F.count_if(~F.col("approved")).alias("rejected"))
+        .agg(
+            F.count_if("approved").alias("approved"),
+            F.count_if(~F.col("approved")).alias("rejected"),
+        )
     )
     outranked = F.sum("rejected").over(Window.orderBy("step")) - F.col("rejected") / 2
     right_pairs = F.sum(F.col("approved") * F.col("outranked"))

@@ -33,7 +33,9 @@ def labelled_pairs(
         labels.where(F.col("is_match").isin(0, 1))
         .dropna(subset=PAIR_KEY)
         .groupBy(PAIR_KEY)
-        .agg(F.max("label_id").alias("label_id"), F.max_by("is_match", "label_id").alias("is_match"))
+        .agg(
+            F.max("label_id").alias("label_id"), F.max_by("is_match", "label_id").alias("is_match")
+        )
     )
     pairs = pair_up(lookup(deciding, payments, "payment_id", how="inner"), invoices)
     scored = score(pairs.where(F.isnotnull("invoice_id")), rules)
@@ -41,7 +43,7 @@ def labelled_pairs(
 
 
 def reliability(labelled: DataFrame) -> DataFrame:
-    """Per hundredth of confidence: how often it is right, and precision and recall from there up."""
+    """Per hundredth of confidence: its match rate, and precision and recall from there up."""
     band = F.rint(clipped(F.col("confidence")) * 100).cast("int").alias("band")
     bands = labelled.groupBy(band).agg(
         F.count("*").alias("pair_count"), F.sum("is_match").alias("match_count")

@@ -34,8 +34,9 @@ def fit_logistic(rows: DataFrame, features: Features, label: str, penalty: float
     )
     positive, negative = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if not (positive and negative):
-        return {INTERCEPT: math.log((positive + 1) / (negative + 1)), **dict.fromkeys(features, 0.0)}
-    learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=300)
+        odds = (positive + 1) / (negative + 1)
+        return {INTERCEPT: math.log(odds), **dict.fromkeys(features, 0.0)}
+    learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=2e-7, maxIter=300)
     model = learner.fit(examples)
     fitted = zip((INTERCEPT, *features), (model.intercept, *model.coefficients.toArray()))
     return {term: round(float(weight), _WEIGHT_DECIMALS) for term, weight in fitted}

@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from remitweave.operators import intake, linking
-from remitweave.operators.cases import CASE_COLUMNS, add_unpaid, assess
+from remitweave.operators.cases import CASE_COLUMNS, assess
 from remitweave.operators.notes import attach_notes, scope_notes
 from remitweave.operators.report import RECORD_COLUMNS, roll_up
 from remitweave.rules import DEFAULT_RULES, Rules
@@ -21,7 +21,7 @@ class Ledger:
 
     A feed is read only when a table needs it. It is then cleaned, searched for identifiers and
     staged in the shared scratch folder once, because several joins read it, each for a few
-    columns. Everything after that is a lazy plan.
+    columns. Asking for a table therefore runs those preparatory jobs; the table itself is lazy.
     """
 
     def __init__(self, load: Callable[[Feed], DataFrame], rules: Rules = DEFAULT_RULES):
@@ -90,7 +90,7 @@ class Ledger:
     @cached_property
     def links(self) -> DataFrame:
         """Each accepted payment beside its invoice, if any. Notes are not read for this."""
-        return linking.link_payments(self._routed_payments, self.invoices)
+        return linking.link_payments(self._routes, self.invoices)
 
     @cached_property
     def linked(self) -> DataFrame:
@@ -105,35 +105,34 @@ class Ledger:
     @cached_property
     def unpaid(self) -> DataFrame:
         """The accepted invoices that have no payment."""
-        self.prepare(INVOICES, PAYMENTS)
-        return linking.unpaid_invoices(self.invoices, self._routed_payments)
+        return linking.unpaid_invoices(self._routes, self.invoices)
 
     @cached_property
     def cases(self) -> DataFrame:
         """Every payment and every unpaid invoice, classified, scored and explained."""
-        self.prepare(INVOICES, PAYMENTS, NOTES)
-        unpaid = linking.unpaid_invoices(self.noted_invoices, self._routed_payments)
-        return assess(add_unpaid(self._noted_links, unpaid), self.rules)
+        return linking.assemble_cases(*self._both_sides, self.rules)
 
     @cached_property
     def linked_cases(self) -> DataFrame:
         """The cases that have both an invoice and a payment."""
-        return assess(self._noted_links.where("invoice_id IS NOT NULL"), self.rules)
+        links = linking.link_payments(*self._both_sides)
+        return assess(links.where("invoice_id IS NOT NULL"), self.rules)
 
     @cached_property
     def records(self) -> DataFrame:
         """The report: one record per accepted invoice and per orphan payment."""
-        return roll_up(assess(add_unpaid(self._noted_links, self.invoices), self.rules))
+        return roll_up(self.cases)
 
     @cached_property
-    def _routed_payments(self) -> DataFrame:
+    def _routes(self) -> linking.Routes:
         self.prepare(INVOICES, PAYMENTS)
         return linking.route_payments(self.payments, self.invoices)
 
     @cached_property
-    def _noted_links(self) -> DataFrame:
-        self.prepare(INVOICES, PAYMENTS, NOTES)
-        return linking.link_payments(self._routed_payments, self.noted_invoices)
+    def _both_sides(self) -> list:
+        """The routed payments and the noted invoices, worked out side by side."""
+        spark = self.prepare(INVOICES, PAYMENTS, NOTES).invoices.sparkSession
+        return concurrently(spark, lambda: self._routes, lambda: self.noted_invoices)
 
     def _prepared(self, feed: Feed) -> DataFrame:
         if feed.name not in self._staged:

@@ -101,7 +101,8 @@ def _pairs(transfers: DataFrame, ranked: DataFrame) -> DataFrame:
         ("payment_id", True, "paid_on", "payments_taken"),
         ("invoice_id", False, "due_on", "invoices_taken"),
     ):
-        place = {"queue": _queue_key(F.lit(is_payment), day), "rank": F.col(taken) + F.col("pair_no")}
+        rank = F.col(taken) + F.col("pair_no")
+        place = {"queue": _queue_key(F.lit(is_payment), day), "rank": rank}
         ids = ranked.select("queue", "rank", F.col("id").alias(id_column))
         pairs = pairs.withColumns(place).join(ids, ["queue", "rank"])
     gap_days = F.abs(F.col("paid_on") - F.col("due_on")).alias("gap_days")

@@ -114,7 +114,9 @@ def vendor_scorecard(cases: DataFrame) -> DataFrame:
     return per_vendor.withColumn("auto_match_rate", F.col("matched_count") / F.col("invoice_count"))
 
 
-def payment_delay_quantiles(linked: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def payment_delay_quantiles(
+    linked: DataFrame, percents: tuple[int, ...] = (50, 90, 99)
+) -> DataFrame:
     """Per vendor, exact percentiles of the days from due date to payment, negative when early.
 
     Delays are whole days, so even the largest vendor shrinks to a short histogram first.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,16 +51,18 @@ def payment_side(payments: DataFrame) -> DataFrame:
     return payments.withColumnsRenamed({name: f"payment_{name}" for name in _ON_BOTH_SIDES})
 
 
-def pair_up(payments: DataFrame, invoices: DataFrame) -> DataFrame:
+def pair_up(payments: DataFrame, invoices: DataFrame, busy_ids: Sequence[str] = ()) -> DataFrame:
     """Put each payment beside the invoice in its `invoice_id` and add their signals.
 
     Where there is no such invoice, `invoice_id` and the invoice's other columns come out null.
+    The payments for `busy_ids` are spread over all tasks, which assess them right after this join.
     """
     pairs = lookup(
         payment_side(payments).withColumnRenamed("invoice_id", "wanted_id"),
         invoice_side(invoices).withColumn("wanted_id", F.col("invoice_id")),
         "wanted_id",
         spread_by="payment_seq",
+        hot_keys=busy_ids,
     )
     return pairs.drop("wanted_id").withColumns(match_signals())
 

@@ -67,7 +67,8 @@ def remittance_clusters(invoices: DataFrame, payments: DataFrame, rules: Rules)
 
 def similar_vendor_names(invoices: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs of vendor names that share most of their trigrams, and so may be one vendor."""
-    return similar_texts(invoices.select("vendor"), threshold).toDF("vendor_a", "vendor_b", "jaccard")
+    pairs = similar_texts(invoices.select("vendor"), threshold)
+    return pairs.toDF("vendor_a", "vendor_b", "jaccard")
 
 
 def fuzzy_vendor_notes(invoices: DataFrame, scoped_notes: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def fuzzy_vendor_notes(invoices: DataFrame, scoped_notes: DataFrame) -> DataFram
             F.col("seq").alias("note_seq"), F.explode(words).alias("word")
         )
     )
-    alike = stage(similar_words(vendor_tokens(invoices), occurrences))
+    alike = similar_words(vendor_tokens(invoices), occurrences)
     return (
         tiled_join(occurrences, alike, ["word"])
         .groupBy("token", "note_seq")

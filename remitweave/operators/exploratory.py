@@ -139,7 +139,8 @@ def _notes_or_vendor_policy(invoices: DataFrame, notes: DataFrame, rules: Rules)
     loose = naming.where(F.isnull("invoice_id") & F.isnull("po_number")).select("candidate.*")
     token = F.when(F.isnull("note_text"), vendor_token("vendor"))
     candidates = _note_candidates(invoices, naming).withColumn("token", token)
-    return lookup(candidates, policy_notes(invoices, loose), "token", spread_by="invoice_id").select(
+    policies = policy_notes(invoices, loose)
+    return lookup(candidates, policies, "token", spread_by="invoice_id").select(
         "invoice_id",
         F.coalesce("note_text", "policy_note.note_text").alias("note_text"),
         F.coalesce("note_source", "policy_note.note_source").alias("note_source"),

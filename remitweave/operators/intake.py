@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.scaling.joins import among, lookup
+from remitweave.scaling.scratch import materialize
 from remitweave.sources.feeds import Feed
+from remitweave.sources.stored import DELETED
 
 ACCEPTED = "accepted"
 MISSING_ID = "missing_id"
@@ -57,26 +59,27 @@ def intake_schema(feed: Feed) -> str:
 
 
 def intake_changes(stored: DataFrame, delivery: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of an intake table that a delivery adds or alters.
+    """What a delivery changes in an intake table, ready to be merged into it by `seq`.
 
     An intake table has one row per set of repeats, with its `seq`, `copies` and `intake_state`.
-    A delivery that brings a second version of an id also withdraws the one accepted before.
+    A second version of an id also withdraws the one accepted before. A repeat with a lower `seq`
+    replaces the stored row, which comes back marked as deleted.
     """
     id_column, content = feed.id_column, F.struct(*feed.values).alias("content")
-    stored = stored.select(*feed.values, "seq", "copies", "intake_state")
     same_id = among(stored, delivery, id_column)
     same_unnamed_row = among(
         stored.where(F.isnull(id_column)).select("*", content),
         delivery.where(F.isnull(id_column)).select(content),
         "content",
     ).drop("content")
-    versions = (
-        delivery.withColumns({"copies": F.lit(1), "intake_state": F.lit(None)})
-        .unionByName(same_id)
-        .unionByName(same_unnamed_row)
+    versions = materialize(
+        same_id.unionByName(same_unnamed_row)
+        .withColumn("stored_seq", F.col("seq"))
+        .unionByName(delivery.withColumn("copies", F.lit(1)), allowMissingColumns=True)
         .groupBy(*feed.values)
         .agg(
             F.min("seq").alias("seq"),
+            F.min("stored_seq").alias("stored_seq"),
             F.sum("copies").alias("copies"),
             F.every(F.col("intake_state").eqNullSafe(CONFLICTING_ID)).alias("unaltered"),
         )
@@ -87,7 +90,15 @@ def intake_changes(stored: DataFrame, delivery: DataFrame, feed: Feed) -> DataFr
         .when(F.isnotnull("count"), CONFLICTING_ID)
         .otherwise(ACCEPTED)
     )
-    altered = versions.where(~F.col("unaltered"))
-    return lookup(altered, conflicts, id_column, spread_by="seq").select(
-        "seq", *feed.values, "copies", state.alias("intake_state")
+    keys = F.array_distinct(F.array("seq", F.coalesce("stored_seq", "seq")))
+    return (
+        lookup(versions.where(~F.col("unaltered")), conflicts, id_column, spread_by="seq")
+        .withColumn("key", F.explode(keys))
+        .select(
+            F.col("key").alias("seq"),
+            *feed.values,
+            "copies",
+            state.alias("intake_state"),
+            (F.col("key") != F.col("seq")).alias(DELETED),
+        )
     )

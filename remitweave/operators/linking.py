@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.functions.identifiers import mentioned_invoice_ids, quoted_invoice_id, quoted_po
 from remitweave.functions.logic import holds
-from remitweave.operators.cases import pair_up
+from remitweave.operators.cases import add_unpaid, assess, pair_up
 from remitweave.rules import Rules
-from remitweave.scaling.joins import lookup, not_among
+from remitweave.scaling.joins import among_any, find_hot_keys, lookup, not_among
+from remitweave.scaling.scratch import materialize
 
 BY_ID = "id"
 BY_PO = "po"
@@ -26,6 +29,12 @@ def with_quoted_ids(payments: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def quoted_invoices(quoting: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The invoices whose id or PO some payment quotes: all that linking those payments needs."""
+    ids, po_numbers = quoting.select("quoted_invoice_id"), quoting.select("quoted_po")
+    return among_any(invoices, {"invoice_id": ids, "po_number": po_numbers}, spread_by="seq")
+
+
 def po_owners(invoices: DataFrame) -> DataFrame:
     """Per PO number, the latest invoice that has it, which gets the payments that quote it."""
     return (
@@ -35,12 +44,19 @@ def po_owners(invoices: DataFrame) -> DataFrame:
     )
 
 
-def route_payments(quoting: DataFrame, invoices: DataFrame) -> DataFrame:
-    """To payments with their quoted ids, add `invoice_id`: the only invoice that each can be for.
+class Routes(NamedTuple):
+    """Payments with the only `invoice_id` that each can be for, and the ids that get very many."""
+
+    payments: DataFrame
+    busy_ids: list[str]
+
+
+def route_payments(quoting: DataFrame, invoices: DataFrame) -> Routes:
+    """Decide from its quoted ids which invoice each payment is for.
 
     That is the quoted invoice, which may not exist. If it does not and a PO is quoted, it is the
     PO's owner, and `po_invoice_count` says how many invoices have that PO. Few payments quote a
-    PO, and only those are shuffled here.
+    PO, and only those are shuffled here. `quoting` is read several times.
     """
     known_ids = invoices.selectExpr("invoice_id AS quoted_invoice_id", "invoice_id AS known_id")
     owners = po_owners(invoices).toDF("quoted_po", "po_owner", "po_invoice_count")
@@ -48,24 +64,33 @@ def route_payments(quoting: DataFrame, invoices: DataFrame) -> DataFrame:
     with_po = lookup(quoting.where(F.isnotnull("quoted_po")), owners, "quoted_po")
     with_po = lookup(with_po, known_ids, "quoted_invoice_id", spread_by="seq")
     with_po = with_po.withColumn("invoice_id", F.coalesce("known_id", "po_owner"))
-    without_po = quoting.where(F.isnull("quoted_po"))
-    without_po = without_po.withColumn("invoice_id", F.col("quoted_invoice_id"))
-    return without_po.unionByName(with_po.drop("known_id", "po_owner"), allowMissingColumns=True)
+    routed = (
+        quoting.where(F.isnull("quoted_po"))
+        .withColumn("invoice_id", F.col("quoted_invoice_id"))
+        .unionByName(materialize(with_po.drop("known_id", "po_owner")), allowMissingColumns=True)
+    )
+    return Routes(routed, find_hot_keys(routed, "invoice_id"))
 
 
-def link_payments(routed_payments: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Each routed payment beside its invoice, with the `link_method`: 'id', 'po' or 'none'."""
+def link_payments(routes: Routes, invoices: DataFrame) -> DataFrame:
+    """Each payment beside its invoice, with the `link_method`: 'id', 'po' or 'none'."""
     method = (
         F.when(F.isnull("invoice_id"), UNLINKED)
         .when(F.col("invoice_id") == F.col("quoted_invoice_id"), BY_ID)
         .otherwise(BY_PO)
     )
-    return pair_up(routed_payments, invoices).withColumn("link_method", method)
+    return pair_up(routes.payments, invoices, routes.busy_ids).withColumn("link_method", method)
+
+
+def unpaid_invoices(routes: Routes, invoices: DataFrame) -> DataFrame:
+    """The invoices that no payment is for."""
+    return not_among(invoices, routes.payments, "invoice_id")
 
 
-def unpaid_invoices(invoices: DataFrame, links: DataFrame) -> DataFrame:
-    """The invoices that no payment is linked to."""
-    return not_among(invoices, links, "invoice_id")
+def assemble_cases(routes: Routes, noted_invoices: DataFrame, rules: Rules) -> DataFrame:
+    """Every payment and every unpaid invoice as a classified, scored and explained case."""
+    links, unpaid = link_payments(routes, noted_invoices), unpaid_invoices(routes, noted_invoices)
+    return assess(add_unpaid(links, unpaid), rules)
 
 
 def orphan_payments(links: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from remitweave.functions.identifiers import quoted_invoice_id, quoted_po
 from remitweave.functions.names import vendor_token
 from remitweave.rules import Rules
 from remitweave.scaling.joins import among, lookup, not_among
+from remitweave.scaling.scratch import materialize
 from remitweave.scaling.substrings import first_text_containing, texts_containing_any
 
 INVOICE_SCOPE = "invoice"
@@ -37,9 +38,9 @@ def in_scope(scoped_notes: DataFrame, scope: str) -> DataFrame:
 
 
 def vendor_tokens(invoices: DataFrame) -> DataFrame:
-    """The `token` of each vendor that has one. Vendors that share a token repeat it."""
+    """The `token` of each vendor, worked out once per name. Vendors that share one repeat it."""
     vendors = invoices.select("vendor").distinct()
-    return vendors.select(vendor_token("vendor").alias("token"))
+    return materialize(vendors.select(vendor_token("vendor").alias("token")))
 
 
 def policy_notes(invoices: DataFrame, loose_notes: DataFrame) -> DataFrame:
@@ -87,7 +88,9 @@ def attach_notes(invoices: DataFrame, scoped_notes: DataFrame) -> DataFrame:
     )
 
 
-def unused_notes(noted_invoices: DataFrame, invoices: DataFrame, scoped_notes: DataFrame) -> DataFrame:
+def unused_notes(
+    noted_invoices: DataFrame, invoices: DataFrame, scoped_notes: DataFrame
+) -> DataFrame:
     """The notes that no invoice took: 'outranked' if one could have, else 'no_target'."""
     ids = invoices.selectExpr("invoice_id AS target")
     po_numbers = invoices.selectExpr("po_number AS target")

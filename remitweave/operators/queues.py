@@ -30,7 +30,7 @@ class Queue:
 
 
 def serve(queues: list[Queue]) -> dict:
-    """Pair off one pool, gap by gap, until a side runs out or a row that was not shown is needed."""
+    """Pair off one pool, gap by gap, until a side runs out or an unseen row is needed."""
     transfers: list[dict] = []
     while nearest := _nearest_days(queues):
         if not _serve_gap(nearest, transfers):
@@ -52,7 +52,8 @@ def _nearest_days(queues: list[Queue]) -> dict[Queue, list[Queue]]:
         if paying.waiting and paying.is_payment:
             at = bisect_left(days, paying.day)
             for owed in due[max(at - 1, 0) : at + 1]:
-                by_gap.setdefault(abs(owed.day - paying.day), {}).setdefault(paying, []).append(owed)
+                gap = abs(owed.day - paying.day)
+                by_gap.setdefault(gap, {}).setdefault(paying, []).append(owed)
     return by_gap[min(by_gap)] if by_gap else {}
 
 

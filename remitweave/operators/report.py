@@ -20,8 +20,9 @@ RECORD_COLUMNS = (*RECORD_KEY, *RECORD_VALUES)
 
 
 def of_first_case(value: Column | str) -> Column:
-    """Aggregate: a value of the case with the earliest payment, else of the one without any."""
-    return F.min_by(value, F.struct(F.isnull("payment_seq"), "payment_seq"))
+    """Aggregate: a value of the case with the earliest payment, or of an unpaid invoice's case."""
+    # The struct keeps min_by from skipping the null payment_seq of an unpaid invoice.
+    return F.min_by(value, F.struct("payment_seq"))
 
 
 def in_payment_order(*columns: str) -> Column:
@@ -33,15 +34,16 @@ def in_payment_order(*columns: str) -> Column:
 def roll_up(cases: DataFrame) -> DataFrame:
     """The report's records, plus the `first_payment_seq` by which orphans are ordered.
 
-    A record has the verdict of its first case and the mean confidence of all. A case without a
-    payment counts only if the invoice has no other, so a caller may pass one for every invoice
-    instead of working out which are unpaid.
+    A record has the verdict of its first case and the mean confidence of all. Payments are not
+    summed, and a later case does not change the verdict even if it is worse.
 
     A record lists its payments, so their ids and confidences do meet in one row. Everything else
     is reduced to the first case before the shuffle.
     """
     orphan_payment_id = F.when(F.isnull("invoice_id"), F.col("payment_id"))
-    verdict = F.struct("status", "confidence", "remaining_balance", "suggested_action", "explanation")
+    verdict = F.struct(
+        "status", "confidence", "remaining_balance", "suggested_action", "explanation"
+    )
     grouped = cases.groupBy("invoice_id", orphan_payment_id.alias("orphan_payment_id")).agg(
         of_first_case(verdict).alias("first"),
         in_payment_order("payment_id", "confidence").alias("payments"),
@@ -75,7 +77,9 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each record of either report with its `change_type`, `old_status` and new values."""
 
     def keyed(report: DataFrame, name: str) -> DataFrame:
-        return report.select(F.struct(*RECORD_KEY).alias("key"), F.struct(*RECORD_VALUES).alias(name))
+        return report.select(
+            F.struct(*RECORD_KEY).alias("key"), F.struct(*RECORD_VALUES).alias(name)
+        )
 
     change_type = (
         F.when(F.isnull("old"), "insert")
@@ -86,7 +90,6 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
     return (
         keyed(old, "old")
         .join(keyed(new, "new"), "key", "full")
-        .select(
-            "key.*", change_type.alias("change_type"), F.col("old.status").alias("old_status"), "new.*"
-        )
+        .withColumns({"change_type": change_type, "old_status": F.col("old.status")})
+        .select("key.*", "change_type", "old_status", "new.*")
     )

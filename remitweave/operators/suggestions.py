@@ -45,7 +45,9 @@ def best_invoices(
         .withColumn("score", (similarity + amount_ratio(paid, owed)) / 2)
         .groupBy(question)
         .agg(
-            F.min_by("offer.invoice_id", F.struct(-F.col("score"), "offer.seq")).alias("invoice_id"),
+            F.min_by("offer.invoice_id", F.struct(-F.col("score"), "offer.seq")).alias(
+                "invoice_id"
+            ),
             F.max("score").alias("score"),
         )
     )
@@ -65,7 +67,7 @@ def _offers(unpaid: DataFrame) -> DataFrame:
 
 
 def _nearest_offers(questions: DataFrame, offers: DataFrame, min_ratio: Decimal) -> DataFrame:
-    """Per question and nearby spelling, the `offer` just below the amount and the one just above."""
+    """Per question and nearby spelling, the `offer` just below the amount and just above it."""
     band = _amount_band(min_ratio)
     asked = questions.where(F.col("amount") > 0).distinct()
     asked = asked.withColumns({"token": vendor_token("payer_name"), "band": band})

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitweave.functions.identifiers import with_bare_invoice_ids
 from remitweave.functions.keywords import keyword_status
 from remitweave.functions.text import all_matches, jvm_regex, matches
 from remitweave.rules import Rules
@@ -20,15 +21,17 @@ from remitweave.scaling.scratch import stage
 BLANK = "*"
 NO_TOPIC = "(no recurring phrasing)"
 
-_SENTENCE_BREAK = r"[\r\n]+|(?<=[.!?])\s+(?=\p{Lu})"
+_SENTENCE_BREAK = r"[\r\n]+|(?<=[.!?\p{So}])\s+(?=\p{Lu})"
 _WORD = r"[\p{L}\p{N}]++(?:['-][\p{L}\p{N}]++)*+"
 
 
 def assign_topics(notes: DataFrame, rules: Rules, min_notes: int = 3) -> DataFrame:
     """Each uncovered note that has words, with the `phrasing` of its first recurring sentence."""
     undecided = keyword_status("text", rules.vocabulary).isNull()
-    uncovered = stage(spread_out(notes.select("seq", "text").where(undecided & matches("text", _WORD))))
-    sentences = stage(_phrasings(uncovered, min_notes))
+    has_words = matches("text", _WORD)
+    uncovered = stage(spread_out(notes.select("seq", "text").where(undecided & has_words)))
+    plain = uncovered.withColumn("text", with_bare_invoice_ids("text", rules.id_digits))
+    sentences = stage(_phrasings(plain, min_notes))
     recurring = sentences.groupBy("phrasing").count().where(F.col("count") >= min_notes)
     leading = (
         lookup(sentences, recurring, "phrasing", how="left_semi")
@@ -55,9 +58,8 @@ def summarize_topics(assigned: DataFrame) -> DataFrame:
 
 def _phrasings(notes: DataFrame, min_uses: int) -> DataFrame:
     """Each note's distinct phrasings, with the number of the sentence that first has it."""
-    sentences = notes.select(
-        "seq", F.posexplode(F.split("text", jvm_regex(_SENTENCE_BREAK))).alias("sentence_no", "text")
-    )
+    split = F.split("text", jvm_regex(_SENTENCE_BREAK))
+    sentences = notes.select("seq", F.posexplode(split).alias("sentence_no", "text"))
     words = sentences.select(
         "seq", "sentence_no", F.posexplode(all_matches("text", _WORD)).alias("place", "written")
     ).withColumn("word", F.when(~matches("written", r"\d"), F.lower("written")))

@@ -12,7 +12,9 @@ from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.sources.feeds import INVOICES, PAYMENTS
 
 
-def duplicate_payments(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def duplicate_payments(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Invoices that were paid the same amount more than once, whether or not a note says so."""
     return audits.duplicate_payments(Ledger.read(spark, data_dir, rules).linked)
 

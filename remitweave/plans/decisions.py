@@ -46,7 +46,9 @@ def case_confidence(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
     return scored.select(*CASE_KEY, *SIGNALS, "confidence")
 
 
-def explain_unmatched(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def explain_unmatched(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """A sentence on each orphan payment and each unpaid invoice."""
     ledger = Ledger.read(spark, data_dir, rules)
     unmatched = add_unpaid(ledger.links.where(F.isnull("invoice_id")), ledger.unpaid)

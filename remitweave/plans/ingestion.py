@@ -17,12 +17,16 @@ from remitweave.sources.feeds import INBOX_FILES, INVOICES, LEDGER_FEEDS, NOTES,
 from remitweave.sources.sinks import write_table
 
 
-def load_invoice_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_invoice_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read the uploaded invoice CSV files into a typed table that keeps their record order."""
     return _load(spark, data_dir, INVOICES, output_dir)
 
 
-def load_payment_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_payment_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read the uploaded payment CSV files into a typed table that keeps their record order."""
     return _load(spark, data_dir, PAYMENTS, output_dir)
 
@@ -35,7 +39,9 @@ def load_note_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 def file_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The files and records that cannot be read. The stored list also has their raw content."""
     files = INBOX_FILES.read(spark, data_dir)
-    rejects = (uploads.unreadable(uploads.parse_uploads(files, feed), feed) for feed in LEDGER_FEEDS)
+    rejects = (
+        uploads.unreadable(uploads.parse_uploads(files, feed), feed) for feed in LEDGER_FEEDS
+    )
     folder = f"{output_dir or new_folder(spark)}/quarantine/files"
     return write_table(reduce(DataFrame.union, rejects), folder).drop("raw")
 

@@ -16,12 +16,16 @@ def name_similarity(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
     return counterparties.name_pairs(Ledger.read(spark, data_dir, rules).linked)
 
 
-def payer_alias_groups(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def payer_alias_groups(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The spellings of each counterparty, grouped along chains of similar names on payments."""
     return counterparties.alias_groups(Ledger.read(spark, data_dir, rules).linked)
 
 
-def remittance_clusters(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def remittance_clusters(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Groups of invoices that bundled or carried-over payments tie together."""
     ledger = Ledger.read(spark, data_dir, rules).prepare(INVOICES, PAYMENTS)
     return counterparties.remittance_clusters(ledger.invoices, ledger.payments, rules)
@@ -32,7 +36,9 @@ def similar_vendor_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return counterparties.similar_vendor_names(INVOICES.read(spark, data_dir))
 
 
-def fuzzy_vendor_notes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def fuzzy_vendor_notes(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The loose notes that name a vendor, even where the name is misspelt."""
     notes = scope_notes(NOTES.read(spark, data_dir), rules)
     return counterparties.fuzzy_vendor_notes(INVOICES.read(spark, data_dir), notes)

@@ -12,7 +12,9 @@ from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.sources.feeds import INVOICES, NOTES, PAYMENTS
 
 
-def payment_reference_ids(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def payment_reference_ids(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The invoice id and the PO number that each delivered payment row quotes."""
     quoting = linking.with_quoted_ids(PAYMENTS.read(spark, data_dir), rules)
     return quoting.select("seq", "payment_id", "quoted_invoice_id", "quoted_po")
@@ -40,19 +42,25 @@ def orphan_payments(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
     return Ledger.read(spark, data_dir, rules).orphans.drop("seq")
 
 
-def remittance_mentions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def remittance_mentions(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every invoice that a reference names, which exposes payments that settle several."""
     ledger = Ledger.read(spark, data_dir, rules)
     return linking.remittance_mentions(ledger.links, ledger.invoices, rules)
 
 
-def orphan_best_invoice(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def orphan_best_invoice(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The most likely unpaid invoice for each orphan payment, by name and amount."""
     ledger = Ledger.read(spark, data_dir, rules)
     return best_invoices(ledger.orphans, ledger.unpaid)
 
 
-def orphan_assignment(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def orphan_assignment(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Orphan payments paired one to one with unpaid invoices of the same party and amount."""
     ledger = Ledger.read(spark, data_dir, rules)
     return assign_orphans(ledger.orphans, ledger.unpaid)
@@ -63,8 +71,10 @@ def note_scopes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
     return notes.scope_notes(NOTES.read(spark, data_dir), rules).select("seq", "scope", "target")
 
 
-def vendor_policy_notes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each vendor's policy note: the first note without an id that holds the vendor's first word."""
+def vendor_policy_notes(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each vendor's policy note: the first note without an id that holds its first word."""
     ledger = Ledger.read(spark, data_dir, rules)
     return notes.vendor_policy_notes(ledger.raw(INVOICES), ledger.notes)
 

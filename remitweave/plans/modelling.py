@@ -1,4 +1,4 @@
-"""Jobs that measure and learn. Each saves its weights in `model` and its test results in `quality`."""
+"""Jobs that measure and learn. Weights are saved in `model` and test results in `quality`."""
 
 from __future__ import annotations
 

@@ -33,7 +33,9 @@ def reconcile_report(
     ledger, output_dir = Ledger.read(spark, data_dir, rules), output_dir or new_folder(spark)
 
     def publish() -> DataFrame:
-        return sinks.write_table(ledger.records.select(*sinks.REPORT_FIELDS), f"{output_dir}/report")
+        return sinks.write_table(
+            ledger.records.select(*sinks.REPORT_FIELDS), f"{output_dir}/report"
+        )
 
     return with_record_key(with_quarantine(ledger.prepare(*LEDGER_FEEDS), output_dir, publish))
 

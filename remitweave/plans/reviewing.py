@@ -12,7 +12,9 @@ from remitweave.sources.feeds import REVIEW_EVENTS
 from remitweave.streaming.reviews import ReviewDesk
 
 
-def review_audit_trail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def review_audit_trail(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add new decisions to the stored audit log, and return each case's history in order."""
     desk = ReviewDesk(spark, output_dir or new_folder(spark))
     desk.record(REVIEW_EVENTS.read(spark, data_dir))

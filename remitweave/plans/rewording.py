@@ -62,7 +62,8 @@ def hosted_model_explanations(
 
 def realign_rewrites(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Match the stored replies back to their cases by key; the last reply to a case counts."""
-    cases, replies = Ledger.read(spark, data_dir, rules).cases, REWRITE_REPLIES.read(spark, data_dir)
+    cases = Ledger.read(spark, data_dir, rules).cases
+    replies = REWRITE_REPLIES.read(spark, data_dir)
     return rewriting.apply_replies(cases, replies, case_key()).select(
         *CASE_KEY, "case_key", "status", "suggested_action", "reply_seq", "ai_explanation"
     )

@@ -87,6 +87,9 @@ class Rules:
     unmatched_confidence: float = 0.2
 
     def __post_init__(self) -> None:
+        for name in ("vocabulary", "exploratory_vocabulary", "unknown_payers"):
+            if not isinstance(getattr(self, name), tuple):
+                raise TypeError(f"{name} must be a tuple")
         if self.id_digits < 1:
             raise ValueError(f"id_digits must be at least 1, not {self.id_digits}")
         for rule in (*self.vocabulary, *self.exploratory_vocabulary):

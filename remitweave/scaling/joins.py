@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from remitweave.scaling.scratch import materialize
 
 TILE_ROWS = 500
+HOT_KEY_ROWS = 10_000
+
+_SAMPLE_RATE = 0.01
+_MOST_HOT_KEYS = 100
+_SALTS_PER_TASK = 16
 
 
 def lookup(
@@ -20,20 +25,44 @@ def lookup(
     key: str,
     *,
     spread_by: str | None = None,
+    hot_keys: Sequence = (),
     how: str = "left",
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key. Neither side has to be small.
 
-    The join runs on the key together with its hash, for three reasons. Rows with a null key take
-    the hash of `spread_by` instead, so they do not all meet in one partition. The table gets a
-    shuffle of its own even if it was just grouped by the key, without which adaptive execution
-    cannot split the partition of a hot key. And sorting compares hashes rather than ids that
-    all begin alike. Spark still broadcasts the table if it finds it small enough.
+    The join runs on the key together with a hash of it, into which a salt can be mixed:
+
+    - Rows whose key is null or among the `hot_keys` are salted by their `spread_by` column, and
+      the table's row for a hot key is repeated for every salt.
+    - The table gets a shuffle of its own even if it was just grouped by the key. Adaptive
+      execution needs that to split the partition of a hot key that nobody announced.
+    - Sorting compares hashes rather than ids that all begin alike.
+
+    Spark still broadcasts the table if it finds it small enough.
     """
-    key_hash = F.xxhash64(key)
-    slot = F.when(F.isnull(key), F.xxhash64(spread_by)).otherwise(key_hash) if spread_by else key_hash
-    slotted = rows.withColumn("_slot", slot)
-    return slotted.join(table.withColumn("_slot", key_hash), ["_slot", key], how).drop("_slot")
+    row_salt = table_salt = F.lit(0)
+    if hot_keys:
+        is_hot, salts = F.col(key).isin(*hot_keys), _SALTS_PER_TASK * _shuffle_partitions(rows)
+        row_salt = F.when(is_hot, F.pmod(F.hash(spread_by), salts)).otherwise(0)
+        table_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    if spread_by:
+        row_salt = F.when(F.isnull(key), F.hash(spread_by)).otherwise(row_salt)
+
+    def slotted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_slot", salt).withColumn("_slot", F.xxhash64(key, "_slot"))
+
+    joined = slotted(rows, row_salt).join(slotted(table, table_salt), ["_slot", key], how)
+    return joined.drop("_slot")
+
+
+def find_hot_keys(rows: DataFrame, key: str) -> list:
+    """The most frequent keys among those with over `HOT_KEY_ROWS` rows, judged from a sample.
+
+    The list is short and only steers `lookup`: a key that it misses is still joined in full.
+    """
+    counts = rows.select(key).sample(_SAMPLE_RATE, seed=0).dropna().groupBy(key).count()
+    hot = counts.where(F.col("count") > HOT_KEY_ROWS * _SAMPLE_RATE)
+    return [row[key] for row in hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
 
 def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -47,13 +76,24 @@ def not_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, how="left_anti")
 
 
+def among_any(rows: DataFrame, wanted: Mapping[str, DataFrame], *, spread_by: str) -> DataFrame:
+    """The rows in which at least one of several columns has a wanted value.
+
+    `wanted` maps each column to a DataFrame whose only column holds the values.
+    """
+    marked, marks = rows, [f"_has_{column}" for column in wanted]
+    for mark, (column, values) in zip(marks, wanted.items()):
+        table = values.toDF(column).distinct().withColumn(mark, F.lit(True))
+        marked = lookup(marked, table, column, spread_by=spread_by)
+    return marked.where(F.coalesce(*marks)).select(rows.columns)
+
+
 def spread_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Deal rows over all shuffle partitions, ahead of a step that does much work per row.
 
     Adaptive execution sizes partitions by their bytes, and would hand few rows to one task.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def tiled_join(
@@ -110,3 +150,7 @@ def _place_on_tiles(
         F.pmod(F.xxhash64(*rows.columns), own_tiles).alias(own_axis),
         F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(other_axis),
     )
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,21 +1,22 @@
 """Joining words to their misspellings without comparing every word with every other.
 
 Two words score above 0.8 only if they have a common subsequence longer than two fifths of their
-total length. Each short word therefore lists what is left of it after a few deletions, and words
-meet on those remainders, which misses nothing. A long word has too many remainders, so a pair
-with a long word meets on a shared run of four letters, which nearly all such pairs have.
+total length. Short words therefore meet on their subsequences of just that length, which misses
+nothing and brings few strangers together. A long word has too many subsequences, so a pair with a
+long word meets on a shared run of four letters, which nearly all such pairs have.
 """
 
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.functions.names import name_similarity
 from remitweave.functions.text import all_matches
 from remitweave.scaling.joins import spread_out, tiled_join
-from remitweave.scaling.scratch import concurrently, stage
+from remitweave.scaling.scratch import concurrently, materialize
 
 THRESHOLD = 0.8
 
@@ -26,43 +27,71 @@ def similar_words(tokens: DataFrame, words: DataFrame) -> DataFrame:
     """The distinct pairs of a `token` and a `word` whose name `similarity` is above 0.8."""
     left, right = concurrently(
         tokens.sparkSession,
-        lambda: _meeting_points(tokens, "token", other="word"),
-        lambda: _meeting_points(words, "word", other="token"),
+        lambda: materialize(spread_out(tokens.select("token").dropna().distinct())),
+        lambda: materialize(spread_out(words.select("word").dropna().distinct())),
     )
-    # Every letter outside the common subsequence takes an edit at most, which rules out most
-    # pairs before they reach Python.
+    # Each letter outside the common subsequence takes one edit at most, which rules out most
+    # wrong pairs before they reach Python.
     few_edits = F.levenshtein("token", "word") * 5 < F.length("token") + F.length("word")
-    candidates = tiled_join(left, right, ["point"]).select("token", "word").where(few_edits)
+    candidates = _short_pairs(left, right).union(_long_pairs(left, right).where(few_edits))
     similarity = name_similarity(F.col("token"), F.col("word"))
-    scored = spread_out(candidates.distinct()).withColumn("similarity", similarity)
+    scored = materialize(candidates.distinct().withColumn("similarity", similarity))
     return scored.where(F.col("similarity") > THRESHOLD)
 
 
-def _meeting_points(rows: DataFrame, column: str, other: str) -> DataFrame:
-    """Each distinct value with the hashed keys under which it meets values of the other side."""
-    length = F.length(column)
-    distinct = spread_out(rows.select(column).dropna().distinct())
-    runs = F.array_distinct(all_matches(column, "(?s)(?=(....)).", group=1))
-
-    def keyed(kind: str, pieces: Column, applies: Column) -> Column:
-        keys = F.transform(pieces, lambda piece: F.xxhash64(F.lit(kind), piece))
-        return F.when(applies, keys).otherwise(F.array())
-
-    is_short = length <= _LONGEST_SHORT
-    remainders = F.arrow_udf(_remainders, "array<string>")(F.when(is_short, F.col(column)))
-    points = F.concat(
-        keyed("remainder", remainders, is_short),
-        keyed(f"long {column}", runs, ~is_short),
-        keyed(f"long {other}", runs, length * 3 > (_LONGEST_SHORT + 1) * 2),
-    )
-    return stage(distinct.select(column, F.explode(points).alias("point")))
-
-
-def _remainders(words: pa.Array) -> pa.Array:
-    """Each word's subsequences that keep more than two thirds of it, the least a match can."""
-
-    def of(word: str) -> list[str]:
-        sizes = range(len(word) * 2 // 3 + 1, len(word) + 1)
-        return list({"".join(kept) for size in sizes for kept in combinations(word, size)})
-
-    return pa.array((of(word or "") for word in words.to_pylist()), pa.list_(pa.string()))
+def _short_pairs(tokens: DataFrame, words: DataFrame) -> DataFrame:
+    def keyed(rows: DataFrame, column: str) -> DataFrame:
+        def keys(texts: pa.Array) -> pa.Array:
+            return _subsequence_keys(texts.to_pylist(), is_token=column == "token")
+
+        key = F.explode(F.arrow_udf(keys, "array<bigint>")(column))
+        return rows.where(F.length(column) <= _LONGEST_SHORT).withColumn("key", key)
+
+    met = keyed(tokens, "token").join(keyed(words, "word").hint("merge"), "key")
+    return met.select("token", "word")
+
+
+def _long_pairs(tokens: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs that share a run of four letters, among those in which either side is long."""
+
+    def keyed(rows: DataFrame, column: str, other: str) -> DataFrame:
+        is_long = F.length(column) > _LONGEST_SHORT
+        can_match_a_long_one = F.length(column) * 3 > (_LONGEST_SHORT + 1) * 2
+        long_sides = F.when(is_long, F.lit([column, other])).otherwise(F.lit([other]))
+        runs = F.array_distinct(all_matches(column, "(?s)(?=(....)).", group=1))
+        return (
+            rows.where(can_match_a_long_one)
+            .withColumn("long_side", F.explode(long_sides))
+            .withColumn("run", F.explode(runs))
+        )
+
+    sides = keyed(tokens, "token", "word"), keyed(words, "word", "token")
+    return tiled_join(*sides, ["long_side", "run"]).select("token", "word")
+
+
+def _subsequence_keys(texts: list[str], is_token: bool) -> pa.Array:
+    weights = {length: _hash_weights(length, is_token) for length in set(map(len, texts))}
+    letters = (np.fromiter(map(ord, text), np.int64) for text in texts)
+    return pa.array([weights[len(codes)] @ codes for codes in letters], pa.list_(pa.int64()))
+
+
+def _hash_weights(length: int, is_token: bool) -> np.ndarray:
+    """A matrix with one row per subsequence, whose product with a text's letters hashes them all.
+
+    The hash also depends on the token's length, so that a token and a word meet only on
+    subsequences as long as that very pair needs.
+    """
+    shape = (_LONGEST_SHORT + 1, _LONGEST_SHORT)
+    factors = np.random.RandomState(0).randint(2**63, size=shape, dtype=np.int64)
+    wanted = {
+        (length if is_token else other, needed)
+        for other in range(1, _LONGEST_SHORT + 1)
+        if (needed := (length + other) * 2 // 5 + 1) <= min(length, other)
+    }
+    choices = [
+        (side, list(kept)) for side, size in wanted for kept in combinations(range(length), size)
+    ]
+    weights = np.zeros((len(choices), length), np.int64)
+    for row, (token_length, kept) in zip(weights, choices):
+        row[kept] = factors[token_length, : len(kept)]
+    return weights

@@ -12,12 +12,16 @@ RECOMMENDED_SETTINGS = {
     # Hot join keys are split by adaptive execution; see remitweave.scaling.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Partitions measured to be this small are joined by hashing, which saves two sorts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams remember every distinct row, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     # A stream checkpoints each batch. Spark removes those files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One reconciliation generates more classes than Spark's default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -30,8 +30,8 @@ def parse_folder(
     """The parsed records of each feed by name, in the form that `uploads.parse_uploads` gives."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     files = files.select("*", "_metadata.file_path", _kind().alias("kind")).dropna(subset="kind")
-    path = F.col("path")
-    is_split = path.endswith(".jsonl") | (path.endswith(".csv") & (F.col("length") > whole_file_bytes))
+    path, is_large = F.col("path"), F.col("length") > whole_file_bytes
+    is_split = path.endswith(".jsonl") | (path.endswith(".csv") & is_large)
     listing = files.select("path", "file_path", "kind", is_split.alias("is_split"))
     catalogue = stage(number_rows(listing, "file_id", order=[_natural_order("path"), "path"]))
 

@@ -24,9 +24,8 @@ def number_as_read(rows: DataFrame, name: str, *, per_file: bool) -> DataFrame:
     splits = placed.groupBy("_split", "_split.file_path").agg(
         F.count("*").alias("rows"), F.max("_id").alias("last_id")
     )
-    ends = scan(
-        splits, per=["file_path"] if per_file else [], order=["_split"], totals={"end": F.col("rows")}
-    )
+    per = ["file_path"] if per_file else []
+    ends = scan(splits, per=per, order=["_split"], totals={"end": F.col("rows")})
     offsets = stage(ends.select("_split", (F.col("end") - F.col("last_id")).alias("_offset")))
     return lookup(placed, offsets, "_split").select(
         *rows.columns, "_split.file_path", (F.col("_id") + F.col("_offset")).alias(name)
@@ -34,7 +33,7 @@ def number_as_read(rows: DataFrame, name: str, *, per_file: bool) -> DataFrame:
 
 
 def join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Turn rows of `file_id`, `line_no` and `raw` into CSV records, numbered by their first line."""
+    """Turn rows of `file_id`, `line_no` and `raw` into CSV records, numbered by first line."""
     spans = _multi_line_records(lines)
     members = stage(
         spans.select("file_id", "first", F.explode(F.sequence("first", "last")).alias("line_no"))

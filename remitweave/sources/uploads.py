@@ -2,7 +2,7 @@
 
 Uploads are rows of (`file_id`, `kind`, `body`). Spark's own CSV reader cannot be used for them:
 each file may order its columns differently, and every record needs its number within the file
-and, if it is unreadable, the reason. The parsers below are column expressions and never shuffle.
+and, if it is unreadable, the reason. The parsers below are column expressions that run in the JVM.
 
 Each parser returns one row per record, or per unreadable file with `record_no` 0. `reason` and
 the `raw` content are set exactly on the rows that cannot be loaded.
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.functions.logic import holds, let
+from remitweave.scaling.joins import spread_out
 from remitweave.sources.feeds import MOMENT, MONEY, NOTES, Feed
 
 BAD_FILE = "bad_file"
@@ -54,6 +55,9 @@ _SPELLINGS = {
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
+# Finding a file's records is quick. Beyond this size, typing them is shared among all tasks.
+_LARGE_FILE_BYTES = 1 << 20
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of file"
 
@@ -61,7 +65,12 @@ _END_MARK = "end of file"
 def parse_uploads(uploads: DataFrame, feed: Feed) -> DataFrame:
     """Parse the uploads whose `kind` is this feed's name."""
     files = uploads.where(F.col("kind") == feed.name)
-    return _parse_note_arrays(files) if feed is NOTES else _parse_csv_files(files, feed)
+    if feed is NOTES:
+        return _parse_note_arrays(files)
+    is_large = F.octet_length("body") > _LARGE_FILE_BYTES
+    in_place = _split_csv_files(files.where(~is_large), feed)
+    shared_out = spread_out(_split_csv_files(files.where(is_large), feed), "file_id", "record_no")
+    return type_csv_records(in_place.union(shared_out), feed)
 
 
 def loaded(parsed: DataFrame) -> DataFrame:
@@ -122,14 +131,13 @@ def type_note_lines(lines: DataFrame) -> DataFrame:
     return _parsed(checked, {name: F.get("notes", 0)[name] for name in NOTES.values})
 
 
-def _parse_csv_files(files: DataFrame, feed: Feed) -> DataFrame:
+def _split_csv_files(files: DataFrame, feed: Feed) -> DataFrame:
     split = files.withColumn("records", F.regexp_extract_all("body", F.lit(_RECORD), 1))
     layout = F.when(F.is_valid_utf8("body"), csv_layout(F.get("records", 0), feed))
     contents = F.when(F.isnull("layout"), F.array("body")).otherwise(F.col("records"))
-    records = split.withColumn("layout", layout).select(
+    return split.withColumn("layout", layout).select(
         "file_id", "layout", F.posexplode(contents).alias("record_no", "raw")
     )
-    return type_csv_records(records, feed)
 
 
 def _csv_fields(record: Column) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from remitweave.functions.names import vendor_token
 from remitweave.operators import linking
-from remitweave.operators.cases import add_unpaid, assess
 from remitweave.operators.intake import ACCEPTED, intake_changes, intake_schema
 from remitweave.operators.notes import (
     LOOSE_SCOPE,
@@ -20,17 +19,14 @@ from remitweave.operators.notes import (
 )
 from remitweave.operators.report import RECORD_COLUMNS, RECORD_KEY, compare_reports, roll_up
 from remitweave.rules import DEFAULT_RULES, Rules
-from remitweave.scaling.joins import among, not_among
-from remitweave.scaling.scratch import concurrently, materialize
+from remitweave.scaling.joins import among, among_any, lookup
+from remitweave.scaling.scratch import concurrently
 from remitweave.scaling.substrings import first_text_containing
 from remitweave.sources.feeds import INVOICES, LEDGER_FEEDS, NOTES, PAYMENTS
-from remitweave.sources.sinks import REPORT_SCHEMA
+from remitweave.sources.sinks import REPORT_SCHEMA, write_table
 from remitweave.sources.stored import DELETED, KeyedTable
 from remitweave.streaming.job import StreamJob
 
-_OWN_NUMBERS = ("invoice_id", "po_number")
-_QUOTED_NUMBERS = ("quoted_invoice_id", "quoted_po")
-
 
 class LiveReport:
     """The report over all rows delivered so far, stored together with the cleaned feeds.
@@ -40,17 +36,20 @@ class LiveReport:
     """
 
     def __init__(self, spark: SparkSession, store: str, rules: Rules = DEFAULT_RULES):
-        def table(name: str, schema: str, key: tuple[str, ...]) -> KeyedTable:
-            return KeyedTable(spark, f"{store}/{name}", schema, key)
+        def feed_table(name: str, schema: str) -> KeyedTable:
+            return KeyedTable(spark, f"{store}/{name}", schema, ["seq"])
 
         quoting = f"{intake_schema(PAYMENTS)}, quoted_invoice_id string, quoted_po string"
-        self._spark, self._rules = spark, rules
-        self._invoices = table("invoices", intake_schema(INVOICES), tuple(INVOICES.values))
-        self._payments = table("payments", quoting, tuple(PAYMENTS.values))
-        self._notes = table("notes", f"{NOTES.schema}, scope string, target string", ("seq",))
-        self._report = table("report", f"{REPORT_SCHEMA}, orphan_payment_id string", RECORD_KEY)
-
-    def merge(self, delivery: int, invoices: DataFrame, payments: DataFrame, notes: DataFrame) -> None:
+        records = f"{REPORT_SCHEMA}, orphan_payment_id string"
+        self._spark, self._store, self._rules = spark, store, rules
+        self._invoices = feed_table("invoices", intake_schema(INVOICES))
+        self._payments = feed_table("payments", quoting)
+        self._notes = feed_table("notes", f"{NOTES.schema}, scope string, target string")
+        self._report = KeyedTable(spark, f"{store}/report", records, RECORD_KEY)
+
+    def merge(
+        self, delivery: int, invoices: DataFrame, payments: DataFrame, notes: DataFrame
+    ) -> None:
         """Take in new rows of the three feeds. A delivery that is already merged is skipped."""
         if delivery in self._report.steps():
             return
@@ -89,56 +88,82 @@ class LiveReport:
         self._payments.merge(linking.with_quoted_ids(changes, self._rules), delivery)
 
     def _all_records(self) -> DataFrame:
-        invoices = _accepted(self._invoices.read())
-        routed = linking.route_payments(_accepted(self._payments.read()), invoices)
-        return self._records_of(invoices, routed)
+        invoices, payments = _accepted(self._invoices.read()), _accepted(self._payments.read())
+        routes, noted = concurrently(
+            self._spark,
+            lambda: linking.route_payments(payments, invoices),
+            lambda: self._work_table("noted", attach_notes(invoices, self._notes.read())),
+        )
+        return roll_up(linking.assemble_cases(routes, noted, self._rules))
 
     def _revisions(self, delivery: int) -> DataFrame:
         """The records that a delivery inserts, updates or deletes."""
-        invoices, payments = _accepted(self._invoices.read()), _accepted(self._payments.read())
-        new_invoices = self._invoices.written_in(delivery)
-        new_payments = self._payments.written_in(delivery).drop("intake_state")
+        moved = self._work_table("moved", self._moved_payments(delivery))
+        affected = self._work_table("affected", self._affected_invoices(delivery, moved))
 
-        # A payment can come, go or move only if it or an invoice with a number it quotes changed.
-        quoting_new = _carrying(payments, _QUOTED_NUMBERS, _numbers(new_invoices, _OWN_NUMBERS))
-        moved = materialize(
-            new_payments.unionByName(quoting_new).select("payment_id", *_QUOTED_NUMBERS)
-        )
-        touched = _numbers(moved, _QUOTED_NUMBERS).union(new_invoices.select("invoice_id"))
-        affected = materialize(self._reached(invoices, touched, self._notes.written_in(delivery)))
-
-        # An affected invoice needs all its payments. Every moved payment ends up with such an
-        # invoice or as an orphan; any other one that goes elsewhere is left alone.
-        unmoved = not_among(payments, moved, "payment_id")
-        nearby = _carrying(unmoved, _QUOTED_NUMBERS, _numbers(affected, _OWN_NUMBERS))
-        reread = materialize(among(payments, moved, "payment_id").unionByName(nearby))
-        routed = materialize(linking.route_payments(reread, invoices))
-        elsewhere = not_among(not_among(routed, moved, "payment_id"), affected, "invoice_id")
-        fresh = self._records_of(affected, materialize(not_among(routed, elsewhere, "payment_id")))
-
-        stored = self.records(before=delivery)
+        stored, new_invoices = self.records(before=delivery), self._invoices.written_in(delivery)
         invoice_ids = affected.select("invoice_id").union(new_invoices.select("invoice_id"))
         orphan_ids = moved.selectExpr("payment_id AS orphan_payment_id")
         stale = among(stored, invoice_ids, "invoice_id").unionByName(
             among(stored, orphan_ids, "orphan_payment_id")
         )
-        revisions = compare_reports(stale, fresh).where("change_type != 'unchanged'")
-        return revisions.withColumn(DELETED, F.col("change_type") == "delete")
-
-    @staticmethod
-    def _reached(invoices: DataFrame, numbers: DataFrame, new_notes: DataFrame) -> DataFrame:
-        """The invoices that have one of the numbers, or that one of the new notes fits."""
-        by_number = _carrying(invoices, _OWN_NUMBERS, numbers.union(new_notes.select("target")))
-        loose = in_scope(new_notes, LOOSE_SCOPE)
-        if loose.isEmpty():
-            return by_number
-        named = first_text_containing(vendor_tokens(invoices), loose)
-        by_vendor = among(invoices.withColumn("token", vendor_token("vendor")), named, "token")
-        return by_number.unionByName(by_vendor.drop("token")).distinct()
-
-    def _records_of(self, invoices: DataFrame, routed_payments: DataFrame) -> DataFrame:
-        links = linking.link_payments(routed_payments, attach_notes(invoices, self._notes.read()))
-        return roll_up(assess(add_unpaid(links, invoices), self._rules))
+        revisions = compare_reports(stale, self._fresh_records(affected, moved))
+        change = F.col("change_type")
+        return revisions.where(change != "unchanged").withColumn(DELETED, change == "delete")
+
+    def _moved_payments(self, delivery: int) -> DataFrame:
+        """The payments that may come, go or change invoice: new ones, or quoting a new invoice."""
+        quotes = _quotes_of(self._invoices.written_in(delivery))
+        quoting_new = among_any(self._payments.read(), quotes, spread_by="seq")
+        moved = self._payments.written_in(delivery).unionByName(quoting_new)
+        return moved.select("payment_id", "quoted_invoice_id", "quoted_po")
+
+    def _affected_invoices(self, delivery: int, moved: DataFrame) -> DataFrame:
+        """The accepted invoices that are new, that a moved payment quotes or a new note fits."""
+        invoices, new_notes = _accepted(self._invoices.read()), self._notes.written_in(delivery)
+        new_ids = self._invoices.written_in(delivery).select("invoice_id")
+        targets, loose = new_notes.select("target"), in_scope(new_notes, LOOSE_SCOPE)
+        wanted = {
+            "invoice_id": moved.select("quoted_invoice_id").union(targets).union(new_ids),
+            "po_number": moved.select("quoted_po").union(targets),
+        }
+        if not loose.isEmpty():
+            wanted["token"] = first_text_containing(vendor_tokens(invoices), loose).select("token")
+        with_token = invoices.withColumn("token", vendor_token("vendor"))
+        return among_any(with_token, wanted, spread_by="seq").drop("token")
+
+    def _fresh_records(self, affected: DataFrame, moved: DataFrame) -> DataFrame:
+        """The records of the affected invoices and moved payments, from just the rows they need."""
+        routes, noted = concurrently(
+            self._spark, lambda: self._routes_to(affected, moved), lambda: self._noted(affected)
+        )
+        return roll_up(linking.assemble_cases(routes, noted, self._rules))
+
+    def _routes_to(self, affected: DataFrame, moved: DataFrame) -> linking.Routes:
+        """All payments for the affected invoices, and the moved payments that are orphans."""
+        wanted = {"payment_id": moved.select("payment_id"), **_quotes_of(affected)}
+        nearby = among_any(_accepted(self._payments.read()), wanted, spread_by="seq")
+        nearby = self._work_table("payments", nearby)
+        numbers = _accepted(self._invoices.read()).select("seq", "invoice_id", "po_number")
+        quoted = self._work_table("quoted", linking.quoted_invoices(nearby, numbers))
+        routed, busy_ids = linking.route_payments(nearby, quoted)
+        # A payment can quote the PO of an affected invoice and still be for another one.
+        others = quoted.select("invoice_id").join(affected, "invoice_id", "left_anti")
+        own = lookup(routed, others, "invoice_id", spread_by="seq", how="left_anti")
+        return linking.Routes(own, busy_ids)
+
+    def _noted(self, affected: DataFrame) -> DataFrame:
+        notes = self._notes.read()
+        targets = affected.select(F.explode(F.array("invoice_id", "po_number")).alias("target"))
+        relevant = among(notes, targets, "target").unionByName(in_scope(notes, LOOSE_SCOPE))
+        return self._work_table("noted", attach_notes(affected, relevant))
+
+    def _work_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write an intermediate result over that of the last delivery.
+
+        Spark then knows its size, and joins a small one without shuffling the stored feeds.
+        """
+        return write_table(rows, f"{self._store}/work/{name}")
 
 
 def follow_feeds(
@@ -156,7 +181,8 @@ def follow_feeds(
     ]
 
     def merge(batch: DataFrame, step: int) -> None:
-        report.merge(step, *(batch.dropna(subset=f.name).select(f"{f.name}.*") for f in LEDGER_FEEDS))
+        names = (feed.name for feed in LEDGER_FEEDS)
+        report.merge(step, *(batch.dropna(subset=name).select(f"{name}.*") for name in names))
 
     stream = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
     return StreamJob(stream, store, merge, report.records)
@@ -166,12 +192,9 @@ def _accepted(intake: DataFrame) -> DataFrame:
     return intake.where(F.col("intake_state") == ACCEPTED).drop("intake_state")
 
 
-def _numbers(rows: DataFrame, columns: tuple[str, str]) -> DataFrame:
-    """The invoice ids and PO numbers in these columns, as one column."""
-    return rows.select(F.explode(F.array_compact(F.array(*columns))).alias("number"))
-
-
-def _carrying(rows: DataFrame, columns: tuple[str, str], numbers: DataFrame) -> DataFrame:
-    """The rows that have one of the numbers in either column."""
-    each_number = rows.withColumn("number", F.explode(F.array(*columns)))
-    return among(each_number, numbers, "number").drop("number").distinct()
+def _quotes_of(invoices: DataFrame) -> dict[str, DataFrame]:
+    """What a payment would quote to name one of these invoices, by the column that holds it."""
+    return {
+        "quoted_invoice_id": invoices.select("invoice_id"),
+        "quoted_po": invoices.select("po_number"),
+    }

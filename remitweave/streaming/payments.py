@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from remitweave.operators.intake import MISSING_ID, intake_changes, intake_schem
 from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.scaling.joins import among, tiled_join
 from remitweave.sources.feeds import PAYMENTS
+from remitweave.sources.sinks import write_table
 from remitweave.sources.stored import AppendLog, KeyedTable
 from remitweave.streaming.job import StreamJob, first_arrivals
 
@@ -27,12 +30,14 @@ _SIGHTINGS = """invoice_id string, currency string, amount decimal(18,2), period
     seen struct<payment_id: string, earliest: timestamp_ntz, latest: timestamp_ntz>"""
 _SAME_MONEY = ["invoice_id", "currency", "amount"]
 
+# A batch below this share of the invoices first picks out the ones it quotes. That takes one scan
+# and spares shuffling all invoices for every batch.
+_SMALL_BATCH = 0.1
+
 
 def payment_intake(payments: DataFrame, store: str) -> StreamJob:
     """Keep one row per distinct payment, marked as accepted or as having a bad id."""
-    table = KeyedTable(
-        payments.sparkSession, f"{store}/payments", intake_schema(PAYMENTS), list(PAYMENTS.values)
-    )
+    table = KeyedTable(payments.sparkSession, f"{store}/payments", intake_schema(PAYMENTS), ["seq"])
 
     def upsert(batch: DataFrame, step: int) -> None:
         table.merge(intake_changes(table.read(before=step), batch, PAYMENTS), step)
@@ -44,15 +49,16 @@ def payment_cases(
     payments: DataFrame, noted_invoices: DataFrame, store: str, rules: Rules = DEFAULT_RULES
 ) -> StreamJob:
     """Classify each distinct payment once and log it; one without an id goes to quarantine."""
-    spark = payments.sparkSession
+    spark, link = payments.sparkSession, _linker(noted_invoices, store, rules)
     log = AppendLog(spark, f"{store}/cases", CASE_LOG)
-    quarantine = AppendLog(spark, f"{store}/quarantine", f"{PAYMENTS.content_schema}, reason string")
+    quarantine = AppendLog(
+        spark, f"{store}/quarantine", f"{PAYMENTS.content_schema}, reason string"
+    )
 
     def append(batch: DataFrame, step: int) -> None:
         lacks_id = F.isnull("payment_id")
         quarantine.append(batch.where(lacks_id).withColumn("reason", F.lit(MISSING_ID)), step)
-        links = _link(batch.where(~lacks_id), noted_invoices, rules)
-        log.append(score(classify(links, rules), rules), step)
+        log.append(score(classify(link(batch.where(~lacks_id)), rules), rules), step)
 
     return StreamJob(first_arrivals(payments, PAYMENTS.values), store, append, log.read)
 
@@ -61,12 +67,12 @@ def daily_totals(
     payments: DataFrame, invoices: DataFrame, store: str, rules: Rules = DEFAULT_RULES
 ) -> StreamJob:
     """Keep, per day and currency, the count and sum of the payments with and without an invoice."""
-    key = ["payment_day", "currency"]
+    key, link = ["payment_day", "currency"], _linker(invoices, store, rules)
     table = KeyedTable(payments.sparkSession, f"{store}/totals", DAILY_TOTALS, key)
 
     def upsert(batch: DataFrame, step: int) -> None:
         is_linked, amount = F.isnotnull("invoice_id"), F.col("payment_amount")
-        additions = _link(batch, invoices, rules).select(
+        additions = link(batch).select(
             F.to_date("payment_date").alias("payment_day"),
             F.col("payment_currency").alias("currency"),
             is_linked.cast("int").alias("linked_count"),
@@ -104,9 +110,10 @@ def duplicate_alerts(
     """
     sightings = AppendLog(payments.sparkSession, f"{store}/sightings", _SIGHTINGS)
     alerts = AppendLog(payments.sparkSession, f"{store}/alerts", ALERTS)
+    link = _linker(invoices, store, rules)
 
     def append(batch: DataFrame, step: int) -> None:
-        sightings.append(_sightings(_link(batch, invoices, rules), within_days), step)
+        sightings.append(_sightings(link(batch), within_days), step)
         new = sightings.read_steps([step])
         known = among(sightings.read(before=step), new, "invoice_id").unionByName(new)
         pairs = _close_pairs(new, known, within_days)
@@ -116,11 +123,20 @@ def duplicate_alerts(
     return StreamJob(complete, store, append, alerts.read)
 
 
-def _link(payments: DataFrame, invoices: DataFrame, rules: Rules) -> DataFrame:
-    # These jobs do not depend on the order of payments. `seq` only spreads them over tasks.
-    spread = payments.withColumn("seq", F.xxhash64(*payments.columns))
-    routed = linking.route_payments(linking.with_quoted_ids(spread, rules), invoices)
-    return linking.link_payments(routed, invoices)
+def _linker(invoices: DataFrame, store: str, rules: Rules) -> Callable[[DataFrame], DataFrame]:
+    """A function that puts each payment of a batch beside its invoice."""
+    invoice_count = invoices.count()
+
+    def link(batch: DataFrame) -> DataFrame:
+        # These jobs do not depend on the order of payments. `seq` only spreads them over tasks.
+        spread = batch.withColumn("seq", F.xxhash64(*batch.columns))
+        quoting = write_table(linking.with_quoted_ids(spread, rules), f"{store}/work/payments")
+        needed = invoices
+        if quoting.count() < invoice_count * _SMALL_BATCH:
+            needed = write_table(linking.quoted_invoices(quoting, invoices), f"{store}/work/quoted")
+        return linking.link_payments(linking.route_payments(quoting, needed), needed)
+
+    return link
 
 
 def _sightings(links: DataFrame, days: int) -> DataFrame:
@@ -147,6 +163,10 @@ def _close_pairs(new: DataFrame, known: DataFrame, days: int) -> DataFrame:
     return (
         tiled_join(probes, known.withColumnRenamed("seen", "other"), [*_SAME_MONEY, "period"])
         .where((F.col(ids[0]) != F.col(ids[1])) & (apart <= limit))
-        .select(*_SAME_MONEY, F.least(*ids).alias("payment_id_a"), F.greatest(*ids).alias("payment_id_b"))
+        .select(
+            *_SAME_MONEY,
+            F.least(*ids).alias("payment_id_a"),
+            F.greatest(*ids).alias("payment_id_b"),
+        )
         .distinct()
     )

@@ -43,7 +43,7 @@ class ReviewDesk:
         )
 
     def track(self, cases: DataFrame) -> None:
-        """Make the case table hold exactly these cases. New ones are open; others keep their state."""
+        """Store exactly these cases. New ones are open, and the others keep their state."""
         key = F.struct(*CASE_KEY).alias("key")
         current = cases.select(key, F.col("status").alias("new_status"))
         stored = self.cases.read().withColumn("key", key).drop(*CASE_KEY)

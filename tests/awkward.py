@@ -91,8 +91,12 @@ def tables(seed, size=120):
 
     def moment():
         # The hour after 02:00 on 10 March 2024 does not exist in some time zones.
-        start = pick([datetime(2024, 3, 10, 2, 30)] * 3 + [datetime(2025, 6, 30), datetime(2025, 10, 1)])
-        shift = timedelta(days=pick([0, 0, 1, -1, 7, -7, -30, -31, -61]), microseconds=pick([0, 0, 1]))
+        start = pick(
+            [datetime(2024, 3, 10, 2, 30)] * 3 + [datetime(2025, 6, 30), datetime(2025, 10, 1)]
+        )
+        shift = timedelta(
+            days=pick([0, 0, 1, -1, 7, -7, -30, -31, -61]), microseconds=pick([0, 0, 1])
+        )
         return None if draw.random() < 0.05 else start + shift
 
     def text():
@@ -138,7 +142,9 @@ def tables(seed, size=120):
             for place in range(2 * size)
         ]
     )
-    notes = feed([{"source": pick(["email", "chat", None]), "text": text()} for _ in range(size // 2)])
+    notes = feed(
+        [{"source": pick(["email", "chat", None]), "text": text()} for _ in range(size // 2)]
+    )
     events = [
         {
             "event_id": place,

@@ -92,7 +92,9 @@ def by_sql(name, data_dir):
     with duckdb.connect() as database:
         for table in FEEDS:
             path = Path(data_dir, f"{table}.parquet")
-            database.register(table, pq.read_table(path) if path.exists() else arrow_table(table, []))
+            database.register(
+                table, pq.read_table(path) if path.exists() else arrow_table(table, [])
+            )
         return database.sql(sql.statement(name)).to_arrow_table().to_pylist()
 
 

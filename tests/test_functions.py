@@ -73,10 +73,12 @@ OWN_VOCABULARY = (
 )
 
 
-@pytest.mark.parametrize("vocabulary", [PRODUCTION_VOCABULARY, EXPLORATORY_VOCABULARY, OWN_VOCABULARY, ()])
+@pytest.mark.parametrize(
+    "vocabulary", [PRODUCTION_VOCABULARY, EXPLORATORY_VOCABULARY, OWN_VOCABULARY, ()]
+)
 def test_keyword_rules_mean_what_their_patterns_do(spark, vocabulary):
-    words = "TWİCE verıfy miſmatch conﬁrmed twi\u0307ce EUR eur Invoice paid any applied discount a|b"
-    texts = jumbles([*words.split(), "same", "payment", "Partial"])
+    words = "TWİCE verıfy miſmatch conﬁrmed twi\u0307ce EUR eur Invoice paid any applied discount"
+    texts = jumbles([*words.split(), "a|b", "same", "payment", "Partial"])
     expected = [
         next((s for s, pattern in vocabulary if re.search(f"(?i){pattern}", text)), "Unmatched")
         for text in texts

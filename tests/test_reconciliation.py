@@ -23,7 +23,9 @@ STORIES = {
     "unknown id falls back to the PO": ({"payments": [{"reference": "INV-9999 PO-#"}]}, EXACT),
     "PO inside a longer number": ({"payments": [{"reference": "PO-#1"}]}, EXACT),
     "two full payments without a keyword": ({"payments": [{}, {}]}, EXACT),
-    "first payment hides a suspicious one": ({"payments": [{}, {"reference": "INV-# twice"}]}, EXACT),
+    "first payment hides a suspicious one": (
+        {"payments": [{}, {"reference": "INV-# twice"}]}, EXACT
+    ),
     "note on an unknown invoice is lost": ({"notes": ["verify INV-9999 PO-#"]}, EXACT),
     "no payment": ({"payments": []}, UNPAID),
     "id with a digit too many": ({"payments": [{"reference": "INV-#1"}]}, UNPAID),
@@ -43,7 +45,8 @@ STORIES = {
             "Matched",
             0.97,
             "0",
-            "Matched: 10.00 difference explained by a discount/adjustment; note: 'Discount on PO-#'.",
+            "Matched: 10.00 difference explained by a discount/adjustment; "
+            "note: 'Discount on PO-#'.",
         ),
     ),
     "last note wins and negation is ignored": (
@@ -60,7 +63,12 @@ STORIES = {
     ),
     "instalments are not summed": (
         {"payments": [{"amount": "50"}, {"amount": "50"}]},
-        ("Partial Match", 0.83, "50", "Partial payment: 50.0 of 100.0 USD; outstanding balance 50.00."),
+        (
+            "Partial Match",
+            0.83,
+            "50",
+            "Partial payment: 50.0 of 100.0 USD; outstanding balance 50.00.",
+        ),
     ),
     "negative amount": (
         {"payments": [{"amount": "-500"}]},
@@ -101,7 +109,8 @@ STORIES = {
             "Needs Review",
             0.67,
             "0",
-            "Flagged for review by the note policy: 'Verify the REPORT' — paid in EUR vs USD invoiced.",
+            "Flagged for review by the note policy: 'Verify the REPORT' "
+            "— paid in EUR vs USD invoiced.",
         ),
     ),
     "duplicate warning": (
@@ -110,7 +119,8 @@ STORIES = {
             "Suspicious",
             1.0,
             "0",
-            "Possible duplicate payment; do not close until verified. Note: 'INV-# went out twice'.",
+            "Possible duplicate payment; do not close until verified. "
+            "Note: 'INV-# went out twice'.",
         ),
     ),
 }
@@ -122,7 +132,9 @@ def story_records(spark):
     invoices, payments, notes = [], [], []
     for name, (story, _) in STORIES.items():
         number = NUMBERS[name]
-        invoices.append(invoice(f"INV-{number}", po_number=f"PO-{number}", **story.get("invoice", {})))
+        invoices.append(
+            invoice(f"INV-{number}", po_number=f"PO-{number}", **story.get("invoice", {}))
+        )
         for changes in story.get("payments", [{}]):
             reference = changes.get("reference", "INV-#").replace("#", number)
             payments.append(payment(f"PAY-{len(payments)}", **{**changes, "reference": reference}))
@@ -204,6 +216,8 @@ def test_row_order_later_repeats_and_join_strategy_change_nothing(wide_spark, aw
 
 
 def test_missing_columns_are_named(spark):
-    invoices, payments, notes = (frame(spark, name, []) for name in ("invoices", "payments", "notes"))
+    invoices, payments, notes = (
+        frame(spark, name, []) for name in ("invoices", "payments", "notes")
+    )
     with pytest.raises(MissingColumnsError, match="payments lacks the columns seq, amount"):
         build_cases(invoices, payments.drop("amount", "seq"), notes)

@@ -38,13 +38,14 @@ def test_lookup_spreads_a_key_that_holds_most_rows(skew_spark, hot_key):
     table = skew_spark.range(9000).groupBy((F.col("id") % 3000).alias("key")).count()
     joined = lookup(rows, table, "key", spread_by="id")
     assert_same_rows(joined, rows.join(table, "key", "left"))
-    assert largest_task_share(joined) < 0.2 < 0.7 < largest_task_share(rows.join(table, "key", "left"))
+    assert largest_task_share(joined) < 0.2
+    assert largest_task_share(rows.join(table, "key", "left")) > 0.7
 
 
-def test_payments_for_one_invoice_are_split_over_tasks(skew_spark):
+def test_payments_for_one_invoice_are_salted_over_tasks(wide_spark):
     invoices = [invoice(f"INV-{n:04d}") for n in range(2000)]
     payments = [payment(f"P{n}", f"INV-{7 if n % 4 else n % 2000:04d}") for n in range(20_000)]
-    cases = ledger_of(skew_spark, invoices, payments).cases
+    cases = ledger_of(wide_spark, invoices, payments).cases
     assert largest_task_share(cases.select("payment_id", "status")) < 0.2
 
 

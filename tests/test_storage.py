@@ -36,7 +36,9 @@ def test_keyed_table_applies_upserts_and_deletes_across_snapshots(spark, tmp_pat
 
     assert [folder.name for folder in tmp_path.glob("snapshots/step-*")] == ["step-000000003"]
     for step, state in enumerate(history):
-        assert_same_rows(table.read(before=step), [{"key": k, "value": v} for k, v in state.items()])
+        assert_same_rows(
+            table.read(before=step), [{"key": k, "value": v} for k, v in state.items()]
+        )
 
 
 def test_log_ignores_an_unfinished_step_and_skips_a_finished_one(spark, tmp_path):
@@ -55,12 +57,16 @@ def test_writing_never_replaces_files_that_are_not_results(spark, tmp_path):
     assert (tmp_path / "invoices.csv").read_text() == "precious"
 
 
-def test_export_is_ordered_clean_json_that_replaces_the_last_one(wide_spark, awkward_tables, tmp_path):
+def test_export_is_ordered_clean_json_that_replaces_the_last_one(
+    wide_spark, awkward_tables, tmp_path
+):
     folder = tmp_path / "report"
     folder.mkdir()
     (folder / "part-99999-stale.json").write_text('{"invoice_id": "stale"}\n')
     wide_spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
-    expected = sorted(by_sql("export_records_json", awkward_tables), key=lambda r: r["report_position"])
+    expected = sorted(
+        by_sql("export_records_json", awkward_tables), key=lambda r: r["report_position"]
+    )
     assert_same_rows(export_records_json(wide_spark, awkward_tables, str(tmp_path)), expected)
 
     lines = written_lines(folder)
@@ -73,7 +79,9 @@ def test_export_is_ordered_clean_json_that_replaces_the_last_one(wide_spark, awk
     assert any("Ñandú" in line for line in lines) and any("𠮷" in line for line in lines)
 
 
-def test_report_job_stores_the_records_and_the_rejected_rows_in_full(spark, awkward_tables, tmp_path):
+def test_report_job_stores_the_records_and_the_rejected_rows_in_full(
+    spark, awkward_tables, tmp_path
+):
     count = reconcile_report(spark, awkward_tables, str(tmp_path)).count()
     stored = spark.read.parquet(f"{tmp_path}/report")
     assert (stored.columns, stored.count()) == (list(REPORT_FIELDS), count)
@@ -87,7 +95,7 @@ def test_report_job_stores_the_records_and_the_rejected_rows_in_full(spark, awkw
 
 @pytest.fixture
 def command(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
@@ -120,3 +128,11 @@ def test_command_line_refuses_a_folder_without_feeds(command, tmp_path, folder):
     with pytest.raises(SystemExit) as stop:
         command(tmp_path / folder, tmp_path / "out")
     assert stop.value.code == 2 and not (tmp_path / "out").exists()
+
+
+def test_command_line_runs_a_table_job(spark, command, small_tables, tmp_path):
+    command(small_tables, tmp_path, "--job", "rejected_rows")
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/result"), by_sql("rejected_rows", small_tables)
+    )
+    assert (tmp_path / "quarantine" / "payments").is_dir()

@@ -1,16 +1,17 @@
-"""Streams and deliveries: however the rows are cut up, stopped and resumed, the result is the same."""
+"""Streams and deliveries give the same result however they are cut up, stopped and resumed."""
 
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from remitweave.plans import live
 from remitweave.plans.reconciliation import report_upsert
 from remitweave.sources import stored
 from remitweave.sources.feeds import PAYMENTS
 from remitweave.streaming.live_report import LiveReport
-from remitweave.streaming.payments import payment_intake
+from remitweave.streaming.payments import CASE_LOG, payment_intake
 from remitweave.streaming.reviews import ReviewDesk
 from tests import awkward
 from tests.support import (
@@ -55,10 +56,12 @@ def expected_case_log(tables, folder):
     versions = by_sql("distinct_payments", write_tables(folder / "as_is", tables))
     named = {str(row["seq"]): row for row in versions if row["payment_id"] is not None}
     renamed = [{**row, "payment_id": name} for name, row in named.items()]
-    cases = by_sql("explained_cases", write_tables(folder / "renamed", {**tables, "payments": renamed}))
-    columns = "payment_date payment_amount invoice_id status confidence remaining_balance suggested_action"
+    cases = by_sql(
+        "explained_cases", write_tables(folder / "renamed", {**tables, "payments": renamed})
+    )
+    columns = StructType.fromDDL(CASE_LOG).names
     return [
-        {"payment_id": named[case["payment_id"]]["payment_id"], **{c: case[c] for c in columns.split()}}
+        {c: case[c] for c in columns} | {"payment_id": named[case["payment_id"]]["payment_id"]}
         for case in cases
         if case["payment_id"]
     ]
@@ -78,9 +81,12 @@ def test_stream_survives_batch_cuts_a_stop_and_restarts(
     spark, job, feed, table, tmp_path, stop_before_commit
 ):
     tables = awkward.tables(seed=3)
-    data_dir = write_tables(tmp_path / "data", {name: tables[name] for name in tables if name != feed})
+    data_dir = write_tables(
+        tmp_path / "data", {name: tables[name] for name in tables if name != feed}
+    )
     store = str(tmp_path / "store")
-    for number, rows in enumerate(cut_up(tables[feed], 3)):
+    first, rest = cut_up(tables[feed], 2)
+    for number, rows in enumerate([first, rest[8:], rest[:8]]):
         write_tables(data_dir, {feed: rows})
         if number == 1:
             stop_before_commit(table)
@@ -90,7 +96,9 @@ def test_stream_survives_batch_cuts_a_stop_and_restarts(
 
     if job is live.stream_payment_cases:
         assert_same_rows(result, expected_case_log(tables, tmp_path))
-        unnamed = [row for row in by_sql("distinct_payments", data_dir) if row["payment_id"] is None]
+        unnamed = [
+            row for row in by_sql("distinct_payments", data_dir) if row["payment_id"] is None
+        ]
         assert spark.read.parquet(f"{store}/quarantine/step-*").count() == len(unnamed) > 0
     else:
         assert_same_rows(result, by_sql(job.__name__, data_dir))
@@ -206,7 +214,9 @@ def test_upsert_lists_the_difference_between_the_two_reports(spark, awkward_tabl
     }
     old = keyed(by_sql("reconcile_report", write_tables(tmp_path, first_load)))
     new = keyed(by_sql("reconcile_report", awkward_tables))
-    kinds = {key: "unchanged" if old[key] == new[key] else "update" for key in old.keys() & new.keys()}
+    kinds = {
+        key: "unchanged" if old[key] == new[key] else "update" for key in old.keys() & new.keys()
+    }
     kinds |= dict.fromkeys(new.keys() - old.keys(), "insert")
     kinds |= dict.fromkeys(old.keys() - new.keys(), "delete")
     assert len(set(kinds.values())) == 4
@@ -223,19 +233,27 @@ def test_upsert_lists_the_difference_between_the_two_reports(spark, awkward_tabl
     assert_same_rows(report_upsert(spark, awkward_tables), expected)
 
 
-def test_review_desk_takes_events_in_any_order_and_any_number_of_times(spark, awkward_tables, tmp_path):
+def test_review_desk_takes_events_in_any_order_and_any_number_of_times(
+    spark, awkward_tables, tmp_path
+):
     events = read_table(awkward_tables, "review_events")
     expected = by_sql("review_state", awkward_tables)
     cases = [(row["invoice_id"], row["payment_id"], row["status"]) for row in expected]
-    earlier_cases = [("INV-gone", None, "Unmatched"), *((*case[:2], "Matched") for case in cases[::2])]
+    earlier_cases = [
+        ("INV-gone", None, "Unmatched"), *((*case[:2], "Matched") for case in cases[::2])
+    ]
 
     desk = ReviewDesk(spark, str(tmp_path))
     for current, delivered in [(earlier_cases, events[::-2]), (cases, events), (cases, events)]:
-        desk.track(spark.createDataFrame(current, "invoice_id string, payment_id string, status string"))
+        desk.track(
+            spark.createDataFrame(current, "invoice_id string, payment_id string, status string")
+        )
         desk.record(frame(spark, "review_events", delivered))
         desk.apply_decisions()
 
     assert_same_rows(desk.cases.read(), expected)
     assert not any(collected(desk.cases.written_in(step)) for step in desk.cases.steps()[-2:])
-    logged = [row.event_id for log in (desk.audit_log, desk.quarantine) for row in log.read().collect()]
+    logged = [
+        row.event_id for log in (desk.audit_log, desk.quarantine) for row in log.read().collect()
+    ]
     assert sorted(logged) == sorted({event["event_id"] for event in events})

@@ -30,7 +30,9 @@ def greedy_pairs(payments, invoices):
         if payment_seq not in used and invoice_seq not in paid:
             used.add(payment_seq)
             paid.add(invoice_seq)
-            pairs.append({"payment_id": p["payment_id"], "invoice_id": i["invoice_id"], "gap_days": gap})
+            pairs.append(
+                {"payment_id": p["payment_id"], "invoice_id": i["invoice_id"], "gap_days": gap}
+            )
     return pairs
 
 
@@ -48,7 +50,9 @@ def test_serving_queues_in_passes_equals_the_greedy_walk(paid_on, due_on, shown)
     for is_payment, days in ((True, paid_on), (False, due_on)):
         for seq, day in enumerate(days):
             members.setdefault((is_payment, day), []).append(seq)
-    states = [{"is_payment": s, "day": d, "taken": 0, "size": len(m)} for (s, d), m in members.items()]
+    states = [
+        {"is_payment": s, "day": d, "taken": 0, "size": len(m)} for (s, d), m in members.items()
+    ]
     pairs = []
     while states:
         fronts = (members[q["is_payment"], q["day"]][q["taken"] :][:shown] for q in states)
@@ -60,7 +64,9 @@ def test_serving_queues_in_passes_equals_the_greedy_walk(paid_on, due_on, shown)
 
     payments = [payment(n, "", seq=n, payment_date=on_day(day)) for n, day in enumerate(paid_on)]
     invoices = [invoice(n, seq=n, due_date=on_day(day)) for n, day in enumerate(due_on)]
-    expected = [(pair["payment_id"], pair["invoice_id"]) for pair in greedy_pairs(payments, invoices)]
+    expected = [
+        (pair["payment_id"], pair["invoice_id"]) for pair in greedy_pairs(payments, invoices)
+    ]
     assert sorted(pairs) == sorted(expected)
 
 
@@ -101,7 +107,9 @@ def test_best_invoice_among_many_close_amounts(wide_spark, tmp_path):
         return draw.choice(["Quill Paper", "QUILL PAPER", "Quill Papers", "Quill Inks"])
 
     def amount():
-        cents = draw.choice([draw.randint(1, 60), draw.randint(9000, 12000), 10**17 + draw.randrange(50)])
+        cents = draw.choice(
+            [draw.randint(1, 60), draw.randint(9000, 12000), 10**17 + draw.randrange(50)]
+        )
         return f"{cents // 100}.{cents % 100:02d}"
 
     invoices = [invoice(f"I{n}", name(), amount()) for n in range(200)]

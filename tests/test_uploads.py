@@ -25,9 +25,10 @@ PAYMENT_FILES = [
     "payment_id,amount\nP,1\n",
     f'\ufeff\r\n{HEADER}\r\n\r\nA,2024-02-29,NA,"",-0.5,"two\r\n\r\nlines"\r\n\n',
     f'{HEADER}\nB,,"a ""b"", c", USD,"12.50",5" pipe\nC,,"\n""\n",,,"x\n,y"\nD,,,,,"z\n"',
-    'extra,reference,amount,currency,payer_name,"payment_date",payment_id\n1,r,7,E,n,2024-01-02 03:04:05,E',
+    'extra,reference,amount,currency,payer_name,"payment_date",payment_id\n'
+    "1,r,7,E,n,2024-01-02 03:04:05,E",
     f'{HEADER}\nshort,row\n \n""\nF,,,,,,\n,,,,,\nG,,back\\,,,null\n',
-    '{}\nH,,,,,{}\nI,,,,,"{}"\n'.format(HEADER, "long " * 20000, 'a,""b"" ' * 20000),
+    '{}\nH,,,,,{}\nI,,,,,"{}"\n'.format(HEADER, "long " * 220_000, 'a,""b"" ' * 20000),
     *(
         f"{HEADER}\nJ,{date},,,x,\n"
         for date in ["2023-02-29", "2024-1-02", "2024-01-02 24:00:00", "2024-01-02 10:00:60"]
@@ -74,7 +75,9 @@ def read_by_hand(kind, body):
             items = None
         if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
             return [(0, "bad_file")]
-        return [(n, {k: item.get(k) for k in ("source", "text")}) for n, item in enumerate(items, 1)]
+        return [
+            (n, {k: item.get(k) for k in ("source", "text")}) for n, item in enumerate(items, 1)
+        ]
 
     csv.field_size_limit(10**7)
     rows = [row for row in csv.reader(io.StringIO(body.removeprefix("\ufeff"), newline="")) if row]
