@@ -191,6 +191,13 @@ def as_files(ledger, records_per_file):
     return files
 
 
+def write_files(folder, ledger):
+    """Write each feed to a folder as one file."""
+    for file in as_files(ledger, records_per_file=10**6):
+        suffix = "json" if file["kind"] == "notes" else "csv"
+        (folder / f"{file['kind']}.{suffix}").write_bytes(file["body"].encode())
+
+
 def _written(value):
     return f"{value:%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else value
 

@@ -105,9 +105,7 @@ def test_command_line_writes_the_same_report_twice(command, tmp_path, capsys):
         "payments": [payment("P2", "rent"), payment("P1", "invoice 1002", amount="3000")],
         "notes": [note("Partial payment for INV-1002")],
     }
-    for file in awkward.as_files(ledger, records_per_file=10):
-        suffix = "json" if file["kind"] == "notes" else "csv"
-        (tmp_path / f"{file['kind']}.{suffix}").write_text(file["body"])
+    awkward.write_files(tmp_path, ledger)
     (tmp_path / "notes-2.json").write_text("[{ broken on purpose")
 
     output, runs = tmp_path / "new" / "outputs", []
