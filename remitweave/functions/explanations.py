@@ -7,8 +7,9 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from remitweave.functions.keywords import says
 from remitweave.functions.numbers import printed, printed_amount
-from remitweave.functions.text import fill, matches
+from remitweave.functions.text import fill
 from remitweave.functions.verdicts import amount_gap, same_currency, unknown_payer
 from remitweave.rules import MATCHED, NEEDS_REVIEW, PARTIAL_MATCH, SUSPICIOUS, Rules
 
@@ -99,7 +100,7 @@ def _first_review_cause(facts: Facts, rules: Rules) -> Column:
     currencies = F.when(other_currency, fill(POLICY_CURRENCIES, facts)).otherwise("")
     policy = fill(POLICY, {**facts, "currencies": currencies})
     return (
-        F.when(matches("note_text", f"(?i){rules.review_policy}"), policy)
+        F.when(says("note_text", rules.review_policy), policy)
         .when(F.col("is_late"), fill(LATE, facts))
         .when(F.isnotnull("invoice_amount") & other_currency, fill(OTHER_CURRENCY, facts))
         .when(unknown_payer(rules), fill(UNKNOWN_PAYER, facts))

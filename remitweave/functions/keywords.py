@@ -34,6 +34,11 @@ def has_keyword(folded: Column, pattern: str) -> Column:
     return reduce(operator.or_, (_occurs(folded, keyword) for keyword in alternatives(pattern)))
 
 
+def says(text: Column | str, pattern: str) -> Column:
+    """Whether any alternative of the pattern occurs in the text; null for a null text."""
+    return with_folded(text, lambda folded: has_keyword(folded, pattern))
+
+
 def keyword_status(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The status of the first rule whose keywords occur in the text; null if there is none."""
 

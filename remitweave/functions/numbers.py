@@ -27,7 +27,9 @@ def printed(value: Column | str) -> Column:
 
 def printed_amount(amount: Column) -> Column:
     """Two decimals less one trailing zero, never with an exponent: 1490.0, 12.5, 12.55."""
-    return printed(F.regexp_replace(amount.cast("string"), "0$", ""))
+    in_tenths = amount.cast("decimal(18,1)")
+    shortest = F.when(in_tenths == amount, in_tenths.cast("string"))
+    return printed(shortest.otherwise(amount.cast("string")))
 
 
 def round_to_hundredths(value: Column) -> Column:

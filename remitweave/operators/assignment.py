@@ -3,107 +3,129 @@
 The result is that of walking through all possible pairs by gap in days, payment order and invoice
 order, and keeping a pair while both its sides are free. The pairs are never listed, though.
 
-Payments and invoices that could be paired form a *pool*: same currency, amount and first word of
-the name. A pool's rows of one side and day are interchangeable but for their order, so they form
-a *queue* that is always served from the front. Spark ranks the rows in their queues, a task
-decides from the queues' lengths how many go from which day to which, and joins on rank turn those
-*transfers* back into pairs. Only where two days are equally near does the order of single rows
-matter. For that the task sees a bounded number of them, and another pass follows if it needs more.
+Rows that could be paired form a *pool*: same currency, amount and first word of the name. A
+pool's rows of one side and day differ only in their order, so they form a *queue* that is served
+from the front. Queues that meet at one gap form a *contest*.
+
+An ordinary pool is small, and one task walks through it. A crowded pool is never gathered. A task
+plans its contests from the lengths of its queues, and Spark settles them side by side: by joining
+on rank, unless a contest is a *chain* with several queues on both sides. In a chain each choice
+depends on the last, so a bounded number of its rows are walked. What is left takes another pass.
 """
 
+from functools import reduce
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.functions.names import vendor_token
-from remitweave.operators.queues import OUTCOME, Queue, serve
-from remitweave.scaling.joins import among, lookup, spread_out
+from remitweave.operators.queues import plan, walk
+from remitweave.scaling.joins import lookup
 from remitweave.scaling.ordered import number_rows
 from remitweave.scaling.scratch import stage
 
-ROWS_PER_POOL = 200_000
+ROWS_PER_TASK = 50_000
 
-_PAIRS_PER_ROW = 10_000
+_QUEUE = ["pool", "day", "is_payment"]
+_CONTEST = ["pool", "contest", "gap"]
+_RANKS_PER_BLOCK = 10_000
+_PAIRS = "array<struct<payment_id: string, invoice_id: string, gap_days: int>>"
+_ENTRIES = """array<struct<
+    contest: int, gap: int, is_chain: boolean, day: int, is_payment: boolean,
+    first: bigint, last: bigint>>"""
 
 
 def assign_orphans(
-    orphans: DataFrame, unpaid: DataFrame, rows_per_pool: int = ROWS_PER_POOL
+    orphans: DataFrame, unpaid: DataFrame, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """The pairs as `payment_id`, `invoice_id` and `gap_days`.
 
-    `rows_per_pool` bounds the rows of a pool that a task sees in one pass. It has no effect on
-    the result.
+    A pool with more than `rows_per_task` rows is crowded. That has no effect on the result.
     """
-    rows = stage(
-        _queued(orphans, True, "payment_id", "payer_name", "payment_date").unionByName(
-            _queued(unpaid, False, "invoice_id", "vendor", "due_date")
-        )
+    waiting = _queued(orphans, True, "payment_id", "payer_name", "payment_date").unionByName(
+        _queued(unpaid, False, "invoice_id", "vendor", "due_date")
     )
-    sides = rows.groupBy("pool").agg((F.min("is_payment") < F.max("is_payment")).alias("both"))
-    in_play = among(rows, sides.where("both"), "pool").select(_queue_key(), "seq", "id")
-    ranked = stage(number_rows(in_play, "rank", per=["queue"], order=["seq"]))
-
-    queues = ranked.groupBy("queue").agg(F.lit(0).alias("taken"), F.count("*").alias("size"))
-    transfers = None
+    found = []
     while True:
-        outcomes = stage(_serve_pools(ranked, queues, rows_per_pool))
-        served = outcomes.select("pool", F.inline("outcome.transfers"))
-        transfers = served if transfers is None else transfers.union(served)
-        unfinished = outcomes.select("pool", F.inline("outcome.unfinished"))
-        if unfinished.isEmpty():
-            return _pairs(transfers, ranked)
-        queues = unfinished.select(_queue_key(), "taken", "size")
+        rows = _in_two_sided_pools(stage(waiting))
+        is_crowded = F.col("pool_size") > rows_per_task
+        found.append(_walked(rows.where(~is_crowded), ["pool"], last_gap=F.lit(None).cast("int")))
+        crowded = rows.where(is_crowded).drop("pool_size")
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        entrants = stage(_entrants(crowded))
+        pairs = stage(
+            _paired_by_turn(entrants).unionByName(_walked_chains(entrants, rows_per_task))
+        )
+        found.append(pairs)
+        sides = F.create_map(F.lit(True), "payment_id", F.lit(False), "invoice_id")
+        paired = pairs.select(F.explode(sides).alias("is_payment", "id"))
+        waiting = crowded.join(paired, ["is_payment", "id"], "left_anti")
 
 
 def _queued(rows: DataFrame, is_payment: bool, id_column: str, name: str, date: str) -> DataFrame:
     return rows.select(
         F.struct("currency", "amount", vendor_token(name).alias("token")).alias("pool"),
-        F.lit(is_payment).alias("is_payment"),
         F.unix_date(F.to_date(date)).alias("day"),
+        F.lit(is_payment).alias("is_payment"),
         "seq",
         F.col(id_column).alias("id"),
     ).dropna(subset=["pool.currency", "pool.amount", "pool.token", "day"])
 
 
-def _queue_key(is_payment: Column | str = "is_payment", day: str = "day") -> Column:
-    parts = (F.lit("pool"), "pool", F.lit("is_payment"), is_payment, F.lit("day"), day)
-    return F.named_struct(*parts).alias("queue")
+def _in_two_sided_pools(rows: DataFrame) -> DataFrame:
+    pools = rows.groupBy("pool").agg(
+        F.count("*").alias("pool_size"), F.count_if("is_payment").alias("payments")
+    )
+    two_sided = pools.where("0 < payments AND payments < pool_size").drop("payments")
+    return stage(lookup(rows, two_sided, "pool", how="inner"))
 
 
-def _serve_pools(ranked: DataFrame, queues: DataFrame, rows_per_pool: int) -> DataFrame:
-    """One pass: show each pool's queues, with a share of their front rows, to `serve`."""
-    waiting, rank = F.col("size") - F.col("taken"), F.col("rank")
-    share = waiting / F.sum(waiting).over(Window.partitionBy("queue.pool"))
-    shown = queues.withColumn("shown_to", F.col("taken") + F.ceil(share * rows_per_pool))
-    fronts = (
-        lookup(ranked, shown, "queue", how="inner")
-        .where((rank > F.col("taken")) & (rank <= F.col("shown_to")))
-        .groupBy("queue", "taken", "size")
-        .agg(F.sort_array(F.collect_list("seq"), asc=False).alias("front"))
-    )
-    queue = F.struct("queue.is_payment", "queue.day", "taken", "size", "front")
-    pools = fronts.groupBy("queue.pool").agg(F.collect_list(queue).alias("queues"))
+def _walked(rows: DataFrame, per: list[str], last_gap: Column) -> DataFrame:
+    def walk_each(groups: pa.Array, last_gaps: pa.Array) -> pa.Array:
+        return pa.array([walk(rows.as_py(), gap.as_py()) for rows, gap in zip(groups, last_gaps)])
 
-    def serve_each(batch: pa.Array) -> pa.Array:
-        return pa.array([serve([Queue(**queue) for queue in pool.as_py()]) for pool in batch])
+    in_order = F.sort_array(F.collect_list(F.struct("seq", "day", "is_payment", "id")))
+    groups = rows.groupBy(per).agg(in_order.alias("rows"))
+    return groups.select(F.inline(F.arrow_udf(walk_each, _PAIRS)("rows", last_gap)))
 
-    return pools.select("pool", F.arrow_udf(serve_each, OUTCOME)("queues").alias("outcome"))
 
+def _entrants(rows: DataFrame) -> DataFrame:
+    """The rows that enter a contest in this pass, each with its `turn` on its side of it."""
 
-def _pairs(transfers: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Unroll transfers into single pairs, in two steps so that a huge one spreads over tasks."""
-    firsts = F.sequence(F.lit(1).cast("bigint"), "pairs", F.lit(_PAIRS_PER_ROW))
-    last = F.least(F.col("first") + _PAIRS_PER_ROW - 1, "pairs")
-    pairs = spread_out(transfers.withColumn("first", F.explode(firsts))).withColumn(
-        "pair_no", F.explode(F.sequence("first", last))
+    def plan_each(pools: pa.Array) -> pa.Array:
+        return pa.array([plan(sizes.as_py()) for sizes in pools])
+
+    sizes = F.collect_list(F.struct("day", "is_payment", "count")).alias("sizes")
+    pools = rows.groupBy(_QUEUE).count().groupBy("pool").agg(sizes)
+    blocks = F.sequence(_block("first"), _block("last"))
+    entries = pools.select("pool", F.inline(F.arrow_udf(plan_each, _ENTRIES)("sizes")))
+    entering = (
+        number_rows(rows, "rank", per=_QUEUE, order=["seq"])
+        .withColumn("block", _block("rank"))
+        .join(stage(entries.withColumn("block", F.explode(blocks))), [*_QUEUE, "block"])
+        .where("rank BETWEEN first AND last")
     )
-    for id_column, is_payment, day, taken in (
-        ("payment_id", True, "paid_on", "payments_taken"),
-        ("invoice_id", False, "due_on", "invoices_taken"),
-    ):
-        rank = F.col(taken) + F.col("pair_no")
-        place = {"queue": _queue_key(F.lit(is_payment), day), "rank": rank}
-        ids = ranked.select("queue", "rank", F.col("id").alias(id_column))
-        pairs = pairs.withColumns(place).join(ids, ["queue", "rank"])
-    gap_days = F.abs(F.col("paid_on") - F.col("due_on")).alias("gap_days")
-    return pairs.select("payment_id", "invoice_id", gap_days)
+    return number_rows(entering, "turn", per=[*_CONTEST, "is_payment"], order=["seq"])
+
+
+def _block(rank: str) -> Column:
+    return F.floor(F.col(rank) / _RANKS_PER_BLOCK)
+
+
+def _paired_by_turn(entrants: DataFrame) -> DataFrame:
+    simple, keys = entrants.where("NOT is_chain"), [*_CONTEST, "turn"]
+    payments = simple.where("is_payment").selectExpr(*keys, "id AS payment_id")
+    invoices = simple.where("NOT is_payment").selectExpr(*keys, "id AS invoice_id")
+    return payments.join(invoices, keys).selectExpr("payment_id", "invoice_id", "gap AS gap_days")
+
+
+def _walked_chains(entrants: DataFrame, most_payments: int) -> DataFrame:
+    """Walk each chain's earliest payments, with as many invoices of each day as they could take."""
+    chains, day, gap = entrants.where("is_chain"), F.col("day"), F.col("gap")
+    payments = chains.where(F.col("is_payment") & (F.col("turn") <= most_payments))
+    claims = payments.withColumn("day", F.explode(F.array(day - gap, day + gap)))
+    demand = claims.groupBy(*_CONTEST, "day").agg(F.count("*").alias("demand"))
+    invoices = chains.join(stage(demand), [*_CONTEST, "day"]).where("rank - first < demand")
+    return _walked(payments.unionByName(invoices.drop("demand")), _CONTEST, last_gap=gap)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitweave.scaling.grouping import aggregate_by
 from remitweave.scaling.joins import among, lookup
-from remitweave.scaling.scratch import materialize
+from remitweave.scaling.scratch import materialize, stage
 from remitweave.sources.feeds import Feed
 from remitweave.sources.stored import DELETED
 
@@ -27,15 +28,13 @@ def check_ids(rows: DataFrame, feed: Feed) -> DataFrame:
     before the shuffle, so an id sent any number of times costs one row per task.
     """
     content = F.struct(*(name for name in feed.values if name != feed.id_column))
-    per_id = (
-        rows.where(F.isnotnull(feed.id_column))
-        .groupBy(feed.id_column)
-        .agg(
-            F.min("seq").alias("seq"),
-            F.min(content).alias("content"),
-            F.count("*").alias("copies"),
-            (F.min(content) < F.max(content)).alias("conflicting"),
-        )
+    per_id = aggregate_by(
+        rows.where(F.isnotnull(feed.id_column)),
+        [feed.id_column],
+        F.min("seq").alias("seq"),
+        F.min(content).alias("content"),
+        F.count("*").alias("copies"),
+        (F.min(content) < F.max(content)).alias("conflicting"),
     )
     return per_id.select(feed.id_column, "seq", "content.*", "copies", "conflicting")
 
@@ -48,7 +47,9 @@ def accepted(checked_ids: DataFrame) -> DataFrame:
 def rejected(rows: DataFrame, checked_ids: DataFrame, feed: Feed) -> DataFrame:
     """The rows that are not accepted, in full, with repeats collapsed and a `reason`."""
     lacks_id = F.isnull(feed.id_column)
-    in_conflict = among(rows, checked_ids.where("conflicting"), feed.id_column)
+    # Staged, so that Spark sees how few they are and need not shuffle the feed to find their rows.
+    conflicts = stage(checked_ids.where("conflicting").select(feed.id_column))
+    in_conflict = among(rows, conflicts, feed.id_column)
     collapsed = collapse_repeats(rows.where(lacks_id).unionByName(in_conflict), feed)
     return collapsed.withColumn("reason", F.when(lacks_id, MISSING_ID).otherwise(CONFLICTING_ID))
 

@@ -11,6 +11,7 @@ from remitweave.functions.identifiers import mentioned_invoice_ids, quoted_invoi
 from remitweave.functions.logic import holds
 from remitweave.operators.cases import add_unpaid, assess, pair_up
 from remitweave.rules import Rules
+from remitweave.scaling.grouping import aggregate_by
 from remitweave.scaling.joins import among_any, find_hot_keys, lookup, not_among
 from remitweave.scaling.scratch import materialize
 
@@ -37,10 +38,11 @@ def quoted_invoices(quoting: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def po_owners(invoices: DataFrame) -> DataFrame:
     """Per PO number, the latest invoice that has it, which gets the payments that quote it."""
-    return (
-        invoices.where(F.isnotnull("po_number"))
-        .groupBy("po_number")
-        .agg(F.max_by("invoice_id", "seq").alias("invoice_id"), F.count("*").alias("invoice_count"))
+    return aggregate_by(
+        invoices.where(F.isnotnull("po_number")),
+        ["po_number"],
+        F.max_by("invoice_id", "seq").alias("invoice_id"),
+        F.count("*").alias("invoice_count"),
     )
 
 

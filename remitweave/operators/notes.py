@@ -62,18 +62,24 @@ def attach_notes(invoices: DataFrame, scoped_notes: DataFrame) -> DataFrame:
     """Give each accepted invoice at most one note, and say in `attached_by` how it was found.
 
     The latest note that names the invoice comes first, then the latest that names its PO, then
-    its vendor's policy note. Each kind is reduced to one note per key before it is joined.
+    its vendor's policy note. Each kind finds its invoices through their keys alone, so the full
+    invoice rows are shuffled only once.
     """
     own_notes = _latest_notes(scoped_notes, INVOICE_SCOPE).toDF("invoice_id", "own_note")
-    po_notes = _latest_notes(scoped_notes, PO_SCOPE).toDF("po_number", "po_note")
-    policies = policy_notes(invoices, in_scope(scoped_notes, LOOSE_SCOPE))
+    po_notes = _latest_notes(scoped_notes, PO_SCOPE).toDF("key", "po_note")
+    policies = policy_notes(invoices, in_scope(scoped_notes, LOOSE_SCOPE)).toDF(
+        "key", "policy_note"
+    )
 
-    offered = invoices.join(own_notes, "invoice_id", "left")
-    offered = lookup(offered, po_notes, "po_number", spread_by="invoice_id")
-    has_no_note = F.isnull("own_note") & F.isnull("po_note")
-    offered = offered.withColumn("token", F.when(has_no_note, vendor_token("vendor")))
-    offered = lookup(offered, policies, "token", spread_by="invoice_id")
+    def per_invoice(notes: DataFrame, key: Column) -> DataFrame:
+        keys = invoices.select("invoice_id", key.alias("key"))
+        return lookup(keys, notes, "key", how="inner").drop("key")
 
+    offered = (
+        invoices.join(own_notes, "invoice_id", "left")
+        .join(per_invoice(po_notes, F.col("po_number")), "invoice_id", "left")
+        .join(per_invoice(policies, vendor_token("vendor")), "invoice_id", "left")
+    )
     chosen = F.coalesce("own_note", "po_note", "policy_note")
     attached_by = (
         F.when(F.isnotnull("own_note"), INVOICE_SCOPE)

@@ -1,99 +1,95 @@
-"""Deciding how many of a pool's payments go from which day to which due day.
-
-This is the per-pool step of `remitweave.operators.assignment`, which explains the terms.
-"""
+"""The per-pool steps of `remitweave.operators.assignment`, which explains the terms."""
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
-
-# What `serve` returns, as a Spark type.
-OUTCOME = """struct<
-    transfers: array<struct<
-        paid_on: int, payments_taken: bigint, due_on: int, invoices_taken: bigint, pairs: bigint>>,
-    unfinished: array<struct<is_payment: boolean, day: int, taken: bigint, size: bigint>>
->"""
-
-
-class Queue:
-    """A queue as a task sees it. `front` holds the `seq` of its next rows, the very next last."""
-
-    def __init__(self, is_payment: bool, day: int, taken: int, size: int, front: list):
-        self.is_payment, self.day, self.taken, self.size = is_payment, day, taken, size
-        self.front = [tuple(seq.values()) if isinstance(seq, dict) else seq for seq in front]
-
-    @property
-    def waiting(self) -> int:
-        return self.size - self.taken
-
-
-def serve(queues: list[Queue]) -> dict:
-    """Pair off one pool, gap by gap, until a side runs out or an unseen row is needed."""
-    transfers: list[dict] = []
-    while nearest := _nearest_days(queues):
-        if not _serve_gap(nearest, transfers):
-            unfinished = [
-                {"is_payment": q.is_payment, "day": q.day, "taken": q.taken, "size": q.size}
-                for q in queues
-                if q.waiting
-            ]
-            return {"transfers": transfers, "unfinished": unfinished}
-    return {"transfers": transfers, "unfinished": []}
-
-
-def _nearest_days(queues: list[Queue]) -> dict[Queue, list[Queue]]:
-    """The payment queues at the pool's smallest gap, each with its one or two invoice queues."""
-    due = sorted((q for q in queues if q.waiting and not q.is_payment), key=lambda q: q.day)
-    days = [queue.day for queue in due]
-    by_gap: dict[int, dict[Queue, list[Queue]]] = {}
-    for paying in queues:
-        if paying.waiting and paying.is_payment:
-            at = bisect_left(days, paying.day)
-            for owed in due[max(at - 1, 0) : at + 1]:
-                gap = abs(owed.day - paying.day)
-                by_gap.setdefault(gap, {}).setdefault(paying, []).append(owed)
-    return by_gap[min(by_gap)] if by_gap else {}
-
-
-def _serve_gap(nearest: dict[Queue, list[Queue]], transfers: list[dict]) -> bool:
-    """Make all pairs of one gap. Returns False on reaching a row whose order was not shown."""
-    claims = Counter(owed for choices in nearest.values() for owed in choices)
-    contested = []
-    for paying, (owed, *other) in nearest.items():
-        if other or claims[owed] > 1:
-            contested.append(paying)
+from typing import NamedTuple
+
+
+class Queue(NamedTuple):
+    """The payments of a pool that were made on one day, or its invoices that are due on it."""
+
+    day: int
+    is_payment: bool
+
+
+def walk(rows: list[dict], last_gap: int | None = None) -> list[dict]:
+    """Pair off rows that are given in feed order, gap by gap, as far as `last_gap` if given."""
+    waiting: dict[Queue, deque] = defaultdict(deque)
+    for place, row in enumerate(rows):
+        waiting[Queue(row["day"], row["is_payment"])].append(place)
+
+    pairs = []
+    for gap, contest in _contests(waiting):
+        if last_gap is not None and gap > last_gap:
+            break
+        turns = [(waiting[queue][0], at) for at, queue in enumerate(contest) if queue.is_payment]
+        heapify(turns)
+        while turns:
+            _, at = heappop(turns)
+            paying = waiting[contest[at]]
+            beside = [waiting[contest[n]] for n in (at - 1, at + 1) if 0 <= n < len(contest)]
+            if owed := min(filter(None, beside), default=None):
+                payment, invoice = rows[paying.popleft()]["id"], rows[owed.popleft()]["id"]
+                pairs.append({"payment_id": payment, "invoice_id": invoice, "gap_days": gap})
+                if paying:
+                    heappush(turns, (paying[0], at))
+    return pairs
+
+
+def plan(sizes: list[dict]) -> list[dict]:
+    """From the lengths of a pool's queues alone, which of their ranks enter which contest.
+
+    Where lengths cannot tell who is left after a contest, its queues are in doubt. Later contests
+    that involve them are in doubt too, and wait for the next pass.
+    """
+    waiting = {Queue(size["day"], size["is_payment"]): size["count"] for size in sizes}
+    served, in_doubt, entries = Counter(), set(), []
+    for number, (gap, contest) in enumerate(_contests(waiting)):
+        if not in_doubt.isdisjoint(contest):
+            in_doubt.update(contest)
+            continue
+        most_pairs = min(sum(waiting[queue] for queue in contest[side::2]) for side in (0, 1))
+        entering = {queue: min(waiting[queue], most_pairs) for queue in contest}
+        is_chain = len(contest) > 3
+        for queue, count in entering.items():
+            ranks = {"first": served[queue] + 1, "last": served[queue] + count}
+            entries.append(
+                {"contest": number, "gap": gap, "is_chain": is_chain, **queue._asdict(), **ranks}
+            )
+        if is_chain or sum(entering.values()) > 2 * most_pairs:
+            in_doubt.update(contest)
         else:
-            transfers.append(_transfer(paying, owed, min(paying.waiting, owed.waiting)))
-    if not all(paying.front for paying in contested):
-        return False
-
-    turns = [(paying.front[-1], paying.day, paying) for paying in contested]
-    heapify(turns)
-    while turns:
-        *_, paying = heappop(turns)
-        choices = [owed for owed in nearest[paying] if owed.waiting]
-        if not all(owed.front for owed in choices):
-            return False
-        if choices:
-            transfers.append(_transfer(paying, min(choices, key=lambda owed: owed.front[-1]), 1))
-            if paying.front:
-                heappush(turns, (paying.front[-1], paying.day, paying))
-            elif paying.waiting:
-                return False
-    return True
-
-
-def _transfer(paying: Queue, owed: Queue, pairs: int) -> dict:
-    transfer = {
-        "paid_on": paying.day,
-        "payments_taken": paying.taken,
-        "due_on": owed.day,
-        "invoices_taken": owed.taken,
-        "pairs": pairs,
-    }
-    for queue in (paying, owed):
-        queue.taken += pairs
-        del queue.front[-pairs:]
-    return transfer
+            served.update(entering)
+            waiting.update({queue: waiting[queue] - entering[queue] for queue in contest})
+    return entries
+
+
+def _contests(waiting: Mapping[Queue, object]) -> Iterator[tuple[int, list[Queue]]]:
+    """By rising gap, each run of non-empty queues that alternate sides at that distance.
+
+    `waiting` is looked at anew for each gap, so queues that the caller empties drop out.
+    """
+    gap = -1
+    while links := _next_nearest([queue for queue, rows in waiting.items() if rows], beyond=gap):
+        runs: dict[Queue, list[Queue]] = {}
+        for earlier, later in sorted(links):
+            gap = later.day - earlier.day
+            runs[later] = [*runs.pop(earlier, [earlier]), later]
+        for run in runs.values():
+            yield gap, run
+
+
+def _next_nearest(queues: list[Queue], beyond: int) -> list[list[Queue]]:
+    """The payment and invoice queues that lie closest among those over `beyond` days apart."""
+    due_days = sorted(queue.day for queue in queues if not queue.is_payment)
+    by_gap = defaultdict(list)
+    for paying in (queue for queue in queues if queue.is_payment):
+        before = bisect_left(due_days, paying.day - beyond) - 1
+        after = bisect_right(due_days, paying.day + beyond)
+        for day in {due_days[at] for at in (before, after) if 0 <= at < len(due_days)}:
+            by_gap[abs(day - paying.day)].append(sorted([paying, Queue(day, False)]))
+    return by_gap[min(by_gap)] if by_gap else []

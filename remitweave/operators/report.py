@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.functions.numbers import round_to_hundredths
+from remitweave.scaling.grouping import aggregate_by
 
 RECORD_KEY = ("invoice_id", "orphan_payment_id")
 RECORD_VALUES = (
@@ -44,7 +45,9 @@ def roll_up(cases: DataFrame) -> DataFrame:
     verdict = F.struct(
         "status", "confidence", "remaining_balance", "suggested_action", "explanation"
     )
-    grouped = cases.groupBy("invoice_id", orphan_payment_id.alias("orphan_payment_id")).agg(
+    grouped = aggregate_by(
+        cases.withColumn("orphan_payment_id", orphan_payment_id),
+        RECORD_KEY,
         of_first_case(verdict).alias("first"),
         in_payment_order("payment_id", "confidence").alias("payments"),
     )

@@ -1,0 +1,17 @@
+"""Grouping by ids."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(keys).agg(...)` for aggregates that keep text or lists.
+
+    Spark computes those by sorting on the keys, and its fast path sees only their first eight
+    bytes, which most ids share. A hash in front of the keys restores that path.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")

@@ -1,6 +1,7 @@
 """Suggestions for orphan payments against trying every pair."""
 
 import random
+from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from remitweave.operators.assignment import assign_orphans
-from remitweave.operators.queues import Queue, serve
+from remitweave.operators.queues import plan, walk
 from remitweave.plans import matching
 from tests.support import assert_same_rows, by_sql, frame, invoice, payment, write_tables
 
@@ -40,38 +41,62 @@ def on_day(day):
     return datetime(2024, 1, 1) + timedelta(days=day)
 
 
-DAYS = st.lists(st.integers(0, 9), max_size=14)
+DAYS = st.lists(st.integers(0, 9), max_size=16)
 
 
-@settings(max_examples=1500, deadline=None, database=None)
-@given(DAYS, DAYS, st.integers(1, 4))
-def test_serving_queues_in_passes_equals_the_greedy_walk(paid_on, due_on, shown):
-    members = {}
-    for is_payment, days in ((True, paid_on), (False, due_on)):
-        for seq, day in enumerate(days):
-            members.setdefault((is_payment, day), []).append(seq)
-    states = [
-        {"is_payment": s, "day": d, "taken": 0, "size": len(m)} for (s, d), m in members.items()
-    ]
-    pairs = []
-    while states:
-        fronts = (members[q["is_payment"], q["day"]][q["taken"] :][:shown] for q in states)
-        outcome = serve([Queue(**state, front=front[::-1]) for state, front in zip(states, fronts)])
-        states = outcome["unfinished"]
-        for move in outcome["transfers"]:
-            paying = members[True, move["paid_on"]][move["payments_taken"] :][: move["pairs"]]
-            pairs += zip(paying, members[False, move["due_on"]][move["invoices_taken"] :])
-
-    payments = [payment(n, "", seq=n, payment_date=on_day(day)) for n, day in enumerate(paid_on)]
-    invoices = [invoice(n, seq=n, due_date=on_day(day)) for n, day in enumerate(due_on)]
-    expected = [
-        (pair["payment_id"], pair["invoice_id"]) for pair in greedy_pairs(payments, invoices)
-    ]
-    assert sorted(pairs) == sorted(expected)
+def pool_of(paid_on, due_on):
+    """A pool's rows in feed order, and the pairs that trying everything finds among them."""
+    payments = [payment(f"P{n}", "", seq=n, payment_date=on_day(d)) for n, d in enumerate(paid_on)]
+    invoices = [invoice(f"I{n}", seq=n, due_date=on_day(d)) for n, d in enumerate(due_on)]
+    rows = [{"id": f"P{n}", "day": day, "is_payment": True} for n, day in enumerate(paid_on)]
+    rows += [{"id": f"I{n}", "day": day, "is_payment": False} for n, day in enumerate(due_on)]
+    return rows, greedy_pairs(payments, invoices)
+
+
+def queues_of(rows):
+    queues = defaultdict(list)
+    for row in rows:
+        queues[row["day"], row["is_payment"]].append(row)
+    return queues
+
+
+def plan_for(rows):
+    queues = queues_of(rows).items()
+    return plan([{"day": day, "is_payment": side, "count": len(q)} for (day, side), q in queues])
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(DAYS, DAYS)
+def test_walking_a_pool_equals_trying_every_pair(paid_on, due_on):
+    rows, expected = pool_of(paid_on, due_on)
+    assert_same_rows(walk(rows), expected)
+    assert_same_rows(walk(rows, last_gap=1), [pair for pair in expected if pair["gap_days"] <= 1])
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(DAYS, DAYS)
+def test_contests_planned_from_lengths_give_only_true_pairs(paid_on, due_on):
+    rows, expected = pool_of(paid_on, due_on)
+    entries, contests = plan_for(rows), defaultdict(list)
+    for entry in (entry for entry in entries if not entry["is_chain"]):
+        queue = queues_of(rows)[entry["day"], entry["is_payment"]]
+        contests[entry["contest"], entry["gap"]] += queue[entry["first"] - 1 : entry["last"]]
+    assert bool(entries) == bool(expected)
+    for (_, gap), entrants in contests.items():
+        in_turn = sorted(entrants, key=rows.index)
+        sides = ([row["id"] for row in in_turn if row["is_payment"] == s] for s in (True, False))
+        for paying, owed in zip(*sides):
+            assert {"payment_id": paying, "invoice_id": owed, "gap_days": gap} in expected
+
+
+@pytest.mark.parametrize("due_on", [[50] * 100, range(200, 300)], ids=["one day", "a later season"])
+def test_many_contests_are_planned_in_one_pass(due_on):
+    rows, _ = pool_of(range(100), due_on)
+    assert sum(entry["last"] - entry["first"] + 1 for entry in plan_for(rows)) == len(rows)
 
 
-@pytest.mark.parametrize("rows_per_pool", [10**6, 150], ids=["one pass", "several passes"])
-def test_assignment_in_a_crowded_pool_full_of_ties(spark, rows_per_pool):
+@pytest.mark.parametrize("rows_per_task", [10**6, 120], ids=["one task", "several passes"])
+def test_assignment_in_a_crowded_pool_full_of_ties(spark, rows_per_task):
     draw = random.Random(4)
     payments = [
         payment(f"P{n}", "", seq=n, payment_date=on_day(draw.choice([0, 2.5, 4, 9, 40])))
@@ -81,7 +106,7 @@ def test_assignment_in_a_crowded_pool_full_of_ties(spark, rows_per_pool):
         invoice(f"I{n}", seq=n, due_date=on_day(draw.choice([1, 3, 5.9, 9]))) for n in range(280)
     ]
     sides = frame(spark, "payments", payments), frame(spark, "invoices", invoices)
-    assert_same_rows(assign_orphans(*sides, rows_per_pool), greedy_pairs(payments, invoices))
+    assert_same_rows(assign_orphans(*sides, rows_per_task), greedy_pairs(payments, invoices))
 
 
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
