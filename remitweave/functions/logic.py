@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,12 @@ def holds(condition: Column) -> Column:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Apply `use` to a costly value, which is computed once however often `use` reads it."""
     return F.transform(F.array(value), use)[0]
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on costly columns after computing them.
+
+    Spark moves an ordinary filter in front of the columns that it reads, and evaluates their
+    expressions there once more for every mention.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(1))))).drop("_kept")

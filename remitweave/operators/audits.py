@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.functions import verdicts
-from remitweave.functions.logic import holds
+from remitweave.functions.logic import holds, where_computed
 from remitweave.functions.numbers import BALANCE, TOTAL, total
 from remitweave.operators.linking import BY_ID, BY_PO
 from remitweave.operators.report import in_payment_order, of_first_case
@@ -82,25 +82,27 @@ def text_overrides(linked_cases: DataFrame, rules: Rules) -> DataFrame:
     """The cases in which a keyword overruled the figures, with the balance that it wrote off."""
     gap = verdicts.amount_gap()
     written_off = F.when((F.col("status") == MATCHED) & (gap > 0), gap).otherwise(0)
-    return linked_cases.select(
+    compared = linked_cases.select(
         "payment_id",
         "invoice_id",
         "status",
         verdicts.data_status(rules).alias("data_status"),
         gap.alias("amount_gap"),
         written_off.cast(BALANCE).alias("written_off"),
-    ).where("status != data_status")
+    )
+    return where_computed(compared, F.col("status") != F.col("data_status"))
 
 
 def doubtful_links(linked: DataFrame, stranger_below: float = 0.5) -> DataFrame:
     """Links that may be wrong: the quoted PO is another invoice's or shared, or a stranger paid."""
     method, holders = F.col("link_method"), F.col("po_invoice_count")
     other_po = ~F.col("po_number").eqNullSafe(F.col("quoted_po"))
-    return linked.select(
+    flagged = linked.select(
         "payment_id",
         "invoice_id",
         "link_method",
         holds((method == BY_ID) & (holders > 0) & other_po).alias("po_conflict"),
         holds((method == BY_PO) & (holders > 1)).alias("shared_po"),
         holds(F.col("name_signal") < stranger_below).alias("stranger_payer"),
-    ).where("po_conflict OR shared_po OR stranger_payer")
+    )
+    return where_computed(flagged, F.expr("po_conflict OR shared_po OR stranger_payer"))

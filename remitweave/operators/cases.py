@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +51,18 @@ def payment_side(payments: DataFrame) -> DataFrame:
     return payments.withColumnsRenamed({name: f"payment_{name}" for name in _ON_BOTH_SIDES})
 
 
-def pair_up(payments: DataFrame, invoices: DataFrame, busy_ids: Sequence[str] = ()) -> DataFrame:
+def pair_up(
+    payments: DataFrame, invoices: DataFrame, busy_ids: Mapping[str, int] | None = None
+) -> DataFrame:
     """Put each payment beside the invoice in its `invoice_id` and add their signals.
 
     Where there is no such invoice, `invoice_id` and the invoice's other columns come out null.
     The payments for `busy_ids` are spread over all tasks, which assess them right after this join.
     """
+    if "note_text" in invoices.columns:
+        # A file stores a note that many invoices share only once, so its size is no bound for a
+        # broadcast.
+        invoices = invoices.hint("merge")
     pairs = lookup(
         payment_side(payments).withColumnRenamed("invoice_id", "wanted_id"),
         invoice_side(invoices).withColumn("wanted_id", F.col("invoice_id")),

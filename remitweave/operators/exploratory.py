@@ -142,6 +142,8 @@ def _notes_or_vendor_policy(invoices: DataFrame, notes: DataFrame, rules: Rules)
     policies = policy_notes(invoices, loose)
     return lookup(candidates, policies, "token", spread_by="invoice_id").select(
         "invoice_id",
+        "id_note_seq",
+        "po_note_seq",
         F.coalesce("note_text", "policy_note.note_text").alias("note_text"),
         F.coalesce("note_source", "policy_note.note_source").alias("note_source"),
     )

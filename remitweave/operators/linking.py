@@ -50,7 +50,7 @@ class Routes(NamedTuple):
     """Payments with the only `invoice_id` that each can be for, and the ids that get very many."""
 
     payments: DataFrame
-    busy_ids: list[str]
+    busy_ids: dict[str, int]
 
 
 def route_payments(quoting: DataFrame, invoices: DataFrame) -> Routes:
@@ -117,7 +117,9 @@ def invoice_mentions(payments: DataFrame, rules: Rules) -> DataFrame:
     return (
         payments.withColumn("mentioned", mentioned)
         .withColumn("mention_count", F.size("mentioned"))
-        .select("*", F.posexplode("mentioned").alias("place", "invoice_id"))
+        # A plain explode makes Spark run the pattern twice more, to filter out empty lists early.
+        .select("*", F.posexplode_outer("mentioned").alias("place", "invoice_id"))
+        .dropna(subset="invoice_id")
         .withColumn("mention_no", F.col("place") + 1)
         .drop("mentioned", "place")
     )

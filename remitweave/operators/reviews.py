@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitweave.functions.logic import holds
+from remitweave.functions.logic import holds, where_computed
 from remitweave.functions.verdicts import case_key, from_own_side
 from remitweave.rules import NEEDS_REVIEW, SUSPICIOUS, UNMATCHED
 from remitweave.scaling.joins import not_among
@@ -74,7 +74,8 @@ def combine_states(states: DataFrame) -> DataFrame:
 
 def review_queue(cases: DataFrame, valid: DataFrame) -> DataFrame:
     """The doubtful cases that nobody has decided, ranked per currency by the money at stake."""
-    doubtful = cases.select(
+    needs_a_person = F.col("status").isin(NEEDS_REVIEW, SUSPICIOUS, UNMATCHED)
+    doubtful = where_computed(cases, needs_a_person).select(
         "invoice_id",
         "payment_id",
         "status",
@@ -82,7 +83,7 @@ def review_queue(cases: DataFrame, valid: DataFrame) -> DataFrame:
         from_own_side("payment_currency", "invoice_currency").alias("currency"),
         F.abs(from_own_side("payment_amount", "invoice_amount")).alias("exposure"),
         case_key().alias("case_key"),
-    ).where(F.col("status").isin(NEEDS_REVIEW, SUSPICIOUS, UNMATCHED))
+    )
     waiting = materialize(not_among(doubtful, valid, "case_key").drop("case_key"))
     keys = (-F.col("exposure"), F.col("payment_id"), F.col("invoice_id"))
     nulls_last = [part for key in keys for part in (key.isNull(), key)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from remitweave.functions import verdicts
 from remitweave.functions.explanations import unmatched_explanation
 from remitweave.functions.keywords import text_verdict
+from remitweave.functions.logic import where_computed
 from remitweave.functions.signals import SIGNALS
 from remitweave.ledger import Ledger
 from remitweave.operators.cases import CASE_KEY, add_unpaid, score
@@ -66,5 +67,5 @@ def explain_paid(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
 
 
 def _explained(ledger: Ledger, *statuses: str) -> DataFrame:
-    cases = ledger.linked_cases.where(F.col("status").isin(*statuses))
+    cases = where_computed(ledger.linked_cases, F.col("status").isin(*statuses))
     return cases.select(*CASE_KEY, "status", "explanation")

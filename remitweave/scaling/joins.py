@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -17,6 +18,7 @@ HOT_KEY_ROWS = 10_000
 _SAMPLE_RATE = 0.01
 _MOST_HOT_KEYS = 100
 _SALTS_PER_TASK = 16
+_MOST_BROADCAST_KEYS = 50_000
 
 
 def lookup(
@@ -25,7 +27,7 @@ def lookup(
     key: str,
     *,
     spread_by: str | None = None,
-    hot_keys: Sequence = (),
+    hot_keys: Mapping[str, int] | None = None,
     how: str = "left",
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key. Neither side has to be small.
@@ -33,7 +35,7 @@ def lookup(
     The join runs on the key together with a hash of it, into which a salt can be mixed:
 
     - Rows whose key is null or among the `hot_keys` are salted by their `spread_by` column, and
-      the table's row for a hot key is repeated for every salt.
+      the table's row for a hot key is repeated for each of that key's salts.
     - The table gets a shuffle of its own even if it was just grouped by the key. Adaptive
       execution needs that to split the partition of a hot key that nobody announced.
     - Sorting compares hashes rather than ids that all begin alike.
@@ -42,9 +44,10 @@ def lookup(
     """
     row_salt = table_salt = F.lit(0)
     if hot_keys:
-        is_hot, salts = F.col(key).isin(*hot_keys), _SALTS_PER_TASK * _shuffle_partitions(rows)
-        row_salt = F.when(is_hot, F.pmod(F.hash(spread_by), salts)).otherwise(0)
-        table_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        salt_counts = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
+        salts = F.when(F.col(key).isin(*hot_keys), salt_counts[F.col(key)]).otherwise(1)
+        row_salt = F.pmod(F.hash(spread_by), salts)
+        table_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     if spread_by:
         row_salt = F.when(F.isnull(key), F.hash(spread_by)).otherwise(row_salt)
 
@@ -55,14 +58,17 @@ def lookup(
     return joined.drop("_slot")
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent keys among those with over `HOT_KEY_ROWS` rows, judged from a sample.
+def find_hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
+    """The most frequent keys with over `HOT_KEY_ROWS` rows, each with its number of salts.
 
-    The list is short and only steers `lookup`: a key that it misses is still joined in full.
+    They are judged from a sample and share a fixed number of salts by size. The result only
+    steers `lookup`: a key that it misses is still joined in full.
     """
     counts = rows.select(key).sample(_SAMPLE_RATE, seed=0).dropna().groupBy(key).count()
-    hot = counts.where(F.col("count") > HOT_KEY_ROWS * _SAMPLE_RATE)
-    return [row[key] for row in hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+    frequent = counts.where(F.col("count") > HOT_KEY_ROWS * _SAMPLE_RATE)
+    hot = dict(frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
+    salts, hot_rows = _SALTS_PER_TASK * _shuffle_partitions(rows), sum(hot.values())
+    return {value: math.ceil(salts * count / hot_rows) for value, count in hot.items()}
 
 
 def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -114,7 +120,8 @@ def tiled_join(
     has_keys = reduce(operator.and_, map(F.isnotnull, keys))
     keyless, left, right = left.where(~has_keys), left.where(has_keys), right.where(has_keys)
     tiles = materialize(_tile_counts(left, right, keys, tile_rows))
-    if not tiles.isEmpty():
+    if tiled_keys := tiles.count():
+        tiles = F.broadcast(tiles) if tiled_keys <= _MOST_BROADCAST_KEYS else tiles
         left = _place_on_tiles(left, tiles, keys, own_axis="_down", other_axis="_across")
         right = _place_on_tiles(right, tiles, keys, own_axis="_across", other_axis="_down")
         keys += ["_down", "_across"]

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitweave.functions.logic import let, where_computed
 from remitweave.functions.text import all_matches
 from remitweave.scaling.joins import among, lookup, spread_out, tiled_join
 from remitweave.scaling.scratch import stage
@@ -37,13 +38,12 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     pairs = spread_out(met.where("a < b").select("a", "b").distinct())
     for side in ("a", "b"):
         pairs = lookup(pairs, gram_sets.toDF(side, f"{side}_grams"), side)
-    common = F.col("common")
-    jaccard = common / (F.size("a_grams") + F.size("b_grams") - common)
-    return (
-        pairs.withColumn("common", F.size(F.array_intersect("a_grams", "b_grams")))
-        .select("a", "b", jaccard.alias("jaccard"))
-        .where(F.col("jaccard") >= threshold)
+    sizes = F.size("a_grams") + F.size("b_grams")
+    jaccard = let(
+        F.size(F.array_intersect("a_grams", "b_grams")), lambda both: both / (sizes - both)
     )
+    measured = pairs.select("a", "b", jaccard.alias("jaccard"))
+    return where_computed(measured, F.col("jaccard") >= threshold)
 
 
 def _band_keys(grams: str, bands: int) -> Column:

@@ -48,11 +48,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """As `materialize`, but as a Parquet table, for rows whose readers each need a few columns."""
-    spark = rows.sparkSession
-    folder = new_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """As `materialize`, but as a Parquet table.
+
+    That costs a little more. In return each reader fetches only its columns, and Spark knows the
+    table's size in advance, so it joins a small one without shuffling the other side.
+    """
+    return Workspace(rows.sparkSession).stage("rows", rows)
+
+
+class Workspace:
+    """A new scratch folder for a job that stages the same tables batch after batch."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark)
+
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stage rows in place of those that this workspace last staged under the name."""
+        rows.write.parquet(f"{self._folder}/{name}", mode="overwrite")
+        return self._spark.read.schema(rows.schema).parquet(f"{self._folder}/{name}")
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

@@ -1,13 +1,14 @@
 """Parquet tables that change in numbered, all-or-nothing steps.
 
-Each step is a folder of its own and counts only once its marker file exists. A job that stops
-half way therefore leaves the table as it was, and a step that is offered again is skipped. With
-a stream's batch number as the step, every batch takes effect exactly once. A table has one
-writer at a time.
+Each attempt at a step writes a new folder, which counts only once a marker file names it. A job
+that stops half way therefore leaves the table as it was, and a step that is offered again is
+skipped. With a stream's batch number as the step, every batch takes effect exactly once. Nothing
+is ever overwritten. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from remitweave.sources.filesystem import create_marker, list_names
-from remitweave.sources.sinks import write_table
 
 DELETED = "deleted"
 
@@ -30,8 +30,7 @@ class AppendLog:
 
     def steps(self, before: int | None = None) -> list[int]:
         """The steps that are complete, in order."""
-        done = sorted(map(int, list_names(self._spark, f"{self._folder}/_done")))
-        return [step for step in done if before is None or step < before]
+        return sorted(step for step in self._step_folders() if before is None or step < before)
 
     def next_step(self) -> int:
         """The number after the last complete step."""
@@ -42,8 +41,9 @@ class AppendLog:
         step = self.next_step() if step is None else step
         if step not in self.steps():
             typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
-            write_table(rows.select(*typed), self._step_folder(step))
-            create_marker(self._spark, f"{self._folder}/_done/{step}")
+            attempt = f"step-{step:09d}-{uuid.uuid4().hex}"
+            rows.select(*typed).write.parquet(f"{self._folder}/{attempt}")
+            create_marker(self._spark, f"{self._folder}/_done/{attempt}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the steps before the given one."""
@@ -53,10 +53,12 @@ class AppendLog:
         """The rows of these steps."""
         if not steps:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*map(self._step_folder, steps))
+        folders = self._step_folders()
+        return self._spark.read.schema(self._schema).parquet(*(folders[step] for step in steps))
 
-    def _step_folder(self, step: int) -> str:
-        return f"{self._folder}/step-{step:09d}"
+    def _step_folders(self) -> dict[int, str]:
+        done = list_names(self._spark, f"{self._folder}/_done")
+        return {int(name.split("-")[1]): f"{self._folder}/{name}" for name in done}
 
 
 class KeyedTable:

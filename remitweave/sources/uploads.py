@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitweave.functions.logic import holds, let
+from remitweave.functions.logic import holds, let, where_computed
 from remitweave.scaling.joins import spread_out
 from remitweave.sources.feeds import MOMENT, MONEY, NOTES, Feed
 
@@ -80,7 +80,7 @@ def loaded(parsed: DataFrame) -> DataFrame:
 
 def unreadable(parsed: DataFrame, feed: Feed) -> DataFrame:
     """The files and records that could not be read, with the reason and their raw content."""
-    return parsed.where(F.isnotnull("reason")).select(
+    return where_computed(parsed, F.isnotnull("reason")).select(
         "file_id", "record_no", F.lit(feed.name).alias("kind"), "reason", "raw"
     )
 
@@ -146,9 +146,8 @@ def _csv_fields(record: Column) -> Column:
         return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(
-        F.split(record, ",")
-    )
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(fields, unquoted)).otherwise(F.split(record, ","))
 
 
 def _notes_in(text: Column) -> Column:

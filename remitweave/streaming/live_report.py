@@ -20,10 +20,10 @@ from remitweave.operators.notes import (
 from remitweave.operators.report import RECORD_COLUMNS, RECORD_KEY, compare_reports, roll_up
 from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.scaling.joins import among, among_any, lookup
-from remitweave.scaling.scratch import concurrently
+from remitweave.scaling.scratch import Workspace, concurrently
 from remitweave.scaling.substrings import first_text_containing
 from remitweave.sources.feeds import INVOICES, LEDGER_FEEDS, NOTES, PAYMENTS
-from remitweave.sources.sinks import REPORT_SCHEMA, write_table
+from remitweave.sources.sinks import REPORT_SCHEMA
 from remitweave.sources.stored import DELETED, KeyedTable
 from remitweave.streaming.job import StreamJob
 
@@ -41,7 +41,7 @@ class LiveReport:
 
         quoting = f"{intake_schema(PAYMENTS)}, quoted_invoice_id string, quoted_po string"
         records = f"{REPORT_SCHEMA}, orphan_payment_id string"
-        self._spark, self._store, self._rules = spark, store, rules
+        self._spark, self._rules, self._work = spark, rules, Workspace(spark)
         self._invoices = feed_table("invoices", intake_schema(INVOICES))
         self._payments = feed_table("payments", quoting)
         self._notes = feed_table("notes", f"{NOTES.schema}, scope string, target string")
@@ -51,16 +51,18 @@ class LiveReport:
         self, delivery: int, invoices: DataFrame, payments: DataFrame, notes: DataFrame
     ) -> None:
         """Take in new rows of the three feeds. A delivery that is already merged is skipped."""
-        if delivery in self._report.steps():
+        merged = len(self._report.steps())
+        if delivery < merged:
             return
+        if delivery > merged:
+            raise ValueError(f"delivery {merged} has to be merged before delivery {delivery}")
         concurrently(
             self._spark,
             partial(self._merge_invoices, delivery, INVOICES.conform(invoices)),
             partial(self._merge_payments, delivery, PAYMENTS.conform(payments)),
             partial(self._notes.merge, scope_notes(NOTES.conform(notes), self._rules), delivery),
         )
-        is_first = not self._report.steps()
-        self._report.merge(self._all_records() if is_first else self._revisions(delivery), delivery)
+        self._report.merge(self._revisions(delivery) if merged else self._all_records(), delivery)
 
     def records(self, before: int | None = None) -> DataFrame:
         """The report as it is now, or as it was before the given delivery."""
@@ -92,14 +94,14 @@ class LiveReport:
         routes, noted = concurrently(
             self._spark,
             lambda: linking.route_payments(payments, invoices),
-            lambda: self._work_table("noted", attach_notes(invoices, self._notes.read())),
+            lambda: self._work.stage("noted", attach_notes(invoices, self._notes.read())),
         )
         return roll_up(linking.assemble_cases(routes, noted, self._rules))
 
     def _revisions(self, delivery: int) -> DataFrame:
         """The records that a delivery inserts, updates or deletes."""
-        moved = self._work_table("moved", self._moved_payments(delivery))
-        affected = self._work_table("affected", self._affected_invoices(delivery, moved))
+        moved = self._work.stage("moved", self._moved_payments(delivery))
+        affected = self._work.stage("affected", self._affected_invoices(delivery, moved))
 
         stored, new_invoices = self.records(before=delivery), self._invoices.written_in(delivery)
         invoice_ids = affected.select("invoice_id").union(new_invoices.select("invoice_id"))
@@ -143,9 +145,9 @@ class LiveReport:
         """All payments for the affected invoices, and the moved payments that are orphans."""
         wanted = {"payment_id": moved.select("payment_id"), **_quotes_of(affected)}
         nearby = among_any(_accepted(self._payments.read()), wanted, spread_by="seq")
-        nearby = self._work_table("payments", nearby)
+        nearby = self._work.stage("payments", nearby)
         numbers = _accepted(self._invoices.read()).select("seq", "invoice_id", "po_number")
-        quoted = self._work_table("quoted", linking.quoted_invoices(nearby, numbers))
+        quoted = self._work.stage("quoted", linking.quoted_invoices(nearby, numbers))
         routed, busy_ids = linking.route_payments(nearby, quoted)
         # A payment can quote the PO of an affected invoice and still be for another one.
         others = quoted.select("invoice_id").join(affected, "invoice_id", "left_anti")
@@ -156,14 +158,7 @@ class LiveReport:
         notes = self._notes.read()
         targets = affected.select(F.explode(F.array("invoice_id", "po_number")).alias("target"))
         relevant = among(notes, targets, "target").unionByName(in_scope(notes, LOOSE_SCOPE))
-        return self._work_table("noted", attach_notes(affected, relevant))
-
-    def _work_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write an intermediate result over that of the last delivery.
-
-        Spark then knows its size, and joins a small one without shuffling the stored feeds.
-        """
-        return write_table(rows, f"{self._store}/work/{name}")
+        return self._work.stage("noted", attach_notes(affected, relevant))
 
 
 def follow_feeds(

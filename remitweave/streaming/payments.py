@@ -13,8 +13,8 @@ from remitweave.operators.cases import classify, score
 from remitweave.operators.intake import MISSING_ID, intake_changes, intake_schema
 from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.scaling.joins import among, tiled_join
+from remitweave.scaling.scratch import Workspace
 from remitweave.sources.feeds import PAYMENTS
-from remitweave.sources.sinks import write_table
 from remitweave.sources.stored import AppendLog, KeyedTable
 from remitweave.streaming.job import StreamJob, first_arrivals
 
@@ -49,7 +49,7 @@ def payment_cases(
     payments: DataFrame, noted_invoices: DataFrame, store: str, rules: Rules = DEFAULT_RULES
 ) -> StreamJob:
     """Classify each distinct payment once and log it; one without an id goes to quarantine."""
-    spark, link = payments.sparkSession, _linker(noted_invoices, store, rules)
+    spark, link = payments.sparkSession, _linker(noted_invoices, rules)
     log = AppendLog(spark, f"{store}/cases", CASE_LOG)
     quarantine = AppendLog(
         spark, f"{store}/quarantine", f"{PAYMENTS.content_schema}, reason string"
@@ -67,7 +67,7 @@ def daily_totals(
     payments: DataFrame, invoices: DataFrame, store: str, rules: Rules = DEFAULT_RULES
 ) -> StreamJob:
     """Keep, per day and currency, the count and sum of the payments with and without an invoice."""
-    key, link = ["payment_day", "currency"], _linker(invoices, store, rules)
+    key, link = ["payment_day", "currency"], _linker(invoices, rules)
     table = KeyedTable(payments.sparkSession, f"{store}/totals", DAILY_TOTALS, key)
 
     def upsert(batch: DataFrame, step: int) -> None:
@@ -110,7 +110,7 @@ def duplicate_alerts(
     """
     sightings = AppendLog(payments.sparkSession, f"{store}/sightings", _SIGHTINGS)
     alerts = AppendLog(payments.sparkSession, f"{store}/alerts", ALERTS)
-    link = _linker(invoices, store, rules)
+    link = _linker(invoices, rules)
 
     def append(batch: DataFrame, step: int) -> None:
         sightings.append(_sightings(link(batch), within_days), step)
@@ -123,17 +123,17 @@ def duplicate_alerts(
     return StreamJob(complete, store, append, alerts.read)
 
 
-def _linker(invoices: DataFrame, store: str, rules: Rules) -> Callable[[DataFrame], DataFrame]:
+def _linker(invoices: DataFrame, rules: Rules) -> Callable[[DataFrame], DataFrame]:
     """A function that puts each payment of a batch beside its invoice."""
-    invoice_count = invoices.count()
+    work, invoice_count = Workspace(invoices.sparkSession), invoices.count()
 
     def link(batch: DataFrame) -> DataFrame:
         # These jobs do not depend on the order of payments. `seq` only spreads them over tasks.
         spread = batch.withColumn("seq", F.xxhash64(*batch.columns))
-        quoting = write_table(linking.with_quoted_ids(spread, rules), f"{store}/work/payments")
+        quoting = work.stage("payments", linking.with_quoted_ids(spread, rules))
         needed = invoices
         if quoting.count() < invoice_count * _SMALL_BATCH:
-            needed = write_table(linking.quoted_invoices(quoting, invoices), f"{store}/work/quoted")
+            needed = work.stage("quoted", linking.quoted_invoices(quoting, invoices))
         return linking.link_payments(linking.route_payments(quoting, needed), needed)
 
     return link

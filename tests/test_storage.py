@@ -34,7 +34,7 @@ def test_keyed_table_applies_upserts_and_deletes_across_snapshots(spark, tmp_pat
         table.merge(spark.createDataFrame(rows, "key string, value int, deleted boolean"))
         history.append({key: value for key, value in (history[-1] | changes).items() if value})
 
-    assert [folder.name for folder in tmp_path.glob("snapshots/step-*")] == ["step-000000003"]
+    assert [folder.name[:14] for folder in tmp_path.glob("snapshots/step-*")] == ["step-000000003"]
     for step, state in enumerate(history):
         assert_same_rows(
             table.read(before=step), [{"key": k, "value": v} for k, v in state.items()]
@@ -43,7 +43,7 @@ def test_keyed_table_applies_upserts_and_deletes_across_snapshots(spark, tmp_pat
 
 def test_log_ignores_an_unfinished_step_and_skips_a_finished_one(spark, tmp_path):
     log = AppendLog(spark, str(tmp_path), "id bigint")
-    spark.range(99).write.parquet(f"{tmp_path}/step-000000000")
+    spark.range(99).write.parquet(f"{tmp_path}/step-000000000-unfinished")
     assert log.read().count() == 0
     log.append(spark.range(2), step=0)
     log.append(spark.range(50), step=0)

@@ -187,6 +187,9 @@ def test_each_kind_of_news_changes_exactly_the_records_it_should(spark, tmp_path
     for delivery, tables in enumerate([first, second, second]):
         report.merge(delivery, *(frame(spark, name, tables[name]) for name in LEDGER))
 
+    with pytest.raises(ValueError, match="delivery 3 has to be merged before"):
+        report.merge(4, *(frame(spark, name, []) for name in LEDGER))
+
     changes = {row.invoice_id or row.orphan_payment_id: row for row in report.changes(1).collect()}
     assert {key: row.change_type for key, row in changes.items()} == {
         number(1): "unchanged",
