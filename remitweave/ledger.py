@@ -24,7 +24,8 @@ class Ledger:
     columns. Asking for a table therefore runs those preparatory jobs; the table itself is lazy.
     """
 
-    def __init__(self, load: Callable[[Feed], DataFrame], rules: Rules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, load: Callable[[Feed], DataFrame], rules: Rules):
+        self.spark = spark
         self.rules = rules
         self._load = load
         self._raw: dict[str, DataFrame] = {}
@@ -41,12 +42,12 @@ class Ledger:
         """A ledger over three DataFrames. Raises MissingColumnsError if one lacks a column."""
         given = zip((INVOICES, PAYMENTS, NOTES), (invoices, payments, notes))
         tables = {feed.name: feed.conform(rows) for feed, rows in given}
-        return cls(lambda feed: tables[feed.name], rules)
+        return cls(invoices.sparkSession, lambda feed: tables[feed.name], rules)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> Ledger:
         """A ledger over the Parquet tables of a data folder."""
-        return cls(lambda feed: feed.read(spark, data_dir), rules)
+        return cls(spark, lambda feed: feed.read(spark, data_dir), rules)
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed as it was delivered."""
@@ -56,10 +57,8 @@ class Ledger:
 
     def prepare(self, *feeds: Feed) -> Ledger:
         """Stage these feeds side by side now, rather than one by one as they are needed."""
-        waiting = [feed for feed in feeds if feed.name not in self._staged]
-        if waiting:
-            spark = self.raw(waiting[0]).sparkSession
-            concurrently(spark, *(partial(self._prepared, feed) for feed in waiting))
+        if waiting := [feed for feed in feeds if feed.name not in self._staged]:
+            concurrently(self.spark, *(partial(self._prepared, feed) for feed in waiting))
         return self
 
     def rejected(self, feed: Feed) -> DataFrame:
@@ -129,10 +128,11 @@ class Ledger:
         return linking.route_payments(self.payments, self.invoices)
 
     @cached_property
-    def _both_sides(self) -> list:
+    def _both_sides(self) -> tuple[linking.Routes, DataFrame]:
         """The routed payments and the noted invoices, worked out side by side."""
-        spark = self.prepare(INVOICES, PAYMENTS, NOTES).invoices.sparkSession
-        return concurrently(spark, lambda: self._routes, lambda: self.noted_invoices)
+        self.prepare(INVOICES, PAYMENTS, NOTES)
+        concurrently(self.spark, lambda: self._routes, lambda: self.noted_invoices)
+        return self._routes, self.noted_invoices
 
     def _prepared(self, feed: Feed) -> DataFrame:
         if feed.name not in self._staged:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitweave.functions.names import name_similarity, vendor_token
+from remitweave.functions.names import vendor_token
 from remitweave.functions.signals import amount_ratio
-from remitweave.scaling.joins import lookup, tiled_join
+from remitweave.scaling.joins import lookup
+from remitweave.scaling.nearest_names import nearest_names
 from remitweave.scaling.ordered import scan
 from remitweave.scaling.scratch import concurrently, stage
 
@@ -27,10 +28,12 @@ def best_invoices(
     `min_ratio` of it. It scores the mean of name similarity and amount ratio; the earliest
     invoice wins a tie.
 
-    Among the invoices of one spelling only the amount varies, so only the nearest below and above
-    can win. An orphan is thus paired with the spellings that occur near its amount, not with
-    their invoices, and a vendor with any number of invoices costs it two candidates.
+    Candidates are never listed in full. The amount moves a score only a little, so only the
+    spellings most like the payer can win. And among the invoices of one spelling only the amount
+    varies, so only the nearest below and above can.
     """
+    if not 0 < min_ratio <= Decimal("0.99"):
+        raise ValueError(f"min_ratio must be above 0 and at most 0.99, not {min_ratio}")
     question = F.struct("currency", "payer_name", "amount").alias("question")
     asking, offers = concurrently(
         orphans.sparkSession,
@@ -39,10 +42,9 @@ def best_invoices(
     )
     candidates = _nearest_offers(asking.select("question.*"), offers, min_ratio)
     paid, owed = F.col("amount"), F.col("offer.amount")
-    similarity = name_similarity(F.col("spelling.vendor"), F.col("payer_name"))
     best = (
         candidates.where(F.least(paid, owed) >= F.greatest(paid, owed) * F.lit(min_ratio))
-        .withColumn("score", (similarity + amount_ratio(paid, owed)) / 2)
+        .withColumn("score", (F.col("similarity") + amount_ratio(paid, owed)) / 2)
         .groupBy(question)
         .agg(
             F.min_by("offer.invoice_id", F.struct(-F.col("score"), "offer.seq")).alias(
@@ -67,17 +69,8 @@ def _offers(unpaid: DataFrame) -> DataFrame:
 
 
 def _nearest_offers(questions: DataFrame, offers: DataFrame, min_ratio: Decimal) -> DataFrame:
-    """Per question and nearby spelling, the `offer` just below the amount and just above it."""
-    band = _amount_band(min_ratio)
-    asked = questions.where(F.col("amount") > 0).distinct()
-    asked = asked.withColumns({"token": vendor_token("payer_name"), "band": band})
-    spellings = offers.select(
-        "currency",
-        "spelling",
-        vendor_token("spelling.vendor").alias("token"),
-        F.explode(F.sequence(band - 1, band + 1)).alias("band"),
-    ).distinct()
-    probes = tiled_join(asked, spellings, ["currency", "token", "band"]).drop("token", "band")
+    """Per question and promising spelling, the `offer` just below the amount and just above it."""
+    probes = _promising_spellings(questions, offers, min_ratio)
     lined_up = scan(
         offers.unionByName(probes, allowMissingColumns=True),
         per=["currency", "spelling"],
@@ -89,6 +82,22 @@ def _nearest_offers(questions: DataFrame, offers: DataFrame, min_ratio: Decimal)
     return lined_up.where(F.isnull("offer")).withColumn("offer", F.explode(neighbours))
 
 
-def _amount_band(min_ratio: Decimal) -> Column:
-    """Bands a little wider than the tolerance, so a candidate is at most one band away."""
-    return F.floor(F.log("amount") / (0.001 - math.log(min_ratio)))
+def _promising_spellings(questions: DataFrame, offers: DataFrame, min_ratio: Decimal) -> DataFrame:
+    """Each question with the spellings that could win it, and their `similarity` to its payer.
+
+    Amounts fall into bands a little wider than half the tolerance. A candidate is then at most
+    two bands away, and an offer in the same band is a candidate whose ratio is within one band's
+    width of the best possible.
+    """
+    width = 0.001 - math.log(min_ratio) / 2
+    band = F.floor(F.log("amount") / width)
+    asked = questions.where(F.col("amount") > 0).distinct()
+    asked = asked.withColumns({"token": vendor_token("payer_name"), "band": band})
+    spellings = (
+        offers.withColumn("band", F.explode(F.sequence(band - 2, band + 2)))
+        .groupBy("currency", "spelling", "band")
+        .agg(F.bool_or(F.col("band") == band).alias("sets_the_bar"))
+        .withColumns({"vendor": F.col("spelling.vendor"), "token": vendor_token("spelling.vendor")})
+    )
+    probes = nearest_names(asked, spellings, ["currency", "token", "band"], margin=width)
+    return stage(probes.select("currency", "spelling", "amount", "payer_name", "similarity"))

@@ -117,8 +117,7 @@ def publish_json(records: DataFrame, folder: str) -> None:
 
 def with_quarantine(ledger: Ledger, output_dir: str, job: Callable[[], Result]) -> Result:
     """Run a job on a prepared ledger while its rejected rows are written to `quarantine`."""
-    spark = ledger.raw(INVOICES).sparkSession
-    result, _ = concurrently(spark, job, partial(write_quarantine, ledger, output_dir))
+    result, _ = concurrently(ledger.spark, job, partial(write_quarantine, ledger, output_dir))
     return result
 
 
@@ -128,8 +127,7 @@ def write_quarantine(ledger: Ledger, output_dir: str) -> list[DataFrame]:
     def write(feed: Feed) -> DataFrame:
         return sinks.write_table(ledger.rejected(feed), f"{output_dir}/quarantine/{feed.name}")
 
-    spark = ledger.raw(INVOICES).sparkSession
-    return concurrently(spark, partial(write, INVOICES), partial(write, PAYMENTS))
+    return concurrently(ledger.spark, partial(write, INVOICES), partial(write, PAYMENTS))
 
 
 def _records(ledger: Ledger, rewriter: Rewriter | None) -> DataFrame:

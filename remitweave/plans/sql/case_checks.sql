@@ -2,8 +2,9 @@ SELECT
     invoice_id, payment_id, is_late,
     NOT same_currency AS currency_mismatch,
     coalesce(payer_name = 'Unknown Vendor', false) AS unknown_payer,
-    CASE sign(amount_gap) WHEN 0 THEN 'exact' WHEN 1 THEN 'short' WHEN -1 THEN 'over' ELSE 'unknown' END
-        AS amount_outcome,
+    CASE sign(amount_gap)
+        WHEN 0 THEN 'exact' WHEN 1 THEN 'short' WHEN -1 THEN 'over' ELSE 'unknown'
+    END AS amount_outcome,
     amount_gap,
     CASE
         WHEN is_late OR currency_mismatch OR unknown_payer THEN 'Needs Review'

@@ -1,3 +1,4 @@
+-- Each payment beside its invoice, and each unpaid invoice, before notes come in.
 SELECT
     i.invoice_id, i.vendor, i.po_number, i.due_date,
     i.currency AS invoice_currency, i.amount AS invoice_amount,

@@ -1,3 +1,4 @@
+-- Every payment and invoice that some job scores against each other.
 SELECT
     payment_id, invoice_id, i.seq AS invoice_seq, vendor, payer_name,
     coalesce(p.currency = i.currency, false) AS same_currency,

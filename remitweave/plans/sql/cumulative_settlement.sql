@@ -1,7 +1,8 @@
 SELECT
     *,
-    CASE sign(open_balance) WHEN 1 THEN 'open' WHEN 0 THEN 'settled' WHEN -1 THEN 'overpaid' ELSE 'unknown' END
-        AS settlement
+    CASE sign(open_balance)
+        WHEN 1 THEN 'open' WHEN 0 THEN 'settled' WHEN -1 THEN 'overpaid' ELSE 'unknown'
+    END AS settlement
 FROM (
     SELECT
         payment_id, invoice_id,

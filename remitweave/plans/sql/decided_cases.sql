@@ -1,3 +1,4 @@
+-- Cases with their note, verdict, status, balance and action.
 SELECT
     f.*, note_text, note_source, data_status,
     concat(reference, note_text) AS evidence_text,

@@ -1,3 +1,4 @@
+-- The invoice of every distinct payment row, whatever its id.
 SELECT p.*, coalesce(i.invoice_id, o.invoice_id) AS invoice_id
 FROM distinct_payments p
 LEFT JOIN identifiers_in_text ON text = reference

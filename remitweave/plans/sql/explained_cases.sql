@@ -1,3 +1,4 @@
+-- Decided cases with their confidence and explanation.
 WITH worded AS (
     SELECT
         c.*, name_signal, coalesce(confidence, 0.2) AS confidence,
@@ -27,7 +28,9 @@ SELECT *, CASE
             amount_gap || ' difference explained by a discount/adjustment',
             format('amount {} {} matches', p, pc)
         ),
-        if(name_signal < 1, printf('payer ~%.0f%% similar to vendor (likely typo)', name_signal * 100), NULL),
+        CASE WHEN name_signal < 1
+            THEN printf('payer ~%.0f%% similar to vendor (likely typo)', name_signal * 100)
+        END,
         'note: ''' || note_text || ''''
     ) || '.'
     WHEN status = 'Suspicious'
@@ -43,7 +46,8 @@ SELECT *, CASE
         THEN concat(format('Currency {} does not match invoiced {}.', pc, ic), cited)
     WHEN payer_name = 'Unknown Vendor'
         THEN 'Unknown payer (''Unknown Vendor''); origin cannot be confirmed.'
-    WHEN amount_gap < 0 THEN concat(format('Overpayment: {} {} against {} invoiced.', p, pc, i), cited)
+    WHEN amount_gap < 0
+        THEN concat(format('Overpayment: {} {} against {} invoiced.', p, pc, i), cited)
     ELSE concat('Ambiguous signal; needs human review.', cited)
 END AS explanation
 FROM worded

@@ -1,3 +1,4 @@
+-- Each invoice's candidate payments times its candidate notes.
 WITH policies AS (
     SELECT name AS vendor, min(seq) AS seq
     FROM notes

@@ -1,10 +1,14 @@
 WITH
 production AS (
-    SELECT invoice_id, list_sort(list(DISTINCT status)) AS statuses, list_distinct(list(payment_id)) AS ids
+    SELECT
+        invoice_id, list_sort(list(DISTINCT status)) AS statuses,
+        list_distinct(list(payment_id)) AS ids
     FROM decided_cases GROUP BY invoice_id
 ),
 exploratory AS (
-    SELECT invoice_id, list_sort(list(DISTINCT status)) AS statuses, list_distinct(list(payment_id)) AS ids
+    SELECT
+        invoice_id, list_sort(list(DISTINCT status)) AS statuses,
+        list_distinct(list(payment_id)) AS ids
     FROM reconcile_exploratory GROUP BY invoice_id
 )
 SELECT

@@ -8,7 +8,7 @@ names AS (
 ),
 parts AS (
     SELECT vendor, payer_name, 0::BIGINT AS matched, a, b, coalesce(array_to_string([
-        if(length(b) >= 200 AND length(b) - length(replace(b, c, '')) > length(b) // 100 + 1, chr(1), c)
+        if(len(b) >= 200 AND len(b) - len(replace(b, c, '')) > len(b) // 100 + 1, chr(1), c)
         FOR c IN regexp_extract_all(b, '(?s).')
     ], ''), '') AS masked
     FROM names
@@ -22,7 +22,8 @@ parts AS (
     FROM (
         SELECT
             *,
-            len([k FOR k IN range(1, least(i, j)) IF substr(a, i - k, k) = substr(b, j - k, k)]) AS back,
+            len([k FOR k IN range(1, least(i, j)) IF substr(a, i - k, k) = substr(b, j - k, k)])
+                AS back,
             len([
                 k FOR k IN range(1, least(length(a) - i, length(b) - j) - size + 2)
                 IF substr(a, i + size, k) = substr(b, j + size, k)
@@ -33,7 +34,7 @@ parts AS (
                 strpos(masked, substr(a, i, size)) AS j
             FROM (
                 SELECT *, [
-                    len([n FOR n IN range(1, length(a) - s + 2) IF contains(masked, substr(a, s, n))])
+                    len([n FOR n IN range(1, len(a) - s + 2) IF contains(masked, substr(a, s, n))])
                     FOR s IN range(1, length(a) + 1)
                 ] AS sizes
                 FROM parts

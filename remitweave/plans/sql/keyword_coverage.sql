@@ -12,7 +12,8 @@ hits AS (
         keyword, verdict = rule_status AS wins,
         count(*) OVER (PARTITION BY payment_id, rule_status) = 1 AS alone
     FROM decided_cases
-    JOIN keywords ON regexp_matches(evidence_text, '(?i)' || replace(keyword, '\b', '(^|[^\pL\pN_]|$)'))
+    JOIN keywords
+        ON regexp_matches(evidence_text, '(?i)' || replace(keyword, '\b', '(^|[^\pL\pN_]|$)'))
     WHERE is_linked
 )
 SELECT

@@ -14,7 +14,8 @@ FROM (
     SELECT *, DATE '2025-06-30' - due_date::DATE AS days, amount - (
         SELECT coalesce(sum(payment_amount), 0)
         FROM case_figures f
-        WHERE f.invoice_id = i.invoice_id AND same_currency AND payment_date::DATE <= DATE '2025-06-30'
+        WHERE f.invoice_id = i.invoice_id AND same_currency
+            AND payment_date::DATE <= DATE '2025-06-30'
     ) AS balance
     FROM accepted_invoices i
     WHERE invoice_date::DATE <= DATE '2025-06-30'

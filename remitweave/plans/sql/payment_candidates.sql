@@ -1,5 +1,6 @@
 WITH quoting AS (
-    SELECT p.*, loose_invoice_id, quoted_po FROM accepted_payments p JOIN loose_reference_ids USING (seq)
+    SELECT p.*, loose_invoice_id, quoted_po
+    FROM accepted_payments p JOIN loose_reference_ids USING (seq)
 )
 SELECT
     i.invoice_id, a.payment_id AS id_payment_id, b.payment_id AS po_payment_id,

@@ -1,5 +1,6 @@
 SELECT *, row_number() OVER (
-    PARTITION BY currency ORDER BY exposure DESC NULLS LAST, payment_id NULLS LAST, invoice_id NULLS LAST
+    PARTITION BY currency
+    ORDER BY exposure DESC NULLS LAST, payment_id NULLS LAST, invoice_id NULLS LAST
 ) AS queue_position
 FROM (
     SELECT

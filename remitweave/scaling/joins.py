@@ -42,20 +42,17 @@ def lookup(
 
     Spark still broadcasts the table if it finds it small enough.
     """
-    row_salt = table_salt = F.lit(0)
+    row_slot = table_slot = F.xxhash64(key)
     if hot_keys:
         salt_counts = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
         salts = F.when(F.col(key).isin(*hot_keys), salt_counts[F.col(key)]).otherwise(1)
-        row_salt = F.pmod(F.hash(spread_by), salts)
-        table_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        table_slot = F.xxhash64(key, "_salt")
+        row_slot = F.xxhash64(key, F.pmod(F.hash(spread_by), salts))
     if spread_by:
-        row_salt = F.when(F.isnull(key), F.hash(spread_by)).otherwise(row_salt)
-
-    def slotted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.withColumn("_slot", salt).withColumn("_slot", F.xxhash64(key, "_slot"))
-
-    joined = slotted(rows, row_salt).join(slotted(table, table_salt), ["_slot", key], how)
-    return joined.drop("_slot")
+        row_slot = F.when(F.isnull(key), F.xxhash64(spread_by)).otherwise(row_slot)
+    rows, table = rows.withColumn("_slot", row_slot), table.withColumn("_slot", table_slot)
+    return rows.join(table, ["_slot", key], how).drop("_slot", "_salt")
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
@@ -110,25 +107,41 @@ def tiled_join(
     keep_unmatched_left: bool = False,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """A many-to-many equi-join in which no single task produces all the pairs of a hot key.
+    """A many-to-many equi-join in which no single task produces all the pairs of a hot key."""
+    placed_left, placed_right, tile = cut_into_tiles(left, right, keys, tile_rows)
+    how = "left" if keep_unmatched_left else "inner"
+    # Spark underrates the size of exploded rows, so it is not left to choose a broadcast here.
+    pairs = spread_out(placed_left, *tile).join(placed_right.hint("merge"), tile, how)
+    if keep_unmatched_left:
+        pairs = pairs.unionByName(left.where(~_all_filled(keys)), allowMissingColumns=True)
+    return pairs.drop("_down", "_across")
+
+
+def cut_into_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The rows of both sides that have keys, and the finer keys under which they are to meet.
 
     The pairs of a key form a rectangle, left rows by right rows. Large rectangles are cut into
-    tiles of about `tile_rows` on each side, and the tiles are shuffled independently. Both
-    inputs are read twice, so materialize them first if they are costly.
+    tiles of about `tile_rows` on each side, and a row is repeated for each tile that it is in.
+    Both inputs are read twice, so materialize them first if they are costly.
     """
-    keys = list(keys)
-    has_keys = reduce(operator.and_, map(F.isnotnull, keys))
-    keyless, left, right = left.where(~has_keys), left.where(has_keys), right.where(has_keys)
+    keys, left, right = list(keys), left.where(_all_filled(keys)), right.where(_all_filled(keys))
     tiles = materialize(_tile_counts(left, right, keys, tile_rows))
-    if tiled_keys := tiles.count():
-        tiles = F.broadcast(tiles) if tiled_keys <= _MOST_BROADCAST_KEYS else tiles
-        left = _place_on_tiles(left, tiles, keys, own_axis="_down", other_axis="_across")
-        right = _place_on_tiles(right, tiles, keys, own_axis="_across", other_axis="_down")
-        keys += ["_down", "_across"]
-    # Spark underrates the size of exploded rows, so it is not left to choose a broadcast here.
-    how = "left" if keep_unmatched_left else "inner"
-    pairs = spread_out(left, *keys).join(right.hint("merge"), keys, how).drop("_down", "_across")
-    return pairs.unionByName(keyless, allowMissingColumns=True) if keep_unmatched_left else pairs
+    tiled_keys = tiles.count()
+    if tiled_keys == 0:
+        return left, right, keys
+    if tiled_keys <= _MOST_BROADCAST_KEYS:
+        tiles = F.broadcast(tiles)
+    return (
+        _place_on_tiles(left, tiles, keys, own_axis="_down", other_axis="_across"),
+        _place_on_tiles(right, tiles, keys, own_axis="_across", other_axis="_down"),
+        [*keys, "_down", "_across"],
+    )
+
+
+def _all_filled(keys: Sequence[str]) -> Column:
+    return reduce(operator.and_, map(F.isnotnull, keys))
 
 
 def _tile_counts(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:

@@ -9,6 +9,7 @@ as JSON Lines (`.jsonl`), are split over many tasks; there, `record_no` counts l
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from remitweave.functions.text import first_match
 from remitweave.scaling.joins import lookup
 from remitweave.scaling.ordered import number_rows
-from remitweave.scaling.scratch import stage
+from remitweave.scaling.scratch import concurrently, stage
 from remitweave.sources import uploads
 from remitweave.sources.feeds import INVOICES, LEDGER_FEEDS, NOTES, PAYMENTS, Feed
 from remitweave.sources.lines import join_quoted_lines, number_as_read
@@ -44,13 +45,14 @@ def parse_folder(
 
     ids = catalogue.select("file_path", "file_id")
     bodies = files.where(~is_split).withColumn("body", F.col("content").cast("string"))
-    parsed = {}
-    for feed in LEDGER_FEEDS:
+
+    def parse(feed: Feed) -> tuple[str, DataFrame]:
         records = uploads.parse_uploads(bodies.join(ids, "file_path"), feed)
         if paths := split_paths.get(feed.name):
             records = records.unionByName(_parse_lines(_read_lines(spark, paths, ids), feed))
-        parsed[feed.name] = records
-    return parsed
+        return feed.name, records
+
+    return dict(concurrently(spark, *(partial(parse, feed) for feed in LEDGER_FEEDS)))
 
 
 def _kind() -> Column:

@@ -13,8 +13,6 @@ from tests.support import write_tables
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        # Tests run many plans on few rows, where the optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

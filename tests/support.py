@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -117,6 +118,16 @@ def assert_same_rows(actual, expected):
     assert not surplus and not missing, f"unexpected: {surplus[:3]}\nmissing: {missing[:3]}"
 
 
+def side_by_side(tasks):
+    """A fixture body that starts named tasks a few at a time and yields their futures.
+
+    On tables this small most of a job's time goes into planning, which leaves cores idle.
+    """
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(task) for name, task in tasks.items()}
+    pool.shutdown(cancel_futures=True)
+
+
 def executed_plan(result):
     """The physical plan as it stands after running the query."""
     result.collect()

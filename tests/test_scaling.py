@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from remitweave import Ledger
 from remitweave.scaling import scratch
 from remitweave.scaling.components import connected_components
-from remitweave.scaling.joins import lookup, tiled_join
+from remitweave.scaling.joins import find_hot_keys, lookup, tiled_join
 from remitweave.scaling.ordered import number_rows, scan
 from remitweave.scaling.substrings import first_text_containing, texts_containing_any
 from tests.support import assert_same_rows, executed_plan, invoice, ledger_of, payment
@@ -42,6 +42,17 @@ def test_lookup_spreads_a_key_that_holds_most_rows(skew_spark, hot_key):
     assert largest_task_share(rows.join(table, "key", "left")) > 0.7
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_found_hot_keys_changes_no_row(wide_spark, how):
+    key = F.when(F.col("id") % 4 < 2, "7").when(F.col("id") % 4 == 2, "absent")
+    rows = wide_spark.range(60_000).withColumn("key", key.otherwise(F.col("id").cast("string")))
+    table = wide_spark.range(500).selectExpr("string(id) AS key", "-id AS value")
+    hot_keys = find_hot_keys(rows, "key")
+    assert list(hot_keys) == ["7", "absent"] and hot_keys["7"] > hot_keys["absent"] > 8
+    joined = lookup(rows, table, "key", spread_by="id", hot_keys=hot_keys, how=how)
+    assert_same_rows(joined, rows.join(table, "key", how))
+
+
 def test_payments_for_one_invoice_are_salted_over_tasks(wide_spark):
     invoices = [invoice(f"INV-{n:04d}") for n in range(2000)]
     payments = [payment(f"P{n}", f"INV-{7 if n % 4 else n % 2000:04d}") for n in range(20_000)]

@@ -1,6 +1,7 @@
 """Streams and deliveries give the same result however they are cut up, stopped and resumed."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from remitweave.plans import live
 from remitweave.plans.reconciliation import report_upsert
 from remitweave.sources import stored
 from remitweave.sources.feeds import PAYMENTS
+from remitweave.sources.filesystem import create_marker
 from remitweave.streaming.live_report import LiveReport
 from remitweave.streaming.payments import CASE_LOG, payment_intake
 from remitweave.streaming.reviews import ReviewDesk
@@ -23,10 +25,12 @@ from tests.support import (
     note,
     payment,
     read_table,
+    side_by_side,
     write_tables,
 )
 
 LEDGER = ("invoices", "payments", "notes")
+DOOMED_TABLES = set()
 
 
 def cut_up(rows, parts):
@@ -34,21 +38,18 @@ def cut_up(rows, parts):
     return [shuffled[part::parts] for part in range(parts)]
 
 
-@pytest.fixture
-def stop_before_commit(monkeypatch):
-    """Makes the next step of a stored table fail after its files are written."""
+def run_until_stopped(job, spark, data_dir, store, table):
+    """Run a job whose next step in a stored table fails after the step's files are written."""
+    DOOMED_TABLES.add(f"{store}/{table}/")
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        job(spark, data_dir, store)
+    DOOMED_TABLES.remove(f"{store}/{table}/")
 
-    def arm(table):
-        def fail_once(spark, file):
-            if f"/{table}/" not in file:
-                return create_marker(spark, file)
-            monkeypatch.undo()
-            raise OSError("stopped")
 
-        create_marker = stored.create_marker
-        monkeypatch.setattr(stored, "create_marker", fail_once)
-
-    return arm
+def create_marker_unless_doomed(spark, file):
+    if file.startswith(tuple(DOOMED_TABLES)):
+        raise OSError("stopped on purpose")
+    create_marker(spark, file)
 
 
 def expected_case_log(tables, folder):
@@ -67,19 +68,7 @@ def expected_case_log(tables, folder):
     ]
 
 
-@pytest.mark.parametrize(
-    ("job", "feed", "table"),
-    [
-        (live.stream_payment_intake, "payments", "payments"),
-        (live.stream_payment_cases, "payments", "cases"),
-        (live.stream_daily_totals, "payments", "totals"),
-        (live.stream_duplicate_alerts, "payments", "alerts"),
-        (live.stream_review_state, "review_events", "states"),
-    ],
-)
-def test_stream_survives_batch_cuts_a_stop_and_restarts(
-    spark, job, feed, table, tmp_path, stop_before_commit
-):
+def check_single_stream(job, feed, table, spark, tmp_path):
     tables = awkward.tables(seed=3)
     data_dir = write_tables(
         tmp_path / "data", {name: tables[name] for name in tables if name != feed}
@@ -89,9 +78,7 @@ def test_stream_survives_batch_cuts_a_stop_and_restarts(
     for number, rows in enumerate([first, rest[8:], rest[:8]]):
         write_tables(data_dir, {feed: rows})
         if number == 1:
-            stop_before_commit(table)
-            with pytest.raises(StreamingQueryException, match="stopped"):
-                job(spark, data_dir, store)
+            run_until_stopped(job, spark, data_dir, store, table)
         result = job(spark, data_dir, store)
 
     if job is live.stream_payment_cases:
@@ -104,6 +91,50 @@ def test_stream_survives_batch_cuts_a_stop_and_restarts(
         assert_same_rows(result, by_sql(job.__name__, data_dir))
 
 
+def check_live_report(spark, tmp_path):
+    """The report is right after every batch, and still whole after a stop."""
+    tables, store = awkward.tables(seed=5, size=240), str(tmp_path / "store")
+    parts = {name: cut_up(tables[name], 20) for name in LEDGER}
+    expected = None
+    for share in (slice(0, 18), slice(18, 19), slice(19, 20)):
+        data_dir = write_tables(tmp_path / "data", {n: sum(parts[n][share], []) for n in LEDGER})
+        if share.stop == 20:
+            run_until_stopped(live.stream_report, spark, data_dir, store, "report")
+            assert_same_rows(LiveReport(spark, store).records(), expected)
+        expected = by_sql("reconcile_report", data_dir)
+        assert_same_rows(live.stream_report(spark, data_dir, store), expected)
+
+    for name, rows in LiveReport(spark, store).quarantine().items():
+        rejected = [row for row in by_sql("rejected_rows", data_dir) if row["table_name"] == name]
+        assert sorted(rows.select("seq", "reason", "copies").collect()) == sorted(
+            (row["seq"], row["reason"], row["copies"]) for row in rejected
+        )
+
+
+CHECKS = {
+    "report": check_live_report,
+    "intake": partial(check_single_stream, live.stream_payment_intake, "payments", "payments"),
+    "cases": partial(check_single_stream, live.stream_payment_cases, "payments", "cases"),
+    "totals": partial(check_single_stream, live.stream_daily_totals, "payments", "totals"),
+    "alerts": partial(check_single_stream, live.stream_duplicate_alerts, "payments", "alerts"),
+    "reviews": partial(check_single_stream, live.stream_review_state, "review_events", "states"),
+}
+
+
+@pytest.fixture(scope="module")
+def running_checks(spark, tmp_path_factory):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(stored, "create_marker", create_marker_unless_doomed)
+        yield from side_by_side(
+            {name: partial(CHECKS[name], spark, tmp_path_factory.mktemp(name)) for name in CHECKS}
+        )
+
+
+@pytest.mark.parametrize("name", CHECKS)
+def test_stream_survives_batch_cuts_a_stop_and_restarts(name, running_checks):
+    running_checks[name].result()
+
+
 def test_a_batch_that_is_replayed_after_it_was_stored_counts_once(spark, tmp_path):
     rows = [payment("A", "rent"), payment("A", "rent"), payment(None, "rent")]
     job = payment_intake(frame(spark, "payments", []), str(tmp_path))
@@ -123,29 +154,6 @@ def test_one_run_can_take_the_files_in_several_batches(spark, tmp_path):
     assert len(list(tmp_path.glob("store/payments/changes/step-*"))) == 3
 
 
-def test_live_report_is_right_after_every_batch_and_whole_after_a_stop(
-    spark, tmp_path, stop_before_commit
-):
-    tables, store = awkward.tables(seed=5, size=240), str(tmp_path / "store")
-    parts = {name: cut_up(tables[name], 20) for name in LEDGER}
-    expected = None
-    for share in (slice(0, 18), slice(18, 19), slice(19, 20)):
-        data_dir = write_tables(tmp_path / "data", {n: sum(parts[n][share], []) for n in LEDGER})
-        if share.stop == 20:
-            stop_before_commit("report")
-            with pytest.raises(StreamingQueryException, match="stopped"):
-                live.stream_report(spark, data_dir, store)
-            assert_same_rows(LiveReport(spark, store).records(), expected)
-        expected = by_sql("reconcile_report", data_dir)
-        assert_same_rows(live.stream_report(spark, data_dir, store), expected)
-
-    for name, rows in LiveReport(spark, store).quarantine().items():
-        rejected = [row for row in by_sql("rejected_rows", data_dir) if row["table_name"] == name]
-        assert sorted(rows.select("seq", "reason", "copies").collect()) == sorted(
-            (row["seq"], row["reason"], row["copies"]) for row in rejected
-        )
-
-
 def test_each_kind_of_news_changes_exactly_the_records_it_should(spark, tmp_path):
     def number(n):
         return f"INV-{n:08d}"

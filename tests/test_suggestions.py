@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from remitweave.functions.names import gestalt_ratio
 from remitweave.operators.assignment import assign_orphans
 from remitweave.operators.queues import plan, walk
 from remitweave.plans import matching
+from remitweave.scaling.nearest_names import SimilarityBounds, nearest_names
 from tests.support import assert_same_rows, by_sql, frame, invoice, payment, write_tables
 
 
@@ -125,11 +127,38 @@ def test_assignment_job(spark, request, tables):
     assert_same_rows(matching.orphan_assignment(spark, data_dir), expected)
 
 
-def test_best_invoice_among_many_close_amounts(wide_spark, tmp_path):
+NAMES = st.text("abcš 𠮷", min_size=1, max_size=40)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(NAMES, min_size=1, max_size=4), NAMES, st.integers(1, 3), st.integers(1, 3))
+def test_no_similarity_exceeds_its_bound(vendors, payer, vendor_repeats, payer_repeats):
+    vendors, payer = [vendor * vendor_repeats for vendor in vendors], payer * payer_repeats
+    for vendor, bound in zip(vendors, SimilarityBounds(vendors).against(payer)):
+        assert gestalt_ratio(vendor, payer) <= bound
+
+
+def test_a_large_group_of_names_yields_few_pairs_and_always_the_best(spark):
+    draw = random.Random(9)
+    names = sorted({"The " + "".join(draw.choices("abcdeiklmnorstu ", k=16)) for _ in range(700)})
+    payers = spark.createDataFrame([(0, name[:-1]) for name in names], "key int, payer_name string")
+    vendors = spark.createDataFrame(
+        [(0, name, True) for name in names], "key int, vendor string, sets_the_bar boolean"
+    )
+    found = nearest_names(payers, vendors, ["key"], margin=0.03).select("payer_name", "vendor")
+    pairs = set(found.collect())
+    assert {(name[:-1], name) for name in names} <= pairs
+    assert len(pairs) < 0.02 * len(names) ** 2
+
+
+@pytest.mark.parametrize("letters", [1, 14], ids=["few spellings", "many spellings"])
+def test_best_invoice_among_many_close_amounts(wide_spark, tmp_path, letters):
     draw = random.Random(6)
 
     def name():
-        return draw.choice(["Quill Paper", "QUILL PAPER", "Quill Papers", "Quill Inks"])
+        return draw.choice(["Quill Paper ", "QUILL PAPER "]) + "".join(
+            draw.choices("xyz", k=letters)
+        )
 
     def amount():
         cents = draw.choice(
