@@ -59,4 +59,8 @@ def _occurs(folded: Column, keyword: str) -> Column:
     if not re.fullmatch(r"[A-Za-z0-9 ]+", "".join(words)):
         return matches(folded, f"(?i){keyword}")
     has_words = reduce(operator.and_, (folded.contains(word.lower()) for word in words if word))
-    return has_words if len(words) == 1 else has_words & matches(folded, f"(?i){keyword}")
+    if len(words) == 1:
+        return has_words
+    # Only a part's first occurrence in a line needs trying. Trying all takes quadratic time.
+    in_one_line = "".join(f"(?>.*?{part})" for part in keyword.split(".*"))
+    return has_words & matches(folded, f"(?im)^{in_one_line}")

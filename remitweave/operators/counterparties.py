@@ -47,11 +47,15 @@ def remittance_clusters(invoices: DataFrame, payments: DataFrame, rules: Rules)
     known = among(mentions.select("payment_id", "invoice_id"), invoices, "invoice_id")
     # A payment's list is no longer than its reference. Tying all of it to one member connects
     # the same invoices as all pairs would.
-    bundles = stage(known.groupBy("payment_id").agg(F.collect_list("invoice_id").alias("ids")))
-    ties = bundles.select(F.array_min("ids"), F.explode("ids"))
+    bundles = stage(
+        known.groupBy("payment_id").agg(
+            F.min("invoice_id").alias("invoice_id"), F.collect_list("invoice_id").alias("ids")
+        )
+    )
+    ties = bundles.select("invoice_id", F.explode("ids"))
     tied = connected_components(ties).toDF("invoice_id", "component")
 
-    anchored = bundles.groupBy(F.array_min("ids").alias("invoice_id")).count()
+    anchored = bundles.groupBy("invoice_id").count()
     members = stage(
         invoices.join(tied, "invoice_id", "left")
         .join(anchored, "invoice_id", "left")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitweave.ledger import Ledger
 from remitweave.operators import counterparties
-from remitweave.operators.notes import scope_notes
 from remitweave.rules import DEFAULT_RULES, Rules
-from remitweave.sources.feeds import INVOICES, NOTES, PAYMENTS
+from remitweave.sources.feeds import INVOICES, PAYMENTS
 
 
 def name_similarity(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -40,5 +39,5 @@ def fuzzy_vendor_notes(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The loose notes that name a vendor, even where the name is misspelt."""
-    notes = scope_notes(NOTES.read(spark, data_dir), rules)
-    return counterparties.fuzzy_vendor_notes(INVOICES.read(spark, data_dir), notes)
+    ledger = Ledger.read(spark, data_dir, rules)
+    return counterparties.fuzzy_vendor_notes(ledger.raw(INVOICES), ledger.notes)

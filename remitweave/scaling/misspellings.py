@@ -32,8 +32,10 @@ def similar_words(tokens: DataFrame, words: DataFrame) -> DataFrame:
     )
     # Each letter outside the common subsequence takes one edit at most, which rules out most
     # wrong pairs before they reach Python.
-    few_edits = F.levenshtein("token", "word") * 5 < F.length("token") + F.length("word")
-    candidates = _short_pairs(left, right).union(_long_pairs(left, right).where(few_edits))
+    token_length, word_length = F.length("token"), F.length("word")
+    edits = (token_length + word_length) / 5
+    close = (F.abs(token_length - word_length) < edits) & (F.levenshtein("token", "word") < edits)
+    candidates = _short_pairs(left, right).union(_long_pairs(left, right).where(close))
     similarity = name_similarity(F.col("token"), F.col("word"))
     scored = materialize(candidates.distinct().withColumn("similarity", similarity))
     return scored.where(F.col("similarity") > THRESHOLD)

@@ -1,8 +1,11 @@
 """'Which texts contain which tokens' as an equi-join, with no side held in memory.
 
 A token has no white space, so it can only lie within one word of a text. Each distinct word is
-cut into its substrings of the lengths that tokens have, and those are joined to the tokens. The
-work grows with the vocabulary, not with texts times tokens.
+cut into its pieces of the lengths that tokens have, and those are joined to the tokens. The work
+grows with the vocabulary, not with texts times tokens.
+
+Pieces are kept short, so that one garbled name cannot multiply them. A longer token finds the
+words that hold its beginning, and is then looked for in each of them in full.
 """
 
 from __future__ import annotations
@@ -11,22 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.functions.text import all_matches
-from remitweave.scaling.joins import among, spread_out
+from remitweave.scaling.joins import among, lookup, spread_out, tiled_join
+from remitweave.scaling.scratch import materialize
+
+_LONGEST_PIECE = 32
 
 
 def first_text_containing(tokens: DataFrame, texts: DataFrame) -> DataFrame:
     """For each `token` found in a lower-cased `text`, the lowest `seq` of such a text."""
     vocabulary = _words(texts).groupBy("word").agg(F.min("seq").alias("seq"))
-    pieces = _pieces(vocabulary, tokens).groupBy("token").agg(F.min("seq").alias("seq"))
-    return pieces.join(tokens.select("token").distinct(), "token", "left_semi")
+    return _tokens_in(vocabulary, tokens).groupBy("token").agg(F.min("seq").alias("seq"))
 
 
 def texts_containing_any(tokens: DataFrame, texts: DataFrame) -> DataFrame:
     """The `seq` of each text that, lower-cased, contains at least one `token`."""
-    # The pieces of a word point back to it by a digest, which stays short when the word is not.
-    words = _words(texts).withColumn("digest", F.unhex(F.sha2("word", 256)))
-    pieces = _pieces(words.select("word", "digest").distinct(), tokens)
-    return among(words, among(pieces, tokens, "token"), "digest").select("seq").distinct()
+    words = _with_digest(_words(texts))
+    found = _tokens_in(words.select("word", "digest").distinct(), tokens)
+    return among(words, found, "digest").select("seq").distinct()
 
 
 def _words(texts: DataFrame) -> DataFrame:
@@ -34,16 +38,40 @@ def _words(texts: DataFrame) -> DataFrame:
     return texts.select("seq", F.explode(words).alias("word"))
 
 
-def _pieces(vocabulary: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Replace `word` by each of its substrings that is as long as some token."""
-    lengths = tokens.select(F.collect_set(F.length("token"))).scalar()
-    from_each_position = F.concat(F.lit("(?s)(?=(.{1,"), F.array_max("lengths"), F.lit("}))."))
+def _with_digest(words: DataFrame) -> DataFrame:
+    """Pieces point back to their word by a digest, which stays short when the word is not."""
+    return words.withColumn("digest", F.unhex(F.sha2("word", 256)))
+
+
+def _tokens_in(vocabulary: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Replace `word` by each `token` that it contains."""
+    capped_length = F.least(F.length("token"), F.lit(_LONGEST_PIECE + 1))
+    lengths = sorted(tokens.dropna().select(F.collect_set(capped_length)).first()[0])
+    short_lengths = [length for length in lengths if length <= _LONGEST_PIECE]
+    found = among(_pieces(vocabulary, short_lengths or [1]), tokens, "token")
+    if lengths != short_lengths:
+        found = found.unionByName(_long_tokens_in(vocabulary, tokens).select(found.columns))
+    return found
+
+
+def _long_tokens_in(vocabulary: DataFrame, tokens: DataFrame) -> DataFrame:
+    words = materialize(_with_digest(vocabulary.where(F.length("word") > _LONGEST_PIECE)))
+    long_tokens = tokens.where(F.length("token") > _LONGEST_PIECE).select("token").distinct()
+    wanted = long_tokens.withColumn("start", F.substring("token", 1, _LONGEST_PIECE))
+    pieces = _pieces(words.select("word", "digest"), [_LONGEST_PIECE]).toDF("digest", "start")
+    starts = materialize(among(pieces, wanted, "start").distinct())
+    candidates = lookup(tiled_join(starts, wanted, ["start"]), words, "digest", how="inner")
+    return candidates.where(F.contains("word", "token"))
+
+
+def _pieces(vocabulary: DataFrame, lengths: list[int]) -> DataFrame:
+    """Replace `word` by each of its substrings of these lengths, as `token`."""
+    from_each_position = all_matches("word", f"(?s)(?=(.{{1,{max(lengths)}}})).", group=1)
     return (
         spread_out(vocabulary)
-        .withColumn("lengths", lengths)
-        .withColumn("stretch", F.explode(F.regexp_extract_all("word", from_each_position, 1)))
-        .withColumn("length", F.explode("lengths"))
+        .withColumn("stretch", F.explode(from_each_position))
+        .withColumn("length", F.explode(F.lit(lengths)))
         .where(F.col("length") <= F.length("stretch"))
         .withColumn("token", F.left("stretch", "length"))
-        .drop("word", "lengths", "stretch", "length")
+        .drop("word", "stretch", "length")
     )

@@ -86,6 +86,13 @@ def test_keyword_rules_mean_what_their_patterns_do(spark, vocabulary):
     assert evaluate(spark, texts, "string", lambda v: text_verdict(v, vocabulary)) == expected
 
 
+def test_a_long_repetitive_note_is_read_to_its_end_in_linear_time(spark):
+    thread = "invoice " * 500_000
+    texts = [f"{thread}\npaid", f"{thread}paid"]
+    verdicts = evaluate(spark, texts, "string", lambda v: text_verdict(v, PRODUCTION_VOCABULARY))
+    assert verdicts == ["Unmatched", "Matched"]
+
+
 def test_vendor_token_is_the_first_word_in_lower_case(spark):
     names = jumbles(["Quill", "ΟΔΟΣ", "İzmir", "Straße", "A+B"], count=500)
     expected = [name.split()[0].lower() if name.split() else None for name in names]

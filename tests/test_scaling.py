@@ -137,8 +137,8 @@ def test_substring_join_equals_trying_every_token_on_every_text(spark):
     letters = "abAB.(𠮷é"
     tokens = {"".join(draw.choices(letters, k=draw.randint(3, 7))).lower() for _ in range(150)}
     texts = ["".join(draw.choices(letters + " \n", k=draw.randint(0, 14))) for _ in range(300)]
-    tokens.add("x" * 300 + "y")
-    texts.append("X" * 5000 + "Y")
+    tokens |= {"x" * 300 + "y", "x" * 300 + "z", "x" * 32, "x" * 33, "q" * 20_000}
+    texts += ["x" * 32, "x" * 400, "X" * 5000 + "Y", "q" * 19_999, "Q" * 100_000]
     hits = {token: [n for n, text in enumerate(texts) if token in text.lower()] for token in tokens}
 
     token_rows = spark.createDataFrame([(token,) for token in (*tokens, None)], "token string")
