@@ -100,7 +100,11 @@ def report_upsert(
     rules: Rules = DEFAULT_RULES,
     first_load_before: str = "2025-10-01",
 ) -> DataFrame:
-    """Store the report up to a day, merge all later and undated rows in, and list the changes."""
+    """Store the report up to a day, merge all later and undated rows in, and list the changes.
+
+    These are the first two deliveries of a `LiveReport` in `output_dir`, so a rerun there only
+    finishes what is missing. Use that class directly to merge further deliveries.
+    """
     invoices, payments, notes = (feed.read(spark, data_dir) for feed in LEDGER_FEEDS)
     cutoff = F.lit(first_load_before).cast(MOMENT)
     issued, paid = holds(F.col("invoice_date") < cutoff), holds(F.col("payment_date") < cutoff)

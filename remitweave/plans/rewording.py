@@ -21,7 +21,7 @@ from remitweave.sources.sinks import write_json
 
 # Offline stand-ins, with which a run can be rehearsed before anything is sent out.
 ECHO_ALL = StatusEcho()
-ECHO_MATCHED_UP = StatusEcho(silent_on=(UNMATCHED,))
+ECHO_UNLESS_UNMATCHED = StatusEcho(silent_on=(UNMATCHED,))
 
 _DECISION = (*CASE_KEY, "status", "suggested_action")
 
@@ -39,7 +39,7 @@ def rewrite_requests(
 def rewrite_explanations(
     spark: SparkSession,
     data_dir: str,
-    rewriter: Rewriter | None = ECHO_MATCHED_UP,
+    rewriter: Rewriter | None = ECHO_UNLESS_UNMATCHED,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each case with its rule text and the rewriter's wording, or the rule text if none came."""

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    storage, path = _locate(spark, folder)
-    if not storage.exists(path):
-        return []
-    return [entry.getPath().getName() for entry in storage.listStatus(path)]
+    return [entry.getPath().getName() for entry in _entries(spark, folder)]
+
+
+def count_names(spark: SparkSession, folder: str) -> int:
+    """How many names `list_names` would give, without fetching each from the JVM."""
+    return len(_entries(spark, folder))
 
 
 def create_marker(spark: SparkSession, file: str) -> None:
@@ -19,6 +24,11 @@ def create_marker(spark: SparkSession, file: str) -> None:
     storage.create(path, False).close()
 
 
-def _locate(spark: SparkSession, location: str):
+def _entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
+    storage, path = _locate(spark, folder)
+    return storage.listStatus(path) if storage.exists(path) else []
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from remitweave.sources.filesystem import create_marker, list_names
+from remitweave.sources.filesystem import count_names, create_marker, list_names
 
 DELETED = "deleted"
 
@@ -27,6 +27,7 @@ class AppendLog:
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
+        self._done: list[str] = []
 
     def steps(self, before: int | None = None) -> list[int]:
         """The steps that are complete, in order."""
@@ -44,6 +45,7 @@ class AppendLog:
             attempt = f"step-{step:09d}-{uuid.uuid4().hex}"
             rows.select(*typed).write.parquet(f"{self._folder}/{attempt}")
             create_marker(self._spark, f"{self._folder}/_done/{attempt}")
+            self._done = [*self._done, attempt]
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the steps before the given one."""
@@ -57,8 +59,10 @@ class AppendLog:
         return self._spark.read.schema(self._schema).parquet(*(folders[step] for step in steps))
 
     def _step_folders(self) -> dict[int, str]:
-        done = list_names(self._spark, f"{self._folder}/_done")
-        return {int(name.split("-")[1]): f"{self._folder}/{name}" for name in done}
+        markers = f"{self._folder}/_done"
+        if count_names(self._spark, markers) != len(self._done):
+            self._done = list_names(self._spark, markers)
+        return {int(name.split("-")[1]): f"{self._folder}/{name}" for name in self._done}
 
 
 class KeyedTable:

@@ -151,7 +151,9 @@ class LiveReport:
         routed, busy_ids = linking.route_payments(nearby, quoted)
         # A payment can quote the PO of an affected invoice and still be for another one.
         others = quoted.select("invoice_id").join(affected, "invoice_id", "left_anti")
-        own = lookup(routed, others, "invoice_id", spread_by="seq", how="left_anti")
+        own = lookup(
+            routed, others, "invoice_id", spread_by="seq", hot_keys=busy_ids, how="left_anti"
+        )
         return linking.Routes(own, busy_ids)
 
     def _noted(self, affected: DataFrame) -> DataFrame:

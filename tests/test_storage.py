@@ -48,6 +48,8 @@ def test_log_ignores_an_unfinished_step_and_skips_a_finished_one(spark, tmp_path
     log.append(spark.range(2), step=0)
     log.append(spark.range(50), step=0)
     assert log.read().count() == 2
+    AppendLog(spark, str(tmp_path), "id bigint").append(spark.range(3))
+    assert (log.steps(), log.read().count()) == ([0, 1], 5)
 
 
 def test_writing_never_replaces_files_that_are_not_results(spark, tmp_path):
