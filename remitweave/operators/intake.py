@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitweave.scaling.grouping import aggregate_by
 from remitweave.scaling.joins import among, lookup
 from remitweave.scaling.scratch import materialize, stage
 from remitweave.sources.feeds import Feed
@@ -28,9 +27,8 @@ def check_ids(rows: DataFrame, feed: Feed) -> DataFrame:
     before the shuffle, so an id sent any number of times costs one row per task.
     """
     content = F.struct(*(name for name in feed.values if name != feed.id_column))
-    per_id = aggregate_by(
-        rows.where(F.isnotnull(feed.id_column)),
-        [feed.id_column],
+    named = rows.where(F.isnotnull(feed.id_column))
+    per_id = named.groupBy(feed.id_column).agg(
         F.min("seq").alias("seq"),
         F.min(content).alias("content"),
         F.count("*").alias("copies"),
