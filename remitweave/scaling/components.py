@@ -7,7 +7,7 @@ logarithmic in number and each is cheaper than the last.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +23,8 @@ SMALL_GRAPH = 200_000
 def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
     """Each `node` that has a tie, with the smallest node of its `component`.
 
-    `edges` has two string columns without nulls. Direction, repeats and loops do not matter.
+    `edges` has two columns of strings or of longs, without nulls. Direction, repeats and loops do
+    not matter.
     """
     members = stage(_representatives(edges.toDF("a", "b"), small_graph, level=0))
     smallest = members.groupBy("representative").agg(F.min("node").alias("component"))
@@ -35,7 +36,8 @@ def _representatives(edges: DataFrame, small_graph: int, level: int) -> DataFram
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     edges = stage(ordered.where("a != b").distinct())
     if edges.count() <= small_graph:
-        return edges.repartition(1).mapInArrow(_union_find, "node string, representative string")
+        kind = edges.schema["a"].dataType.simpleString()
+        return edges.repartition(1).mapInArrow(_union_find, f"node {kind}, representative {kind}")
 
     ends = F.array("a", "b")
     leaders = stage(
@@ -54,9 +56,9 @@ def _representatives(edges: DataFrame, small_graph: int, level: int) -> DataFram
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
+    parent: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]
