@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.scaling.ordered import scan
@@ -39,13 +39,11 @@ def assign_shards(
     if shards < 1 or not 1 <= bits <= 12 or not 1 <= bits * len(dimensions) <= 63:
         raise ValueError("need a shard, 1 to 12 bits, and 1 to 63 bits over all dimensions")
     values = [f"value_{axis}" for axis in range(len(dimensions))]
-    cells = [f"cell_{axis}" for axis in range(len(dimensions))]
     placed = rows.select(F.struct("*"), "doc_id", *dimensions).toDF("row", "doc_id", *values)
     total = placed.count()
-    searches = [partial(_cell_floors, placed, value, total, bits) for value in values]
-    for value, cell, floors in zip(values, cells, concurrently(rows.sparkSession, *searches)):
-        placed = _quantise(placed, value, cell, floors, bits)
-    placed = with_curve_index(placed, cells, bits).drop(*cells)
+    quantisers = (partial(_cell, placed, value, total, bits) for value in values)
+    cells = concurrently(rows.sparkSession, *quantisers)
+    placed = placed.withColumn("curve_index", curve_index(cells, bits))
 
     ranked = scan(placed, order=["curve_index", *values, "doc_id"], totals={"rank": F.lit(1)})
     ranked = ranked.withColumn("shard", F.expr(f"(rank - 1) * {shards} DIV {max(total, 1)}"))
@@ -76,30 +74,37 @@ def shard_ranges(assigned: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     )
 
 
-def with_curve_index(rows: DataFrame, cells: Sequence[str], bits: int) -> DataFrame:
-    """Add `curve_index` for coordinates below 2^bits. The `cells` columns are overwritten.
+def curve_index(cells: Sequence[Column], bits: int) -> Column:
+    """The place on the Hilbert curve of a point whose coordinates are below 2^bits.
 
     This is the transform of Skilling, "Programming the Hilbert curve" (2004). From the coarsest
     level down it undoes the curve's reflections and swaps of axes, which leaves a Gray code.
     """
-    first = cells[0]
-    for level in range(bits - 1, 0, -1):
-        below = (1 << level) - 1
-        for cell in cells:
-            reflect, swap = f"getbit({cell}, {level}) = 1", f"({first} ^ {cell}) & {below}"
-            turned = {cell: f"{cell} ^ if({reflect}, 0, {swap})"}
-            turned[first] = f"{first} ^ if({reflect}, {below}, {swap})"
-            rows = rows.withColumns({name: F.expr(turn) for name, turn in turned.items()})
-
-    interleaved = [
-        f"shiftleft(bigint(getbit({cell}, {level})), {level * len(cells) + axis})"
-        for level in range(bits)
-        for axis, cell in enumerate(reversed(cells))
-    ]
-    rows = rows.withColumn("curve_index", F.expr(" | ".join(interleaved)))
-    for shift in (1, 2, 4, 8, 16, 32):
-        rows = rows.withColumn("curve_index", F.expr(f"curve_index ^ (curve_index >> {shift})"))
-    return rows
+    described = ", ".join(
+        f"struct({level} AS level, {axis} AS axis, {(1 << level) - 1} AS below)"
+        for level in reversed(range(bits))
+        for axis in range(len(cells))
+    )
+    steps = F.expr(f"array({described})")
+
+    def turn(point: Column, step: Column) -> Column:
+        own = F.get(point, step.axis)
+        reflected, swapped = F.getbit(own, step.level) == 1, own.bitwiseXOR(point[0])
+
+        def change(axis: Column) -> Column:
+            swap = F.when((axis == 0) | (axis == step.axis), swapped).otherwise(0)
+            reflection = F.when(axis == 0, step.below).otherwise(0)
+            return F.when(reflected, reflection).otherwise(swap.bitwiseAND(step.below))
+
+        return F.transform(point, lambda value, axis: value.bitwiseXOR(change(axis)))
+
+    def decode(point: Column) -> Column:
+        def append_bit(index: Column, step: Column) -> Column:
+            return 2 * index + (index + F.getbit(F.get(point, step.axis), step.level)) % 2
+
+        return F.aggregate(steps, F.lit(0).cast("long"), append_bit)
+
+    return F.aggregate(steps, F.array(*cells).cast("array<int>"), turn, decode)
 
 
 def _cell_floors(rows: DataFrame, value: str, total: int, bits: int) -> list:
@@ -113,12 +118,12 @@ def _cell_floors(rows: DataFrame, value: str, total: int, bits: int) -> list:
     return floors
 
 
-def _quantise(rows: DataFrame, value: str, cell: str, floors: list, bits: int) -> DataFrame:
-    """Find the last cell whose floor is not above the value, by binary search."""
-    table = F.lit(floors).cast(f"array<{rows.schema[value].dataType.simpleString()}>")
-    rows = rows.withColumn(cell, F.lit(0))
-    for level in reversed(range(bits)):
-        further = F.col(cell) + (1 << level)
-        reached = F.get(table, further) <= F.col(value)
-        rows = rows.withColumn(cell, F.when(reached, further).otherwise(F.col(cell)))
-    return rows
+def _cell(rows: DataFrame, value: str, total: int, bits: int) -> Column:
+    """The last cell whose floor is not above the value, by binary search."""
+    floors = F.lit(_cell_floors(rows, value, total, bits))
+    floors = floors.cast(f"array<{rows.schema[value].dataType.simpleString()}>")
+
+    def advance(cell: Column, stride: Column) -> Column:
+        return F.when(F.get(floors, cell + stride) <= F.col(value), cell + stride).otherwise(cell)
+
+    return F.aggregate(F.lit([1 << level for level in reversed(range(bits))]), F.lit(0), advance)

@@ -8,7 +8,7 @@ from itertools import pairwise, product
 import pytest
 
 from remitweave.llm.jobs import document_shards, read_table
-from remitweave.llm.sharding import assign_shards, shard_ranges, with_curve_index, write_shards
+from remitweave.llm.sharding import assign_shards, curve_index, shard_ranges, write_shards
 from tests.llm.corpus import bag, documents, plan_of
 
 
@@ -29,7 +29,8 @@ def test_the_curve_visits_every_cell_once_and_only_steps_to_a_neighbour(spark, a
     names = list("abcd"[:axes])
     cells = spark.createDataFrame(list(product(range(1 << bits), repeat=axes)), names)
     cells = cells.selectExpr("*", f"array({', '.join(names)}) AS point")
-    path = with_curve_index(cells, names, bits).orderBy("curve_index").collect()
+    index = curve_index([cells[name] for name in names], bits)
+    path = cells.withColumn("curve_index", index).orderBy("curve_index").collect()
     assert [cell.curve_index for cell in path] == list(range(1 << axes * bits))
     for here, there in pairwise(path):
         assert sum(abs(a - b) for a, b in zip(here.point, there.point)) == 1
