@@ -6,19 +6,21 @@ joined to the case by that key; status, balance and action never leave Spark.
 
 from __future__ import annotations
 
-import logging
 import threading
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from remitweave.functions.verdicts import case_key
 from remitweave.scaling.joins import lookup, not_among
-from remitweave.scaling.scratch import materialize
+from remitweave.scaling.ordered import number_rows
+from remitweave.scaling.scratch import materialize, stage
 from remitweave.sources.feeds import REWRITE_REPLIES
 from remitweave.sources.stored import AppendLog
 
@@ -36,16 +38,30 @@ class CallLimits:
     Attributes:
         batch_size: the most requests in one call.
         timeout: the seconds after which a call counts as failed.
-        parallel_calls: the most tasks that call at once; by default one per input partition.
+        parallel_calls: the most tasks that call at once; by default one per core of the cluster.
+        calls_per_save: about how many calls each task makes before a resumable run saves.
     """
 
     batch_size: int = 100
     timeout: float = 30.0
     parallel_calls: int | None = None
+    calls_per_save: int = 10
 
 
 DEFAULT_LIMITS = CallLimits()
 
+_OUTCOMES = pa.schema(
+    {"case_id": pa.string(), "wording": pa.string(), "error": pa.string(), "cases": pa.int64()}
+)
+
+
+class RewordingIncomplete(UserWarning):
+    """So many `batches` failed, and their `cases` keep the rule text."""
+
+    def __init__(self, batches: int, cases: int, error: str):
+        super().__init__(f"{batches} calls failed, so {cases} cases keep their rule text: {error}")
+        self.batches, self.cases = batches, cases
+
 
 def rewrite_requests(cases: DataFrame) -> DataFrame:
     """Each case's ids with the four fields that a rewriter receives, none of them null."""
@@ -62,25 +78,14 @@ def rewrite_requests(cases: DataFrame) -> DataFrame:
 def ask_rewriter(
     cases: DataFrame, rewriter: Rewriter, limits: CallLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """The rewriter's replies as rows of `seq`, `case_key` and `explanation`.
+    """Call the rewriter now, and return its `wording` for each answered case by `case_id`.
 
-    Executors call it in bounded batches. A batch that fails or times out gives no replies and
-    the job goes on. Every action on the result calls the rewriter again, so store it before use.
+    Executors call it in bounded batches. A batch that fails or times out gives no replies and the
+    job goes on; a `RewordingIncomplete` warning then tells the caller how many did.
     """
-    requests = rewrite_requests(cases).select(*REQUEST_FIELDS)
-    if limits.parallel_calls:
-        requests = requests.repartition(limits.parallel_calls, "key")
-    schema = pa.schema({"seq": pa.int64(), "case_key": pa.string(), "explanation": pa.string()})
-
-    def answer(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            replies = []
-            for start in range(0, len(chunk), limits.batch_size):
-                batch = chunk.slice(start, limits.batch_size).to_pylist()
-                replies += _replies_to(batch, rewriter, limits.timeout)
-            yield pa.RecordBatch.from_pylist(replies, schema)
-
-    return requests.mapInArrow(answer, REWRITE_REPLIES.schema)
+    outcomes = _call_in_batches(cases, rewriter, limits)
+    _warn_of_failures([_failures(outcomes)])
+    return _answers(outcomes)
 
 
 def valid_replies(replies: DataFrame) -> DataFrame:
@@ -106,12 +111,19 @@ def apply_replies(rows: DataFrame, replies: DataFrame, key: Column) -> DataFrame
 def reword_cases(
     cases: DataFrame, rewriter: Rewriter | None = None, limits: CallLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Add `ai_explanation`. Without a rewriter nothing is sent anywhere and it is the rule text."""
+    """Add `ai_explanation`, and whether it was `reworded` or is the rule text.
+
+    Without a rewriter nothing is sent anywhere.
+    """
     if rewriter is None:
-        return cases.withColumn("ai_explanation", F.col("explanation"))
+        return cases.withColumns({"ai_explanation": F.col("explanation"), "reworded": F.lit(False)})
     cases = materialize(cases)
-    replies = materialize(ask_rewriter(cases, rewriter, limits))
-    return apply_replies(cases, replies, case_key()).drop("case_key", "reply_seq")
+    answers = ask_rewriter(cases, rewriter, limits)
+    return lookup(cases.withColumn("case_id", _case_id()), answers, "case_id").select(
+        *cases.columns,
+        F.coalesce("wording", "explanation").alias("ai_explanation"),
+        F.isnotnull("wording").alias("reworded"),
+    )
 
 
 def reword_records(records: DataFrame, replies: DataFrame) -> DataFrame:
@@ -129,35 +141,99 @@ def resume_rewording(
     rewriter: Rewriter,
     store: str,
     limits: CallLimits = DEFAULT_LIMITS,
-    instalments: int = 1,
 ) -> DataFrame:
-    """Reword the cases that have no reply yet, keeping every answer in a log under `store`.
+    """Reword the cases that have no reply yet, keeping every answer in logs under `store`.
 
     Adds `case_key`, `ai_explanation` and its `origin`: 'stored' for a reply among those
     `received`, 'requested' for one that this job obtained, now or in an earlier attempt, and
-    'rules' where there still is none. The work is saved in `instalments`, so a stop wastes the
-    calls of at most one.
+    'rules' where there still is none. Answers are saved in instalments of the size that `limits`
+    sets, so a stop wastes the calls of at most one.
     """
-    cases = materialize(cases.withColumn("case_key", case_key()))
-    log = AppendLog(cases.sparkSession, store, f"{REWRITE_REPLIES.schema}, origin string")
-    received = valid_replies(received).withColumn("origin", F.lit("stored"))
-    log.append(received.join(log.read(), ["origin", "seq"], "left_anti"))
-
-    waiting = not_among(cases, log.read(), "case_key")
-    for instalment in range(instalments):
-        due = waiting.where(F.pmod(F.xxhash64("case_key"), instalments) == instalment)
-        log.append(ask_rewriter(due, rewriter, limits).withColumn("origin", F.lit("requested")))
-
-    precedence = F.struct(F.col("origin") == "stored", "seq", "origin")
-    answered = apply_replies(
-        cases.drop("case_key"), log.read().withColumn("seq", precedence), case_key()
+    spark = cases.sparkSession
+    keyed = materialize(cases.withColumns({"case_key": case_key(), "case_id": _case_id()}))
+    stored = AppendLog(spark, f"{store}/stored", REWRITE_REPLIES.schema)
+    requested = AppendLog(spark, f"{store}/requested", "case_id string, wording string")
+    stored.append(valid_replies(received).join(stored.read(), "seq", "left_anti"))
+
+    calls = limits.parallel_calls or spark.sparkContext.defaultParallelism
+    size = calls * limits.calls_per_save * limits.batch_size
+    waiting = not_among(not_among(keyed, stored.read(), "case_key"), requested.read(), "case_id")
+    # Sorted by `place`, so that an instalment reads only its own part of the files.
+    waiting = stage(number_rows(waiting, "place", order=["case_id"]).sortWithinPartitions("place"))
+    failures = []
+    for first in range(1, waiting.count() + 1, size):
+        due = waiting.where(F.col("place").between(first, first + size - 1))
+        outcomes = _call_in_batches(due, rewriter, replace(limits, parallel_calls=calls))
+        requested.append(_answers(outcomes))
+        failures.append(_failures(outcomes))
+    _warn_of_failures(failures)
+
+    answered = apply_replies(keyed.drop("case_key"), stored.read(), case_key())
+    is_stored = F.isnotnull("reply_seq")
+    origin = F.when(is_stored, "stored").when(F.isnotnull("wording"), "requested")
+    return lookup(answered, requested.read(), "case_id").select(
+        *cases.columns,
+        "case_key",
+        F.coalesce(F.when(~is_stored, F.col("wording")), "ai_explanation").alias("ai_explanation"),
+        origin.otherwise("rules").alias("origin"),
     )
-    origin = F.coalesce("reply_seq.origin", F.lit("rules"))
-    return answered.withColumn("origin", origin).drop("reply_seq")
 
 
-def _replies_to(batch: list[dict], rewriter: Rewriter, timeout: float) -> list[dict]:
-    """The well-formed replies to one batch. A reply cannot speak for a case outside its batch."""
+def _case_id() -> Column:
+    """Unlike the key, this differs between a payment and an unpaid invoice with the same id."""
+    return F.concat(F.when(F.isnull("payment_id"), "invoice ").otherwise("payment "), case_key())
+
+
+def _call_in_batches(cases: DataFrame, rewriter: Rewriter, limits: CallLimits) -> DataFrame:
+    """Stored rows: one per answered case, and one with the `error` and `cases` per failed batch."""
+    requests = rewrite_requests(cases).select(_case_id().alias("case_id"), *REQUEST_FIELDS)
+    if limits.parallel_calls:
+        requests = requests.repartition(limits.parallel_calls, "case_id")
+
+    def answer(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            outcomes = []
+            for case_ids, batch in _batches(chunk.to_pylist(), limits.batch_size):
+                try:
+                    replies = _replies_to(batch, rewriter, limits.timeout)
+                except Exception as error:
+                    outcomes.append({"error": ascii(error), "cases": len(case_ids)})
+                else:
+                    outcomes += [{"case_id": case_ids[k], "wording": v} for k, v in replies.items()]
+            yield pa.RecordBatch.from_pylist(outcomes, _OUTCOMES)
+
+    return stage(requests.mapInArrow(answer, from_arrow_schema(_OUTCOMES)))
+
+
+def _batches(requests: list[dict], size: int) -> Iterator[tuple[dict[str, str], list[dict]]]:
+    """Batches in which no key occurs twice, each with the case that every key stands for."""
+    case_ids, batch = {}, []
+    for request in requests:
+        if len(batch) == size or request["key"] in case_ids:
+            yield case_ids, batch
+            case_ids, batch = {}, []
+        case_ids[request["key"]] = request.pop("case_id")
+        batch.append(request)
+    if batch:
+        yield case_ids, batch
+
+
+def _answers(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.isnull("error")).select("case_id", "wording")
+
+
+def _failures(outcomes: DataFrame) -> Row:
+    return outcomes.agg(F.count("error"), F.zeroifnull(F.sum("cases")), F.min("error")).first()
+
+
+def _warn_of_failures(failures: list[Row]) -> None:
+    if failed := [failure for failure in failures if failure[0]]:
+        batches, cases, errors = zip(*failed)
+        warnings.warn(RewordingIncomplete(sum(batches), sum(cases), errors[0]), stacklevel=3)
+
+
+def _replies_to(batch: list[dict], rewriter: Rewriter, timeout: float) -> dict[str, str]:
+    """The last well-formed reply per key. A reply cannot speak for a case outside its batch."""
     asked = {request["key"] for request in batch}
     outcome: Future = Future()
 
@@ -169,18 +245,11 @@ def _replies_to(batch: list[dict], rewriter: Rewriter, timeout: float) -> list[d
 
     # A call that hangs is left behind in its thread, which does not keep the worker alive.
     threading.Thread(target=call, daemon=True).start()
-    try:
-        replies = outcome.result(timeout)
-    except Exception as error:
-        logging.getLogger("remitweave").warning(
-            "%d cases keep their rule text: the rewriter failed with %r", len(asked), error
-        )
-        return []
-    return [
-        {"seq": seq, "case_key": key, "explanation": text.encode(errors="replace").decode()}
-        for seq, (key, text) in enumerate(replies)
+    return {
+        key: text.encode(errors="replace").decode()
+        for key, text in outcome.result(timeout)
         if isinstance(key, str) and isinstance(text, str) and key in asked
-    ]
+    }
 
 
 def _key_and_text(reply: object) -> tuple:

@@ -11,7 +11,7 @@ from remitweave.ledger import Ledger
 from remitweave.operators import rewriting
 from remitweave.operators.cases import CASE_KEY
 from remitweave.operators.report import RECORD_COLUMNS
-from remitweave.operators.rewriting import Rewriter
+from remitweave.operators.rewriting import DEFAULT_LIMITS, CallLimits, Rewriter
 from remitweave.plans.reconciliation import publish_json
 from remitweave.rewriters import URL_SETTING, HostedModel, StatusEcho
 from remitweave.rules import DEFAULT_RULES, UNMATCHED, Rules
@@ -41,23 +41,27 @@ def rewrite_explanations(
     data_dir: str,
     rewriter: Rewriter | None = ECHO_UNLESS_UNMATCHED,
     rules: Rules = DEFAULT_RULES,
+    limits: CallLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Each case with its rule text and the rewriter's wording, or the rule text if none came."""
-    cases = Ledger.read(spark, data_dir, rules).cases.select(*_DECISION, "explanation", "note_text")
-    return rewriting.reword_cases(cases, rewriter).drop("note_text")
+    return _reworded(Ledger.read(spark, data_dir, rules), rewriter, limits).drop("reworded")
 
 
 def hosted_model_explanations(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    limits: CallLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """As `rewrite_explanations`, with the hosted language model that the session's settings name.
 
-    If they name none, nothing leaves the cluster and every case keeps its rule text.
+    `reworded` tells which cases it answered. If the settings name no model, nothing leaves the
+    cluster and every case keeps its rule text.
     """
     model = HostedModel.from_settings(spark)
     if model is None:
         logging.getLogger(__name__).warning("%s is not set; keeping the rule texts", URL_SETTING)
-    return rewrite_explanations(spark, data_dir, model, rules)
+    return _reworded(Ledger.read(spark, data_dir, rules), model, limits)
 
 
 def realign_rewrites(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -75,14 +79,21 @@ def resume_rewrites(
     output_dir: str | None = None,
     rewriter: Rewriter = ECHO_ALL,
     rules: Rules = DEFAULT_RULES,
+    limits: CallLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Finish a stopped run: keep the replies already received and ask only for the rest."""
+    """Finish a stopped run: keep the replies already received and ask only for the rest.
+
+    Answers are kept in `replies`. Those of the offline stand-in go to `rehearsal` instead, so that
+    a later run with a real rewriter still asks for every case.
+    """
+    log = "rehearsal" if isinstance(rewriter, StatusEcho) else "replies"
     cases = Ledger.read(spark, data_dir, rules).cases
     reworded = rewriting.resume_rewording(
         cases.select(*CASE_KEY, "status", "explanation", "note_text"),
         REWRITE_REPLIES.read(spark, data_dir),
         rewriter,
-        store=f"{output_dir or new_folder(spark)}/replies",
+        store=f"{output_dir or new_folder(spark)}/{log}",
+        limits=limits,
     )
     return reworded.select(*CASE_KEY, "case_key", "origin", "ai_explanation")
 
@@ -95,3 +106,8 @@ def reconcile_report_reworded(
     reworded = stage(rewriting.reword_records(records, REWRITE_REPLIES.read(spark, data_dir)))
     publish_json(reworded, f"{output_dir or new_folder(spark)}/report")
     return reworded.select(*RECORD_COLUMNS, "reworded")
+
+
+def _reworded(ledger: Ledger, rewriter: Rewriter | None, limits: CallLimits) -> DataFrame:
+    cases = ledger.cases.select(*_DECISION, "explanation", "note_text")
+    return rewriting.reword_cases(cases, rewriter, limits).drop("note_text")

@@ -4,17 +4,25 @@ import io
 import json
 import time
 import urllib.error
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from remitweave import MissingColumnsError
-from remitweave.operators.rewriting import CallLimits, apply_replies, resume_rewording, reword_cases
+from remitweave.operators.rewriting import (
+    CallLimits,
+    RewordingIncomplete,
+    apply_replies,
+    resume_rewording,
+    reword_cases,
+)
 from remitweave.plans import rewording
 from remitweave.plans.reconciliation import reconcile_uploads
 from remitweave.rewriters import KEY_VARIABLE, NAME_SETTING, URL_SETTING, HostedModel, StatusEcho
 from remitweave.sources.feeds import INBOX_FILES, LEDGER_FEEDS
+from remitweave.sources.stored import AppendLog
 from remitweave.sources.uploads import parse_uploads
 from tests.support import assert_same_rows, collected, frame
 
@@ -48,7 +56,8 @@ def test_replies_are_matched_by_key_and_change_nothing_else(cases):
 
     reworded = reword_cases(cases, unruly)
     assert wordings(reworded) == ["Unpaid.", "", "Two.", "Rule 3.", "Rule 4.", "Rule 5."]
-    assert_same_rows(reworded.drop("ai_explanation"), cases)
+    assert reworded.where("reworded").count() == 3
+    assert_same_rows(reworded.drop("ai_explanation", "reworded"), cases)
 
 
 def test_batches_are_bounded_and_carry_only_the_four_fields(cases):
@@ -70,7 +79,8 @@ def test_only_the_batch_in_trouble_keeps_its_rule_texts(cases, trouble):
             time.sleep(20)
         return [(request["key"], "New.") for request in requests]
 
-    reworded = reword_cases(cases, flaky, CallLimits(batch_size=3, timeout=1))
+    with pytest.warns(RewordingIncomplete, match="1 calls failed, so 3 cases keep"):
+        reworded = reword_cases(cases, flaky, CallLimits(batch_size=3, timeout=1))
     assert wordings(reworded) == ["Rule 0.", "Rule 1.", "Rule 2.", "New.", "New.", "New."]
 
 
@@ -91,7 +101,8 @@ def test_resuming_asks_for_each_missing_case_until_it_is_answered(spark, cases,
                 (asked / request["key"]).touch(exist_ok=False)
             return [(key, f"From {name}.") for key in answers]
 
-        result = resume_rewording(cases, received, rewriter, str(tmp_path / "log"), instalments=2)
+        limits = CallLimits(batch_size=3, parallel_calls=1, calls_per_save=1)
+        result = resume_rewording(cases, received, rewriter, str(tmp_path / "log"), limits)
         return collected(result.sort("invoice_id")), {file.name for file in asked.iterdir()}
 
     first, asked_first = attempt("first", ["I0", "P2"])
@@ -108,7 +119,43 @@ def test_resuming_asks_for_each_missing_case_until_it_is_answered(spark, cases,
         "From second.",
     ]
     assert third == second
-    assert spark.read.parquet(f"{tmp_path}/log/step-*").count() == 6
+    assert spark.read.parquet(f"{tmp_path}/log/requested/step-*").count() == 5
+
+
+def test_a_stopped_job_repeats_one_instalment_and_a_rehearsal_blocks_nothing(
+    spark, small_tables, tmp_path, monkeypatch
+):
+    limits, calls = CallLimits(batch_size=25, parallel_calls=2, calls_per_save=3), tmp_path / "calls"
+    run = partial(rewording.resume_rewrites, spark, small_tables, str(tmp_path / "out"))
+    waiting = run().where("origin = 'requested'").count()
+
+    def rewriter(requests):
+        with calls.open("a") as file:
+            file.write("." * len(requests))
+        return [(request["key"], "Real.") for request in requests]
+
+    def stop_before_the_second_save(log, rows, step=None, append=AppendLog.append):
+        if calls.exists() and len(calls.read_text()) > 150:
+            raise InterruptedError
+        append(log, rows, step)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(AppendLog, "append", stop_before_the_second_save)
+        run(rewriter, limits=limits)
+    assert len(calls.read_text()) == 300 < waiting
+
+    finished = run(rewriter, limits=limits)
+    assert len(calls.read_text()) == waiting + 150
+    assert finished.where("origin = 'requested' AND ai_explanation = 'Real.'").count() == waiting
+
+
+def test_a_payment_and_an_unpaid_invoice_with_one_id_get_their_own_answers(spark, cases, tmp_path):
+    rows = [("A", "X", "Matched", "Rule.", None), ("X", None, "Unmatched", "Rule.", None)]
+    twins, no_replies = spark.createDataFrame(rows, cases.schema), frame(spark, "rewrite_replies", [])
+    limits, expected = CallLimits(parallel_calls=1), ["LLM says: Matched", "LLM says: Unmatched"]
+    assert wordings(reword_cases(twins, StatusEcho(), limits)) == expected
+    resumed = resume_rewording(twins, no_replies, StatusEcho(), str(tmp_path), limits)
+    assert wordings(resumed) == expected
 
 
 def test_requests_are_written_with_exactly_four_members(spark, small_tables, tmp_path):
