@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from remitweave.operators.rewriting import DEFAULT_LIMITS, CallLimits
 from remitweave.plans.catalogue import jobs
 from remitweave.plans.reconciliation import reconcile_uploads
 from remitweave.rewriters import KEY_VARIABLE, NAME_SETTING, URL_SETTING, HostedModel
 from remitweave.rules import DEFAULT_RULES, STATUSES, Rules
 from remitweave.session import build_session
 from remitweave.sources.feeds import MissingColumnsError
-from remitweave.sources.folder import parse_folder
+from remitweave.sources.folder import Folder
 from remitweave.sources.sinks import write_table
 
 
@@ -28,8 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if bool(options.model_url) != bool(options.model):
         parser.error("--model-url and --model go together")
-    if options.id_digits < 1:
-        parser.error("--id-digits must be at least 1")
+    for name in ("id_digits", "batch_size", "parallel_calls", "call_timeout"):
+        if (value := getattr(options, name)) is not None and value < 1:
+            parser.error(f"--{name.replace('_', '-')} must be at least 1")
 
     model = {URL_SETTING: options.model_url, NAME_SETTING: options.model} if options.model else {}
     run = _run_table_job if options.job else _reconcile_files
@@ -42,12 +44,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _reconcile_files(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> DataFrame:
-    parsed = parse_folder(spark, options.input)
-    report = reconcile_uploads(parsed, options.output, rules, HostedModel.from_settings(spark))
+    folder, model = Folder(spark, options.input), HostedModel.from_settings(spark)
+    parsed, limits = folder.parse(options.date_format), _limits(options)
+    report = reconcile_uploads(parsed, options.output, rules, model, limits, folder.unclaimed())
+    write_table(folder.catalogue, f"{options.output}/quarantine/catalogue")
     counts = dict(report.groupBy("status").count().collect())
     for status in STATUSES:
         print(f"{status:<14}{counts.get(status, 0):>12}")
     print(f"{sum(counts.values())} records are in {options.output}/report")
+    set_aside = spark.read.parquet(f"{options.output}/quarantine/files").where("piece = 0")
+    for reason, count in sorted(set_aside.groupBy("reason").count().collect()):
+        print(f"{count} set aside as {reason}")
     print(f"Anything that was set aside is in {options.output}/quarantine")
     return report.drop("orphan_payment_id", "explanation")
 
@@ -55,12 +62,17 @@ def _reconcile_files(spark: SparkSession, options: argparse.Namespace, rules: Ru
 def _run_table_job(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> DataFrame:
     job, model = jobs()[options.job], HostedModel.from_settings(spark)
     offered = {"output_dir": options.output, "rules": rules, "rewriter": model}
+    offered["limits"] = _limits(options)
     taken = {name: offered[name] for name in inspect.signature(job).parameters if offered.get(name)}
     result = write_table(job(spark, options.input, **taken), f"{options.output}/result")
     print(f"{result.count()} rows are in {options.output}/result")
     return result
 
 
+def _limits(options: argparse.Namespace) -> CallLimits:
+    return CallLimits(options.batch_size, options.call_timeout, options.parallel_calls)
+
+
 def _parser() -> argparse.ArgumentParser:
     names = sorted(jobs())
     parser = argparse.ArgumentParser(
@@ -75,10 +87,23 @@ def _parser() -> argparse.ArgumentParser:
         default=DEFAULT_RULES.id_digits,
         help="digits in an invoice id or PO number (default: %(default)s)",
     )
+    parser.add_argument(
+        "--date-format",
+        action="append",
+        default=[],
+        metavar="PATTERN",
+        help="a further way in which the files write dates, such as dd.MM.yyyy; may be repeated",
+    )
     parser.add_argument("--show", type=int, metavar="N", help="also print N of the records")
     parser.add_argument("--master", help="Spark master, when not run through spark-submit")
     parser.add_argument("--model", help="language model that rewords the explanations")
     parser.add_argument(
         "--model-url", help=f"its chat-completions endpoint; the key is read from {KEY_VARIABLE}"
     )
+    for option, default, meaning in (
+        ("--batch-size", DEFAULT_LIMITS.batch_size, "the most cases in one call to the model"),
+        ("--parallel-calls", DEFAULT_LIMITS.parallel_calls, "the most calls to the model at once"),
+        ("--call-timeout", DEFAULT_LIMITS.timeout, "seconds after which a call has failed"),
+    ):
+        parser.add_argument(option, type=int, default=default, metavar="N", help=meaning)
     return parser

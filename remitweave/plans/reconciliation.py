@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from typing import TypeVar
@@ -13,7 +14,7 @@ from remitweave.functions.logic import holds
 from remitweave.ledger import Ledger
 from remitweave.operators.cases import CASE_COLUMNS
 from remitweave.operators.report import in_report_order, roll_up, with_record_key
-from remitweave.operators.rewriting import Rewriter, reword_cases
+from remitweave.operators.rewriting import DEFAULT_LIMITS, CallLimits, Rewriter, reword_cases
 from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.scaling.scratch import concurrently, new_folder, stage
 from remitweave.sources import sinks, uploads
@@ -75,21 +76,29 @@ def reconcile_uploads(
     output_dir: str,
     rules: Rules = DEFAULT_RULES,
     rewriter: Rewriter | None = None,
+    limits: CallLimits = DEFAULT_LIMITS,
+    unclaimed: DataFrame | None = None,
 ) -> DataFrame:
     """Reconcile the parsed files of each feed, write the JSON report and return it as written.
 
     Unreadable files and records go to `quarantine/files` first, so they cause no id conflict.
+    The `unclaimed` files, which fit no feed, go there too. Warns if no payment quotes an invoice
+    id, which mostly means that `rules.id_digits` is wrong.
     """
     spark, folder = parsed[INVOICES.name].sparkSession, f"{output_dir}/report"
     staged = concurrently(spark, *(partial(stage, parsed[feed.name]) for feed in LEDGER_FEEDS))
     ledger = Ledger.of(*map(uploads.as_feed, staged), rules)
     unreadable = reduce(DataFrame.union, map(uploads.unreadable, staged, LEDGER_FEEDS))
+    if unclaimed is not None:
+        unreadable = unreadable.unionByName(unclaimed)
     concurrently(
         spark,
         lambda: sinks.write_table(unreadable, f"{output_dir}/quarantine/files"),
         lambda: ledger.prepare(*LEDGER_FEEDS),
     )
-    with_quarantine(ledger, output_dir, lambda: publish_json(_records(ledger, rewriter), folder))
+    _warn_if_no_id_is_quoted(ledger)
+    records = partial(_records, ledger, rewriter, limits)
+    with_quarantine(ledger, output_dir, lambda: publish_json(records(), folder))
     return with_record_key(sinks.read_report(spark, folder))
 
 
@@ -134,8 +143,18 @@ def write_quarantine(ledger: Ledger, output_dir: str) -> list[DataFrame]:
     return concurrently(ledger.spark, partial(write, INVOICES), partial(write, PAYMENTS))
 
 
-def _records(ledger: Ledger, rewriter: Rewriter | None) -> DataFrame:
+def _warn_if_no_id_is_quoted(ledger: Ledger) -> None:
+    payments, digits = ledger.payments, ledger.rules.id_digits
+    if payments.where(F.isnotnull("quoted_invoice_id")).isEmpty() and not payments.isEmpty():
+        warnings.warn(
+            f"no payment reference holds an invoice id of {digits} digits; "
+            "if your ids have another length, set id_digits (--id-digits)",
+            stacklevel=3,
+        )
+
+
+def _records(ledger: Ledger, rewriter: Rewriter | None, limits: CallLimits) -> DataFrame:
     if rewriter is None:
         return ledger.records
-    reworded = reword_cases(ledger.cases, rewriter)
+    reworded = reword_cases(ledger.cases, rewriter, limits)
     return roll_up(reworded.withColumn("explanation", F.col("ai_explanation")))

@@ -11,6 +11,7 @@ the `raw` content are set exactly on the rows that cannot be loaded.
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -59,18 +60,21 @@ _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _LARGE_FILE_BYTES = 1 << 20
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of file"
 
 
-def parse_uploads(uploads: DataFrame, feed: Feed) -> DataFrame:
-    """Parse the uploads whose `kind` is this feed's name."""
+def parse_uploads(uploads: DataFrame, feed: Feed, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Parse the uploads whose `kind` is this feed's name.
+
+    Dates are written 2024-01-31 or 2024-01-31 10:00:00, or else in the first of `date_formats`,
+    which are Spark datetime patterns, that fits.
+    """
     files = uploads.where(F.col("kind") == feed.name)
     if feed is NOTES:
         return _parse_note_arrays(files)
     is_large = F.octet_length("body") > _LARGE_FILE_BYTES
     in_place = _split_csv_files(files.where(~is_large), feed)
     shared_out = spread_out(_split_csv_files(files.where(is_large), feed), "file_id", "record_no")
-    return type_csv_records(in_place.union(shared_out), feed)
+    return type_csv_records(in_place.union(shared_out), feed, date_formats)
 
 
 def loaded(parsed: DataFrame) -> DataFrame:
@@ -80,8 +84,9 @@ def loaded(parsed: DataFrame) -> DataFrame:
 
 def unreadable(parsed: DataFrame, feed: Feed) -> DataFrame:
     """The files and records that could not be read, with the reason and their raw content."""
+    piece = {"piece"}.intersection(parsed.columns)
     return where_computed(parsed, F.isnotnull("reason")).select(
-        "file_id", "record_no", F.lit(feed.name).alias("kind"), "reason", "raw"
+        "file_id", "record_no", F.lit(feed.name).alias("kind"), "reason", "raw", *piece
     )
 
 
@@ -100,7 +105,7 @@ def csv_layout(header: Column, feed: Feed) -> Column:
     return let(_csv_fields(header), layout)
 
 
-def type_csv_records(records: DataFrame, feed: Feed) -> DataFrame:
+def type_csv_records(records: DataFrame, feed: Feed, date_formats: Sequence[str] = ()) -> DataFrame:
     """Turn rows of `file_id`, `record_no`, `layout` and `raw` text into parsed records.
 
     Record 0 is the header, or stands for the whole file if that has no layout.
@@ -119,6 +124,9 @@ def type_csv_records(records: DataFrame, feed: Feed) -> DataFrame:
         names = [name for name in feed.values if feed.values[name] == kind]
         for name in names:
             values[name] = F.when(F.col(name).rlike(spelling), F.col(name).try_cast(kind))
+            if kind == MOMENT and date_formats:
+                others = (_moment_in_format(name, pattern) for pattern in date_formats)
+                values[name] = F.coalesce(values[name], *others)
         lost = (F.isnotnull(name) & values[name].isNull() for name in names)
         reason = reason.when(reduce(operator.or_, lost), fault)
     return _parsed(named.withColumn("reason", reason), values)
@@ -140,6 +148,12 @@ def _split_csv_files(files: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _moment_in_format(text: str, pattern: str) -> Column:
+    """The moment that a text spells, or null. `try_to_timestamp` would apply the session's zone."""
+    as_json = F.to_json(F.struct(F.col(text).alias("moment")))
+    return F.from_json(as_json, f"moment {MOMENT}", {"timestampNTZFormat": pattern})["moment"]
+
+
 def _csv_fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
         inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -152,14 +166,17 @@ def _csv_fields(record: Column) -> Column:
 
 def _notes_in(text: Column) -> Column:
     """The notes of a JSON array of objects; null if the text is anything else."""
+    end_mark = F.md5(text)
 
     def if_intact(values: Column) -> Column:
         notes, mark = F.get(values, 0), F.get(F.get(values, 1), 0)["text"]
-        return F.when((mark == _END_MARK) & F.forall(notes, F.isnotnull), notes)
+        intact = (F.size(values) == 2) & (mark == end_mark)
+        return F.when(intact & F.forall(notes, F.isnotnull), notes)
 
     # On its own, from_json takes a lone object for an array and ignores whatever follows the
-    # first value. Nesting the text in front of a known end mark makes both an error.
-    framed = F.concat(F.lit("["), text, F.lit(f',[{{"text":"{_END_MARK}"}}]]'))
+    # first value. Nesting the text in front of an end mark makes both an error. The mark is the
+    # text's own hash, which the text cannot contain.
+    framed = F.concat(F.lit("["), text, F.lit(',[{"text":"'), end_mark, F.lit('"}]]'))
     schema = "array<array<struct<source: string, text: string>>>"
     return let(F.from_json(framed, schema, _STRICT_JSON), if_intact)
 

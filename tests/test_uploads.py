@@ -9,13 +9,22 @@ from decimal import Decimal
 
 import pytest
 
+from remitweave.cli import main
 from remitweave.plans import ingestion
 from remitweave.plans.reconciliation import reconcile_folder
 from remitweave.sources.feeds import MOMENT, MONEY
-from remitweave.sources.folder import parse_folder
-from remitweave.sources.uploads import NULL_WORDS
+from remitweave.sources.folder import Folder, parse_folder
+from remitweave.sources.uploads import NULL_WORDS, parse_uploads
 from tests import awkward
-from tests.support import FEEDS, assert_same_rows, by_sql, collected, read_table, write_tables
+from tests.support import (
+    FEEDS,
+    assert_same_rows,
+    by_sql,
+    collected,
+    frame,
+    read_table,
+    write_tables,
+)
 
 HEADER = "payment_id,payment_date,payer_name,currency,amount,reference"
 PAYMENT_FILES = [
@@ -43,6 +52,8 @@ PAYMENT_FILES = [
     ),
 ]
 NOTE_FILES = [
+    '[{"text":"a"}],[{"text":"end of file"}]',
+    '[{"text":"a"}],[{"text":"end of file"}]]',
     "",
     "[]",
     " [\n]\n",
@@ -165,13 +176,70 @@ def test_files_on_disk_give_the_same_records_in_the_same_order(
     wide_spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     wide_spark.conf.set("spark.sql.files.openCostInBytes", "0")
     parsed = parse_folder(wide_spark, folder, whole_file_bytes)
+    loaded, rejects = expected_from(files)
     for kind, records in parsed.items():
-        outcomes = [
-            row["reason"] or {name: row[name] for name in FEEDS[kind].values}
-            for row in collected(records.sort("file_id", "record_no"))
-        ]
-        bodies = [file["body"] for file in files if file["kind"] == kind and file["body"]]
-        assert outcomes == [outcome for body in bodies for _, outcome in read_by_hand(kind, body)]
+        rows = collected(records)
+        columns = ("file_id", "record_no", *FEEDS[kind].values)
+        assert_same_rows([{c: r[c] for c in columns} for r in rows if not r["reason"]], loaded[kind])
+        faults = [{**row, "kind": kind} for row in rows if row["reason"]]
+        expected = [reject for reject in rejects if reject["kind"] == kind]
+        assert_same_rows([{name: row[name] for name in rejects[0]} for row in faults], expected)
+        for row in faults:
+            assert row["reason"] != "bad_file" or row["raw"] == files[row["file_id"] - 1]["body"]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**9, 0], ids=["whole", "split"])
+def test_every_file_is_loaded_or_set_aside_whatever_its_size(spark, tmp_path, whole_file_bytes):
+    contents = {
+        "bank.csv": "\ufeffwho,knows\r\n\r\n1,2".encode(),
+        "Payments-1.CSV": f'{HEADER}\nA,,"two\nlines",,,\n\nB,,,,,\n'.encode(),
+        "payments-2.csv": f"{HEADER}\nC,,,,,\nD,,Café,,,\n".encode("latin-1"),
+        "payments-3.csv": b"",
+        "payments-4.csv.gz": b"\x1f\x8b",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    folder = Folder(spark, str(tmp_path), whole_file_bytes)
+    listed = folder.catalogue.sort("file_id").collect()
+    assert [file.path.rpartition("/")[2] for file in listed] == list(contents)
+
+    parsed = folder.parse()["payments"].select("file_id", "record_no", "payment_id", "reason", "raw")
+    assert sorted(parsed.collect()) == [
+        (2, 1, "A", None, None),
+        (2, 2, "B", None, None),
+        (3, 0, None, "bad_file", contents["payments-2.csv"].decode(errors="replace")),
+        (4, 0, None, "bad_file", ""),
+    ]
+    assert sorted(folder.unclaimed().select("file_id", "reason", "raw").collect()) == [
+        (1, "unknown_file", contents["bank.csv"].decode()),
+        (5, "unknown_file", None),
+    ]
+
+
+def test_further_date_formats_apply_only_on_request(spark):
+    # The second moment does not exist in the session's time zone, which must not matter.
+    dates = ["31.01.2024", "2024-03-10T02:30:00", "2024-01-02", "31.02.2024", "31.01.2024 noon"]
+    body = "\n".join([HEADER, *(f"P,{date},,,," for date in dates)])
+    inbox = frame(spark, "inbox_files", [{"file_id": 1, "kind": "payments", "body": body}])
+
+    def read(*formats):
+        rows = parse_uploads(inbox, FEEDS["payments"], formats).sort("record_no").collect()
+        return [row.reason or row.payment_date for row in rows]
+
+    usual = [datetime(2024, 1, 2), "bad_date", "bad_date"]
+    assert read() == ["bad_date", "bad_date", *usual]
+    further = [datetime(2024, 1, 31), datetime(2024, 3, 10, 2, 30)]
+    assert read("dd.MM.yyyy", "yyyy-MM-dd'T'HH:mm:ss") == [*further, *usual]
+
+
+def test_the_command_line_tells_of_a_wrong_id_length_and_of_stray_files(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "payments.csv").write_text(f"{HEADER}\nP,31.01.2024,,,,INV-1001\n")
+    (tmp_path / "in" / "bank.csv").write_text("?")
+    with pytest.warns(UserWarning, match="--id-digits"):
+        main([str(tmp_path / "in"), str(tmp_path / "out"), "--date-format", "dd.MM.yyyy"])
+    printed = capsys.readouterr().out
+    assert "1 records are in" in printed and "1 set aside as unknown_file" in printed
 
 
 def test_json_lines_subfolders_and_foreign_encodings(spark, tmp_path):
