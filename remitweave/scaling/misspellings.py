@@ -1,12 +1,14 @@
 """Joining words to their misspellings without comparing every word with every other.
 
 Two words score above 0.8 only if they have a common subsequence longer than two fifths of their
-total length. Short words therefore meet on their subsequences of just that length, which misses
-nothing and brings few strangers together. A long word has too many subsequences, so a pair with a
-long word meets on a shared run of four letters, which nearly all such pairs have.
+total length. That limits how many letters of each can lie outside it, so its first letters are
+found near the beginning of both words. Words meet on every choice of those first letters, which
+misses no pair at any length. The more letters may be skipped, the fewer are chosen, so that the
+number of keys stays bounded.
 """
 
-from itertools import combinations
+import math
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,86 +16,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.functions.names import name_similarity
-from remitweave.functions.text import all_matches
 from remitweave.scaling.joins import spread_out, tiled_join
 from remitweave.scaling.scratch import concurrently, materialize
 
 THRESHOLD = 0.8
 
-_LONGEST_SHORT = 14
+_MOST_LETTERS = 10
+_MOST_CHOICES = 250
 
 
 def similar_words(tokens: DataFrame, words: DataFrame) -> DataFrame:
     """The distinct pairs of a `token` and a `word` whose name `similarity` is above 0.8."""
-    left, right = concurrently(
-        tokens.sparkSession,
-        lambda: materialize(spread_out(tokens.select("token").dropna().distinct())),
-        lambda: materialize(spread_out(words.select("word").dropna().distinct())),
+    sides = concurrently(
+        tokens.sparkSession, lambda: _keyed(tokens, "token"), lambda: _keyed(words, "word")
     )
     # Each letter outside the common subsequence takes one edit at most, which rules out most
     # wrong pairs before they reach Python.
     token_length, word_length = F.length("token"), F.length("word")
     edits = (token_length + word_length) / 5
     close = (F.abs(token_length - word_length) < edits) & (F.levenshtein("token", "word") < edits)
-    candidates = _short_pairs(left, right).union(_long_pairs(left, right).where(close))
+    candidates = tiled_join(*sides, ["key"]).select("token", "word").where(close)
     similarity = name_similarity(F.col("token"), F.col("word"))
     scored = materialize(candidates.distinct().withColumn("similarity", similarity))
     return scored.where(F.col("similarity") > THRESHOLD)
 
 
-def _short_pairs(tokens: DataFrame, words: DataFrame) -> DataFrame:
-    def keyed(rows: DataFrame, column: str) -> DataFrame:
-        def keys(texts: pa.Array) -> pa.Array:
-            return _subsequence_keys(texts.to_pylist(), is_token=column == "token")
+def _keyed(rows: DataFrame, column: str) -> DataFrame:
+    """Each distinct text of a column, once for each of its keys."""
 
-        key = F.explode(F.arrow_udf(keys, "array<bigint>")(column))
-        return rows.where(F.length(column) <= _LONGEST_SHORT).withColumn("key", key)
+    @F.arrow_udf("array<bigint>")
+    def keys(texts: pa.Array) -> pa.Array:
+        return _subsequence_keys(texts.to_pylist(), is_token=column == "token")
 
-    met = keyed(tokens, "token").join(keyed(words, "word").hint("merge"), "key")
-    return met.select("token", "word")
-
-
-def _long_pairs(tokens: DataFrame, words: DataFrame) -> DataFrame:
-    """The pairs that share a run of four letters, among those in which either side is long."""
-
-    def keyed(rows: DataFrame, column: str, other: str) -> DataFrame:
-        is_long = F.length(column) > _LONGEST_SHORT
-        can_match_a_long_one = F.length(column) * 3 > (_LONGEST_SHORT + 1) * 2
-        long_sides = F.when(is_long, F.lit([column, other])).otherwise(F.lit([other]))
-        runs = F.array_distinct(all_matches(column, "(?s)(?=(....)).", group=1))
-        return (
-            rows.where(can_match_a_long_one)
-            .withColumn("long_side", F.explode(long_sides))
-            .withColumn("run", F.explode(runs))
-        )
-
-    sides = keyed(tokens, "token", "word"), keyed(words, "word", "token")
-    return tiled_join(*sides, ["long_side", "run"]).select("token", "word")
+    texts = spread_out(rows.select(column).dropna().distinct())
+    return materialize(texts.withColumn("key", keys(column))).withColumn("key", F.explode("key"))
 
 
 def _subsequence_keys(texts: list[str], is_token: bool) -> pa.Array:
-    weights = {length: _hash_weights(length, is_token) for length in set(map(len, texts))}
-    letters = (np.fromiter(map(ord, text), np.int64) for text in texts)
-    return pa.array([weights[len(codes)] @ codes for codes in letters], pa.list_(pa.int64()))
-
-
-def _hash_weights(length: int, is_token: bool) -> np.ndarray:
-    """A matrix with one row per subsequence, whose product with a text's letters hashes them all.
-
-    The hash also depends on the token's length, so that a token and a word meet only on
-    subsequences as long as that very pair needs.
-    """
-    shape = (_LONGEST_SHORT + 1, _LONGEST_SHORT)
-    factors = np.random.RandomState(0).randint(2**63, size=shape, dtype=np.int64)
-    wanted = {
-        (length if is_token else other, needed)
-        for other in range(1, _LONGEST_SHORT + 1)
-        if (needed := (length + other) * 2 // 5 + 1) <= min(length, other)
+    """Per text, a hash of each choice of letters together with the pairs that it is meant for."""
+    factors = np.random.RandomState(0).randint(2**63, size=_MOST_LETTERS, dtype=np.int64)
+    keys = {}
+    for length, group in groupby(sorted(texts, key=len), key=len):
+        group = list(group)
+        letters = np.array([list(map(ord, text)) for text in group], np.int64)
+        hashes = [np.zeros((len(group), 0), np.int64)]
+        for token_length, common in _pairings(length, is_token):
+            size = _key_letters(token_length, common)
+            chosen = np.array(list(combinations(range(length - common + size), size)), np.int64)
+            hashed = np.full((len(group), len(chosen)), token_length << 32 | common)
+            for places, factor in zip(chosen.T, factors):
+                hashed += letters[:, places] * factor
+            hashes.append(hashed)
+        keys.update(zip(group, map(np.unique, np.hstack(hashes))))
+    return pa.array([keys[text] for text in texts], pa.list_(pa.int64()))
+
+
+def _pairings(length: int, is_token: bool) -> set[tuple[int, int]]:
+    """For the partners that a text can have: the token's length and the letters they must share."""
+    return {
+        (length if is_token else other, common)
+        for other in range(1, 2 * length)
+        if (common := (length + other) * 2 // 5 + 1) <= min(length, other)
     }
-    choices = [
-        (side, list(kept)) for side, size in wanted for kept in combinations(range(length), size)
-    ]
-    weights = np.zeros((len(choices), length), np.int64)
-    for row, (token_length, kept) in zip(weights, choices):
-        row[kept] = factors[token_length, : len(kept)]
-    return weights
+
+
+def _key_letters(token_length: int, common: int) -> int:
+    """How many of the shared letters go into a key. Both sides of a pair work out the same."""
+    longest_word = (5 * common - 1) // 2 - token_length
+    skips = max(token_length, longest_word) - common
+    sizes = range(min(common, _MOST_LETTERS) + 1)
+    return max(size for size in sizes if math.comb(skips + size, size) <= _MOST_CHOICES)
