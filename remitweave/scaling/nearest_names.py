@@ -1,8 +1,9 @@
 """For each payer, the few vendors of its group that are most like it, without listing all pairs.
 
-Groups are cut into tiles. Within a tile, a cheap upper bound on the similarity is worked out for
-all vendors at once, and they are measured from the highest bound down until none can compete.
-Nothing that could compete is left out.
+In a crowded group, a payer who has a vendor's very name meets only the names one letter away.
+The other payers meet their whole group, cut into tiles. Within a tile, a cheap upper bound on the
+similarity is worked out for all vendors at once, and they are measured from the highest bound down
+until none can compete. Nothing that could compete is left out.
 """
 
 from collections.abc import Sequence
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 
 from remitweave.functions.names import gestalt_ratio
 from remitweave.scaling.joins import cut_into_tiles, spread_out
+from remitweave.scaling.scratch import materialize
 
 _WORD_BITS = 64
 _FEW_VENDORS = 20
+_CROWD = 200
+_WHOLE_GROUP = 0
 _FOUND = "array<struct<payer: int, vendor: int, similarity: double>>"
 
 
@@ -28,6 +32,38 @@ def nearest_names(
     A vendor may be passed over only if it scores more than `margin` below one whose row
     `sets_the_bar`.
     """
+    keys, vendors = list(keys), materialize(vendors)
+    crowded = vendors.groupBy(keys).count().where(F.col("count") > _CROWD)
+    if crowded.isEmpty():
+        return _compare_in_tiles(payers, vendors, keys, margin)
+    sides = _split_crowds(payers, vendors, vendors.join(crowded, keys, "left_semi"), keys, margin)
+    return _compare_in_tiles(*sides, [*keys, "variant"], margin).drop("variant").distinct()
+
+
+def _split_crowds(
+    payers: DataFrame, vendors: DataFrame, crowd: DataFrame, keys: list[str], margin: float
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the finer key `variant`, on which all pairs that matter still meet."""
+    name, whole_group = F.col("name"), F.lit(_WHOLE_GROUP).cast("long")
+    places = F.sequence(F.lit(1), F.length(name) + 1)
+    variants = F.transform(places, lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1)))
+    crowd = crowd.withColumn("name", F.lower("vendor"))
+    namesakes = crowd.where("sets_the_bar").groupBy(*keys, "name").count()
+    # A namesake scores 1. A name two letters away scores at most n / (n + 1), for n letters.
+    settled = F.isnotnull("count") & (1 / (F.length(name) + 1) > margin)
+    asking = payers.withColumn("name", F.lower("payer_name"))
+    asking = asking.join(namesakes, [*keys, "name"], "left")
+    asked_under = F.explode(F.when(settled, variants).otherwise(F.array(whole_group)))
+    by_variant = crowd.select(*vendors.columns, F.explode(variants).alias("variant"))
+    return (
+        materialize(asking.select(*payers.columns, asked_under.alias("variant"))),
+        by_variant.unionByName(vendors.withColumn("variant", whole_group)),
+    )
+
+
+def _compare_in_tiles(
+    payers: DataFrame, vendors: DataFrame, keys: list[str], margin: float
+) -> DataFrame:
     payers, vendors, tile = cut_into_tiles(payers, vendors, keys)
 
     def gathered(rows: DataFrame, name: str) -> DataFrame:
