@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from remitweave.functions.keywords import says
+from remitweave.functions.keywords import has_keyword
 from remitweave.functions.numbers import printed, printed_amount
 from remitweave.functions.text import fill
 from remitweave.functions.verdicts import amount_gap, same_currency, unknown_payer
@@ -41,7 +41,7 @@ Facts = dict[str, Column]
 
 @cache
 def explanation(rules: Rules) -> Column:
-    """The rule-based explanation of a classified case that carries its signals. Never null."""
+    """The explanation of a classified case that has its signals and `folded_note`. Never null."""
     facts, status = _facts(), F.col("status")
     return (
         F.when(status == MATCHED, _settled(facts))
@@ -100,7 +100,7 @@ def _first_review_cause(facts: Facts, rules: Rules) -> Column:
     currencies = F.when(other_currency, fill(POLICY_CURRENCIES, facts)).otherwise("")
     policy = fill(POLICY, {**facts, "currencies": currencies})
     return (
-        F.when(says("note_text", rules.review_policy), policy)
+        F.when(has_keyword(F.col("folded_note"), rules.review_policy), policy)
         .when(F.col("is_late"), fill(LATE, facts))
         .when(F.isnotnull("invoice_amount") & other_currency, fill(OTHER_CURRENCY, facts))
         .when(unknown_payer(rules), fill(UNKNOWN_PAYER, facts))

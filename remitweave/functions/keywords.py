@@ -22,31 +22,32 @@ from remitweave.rules import UNMATCHED, Vocabulary, alternatives
 _ASCII_LOOKALIKES = {"İ": "i", "ı": "i", "ſ": "s"}
 
 
-def with_folded(text: Column | str, use: Callable[[Column], Column]) -> Column:
-    """Apply `use` to the case-folded text, which is computed once however often it is read."""
+def fold(text: Column | str) -> Column:
+    """The text in lower case. Keep it in a column of its own, since every keyword reads it."""
     for letter, plain in _ASCII_LOOKALIKES.items():
         text = F.replace(text, F.lit(letter), F.lit(plain))
-    return let(F.lower(text), use)
+    return F.lower(text)
+
+
+def with_folded(text: Column | str, use: Callable[[Column], Column]) -> Column:
+    """Apply `use` to the folded text within one expression, at the price of generated code."""
+    return let(fold(text), use)
 
 
 def has_keyword(folded: Column, pattern: str) -> Column:
-    """Whether any alternative of the pattern occurs in a text from `with_folded`."""
+    """Whether any alternative of the pattern occurs in a folded text; null for a null text."""
     return reduce(operator.or_, (_occurs(folded, keyword) for keyword in alternatives(pattern)))
 
 
-def says(text: Column | str, pattern: str) -> Column:
-    """Whether any alternative of the pattern occurs in the text; null for a null text."""
-    return with_folded(text, lambda folded: has_keyword(folded, pattern))
+def first_rule_hit(folded: Column, vocabulary: Vocabulary) -> Column:
+    """The status of the first rule whose keywords occur in a folded text; null if there is none."""
+    hits = [F.when(has_keyword(folded, rule.pattern), rule.status) for rule in vocabulary]
+    return F.coalesce(*hits, F.lit(None).cast("string"))
 
 
 def keyword_status(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The status of the first rule whose keywords occur in the text; null if there is none."""
-
-    def first_hit(folded: Column) -> Column:
-        hits = [F.when(has_keyword(folded, rule.pattern), rule.status) for rule in vocabulary]
-        return F.coalesce(*hits, F.lit(None).cast("string"))
-
-    return with_folded(text, first_hit)
+    """As `first_rule_hit`, for a text as it was written."""
+    return with_folded(text, lambda folded: first_rule_hit(folded, vocabulary))
 
 
 def text_verdict(text: Column | str, vocabulary: Vocabulary) -> Column:

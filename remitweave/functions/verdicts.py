@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from remitweave.functions.keywords import keyword_status
+from remitweave.functions.keywords import first_rule_hit
 from remitweave.functions.logic import holds
 from remitweave.functions.numbers import BALANCE
 from remitweave.rules import ACTIONS, MATCHED, NEEDS_REVIEW, PARTIAL_MATCH, UNMATCHED, Rules
@@ -73,8 +73,9 @@ def data_status(rules: Rules) -> Column:
 
 @cache
 def case_status(rules: Rules) -> Column:
-    """Unmatched if a side is missing, else what the text says, else what the figures say."""
-    decided = F.coalesce(keyword_status("evidence_text", rules.vocabulary), data_status(rules))
+    """Unmatched if a side is missing, else what `folded_evidence` says, else the figures."""
+    by_text = first_rule_hit(F.col("folded_evidence"), rules.vocabulary)
+    decided = F.coalesce(by_text, data_status(rules))
     return F.when(has_both_sides(), decided).otherwise(UNMATCHED)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitweave.operators import intake, linking
 from remitweave.operators.cases import CASE_COLUMNS, assess
-from remitweave.operators.notes import attach_notes, scope_notes
+from remitweave.operators.notes import NoteChoices, choose_notes, scope_notes
 from remitweave.operators.report import RECORD_COLUMNS, roll_up
 from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.scaling.scratch import concurrently, stage
@@ -80,16 +80,21 @@ class Ledger:
         """All notes, with their scope and target."""
         return self._prepared(NOTES)
 
+    @cached_property
+    def note_choices(self) -> NoteChoices:
+        """Which note applies to each accepted invoice, without the notes' texts."""
+        self.prepare(INVOICES, NOTES)
+        return choose_notes(self.invoices, self.notes)
+
     @cached_property
     def noted_invoices(self) -> DataFrame:
         """The accepted invoices, each with the one note that applies to it, if any."""
-        self.prepare(INVOICES, NOTES)
-        return stage(attach_notes(self.invoices, self.notes))
+        return self.note_choices.add_texts(self.note_choices.invoices, spread_by="invoice_id")
 
     @cached_property
     def links(self) -> DataFrame:
         """Each accepted payment beside its invoice, if any. Notes are not read for this."""
-        return linking.link_payments(self._routes, self.invoices)
+        return linking.link_payments(self.routes, self.invoices)
 
     @cached_property
     def linked(self) -> DataFrame:
@@ -104,7 +109,7 @@ class Ledger:
     @cached_property
     def unpaid(self) -> DataFrame:
         """The accepted invoices that have no payment."""
-        return linking.unpaid_invoices(self._routes, self.invoices)
+        return linking.unpaid_invoices(self.routes, self.invoices)
 
     @cached_property
     def cases(self) -> DataFrame:
@@ -114,8 +119,9 @@ class Ledger:
     @cached_property
     def linked_cases(self) -> DataFrame:
         """The cases that have both an invoice and a payment."""
-        links = linking.link_payments(*self._both_sides)
-        return assess(links.where("invoice_id IS NOT NULL"), self.rules)
+        routes, noted = self._both_sides
+        links = linking.link_payments(routes, noted.invoices).where("invoice_id IS NOT NULL")
+        return assess(linking.with_note_texts(links, routes, noted), self.rules)
 
     @cached_property
     def records(self) -> DataFrame:
@@ -123,16 +129,17 @@ class Ledger:
         return roll_up(self.cases)
 
     @cached_property
-    def _routes(self) -> linking.Routes:
+    def routes(self) -> linking.Routes:
+        """The accepted payments, each with the only invoice that it can be for."""
         self.prepare(INVOICES, PAYMENTS)
         return linking.route_payments(self.payments, self.invoices)
 
     @cached_property
-    def _both_sides(self) -> tuple[linking.Routes, DataFrame]:
+    def _both_sides(self) -> tuple[linking.Routes, NoteChoices]:
         """The routed payments and the noted invoices, worked out side by side."""
         self.prepare(INVOICES, PAYMENTS, NOTES)
-        concurrently(self.spark, lambda: self._routes, lambda: self.noted_invoices)
-        return self._routes, self.noted_invoices
+        concurrently(self.spark, lambda: self.routes, lambda: self.note_choices)
+        return self.routes, self.note_choices
 
     def _prepared(self, feed: Feed) -> DataFrame:
         if feed.name not in self._staged:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from remitweave.functions import verdicts
 from remitweave.functions.explanations import explanation
+from remitweave.functions.keywords import fold
 from remitweave.functions.numbers import round_to_hundredths
 from remitweave.functions.signals import match_signals, mean_signal
-from remitweave.rules import Rules
+from remitweave.rules import NEEDS_REVIEW, Rules
 from remitweave.scaling.joins import lookup
 
 CASE_KEY = ("invoice_id", "payment_id")
@@ -59,10 +60,6 @@ def pair_up(
     Where there is no such invoice, `invoice_id` and the invoice's other columns come out null.
     The payments for `busy_ids` are spread over all tasks, which assess them right after this join.
     """
-    if "note_text" in invoices.columns:
-        # A file stores a note that many invoices share only once, so its size is no bound for a
-        # broadcast.
-        invoices = invoices.hint("merge")
     pairs = lookup(
         payment_side(payments).withColumnRenamed("invoice_id", "wanted_id"),
         invoice_side(invoices).withColumn("wanted_id", F.col("invoice_id")),
@@ -88,7 +85,9 @@ def classify(cases: DataFrame, rules: Rules) -> DataFrame:
                 "is_late": verdicts.is_late(),
             }
         )
+        .withColumn("folded_evidence", F.when(verdicts.has_both_sides(), fold("evidence_text")))
         .withColumn("status", verdicts.case_status(rules))
+        .drop("folded_evidence")
         .withColumns(
             {
                 "remaining_balance": verdicts.remaining_balance(),
@@ -107,7 +106,9 @@ def score(cases: DataFrame, rules: Rules) -> DataFrame:
 
 def explain(cases: DataFrame, rules: Rules) -> DataFrame:
     """Add the `explanation` of each classified case."""
-    return cases.withColumn("explanation", explanation(rules))
+    folded_note = F.when(F.col("status") == NEEDS_REVIEW, fold("note_text"))
+    folded = cases.withColumn("folded_note", folded_note)
+    return folded.withColumn("explanation", explanation(rules)).drop("folded_note")
 
 
 def assess(cases: DataFrame, rules: Rules) -> DataFrame:

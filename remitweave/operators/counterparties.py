@@ -11,7 +11,7 @@ from remitweave.operators.linking import invoice_mentions
 from remitweave.operators.notes import LOOSE_SCOPE, in_scope, vendor_tokens
 from remitweave.rules import Rules
 from remitweave.scaling.components import connected_components
-from remitweave.scaling.joins import among, lookup, tiled_join
+from remitweave.scaling.joins import find_hot_keys, lookup, tiled_join
 from remitweave.scaling.misspellings import similar_words
 from remitweave.scaling.near_duplicates import similar_texts
 from remitweave.scaling.scratch import stage
@@ -44,7 +44,9 @@ def alias_groups(linked: DataFrame, tie_above: float = 0.8) -> DataFrame:
 def remittance_clusters(invoices: DataFrame, payments: DataFrame, rules: Rules) -> DataFrame:
     """Group the invoices that payments tie together by naming several at once."""
     mentions = invoice_mentions(payments.select("payment_id", "reference"), rules)
-    known = among(mentions.select("payment_id", "invoice_id"), invoices, "invoice_id")
+    mentions = stage(mentions.select("payment_id", "invoice_id"))
+    spread = {"spread_by": "payment_id", "hot_keys": find_hot_keys(mentions, "invoice_id")}
+    known = lookup(mentions, invoices.select("invoice_id"), "invoice_id", how="left_semi", **spread)
     # A payment's list is no longer than its reference. Tying all of it to one member connects
     # the same invoices as all pairs would.
     bundles = stage(

@@ -15,9 +15,9 @@ from remitweave.functions.identifiers import loose_invoice_id, quoted_po, suffix
 from remitweave.functions.keywords import keyword_status
 from remitweave.functions.names import vendor_token
 from remitweave.operators.cases import invoice_side, payment_side
-from remitweave.operators.notes import policy_notes
+from remitweave.operators.notes import BUSY_NOTE_ROWS, policy_notes
 from remitweave.rules import STATUSES, UNMATCHED, Rules
-from remitweave.scaling.joins import lookup, not_among, tiled_join
+from remitweave.scaling.joins import find_hot_keys, lookup, not_among, tiled_join
 from remitweave.scaling.scratch import concurrently, materialize, stage
 
 _PAYMENT_FIELDS = (
@@ -30,8 +30,13 @@ _PAYMENT_FIELDS = (
 )
 
 
-def payment_candidates(invoices: DataFrame, payments: DataFrame, rules: Rules) -> DataFrame:
-    """Per invoice, each payment that quotes its id combined with each that quotes its PO."""
+def payment_candidates(
+    invoices: DataFrame, payments: DataFrame, rules: Rules, repeats: bool = True
+) -> DataFrame:
+    """Per invoice, each payment that quotes its id combined with each that quotes its PO.
+
+    Without `repeats`, combinations that differ only in `po_payment_id` are formed once.
+    """
     naming = payment_side(payments).select(
         loose_invoice_id("reference", rules.id_digits).alias("invoice_id"),
         quoted_po("reference", rules.id_digits).alias("po_number"),
@@ -40,7 +45,7 @@ def payment_candidates(invoices: DataFrame, payments: DataFrame, rules: Rules) -
     terms = invoice_side(invoices).select(
         "invoice_id", "po_number", "due_date", "invoice_currency", "invoice_amount"
     )
-    combined = _by_id_and_by_po(terms, materialize(naming)).select(
+    combined = _by_id_and_by_po(terms, materialize(naming), repeats).select(
         *terms.columns,
         F.col("by_id.payment_id").alias("id_payment_id"),
         F.col("by_po.payment_id").alias("po_payment_id"),
@@ -51,21 +56,22 @@ def payment_candidates(invoices: DataFrame, payments: DataFrame, rules: Rules) -
 
 def note_candidates(invoices: DataFrame, notes: DataFrame, rules: Rules) -> DataFrame:
     """Per invoice, each note that names its id combined with each that names its PO."""
-    return _note_candidates(invoices, _naming_notes(notes, rules))
+    return _note_candidates(invoices, _naming_notes(notes, rules), repeats=True)
 
 
 def reconcile_exploratory(
-    invoices: DataFrame, payments: DataFrame, notes: DataFrame, rules: Rules
+    invoices: DataFrame, payments: DataFrame, notes: DataFrame, rules: Rules, repeats: bool = True
 ) -> DataFrame:
     """Classify each combination of an invoice's candidate payments and notes, then add orphans.
 
     Unlike in production, an unpaid invoice goes through the rules too, and a Matched row keeps
-    its gap as the balance.
+    its gap as the balance. Without `repeats` every distinct row still occurs, but combinations that
+    could only repeat one are never formed.
     """
     paying, noting = concurrently(
         invoices.sparkSession,
-        lambda: stage(payment_candidates(invoices, payments, rules)),
-        lambda: stage(_notes_or_vendor_policy(invoices, notes, rules)),
+        lambda: stage(payment_candidates(invoices, payments, rules, repeats)),
+        lambda: stage(_notes_or_vendor_policy(invoices, notes, rules, repeats)),
     )
     by_text = keyword_status(verdicts.evidence_text(), rules.exploratory_vocabulary)
     combinations = tiled_join(paying, noting, ["invoice_id"]).select(
@@ -123,8 +129,9 @@ def _naming_notes(notes: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _note_candidates(invoices: DataFrame, naming: DataFrame) -> DataFrame:
-    return _by_id_and_by_po(invoices.select("invoice_id", "po_number", "vendor"), naming).select(
+def _note_candidates(invoices: DataFrame, naming: DataFrame, repeats: bool) -> DataFrame:
+    keys = invoices.select("invoice_id", "po_number", "vendor")
+    return _by_id_and_by_po(keys, naming, repeats).select(
         "invoice_id",
         "vendor",
         F.col("by_id.seq").alias("id_note_seq"),
@@ -134,13 +141,17 @@ def _note_candidates(invoices: DataFrame, naming: DataFrame) -> DataFrame:
     )
 
 
-def _notes_or_vendor_policy(invoices: DataFrame, notes: DataFrame, rules: Rules) -> DataFrame:
+def _notes_or_vendor_policy(
+    invoices: DataFrame, notes: DataFrame, rules: Rules, repeats: bool
+) -> DataFrame:
     naming = _naming_notes(notes, rules)
     loose = naming.where(F.isnull("invoice_id") & F.isnull("po_number")).select("candidate.*")
     token = F.when(F.isnull("note_text"), vendor_token("vendor"))
-    candidates = _note_candidates(invoices, naming).withColumn("token", token)
+    candidates = _note_candidates(invoices, naming, repeats).withColumn("token", token)
     policies = policy_notes(invoices, loose)
-    return lookup(candidates, policies, "token", spread_by="invoice_id").select(
+    tokens = invoices.select(vendor_token("vendor").alias("token"))
+    busy = find_hot_keys(tokens, "token", BUSY_NOTE_ROWS)
+    return lookup(candidates, policies, "token", spread_by="invoice_id", hot_keys=busy).select(
         "invoice_id",
         "id_note_seq",
         "po_note_seq",
@@ -149,18 +160,39 @@ def _notes_or_vendor_policy(invoices: DataFrame, notes: DataFrame, rules: Rules)
     )
 
 
-def _by_id_and_by_po(invoices: DataFrame, naming: DataFrame) -> DataFrame:
+def _by_id_and_by_po(invoices: DataFrame, naming: DataFrame, repeats: bool) -> DataFrame:
     """Each invoice with every `candidate` that names its id, times every one that names its PO.
 
     A side without candidates counts as a single null. The id side is joined from the candidates,
     because Spark can split a hot key only on the preserved side of an outer join.
     """
     by_id = naming.selectExpr("invoice_id", "candidate AS by_id").dropna(subset="invoice_id")
-    with_id_side = lookup(by_id, invoices, "invoice_id", how="inner").unionByName(
-        not_among(invoices, by_id, "invoice_id"), allowMissingColumns=True
+    spread = {"spread_by": "by_id", "hot_keys": find_hot_keys(by_id, "invoice_id")}
+    with_id_side = materialize(
+        lookup(by_id, invoices, "invoice_id", how="inner", **spread).unionByName(
+            not_among(invoices, by_id, "invoice_id"), allowMissingColumns=True
+        )
     )
     by_po = naming.selectExpr("po_number", "candidate AS by_po")
-    return tiled_join(materialize(with_id_side), by_po, ["po_number"], keep_unmatched_left=True)
+    if repeats:
+        return tiled_join(with_id_side, by_po, ["po_number"], keep_unmatched_left=True)
+    return _with_distinct_fillings(with_id_side, by_po)
+
+
+def _with_distinct_fillings(with_id_side: DataFrame, by_po: DataFrame) -> DataFrame:
+    """Join each id side only to the distinct PO-side values for the fields that it lacks."""
+    fields = by_po.schema["by_po"].dataType.names
+    lacking = with_id_side.withColumn("gaps", F.array(*(F.isnull(f"by_id.{f}") for f in fields)))
+    patterns = lacking.groupBy("po_number").agg(F.collect_set("gaps").alias("gaps"))
+    filling = (F.when(F.col("gaps")[at], F.col("by_po")[f]).alias(f) for at, f in enumerate(fields))
+    fillings = (
+        lookup(by_po, patterns, "po_number", how="inner")
+        .withColumn("gaps", F.explode("gaps"))
+        .withColumn("by_po", F.struct(*filling))
+        .distinct()
+    )
+    keys = ["po_number", "gaps"]
+    return tiled_join(lacking, materialize(fillings), keys, keep_unmatched_left=True)
 
 
 def _either_side(field: str) -> Column:

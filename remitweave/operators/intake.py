@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.scaling.joins import among, lookup
@@ -57,6 +57,11 @@ def intake_schema(feed: Feed) -> str:
     return f"{feed.schema}, copies bigint, intake_state string"
 
 
+def intake_lookup(feed: Feed) -> Column:
+    """What all rows share that can affect each other: the id, or without one the whole content."""
+    return F.coalesce(feed.id_column, F.xxhash64(*feed.values).cast("string"))
+
+
 def intake_changes(stored: DataFrame, delivery: DataFrame, feed: Feed) -> DataFrame:
     """What a delivery changes in an intake table, ready to be merged into it by `seq`.
 

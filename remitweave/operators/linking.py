@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from remitweave.functions.identifiers import mentioned_invoice_ids, quoted_invoice_id, quoted_po
 from remitweave.functions.logic import holds
+from remitweave.functions.verdicts import case_key
 from remitweave.operators.cases import add_unpaid, assess, pair_up
+from remitweave.operators.notes import NoteChoices
 from remitweave.rules import Rules
 from remitweave.scaling.joins import among_any, find_hot_keys, lookup, not_among
 from remitweave.scaling.scratch import materialize
@@ -61,15 +63,18 @@ def route_payments(quoting: DataFrame, invoices: DataFrame) -> Routes:
     known_ids = invoices.selectExpr("invoice_id AS quoted_invoice_id", "invoice_id AS known_id")
     owners = po_owners(invoices).toDF("quoted_po", "po_owner", "po_invoice_count")
 
-    with_po = lookup(quoting.where(F.isnotnull("quoted_po")), owners, "quoted_po")
-    with_po = lookup(with_po, known_ids, "quoted_invoice_id", spread_by="seq")
+    quotes = quoting.select(F.explode(F.array("quoted_invoice_id", "quoted_po")).alias("quote"))
+    busy_quotes = find_hot_keys(quotes, "quote")
+    with_po = quoting.where(F.isnotnull("quoted_po"))
+    for table, key in ((owners, "quoted_po"), (known_ids, "quoted_invoice_id")):
+        with_po = lookup(with_po, table, key, spread_by="seq", hot_keys=busy_quotes)
     with_po = with_po.withColumn("invoice_id", F.coalesce("known_id", "po_owner"))
     routed = (
         quoting.where(F.isnull("quoted_po"))
         .withColumn("invoice_id", F.col("quoted_invoice_id"))
         .unionByName(materialize(with_po.drop("known_id", "po_owner")), allowMissingColumns=True)
     )
-    return Routes(routed, find_hot_keys(routed, "invoice_id"))
+    return Routes(routed, find_hot_keys(routed, "invoice_id") if busy_quotes else {})
 
 
 def link_payments(routes: Routes, invoices: DataFrame) -> DataFrame:
@@ -87,10 +92,15 @@ def unpaid_invoices(routes: Routes, invoices: DataFrame) -> DataFrame:
     return not_among(invoices, routes.payments, "invoice_id")
 
 
-def assemble_cases(routes: Routes, noted_invoices: DataFrame, rules: Rules) -> DataFrame:
+def assemble_cases(routes: Routes, noted: NoteChoices, rules: Rules) -> DataFrame:
     """Every payment and every unpaid invoice as a classified, scored and explained case."""
-    links, unpaid = link_payments(routes, noted_invoices), unpaid_invoices(routes, noted_invoices)
-    return assess(add_unpaid(links, unpaid), rules)
+    links, unpaid = link_payments(routes, noted.invoices), unpaid_invoices(routes, noted.invoices)
+    return assess(with_note_texts(add_unpaid(links, unpaid), routes, noted), rules)
+
+
+def with_note_texts(cases: DataFrame, routes: Routes, noted: NoteChoices) -> DataFrame:
+    """Add the text and source of each case's note."""
+    return noted.with_busy_invoices(routes.busy_ids).add_texts(cases, spread_by=case_key())
 
 
 def orphan_payments(links: DataFrame) -> DataFrame:
@@ -123,11 +133,13 @@ def invoice_mentions(payments: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def remittance_mentions(links: DataFrame, invoices: DataFrame, rules: Rules) -> DataFrame:
+def remittance_mentions(routes: Routes, invoices: DataFrame, rules: Rules) -> DataFrame:
     """Every invoice that a payment names, whether it exists, and whether it got the payment."""
-    mentions = invoice_mentions(links.withColumnRenamed("invoice_id", "linked_id"), rules)
+    links = link_payments(routes, invoices).withColumnRenamed("invoice_id", "linked_id")
+    mentions = invoice_mentions(links, rules)
     known = invoices.select("invoice_id", F.lit(True).alias("is_known"))
-    return lookup(mentions, known, "invoice_id").select(
+    spread = {"spread_by": "payment_id", "hot_keys": routes.busy_ids}
+    return lookup(mentions, known, "invoice_id", **spread).select(
         "payment_id",
         "invoice_id",
         "mention_no",

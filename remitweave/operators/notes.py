@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.functions.identifiers import quoted_invoice_id, quoted_po
 from remitweave.functions.names import vendor_token
 from remitweave.rules import Rules
-from remitweave.scaling.joins import among, lookup, not_among
-from remitweave.scaling.scratch import materialize
+from remitweave.scaling.joins import among, find_hot_keys, lookup, not_among
+from remitweave.scaling.scratch import concurrently, materialize, stage
 from remitweave.scaling.substrings import first_text_containing, texts_containing_any
 
 INVOICE_SCOPE = "invoice"
@@ -17,6 +21,9 @@ PO_SCOPE = "po"
 LOOSE_SCOPE = "loose"
 NOTE_COLUMNS = ("note_seq", "note_text", "note_source")
 
+# A note can be pages long, so far fewer rows than usual make its key a hot one.
+BUSY_NOTE_ROWS = 1000
+
 
 def scope_notes(notes: DataFrame, rules: Rules) -> DataFrame:
     """Add each note's `scope` and `target`: the invoice it names, else the PO, else nothing."""
@@ -58,40 +65,75 @@ def vendor_policy_notes(invoices: DataFrame, scoped_notes: DataFrame) -> DataFra
     ).select("vendor", "token", "policy_note.*")
 
 
-def attach_notes(invoices: DataFrame, scoped_notes: DataFrame) -> DataFrame:
-    """Give each accepted invoice at most one note, and say in `attached_by` how it was found.
+class NoteChoices(NamedTuple):
+    """Invoices with their `note_seq`, the notes, and the seqs that very many invoices share."""
+
+    invoices: DataFrame
+    notes: DataFrame
+    busy_seqs: dict[str, int]
+
+    def add_texts(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+        """Add `note_text` and `note_source` to rows that have a `note_seq`.
+
+        This is what copies a long text onto many rows, so it should follow all other joins.
+        """
+        # A file stores a repeated text only once, so its size is no bound for a broadcast.
+        texts = self.notes.select("seq", "text", "source").toDF(*NOTE_COLUMNS).hint("merge")
+        noted = lookup(rows, texts, "note_seq", spread_by=spread_by, hot_keys=self.busy_seqs)
+        return noted.select(*rows.columns, *NOTE_COLUMNS[1:])
+
+    def with_busy_invoices(self, busy_ids: dict[str, int]) -> NoteChoices:
+        """Also salt the notes of the invoices that have very many payments."""
+        if not busy_ids:
+            return self
+        busy = self.invoices.where(F.col("invoice_id").isin(*busy_ids)).dropna(subset="note_seq")
+        salts = Counter(self.busy_seqs)
+        for invoice_id, seq in busy.selectExpr("invoice_id", "string(note_seq)").collect():
+            salts[seq] += busy_ids[invoice_id]
+        return self._replace(busy_seqs=dict(salts))
+
+
+def choose_notes(
+    invoices: DataFrame,
+    scoped_notes: DataFrame,
+    policies: DataFrame | None = None,
+    store: Callable[[DataFrame], DataFrame] = stage,
+) -> NoteChoices:
+    """Give each accepted invoice at most one `note_seq`, and say in `attached_by` how it was found.
 
     The latest note that names the invoice comes first, then the latest that names its PO, then
-    its vendor's policy note. Each kind finds its invoices through their keys alone, so the full
-    invoice rows are shuffled only once.
+    its vendor's policy note. `policies` may give the `seq` of that for each `token`. Only numbers
+    pass through these joins, and a vendor or PO with very many invoices is salted.
     """
-    own_notes = _latest_notes(scoped_notes, INVOICE_SCOPE).toDF("invoice_id", "own_note")
-    po_notes = _latest_notes(scoped_notes, PO_SCOPE).toDF("key", "po_note")
-    policies = policy_notes(invoices, in_scope(scoped_notes, LOOSE_SCOPE)).toDF(
-        "key", "policy_note"
+    keys = invoices.select("invoice_id", "po_number", vendor_token("vendor").alias("token"))
+    shared = keys.select(F.explode(F.array("po_number", "token")).alias("key"))
+    loose = in_scope(scoped_notes, LOOSE_SCOPE)
+    policies, busy_keys = concurrently(
+        invoices.sparkSession,
+        lambda: policies or first_text_containing(vendor_tokens(invoices), loose),
+        lambda: find_hot_keys(shared, "key", BUSY_NOTE_ROWS),
     )
 
-    def per_invoice(notes: DataFrame, key: Column) -> DataFrame:
-        keys = invoices.select("invoice_id", key.alias("key"))
-        return lookup(keys, notes, "key", how="inner").drop("key")
+    def per_invoice(seqs: DataFrame, key: str, name: str) -> DataFrame:
+        table, spread = seqs.toDF(key, name), {"spread_by": "invoice_id", "hot_keys": busy_keys}
+        return lookup(keys, table, key, how="inner", **spread).select("invoice_id", name)
 
-    offered = (
-        invoices.join(own_notes, "invoice_id", "left")
-        .join(per_invoice(po_notes, F.col("po_number")), "invoice_id", "left")
-        .join(per_invoice(policies, vendor_token("vendor")), "invoice_id", "left")
-    )
-    chosen = F.coalesce("own_note", "po_note", "policy_note")
+    own = _latest_notes(scoped_notes, INVOICE_SCOPE).toDF("invoice_id", "own_seq")
+    by_po = per_invoice(_latest_notes(scoped_notes, PO_SCOPE), "po_number", "po_seq")
+    by_vendor = per_invoice(policies.select("token", "seq"), "token", "policy_seq")
+    offered = invoices
+    for offers in (own, by_po, by_vendor):
+        offered = offered.join(offers, "invoice_id", "left")
     attached_by = (
-        F.when(F.isnotnull("own_note"), INVOICE_SCOPE)
-        .when(F.isnotnull("po_note"), PO_SCOPE)
-        .when(F.isnotnull("policy_note"), "vendor")
+        F.when(F.isnotnull("own_seq"), INVOICE_SCOPE)
+        .when(F.isnotnull("po_seq"), PO_SCOPE)
+        .when(F.isnotnull("policy_seq"), "vendor")
         .otherwise("none")
     )
-    return offered.select(
-        *invoices.columns,
-        attached_by.alias("attached_by"),
-        *(chosen[name].alias(name) for name in NOTE_COLUMNS),
-    )
+    note_seq = F.coalesce("own_seq", "po_seq", "policy_seq").alias("note_seq")
+    chosen = store(offered.select(*invoices.columns, attached_by.alias("attached_by"), note_seq))
+    busy_seqs = find_hot_keys(chosen, "note_seq", BUSY_NOTE_ROWS) if busy_keys else {}
+    return NoteChoices(chosen, scoped_notes, busy_seqs)
 
 
 def unused_notes(
@@ -113,7 +155,7 @@ def unused_notes(
 
 
 def _latest_notes(scoped_notes: DataFrame, scope: str) -> DataFrame:
-    return in_scope(scoped_notes, scope).groupBy("target").agg(F.max_by(_note(), "seq"))
+    return in_scope(scoped_notes, scope).groupBy("target").agg(F.max("seq"))
 
 
 def _note() -> Column:

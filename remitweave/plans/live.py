@@ -30,8 +30,8 @@ def stream_payment_cases(
 ) -> DataFrame:
     """Classify each payment on arrival against the standing invoices and notes, into a log."""
     stream, store = PAYMENTS.read_stream(spark, data_dir), output_dir or new_folder(spark)
-    invoices = Ledger.read(spark, data_dir, rules).noted_invoices
-    return payments.payment_cases(stream, invoices, store, rules).catch_up()
+    noted = Ledger.read(spark, data_dir, rules).note_choices
+    return payments.payment_cases(stream, noted, store, rules).catch_up()
 
 
 def stream_daily_totals(

@@ -47,7 +47,7 @@ def remittance_mentions(
 ) -> DataFrame:
     """Every invoice that a reference names, which exposes payments that settle several."""
     ledger = Ledger.read(spark, data_dir, rules)
-    return linking.remittance_mentions(ledger.links, ledger.invoices, rules)
+    return linking.remittance_mentions(ledger.routes, ledger.invoices, rules)
 
 
 def orphan_best_invoice(
@@ -88,4 +88,4 @@ def invoice_notes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 def unused_notes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The notes that reach no invoice, so that lost warnings get seen."""
     ledger = Ledger.read(spark, data_dir, rules)
-    return notes.unused_notes(ledger.noted_invoices, ledger.invoices, ledger.notes)
+    return notes.unused_notes(ledger.note_choices.invoices, ledger.invoices, ledger.notes)

@@ -15,7 +15,7 @@ from remitweave.scaling.scratch import materialize
 TILE_ROWS = 500
 HOT_KEY_ROWS = 10_000
 
-_SAMPLE_RATE = 0.01
+_SAMPLED_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 100
 _SALTS_PER_TASK = 16
 _MOST_BROADCAST_KEYS = 50_000
@@ -26,7 +26,7 @@ def lookup(
     table: DataFrame,
     key: str,
     *,
-    spread_by: str | None = None,
+    spread_by: str | Column | None = None,
     hot_keys: Mapping[str, int] | None = None,
     how: str = "left",
 ) -> DataFrame:
@@ -45,24 +45,26 @@ def lookup(
     row_slot = table_slot = F.xxhash64(key)
     if hot_keys:
         salt_counts = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
-        salts = F.when(F.col(key).isin(*hot_keys), salt_counts[F.col(key)]).otherwise(1)
+        as_text = F.col(key).cast("string")
+        salts = F.when(as_text.isin(*hot_keys), salt_counts[as_text]).otherwise(1)
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         table_slot = F.xxhash64(key, "_salt")
         row_slot = F.xxhash64(key, F.pmod(F.hash(spread_by), salts))
-    if spread_by:
+    if spread_by is not None:
         row_slot = F.when(F.isnull(key), F.xxhash64(spread_by)).otherwise(row_slot)
     rows, table = rows.withColumn("_slot", row_slot), table.withColumn("_slot", table_slot)
     return rows.join(table, ["_slot", key], how).drop("_slot", "_salt")
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
-    """The most frequent keys with over `HOT_KEY_ROWS` rows, each with its number of salts.
+def find_hot_keys(rows: DataFrame, key: str, least_rows: int = HOT_KEY_ROWS) -> dict[str, int]:
+    """The most frequent keys with over `least_rows` rows, as text, each with its number of salts.
 
     They are judged from a sample and share a fixed number of salts by size. The result only
     steers `lookup`: a key that it misses is still joined in full.
     """
-    counts = rows.select(key).sample(_SAMPLE_RATE, seed=0).dropna().groupBy(key).count()
-    frequent = counts.where(F.col("count") > HOT_KEY_ROWS * _SAMPLE_RATE)
+    sample = rows.select(key).sample(_SAMPLED_PER_HOT_KEY / least_rows, seed=0).dropna()
+    counts = sample.groupBy(F.col(key).cast("string")).count()
+    frequent = counts.where(F.col("count") > _SAMPLED_PER_HOT_KEY)
     hot = dict(frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
     salts, hot_rows = _SALTS_PER_TASK * _shuffle_partitions(rows), sum(hot.values())
     return {value: math.ceil(salts * count / hot_rows) for value, count in hot.items()}

@@ -36,7 +36,7 @@ PIECE_BYTES = 32 << 20
 
 NO_FEED = "other"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def parse_folder(

@@ -4,14 +4,21 @@ Each attempt at a step writes a new folder, which counts only once a marker file
 that stops half way therefore leaves the table as it was, and a step that is offered again is
 skipped. With a stream's batch number as the step, every batch takes effect exactly once. Nothing
 is ever overwritten. A table has one writer at a time.
+
+Two things keep a small batch from paying for all history. A large step is also stored in hash
+buckets of each lookup key, and a read for a few keys opens only their buckets. And steps of
+similar size are compacted into one, so that a read has few folders and a row is seldom rewritten.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,19 +26,50 @@ from remitweave.sources.filesystem import count_names, create_marker, list_names
 
 DELETED = "deleted"
 
+# n rows go into about sqrt(n / 400) buckets, so both their number and their size grow slowly.
+_BUCKET_SCALE = 400
+_MOST_PROBES = 10_000
+
+# By the name of a lookup, a DataFrame whose only column holds the values that are wanted.
+Near = Mapping[str, DataFrame]
+
+
+class Run(NamedTuple):
+    """A folder that holds the steps from `first` to `last`."""
+
+    name: str
+    last: int
+    first: int
+    rows: int = 0
+    buckets: int = 1
+
 
 class AppendLog:
-    """A table that only grows."""
+    """A table that only grows.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._spark = spark
-        self._folder = folder
-        self._schema = StructType.fromDDL(schema)
+    Args:
+        lookups: by name, string expressions by which rows will be asked for. They must stay the
+            same for the life of the table.
+        compact_after: so many runs of similar size are compacted into one.
+        condense: what to keep of the rows that are compacted; by default all.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        lookups: Mapping[str, Column] | None = None,
+        compact_after: int = 8,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._spark, self._folder, self._schema = spark, folder, StructType.fromDDL(schema)
+        self._lookups, self._compact_after, self._condense = lookups or {}, compact_after, condense
         self._done: list[str] = []
 
     def steps(self, before: int | None = None) -> list[int]:
         """The steps that are complete, in order."""
-        return sorted(step for step in self._step_folders() if before is None or step < before)
+        return sorted({run.last for run in self._all_runs() if before is None or run.last < before})
 
     def next_step(self) -> int:
         """The number after the last complete step."""
@@ -40,37 +78,107 @@ class AppendLog:
     def append(self, rows: DataFrame, step: int | None = None) -> None:
         """Add the rows as the given step, or as the next one."""
         step = self.next_step() if step is None else step
-        if step not in self.steps():
-            typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
-            attempt = f"step-{step:09d}-{uuid.uuid4().hex}"
-            rows.select(*typed).write.parquet(f"{self._folder}/{attempt}")
-            create_marker(self._spark, f"{self._folder}/_done/{attempt}")
-            self._done = [*self._done, attempt]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the steps before the given one."""
-        return self.read_steps(self.steps(before))
+        if step in self.steps():
+            return
+        self._write(rows, step, step)
+        tail: list[Run] = []
+        for run in reversed(self.runs()):
+            if tail and run.rows > 2 * sum(later.rows for later in tail) + _BUCKET_SCALE:
+                break
+            tail.append(run)
+        if len(tail) >= self._compact_after:
+            self._write(self._condense(self.read_runs(tail)), tail[-1].first, tail[0].last)
+
+    def read(self, before: int | None = None, near: Near | None = None) -> DataFrame:
+        """The rows of all steps, or of those before the given one.
+
+        With `near`, rows that have none of the wanted values may be left out.
+        """
+        runs = self.runs(before)
+        return self.read_runs(runs, self.probes(runs, near))
 
     def read_steps(self, steps: Sequence[int]) -> DataFrame:
         """The rows of these steps."""
-        if not steps:
+        single = (run for run in self._all_runs() if run.first == run.last)
+        return self.read_runs([run for run in single if run.last in steps])
+
+    def runs(self, before: int | None = None) -> list[Run]:
+        """The fewest runs that hold every step before the given one, oldest first."""
+        chosen, limit = [], math.inf if before is None else before
+        for run in sorted(self._all_runs(), key=lambda run: (-run.last, run.first)):
+            if run.last < limit:
+                chosen.append(run)
+                limit = run.first
+        return chosen[::-1]
+
+    def probes(self, runs: Sequence[Run], near: Near | None) -> list[tuple[str, int]] | None:
+        """Each wanted value's lookup and hash; None if the runs are better read whole."""
+        if not near or all(run.buckets == 1 for run in runs):
+            return None
+        hashed = (
+            values.toDF("value").dropna().select(F.lit(name), F.xxhash64("value"))
+            for name, values in near.items()
+        )
+        probes = reduce(DataFrame.union, hashed).distinct().take(_MOST_PROBES + 1)
+        return probes if len(probes) <= _MOST_PROBES else None
+
+    def read_runs(self, runs: Sequence[Run], probes: Sequence[tuple] | None = None) -> DataFrame:
+        """The rows of these runs, or at least those in the buckets that the probes fall in."""
+        whole, parts = [], []
+        for run in runs:
+            wanted = {(name, hashed % run.buckets) for name, hashed in probes or ()}
+            if probes is None or len(wanted) >= run.buckets:
+                whole.append(f"{self._folder}/{run.name}")
+            else:
+                parts += self._read_buckets(run, wanted)
+        return reduce(DataFrame.union, parts, self._read(whole))
+
+    def _read_buckets(self, run: Run, wanted: set[tuple[str, int]]) -> list[DataFrame]:
+        """The wanted buckets of each lookup, without the rows that an earlier lookup gave."""
+        parts, given = [], F.lit(False)
+        for name, value in self._lookups.items():
+            if buckets := [bucket for lookup, bucket in wanted if lookup == name]:
+                index = f"{self._folder}/buckets/{run.name}/_lookup={name}"
+                filled = {f"_bucket={b}" for b in buckets} & set(list_names(self._spark, index))
+                parts.append(self._read([f"{index}/{bucket}" for bucket in filled]).where(~given))
+                given |= value.isNotNull() & _bucket_of(value, run.buckets).isin(buckets)
+        return parts
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        folders = self._step_folders()
-        return self._spark.read.schema(self._schema).parquet(*(folders[step] for step in steps))
-
-    def _step_folders(self) -> dict[int, str]:
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        name = f"{'step' if first == last else 'compacted'}-{last:09d}-{uuid.uuid4().hex}"
+        typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
+        rows.select(*typed).write.parquet(f"{self._folder}/{name}")
+        written = self._read([f"{self._folder}/{name}"])
+        count = written.count()
+        buckets = max(math.isqrt(count // _BUCKET_SCALE), 1) if self._lookups else 1
+        if buckets > 1:
+            values = F.map_from_arrays(F.lit(list(self._lookups)), F.array(*self._lookups.values()))
+            copies = written.select("*", F.explode(values).alias("_lookup", "_bucket"))
+            copies = copies.dropna(subset="_bucket")
+            copies = copies.withColumn("_bucket", _bucket_of(F.col("_bucket"), buckets))
+            writer = copies.hint("rebalance", "_lookup", "_bucket").write
+            writer.partitionBy("_lookup", "_bucket").parquet(f"{self._folder}/buckets/{name}")
+        marker = f"{name}-{first}-{count}-{buckets}"
+        create_marker(self._spark, f"{self._folder}/_done/{marker}")
+        self._done = [*self._done, marker]
+
+    def _all_runs(self) -> list[Run]:
         markers = f"{self._folder}/_done"
         if count_names(self._spark, markers) != len(self._done):
             self._done = list_names(self._spark, markers)
-        return {int(name.split("-")[1]): f"{self._folder}/{name}" for name in self._done}
+        fields = (marker.split("-") for marker in self._done)
+        return [Run("-".join(f[:3]), int(f[1]), *map(int, f[3:] or f[1:2])) for f in fields]
 
 
 class KeyedTable:
     """A table with one row per key, where a step writes only the rows that it changes.
 
-    Reading lays the changes over the latest snapshot. A new snapshot is taken every
-    `snapshot_every` steps, which keeps reads short. Folders older than it are not read again
-    and can be archived.
+    Reading lays the later runs over the first. All versions of a row must agree in the `lookups`.
     """
 
     def __init__(
@@ -79,13 +187,13 @@ class KeyedTable:
         folder: str,
         schema: str,
         key: Sequence[str],
-        snapshot_every: int = 20,
+        lookups: Mapping[str, Column] | None = None,
+        compact_after: int = 8,
     ):
         self._key = F.struct(*key).alias("_key")
-        self._snapshot_every = snapshot_every
-        self._snapshots = AppendLog(spark, f"{folder}/snapshots", schema)
+        versions = f"{schema}, {DELETED} boolean, step bigint"
         self._changes = AppendLog(
-            spark, f"{folder}/changes", f"{schema}, {DELETED} boolean, step bigint"
+            spark, f"{folder}/changes", versions, lookups, compact_after, self._newest
         )
 
     def steps(self, before: int | None = None) -> list[int]:
@@ -97,30 +205,37 @@ class KeyedTable:
         step = self._changes.next_step() if step is None else step
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         self._changes.append(rows.withColumns({DELETED: deleted, "step": F.lit(step)}), step)
-        if step - max(self._snapshots.steps(), default=0) >= self._snapshot_every:
-            self._snapshots.append(self.read(before=step + 1), step)
 
     def written_in(self, step: int) -> DataFrame:
         """The rows that one step inserted or replaced."""
         return _live(self._changes.read_steps([step]))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given step."""
-        steps, snapshots = self.steps(before), self._snapshots.steps(before)
-        if snapshots:
-            base = self._snapshots.read_steps(snapshots[-1:])
-            later = [step for step in steps if step > snapshots[-1]]
-        else:
-            base, later = _live(self._changes.read_steps(steps[:1])), steps[1:]
-        if not later:
+    def read(self, before: int | None = None, near: Near | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the given step. `near` as in `AppendLog`."""
+        runs = self._changes.runs(before)
+        probes = self._changes.probes(runs, near)
+        base = _live(self._changes.read_runs(runs[:1], probes))
+        if len(runs) < 2:
             return base
-        changes = self._changes.read_steps(later)
-        if len(later) > 1:
-            newest = F.max_by(F.struct(*changes.columns), "step").alias("row")
-            changes = changes.groupBy(self._key).agg(newest).select("row.*")
+        changes = self._changes.read_runs(runs[1:], probes)
+        if len(runs) > 2:
+            changes = self._newest(changes)
         untouched = base.select("*", self._key).join(changes.select(self._key), "_key", "left_anti")
         return untouched.drop("_key").unionByName(_live(changes))
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*versions.columns), "step").alias("row")
+        return versions.groupBy(self._key).agg(newest).select("row.*")
+
+
+def by_columns(*names: str) -> dict[str, Column]:
+    """Lookups that are plain columns."""
+    return {name: F.col(name) for name in names}
+
+
+def _bucket_of(value: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(buckets))
+
 
 def _live(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col(DELETED)).drop(DELETED, "step")

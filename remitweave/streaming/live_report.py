@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitweave.functions.names import vendor_token
 from remitweave.operators import linking
-from remitweave.operators.intake import ACCEPTED, intake_changes, intake_schema
+from remitweave.operators.intake import ACCEPTED, intake_changes, intake_lookup, intake_schema
 from remitweave.operators.notes import (
     LOOSE_SCOPE,
-    attach_notes,
+    NoteChoices,
+    choose_notes,
     in_scope,
     scope_notes,
     vendor_tokens,
 )
 from remitweave.operators.report import RECORD_COLUMNS, RECORD_KEY, compare_reports, roll_up
 from remitweave.rules import DEFAULT_RULES, Rules
-from remitweave.scaling.joins import among, among_any, lookup
+from remitweave.scaling.joins import among, among_any, lookup, not_among
 from remitweave.scaling.scratch import Workspace, concurrently
 from remitweave.scaling.substrings import first_text_containing
 from remitweave.sources.feeds import INVOICES, LEDGER_FEEDS, NOTES, PAYMENTS
 from remitweave.sources.sinks import REPORT_SCHEMA
-from remitweave.sources.stored import DELETED, KeyedTable
+from remitweave.sources.stored import DELETED, KeyedTable, by_columns
 from remitweave.streaming.job import StreamJob
 
 
@@ -36,16 +38,32 @@ class LiveReport:
     """
 
     def __init__(self, spark: SparkSession, store: str, rules: Rules = DEFAULT_RULES):
-        def feed_table(name: str, schema: str) -> KeyedTable:
-            return KeyedTable(spark, f"{store}/{name}", schema, ["seq"])
+        def table(name: str, schema: str, key: Sequence[str], **lookups: Column) -> KeyedTable:
+            return KeyedTable(spark, f"{store}/{name}", schema, key, lookups)
 
-        quoting = f"{intake_schema(PAYMENTS)}, quoted_invoice_id string, quoted_po string"
-        records = f"{REPORT_SCHEMA}, orphan_payment_id string"
         self._spark, self._rules, self._work = spark, rules, Workspace(spark)
-        self._invoices = feed_table("invoices", intake_schema(INVOICES))
-        self._payments = feed_table("payments", quoting)
-        self._notes = feed_table("notes", f"{NOTES.schema}, scope string, target string")
-        self._report = KeyedTable(spark, f"{store}/report", records, RECORD_KEY)
+        self._invoices = table(
+            "invoices",
+            intake_schema(INVOICES),
+            ["seq"],
+            invoice_id=intake_lookup(INVOICES),
+            po_number=F.col("po_number"),
+            token=vendor_token("vendor"),
+        )
+        self._payments = table(
+            "payments",
+            f"{intake_schema(PAYMENTS)}, quoted_invoice_id string, quoted_po string",
+            ["seq"],
+            payment_id=intake_lookup(PAYMENTS),
+            **by_columns("quoted_invoice_id", "quoted_po"),
+        )
+        notes = f"{NOTES.schema}, scope string, target string"
+        self._notes = table("notes", notes, ["seq"], target=F.col("target"))
+        # Every vendor token seen so far, with its policy note if it has one.
+        policies = f"token string, {notes}"
+        self._policies = table("policies", policies, ["token"], token=F.col("token"))
+        records = f"{REPORT_SCHEMA}, orphan_payment_id string"
+        self._report = table("report", records, RECORD_KEY, **by_columns(*RECORD_KEY))
 
     def merge(
         self, delivery: int, invoices: DataFrame, payments: DataFrame, notes: DataFrame
@@ -62,6 +80,7 @@ class LiveReport:
             partial(self._merge_payments, delivery, PAYMENTS.conform(payments)),
             partial(self._notes.merge, scope_notes(NOTES.conform(notes), self._rules), delivery),
         )
+        self._merge_policies(delivery)
         self._report.merge(self._revisions(delivery) if merged else self._all_records(), delivery)
 
     def records(self, before: int | None = None) -> DataFrame:
@@ -82,19 +101,40 @@ class LiveReport:
         }
 
     def _merge_invoices(self, delivery: int, rows: DataFrame) -> None:
-        changes = intake_changes(self._invoices.read(before=delivery), rows, INVOICES)
-        self._invoices.merge(changes, delivery)
+        stored = self._invoices.read(delivery, {"invoice_id": rows.select(intake_lookup(INVOICES))})
+        self._invoices.merge(intake_changes(stored, rows, INVOICES), delivery)
 
     def _merge_payments(self, delivery: int, rows: DataFrame) -> None:
-        changes = intake_changes(self._payments.read(before=delivery), rows, PAYMENTS)
+        stored = self._payments.read(delivery, {"payment_id": rows.select(intake_lookup(PAYMENTS))})
+        changes = intake_changes(stored, rows, PAYMENTS)
         self._payments.merge(linking.with_quoted_ids(changes, self._rules), delivery)
 
+    def _merge_policies(self, delivery: int) -> None:
+        """Search all loose notes only for new vendor tokens, and new notes for the known ones."""
+        is_first = not self._policies.steps(before=delivery)
+        invoices = self._invoices.read() if is_first else self._invoices.written_in(delivery)
+        tokens = vendor_tokens(invoices).dropna().distinct()
+        known = self._policies.read(delivery, {"token": tokens})
+        new_tokens = self._work.stage("tokens", not_among(tokens, known, "token"))
+
+        changes = known.limit(0)
+        if not new_tokens.isEmpty():
+            found = _earliest_notes(new_tokens, in_scope(self._notes.read(), LOOSE_SCOPE))
+            changes = new_tokens.join(found, "token", "left")
+        new_notes = in_scope(self._notes.written_in(delivery), LOOSE_SCOPE)
+        if not is_first and not new_notes.isEmpty():
+            known = self._policies.read(before=delivery).selectExpr("token", "seq AS stored_seq")
+            found = _earliest_notes(known.select("token"), new_notes).join(known, "token")
+            earlier = found.where("stored_seq IS NULL OR seq <= stored_seq").drop("stored_seq")
+            changes = changes.unionByName(earlier)
+        self._policies.merge(changes, delivery)
+
     def _all_records(self) -> DataFrame:
         invoices, payments = _accepted(self._invoices.read()), _accepted(self._payments.read())
         routes, noted = concurrently(
             self._spark,
             lambda: linking.route_payments(payments, invoices),
-            lambda: self._work.stage("noted", attach_notes(invoices, self._notes.read())),
+            lambda: self._choose_notes(invoices, self._notes.read(), self._policies.read()),
         )
         return roll_up(linking.assemble_cases(routes, noted, self._rules))
 
@@ -103,9 +143,10 @@ class LiveReport:
         moved = self._work.stage("moved", self._moved_payments(delivery))
         affected = self._work.stage("affected", self._affected_invoices(delivery, moved))
 
-        stored, new_invoices = self.records(before=delivery), self._invoices.written_in(delivery)
+        new_invoices = self._invoices.written_in(delivery)
         invoice_ids = affected.select("invoice_id").union(new_invoices.select("invoice_id"))
         orphan_ids = moved.selectExpr("payment_id AS orphan_payment_id")
+        stored = self._report.read(delivery, dict(zip(RECORD_KEY, (invoice_ids, orphan_ids))))
         stale = among(stored, invoice_ids, "invoice_id").unionByName(
             among(stored, orphan_ids, "orphan_payment_id")
         )
@@ -116,21 +157,20 @@ class LiveReport:
     def _moved_payments(self, delivery: int) -> DataFrame:
         """The payments that may come, go or change invoice: new ones, or quoting a new invoice."""
         quotes = _quotes_of(self._invoices.written_in(delivery))
-        quoting_new = among_any(self._payments.read(), quotes, spread_by="seq")
+        quoting_new = among_any(self._payments.read(near=quotes), quotes, spread_by="seq")
         moved = self._payments.written_in(delivery).unionByName(quoting_new)
         return moved.select("payment_id", "quoted_invoice_id", "quoted_po")
 
     def _affected_invoices(self, delivery: int, moved: DataFrame) -> DataFrame:
         """The accepted invoices that are new, that a moved payment quotes or a new note fits."""
-        invoices, new_notes = _accepted(self._invoices.read()), self._notes.written_in(delivery)
         new_ids = self._invoices.written_in(delivery).select("invoice_id")
-        targets, loose = new_notes.select("target"), in_scope(new_notes, LOOSE_SCOPE)
+        targets = self._notes.written_in(delivery).select("target")
         wanted = {
             "invoice_id": moved.select("quoted_invoice_id").union(targets).union(new_ids),
             "po_number": moved.select("quoted_po").union(targets),
+            "token": self._policies.written_in(delivery).dropna(subset="seq").select("token"),
         }
-        if not loose.isEmpty():
-            wanted["token"] = first_text_containing(vendor_tokens(invoices), loose).select("token")
+        invoices = _accepted(self._invoices.read(near=wanted))
         with_token = invoices.withColumn("token", vendor_token("vendor"))
         return among_any(with_token, wanted, spread_by="seq").drop("token")
 
@@ -144,9 +184,11 @@ class LiveReport:
     def _routes_to(self, affected: DataFrame, moved: DataFrame) -> linking.Routes:
         """All payments for the affected invoices, and the moved payments that are orphans."""
         wanted = {"payment_id": moved.select("payment_id"), **_quotes_of(affected)}
-        nearby = among_any(_accepted(self._payments.read()), wanted, spread_by="seq")
+        nearby = among_any(_accepted(self._payments.read(near=wanted)), wanted, spread_by="seq")
         nearby = self._work.stage("payments", nearby)
-        numbers = _accepted(self._invoices.read()).select("seq", "invoice_id", "po_number")
+        ids, po_numbers = nearby.select("quoted_invoice_id"), nearby.select("quoted_po")
+        invoices = self._invoices.read(near={"invoice_id": ids, "po_number": po_numbers})
+        numbers = _accepted(invoices).select("seq", "invoice_id", "po_number")
         quoted = self._work.stage("quoted", linking.quoted_invoices(nearby, numbers))
         routed, busy_ids = linking.route_payments(nearby, quoted)
         # A payment can quote the PO of an affected invoice and still be for another one.
@@ -156,11 +198,19 @@ class LiveReport:
         )
         return linking.Routes(own, busy_ids)
 
-    def _noted(self, affected: DataFrame) -> DataFrame:
-        notes = self._notes.read()
+    def _noted(self, affected: DataFrame) -> NoteChoices:
         targets = affected.select(F.explode(F.array("invoice_id", "po_number")).alias("target"))
-        relevant = among(notes, targets, "target").unionByName(in_scope(notes, LOOSE_SCOPE))
-        return self._work.stage("noted", attach_notes(affected, relevant))
+        tokens = affected.select(vendor_token("vendor").alias("token"))
+        policies = among(self._policies.read(near={"token": tokens}), tokens, "token")
+        policies = self._work.stage("policies", policies.dropna(subset="seq"))
+        targeted = among(self._notes.read(near={"target": targets}), targets, "target")
+        notes = targeted.unionByName(policies.drop("token").dropDuplicates(["seq"]))
+        return self._choose_notes(affected, notes, policies)
+
+    def _choose_notes(
+        self, invoices: DataFrame, notes: DataFrame, policies: DataFrame
+    ) -> NoteChoices:
+        return choose_notes(invoices, notes, policies, partial(self._work.stage, "noted"))
 
 
 def follow_feeds(
@@ -189,6 +239,10 @@ def _accepted(intake: DataFrame) -> DataFrame:
     return intake.where(F.col("intake_state") == ACCEPTED).drop("intake_state")
 
 
+def _earliest_notes(tokens: DataFrame, loose_notes: DataFrame) -> DataFrame:
+    return first_text_containing(tokens, loose_notes).join(loose_notes, "seq")
+
+
 def _quotes_of(invoices: DataFrame) -> dict[str, DataFrame]:
     """What a payment would quote to name one of these invoices, by the column that holds it."""
     return {

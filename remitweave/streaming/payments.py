@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from remitweave.functions.numbers import total
 from remitweave.operators import linking
 from remitweave.operators.cases import classify, score
-from remitweave.operators.intake import MISSING_ID, intake_changes, intake_schema
+from remitweave.operators.intake import MISSING_ID, intake_changes, intake_lookup, intake_schema
+from remitweave.operators.notes import BUSY_NOTE_ROWS, NoteChoices
 from remitweave.rules import DEFAULT_RULES, Rules
-from remitweave.scaling.joins import among, tiled_join
+from remitweave.scaling.joins import among, find_hot_keys, tiled_join
 from remitweave.scaling.scratch import Workspace
 from remitweave.sources.feeds import PAYMENTS
-from remitweave.sources.stored import AppendLog, KeyedTable
+from remitweave.sources.stored import AppendLog, KeyedTable, by_columns
 from remitweave.streaming.job import StreamJob, first_arrivals
 
 CASE_LOG = """payment_id string, payment_date timestamp_ntz, payment_amount decimal(18,2),
@@ -37,20 +38,22 @@ _SMALL_BATCH = 0.1
 
 def payment_intake(payments: DataFrame, store: str) -> StreamJob:
     """Keep one row per distinct payment, marked as accepted or as having a bad id."""
-    table = KeyedTable(payments.sparkSession, f"{store}/payments", intake_schema(PAYMENTS), ["seq"])
+    schema, lookups = intake_schema(PAYMENTS), {"payment_id": intake_lookup(PAYMENTS)}
+    table = KeyedTable(payments.sparkSession, f"{store}/payments", schema, ["seq"], lookups)
 
     def upsert(batch: DataFrame, step: int) -> None:
-        table.merge(intake_changes(table.read(before=step), batch, PAYMENTS), step)
+        stored = table.read(before=step, near={"payment_id": batch.select(intake_lookup(PAYMENTS))})
+        table.merge(intake_changes(stored, batch, PAYMENTS), step)
 
     return StreamJob(PAYMENTS.conform(payments), store, upsert, table.read)
 
 
 def payment_cases(
-    payments: DataFrame, noted_invoices: DataFrame, store: str, rules: Rules = DEFAULT_RULES
+    payments: DataFrame, noted: NoteChoices, store: str, rules: Rules = DEFAULT_RULES
 ) -> StreamJob:
     """Classify each distinct payment once and log it; one without an id goes to quarantine."""
-    spark, link = payments.sparkSession, _linker(noted_invoices, rules)
-    log = AppendLog(spark, f"{store}/cases", CASE_LOG)
+    spark, link = payments.sparkSession, _linker(noted.invoices, rules)
+    log, work = AppendLog(spark, f"{store}/cases", CASE_LOG), Workspace(spark)
     quarantine = AppendLog(
         spark, f"{store}/quarantine", f"{PAYMENTS.content_schema}, reason string"
     )
@@ -58,7 +61,10 @@ def payment_cases(
     def append(batch: DataFrame, step: int) -> None:
         lacks_id = F.isnull("payment_id")
         quarantine.append(batch.where(lacks_id).withColumn("reason", F.lit(MISSING_ID)), step)
-        log.append(score(classify(link(batch.where(~lacks_id)), rules), rules), step)
+        links = work.stage("links", link(batch.where(~lacks_id)))
+        needed = among(noted.notes, links.selectExpr("note_seq AS seq"), "seq")
+        texts = NoteChoices(links, needed, find_hot_keys(links, "note_seq", BUSY_NOTE_ROWS))
+        log.append(score(classify(texts.add_texts(links, "payment_id"), rules), rules), step)
 
     return StreamJob(first_arrivals(payments, PAYMENTS.values), store, append, log.read)
 
@@ -108,16 +114,18 @@ def duplicate_alerts(
     first and last date there. A new one is compared only within its own and the adjacent
     periods, so the work stays in proportion to the alerts, however long an invoice's history.
     """
-    sightings = AppendLog(payments.sparkSession, f"{store}/sightings", _SIGHTINGS)
-    alerts = AppendLog(payments.sparkSession, f"{store}/alerts", ALERTS)
+    spark, lookups = payments.sparkSession, by_columns("invoice_id")
+    sightings = AppendLog(spark, f"{store}/sightings", _SIGHTINGS, lookups)
+    alerts = AppendLog(spark, f"{store}/alerts", ALERTS, lookups)
     link = _linker(invoices, rules)
 
     def append(batch: DataFrame, step: int) -> None:
         sightings.append(_sightings(link(batch), within_days), step)
         new = sightings.read_steps([step])
-        known = among(sightings.read(before=step), new, "invoice_id").unionByName(new)
+        near = {"invoice_id": new.select("invoice_id")}
+        known = among(sightings.read(step, near), new, "invoice_id").unionByName(new)
         pairs = _close_pairs(new, known, within_days)
-        alerts.append(pairs.join(alerts.read(before=step), pairs.columns, "left_anti"), step)
+        alerts.append(pairs.join(alerts.read(step, near), pairs.columns, "left_anti"), step)
 
     complete = payments.dropna(subset=["payment_id", "payment_date", "currency", "amount"])
     return StreamJob(complete, store, append, alerts.read)

@@ -11,7 +11,7 @@ from remitweave.operators.cases import CASE_KEY
 from remitweave.scaling.joins import among
 from remitweave.scaling.scratch import concurrently
 from remitweave.sources.feeds import REVIEW_EVENTS
-from remitweave.sources.stored import DELETED, AppendLog, KeyedTable
+from remitweave.sources.stored import DELETED, AppendLog, KeyedTable, by_columns
 from remitweave.streaming.job import StreamJob, first_arrivals
 
 REVIEWED_CASES = """invoice_id string, payment_id string, status string, current_state string,
@@ -66,12 +66,14 @@ class ReviewDesk:
 def review_states(events: DataFrame, store: str) -> StreamJob:
     """Keep the current state of every case that has a valid event, in whatever order they come."""
     quarantine = AppendLog(events.sparkSession, f"{store}/quarantine", _QUARANTINE)
-    table = KeyedTable(events.sparkSession, f"{store}/states", CASE_STATES, ["case_key"])
+    lookups = by_columns("case_key")
+    table = KeyedTable(events.sparkSession, f"{store}/states", CASE_STATES, ["case_key"], lookups)
 
     def upsert(batch: DataFrame, step: int) -> None:
         quarantine.append(reviews.invalid_events(batch), step)
         news = reviews.case_states(reviews.valid_events(batch))
-        before = among(table.read(before=step), batch, "case_key")
+        stored = table.read(before=step, near={"case_key": batch.select("case_key")})
+        before = among(stored, batch, "case_key")
         table.merge(reviews.combine_states(news.unionByName(before)), step)
 
     def result() -> DataFrame:

@@ -125,7 +125,8 @@ def test_resuming_asks_for_each_missing_case_until_it_is_answered(spark, cases,
 def test_a_stopped_job_repeats_one_instalment_and_a_rehearsal_blocks_nothing(
     spark, small_tables, tmp_path, monkeypatch
 ):
-    limits, calls = CallLimits(batch_size=25, parallel_calls=2, calls_per_save=3), tmp_path / "calls"
+    limits = CallLimits(batch_size=25, parallel_calls=2, calls_per_save=3)
+    calls = tmp_path / "calls"
     run = partial(rewording.resume_rewrites, spark, small_tables, str(tmp_path / "out"))
     waiting = run().where("origin = 'requested'").count()
 
@@ -151,7 +152,8 @@ def test_a_stopped_job_repeats_one_instalment_and_a_rehearsal_blocks_nothing(
 
 def test_a_payment_and_an_unpaid_invoice_with_one_id_get_their_own_answers(spark, cases, tmp_path):
     rows = [("A", "X", "Matched", "Rule.", None), ("X", None, "Unmatched", "Rule.", None)]
-    twins, no_replies = spark.createDataFrame(rows, cases.schema), frame(spark, "rewrite_replies", [])
+    twins = spark.createDataFrame(rows, cases.schema)
+    no_replies = frame(spark, "rewrite_replies", [])
     limits, expected = CallLimits(parallel_calls=1), ["LLM says: Matched", "LLM says: Unmatched"]
     assert wordings(reword_cases(twins, StatusEcho(), limits)) == expected
     resumed = resume_rewording(twins, no_replies, StatusEcho(), str(tmp_path), limits)

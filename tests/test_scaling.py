@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitweave import Ledger
-from remitweave.scaling import scratch
+from remitweave.operators import exploratory
+from remitweave.scaling import nearest_names, scratch
 from remitweave.scaling.components import connected_components
 from remitweave.scaling.joins import find_hot_keys, lookup, tiled_join
 from remitweave.scaling.ordered import number_rows, scan
 from remitweave.scaling.substrings import first_text_containing, texts_containing_any
-from tests.support import assert_same_rows, executed_plan, invoice, ledger_of, payment
+from tests.support import assert_same_rows, executed_plan, invoice, ledger_of, note, payment
 
 
 def largest_task_share(rows):
@@ -60,6 +61,57 @@ def test_payments_for_one_invoice_are_salted_over_tasks(wide_spark):
     assert largest_task_share(cases.select("payment_id", "status")) < 0.2
 
 
+def test_a_long_policy_note_of_a_large_vendor_is_copied_late_and_over_all_tasks(wide_spark):
+    invoices = [invoice(f"INV-{n:04d}", "Acme" if n % 2 else f"V{n}x") for n in range(6000)]
+    ledger = ledger_of(wide_spark, invoices, [], [note("Acme " + "x" * 20_000)])
+    for rows in (ledger.noted_invoices, ledger.cases):
+        lengths = rows.select(F.length("note_text").alias("length"))
+        assert largest_task_share(lengths) < 0.2
+        assert lengths.where("length = 20005").count() == 3000
+        assert "Exchange" not in executed_plan(lengths).partition("Join")[0]
+
+
+def test_status_and_explanation_run_in_generated_code(spark, small_tables):
+    verdicts = Ledger.read(spark, small_tables).cases.select("status", "explanation")
+    plan = executed_plan(verdicts).splitlines()
+    for column in verdicts.columns:
+        steps = [line for line in plan if f"AS {column}#" in line]
+        assert steps and all("*(" in step.partition("Project")[0] for step in steps)
+
+
+def test_payments_that_quote_both_id_and_po_are_not_paired_when_repeats_do_not_count(spark):
+    payments = [payment(f"P{n}", "INV-0001 PO-0001") for n in range(1000)]
+    payments += [payment("A", "INV-0001", amount=None), payment("B", "PO-0001", amount="7")]
+    ledger = ledger_of(spark, [invoice("INV-0001", po_number="PO-0001")], payments)
+    rows = exploratory.payment_candidates(ledger.invoices, ledger.payments, ledger.rules, False)
+    amounts = Counter((row.payment_id[0], row.payment_amount) for row in rows.collect())
+    assert amounts == {("P", 100): 1000, ("A", 100): 1, ("A", 7): 1}
+
+
+def test_thousands_of_vendors_under_one_first_word_meet_few_payers(spark, monkeypatch):
+    draw = random.Random(3)
+    names = ["Grupo " + "".join(draw.choices("abcdefghijklmnop", k=18)) for _ in range(2000)]
+    vendors = [("grupo", name, True) for name in [*names, names[0] + "s"]]
+    payers = [("grupo", name.upper()) for name in [*names, names[1][:-3]]]
+    meetings = []
+
+    def count_meetings(left, right, keys, cut=nearest_names.cut_into_tiles):
+        meetings.append(left.join(right, keys).count())
+        return cut(left, right, keys)
+
+    monkeypatch.setattr(nearest_names, "cut_into_tiles", count_meetings)
+    found = nearest_names.nearest_names(
+        spark.createDataFrame(payers, "token string, payer_name string"),
+        spark.createDataFrame(vendors, "token string, vendor string, sets_the_bar boolean"),
+        ["token"],
+        margin=0.03,
+    )
+    wanted = {*zip(names, names), (names[0], names[0] + "s"), (names[1][:-3], names[1])}
+    pairs = {(row.payer_name.capitalize(), row.vendor) for row in found.collect()}
+    assert wanted <= pairs
+    assert meetings[0] < 40 * len(names)
+
+
 def test_report_plan_has_no_nested_loop_row_udf_or_single_partition(wide_spark, small_tables):
     plan = executed_plan(Ledger.read(wide_spark, small_tables).records)
     for unwanted in ("Cartesian", "NestedLoop", "BatchEvalPython", "Broadcast", "SinglePartition"):

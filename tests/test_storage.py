@@ -9,7 +9,7 @@ import pytest
 from remitweave import cli
 from remitweave.plans.reconciliation import export_records_json, reconcile_report
 from remitweave.sources.sinks import REPORT_FIELDS, write_table
-from remitweave.sources.stored import AppendLog, KeyedTable
+from remitweave.sources.stored import AppendLog, KeyedTable, by_columns
 from tests import awkward
 from tests.support import assert_same_rows, by_sql, invoice, note, payment
 
@@ -19,8 +19,8 @@ def written_lines(folder):
     return text.split("\n")[:-1]
 
 
-def test_keyed_table_applies_upserts_and_deletes_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], snapshot_every=3)
+def test_keyed_table_applies_upserts_and_deletes_across_compactions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], compact_after=3)
     steps = [
         {"a": 1, None: 1, "b": 1},
         {"a": None, None: 2},
@@ -34,7 +34,8 @@ def test_keyed_table_applies_upserts_and_deletes_across_snapshots(spark, tmp_pat
         table.merge(spark.createDataFrame(rows, "key string, value int, deleted boolean"))
         history.append({key: value for key, value in (history[-1] | changes).items() if value})
 
-    assert [folder.name[:14] for folder in tmp_path.glob("snapshots/step-*")] == ["step-000000003"]
+    compacted = sorted(folder.name[:19] for folder in tmp_path.glob("changes/compacted-*"))
+    assert compacted == ["compacted-000000002", "compacted-000000004"]
     for step, state in enumerate(history):
         assert_same_rows(
             table.read(before=step), [{"key": k, "value": v} for k, v in state.items()]
@@ -52,6 +53,29 @@ def test_log_ignores_an_unfinished_step_and_skips_a_finished_one(spark, tmp_path
     assert (log.steps(), log.read().count()) == ([0, 1], 5)
 
 
+def test_a_read_for_a_few_keys_opens_few_files_and_sees_their_latest_rows_once(spark, tmp_path):
+    schema, lookups = "key string, other string, value int", by_columns("key", "other")
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], lookups)
+    columns = ("string(id) AS key", "string(nullif(id % 9000, 5)) AS other", "0 AS value")
+    table.merge(spark.range(40_000).selectExpr(*columns))
+    changes = [("7", "7", 1, False), ("9007", "7", None, True)]
+    table.merge(spark.createDataFrame(changes, f"{schema}, deleted boolean"))
+
+    near = {"key": spark.sql("VALUES '5', '7', NULL"), "other": spark.sql("VALUES '7'")}
+    found, wanted = table.read(near=near), "key IN ('5', '7') OR other = '7'"
+    assert_same_rows(found.where(wanted), table.read().where(wanted))
+    assert found.where(wanted).count() == 5
+    assert len(found.inputFiles()) < 8 and found.count() < 15_000
+
+
+def test_small_steps_are_compacted_without_rewriting_a_large_one(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), "id bigint", compact_after=3)
+    for size in (5000, 1, 2, 3, 4):
+        log.append(spark.range(size))
+    assert [(run.first, run.last) for run in log.runs()] == [(0, 0), (1, 3), (4, 4)]
+    assert (log.read().count(), log.read(before=3).count()) == (5010, 5003)
+
+
 def test_writing_never_replaces_files_that_are_not_results(spark, tmp_path):
     (tmp_path / "invoices.csv").write_text("precious")
     with pytest.raises(FileExistsError, match="invoices.csv"):

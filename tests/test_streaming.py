@@ -211,6 +211,28 @@ def test_each_kind_of_news_changes_exactly_the_records_it_should(spark, tmp_path
     assert_same_rows(report.records(), by_sql("reconcile_report", data_dir))
 
 
+def test_a_small_delivery_reads_few_stored_rows_and_gives_the_whole_report(
+    spark, medium_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(stored, "_BUCKET_SCALE", 10)
+    tables = {name: read_table(medium_tables, name) for name in LEDGER}
+    report = LiveReport(spark, str(tmp_path))
+    report.merge(0, *(frame(spark, name, rows[:-1]) for name, rows in tables.items()))
+
+    opened = []
+
+    def note_what_is_opened(log, folders, read=stored.AppendLog._read):
+        opened.extend(folders)
+        return read(log, folders)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stored.AppendLog, "_read", note_what_is_opened)
+        report.merge(1, *(frame(spark, name, rows[-1:]) for name, rows in tables.items()))
+    for table in ("invoices", "payments", "report"):
+        assert not any(f"/{table}/changes/step-000000000" in folder for folder in opened)
+    assert_same_rows(report.records(), by_sql("reconcile_report", medium_tables))
+
+
 def test_upsert_lists_the_difference_between_the_two_reports(spark, awkward_tables, tmp_path):
     def early(table, column):
         return [r for r in read_table(awkward_tables, table) if f"{r[column] or 9}" < "2025-10-01"]

@@ -180,7 +180,8 @@ def test_files_on_disk_give_the_same_records_in_the_same_order(
     for kind, records in parsed.items():
         rows = collected(records)
         columns = ("file_id", "record_no", *FEEDS[kind].values)
-        assert_same_rows([{c: r[c] for c in columns} for r in rows if not r["reason"]], loaded[kind])
+        read = [{name: row[name] for name in columns} for row in rows if not row["reason"]]
+        assert_same_rows(read, loaded[kind])
         faults = [{**row, "kind": kind} for row in rows if row["reason"]]
         expected = [reject for reject in rejects if reject["kind"] == kind]
         assert_same_rows([{name: row[name] for name in rejects[0]} for row in faults], expected)
@@ -203,8 +204,8 @@ def test_every_file_is_loaded_or_set_aside_whatever_its_size(spark, tmp_path, wh
     listed = folder.catalogue.sort("file_id").collect()
     assert [file.path.rpartition("/")[2] for file in listed] == list(contents)
 
-    parsed = folder.parse()["payments"].select("file_id", "record_no", "payment_id", "reason", "raw")
-    assert sorted(parsed.collect()) == [
+    parsed = folder.parse()["payments"]
+    assert sorted(parsed["file_id", "record_no", "payment_id", "reason", "raw"].collect()) == [
         (2, 1, "A", None, None),
         (2, 2, "B", None, None),
         (3, 0, None, "bad_file", contents["payments-2.csv"].decode(errors="replace")),
