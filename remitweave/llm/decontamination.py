@@ -17,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -140,7 +139,9 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(*identity(docs), whole_text()).toDF("id", "text_key", "text")
 
 
-def _item_windows(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _item_windows(
+    matching: Matching, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in row_chunks(batches):
         for templates in Templates.readings(rows["text"]):
             words = templates.words

@@ -15,7 +15,9 @@ BLOCK_TAGS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSEEN_TAGS = frozenset(
     """audio button canvas datalist iframe noframes noscript object script select style svg template
     textarea title video""".split()
@@ -64,7 +66,7 @@ class Block(NamedTuple):
 
 
 def split_into_blocks(html: str) -> list[Block]:
-    """The blocks that a reader would see, in page order. Broken markup is read as far as it goes."""
+    """The blocks that a reader would see, in page order. Broken markup causes no error."""
     splitter = _Splitter()
     splitter.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     splitter.close()

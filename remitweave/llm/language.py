@@ -131,7 +131,7 @@ def hashed_ngrams(texts: pa.Array) -> Rows:
 
 
 def codebook(languages: int) -> np.ndarray:
-    """Codewords of +1 and -1: every split of a few languages, else the best of many random codes."""
+    """Codewords of +1 and -1: every split of a few languages, else the best of random codes."""
     if languages <= _MOST_EXHAUSTIVE:
         splits = np.arange(1, (1 << languages) // 2)
         return 1 - 2 * (splits >> np.arange(languages)[:, None] & 1)

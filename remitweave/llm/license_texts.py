@@ -100,6 +100,7 @@ NEGATIONS = frozenset("not no never neither nor non without".split())
 
 # Adding, dropping or changing one of these, or any number, makes it another license or none.
 DECISIVE_WORDS = NEGATIONS | frozenset(
-    """affero agpl apache bsd cc eclipse epl general gnu gpl isc lesser lgpl mit mozilla mpl unlicense
-    attribution commercial nc nd noderivatives noncommercial only sa sharealike under""".split()
+    """affero agpl apache bsd cc eclipse epl general gnu gpl isc lesser lgpl mit mozilla mpl
+    attribution commercial nc nd noderivatives noncommercial sa sharealike
+    only under unlicense""".split()
 )

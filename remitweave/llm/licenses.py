@@ -132,8 +132,8 @@ class _Scanner:
     def _rank(self, block: bytes) -> list[tuple[int, _Template]]:
         """The templates that save most, in bytes times the share of what they could save."""
         alone = len(self._plain.compress(block))
-        savings = [(alone - len(template.compress(block)), template) for template in self._templates]
-        savings = [(saved, template) for saved, template in savings if saved > 0]
+        sizes = ((len(template.compress(block)), template) for template in self._templates)
+        savings = [(alone - size, template) for size, template in sizes if size < alone]
         return sorted(savings, key=lambda pair: -(pair[0] ** 2) / pair[1].most_saved)[:WINNERS]
 
 
@@ -148,7 +148,9 @@ def _merit(notice: _Notice) -> float:
     return (notice.end - notice.start) * notice.similarity**2
 
 
-def _confirm(template: _Template, saved: int, words: list[str], start: int, end: int) -> _Notice | None:
+def _confirm(
+    template: _Template, saved: int, words: list[str], start: int, end: int
+) -> _Notice | None:
     """Align a template with the words around its longest match, and judge the differences."""
     wanted = template.words
     core = SequenceMatcher(None, wanted, words[start:end], autojunk=False).find_longest_match()
@@ -165,12 +167,10 @@ def _confirm(template: _Template, saved: int, words: list[str], start: int, end:
     changes = [(old, new) for old, new in changes if old != new]
     similarity = 2 * sum(b - a for a, b in same) / (len(wanted) + last - first)
     changed = {word for old, new in changes for word in old + new}
-    if (
-        similarity < LEAST_SIMILARITY
-        or any(word in DECISIVE_WORDS or word[0].isdigit() for word in changed)
-        or wanted[:2] == ["licensed", "under"]
-        and NEGATIONS.intersection(words[max(start + first - 1, 0) : start + first])
-    ):
+    is_altered = any(word in DECISIVE_WORDS or word[0].isdigit() for word in changed)
+    word_before = words[max(start + first - 1, 0) : start + first]
+    is_denied = wanted[0] == "licensed" and not NEGATIONS.isdisjoint(word_before)
+    if similarity < LEAST_SIMILARITY or is_altered or is_denied:
         return None
     differences = [f"{' '.join(old)} -> {' '.join(new)}".strip() for old, new in changes]
     return _Notice(template.name, start + first, start + last, saved, similarity, differences)

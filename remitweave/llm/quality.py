@@ -66,7 +66,7 @@ def drop_low_quality(
 
 
 def trusted_by_label(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents labelled `quality` 1 and never 0. Null labels and null ids count for nothing."""
+    """The documents labelled `quality` 1 and never 0. Null labels and null ids are ignored."""
     agreed = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
     return docs.join(broadcast_if_few(stage(agreed.select("doc_id"))), "doc_id", "left_semi")
 
@@ -104,8 +104,8 @@ def _count(docs: DataFrame) -> np.ndarray:
                 np.add.at(counts, hashed_ngrams(Words.between_spaces(texts))[1], 1)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial_counts = docs.select(whole_text()).mapInArrow(count_partition, "bucket long, count long")
-    buckets, sums = partial_counts.groupBy("bucket").sum("count").toArrow().columns
+    per_task = docs.select(whole_text()).mapInArrow(count_partition, "bucket long, count long")
+    buckets, sums = per_task.groupBy("bucket").sum("count").toArrow().columns
     counts = np.zeros(BUCKETS)
     counts[buckets.to_numpy()] = sums.to_numpy()
     return counts

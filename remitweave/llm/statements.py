@@ -38,7 +38,7 @@ BASE_QUALITY_MEASURES = rf"""{_WORDS}, windows AS (
 ), judged AS (
     SELECT *, whole AND count(*) OVER (PARTITION BY row_no, passage) > 1 AS repeated FROM windows
 ), marked AS (
-    SELECT row_no, bool_or(repeated) OVER (PARTITION BY row_no ORDER BY place ROWS 7 PRECEDING) AS hit
+    SELECT *, bool_or(repeated) OVER (PARTITION BY row_no ORDER BY place ROWS 7 PRECEDING) AS hit
     FROM judged
 ), lined AS (
     SELECT *, list_filter(

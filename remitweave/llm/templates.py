@@ -33,7 +33,7 @@ PRONOUNS = "he she him her his hers himself herself".split()
 
 
 class Templates(NamedTuple):
-    """The words of some texts, each with its `kind` and a hash of it in lower case as its `value`."""
+    """The words of some texts, each with its kind, and its lower case's hash as its value."""
 
     words: Words
     kinds: np.ndarray

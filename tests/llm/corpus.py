@@ -26,7 +26,7 @@ def odd_rows():
         (901, ""),
         (902, " \t\n\x0b\x0c\r "),
         (903, "one"),
-        (904, "Ünï ÇODE stays whole 𝔘 \x00 日本語\r\n\r\nend  "),
+        (904, "Ünï ÇODE\u00a0stays\u2003whole 𝔘 \x00 日本語\r\n\r\nend  "),
         (905, prose("long", 60_000)),
         (906, "x" * 300_000),
         (907, "again " * 3000),

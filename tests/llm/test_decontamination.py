@@ -42,7 +42,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def report(spark):
-    rows = [(n, f"{prose(n, 30)} {text} {prose(-n, 30)}") for n, (text, _) in enumerate(CASES.values())]
+    rows = enumerate(f"{prose(1, 30)} {text} {prose(2, 30)}" for text, _ in CASES.values())
     benchmark = documents(spark, [(41, ORIGINAL), (42, prose("item", 30))], ITEMS)
     found = contamination_report(documents(spark, rows), benchmark).orderBy("doc_id").collect()
     return dict(zip(CASES, found, strict=True))
@@ -70,7 +70,7 @@ def test_odd_rows_odd_items_and_an_item_in_a_third_of_the_documents(wide_spark):
     sums, short = "2 + 3 = 5, 7 + 8 = 15, 1 + 9 = 10", "what colour is a ripe plum"
     items = [(1, ORIGINAL), (1, ORIGINAL), (2, None), (3, ""), (4, "one"), (None, short), (6, sums)]
     dirty = [(n, f"{prose(n, 20)} {ORIGINAL} {ORIGINAL}") for n in range(10)]
-    dirty += [(None, ORIGINAL), (908, f"So, {short}?"), (20, f"Sums: {sums}"), (20, f"Sums: {sums}")]
+    dirty += [(None, ORIGINAL), (908, f"So, {short}?"), *[(20, f"Sums: {sums}")] * 2]
     clean = [*odd_rows(), (21, "4 + 4 = 8, 6 + 1 = 7, 2 + 9 = 11")]
     docs = documents(wide_spark, dirty + clean).selectExpr("*", "'mine' AS text_key")
     benchmark = documents(wide_spark, items, ITEMS)

@@ -85,7 +85,7 @@ def test_one_language_or_none(spark, lang, expected):
 
 
 def test_the_sample_keeps_to_both_bounds(spark):
-    labelled = documents(spark, [(prose(n, 50), "aa") for n in range(60)], "text string, label string")
+    labelled = documents(spark, [(prose(n, 50), "aa") for n in range(60)], ["text", "label"])
     rows, labels = collect_examples(labelled, hashed_ngrams, max_examples=10, max_features=10**6)
     assert len(labels) == len(rows.sizes) == 10
     rows, _ = collect_examples(labelled, hashed_ngrams, max_examples=60, max_features=1000)

@@ -36,7 +36,8 @@ def scan(spark, texts):
 
 @pytest.fixture(scope="module")
 def scanned(spark):
-    return dict(zip(CASES, scan(spark, [f"{prose(1, 99)} {case}\n{prose(2, 99)}" for case in CASES])))
+    texts = [f"{prose(1, 99)} {case}\n{prose(2, 99)}" for case in CASES]
+    return dict(zip(CASES, scan(spark, texts)))
 
 
 @pytest.mark.parametrize("case", CASES, ids=range(len(CASES)))

@@ -16,7 +16,7 @@ from remitweave.llm.packing import pack_documents, write_buckets
 from remitweave.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
-FRAGMENTS = [*"ab1!'s é日 \n\t\r\x1c\x85  　", "  ", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*"ab1!'s é日 \n\t\r\x1c\x85\u00a0\u2003\u3000", "  ", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -58,9 +58,8 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
 
 def test_a_document_is_cut_along_the_binary_digits_of_its_length(spark):
     pieces = pack_documents(documents(spark, [(7, " a" * 2599)])).orderBy("start")
-    assert [(p.start, p.length) for p in pieces.collect()] == [
-        (0, 1024), (1024, 1024), (2048, 512), (2560, 32), (2592, 8),
-    ]
+    expected = [(0, 1024), (1024, 1024), (2048, 512), (2560, 32), (2592, 8)]
+    assert [(piece.start, piece.length) for piece in pieces.collect()] == expected
 
 
 def test_odd_rows_round_trip_and_buckets_are_numbered_without_gaps(spark, tokenizer):

@@ -34,7 +34,8 @@ def summary(cut):
 
 
 def test_only_later_documents_lose_a_passage_and_the_rest_keeps_its_layout(spark):
-    rows = [(2, " x\ty a b\nc  z\n"), (1, "a b c a b c"), (3, "q\na b c\n"), (4, "a b c"), (5, "A b c")]
+    rows = [(2, " x\ty a b\nc  z\n"), (1, "a b c a b c"), (3, "q\na b c\n")]
+    rows += [(4, "a b c"), (5, "A b c")]
     cut = remove_repeated_passages(documents(spark, rows), window=3).orderBy("doc_id").collect()
     assert [(row.text, row.removed) for row in cut] == [
         ("a b c a b c", []),
@@ -55,7 +56,7 @@ def test_overlapping_repeats_across_many_blocks_and_shards(wide_spark):
 
 def test_odd_rows_and_a_passage_in_a_third_of_the_documents(spark):
     common = prose("common", 55)
-    rows = [(n, f"{prose(n, 30)}\n{common if n % 3 == 0 else ''} {prose(-n, 9)}") for n in range(90)]
+    rows = [(n, f"{prose(n, 30)}\n{common * (n % 3 == 0)} {prose(-n, 9)}") for n in range(90)]
     rows += [*odd_rows(), (None, common), (950, "again " * 50), (951, "again " * 49)]
     docs = documents(spark, rows).selectExpr("*", "'clash' AS n_words", "7 AS block")
     cut = remove_repeated_passages(docs)

@@ -78,4 +78,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
 def test_the_job_agrees_with_comparing_every_pair(spark, small_tables):
     docs = read_table(spark, small_tables).collect()
     expected = components([(doc.doc_id, fingerprint(doc.text)) for doc in docs])
-    assert bag(simhash_groups(spark, small_tables)) == bag((i, f"{v:016x}", c) for i, v, c in expected)
+    in_hex = [(doc_id, f"{value:016x}", component) for doc_id, value, component in expected]
+    assert bag(simhash_groups(spark, small_tables)) == bag(in_hex)

@@ -28,8 +28,8 @@ def test_the_score_sums_over_every_pair_of_terms():
     texts = pa.array(["Some words, some WORDS and others", ""])
     terms = hashed_terms(texts).features
     single = sum(model.weights[terms]) / len(terms) ** 0.25
-    paired = sum(model.factors[a] @ model.factors[b] for a, b in combinations(terms, 2)) / len(terms)
-    expected = [1 / (1 + math.exp(0.5 - logit)) for logit in (single + paired, 0)]
+    paired = sum(model.factors[a] @ model.factors[b] for a, b in combinations(terms, 2))
+    expected = [1 / (1 + math.exp(0.5 - logit)) for logit in (single + paired / len(terms), 0)]
     assert list(model.score(texts)) == pytest.approx(expected, rel=1e-4)
 
 
@@ -61,7 +61,8 @@ def test_odd_rows_and_odd_labels(spark):
     for row in scored.collect():
         assert 0 <= row.score <= 1
         assert row.predicted == (row.score >= 0.3)
-        assert row.predicted == ("grmpf" in row.text) if row.doc_id in range(200) else True
+        if row.doc_id in range(200):
+            assert row.predicted == ("grmpf" in row.text)
 
 
 def test_without_labels_every_text_scores_a_half(spark):

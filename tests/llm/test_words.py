@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from remitweave.llm.words import Words, chunks, window_hashes
 
-TEXTS = st.lists(st.text("ab é\n\t\x0b\x00 日", max_size=60), max_size=6)
+TEXTS = st.lists(st.text("ab é\n\t\x0b\x00\u00a0日", max_size=60), max_size=6)
 
 
 def spelt(words):
