@@ -30,6 +30,7 @@ from pyspark.sql.types import StructType
 
 from remitweave.llm.frames import whole_text
 from remitweave.llm.words import Words, as_list, covered, mix, utf8, window_hashes
+from remitweave.scaling.scratch import stage
 
 BLOCK_BYTES = 4 << 20
 SKETCH_DEPTH = 4
@@ -37,6 +38,8 @@ SKETCH_DEPTH = 4
 SKETCH_WIDTH_FACTOR = 4
 
 _BLOCKS_PER_SHARD = 3
+_SAMPLE_RATE = 0.01
+_MOST_COPIES = 300
 _NO_ID = np.iinfo(np.int64).max
 _SKETCHES = "block long, shard long, once binary, often binary"
 _ANSWERS = "block long, shard long, entries binary"
@@ -59,20 +62,16 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    size = docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    block_count = max(math.ceil(size / block_bytes), cores)
-    read_block = partial(_Block, window=window, shards=math.ceil(block_count / _BLOCKS_PER_SHARD))
-
     names = [f"column_{place}" for place in range(len(docs.columns))]
     id_name, text_name = (names[docs.columns.index(name)] for name in ("doc_id", "text"))
     others = [name for name in names if name != text_name]
     rows = docs.toDF(*names).select(
-        F.pmod(F.xxhash64(id_name, text_name), F.lit(block_count)).alias("block"),
         F.coalesce(F.col(id_name).cast("long"), F.lit(_NO_ID)).alias("id"),
         whole_text(text_name).alias("text"),
         F.struct(F.isnull(text_name).alias("no_text"), *others).alias("rest"),
     )
+    rows, block_count = _deal_into_blocks(rows, block_bytes)
+    read_block = partial(_Block, window=window, shards=math.ceil(block_count / _BLOCKS_PER_SHARD))
     blocks = rows.groupBy("block")
 
     sketches = blocks.applyInArrow(lambda block: read_block(block).sketch(), _SKETCHES)
@@ -108,6 +107,23 @@ def drop_repeated_passages(docs: DataFrame, *, window: int = 50) -> DataFrame:
     return cut.where("n_removed = 0 OR n_removed < n_words").select(names).toDF(*docs.columns)
 
 
+def _deal_into_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a `block` that is the same at every reading, and the number of blocks.
+
+    A hash of the row decides. If a sample shows one row repeated some hundred times, id and all,
+    the rows are staged with a serial number to hash instead.
+    """
+    draw, size = F.xxhash64("id", "text"), F.sum(F.octet_length("text") + 1)
+    sampled = rows.withColumn("draw", F.when(F.rand(0) < _SAMPLE_RATE, draw))
+    sizes = sampled.groupBy("draw").agg(size.alias("size"), F.count("draw").alias("copies"))
+    total, copies = sizes.agg(F.sum("size"), F.max("copies")).fillna(0).first()
+    if copies > _MOST_COPIES * _SAMPLE_RATE:
+        rows = stage(rows.withColumn("block", F.monotonically_increasing_id()))
+        draw = F.xxhash64("block")
+    count = max(math.ceil(total / block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.withColumn("block", F.pmod(draw, F.lit(count))), count
+
+
 class _Block:
     """The windows of one block. Nothing that it sends or is told depends on the order of rows."""
 

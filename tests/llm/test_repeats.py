@@ -71,6 +71,14 @@ def test_documents_that_lose_everything_are_dropped_and_blank_ones_are_not(spark
     assert bag(drop_repeated_passages(docs, window=3)) == bag((*row, "mine") for row in kept)
 
 
+def test_thousands_of_identical_rows_are_spread_over_the_blocks(spark):
+    rows = [(7, "a b c d")] * 3000 + [(3, "b c d e")]
+    dealt, _ = repeats._deal_into_blocks(documents(spark, rows, "id long, text string"), 1000)
+    assert max(bag(dealt.select("block")).values()) < 300
+    cut = remove_repeated_passages(documents(spark, rows), window=3, block_bytes=1000)
+    assert summary(cut) == bag(by_lookup(rows, 3))
+
+
 def test_the_merged_sketch_reports_every_repeat_and_few_single_entries():
     entries = np.random.default_rng(4).permutation(1 << 20)[:40_000].astype(np.uint32)
     shared, often, first, second = np.split(entries, [500, 600, 20_000])
