@@ -63,15 +63,17 @@ class Block(NamedTuple):
     link_density: float
     zone: Zone
     tag: str
+    in_article_element: bool
 
 
 def split_into_blocks(html: str) -> list[Block]:
     """The blocks that a reader would see, in page order. Broken markup causes no error."""
-    splitter = _Splitter()
-    splitter.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    splitter.close()
-    splitter.end_block()
-    return splitter.blocks
+    html = _OVERLONG_REFERENCE.sub(r"&#\1", html)
+    page = _Splitter(html)
+    if page.around_title and all(b.zone not in (Zone.UNMARKED, Zone.ARTICLE) for b in page.blocks):
+        # A name like "sidebar-right" on an element around everything describes the layout.
+        page = _Splitter(html, unlabelled=page.around_title)
+    return page.blocks
 
 
 class _Element(NamedTuple):
@@ -80,42 +82,52 @@ class _Element(NamedTuple):
     block_tag: str
     block_zone: Zone
     in_link: bool
+    position: tuple[int, int]
 
 
 class _Splitter(HTMLParser):
-    def __init__(self):
+    """Reads one page, ignoring the attributes of the elements at the `unlabelled` positions."""
+
+    def __init__(self, html: str, unlabelled: frozenset = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.around_title, self._unlabelled = frozenset(), unlabelled
         self.blocks: list[Block] = []
-        self._open = [_Element("", Zone.UNMARKED, "", Zone.UNMARKED, False)]
+        self._open = [_Element("", Zone.UNMARKED, "", Zone.UNMARKED, False, (0, 0))]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
         self._after_break = False
+        self.feed(html)
+        self.close()
+        self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
             self._close("p")
             if self._open[-1].block_tag in _SIBLINGS.get(tag, ()):
                 self._close(self._open[-1].block_tag)
         elif tag == "br":
             if self._after_break:
-                self.end_block()
+                self._end_block()
             self._parts.append(" ")
             self._after_break = True
+        if tag == "h1" and not self.around_title:
+            self.around_title = frozenset(element.position for element in self._open)
         if tag not in VOID_TAGS:
-            outer, attributes = self._open[-1], dict(attrs)
+            outer = self._open[-1]
+            attributes = {} if self.getpos() in self._unlabelled else dict(attrs)
             zone = _zone_of(tag, attributes, outer.zone)
             block = (tag, zone) if tag in BLOCK_TAGS else (outer.block_tag, outer.block_zone)
             # A link that a menu left open does not reach into the article.
             in_link = outer.in_link and outer.zone is not Zone.WRAPPER
             in_link |= tag == "a" and "href" in attributes
-            self._open.append(_Element(tag, zone, *block, in_link))
+            self._open.append(_Element(tag, zone, *block, in_link, self.getpos()))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -132,11 +144,12 @@ class _Splitter(HTMLParser):
         """Skip `<![...>` like a comment, as browsers do, rather than fail on an unknown kind."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             element = self._open[-1]
             density = self._link_chars and self._link_chars / sum(map(str.isalnum, text))
-            self.blocks.append(Block(text, density, element.block_zone, element.block_tag))
+            place = element.block_zone, element.block_tag, self._open_tags["article"] > 0
+            self.blocks.append(Block(text, density, *place))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _close(self, tag: str) -> None:
@@ -144,7 +157,7 @@ class _Splitter(HTMLParser):
         still_open = self._open_tags[tag] - 1
         while 0 <= still_open < self._open_tags[tag]:
             if self._open[-1].tag in BLOCK_TAGS:
-                self.end_block()
+                self._end_block()
             self._open_tags[self._open.pop().tag] -= 1
 
 

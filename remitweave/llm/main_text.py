@@ -69,8 +69,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks = split_into_blocks(html)
-    article = [block for block in blocks if block.zone is Zone.ARTICLE]
-    blocks, edge = (article, _Label.GOOD) if article else (blocks, _Label.BAD)
+    article = _marked_article(blocks, rules)
+    blocks, edge = (article, _Label.GOOD) if article else (list(map(_unmarked, blocks)), _Label.BAD)
     labels = [_judge_alone(block, rules) for block in blocks]
     if _Label.GOOD not in labels:
         labels = [_Label.GOOD if label is _Label.LIKELY else label for label in labels]
@@ -80,6 +80,27 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(block.text for block, kept in zip(blocks, verdicts) if kept)
 
 
+def _marked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks of the narrowest marked part that has the title or most of the prose, if any."""
+    blocks = [block for block in blocks if block.zone in (Zone.UNMARKED, Zone.ARTICLE)]
+    marked = [block for block in blocks if block.zone is Zone.ARTICLE]
+
+    def prose_chars(part: list[Block]) -> int:
+        return sum(len(b.text) for b in part if _judge_alone(b, rules) is _Label.GOOD)
+
+    for part in filter(None, ([block for block in marked if block.in_article_element], marked)):
+        if any(block.tag == "h1" for block in part):
+            return part
+        if 2 * prose_chars(part) >= prose_chars(blocks):
+            titles = [block for block in blocks[: blocks.index(part[0])] if block.tag == "h1"]
+            return titles[-1:] + part
+    return []
+
+
+def _unmarked(block: Block) -> Block:
+    return block._replace(zone=Zone.UNMARKED) if block.zone is Zone.ARTICLE else block
+
+
 def _judge_alone(block: Block, rules: BlockRules) -> _Label:
     in_article = block.zone is Zone.ARTICLE
     most_links = rules.article_link_density if in_article else rules.link_density

@@ -47,6 +47,19 @@ def test_furniture_goes_even_if_it_reads_like_prose():
     assert main_text(page) == f"The mill\n{LONG}\nYes.\nSee the wheel too."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='sidebar-right'><h1>Title</h1><p>{0}<div class='sidebar'>{0}</div></div>",
+        "<h1>Title</h1><div class='post-body'><p>{0}</div><div>Print</div>",
+        "<main><article><h1>Title</h1><p>{0}</article><div>{0}</div></main>",
+        "<article>A teaser</article>{1}<h1>Title</h1><p>{0}",
+    ],
+)
+def test_markup_is_followed_only_as_far_as_it_is_plausible(layout):
+    assert main_text(layout.format(LONG, LINKS)) == f"Title\n{LONG}"
+
+
 def test_references_white_space_and_unclosed_tags():
     page = """<nav><a href=/>Home<article><p> A &amp;amp; B&#233;&#x21;\n &lt;b&gt;<b>bo</b>ld<br>on
         <p><i>open<br><br>next<ul><li>one<li>two</ul><table><tr><td>x<td>y</table></span>tail"""
