@@ -114,16 +114,13 @@ def choose_notes(
         lambda: find_hot_keys(shared, "key", BUSY_NOTE_ROWS),
     )
 
-    def per_invoice(seqs: DataFrame, key: str, name: str) -> DataFrame:
-        table, spread = seqs.toDF(key, name), {"spread_by": "invoice_id", "hot_keys": busy_keys}
-        return lookup(keys, table, key, how="inner", **spread).select("invoice_id", name)
-
+    salted = {"spread_by": "invoice_id", "hot_keys": busy_keys}
+    by_po = _latest_notes(scoped_notes, PO_SCOPE).toDF("po_number", "po_seq")
+    offers = lookup(keys, by_po, "po_number", **salted)
+    offers = lookup(offers, policies.selectExpr("token", "seq AS policy_seq"), "token", **salted)
+    offers = offers.drop("po_number", "token").dropna("all", subset=["po_seq", "policy_seq"])
     own = _latest_notes(scoped_notes, INVOICE_SCOPE).toDF("invoice_id", "own_seq")
-    by_po = per_invoice(_latest_notes(scoped_notes, PO_SCOPE), "po_number", "po_seq")
-    by_vendor = per_invoice(policies.select("token", "seq"), "token", "policy_seq")
-    offered = invoices
-    for offers in (own, by_po, by_vendor):
-        offered = offered.join(offers, "invoice_id", "left")
+    offered = invoices.join(own, "invoice_id", "left").join(offers, "invoice_id", "left")
     attached_by = (
         F.when(F.isnotnull("own_seq"), INVOICE_SCOPE)
         .when(F.isnotnull("po_seq"), PO_SCOPE)
