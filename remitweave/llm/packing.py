@@ -21,7 +21,7 @@ from remitweave.llm.words import row_chunks
 from remitweave.scaling.ordered import scan
 from remitweave.scaling.scratch import stage
 
-_CHUNK_BYTES = 12 << 20
+_CHUNK_BYTES = 2 << 20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, part long, rank long"
 
 
