@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -13,10 +13,21 @@ from pyspark.sql.types import StructType
 from remitweave.llm.words import chunks
 
 MOST_BROADCAST_BYTES = 32 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Measure = Callable[[pa.Array], Mapping[str, Sequence]]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 3 MB at a time from now on, unless the session has its own limit.
+
+    Spark's default suits short rows. With long texts its buffers, which lie outside the heap, take
+    hundreds of megabytes on each executor. No result depends on this.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "3m")
+
+
 def whole_text(column: str = "text") -> Column:
     """A text as tasks get it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

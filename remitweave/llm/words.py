@@ -24,7 +24,8 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     for first, last in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[first:last]
     # Workers outlive their tasks, and would each sit on the most memory that they ever needed.
-    pa.default_memory_pool().release_unused()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def row_chunks(
