@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitweave.llm.decontamination import drop_contaminated
+from remitweave.llm.frames import prefer_small_batches
 from remitweave.llm.jobs import describe_sequences, read_table
 from remitweave.llm.packing import pack_documents
 from remitweave.llm.quality import drop_low_quality, trusted_by_label
@@ -21,16 +22,19 @@ from remitweave.scaling.scratch import stage
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repetitive or unlike the trusted documents, null texts included."""
+    prefer_small_batches(spark)
     return drop_low_quality(docs, trusted_by_label(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates or repeated rows: that with the smallest id."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 50 words that a smaller id has, and drop documents that lose all."""
+    prefer_small_batches(spark)
     cut = drop_repeated_passages(docs, window=50)
     if "n_chars" not in docs.columns:
         return cut
@@ -39,11 +43,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item. Null and empty texts stay."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row into power-of-two sequences, with their token ids."""
+    prefer_small_batches(spark)
     return describe_sequences(pack_documents(docs, max_length=1024))
 
 
