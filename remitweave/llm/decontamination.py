@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from remitweave.llm.frames import broadcast_if_few, identity, join_on_identity, whole_text
 from remitweave.llm.templates import NUMBER, WORD, Templates
-from remitweave.llm.words import row_chunks
+from remitweave.llm.words import as_list, row_chunks
 from remitweave.scaling.scratch import stage
 
 _WINDOWS = (
@@ -83,8 +84,8 @@ def find_benchmark_matches(
 
     @F.arrow_udf(from_arrow_type(_ASSESSMENT))
     def assess(matches: pa.Array, item_words: pa.Array) -> pa.Array:
-        pairs = zip(matches, item_words.to_pylist())
-        return pa.array([_best(found.as_py(), n, matching) for found, n in pairs], _ASSESSMENT)
+        pairs = zip(map(_unpack, matches), as_list(item_words))
+        return pa.array([_best(found, words, matching) for found, words in pairs], _ASSESSMENT)
 
     match = F.struct(
         F.expr("doc.position - item.position").alias("shift"),
@@ -197,29 +198,44 @@ def _bloom_filter(windows: DataFrame) -> np.ndarray:
     return words
 
 
-def _best(matches: list[dict], item_words: int, matching: Matching) -> tuple:
+class _Match(NamedTuple):
+    """A window at `position` in an item and `shift` words later in a document, word by word."""
+
+    shift: int
+    position: int
+    kinds: list[int]
+    asked: list[int]
+    found: list[int]
+
+
+def _unpack(matches: pa.ListScalar) -> list[_Match]:
+    shifts, positions, *per_word = matches.values.flatten()
+    tables = (lists.flatten().to_numpy().reshape(len(lists), -1).tolist() for lists in per_word)
+    return sorted(map(_Match, as_list(shifts), as_list(positions), *tables))
+
+
+def _best(matches: list[_Match], item_words: int, matching: Matching) -> tuple:
     """The assessment of an item's best occurrence in a document.
 
     Windows belong to one occurrence if they lie about equally far from their place in the item,
     which allows for a few added or missing words.
     """
-    matches.sort(key=lambda match: (match["shift"], match["position"], match["kinds"]))
     occurrences = [[matches[0]]]
     for match in matches[1:]:
-        if match["shift"] - occurrences[-1][-1]["shift"] > matching.window // 2:
+        if match.shift - occurrences[-1][-1].shift > matching.window // 2:
             occurrences.append([])
         occurrences[-1].append(match)
     assessments = (_assess(occurrence, item_words, matching) for occurrence in occurrences)
     return max(assessments, key=lambda assessment: assessment[:3])
 
 
-def _assess(matches: list[dict], item_words: int, matching: Matching) -> tuple:
-    windows_by_shift = Counter(match["shift"] for match in matches)
+def _assess(matches: list[_Match], item_words: int, matching: Matching) -> tuple:
+    windows_by_shift = Counter(match.shift for match in matches)
     aligned, kinds = {}, {}
     # Where alignments compete for a word, the one with the most windows comes last and wins.
-    for match in sorted(matches, key=lambda match: windows_by_shift[match["shift"]]):
-        words = zip(match["kinds"], match["asked"], match["found"])
-        for place, (kind, asked, found) in enumerate(words, start=match["position"]):
+    for match in sorted(matches, key=lambda match: windows_by_shift[match.shift]):
+        words = zip(match.kinds, match.asked, match.found)
+        for place, (kind, asked, found) in enumerate(words, start=match.position):
             aligned[place], kinds[place] = (asked, found), max(kind, kinds.get(place, WORD))
 
     runs: dict[int, int] = {}
@@ -235,7 +251,7 @@ def _assess(matches: list[dict], item_words: int, matching: Matching) -> tuple:
         and coverage >= matching.coverage
         and consistency >= matching.consistency
     )
-    first_word = min(match["shift"] + match["position"] for match in matches)
+    first_word = min(match.shift + match.position for match in matches)
     return contaminated, coverage, consistency, len(aligned) - len(runs), first_word
 
 
