@@ -82,7 +82,8 @@ def remove_repeated_passages(
     beaten = (
         digests.withColumn("earliest", F.min("first_id").over(Window.partitionBy("high", "low")))
         .where("earliest < first_id")
-        .select("block", "digest_no")
+        .groupBy("block")
+        .agg(F.collect_list("digest_no").alias("beaten"))
     )
     verdicts = suspects.unionByName(beaten, allowMissingColumns=True)
     cut = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
@@ -165,7 +166,7 @@ class _Block:
         starts, digest_nos, digests = self._suspects(answers.filter(pc.field("shard").is_valid()))
         ids = self._ids_at(starts)
         beaten_here = ids > _smallest(ids, digest_nos, len(digests))[digest_nos]
-        beaten_elsewhere = np.isin(digest_nos, answers["digest_no"].drop_null().to_numpy())
+        beaten_elsewhere = np.isin(digest_nos, pc.list_flatten(answers["beaten"]).to_numpy())
         words = self._words
         gone = covered(starts[beaten_here | beaten_elsewhere], self._window, len(words))
         n_removed = words.totals(gone)
