@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitweave.ledger import Ledger
 from remitweave.operators import audits, balances
+from remitweave.operators.cash import apply_cash
 from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.sources.feeds import INVOICES, PAYMENTS
 
@@ -41,6 +42,12 @@ def cumulative_settlement(
     return balances.cumulative_settlement(Ledger.read(spark, data_dir, rules).linked)
 
 
+def cash_application(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each payment spread over the invoices that it names, with the cash that is left over."""
+    ledger = Ledger.read(spark, data_dir, rules)
+    return apply_cash(ledger.routes, ledger.invoices, rules)
+
+
 def open_invoice_aging(
     spark: SparkSession,
     data_dir: str,
