@@ -11,6 +11,8 @@ import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from remitweave.functions.verdicts import case_key
-from remitweave.scaling.joins import lookup, not_among
+from remitweave.scaling.joins import lookup, not_among, spread_out
 from remitweave.scaling.ordered import number_rows
 from remitweave.scaling.scratch import materialize, stage
 from remitweave.sources.feeds import REWRITE_REPLIES
@@ -54,6 +56,15 @@ _OUTCOMES = pa.schema(
     {"case_id": pa.string(), "wording": pa.string(), "error": pa.string(), "cases": pa.int64()}
 )
 
+_SENT = pa.schema(
+    {
+        **dict.fromkeys(("call_no", "place"), pa.int64()),
+        **dict.fromkeys(("invoice_id", "payment_id", "case_key", "ai_explanation"), pa.string()),
+        "reworded": pa.bool_(),
+        "error": pa.string(),
+    }
+)
+
 
 class RewordingIncomplete(UserWarning):
     """So many `batches` failed, and their `cases` keep the rule text."""
@@ -63,9 +74,10 @@ class RewordingIncomplete(UserWarning):
         self.batches, self.cases = batches, cases
 
 
-def rewrite_requests(cases: DataFrame) -> DataFrame:
-    """Each case's ids with the four fields that a rewriter receives, none of them null."""
+def rewrite_requests(cases: DataFrame, *kept: Column | str) -> DataFrame:
+    """Each case's `kept` columns and ids, and the four fields for a rewriter, never null."""
     return cases.select(
+        *kept,
         "invoice_id",
         "payment_id",
         case_key().alias("key"),
@@ -88,6 +100,61 @@ def ask_rewriter(
     return _answers(outcomes)
 
 
+def reword_in_order(
+    cases: DataFrame, rewriter: Rewriter, limits: CallLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Call the rewriter now, in numbered calls that hold the same cases on every run.
+
+    Payments come in feed order, then unpaid invoices by id, `limits.batch_size` to a call. Returns
+    each case's ids, `place` and `call_no`, its `ai_explanation`, whether that was `reworded`, and
+    the `error` of a call that failed. Two cases with one key in one call share their reply.
+    """
+    order = [F.isnull("payment_id"), "payment_seq", "invoice_id"]
+    told = ("invoice_id", "payment_id", "payment_seq", "status", "explanation", "note_text")
+    placed = number_rows(materialize(cases.select(*told)), "place", order=order)
+    call_no = F.expr(f"(place - 1) div {limits.batch_size:d} + 1").alias("call_no")
+    requests = rewrite_requests(placed, call_no, "place")
+    if limits.parallel_calls:
+        requests = requests.repartition(limits.parallel_calls, "call_no")
+    else:
+        requests = spread_out(requests, "call_no")
+
+    def answer(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for chunk in chunks for row in chunk.to_pylist())
+        for _, members in groupby(rows, itemgetter("call_no")):
+            sent, replies, message = list(members), {}, None
+            try:
+                batch = [{name: row[name] for name in REQUEST_FIELDS} for row in sent]
+                replies = _replies_to(batch, rewriter, limits.timeout)
+            except Exception as error:
+                message = (str(error) or type(error).__name__).encode(errors="replace").decode()
+            for row in sent:
+                row.update(case_key=row["key"], reworded=row["key"] in replies, error=message)
+                row["ai_explanation"] = replies.get(row["key"], row["rule_reason"])
+            yield pa.RecordBatch.from_pylist(sent, _SENT)
+
+    in_order = requests.sortWithinPartitions("place")
+    return stage(in_order.mapInArrow(answer, from_arrow_schema(_SENT)))
+
+
+def call_log(sent: DataFrame) -> DataFrame:
+    """One row per call of `reword_in_order`. `kept_keys` are the cases that kept the rule text."""
+    kept = F.when(~F.col("reworded"), F.struct("place", "case_key"))
+    return sent.groupBy("call_no").agg(
+        F.count("*").alias("request_count"),
+        F.when(F.count("error") > 0, "failed").otherwise("answered").alias("outcome"),
+        F.min("error").alias("error"),
+        F.count_if("reworded").alias("reworded_count"),
+        F.sort_array(F.collect_list(kept))["case_key"].alias("kept_keys"),
+    )
+
+
+def warn_of_failed_calls(log: DataFrame) -> None:
+    """Give a `RewordingIncomplete` warning if a `call_log` has failed calls."""
+    failed = log.where(F.isnotnull("error")).withColumnRenamed("request_count", "cases")
+    _warn_of_failures([_failures(failed)])
+
+
 def valid_replies(replies: DataFrame) -> DataFrame:
     """The replies that have both a key and a text, which may be empty."""
     return REWRITE_REPLIES.conform(replies).dropna(subset=["case_key", "explanation"])

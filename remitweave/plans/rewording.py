@@ -15,13 +15,16 @@ from remitweave.operators.rewriting import DEFAULT_LIMITS, CallLimits, Rewriter
 from remitweave.plans.reconciliation import publish_json
 from remitweave.rewriters import URL_SETTING, HostedModel, StatusEcho
 from remitweave.rules import DEFAULT_RULES, UNMATCHED, Rules
-from remitweave.scaling.scratch import new_folder, stage
+from remitweave.scaling.scratch import concurrently, new_folder, stage
 from remitweave.sources.feeds import REWRITE_REPLIES
-from remitweave.sources.sinks import write_json
+from remitweave.sources.sinks import write_json, write_table
 
 # Offline stand-ins, with which a run can be rehearsed before anything is sent out.
 ECHO_ALL = StatusEcho()
 ECHO_UNLESS_UNMATCHED = StatusEcho(silent_on=(UNMATCHED,))
+ECHO_UNLESS_TOO_LONG = StatusEcho(silent_on=(UNMATCHED,), most_note_chars=2000)
+
+SMALL_CALLS = CallLimits(batch_size=50)
 
 _DECISION = (*CASE_KEY, "status", "suggested_action")
 
@@ -64,6 +67,29 @@ def hosted_model_explanations(
     return _reworded(Ledger.read(spark, data_dir, rules), model, limits)
 
 
+def rewrite_call_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rewriter: Rewriter = ECHO_UNLESS_TOO_LONG,
+    rules: Rules = DEFAULT_RULES,
+    limits: CallLimits = SMALL_CALLS,
+) -> DataFrame:
+    """Reword all cases and log every call: its outcome, its error and the cases left as they were.
+
+    Stores the log in `calls` and each case's wording in `explanations`. Warns if calls failed.
+    """
+    output_dir = output_dir or new_folder(spark)
+    sent = rewriting.reword_in_order(Ledger.read(spark, data_dir, rules).cases, rewriter, limits)
+    log, _ = concurrently(
+        spark,
+        lambda: write_table(rewriting.call_log(sent), f"{output_dir}/calls"),
+        lambda: write_table(sent.drop("place", "error"), f"{output_dir}/explanations"),
+    )
+    rewriting.warn_of_failed_calls(log)
+    return log
+
+
 def realign_rewrites(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Match the stored replies back to their cases by key; the last reply to a case counts."""
     cases = Ledger.read(spark, data_dir, rules).cases

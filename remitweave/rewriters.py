@@ -99,12 +99,17 @@ class HostedModel:
 class StatusEcho:
     """An offline rewriter for rehearsing a run: it answers each case with its status.
 
-    Like a real service it keeps no order, and it can leave cases of some statuses unanswered.
+    Like a real service it keeps no order, it can leave cases of some statuses unanswered, and it
+    can refuse a call whose notes have more than `most_note_chars` characters together.
     """
 
     silent_on: tuple[str, ...] = ()
+    most_note_chars: int | None = None
 
     def __call__(self, requests: list[dict[str, str]]) -> list[tuple[str, str]]:
+        limit = self.most_note_chars
+        if limit is not None and sum(len(request["note_text"]) for request in requests) > limit:
+            raise ValueError("request too long")
         return [
             (request["key"], f"LLM says: {request['flag']}")
             for request in reversed(requests)

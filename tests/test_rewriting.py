@@ -15,8 +15,10 @@ from remitweave.operators.rewriting import (
     CallLimits,
     RewordingIncomplete,
     apply_replies,
+    call_log,
     resume_rewording,
     reword_cases,
+    reword_in_order,
 )
 from remitweave.plans import rewording
 from remitweave.plans.reconciliation import reconcile_uploads
@@ -84,6 +86,36 @@ def test_only_the_batch_in_trouble_keeps_its_rule_texts(cases, trouble):
     assert wordings(reworded) == ["Rule 0.", "Rule 1.", "Rule 2.", "New.", "New.", "New."]
 
 
+def test_every_call_is_logged_with_its_own_outcome(cases):
+    def moody(requests):
+        if requests[0]["key"] == "P3":
+            raise PermissionError("wrong key")
+        if requests[0]["key"] == "P1":
+            time.sleep(20)
+        return [("P4", "New."), ("P2", "Not asked in this call.")]
+
+    latest_first = cases.withColumn("payment_seq", -F.substring("payment_id", 2, 1).cast("long"))
+    sent = reword_in_order(latest_first, moody, CallLimits(batch_size=2, timeout=1))
+    assert sorted(call_log(sent).collect()) == [
+        (1, 2, "answered", None, 1, ["P5"]),
+        (2, 2, "failed", "wrong key", 0, ["P3", "P2"]),
+        (3, 2, "failed", "TimeoutError", 0, ["P1", "I0"]),
+    ]
+    assert wordings(sent) == ["Rule 0.", "Rule 1.", "Rule 2.", "Rule 3.", "New.", "Rule 5."]
+
+
+def test_the_call_log_is_stored_with_the_wordings_and_failures_are_told(
+    spark, small_tables, tmp_path
+):
+    with pytest.warns(RewordingIncomplete, match="request too long") as warned:
+        rewording.rewrite_call_log(spark, small_tables, str(tmp_path))
+    log = spark.read.parquet(f"{tmp_path}/calls").collect()
+    explained = spark.read.parquet(f"{tmp_path}/explanations")
+    assert warned.pop(RewordingIncomplete).message.batches == sum(bool(c.error) for c in log)
+    assert explained.count() == sum(call.request_count for call in log)
+    assert explained.where("reworded").count() == sum(call.reworded_count for call in log)
+
+
 def test_stored_replies_must_have_the_reply_columns(spark, cases):
     with pytest.raises(MissingColumnsError, match="explanation"):
         apply_replies(cases, frame(spark, "rewrite_replies", []).drop("explanation"), F.lit(""))
