@@ -1,6 +1,7 @@
 """Reconcile a folder of invoice, payment and note files, and write the report as JSON.
 
-With --job, run one of the table jobs on a folder of Parquet tables instead.
+With --check, only account for the folder's files and records. With --replay, read again what an
+earlier run set aside for its dates. With --job, run a table job on a folder of Parquet tables.
 """
 
 from __future__ import annotations
@@ -8,13 +9,16 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from remitweave.operators.receipts import COUNTS
 from remitweave.operators.rewriting import DEFAULT_LIMITS, CallLimits
 from remitweave.plans.catalogue import jobs
-from remitweave.plans.reconciliation import reconcile_uploads
+from remitweave.plans.ingestion import check_delivery
+from remitweave.plans.reconciliation import reconcile_uploads, replay_quarantine
 from remitweave.rewriters import KEY_VARIABLE, NAME_SETTING, URL_SETTING, HostedModel
 from remitweave.rules import DEFAULT_RULES, STATUSES, Rules
 from remitweave.session import build_session
@@ -26,7 +30,11 @@ from remitweave.sources.sinks import write_table
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run what the arguments ask for and print what was written."""
     parser = _parser()
-    options = parser.parse_args(arguments)
+    options = parser.parse_intermixed_args(arguments)
+    if options.replay and (options.input or not options.date_format):
+        parser.error("--replay takes the output folder of an earlier run and a --date-format")
+    if not (options.replay or options.input):
+        parser.error("an input folder and an output folder are required")
     if bool(options.model_url) != bool(options.model):
         parser.error("--model-url and --model go together")
     for name in ("id_digits", "batch_size", "parallel_calls", "call_timeout"):
@@ -34,7 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(f"--{name.replace('_', '-')} must be at least 1")
 
     model = {URL_SETTING: options.model_url, NAME_SETTING: options.model} if options.model else {}
-    run = _run_table_job if options.job else _reconcile_files
+    modes = {"job": _run_table_job, "check": _check_files, "replay": _replay}
+    run = next((mode for name, mode in modes.items() if getattr(options, name)), _reconcile_files)
     try:
         result = run(build_session(options.master, model), options, Rules(options.id_digits))
     except (AnalysisException, FileExistsError, FileNotFoundError, MissingColumnsError) as error:
@@ -59,18 +68,45 @@ def _reconcile_files(spark: SparkSession, options: argparse.Namespace, rules: Ru
     return report.drop("orphan_payment_id", "explanation")
 
 
+def _check_files(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> DataFrame:
+    folder = Folder(spark, options.input, needs_ledger=False)
+    parsed = folder.parse(options.date_format)
+    receipts = check_delivery(folder.catalogue, parsed, options.output, rules)
+    for name, total in zip(COUNTS, receipts.groupBy().sum(*COUNTS).first()):
+        print(f"{name:<20}{total or 0:>12}")
+    print(f"{receipts.count()} receipts are in {options.output}/receipts")
+    return receipts
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> DataFrame:
+    model, limits = HostedModel.from_settings(spark), _limits(options)
+    outcomes = replay_quarantine(spark, options.output, options.date_format, rules, model, limits)
+    for outcome, count in sorted(outcomes.groupBy("outcome").count().collect()):
+        print(f"{outcome:<14}{count:>12}")
+    print(f"The updated report is in {options.output}/report")
+    return outcomes
+
+
 def _run_table_job(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> DataFrame:
     job, model = jobs()[options.job], HostedModel.from_settings(spark)
     offered = {"output_dir": options.output, "rules": rules, "rewriter": model}
-    offered["limits"] = _limits(options)
-    taken = {name: offered[name] for name in inspect.signature(job).parameters if offered.get(name)}
+    offered["date_formats"] = options.date_format
+    parameters = inspect.signature(job).parameters
+    if "limits" in parameters:
+        offered["limits"] = _limits(options, parameters["limits"].default)
+    taken = {name: offered[name] for name in parameters if offered.get(name)}
     result = write_table(job(spark, options.input, **taken), f"{options.output}/result")
     print(f"{result.count()} rows are in {options.output}/result")
     return result
 
 
-def _limits(options: argparse.Namespace) -> CallLimits:
-    return CallLimits(options.batch_size, options.call_timeout, options.parallel_calls)
+def _limits(options: argparse.Namespace, defaults: CallLimits = DEFAULT_LIMITS) -> CallLimits:
+    given = {
+        "batch_size": options.batch_size,
+        "timeout": options.call_timeout,
+        "parallel_calls": options.parallel_calls,
+    }
+    return replace(defaults, **{name: value for name, value in given.items() if value})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -78,9 +114,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="remitweave", description=__doc__, epilog=f"jobs: {', '.join(names)}"
     )
-    parser.add_argument("input", help="folder with invoices*.csv, payments*.csv and notes*.json")
+    parser.add_argument(
+        "input", nargs="?", help="folder with invoices*.csv, payments*.csv and notes*.json"
+    )
     parser.add_argument("output", help="folder for the report and the quarantine")
-    parser.add_argument("--job", choices=names, metavar="NAME", help="a table job; see below")
+    mode = parser.add_mutually_exclusive_group()
+    mode.add_argument("--job", choices=names, metavar="NAME", help="a table job; see below")
+    mode.add_argument("--check", action="store_true", help="only write a receipt for every file")
+    mode.add_argument(
+        "--replay", action="store_true", help="read quarantined dates again; needs no input folder"
+    )
     parser.add_argument(
         "--id-digits",
         type=int,
@@ -100,10 +143,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--model-url", help=f"its chat-completions endpoint; the key is read from {KEY_VARIABLE}"
     )
-    for option, default, meaning in (
-        ("--batch-size", DEFAULT_LIMITS.batch_size, "the most cases in one call to the model"),
-        ("--parallel-calls", DEFAULT_LIMITS.parallel_calls, "the most calls to the model at once"),
-        ("--call-timeout", DEFAULT_LIMITS.timeout, "seconds after which a call has failed"),
+    for option, meaning in (
+        ("--batch-size", "the most cases in one call to the model"),
+        ("--parallel-calls", "the most calls to the model at once"),
+        ("--call-timeout", "seconds after which a call has failed"),
     ):
-        parser.add_argument(option, type=int, default=default, metavar="N", help=meaning)
+        parser.add_argument(option, type=int, metavar="N", help=meaning)
     return parser

@@ -52,6 +52,12 @@ def mentioned_invoice_ids(text: Column | str, digits: int) -> Column:
     return F.transform(numbers, lambda number: F.concat(F.lit(INVOICE_PREFIX), number))
 
 
+def invoice_id_lengths(text: Column | str) -> Column:
+    """The distinct digit counts of all that is written like an invoice id, in ascending order."""
+    numbers = all_matches(text, EITHER_ID.replace("{n}", "+"), group=1)
+    return F.sort_array(F.array_distinct(F.transform(numbers, lambda number: F.length(number))))
+
+
 def with_bare_invoice_ids(text: Column | str, digits: int) -> Column:
     """The text with each invoice id, however it was written, reduced to its digits."""
     return F.regexp_replace(text, jvm_regex(_sized(EITHER_ID, digits)), "$1")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitweave.ledger import Ledger
-from remitweave.operators import audits, intake
+from remitweave.operators import audits, intake, receipts
 from remitweave.plans.reconciliation import write_quarantine
 from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.scaling.scratch import concurrently, new_folder, stage
@@ -43,7 +44,30 @@ def file_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
         uploads.unreadable(uploads.parse_uploads(files, feed), feed) for feed in LEDGER_FEEDS
     )
     folder = f"{output_dir or new_folder(spark)}/quarantine/files"
-    return write_table(reduce(DataFrame.union, rejects), folder).drop("raw")
+    return write_table(reduce(DataFrame.union, rejects), folder).drop("raw", "layout")
+
+
+def delivery_receipts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Account for every file of the `inbox_files` table and every record, before reconciling."""
+    files = INBOX_FILES.read(spark, data_dir)
+    parsed = {feed.name: uploads.parse_uploads(files, feed) for feed in LEDGER_FEEDS}
+    written = check_delivery(files.drop("body"), parsed, output_dir or new_folder(spark), rules)
+    return written.drop("id_lengths")
+
+
+def check_delivery(
+    files: DataFrame, parsed: Mapping[str, DataFrame], output_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Store a receipt for each file in `receipts`, and return them.
+
+    Warns of every file that was not read, and if no payment quotes an id of `rules.id_digits`.
+    """
+    issued = receipts.issue_receipts(files, parsed, rules.id_digits)
+    written = write_table(issued, f"{output_dir}/receipts")
+    receipts.warn_of_faults(written, rules.id_digits)
+    return written
 
 
 def accepted_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-import warnings
-from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitweave.functions.identifiers import invoice_id_lengths
 from remitweave.functions.logic import holds
 from remitweave.ledger import Ledger
 from remitweave.operators.cases import CASE_COLUMNS
+from remitweave.operators.receipts import warn_of_id_lengths
+from remitweave.operators.replay import trace_recovered
 from remitweave.operators.report import in_report_order, roll_up, with_record_key
 from remitweave.operators.rewriting import DEFAULT_LIMITS, CallLimits, Rewriter, reword_cases
 from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.scaling.scratch import concurrently, new_folder, stage
 from remitweave.sources import sinks, uploads
+from remitweave.sources.delivery import StoredDelivery
 from remitweave.sources.feeds import INBOX_FILES, INVOICES, LEDGER_FEEDS, MOMENT, PAYMENTS, Feed
 from remitweave.streaming.live_report import LiveReport
 
 Result = TypeVar("Result")
 
+# Common spellings of a date that files are not expected to use: 2024-01-31T10:00:00, 31.01.2024.
+FURTHER_DATE_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "dd.MM.yyyy")
+
 
 def reconcile_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
@@ -82,24 +88,64 @@ def reconcile_uploads(
     """Reconcile the parsed files of each feed, write the JSON report and return it as written.
 
     Unreadable files and records go to `quarantine/files` first, so they cause no id conflict.
-    The `unclaimed` files, which fit no feed, go there too. Warns if no payment quotes an invoice
-    id, which mostly means that `rules.id_digits` is wrong.
+    The `unclaimed` files, which fit no feed, go there too. The readable records are kept in
+    `records`, for `replay_quarantine`. Warns if no payment quotes an invoice id, which mostly means
+    that `rules.id_digits` is wrong.
     """
-    spark, folder = parsed[INVOICES.name].sparkSession, f"{output_dir}/report"
+    spark = parsed[INVOICES.name].sparkSession
     staged = concurrently(spark, *(partial(stage, parsed[feed.name]) for feed in LEDGER_FEEDS))
     ledger = Ledger.of(*map(uploads.as_feed, staged), rules)
-    unreadable = reduce(DataFrame.union, map(uploads.unreadable, staged, LEDGER_FEEDS))
-    if unclaimed is not None:
-        unreadable = unreadable.unionByName(unclaimed)
+    by_name = {feed.name: rows for feed, rows in zip(LEDGER_FEEDS, staged)}
     concurrently(
         spark,
-        lambda: sinks.write_table(unreadable, f"{output_dir}/quarantine/files"),
+        lambda: StoredDelivery(spark, output_dir).replace(by_name, unclaimed),
         lambda: ledger.prepare(*LEDGER_FEEDS),
     )
-    _warn_if_no_id_is_quoted(ledger)
-    records = partial(_records, ledger, rewriter, limits)
-    with_quarantine(ledger, output_dir, lambda: publish_json(records(), folder))
-    return with_record_key(sinks.read_report(spark, folder))
+    return _publish(ledger, output_dir, rewriter, limits)
+
+
+def quarantine_replay(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = FURTHER_DATE_FORMATS,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Run `reconcile_folder`, then win back what it set aside with `replay_quarantine`."""
+    output_dir = output_dir or new_folder(spark)
+    reconcile_folder(spark, data_dir, output_dir, rules)
+    return replay_quarantine(spark, output_dir, date_formats, rules)
+
+
+def replay_quarantine(
+    spark: SparkSession,
+    output_dir: str,
+    date_formats: Sequence[str],
+    rules: Rules = DEFAULT_RULES,
+    rewriter: Rewriter | None = None,
+    limits: CallLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Read again what an earlier run set aside for its dates, and bring its report up to date.
+
+    The delivered files are not needed. Recovered records take their old places among the stored
+    ones, so one of them can also put an accepted id in conflict and out of the report. Returns
+    every record replayed so far, with its `outcome`: the reason why it is still unreadable,
+    'repeat', 'missing_id', 'conflicting_id' or 'accepted'. Replaying again changes nothing.
+    """
+    delivery = StoredDelivery(spark, output_dir)
+    delivery.replay_dates(date_formats)
+    ledger = Ledger.of(*map(delivery.records, LEDGER_FEEDS), rules).prepare(*LEDGER_FEEDS)
+    report = _publish(ledger, output_dir, rewriter, limits)
+
+    def trace(feed: Feed, accepted: DataFrame) -> DataFrame:
+        recovered = delivery.records(feed).where("replayed")
+        rejected = spark.read.parquet(f"{output_dir}/quarantine/{feed.name}")
+        return trace_recovered(recovered, feed, accepted, rejected, report)
+
+    left = delivery.quarantine().where("replayed")
+    left = left.selectExpr("file_id", "record_no", "kind", "reason AS outcome")
+    traced = trace(INVOICES, ledger.invoices).union(trace(PAYMENTS, ledger.payments))
+    return traced.unionByName(left, allowMissingColumns=True)
 
 
 def report_upsert(
@@ -143,14 +189,16 @@ def write_quarantine(ledger: Ledger, output_dir: str) -> list[DataFrame]:
     return concurrently(ledger.spark, partial(write, INVOICES), partial(write, PAYMENTS))
 
 
-def _warn_if_no_id_is_quoted(ledger: Ledger) -> None:
-    payments, digits = ledger.payments, ledger.rules.id_digits
+def _publish(
+    ledger: Ledger, output_dir: str, rewriter: Rewriter | None, limits: CallLimits
+) -> DataFrame:
+    """Write a prepared ledger's JSON report and rejected rows, and return the report as written."""
+    payments, folder = ledger.payments, f"{output_dir}/report"
     if payments.where(F.isnotnull("quoted_invoice_id")).isEmpty() and not payments.isEmpty():
-        warnings.warn(
-            f"no payment reference holds an invoice id of {digits} digits; "
-            "if your ids have another length, set id_digits (--id-digits)",
-            stacklevel=3,
-        )
+        warn_of_id_lengths(payments.select(invoice_id_lengths("reference")), ledger.rules.id_digits)
+    records = partial(_records, ledger, rewriter, limits)
+    with_quarantine(ledger, output_dir, lambda: publish_json(records(), folder))
+    return with_record_key(sinks.read_report(ledger.spark, folder))
 
 
 def _records(ledger: Ledger, rewriter: Rewriter | None, limits: CallLimits) -> DataFrame:

@@ -47,13 +47,21 @@ def parse_folder(
 
 
 class Folder:
-    """The files under a folder. Raises FileNotFoundError if none holds invoices or payments.
+    """The files under a folder.
+
+    Raises FileNotFoundError if the caller `needs_ledger` and no file holds invoices or payments.
 
     Attributes:
         catalogue: each file's `file_id`, `path`, `length` and `kind`, a feed's name or 'other'.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        needs_ledger: bool = True,
+    ):
         files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
         # The reader leaves out empty files, which its list of inputs still has.
         listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
@@ -69,7 +77,7 @@ class Folder:
         # Spark holds the list of a folder's files in one place anyway; this is a part of that list.
         split_paths = F.collect_list(F.when(F.col("reading") == "split", F.col("path")))
         self._split_paths = dict(numbered.groupBy("kind").agg(split_paths).collect())
-        if not {INVOICES.name, PAYMENTS.name} & set(self._split_paths):
+        if needs_ledger and not {INVOICES.name, PAYMENTS.name} & set(self._split_paths):
             raise FileNotFoundError(f"{folder} holds no invoice or payment CSV files")
 
         self._spark, self._numbered = spark, numbered

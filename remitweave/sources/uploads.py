@@ -5,12 +5,14 @@ each file may order its columns differently, and every record needs its number w
 and, if it is unreadable, the reason. The parsers below are column expressions that run in the JVM.
 
 Each parser returns one row per record, or per unreadable file with `record_no` 0. `reason` and
-the `raw` content are set exactly on the rows that cannot be loaded.
+the `raw` content are set exactly on the rows that cannot be loaded. Such a CSV record also has its
+file's `layout`, as JSON, with which it can be parsed again.
 """
 
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -22,6 +24,7 @@ from remitweave.scaling.joins import spread_out
 from remitweave.sources.feeds import MOMENT, MONEY, NOTES, Feed
 
 BAD_FILE = "bad_file"
+BAD_DATE = "bad_date"
 
 # The spellings by which spreadsheets and data tools write a missing CSV value.
 NULL_WORDS = (
@@ -48,7 +51,7 @@ NULL_WORDS = (
 
 # Per type, how a valid value is spelt and what an invalid one is called.
 _SPELLINGS = {
-    MOMENT: (r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z", "bad_date"),
+    MOMENT: (r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z", BAD_DATE),
     MONEY: (r"\A-?\d{1,16}(\.\d{1,2})?\z", "bad_amount"),
 }
 
@@ -77,16 +80,24 @@ def parse_uploads(uploads: DataFrame, feed: Feed, date_formats: Sequence[str] =
     return type_csv_records(in_place.union(shared_out), feed, date_formats)
 
 
+def parse_again(rejects: DataFrame, feed: Feed, date_formats: Sequence[str]) -> DataFrame:
+    """Parse CSV records in the form of `unreadable` once more, with further date formats."""
+    places = ", ".join(f"{name} int" for name in ("width", *feed.values))
+    layout = F.from_json("layout", places).alias("layout")
+    records = rejects.select("file_id", "record_no", layout, "raw")
+    return type_csv_records(records, feed, date_formats)
+
+
 def loaded(parsed: DataFrame) -> DataFrame:
     """The records that could be read, typed, with their `file_id` and `record_no`."""
-    return parsed.where(F.isnull("reason")).drop("reason", "raw")
+    return parsed.where(F.isnull("reason")).drop("reason", "raw", "layout")
 
 
 def unreadable(parsed: DataFrame, feed: Feed) -> DataFrame:
     """The files and records that could not be read, with the reason and their raw content."""
     piece = {"piece"}.intersection(parsed.columns)
     return where_computed(parsed, F.isnotnull("reason")).select(
-        "file_id", "record_no", F.lit(feed.name).alias("kind"), "reason", "raw", *piece
+        "file_id", "record_no", F.lit(feed.name).alias("kind"), "reason", "raw", "layout", *piece
     )
 
 
@@ -129,7 +140,7 @@ def type_csv_records(records: DataFrame, feed: Feed, date_formats: Sequence[str]
                 values[name] = F.coalesce(values[name], *others)
         lost = (F.isnotnull(name) & values[name].isNull() for name in names)
         reason = reason.when(reduce(operator.or_, lost), fault)
-    return _parsed(named.withColumn("reason", reason), values)
+    return _parsed(named.withColumn("reason", reason), values, F.to_json("layout"))
 
 
 def type_note_lines(lines: DataFrame) -> DataFrame:
@@ -151,7 +162,21 @@ def _split_csv_files(files: DataFrame, feed: Feed) -> DataFrame:
 def _moment_in_format(text: str, pattern: str) -> Column:
     """The moment that a text spells, or null. `try_to_timestamp` would apply the session's zone."""
     as_json = F.to_json(F.struct(F.col(text).alias("moment")))
-    return F.from_json(as_json, f"moment {MOMENT}", {"timestampNTZFormat": pattern})["moment"]
+    read = F.from_json(as_json, f"moment {MOMENT}", {"timestampNTZFormat": pattern})
+    return F.when(F.col(text).rlike(_outline(pattern)), read["moment"])
+
+
+def _outline(pattern: str) -> str:
+    """A regular expression that checks what Spark does not: the case of literals, and the year."""
+    special = {"yyyy": r"(?!0000)\d{4}", "[": "(?:", "]": ")?", "''": "'"}
+
+    def outlined(part: re.Match) -> str:
+        if part[1] and part[0] not in special:
+            return r"\d+" if part[1] in "dMHms" and len(part[0]) <= 2 else ".*"
+        literal = part[0][1:-1].replace("''", "'") if len(part[0]) > 1 else part[0]
+        return special.get(part[0], re.escape(literal))
+
+    return r"\A" + re.sub(r"'(?:[^']|'')*'|([A-Za-z])\1*|.", outlined, pattern) + r"\z"
 
 
 def _csv_fields(record: Column) -> Column:
@@ -193,11 +218,14 @@ def _parse_note_arrays(files: DataFrame) -> DataFrame:
     return _parsed(records, {name: F.col("note")[name] for name in NOTES.values})
 
 
-def _parsed(records: DataFrame, values: dict[str, Column]) -> DataFrame:
+def _parsed(
+    records: DataFrame, values: dict[str, Column], layout: Column | None = None
+) -> DataFrame:
     return records.select(
         "file_id",
         F.col("record_no").cast("bigint"),
         *(value.alias(name) for name, value in values.items()),
         "reason",
         F.when(F.isnotnull("reason"), F.make_valid_utf8("raw")).alias("raw"),
+        F.when(F.isnotnull("reason"), layout).cast("string").alias("layout"),
     )

@@ -32,13 +32,20 @@ def wide_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def tables_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_tables(tables_root):
+    return os.path.join(tables_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(tables_root):
+    return os.path.join(tables_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
