@@ -3,10 +3,8 @@
 Most windows of a corpus occur once, and grouping them all would shuffle several times the corpus.
 So the documents are dealt into blocks of a few megabytes, and each block is visited three times:
 
-1. It counts its windows into a count-min sketch (Cormode and Muthukrishnan, 2005), in sparse form
-   at four bytes a window. The sketches are merged shard by shard, so the merged sketch grows with
-   the corpus and is never collected or broadcast. A shard tells each block which of its entries
-   it estimates at two or more. Estimates are never too low, so no repeat is lost.
+1. It counts its windows into a count-min sketch. The sketches of all blocks are merged, and the
+   block is told which of its windows are estimated at two or more. No repeat is lost that way.
 2. It takes a 128-bit digest of the words of those windows only. Spark groups the digests exactly,
    and tells the block which of them have a smaller `doc_id` in another block.
 3. It cuts the windows out of all but their first document.
@@ -28,27 +26,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from remitweave.llm.count_min import DIRECT_SHARDS, ShardedSketch
 from remitweave.llm.frames import whole_text
-from remitweave.llm.words import Words, as_list, covered, mix, utf8, window_hashes
+from remitweave.llm.words import Words, as_list, covered, window_hashes
 from remitweave.scaling.scratch import stage
 
 BLOCK_BYTES = 4 << 20
-SKETCH_DEPTH = 4
-# With this many counters per entry in each row, about 1 in 400 single windows looks repeated.
-SKETCH_WIDTH_FACTOR = 4
 
-_BLOCKS_PER_SHARD = 3
 _SAMPLE_RATE = 0.01
 _MOST_COPIES = 300
 _NO_ID = np.iinfo(np.int64).max
-_SKETCHES = "block long, shard long, once binary, often binary"
-_ANSWERS = "block long, shard long, entries binary"
 _DIGESTS = "block long, high long, low long, first_id long, digest_no int"
 _CUTS = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, *, window: int = 50, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    *,
+    window: int = 50,
+    block_bytes: int = BLOCK_BYTES,
+    direct_shards: int = DIRECT_SHARDS,
 ) -> DataFrame:
     """The documents without the words that lie in a window which a smaller `doc_id` also has.
 
@@ -58,7 +55,8 @@ def remove_repeated_passages(
 
     Everything else in `text` stays as it was, null included; a text that loses every word becomes
     empty. Repeats within a document, or between rows with the same `doc_id`, stay. A null id
-    counts as the largest. `docs` must give the same rows each time that it is read.
+    counts as the largest. `docs` must give the same rows each time that it is read. `block_bytes`
+    and `direct_shards` only lay out the work; see `count_min`.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -71,11 +69,11 @@ def remove_repeated_passages(
         F.struct(F.isnull(text_name).alias("no_text"), *others).alias("rest"),
     )
     rows, block_count = _deal_into_blocks(rows, block_bytes)
-    read_block = partial(_Block, window=window, shards=math.ceil(block_count / _BLOCKS_PER_SHARD))
+    sketch = ShardedSketch(block_count, direct_shards)
+    read_block = partial(_Block, window=window, sketch=sketch)
     blocks = rows.groupBy("block")
 
-    sketches = blocks.applyInArrow(lambda block: read_block(block).sketch(), _SKETCHES)
-    suspects = sketches.groupBy("shard").applyInArrow(_estimate_repeats, _ANSWERS)
+    suspects = sketch.answers(blocks, lambda block: read_block(block).addresses)
     digests = blocks.cogroup(suspects.groupBy("block")).applyInArrow(
         lambda block, answers: read_block(block).digests(answers), _DIGESTS
     )
@@ -128,24 +126,12 @@ def _deal_into_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int
 class _Block:
     """The windows of one block. Nothing that it sends or is told depends on the order of rows."""
 
-    def __init__(self, rows: pa.Table, window: int, shards: int):
-        self._rows, self._window = rows, window
+    def __init__(self, rows: pa.Table, window: int, sketch: ShardedSketch):
+        self._rows, self._window, self._sketch = rows, window, sketch
         self._texts = rows["text"].combine_chunks()
         self._words = Words.between_spaces(self._texts)
         self._starts = self._words.window_starts(window)
-        hashes = window_hashes(self._words.hashes(), window)[self._starts]
-        # The upper half of an address is the shard of the sketch, the lower the entry within it.
-        self._addresses = (hashes >> 32) % np.uint64(shards) << 32 | hashes & 0xFFFFFFFF
-
-    def sketch(self) -> pa.Table:
-        """Per shard, the entries that this block counts once, and those it counts more often."""
-        addresses, counts = np.unique(self._addresses, return_counts=True)
-        shard_of, entries = (addresses >> 32).astype(np.int64), addresses.astype(np.uint32)
-        shards = shard_of[np.flatnonzero(np.diff(shard_of, prepend=-1))]
-        columns = {"block": self._number(len(shards)), "shard": shards}
-        for name, chosen in (("once", counts == 1), ("often", counts > 1)):
-            columns[name] = _pack(entries[chosen], np.searchsorted(shard_of[chosen], shards))
-        return pa.table(columns)
+        self.addresses = sketch.addresses(window_hashes(self._words.hashes(), window)[self._starts])
 
     def digests(self, answers: pa.Table) -> pa.Table:
         """Each distinct suspect window, with the smallest id that has it in this block."""
@@ -153,7 +139,7 @@ class _Block:
         halves = digests.view(np.int64).reshape(-1, 2)
         return pa.table(
             {
-                "block": self._number(len(digests)),
+                "block": pa.repeat(self._rows["block"][0], len(digests)),
                 "high": halves[:, 0],
                 "low": halves[:, 1],
                 "first_id": _smallest(self._ids_at(starts), digest_nos, len(digests)),
@@ -186,10 +172,7 @@ class _Block:
 
     def _suspects(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The windows estimated repeated: their starts, their digests' numbers, and the digests."""
-        entries, bounds = _unpack(answers["entries"])
-        shards = np.repeat(answers["shard"].to_numpy(), np.diff(bounds)).astype(np.uint64)
-        suspect = pc.is_in(self._addresses, pa.array(shards << 32 | entries))
-        starts = self._starts[suspect.to_numpy(zero_copy_only=False)]
+        starts = self._starts[self._sketch.is_repeated(self.addresses, answers)]
 
         lengths = self._words.ends - self._words.starts + 1
         ends = np.cumsum(lengths)
@@ -202,42 +185,6 @@ class _Block:
     def _ids_at(self, starts: np.ndarray) -> np.ndarray:
         return self._rows["id"].to_numpy()[self._words.owners[starts]]
 
-    def _number(self, times: int) -> np.ndarray:
-        return np.repeat(self._rows["block"].to_numpy()[:1], times)
-
-
-def _estimate_repeats(sketches: pa.Table) -> pa.Table:
-    """Merge the blocks' sketches of one shard, and return each block's entries that reach two."""
-    (once, once_bounds), (often, often_bounds) = map(_unpack, sketches.select(["once", "often"]))
-    entries = np.concatenate([once, often]).astype(np.uint64)
-    counts = np.repeat(np.uint32([1, 2]), [len(once), len(often)])
-    width = np.uint64(SKETCH_WIDTH_FACTOR * len(entries))
-    repeated = np.ones(len(entries), bool)
-    for row in range(SKETCH_DEPTH):
-        cells = (mix(entries | np.uint64(row << 32)) % width).view(np.int64)
-        counters = np.zeros(width, np.uint32)
-        np.add.at(counters, cells, counts)
-        repeated &= counters[cells] >= 2
-
-    senders = np.tile(np.arange(len(sketches), dtype=np.int32), 2)
-    senders = np.repeat(senders, np.append(np.diff(once_bounds), np.diff(often_bounds)))[repeated]
-    order = np.argsort(senders, kind="stable")
-    answered, firsts = np.unique(senders[order], return_index=True)
-    packed = _pack(entries[repeated][order].astype(np.uint32), firsts)
-    return sketches.select(["block", "shard"]).take(answered).append_column("entries", packed)
-
-
-def _pack(entries: np.ndarray, firsts: np.ndarray) -> pa.Array:
-    """32-bit entries as binary values, each of which begins at one of `firsts`."""
-    offsets = (np.append(firsts, len(entries)) * entries.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries)]
-    return pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
-
-
-def _unpack(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = utf8(packed.combine_chunks())
-    return data.view(np.uint32), offsets // 4
-
 
 def _smallest(ids: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
     smallest = np.full(group_count, _NO_ID)

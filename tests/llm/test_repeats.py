@@ -5,8 +5,9 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from remitweave.llm import repeats
+from remitweave.llm import count_min, repeats
 from remitweave.llm.jobs import repeated_passages
 from remitweave.llm.repeats import drop_repeated_passages, remove_repeated_passages
 from remitweave.llm.statements import WORDS_LEFT_AFTER_REPEATS
@@ -46,11 +47,13 @@ def test_only_later_documents_lose_a_passage_and_the_rest_keeps_its_layout(spark
     ]
 
 
-def test_overlapping_repeats_across_many_blocks_and_shards(wide_spark):
+@pytest.mark.parametrize("direct_shards", [1000, 0], ids=["direct", "relayed"])
+def test_overlapping_repeats_across_many_blocks_and_shards(wide_spark, direct_shards):
     draw = random.Random(3)
     texts = (" ".join(draw.choices("abcde", k=draw.randrange(60))) for _ in range(300))
     rows = [(draw.randrange(250), text) for text in texts]
-    cut = remove_repeated_passages(documents(wide_spark, rows), window=6, block_bytes=500)
+    layout = {"block_bytes": 500, "direct_shards": direct_shards}
+    cut = remove_repeated_passages(documents(wide_spark, rows), window=6, **layout)
     assert summary(cut) == bag(by_lookup(rows, 6))
 
 
@@ -88,7 +91,7 @@ def test_the_merged_sketch_reports_every_repeat_and_few_single_entries():
         "once": [shared.tobytes() + first.tobytes(), second.tobytes() + shared.tobytes()],
         "often": [b"", often.tobytes()],
     }
-    answers = repeats._estimate_repeats(pa.table(sketches))["entries"].to_pylist()
+    answers = count_min._estimate_repeats(pa.table(sketches))["entries"].to_pylist()
     for answer, repeated in zip(answers, [set(shared), {*shared, *often}], strict=True):
         assert repeated <= set(np.frombuffer(answer, np.uint32))
         assert len(answer) // 4 < len(repeated) + 200
@@ -99,6 +102,15 @@ def test_the_texts_are_shuffled_once(spark, small_tables):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_relays_take_odd_rows_and_shuffle_the_texts_once_too(spark, tmp_path):
+    rows = [*odd_rows(), (950, "again " * 50), (1, prose("long", 80))]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    cut = remove_repeated_passages(docs, block_bytes=5000, direct_shards=0)
+    assert summary(cut) == bag(by_lookup(rows, 50))
+    assert plan_of(cut).count("FileScan parquet") == 1
+
+
 def test_the_job_agrees_with_its_sql(spark, small_tables):
     expected = ask_duckdb(small_tables, WORDS_LEFT_AFTER_REPEATS)
     assert any(n_removed for _, _, n_removed, _ in expected)
