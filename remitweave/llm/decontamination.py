@@ -2,7 +2,8 @@
 
 "Mia walks 3 miles" and "Omar walks 12 km" both become the template "<name> walks <number> <unit>".
 Windows of the templates are hashed and joined. A match is then confirmed by its slots: if the
-question names Mia twice, the document must use one name in both places.
+question names Mia twice, the document must use one name in both places. A slot may hold several
+words, such as "Mary Ann" or "twenty-five".
 
 Names are told by their capital, so every text is also read a second time without names. That
 finds a question whose case was changed.
@@ -29,7 +30,7 @@ from remitweave.llm.words import as_list, row_chunks
 from remitweave.scaling.scratch import stage
 
 _WINDOWS = (
-    "id long, text_key long, key long, position long, words long, "
+    "id long, text_key long, key long, words long, places array<long>, "
     "kinds array<tinyint>, values array<long>"
 )
 _ASSESSMENT = pa.struct(
@@ -88,8 +89,8 @@ def find_benchmark_matches(
         return pa.array([_best(found, words, matching) for found, words in pairs], _ASSESSMENT)
 
     match = F.struct(
-        F.expr("doc.position - item.position").alias("shift"),
-        "item.position",
+        F.expr("doc.places[0] - item.places[0]").alias("shift"),
+        "item.places",
         "item.kinds",
         F.col("item.values").alias("asked"),
         F.col("doc.values").alias("found"),
@@ -145,8 +146,7 @@ def _item_windows(
 ) -> Iterator[pa.RecordBatch]:
     for rows in row_chunks(batches):
         for templates in Templates.readings(rows["text"]):
-            words = templates.words
-            own_size = np.minimum(words.counts, matching.window)[words.owners]
+            own_size = np.minimum(templates.text_sizes(), matching.window)
             for size in range(min(matching.shortest_item, matching.window), matching.window + 1):
                 starts, keys = templates.windows(size)
                 fits = own_size[starts] == size
@@ -170,18 +170,19 @@ def _doc_windows(
 def _window_rows(
     rows: pa.RecordBatch, templates: Templates, starts: np.ndarray, keys: np.ndarray, size: int
 ) -> pa.RecordBatch:
-    owners = templates.words.owners[starts]
-    places = (starts[:, None] + np.arange(size)).ravel()
+    owners = templates.words.owners[templates.places[starts]]
+    terms = (starts[:, None] + np.arange(size)).ravel()
+    places = templates.places[terms] - np.repeat(templates.words.bounds[owners], size)
     bounds = np.arange(len(starts) + 1, dtype=np.int32) * size
     return pa.record_batch(
         {
             "id": rows["id"].take(owners),
             "text_key": rows["text_key"].take(owners),
             "key": keys,
-            "position": starts - templates.words.bounds[owners],
             "words": templates.words.counts[owners],
-            "kinds": pa.ListArray.from_arrays(bounds, templates.kinds[places]),
-            "values": pa.ListArray.from_arrays(bounds, templates.values[places].view(np.int64)),
+            "places": pa.ListArray.from_arrays(bounds, places),
+            "kinds": pa.ListArray.from_arrays(bounds, templates.kinds[terms]),
+            "values": pa.ListArray.from_arrays(bounds, templates.values[terms].view(np.int64)),
         }
     )
 
@@ -199,19 +200,19 @@ def _bloom_filter(windows: DataFrame) -> np.ndarray:
 
 
 class _Match(NamedTuple):
-    """A window at `position` in an item and `shift` words later in a document, word by word."""
+    """A window's terms at `places` in an item, found `shift` words later in a document."""
 
     shift: int
-    position: int
+    places: list[int]
     kinds: list[int]
     asked: list[int]
     found: list[int]
 
 
 def _unpack(matches: pa.ListScalar) -> list[_Match]:
-    shifts, positions, *per_word = matches.values.flatten()
-    tables = (lists.flatten().to_numpy().reshape(len(lists), -1).tolist() for lists in per_word)
-    return sorted(map(_Match, as_list(shifts), as_list(positions), *tables))
+    shifts, *per_term = matches.values.flatten()
+    tables = (lists.flatten().to_numpy().reshape(len(lists), -1).tolist() for lists in per_term)
+    return sorted(map(_Match, as_list(shifts), *tables))
 
 
 def _best(matches: list[_Match], item_words: int, matching: Matching) -> tuple:
@@ -231,27 +232,27 @@ def _best(matches: list[_Match], item_words: int, matching: Matching) -> tuple:
 
 def _assess(matches: list[_Match], item_words: int, matching: Matching) -> tuple:
     windows_by_shift = Counter(match.shift for match in matches)
-    aligned, kinds = {}, {}
-    # Where alignments compete for a word, the one with the most windows comes last and wins.
-    for match in sorted(matches, key=lambda match: windows_by_shift[match.shift]):
-        words = zip(match.kinds, match.asked, match.found)
-        for place, (kind, asked, found) in enumerate(words, start=match.position):
+    aligned, kinds, covered = {}, {}, set()
+    # Where windows compete for a word, the last wins: the commonest shift, then an unchanged one.
+    for match in sorted(matches, key=lambda m: (windows_by_shift[m.shift], m.asked == m.found)):
+        covered.update(range(match.places[0], match.places[-1] + 1))
+        for place, kind, asked, found in zip(match.places, match.kinds, match.asked, match.found):
             aligned[place], kinds[place] = (asked, found), max(kind, kinds.get(place, WORD))
 
     runs: dict[int, int] = {}
     for place, (asked, found) in sorted(aligned.items()):
         if asked == found:
             runs[place] = runs.get(place - 1, 0) + 1
-    needed, coverage = min(matching.passage, item_words), len(aligned) / item_words
+    needed, coverage = min(matching.passage, item_words), len(covered) / item_words
     consistency = _slot_consistency(
         (kinds[place], *aligned[place]) for place in sorted(aligned) if kinds[place] != WORD
     )
     contaminated = max(runs.values(), default=0) >= needed or (
-        len(aligned) >= needed
+        len(covered) >= needed
         and coverage >= matching.coverage
         and consistency >= matching.consistency
     )
-    first_word = min(match.shift + match.position for match in matches)
+    first_word = min(match.shift + match.places[0] for match in matches)
     return contaminated, coverage, consistency, len(aligned) - len(runs), first_word
 
 

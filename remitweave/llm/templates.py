@@ -33,32 +33,57 @@ PRONOUNS = "he she him her his hers himself herself".split()
 
 
 class Templates(NamedTuple):
-    """The words of some texts, each with its kind, and its lower case's hash as its value."""
+    """Some texts as terms, which are words or slots of several words.
+
+    Attributes:
+        places: the number among `words` of each term's last word.
+        kinds: each term's kind, and `values` the hash of its lower case.
+        reading: which of the two `readings` this is. Their windows never match each other.
+    """
 
     words: Words
+    places: np.ndarray
     kinds: np.ndarray
     values: np.ndarray
+    reading: int
 
     @classmethod
     def readings(cls, texts: pa.Array) -> tuple[Templates, Templates]:
-        """The texts with names as placeholders, and with names as ordinary words.
+        """The texts with all placeholders, and word by word with names as ordinary words.
 
-        A name is a capitalised word other than a stop word, wherever in a sentence it stands. So a
-        passage has the same template on its own as inside another text.
+        A name is a run of capitalised words other than stop words, wherever in a sentence it
+        stands. So a passage has the same template on its own as inside another text. A name is
+        known by its last word, since the first may only open the sentence. A number takes in the
+        number words after it, as in "twenty-five" or "3 million".
         """
         cased = Words.without_punctuation(texts)
         values = cased.lowered().hashes()
+        spelt = _among(values, NUMBER_WORDS)
         kinds = np.full(len(values), WORD, np.int8)
         kinds[_among(values, [*UNITS, *(f"{unit}s" for unit in UNITS)])] = UNIT
-        kinds[is_digit(cased.data[cased.starts]) | _among(values, NUMBER_WORDS)] = NUMBER
+        kinds[is_digit(cased.data[cased.starts]) | spelt] = NUMBER
+        word_by_word = cls(cased, np.arange(len(values)), kinds, values, reading=1)
 
         named = pc.utf8_is_title(cut_at(cased.data, cased.starts)).to_numpy(zero_copy_only=False)
         named[named] = ~_among(values[named], STOP_WORDS)
-        named = (named | _among(values, PRONOUNS)) & (kinds == WORD)
-        return cls(cased, np.where(named, np.int8(NAME), kinds), values), cls(cased, kinds, values)
+        named &= kinds == WORD
+        in_number = _continues(cased, kinds == NUMBER, spelt)
+        is_last = np.ones(len(values), bool)
+        is_last[np.append(_continues(cased, named, named), in_number) - 1] = False
+        places = np.flatnonzero(is_last)
+
+        named |= _among(values, PRONOUNS) & (kinds == WORD)
+        term_kinds, term_values = np.where(named, np.int8(NAME), kinds)[places], values[places]
+        np.add.at(term_values, np.searchsorted(places, in_number), mix(values[in_number - 1]))
+        return cls(cased, places, term_kinds, term_values, reading=0), word_by_word
+
+    def text_sizes(self) -> np.ndarray:
+        """For each term, how many terms its text has."""
+        counts = np.diff(np.searchsorted(self.places, self.words.bounds))
+        return np.repeat(counts, counts)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the key of every window.
+        """The first term and the key of every window.
 
         A window of mostly placeholders would match any list or table, so it keeps its values.
         """
@@ -69,8 +94,17 @@ class Templates(NamedTuple):
         vague = 2 * (slots[size:] - slots[: len(keys)]) > size + 2
         if vague.any():
             keys[vague] = window_hashes(self.values, size)[vague]
-        starts = self.words.window_starts(size)
-        return starts, keys[starts].view(np.int64)
+        owners = self.words.owners[self.places]
+        starts = np.flatnonzero(owners[: len(keys)] == owners[size - 1 :])
+        return starts, keys[starts].view(np.int64) ^ self.reading
+
+
+def _continues(words: Words, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The words of the kind `after` that follow one of the kind `before` with a space or hyphen."""
+    later = np.flatnonzero(before[:-1] & after[1:]) + 1
+    gap = words.ends[later - 1]
+    adjacent = (words.starts[later] == gap + 1) & (words.owners[later] == words.owners[later - 1])
+    return later[adjacent & np.isin(words.data[gap], list(b" -"))]
 
 
 def _among(values: np.ndarray, vocabulary: Iterable[str]) -> np.ndarray:

@@ -26,6 +26,15 @@ CASES = {
     "in capitals": (ORIGINAL.upper(), True),
     "in lower case without marks": (re.sub(r"\W+", "\n", ORIGINAL.lower()), True),
     "other values": (QUESTION.format("Omar", "Zoé", "Omar", "1,250.5", "seven", "km"), True),
+    "values of several words": (
+        QUESTION.format("Mary Ann", "Jean-Luc Roy", "Mary Ann", "twenty-five", "2 hundred", "km"),
+        True,
+    ),
+    "long names that do not recur": (
+        "Mary Ann cycles 5 km to the market, and Jo Roy walks 2 feet to the same place. Afterwards "
+        "Cy Fox rides home along the river. How much farther does Eve Li travel than Kim Oh?",
+        False,
+    ),
     "a word added": (ORIGINAL.replace("same", "very same").replace("much", "very much"), True),
     "a long part": (ORIGINAL[:80], True),
     "names that do not recur": (
@@ -80,6 +89,14 @@ def test_odd_rows_odd_items_and_an_item_in_a_third_of_the_documents(wide_spark):
     assert bag(verdicts) == bag([(i, 1) for i, _ in dirty] + [(i, 0) for i, _ in clean])
 
 
+def test_long_values_in_an_item_match_short_ones_and_its_edges_do_not_blur(spark):
+    asked = "Ann Lee gave twenty-five apples to Bo Diaz, so who thanks Ann Lee"
+    texts = ["Raj gave 7 apples to Cy, so who thanks Raj", f"Quiz {asked} Next Page"]
+    docs = documents(spark, enumerate(texts))
+    found = find_benchmark_matches(docs, documents(spark, [(1, asked)], ITEMS))
+    assert bag(found["doc_id", "contaminated", "changed_slots"]) == bag([(0, 1, 4), (1, 1, 0)])
+
+
 def test_an_empty_benchmark_leaves_everything(spark):
     docs = documents(spark, [(1, ORIGINAL)])
     assert bag(drop_contaminated(docs, documents(spark, [], ITEMS))) == bag(docs)
