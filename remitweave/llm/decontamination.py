@@ -27,8 +27,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 from remitweave.llm.frames import broadcast_if_few, identity, join_on_identity, whole_text
 from remitweave.llm.templates import NUMBER, WORD, Templates
 from remitweave.llm.words import as_list, row_chunks
+from remitweave.scaling.joins import among
 from remitweave.scaling.scratch import stage
 
+# A window that items hold more often than this, counting both readings, is a stock phrase.
+STOCK_COUNT = 32
+
+_WINDOW_BYTES = 256
 _WINDOWS = (
     "id long, text_key long, key long, words long, places array<long>, "
     "kinds array<tinyint>, values array<long>"
@@ -66,19 +71,27 @@ class Matching:
 
 
 def find_benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    stock_count: int = STOCK_COUNT,
 ) -> DataFrame:
-    """One row for each document and benchmark item (`item_id`, `text`) that share a window.
+    """One row for each document and benchmark item (`item_id`, `text`) that it may hold.
 
     Besides `doc_id`, `text_key` and `item_id`, it describes the best occurrence: whether it makes
     the document `contaminated`, its `coverage` of the item, its `slot_consistency`, the number of
     `changed_slots` and its `first_word` in the document. Rows with one id and text count once.
+    Items with one text go by their smallest id, and `copies` is their number.
 
-    A Bloom filter of at most 32 MB keeps the windows that no item has out of the join.
+    A Bloom filter of at most 32 MB keeps the windows that no item has out of the join. A stock
+    phrase does not pair a document with every item that has it, unless it is long enough to be a
+    match by itself. No contaminated pair is lost that way, whatever the `stock_count`.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    item_windows = stage(_texts(items).mapInArrow(partial(_item_windows, matching), _WINDOWS))
+    items = benchmark.select("item_id", "text").distinct().groupBy("text")
+    items = items.agg(F.min("item_id").alias("doc_id"), F.count("*").alias("copies"))
+    item_windows = _texts(items).mapInArrow(partial(_item_windows, matching), _WINDOWS)
+    item_windows = stage(item_windows.join(items.select(identity(items)[1], "copies"), "text_key"))
     sizes = [size for (size,) in item_windows.select(F.size("kinds")).distinct().collect()]
     known = spark.sparkContext.broadcast(_bloom_filter(item_windows))
     doc_windows = _texts(docs).mapInArrow(partial(_doc_windows, sizes, known), _WINDOWS)
@@ -88,21 +101,19 @@ def find_benchmark_matches(
         pairs = zip(map(_unpack, matches), as_list(item_words))
         return pa.array([_best(found, words, matching) for found, words in pairs], _ASSESSMENT)
 
-    match = F.struct(
-        F.expr("doc.places[0] - item.places[0]").alias("shift"),
-        "item.places",
-        "item.kinds",
-        F.col("item.values").alias("asked"),
-        F.col("doc.values").alias("found"),
+    found = doc_windows.selectExpr(
+        "id AS doc_id", "text_key", "key", "places[0] AS place", "values AS found"
+    )
+    asked = item_windows.withColumnsRenamed(
+        {"id": "item_id", "text_key": "item_key", "values": "asked"}
     )
+    match = F.expr("struct(place - places[0] AS shift, places, kinds, asked, found)")
     return (
-        doc_windows.alias("doc")
-        .join(broadcast_if_few(item_windows, row_bytes=200).alias("item"), "key")
-        .groupBy("doc.id", "doc.text_key", "item.id", "item.text_key", "item.words")
-        .agg(F.collect_set(match))
-        .toDF("doc_id", "text_key", "item_id", "item_key", "item_words", "matches")
-        .withColumn("best", assess("matches", "item_words"))
-        .select("doc_id", "text_key", "item_id", "best.*")
+        _join_windows(found, asked, matching, stock_count)
+        .groupBy("doc_id", "text_key", "item_id", "item_key", "copies", "words")
+        .agg(F.collect_set(match).alias("matches"))
+        .withColumn("best", assess("matches", "words"))
+        .select("doc_id", "text_key", "item_id", "copies", "best.*")
     )
 
 
@@ -117,7 +128,8 @@ def contamination_report(
     """
     matches = stage(find_benchmark_matches(docs, benchmark, matching)).where("contaminated")
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "changed_slots"))
-    found = matches.groupBy("doc_id", "text_key").agg(F.count("*").alias("n"), best.alias("best"))
+    per_document = matches.groupBy("doc_id", "text_key")
+    found = per_document.agg(F.sum("copies").alias("n"), best.alias("best"))
     keys = docs.select(identity(docs))
     return join_on_identity(keys, stage(found), "left", [keys["doc_id"], keys["text_key"]]).select(
         keys["doc_id"],
@@ -141,6 +153,44 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(*identity(docs), whole_text()).toDF("id", "text_key", "text")
 
 
+def _join_windows(
+    found: DataFrame, asked: DataFrame, matching: Matching, stock_count: int
+) -> DataFrame:
+    """All equal windows of each document and item that can be a match.
+
+    Where an item's stock phrases cannot make a match by themselves, they are looked up only for
+    the documents that share another window with it.
+    """
+    stock_keys = asked.groupBy("key").count().where(F.col("count") > stock_count)
+    if stock_keys.isEmpty():
+        return found.join(broadcast_if_few(asked, _WINDOW_BYTES), "key")
+
+    stock = stage(among(asked, stock_keys, "key"))
+    deferred = stage(stock.join(_unproven(stock, matching), "item_key", "left_semi"))
+    leading = stage(asked.join(deferred, ["item_key", "key"], "left_anti"))
+    found = stage(found)
+    met = found.join(broadcast_if_few(leading, _WINDOW_BYTES), "key")
+    candidates = met.select("doc_id", "text_key", "item_key").distinct()
+    wanted = candidates.join(broadcast_if_few(deferred, _WINDOW_BYTES), "item_key")
+    in_document = F.struct("doc_id", "text_key", "key").alias("in_document")
+    completed = wanted.select("*", in_document).join(
+        found.select("place", "found", in_document), "in_document"
+    )
+    return met.union(completed.select(met.columns))
+
+
+def _unproven(windows: DataFrame, matching: Matching) -> DataFrame:
+    """The items that a document would not hold even if it had all these windows of theirs."""
+    places = F.flatten(F.collect_list(F.sequence(F.array_min("places"), F.array_max("places"))))
+    items = windows.groupBy("item_key", "words").agg(
+        F.sort_array(F.array_distinct(places)).alias("covered")
+    )
+    needed, size = F.least(F.lit(matching.passage), "words").cast("int"), F.size("covered")
+    passages = F.filter("covered", lambda at, n: F.get("covered", n + needed - 1) < at + needed)
+    enough = (size >= needed) & (size / F.col("words") >= matching.coverage)
+    return items.where((F.size(passages) == 0) & ~enough).select("item_key")
+
+
 def _item_windows(
     matching: Matching, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -97,6 +97,27 @@ def test_long_values_in_an_item_match_short_ones_and_its_edges_do_not_blur(spark
     assert bag(found["doc_id", "contaminated", "changed_slots"]) == bag([(0, 1, 4), (1, 1, 0)])
 
 
+def test_a_stock_phrase_makes_no_pairs_and_no_match_is_lost(wide_spark):
+    phrase, preamble = "which of the following is the most likely cause of", prose("preamble", 14)
+    items = [(n, f"{phrase} topic{n} {prose(n, 4)}") for n in range(60)]
+    items += [(n, f"{preamble} topic{n} {prose(n, 20)}") for n in range(100, 120)]
+    rows = [(n, f"{prose(-n, 20)} {phrase} rain") for n in range(1, 90)]
+    rows += [(None, items[3][1]), (200, f"{items[5][1]}. {items[6][1]}"), (201, preamble)]
+    docs, benchmark = documents(wide_spark, rows), documents(wide_spark, items, ITEMS)
+
+    every_pair = find_benchmark_matches(docs, benchmark, stock_count=10**6).collect()
+    matches = [row for row in every_pair if row.contaminated]
+    assert len(every_pair) > 5000 and len(matches) == 23
+    assert bag(find_benchmark_matches(docs, benchmark)) == bag(matches)
+
+
+def test_copies_of_an_item_are_compared_once_and_all_counted(spark):
+    docs = documents(spark, [(1, ORIGINAL)])
+    benchmark = documents(spark, [(n, ORIGINAL) for n in range(5, 505)], ITEMS)
+    assert find_benchmark_matches(docs, benchmark).count() == 1
+    assert contamination_report(docs, benchmark)["n_items", "item_id"].first() == (500, 5)
+
+
 def test_an_empty_benchmark_leaves_everything(spark):
     docs = documents(spark, [(1, ORIGINAL)])
     assert bag(drop_contaminated(docs, documents(spark, [], ITEMS))) == bag(docs)
