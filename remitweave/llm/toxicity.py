@@ -21,8 +21,8 @@ from remitweave.llm.training import AdaGrad, Rows, collect_examples, minibatches
 from remitweave.llm.words import Words
 
 BUCKETS = 1 << 20
-# Each word also counts by its beginning, so that its inflections share what is learned.
-STEM_BYTES = 5
+# Each word also counts by its beginnings, so that its inflections share what is learned.
+STEM_BYTES = (4, 5, 6, 7)
 THRESHOLD = 0.3
 
 _BATCH_ROWS = 64
@@ -55,6 +55,7 @@ def fit_toxicity_model(
     *,
     factors: int = 4,
     epochs: int = 3,
+    dropout: float = 0.3,
     max_examples: int = 30_000,
     max_features: int = 12_000_000,
 ) -> FactorizationMachine:
@@ -62,18 +63,22 @@ def fit_toxicity_model(
 
     Args:
         factors: the length of a term's vector; 0 leaves plain logistic regression.
+        dropout: the share of an example's terms that each step hides. The model then learns
+            every insult of a text, and not only the one that suffices to explain its label.
         max_examples: the most labelled documents to learn from, drawn by a hash.
         max_features: the most terms that those may have together, at four bytes each.
 
     Null labels, null ids and ids without a document are ignored. A document that is labelled both
     ways counts as toxic. Without any example, every text scores 0.5.
     """
+    if not 0 <= dropout < 1:
+        raise ValueError(f"dropout must be at least 0 and below 1, not {dropout}")
     verdicts = labels.where(F.col("toxic").isin(0, 1) & F.isnotnull("doc_id"))
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     drawn = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
     rows, toxic = collect_examples(labelled, hashed_terms, max_examples, max_features)
-    return _fit(rows, toxic, factors, epochs)
+    return _fit(rows, toxic, factors, epochs, dropout)
 
 
 def score_toxicity(
@@ -95,8 +100,12 @@ def score_toxicity(
 def hashed_terms(texts: pa.Array) -> Rows:
     """The buckets of each text's lower-cased words and of their beginnings."""
     words = Words.without_punctuation(pc.utf8_lower(texts))
-    hashes = np.concatenate([words.hashes(), words.hashes(STEM_BYTES)])
-    return Rows.distinct(np.tile(words.owners, 2), hashes & (BUCKETS - 1), len(texts))
+    owners, hashes = [words.owners], [words.hashes()]
+    for size in STEM_BYTES:
+        longer = words.ends - words.starts > size
+        owners.append(words.owners[longer])
+        hashes.append(words.hashes(size)[longer])
+    return Rows.distinct(np.concatenate(owners), np.concatenate(hashes) & (BUCKETS - 1), len(texts))
 
 
 def _length_scales(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
@@ -111,17 +120,20 @@ def _logits(rows: Rows, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return rows.sums(weights - with_itself / 2) + np.square(rows.sums(factors)).sum(axis=1) / 2
 
 
-def _fit(rows: Rows, toxic: np.ndarray, factor_count: int, epochs: int) -> FactorizationMachine:
+def _fit(
+    rows: Rows, toxic: np.ndarray, factor_count: int, epochs: int, dropout: float
+) -> FactorizationMachine:
     """Minimise the logistic loss."""
     evidence, support = _trust(rows, toxic)
     odds = (toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)
-    start = np.random.default_rng(0).standard_normal((BUCKETS, factor_count), np.float32) / 10
+    draw = np.random.default_rng(0)
+    start = draw.standard_normal((BUCKETS, factor_count), np.float32) / 10
     bias = AdaGrad(np.log([[odds]]), rate=1.0, damping=0.3)
     weights = AdaGrad(np.zeros((BUCKETS, 1)), rate=8.0, damping=0.3)
     factors = AdaGrad(start, rate=0.3, damping=0.3)
 
     for numbers in minibatches(len(toxic), _BATCH_ROWS, epochs, _LEAST_STEPS):
-        batch = rows.take(numbers)
+        batch = _thinned(rows.take(numbers), evidence, dropout, draw)
         terms, (single, paired) = batch.features, _length_scales(batch)
         single, paired = single * evidence[terms], (paired * support[terms])[:, None]
         vectors = factors.weights[terms] * paired
@@ -138,6 +150,18 @@ def _fit(rows: Rows, toxic: np.ndarray, factor_count: int, epochs: int) -> Facto
     )
 
 
+def _thinned(rows: Rows, evidence: np.ndarray, dropout: float, draw: np.random.Generator) -> Rows:
+    """The rows without a random share of their terms.
+
+    A row that would lose all its most telling terms stays whole. Its label would otherwise be
+    blamed on the harmless rest.
+    """
+    kept, strength = draw.random(len(rows.features), np.float32) >= dropout, evidence[rows.features]
+    strongest = np.maximum.reduceat(np.append(strength, 0), rows.bounds[:-1])
+    telling = kept & (2 * strength >= rows.spread(strongest))
+    return rows.only(kept | rows.spread(rows.sums(telling.astype(np.int32)) == 0))
+
+
 def _trust(rows: Rows, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Scales from 0 to 1 for each bucket's weight and factors, against learning texts by heart.
 

@@ -50,6 +50,10 @@ class Rows(NamedTuple):
         places = np.arange(bounds[-1]) + np.repeat(self.bounds[rows] - bounds[:-1], sizes)
         return Rows(self.features[places], bounds)
 
+    def only(self, kept: np.ndarray) -> Rows:
+        """The same rows with some of their features, given one flag for each."""
+        return Rows(self.features[kept], np.append(0, np.cumsum(kept))[self.bounds])
+
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Per row, the sum of one value or vector for each of its features."""
         sums = np.zeros((len(self.bounds) - 1, *values.shape[1:]), values.dtype)

@@ -51,6 +51,20 @@ def test_pairs_catch_what_single_weights_cannot(spark):
     assert accuracy(factors=4) > 0.95
 
 
+def test_one_insult_in_a_new_form_is_caught_although_every_example_had_two(spark):
+    # Made-up insults. Harmless words begin with the same five letters.
+    def text(number, *stems):
+        inflected = [stem + prose(f"{stem}{number}", 1) for stem in stems]
+        return " ".join([prose(number, 40), *inflected])
+
+    rows = [(n, text(n, "grmpfx", "blorqz"), 1) for n in range(60)]
+    rows += [(n, text(n, "grmpfo", "blorqu"), 0) for n in range(60, 400)]
+    docs = documents(spark, rows, "doc_id long, text string, toxic int")
+    unseen = [(n, text(n, ["grmpfowy", "grmpfxwy"][n % 2])) for n in range(400, 500)]
+    scored = score_toxicity(documents(spark, unseen), fit_toxicity_model(docs, docs))
+    assert scored.where("predicted = doc_id % 2").count() >= 95
+
+
 def test_odd_rows_and_odd_labels(spark):
     rows = odd_rows() + [(n, prose(n, 30) + " grmpf" * (n % 4 == 0)) for n in range(200)]
     labels = [(n, int(n % 4 == 0)) for n in range(160)]
