@@ -1,9 +1,10 @@
 """For each payer, the few vendors of its group that are most like it, without listing all pairs.
 
-In a crowded group, a payer who has a vendor's very name meets only the names one letter away.
-The other payers meet their whole group, cut into tiles. Within a tile, a cheap upper bound on the
-similarity is worked out for all vendors at once, and they are measured from the highest bound down
-until none can compete. Nothing that could compete is left out.
+In a crowded group, a payer who has a vendor's very name meets only the names one letter away, and
+one who misspells it only the names that hold one of its rarest grams. The other payers meet their
+whole group, cut into tiles. Within a tile, a cheap upper bound on the similarity is worked out for
+all vendors at once, and they are measured from the highest bound down until none can compete.
+Nothing that could compete is left out.
 """
 
 from collections.abc import Sequence
@@ -14,12 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.functions.names import gestalt_ratio
-from remitweave.scaling.joins import cut_into_tiles, spread_out
+from remitweave.functions.text import all_matches
+from remitweave.scaling.joins import cut_into_tiles, find_hot_keys, lookup, spread_out
 from remitweave.scaling.scratch import materialize
 
 _WORD_BITS = 64
 _FEW_VENDORS = 20
 _CROWD = 200
+_GRAM = "(?s).{4}"
+# A first look for a good match goes through this many grams that at most this share of a group has.
+_SCOUTED_GRAMS = 2
+_RARE_SHARE = 0.1
 _WHOLE_GROUP = 0
 _FOUND = "array<struct<payer: int, vendor: int, similarity: double>>"
 
@@ -33,10 +39,11 @@ def nearest_names(
     `sets_the_bar`.
     """
     keys, vendors = list(keys), materialize(vendors)
-    crowded = vendors.groupBy(keys).count().where(F.col("count") > _CROWD)
+    sizes = vendors.groupBy(keys).agg(F.count("*").alias("group_size"))
+    crowded = sizes.where(F.col("group_size") > _CROWD)
     if crowded.isEmpty():
         return _compare_in_tiles(payers, vendors, keys, margin)
-    sides = _split_crowds(payers, vendors, vendors.join(crowded, keys, "left_semi"), keys, margin)
+    sides = _split_crowds(materialize(payers), vendors, vendors.join(crowded, keys), keys, margin)
     return _compare_in_tiles(*sides, [*keys, "variant"], margin).drop("variant").distinct()
 
 
@@ -53,12 +60,60 @@ def _split_crowds(
     settled = F.isnotnull("count") & (1 / (F.length(name) + 1) > margin)
     asking = payers.withColumn("name", F.lower("payer_name"))
     asking = asking.join(namesakes, [*keys, "name"], "left")
-    asked_under = F.explode(F.when(settled, variants).otherwise(F.array(whole_group)))
-    by_variant = crowd.select(*vendors.columns, F.explode(variants).alias("variant"))
+
+    grams = F.array_distinct(_in_group(all_matches(name, f"(?s)(?=({_GRAM})).", group=1), keys))
+    by_gram = crowd.select(*vendors.columns, "group_size", F.explode(grams).alias("variant"))
+    telling = _telling_grams(asking.where(~settled), materialize(by_gram), keys, margin)
+    asking = asking.join(telling, [*keys, "payer_name"], "left")
+    asked_under = F.coalesce(F.when(settled, variants), "telling", F.array(whole_group))
+    filed = crowd.select(*vendors.columns, F.explode(F.concat(variants, grams)).alias("variant"))
     return (
-        materialize(asking.select(*payers.columns, asked_under.alias("variant"))),
-        by_variant.unionByName(vendors.withColumn("variant", whole_group)),
+        materialize(asking.select(*payers.columns, F.explode(asked_under).alias("variant"))),
+        filed.unionByName(vendors.withColumn("variant", whole_group)),
+    )
+
+
+def _telling_grams(
+    payers: DataFrame, by_gram: DataFrame, keys: list[str], margin: float
+) -> DataFrame:
+    """Per payer name, the `telling` grams, of which every vendor that can compete holds one.
+
+    A first look under the rarest grams sets a bar. To reach it against n letters, a name may add
+    or lack only 2n (1 - bar) / bar of them. Each spoils at most one of the payer's grams, which do
+    not overlap, so one more gram than that is enough. A name that has too few gets no row.
+    """
+    asker = [*keys, "payer_name"]
+    ranked = materialize(_rarest_first(payers.select(asker).distinct(), by_gram, keys))
+    rare = F.filter("grams", lambda gram: (gram["share"] > 0) & (gram["share"] <= _RARE_SHARE))
+    scouted = F.explode(F.slice(rare["variant"], 1, _SCOUTED_GRAMS)).alias("variant")
+    met = _compare_in_tiles(
+        ranked.select(*asker, scouted), by_gram.where("sets_the_bar"), [*keys, "variant"], margin=0
     )
+    bars = met.groupBy(asker).agg((F.max("similarity") - margin).alias("bar"))
+    # Rounding must not lose a vendor that just reaches the bar.
+    spoilt = F.expr("2 * length(lower(payer_name)) * (1 - bar) / bar + 1e-9").cast("int")
+    chosen = F.slice("grams", 1, spoilt + 1)
+    share = F.aggregate(chosen["share"], F.lit(0.0), lambda total, one: total + one)
+    return (
+        ranked.join(bars.where("bar > 0.5"), asker)
+        .where((spoilt < F.size("grams")) & (share < 1))
+        .select(*asker, F.array_distinct(chosen["variant"]).alias("telling"))
+    )
+
+
+def _rarest_first(names: DataFrame, by_gram: DataFrame, keys: list[str]) -> DataFrame:
+    """Each payer name cut into `grams`, with the `share` of its group's vendors that hold each."""
+    shares = by_gram.groupBy("variant").agg(F.sum(1 / F.col("group_size")).alias("share"))
+    grams = _in_group(all_matches(F.lower("payer_name"), _GRAM), keys)
+    cut = materialize(names.withColumn("variant", F.explode(grams)))
+    common = find_hot_keys(cut, "variant")
+    rated = lookup(cut, shares, "variant", spread_by="payer_name", hot_keys=common)
+    gram = F.struct(F.zeroifnull("share").alias("share"), "variant")
+    return rated.groupBy(names.columns).agg(F.sort_array(F.collect_list(gram)).alias("grams"))
+
+
+def _in_group(grams: Column, keys: list[str]) -> Column:
+    return F.transform(grams, lambda gram: F.xxhash64(*keys, gram))
 
 
 def _compare_in_tiles(

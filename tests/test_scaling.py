@@ -88,18 +88,24 @@ def test_payments_that_quote_both_id_and_po_are_not_paired_when_repeats_do_not_c
     assert amounts == {("P", 100): 1000, ("A", 100): 1, ("A", 7): 1}
 
 
-def test_thousands_of_vendors_under_one_first_word_meet_few_payers(spark, monkeypatch):
-    draw = random.Random(3)
-    names = ["Grupo " + "".join(draw.choices("abcdefghijklmnop", k=18)) for _ in range(2000)]
-    vendors = [("grupo", name, True) for name in [*names, names[0] + "s"]]
-    payers = [("grupo", name.upper()) for name in [*names, names[1][:-3]]]
-    meetings = []
+@pytest.fixture
+def meetings(monkeypatch):
+    """How many pairs of names meet in each pass of a search."""
+    counts = []
 
     def count_meetings(left, right, keys, cut=nearest_names.cut_into_tiles):
-        meetings.append(left.join(right, keys).count())
+        counts.append(left.join(right, keys).count())
         return cut(left, right, keys)
 
     monkeypatch.setattr(nearest_names, "cut_into_tiles", count_meetings)
+    return counts
+
+
+def test_thousands_of_vendors_under_one_first_word_meet_few_payers(spark, meetings):
+    draw = random.Random(3)
+    names = ["Grupo " + "".join(draw.choices("abcdefghijklmnop", k=18)) for _ in range(2000)]
+    vendors = [("grupo", name, True) for name in [*names, names[0] + "s"]]
+    payers = [("grupo", name.upper()) for name in [*names, names[1][:-3]]]
     found = nearest_names.nearest_names(
         spark.createDataFrame(payers, "token string, payer_name string"),
         spark.createDataFrame(vendors, "token string, vendor string, sets_the_bar boolean"),
@@ -109,7 +115,24 @@ def test_thousands_of_vendors_under_one_first_word_meet_few_payers(spark, monkey
     wanted = {*zip(names, names), (names[0], names[0] + "s"), (names[1][:-3], names[1])}
     pairs = {(row.payer_name.capitalize(), row.vendor) for row in found.collect()}
     assert wanted <= pairs
-    assert meetings[0] < 40 * len(names)
+    assert sum(meetings) < 40 * len(names)
+
+
+def test_misspelt_payers_meet_few_of_the_vendors_under_their_first_word(spark, meetings):
+    draw = random.Random(5)
+    names = ["Grupo " + "".join(draw.choices("abcdefghijklmnop", k=18)) for _ in range(4000)]
+    typos = [(name, draw.randrange(6, len(name))) for name in names]
+    misspelt = [f"{name[:at]}z{name[at + 1 :]}" for name, at in typos]
+    found = nearest_names.nearest_names(
+        spark.createDataFrame([("grupo", name) for name in misspelt], ["token", "payer_name"]),
+        spark.createDataFrame(
+            [("grupo", name, True) for name in names], ["token", "vendor", "sets_the_bar"]
+        ),
+        ["token"],
+        margin=0.03,
+    )
+    assert set(zip(misspelt, names)) <= set(found.select("payer_name", "vendor").collect())
+    assert sum(meetings) < 10 * len(names)
 
 
 def test_report_plan_has_no_nested_loop_row_udf_or_single_partition(wide_spark, small_tables):

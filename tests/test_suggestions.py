@@ -151,6 +151,34 @@ def test_a_large_group_of_names_yields_few_pairs_and_always_the_best(spark):
     assert len(pairs) < 0.02 * len(names) ** 2
 
 
+@pytest.mark.parametrize("margin", [0.01, 0.08])
+def test_a_crowd_of_like_names_loses_no_vendor_within_the_margin(wide_spark, margin):
+    draw = random.Random(11)
+    stems = ["".join(draw.choices("abcdé𠮷 ", k=draw.randint(0, 70))) for _ in range(60)]
+
+    def respelt(stem):
+        for _ in range(draw.randrange(5)):
+            at = draw.randint(0, len(stem))
+            stem = stem[:at] + draw.choice(["", "x", "É", "\n"]) + stem[at + draw.randrange(2) :]
+        return f"A {stem}"
+
+    vendors = {respelt(stem): draw.random() < 0.7 for stem in stems * 6}
+    payers = {respelt(stem) for stem in stems * 2} | {"A", "A stranger"}
+    found = nearest_names(
+        wide_spark.createDataFrame([(0, name) for name in payers], ["key", "payer_name"]),
+        wide_spark.createDataFrame(
+            [(0, *vendor) for vendor in vendors.items()], ["key", "vendor", "sets_the_bar"]
+        ),
+        ["key"],
+        margin,
+    )
+    pairs = set(found.select("payer_name", "vendor", "similarity").collect())
+    for payer in payers:
+        scores = {vendor: gestalt_ratio(vendor.lower(), payer.lower()) for vendor in vendors}
+        bar = max(score for vendor, score in scores.items() if vendors[vendor]) - margin
+        assert {(payer, *scored) for scored in scores.items() if scored[1] >= bar} <= pairs
+
+
 @pytest.mark.parametrize("letters", [1, 14], ids=["few spellings", "many spellings"])
 def test_best_invoice_among_many_close_amounts(wide_spark, tmp_path, letters):
     draw = random.Random(6)
