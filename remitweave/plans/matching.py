@@ -8,6 +8,7 @@ from remitweave.ledger import Ledger
 from remitweave.operators import linking, notes
 from remitweave.operators.assignment import assign_orphans
 from remitweave.operators.suggestions import best_invoices
+from remitweave.plans.ingestion import accepted_invoices
 from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.sources.feeds import INVOICES, NOTES, PAYMENTS
 
@@ -28,7 +29,7 @@ def payment_links(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 
 def po_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per PO number, the invoice that payments quoting it go to, and how many invoices have it."""
-    return linking.po_owners(Ledger.read(spark, data_dir).invoices)
+    return linking.po_owners(accepted_invoices(spark, data_dir))
 
 
 def unpaid_invoices(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
