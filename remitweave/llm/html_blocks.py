@@ -28,22 +28,27 @@ WRAPPER_TAGS = frozenset("form header nav".split())
 
 # Words in a class, id or role that mark page furniture, and whole names that mark the article.
 FURNITURE_HINTS = frozenset(
-    """ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog disqus footer masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle adsense advert advertisement advertising adverts alert alertdialog banner
+    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
+    cookies dialog disqus footer gdpr masthead menu menubar modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply respond share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 ARTICLE_HINTS = frozenset(
-    """article article-body article-content articlebody content entry-content main main-content
-    post post-body post-content story story-body""".split()
+    """article article-body article-content articlebody content entry entry-content hentry main
+    main-content post post-body post-content story story-body""".split()
 )
 
 # Class names that describe a layout or file a post under a topic, whatever words follow.
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _SIBLINGS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th")}
 
+# The line and column of an element's start tag.
+Position = tuple[int, int]
+
 
 class Zone(Enum):
     """The part of the page that an element lies in."""
@@ -57,23 +62,45 @@ class Zone(Enum):
 
 
 class Block(NamedTuple):
-    """Text between block-level tags, with single spaces, and the share of its letters in links."""
+    """Text between block-level tags, with single spaces, and the share of its letters in links.
+
+    Attributes:
+        article: the innermost article element around it, if any.
+        furniture: the outermost element that makes it page furniture, if any.
+    """
 
     text: str
     link_density: float
     zone: Zone
     tag: str
-    in_article_element: bool
+    article: Position | None
+    furniture: Position | None
 
 
 def split_into_blocks(html: str) -> list[Block]:
     """The blocks that a reader would see, in page order. Broken markup causes no error."""
     html = _OVERLONG_REFERENCE.sub(r"&#\1", html)
     page = _Splitter(html)
-    if page.around_title and all(b.zone not in (Zone.UNMARKED, Zone.ARTICLE) for b in page.blocks):
-        # A name like "sidebar-right" on an element around everything describes the layout.
-        page = _Splitter(html, unlabelled=page.around_title)
-    return page.blocks
+    layout = _mistaken_for_furniture(page)
+    return (_Splitter(html, unlabelled=layout) if layout else page).blocks
+
+
+def _mistaken_for_furniture(page: _Splitter) -> frozenset[Position]:
+    """The elements around a title that went with the furniture, if they hold the page's content.
+
+    That is a form around the whole page, or a class like "sidebar-left" or "comments-open".
+    """
+    titles = [block for block in page.blocks if block.tag == "h1"]
+    if any(title.zone is Zone.ARTICLE for title in titles):
+        return frozenset()
+    chars: Counter[Position | None] = Counter()
+    for block in page.blocks:
+        chars[block.furniture] += len(block.text) * (1 - block.link_density)
+    for title in titles:
+        holds_content = title.article or 2 * chars[title.furniture] > chars.total()
+        if holds_content and title.furniture in page.around_title:
+            return page.around_title[title.furniture]
+    return frozenset()
 
 
 class _Element(NamedTuple):
@@ -82,17 +109,24 @@ class _Element(NamedTuple):
     block_tag: str
     block_zone: Zone
     in_link: bool
-    position: tuple[int, int]
+    position: Position | None = None
+    article: Position | None = None
+    furniture_depth: int = 0
 
 
 class _Splitter(HTMLParser):
-    """Reads one page, ignoring the attributes of the elements at the `unlabelled` positions."""
+    """Reads one page. At the `unlabelled` positions, attributes and forms count for nothing.
+
+    Attributes:
+        around_title: for each piece of furniture with a title, its elements around the first.
+    """
 
-    def __init__(self, html: str, unlabelled: frozenset = frozenset()):
+    def __init__(self, html: str, unlabelled: frozenset[Position] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.around_title, self._unlabelled = frozenset(), unlabelled
         self.blocks: list[Block] = []
-        self._open = [_Element("", Zone.UNMARKED, "", Zone.UNMARKED, False, (0, 0))]
+        self.around_title: dict[Position, frozenset[Position]] = {}
+        self._unlabelled = unlabelled
+        self._open = [_Element("", Zone.UNMARKED, "", Zone.UNMARKED, False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -112,18 +146,13 @@ class _Splitter(HTMLParser):
                 self._end_block()
             self._parts.append(" ")
             self._after_break = True
-        if tag == "h1" and not self.around_title:
-            self.around_title = frozenset(element.position for element in self._open)
         if tag not in VOID_TAGS:
-            outer = self._open[-1]
-            attributes = {} if self.getpos() in self._unlabelled else dict(attrs)
-            zone = _zone_of(tag, attributes, outer.zone)
-            block = (tag, zone) if tag in BLOCK_TAGS else (outer.block_tag, outer.block_zone)
-            # A link that a menu left open does not reach into the article.
-            in_link = outer.in_link and outer.zone is not Zone.WRAPPER
-            in_link |= tag == "a" and "href" in attributes
-            self._open.append(_Element(tag, zone, *block, in_link, self.getpos()))
+            self._open.append(self._new_element(tag, dict(attrs)))
             self._open_tags[tag] += 1
+        if tag == "h1" and (depth := self._open[-1].furniture_depth):
+            furniture = self._open[depth].position
+            if furniture not in self.around_title:
+                self.around_title[furniture] = frozenset(e.position for e in self._open[depth:])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -144,11 +173,27 @@ class _Splitter(HTMLParser):
         """Skip `<![...>` like a comment, as browsers do, rather than fail on an unknown kind."""
         return self.parse_bogus_comment(i, report)
 
+    def _new_element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+        outer, position = self._open[-1], self.getpos()
+        if position in self._unlabelled:
+            zone = outer.zone if tag == "form" else _zone_of(tag, {}, outer.zone)
+        else:
+            zone = _zone_of(tag, attributes, outer.zone)
+        block = (tag, zone) if tag in BLOCK_TAGS else (outer.block_tag, outer.block_zone)
+        # A link that a menu left open does not reach into the article.
+        in_link = outer.in_link and outer.zone is not Zone.WRAPPER
+        in_link |= tag == "a" and "href" in attributes
+        article = position if tag == "article" else outer.article
+        is_furniture = zone in (Zone.WRAPPER, Zone.FURNITURE)
+        depth = (outer.furniture_depth or len(self._open)) if is_furniture else 0
+        return _Element(tag, zone, *block, in_link, position, article, depth)
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             element = self._open[-1]
             density = self._link_chars and self._link_chars / sum(map(str.isalnum, text))
-            place = element.block_zone, element.block_tag, self._open_tags["article"] > 0
+            furniture = self._open[element.furniture_depth].position
+            place = element.block_zone, element.block_tag, element.article, furniture
             self.blocks.append(Block(text, density, *place))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
@@ -168,11 +213,8 @@ def _zone_of(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
     if tag == "main" or (tag in HEADINGS and outer is Zone.ARTICLE_HEADER):
         return Zone.ARTICLE
 
-    names = []
-    if attributes and tag not in ("html", "body", *HEADINGS):
-        labels = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-        names = [name for name in labels.lower().split() if not name.startswith(_DESCRIPTIVE)]
-    hints = re.findall("[a-z]+", " ".join(names)) if names else ()
+    is_labelled = attributes and tag not in ("html", "body", *HEADINGS)
+    names, hints = _labels(attributes) if is_labelled else ((), ())
     if outer is Zone.FURNITURE or tag in FURNITURE_TAGS or FURNITURE_HINTS.intersection(hints):
         return Zone.FURNITURE
     if tag == "header" and outer is Zone.ARTICLE:
@@ -182,3 +224,11 @@ def _zone_of(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
     if tag == "article" or (outer is Zone.UNMARKED and ARTICLE_HINTS.intersection(names)):
         return Zone.ARTICLE
     return outer
+
+
+def _labels(attributes: dict[str, str | None]) -> tuple[list[str], list[str]]:
+    """An element's whole names and their words, in lower case. A capital may begin a word."""
+    labels = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+    names = " ".join(name for name in labels.split() if not name.lower().startswith(_DESCRIPTIVE))
+    words = [*_NAME_WORD.findall(f"{names} {names.lower()}"), attributes.get("aria-label") or ""]
+    return names.lower().split(), [word.lower() for word in words]

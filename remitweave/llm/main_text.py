@@ -11,6 +11,7 @@ count as main text. That keeps an article that is short, a table, or in an unlis
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -23,6 +24,16 @@ from remitweave.llm.html_blocks import HEADINGS, Block, Zone, split_into_blocks
 from remitweave.llm.stop_words import STOP_WORDS
 from remitweave.llm.words import as_list
 
+# Headings that announce readers' comments: "Comments (3)", "12 replies", "Leave a comment".
+_COMMENTS = "comments|kommentare|commentaires|comentarios|comentários|commenti|reacties"
+_COMMENTS_HEADING = re.compile(
+    rf"(?:\d+ |readers?['’]? |user )?(?:{_COMMENTS})(?: \(\d+\))?:?"
+    r"|(?:\d+|(?:add|leave|post) a) (?:comment|reply|replies|responses?)",
+    re.IGNORECASE,
+)
+# Short blocks of these kinds belong to the prose before them.
+_CONTINUING_TAGS = frozenset("blockquote dd dt li pre".split())
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -72,6 +83,8 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     article = _marked_article(blocks, rules)
     blocks, edge = (article, _Label.GOOD) if article else (list(map(_unmarked, blocks)), _Label.BAD)
     labels = [_judge_alone(block, rules) for block in blocks]
+    comments = _start_of_comments(blocks, labels)
+    labels[comments:] = [_Label.BAD] * (len(labels) - comments)
     if _Label.GOOD not in labels:
         labels = [_Label.GOOD if label is _Label.LIKELY else label for label in labels]
 
@@ -88,7 +101,13 @@ def _marked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     def prose_chars(part: list[Block]) -> int:
         return sum(len(b.text) for b in part if _judge_alone(b, rules) is _Label.GOOD)
 
-    for part in filter(None, ([block for block in marked if block.in_article_element], marked)):
+    # Article elements beside or inside the one with the title are teasers and comments.
+    in_elements = [block for block in marked if block.article]
+    titled = {block.article for block in in_elements if block.tag == "h1"}
+    own = [block for block in in_elements if block.article in titled]
+    if len(own) < len(in_elements) and prose_chars(own):
+        return own
+    for part in filter(None, (in_elements, marked)):
         if any(block.tag == "h1" for block in part):
             return part
         if 2 * prose_chars(part) >= prose_chars(blocks):
@@ -116,6 +135,27 @@ def _judge_alone(block: Block, rules: BlockRules) -> _Label:
     return _Label.GOOD if len(block.text) >= rules.long_chars else _Label.LIKELY
 
 
+def _start_of_comments(blocks: list[Block], labels: list[_Label]) -> int:
+    """The place of the heading under which readers' comments close the page, or else its end.
+
+    Such a heading belongs to the article if no prose comes before it, or if a later section of at
+    least its rank has more prose.
+    """
+    prose = (at for at, label in enumerate(labels) if label in (_Label.GOOD, _Label.LIKELY))
+    start, prose_follows, later_ranks = len(blocks), False, set()
+    for at in reversed(range(next(prose, len(blocks)), len(blocks))):
+        block = blocks[at]
+        if block.tag not in HEADINGS:
+            prose_follows |= labels[at] is _Label.GOOD
+        elif labels[at] is _Label.BAD:
+            continue
+        elif _COMMENTS_HEADING.fullmatch(block.text) and all(block.tag < t for t in later_ranks):
+            start, prose_follows, later_ranks = at, False, set()
+        elif prose_follows:
+            later_ranks.add(block.tag)
+    return start
+
+
 def _nearest_decided(labels: Iterable[_Label], edge: _Label) -> list[tuple[bool, bool]]:
     """Per block: is the last decided block before it good, and is it good or likely prose since?"""
     views, good, prose = [], edge is _Label.GOOD, edge is _Label.GOOD
@@ -136,6 +176,6 @@ def _judge_in_context(
         return label is _Label.GOOD
     if label is _Label.LIKELY or block.zone is Zone.ARTICLE or block.tag == "p":
         return good_before or good_after
-    if block.tag in HEADINGS and good_after:
+    if (block.tag in HEADINGS and good_after) or (block.tag in _CONTINUING_TAGS and good_before):
         return True
     return (good_before or good_after) and prose_before and prose_after

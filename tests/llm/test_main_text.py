@@ -15,6 +15,10 @@ LONG = " ".join(["The mill stood by the river, and it was older than any of the
 MEDIUM = "It was rebuilt in the spring, when the water had gone down and the road was dry."
 KEYWORDS = " ".join(["cheap mills bargain wheels discount flour"] * 6)
 LINKS = "<div><a href='/a'>Home</a> | <a href='/b'>About us</a> | <a href='/c'>Shop</a></div>"
+NESTING = [
+    *(f"<{end}{tag}>" for tag in ("h1", "article", "form", "header", "main") for end in ("", "/")),
+    *("<div class=ad>", "<span class=ad>", "</div>", "<p hidden>", LONG),
+]
 
 
 @pytest.mark.parametrize(
@@ -29,6 +33,7 @@ LINKS = "<div><a href='/a'>Home</a> | <a href='/b'>About us</a> | <a href='/c'>S
         ([KEYWORDS, LONG, KEYWORDS], [LONG]),
         ([LINKS, "<h1>The mill</h1>", LONG, "<h2>More</h2>", LINKS], ["The mill", LONG]),
         ([f"<a href='/x'>{LONG}</a>", f"&copy; {LONG}"], []),
+        ([LINKS, "<ul><li>May 3</ul>", LONG, "<ul><li>rye<li>oats</ul>"], [LONG, "rye", "oats"]),
     ],
 )
 def test_unmarked_blocks_are_judged_by_their_measures_and_their_neighbours(blocks, kept):
@@ -54,12 +59,53 @@ def test_furniture_goes_even_if_it_reads_like_prose():
         "<h1>Title</h1><div class='post-body'><p>{0}</div><div>Print</div>",
         "<main><article><h1>Title</h1><p>{0}</article><div>{0}</div></main>",
         "<article>A teaser</article>{1}<h1>Title</h1><p>{0}",
+        "{1}<div class='sidebar-left'><h1>Title</h1><p>{0}<aside>{0}</aside></div>",
+        "<article class='post comments-open'><h1>Title</h1><p>{0}</article><p>{0}<p>{0}",
+        "<form>{1}<h1>Title</h1><p>{0}</form><p>&copy; The mill",
+        "<div id=header><h1>Site</h1></div><h2>Title</h2><p>{0}",
+        "<header>Site</header><div class=entry><header><h1>Title</h1></header><p>{0}</div>",
+        "<article><h1>Title</h1><article><p>{0}</article></article>",
     ],
 )
 def test_markup_is_followed_only_as_far_as_it_is_plausible(layout):
     assert main_text(layout.format(LONG, LINKS)) == f"Title\n{LONG}"
 
 
+@pytest.mark.parametrize(
+    "trailer",
+    [
+        "<div class='commentList'><p>{0}</div><div id='SIDEBAR'><p>{0}</div>",
+        "<ol class='commentlist'><li>{0}</ol><div id='respond'><p>{0}</div>",
+        "<div aria-label='Advertisement'>{0}</div>",
+        "<h3>12 Comments</h3><h4>Ann wrote</h4><p>{0}<h3>Leave a reply</h3><p>{0}",
+        "<section><h2>Kommentare (2)</h2><p>Ja.<p>{0}</section>",
+    ],
+)
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_comments_and_adverts_after_the_text_go(around, trailer):
+    page = f"<{around}><h1>Title</h1><p>{LONG}</p>{trailer.format(LONG)}</{around}>"
+    assert main_text(page) == f"Title\n{LONG}"
+
+
+def test_articles_beside_and_inside_the_one_with_the_title_go():
+    other = f"<article><h3>Ann</h3><p>{LONG}</article>"
+    page = f"<main>{other}<article><h1>Title</h1><p>{LONG}</p>{other}</article></main>"
+    assert main_text(page) == f"Title\n{LONG}"
+
+
+@pytest.mark.parametrize(
+    "blocks",
+    [
+        [LONG, "<h2>Comments</h2>", LONG, "<h2>Strings</h2>", LONG],
+        ["<h4>3 comments</h4>", LONG],
+        [LONG, "<h2>Responses</h2>", LONG, "<h2>Comments on the method</h2>", LONG],
+    ],
+)
+def test_a_section_of_the_article_is_not_taken_for_comments(blocks):
+    page = "<article>" + "".join(f"<div>{block}</div>" for block in blocks)
+    assert main_text(page) == re.sub("<[^>]*>", "", "\n".join(blocks))
+
+
 def test_references_white_space_and_unclosed_tags():
     page = """<nav><a href=/>Home<article><p> A &amp;amp; B&#233;&#x21;\n &lt;b&gt;<b>bo</b>ld<br>on
         <p><i>open<br><br>next<ul><li>one<li>two</ul><table><tr><td>x<td>y</table></span>tail"""
@@ -73,6 +119,12 @@ def test_broken_markup_gives_trimmed_blocks_and_no_error(parts):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(NESTING), max_size=12))
+def test_any_nesting_of_titles_and_furniture_gives_only_the_words_of_the_page(parts):
+    assert set(main_text(" ".join(parts)).split()) <= set(LONG.split())
+
+
 def test_odd_pages(spark):
     deep = "<article>" + "<div>" * 20_000 + f"<p>{LONG}</p>" * 5000
     rows = [(1, None), (2, ""), (3, LINKS), (None, LONG), (5, deep), (5, deep)]
