@@ -1,8 +1,8 @@
 """A count-min sketch (Cormode and Muthukrishnan, 2005) that is never held in one place.
 
 Every block of a table counts its hashes in sparse form, at four bytes each. These sketches are
-merged shard by shard, so the whole grows with the data, and a shard tells each block which of its
-entries it estimates at two or more. Estimates are never too low.
+merged shard by shard, so the whole grows with the data, and a shard tells each block with one bit
+an entry which it estimates at two or more. Estimates are never too low.
 
 A block sends one message to each shard. With very many shards those would shrink to single
 entries, so the merge then takes two steps: a relay merges what a band of blocks has for a zone of
@@ -29,8 +29,7 @@ DIRECT_SHARDS = 20_000
 
 _BLOCKS_PER_SHARD = 3
 _SKETCHES = "block long, shard long, once binary, often binary"
-_PARCELS = "block long, zone long, addresses binary"
-_ANSWERS = "block long, shard long, entries binary"
+_ANSWERS = "block long, shard long, repeated binary"
 
 
 class ShardedSketch:
@@ -39,6 +38,7 @@ class ShardedSketch:
     def __init__(self, block_count: int, direct_shards: int = DIRECT_SHARDS):
         self._shards = math.ceil(block_count / _BLOCKS_PER_SHARD)
         self._relayed = self._shards > direct_shards
+        self._zone_shards = math.isqrt(self._shards)
 
     def addresses(self, hashes: np.ndarray) -> np.ndarray:
         """Where 64-bit hashes count: the upper half is the shard, the lower the entry within it."""
@@ -56,31 +56,31 @@ class ShardedSketch:
 
     def is_repeated(self, addresses: np.ndarray, answers: pa.Table) -> np.ndarray:
         """Which of a block's addresses are estimated at two or more, given its `answers`."""
-        return _among(addresses, answers, np.uint64 if self._relayed else np.uint32)
+        return _read_answers(addresses, answers, self._zone_shards if self._relayed else 1)
 
     def _relayed_answers(
         self, blocks: GroupedData, addresses_of: Callable[[pa.Table], np.ndarray]
     ) -> DataFrame:
-        zone_shards = math.isqrt(self._shards)
+        zone_shards = self._zone_shards
         # So a relay gets as many entries as a shard.
         band_blocks = _BLOCKS_PER_SHARD * math.ceil(self._shards / zone_shards)
         parcels = blocks.applyInArrow(
-            lambda key, rows: _parcels(key[0], addresses_of(rows), zone_shards), _PARCELS
-        )
+            lambda key, rows: _sketch(key[0], addresses_of(rows), zone_shards, np.uint64), _SKETCHES
+        ).withColumnRenamed("shard", "zone")
         relays = parcels.selectExpr("*", f"block DIV {band_blocks} AS band").groupBy("band", "zone")
-        sketches = relays.applyInArrow(
-            lambda key, held: _sketch(key[0], _unpack(held["addresses"], np.uint64)[0]), _SKETCHES
-        )
+        sketches = relays.applyInArrow(lambda key, held: _sketch(key[0], _pooled(held)), _SKETCHES)
         told = _merge(sketches).selectExpr(
-            "block AS band", f"shard DIV {zone_shards} AS zone", "shard", "entries"
+            "block AS band", f"shard DIV {zone_shards} AS zone", "shard", "repeated"
         )
         return relays.cogroup(told.groupBy("band", "zone")).applyInArrow(_hand_back, _ANSWERS)
 
 
-def _sketch(sender: pa.Scalar, addresses: np.ndarray) -> pa.Table:
-    """Per shard, the entries that the sender counts once, and those it counts more often."""
+def _sketch(
+    sender: pa.Scalar, addresses: np.ndarray, zone_shards: int = 1, entry_type: type = np.uint32
+) -> pa.Table:
+    """Per shard or zone, in order, the entries that the sender counts once and more often."""
     addresses, counts = np.unique(addresses, return_counts=True)
-    shard_of, entries = (addresses >> 32).astype(np.int64), addresses.astype(np.uint32)
+    shard_of, entries = _receivers(addresses, zone_shards), addresses.astype(entry_type)
     shards = shard_of[np.flatnonzero(np.diff(shard_of, prepend=-1))]
     columns = {"block": pa.repeat(sender, len(shards)), "shard": shards}
     for name, chosen in (("once", counts == 1), ("often", counts > 1)):
@@ -88,54 +88,65 @@ def _sketch(sender: pa.Scalar, addresses: np.ndarray) -> pa.Table:
     return pa.table(columns)
 
 
+def _receivers(addresses: np.ndarray, zone_shards: int) -> np.ndarray:
+    return (addresses >> 32).astype(np.int64) // zone_shards
+
+
 def _merge(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("shard").applyInArrow(_estimate_repeats, _ANSWERS)
 
 
 def _estimate_repeats(sketches: pa.Table) -> pa.Table:
-    """Merge the blocks' sketches of one shard, and return each block's entries that reach two."""
-    (once, once_bounds), (often, often_bounds) = map(_unpack, sketches.select(["once", "often"]))
+    """Merge the blocks' sketches of one shard, and flag their single entries that reach two."""
+    (once, bounds), (often, _) = map(_unpack, sketches.select(["once", "often"]))
     entries = np.concatenate([once, often]).astype(np.uint64)
     counts = np.repeat(np.uint32([1, 2]), [len(once), len(often)])
     width = np.uint64(WIDTH_FACTOR * len(entries))
-    repeated = np.ones(len(entries), bool)
+    repeated = np.ones(len(once), bool)
     for row in range(DEPTH):
         cells = (mix(entries | np.uint64(row << 32)) % width).view(np.int64)
         counters = np.zeros(width, np.uint32)
         np.add.at(counters, cells, counts)
-        repeated &= counters[cells] >= 2
-
-    senders = np.tile(np.arange(len(sketches), dtype=np.int32), 2)
-    senders = np.repeat(senders, np.append(np.diff(once_bounds), np.diff(often_bounds)))[repeated]
-    order = np.argsort(senders, kind="stable")
-    answered, firsts = np.unique(senders[order], return_index=True)
-    packed = _pack(entries[repeated][order].astype(np.uint32), firsts)
-    return sketches.select(["block", "shard"]).take(answered).append_column("entries", packed)
+        repeated &= counters[cells[: len(once)]] >= 2
+    flags = _pack_flags(repeated, np.diff(bounds))
+    return sketches.select(["block", "shard"]).append_column("repeated", flags)
 
 
-def _parcels(block: pa.Scalar, addresses: np.ndarray, zone_shards: int) -> pa.Table:
-    """Per zone, a block's whole addresses: each once, or twice if the block has it more often."""
-    addresses, counts = np.unique(addresses, return_counts=True)
-    addresses = np.repeat(addresses, np.minimum(counts, 2))
-    zones, firsts = np.unique((addresses >> 32).astype(np.int64) // zone_shards, return_index=True)
-    packed = _pack(addresses, firsts)
-    return pa.table({"block": pa.repeat(block, len(zones)), "zone": zones, "addresses": packed})
+def _pooled(parcels: pa.Table) -> np.ndarray:
+    """The addresses that a relay holds: first the blocks' single ones, then the others twice."""
+    once, often = (_unpack(parcels[name], np.uint64)[0] for name in ("once", "often"))
+    return np.concatenate([once, often, often])
 
 
 def _hand_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
-    """A relay's answers to its blocks. Their entries are whole addresses, so `shard` is 0."""
-    addresses, bounds = _unpack(parcels["addresses"], np.uint64)
-    repeated = _among(addresses, answers, np.uint32)
-    bounds = np.append(0, np.cumsum(repeated))[bounds]
-    columns = {"block": parcels["block"], "shard": np.zeros(len(parcels), np.int64)}
-    columns["entries"] = _pack(addresses[repeated], bounds[:-1])
-    return pa.table(columns).filter(np.diff(bounds) > 0)
-
-
-def _among(addresses: np.ndarray, answers: pa.Table, entry_type: type) -> np.ndarray:
-    entries, bounds = _unpack(answers["entries"], entry_type)
-    shards = np.repeat(answers["shard"].to_numpy(), np.diff(bounds)).astype(np.uint64)
-    return pc.is_in(addresses, pa.array(shards << 32 | entries)).to_numpy(zero_copy_only=False)
+    """A relay's answers to its blocks, in which its zone stands for the `shard`."""
+    _, bounds = _unpack(parcels["once"], np.uint64)
+    flags = _pack_flags(_read_answers(_pooled(parcels), answers)[: bounds[-1]], np.diff(bounds))
+    return pa.table({"block": parcels["block"], "shard": parcels["zone"], "repeated": flags})
+
+
+def _read_answers(addresses: np.ndarray, answers: pa.Table, zone_shards: int = 1) -> np.ndarray:
+    """Which addresses the sender itself has twice, or finds flagged in the order of its sketch."""
+    distinct, counts = np.unique(addresses, return_counts=True)
+    repeated = counts > 1
+    sizes = np.bincount(_receivers(distinct[~repeated], zone_shards))
+    packed, _ = _unpack(answers.sort_by("shard")["repeated"], np.uint8)
+    repeated[~repeated] = np.unpackbits(packed)[_bit_places(sizes)]
+    return pc.is_in(addresses, pa.array(distinct[repeated])).to_numpy(zero_copy_only=False)
+
+
+def _pack_flags(flags: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Runs of flags of these sizes as binary values, at one bit a flag."""
+    firsts = np.append(0, np.cumsum((sizes + 7) // 8))
+    bits = np.zeros(8 * firsts[-1], bool)
+    bits[_bit_places(sizes)] = flags
+    return _pack(np.packbits(bits), firsts[:-1])
+
+
+def _bit_places(sizes: np.ndarray) -> np.ndarray:
+    """Where the flags of some runs lie if each run begins a new byte."""
+    padding = -sizes % 8
+    return np.arange(sizes.sum()) + np.repeat(np.cumsum(padding) - padding, sizes)
 
 
 def _pack(entries: np.ndarray, firsts: np.ndarray) -> pa.Array:

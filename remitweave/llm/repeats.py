@@ -73,7 +73,8 @@ def remove_repeated_passages(
     read_block = partial(_Block, window=window, sketch=sketch)
     blocks = rows.groupBy("block")
 
-    suspects = sketch.answers(blocks, lambda block: read_block(block).addresses)
+    # Two visits need these answers. With a shuffle of their own, the sketch is merged only once.
+    suspects = sketch.answers(blocks, lambda rows: read_block(rows).addresses).repartition("block")
     digests = blocks.cogroup(suspects.groupBy("block")).applyInArrow(
         lambda block, answers: read_block(block).digests(answers), _DIGESTS
     )

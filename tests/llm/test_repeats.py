@@ -83,23 +83,22 @@ def test_thousands_of_identical_rows_are_spread_over_the_blocks(spark):
 
 
 def test_the_merged_sketch_reports_every_repeat_and_few_single_entries():
-    entries = np.random.default_rng(4).permutation(1 << 20)[:40_000].astype(np.uint32)
+    entries = np.random.default_rng(4).permutation(1 << 20)[:40_000].astype(np.uint64)
     shared, often, first, second = np.split(entries, [500, 600, 20_000])
-    sketches = {
-        "block": [0, 1],
-        "shard": [0, 0],
-        "once": [shared.tobytes() + first.tobytes(), second.tobytes() + shared.tobytes()],
-        "often": [b"", often.tobytes()],
-    }
-    answers = count_min._estimate_repeats(pa.table(sketches))["entries"].to_pylist()
-    for answer, repeated in zip(answers, [set(shared), {*shared, *often}], strict=True):
-        assert repeated <= set(np.frombuffer(answer, np.uint32))
-        assert len(answer) // 4 < len(repeated) + 200
-
-
-def test_the_texts_are_shuffled_once(spark, small_tables):
+    blocks = [np.concatenate([shared, first]), np.concatenate([often, second, shared, often])]
+    sketches = [count_min._sketch(pa.scalar(number), held) for number, held in enumerate(blocks)]
+    answers = count_min._estimate_repeats(pa.concat_tables(sketches))
+    for number, repeated in enumerate([set(shared), {*shared, *often}]):
+        flagged = count_min.ShardedSketch(2).is_repeated(blocks[number], answers.slice(number, 1))
+        reported = set(blocks[number][flagged])
+        assert repeated <= reported
+        assert len(reported) < len(repeated) + 200
+
+
+def test_the_texts_are_shuffled_once_and_the_sketch_is_merged_once(spark, small_tables):
     plan = plan_of(repeated_passages(spark, small_tables))
     assert plan.count("FileScan parquet") == 1
+    assert plan.count("_estimate_repeats") == 1
 
 
 def test_relays_take_odd_rows_and_shuffle_the_texts_once_too(spark, tmp_path):
