@@ -3,7 +3,9 @@
 A block of text compresses better if the compressor already knows a similar text. So each block
 near a telling word is compressed once for each license template, with the template as Zstandard's
 raw dictionary, and the templates are ranked by what they save. That is fast and forgiving, but it
-hardly tells version 2 from version 3. The winners are therefore confirmed word by word.
+hardly tells version 2 from version 3, and a short notice may rank far behind look-alikes of the
+text around it. So the ranking only sets the order in which templates are confirmed word by word.
+One is skipped only if the block lacks words that it needs, or if it cannot beat a confirmed notice.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from pyspark.sql import DataFrame
 from remitweave.llm.frames import measures
 from remitweave.llm.license_texts import CUES, DECISIVE_WORDS, NEGATIONS, SYNONYMS, TEMPLATES
 
-WINNERS = 6
 LEAST_SIMILARITY = 0.75
 
 _LEVEL = 6
@@ -79,6 +80,14 @@ class _Template:
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         self.compress = zstandard.ZstdCompressor(_LEVEL, dict_data=dictionary).compress
         self.most_saved = max(len(plain.compress(content)) - len(self.compress(content)), 1)
+        self._decisive = set(filter(_is_decisive, self.words))
+
+    def may_be_among(self, present: set[str]) -> bool:
+        """False only if no text made of these words can be confirmed as this wording."""
+        if not self._decisive <= present:
+            return False
+        shared = sum(word in present for word in self.words)
+        return shared > 0 and 2 * shared / (len(self.words) + shared) >= LEAST_SIMILARITY
 
 
 class _Scanner:
@@ -122,19 +131,27 @@ class _Scanner:
         waiting = [(start, min(end, len(words)))]
         while waiting:
             start, end = waiting.pop()
-            block = " ".join(words[start:end])
-            winners = self._rank(block.encode()) if self._cues.search(block) else []
-            checked = [_confirm(template, saved, words, start, end) for saved, template in winners]
-            if best := max(filter(None, checked), key=_merit, default=None):
+            best, merit = None, 0.0
+            for saved, template in self._rank(words[start:end]):
+                # No notice has more merit than its template has words.
+                if len(template.words) > merit:
+                    notice = _find(template, saved, words, start, end)
+                    if notice and _merit(notice) > merit:
+                        best, merit = notice, _merit(notice)
+            if best:
                 yield best
                 waiting += [(start, best.start), (best.end, end)]
 
-    def _rank(self, block: bytes) -> list[tuple[int, _Template]]:
-        """The templates that save most, in bytes times the share of what they could save."""
+    def _rank(self, words: list[str]) -> list[tuple[int, _Template]]:
+        """All possible templates, by the bytes they save times the share of what they could."""
+        text, present = " ".join(words), set(words)
+        if not self._cues.search(text):
+            return []
+        block = text.encode()
         alone = len(self._plain.compress(block))
-        sizes = ((len(template.compress(block)), template) for template in self._templates)
-        savings = [(alone - size, template) for size, template in sizes if size < alone]
-        return sorted(savings, key=lambda pair: -(pair[0] ** 2) / pair[1].most_saved)[:WINNERS]
+        possible = (template for template in self._templates if template.may_be_among(present))
+        savings = [(alone - len(template.compress(block)), template) for template in possible]
+        return sorted(savings, key=lambda pair: -pair[0] * abs(pair[0]) / pair[1].most_saved)
 
 
 def _words(text: str, start: int, end: int) -> tuple[list[str], list[tuple[int, int]]]:
@@ -148,15 +165,34 @@ def _merit(notice: _Notice) -> float:
     return (notice.end - notice.start) * notice.similarity**2
 
 
+def _is_decisive(word: str) -> bool:
+    return word in DECISIVE_WORDS or word[0].isdigit()
+
+
+def _find(
+    template: _Template, saved: int, words: list[str], start: int, end: int
+) -> _Notice | None:
+    """Confirm a template around its longest match, or else likewise on either side of that."""
+    wanted, waiting = template.words, [(start, end)]
+    while waiting:
+        low, high = waiting.pop()
+        if not template.may_be_among(set(words[low:high])):
+            continue
+        core = SequenceMatcher(None, wanted, words[low:high], autojunk=False).find_longest_match()
+        slack = min(len(wanted), _SLACK_WORDS) if core.size < len(wanted) else 0
+        expected = low + core.b - core.a
+        first, last = max(expected - slack, start), min(expected + len(wanted) + slack, end)
+        if notice := _confirm(template, saved, words, first, last):
+            return notice
+        waiting += [(low + core.b + core.size, high), (low, low + core.b)]
+    return None
+
+
 def _confirm(
     template: _Template, saved: int, words: list[str], start: int, end: int
 ) -> _Notice | None:
-    """Align a template with the words around its longest match, and judge the differences."""
-    wanted = template.words
-    core = SequenceMatcher(None, wanted, words[start:end], autojunk=False).find_longest_match()
-    slack, expected = min(len(wanted), _SLACK_WORDS), start + core.b - core.a
-    start, end = max(expected - slack, start), min(expected + len(wanted) + slack, end)
-    near = words[start:end]
+    """Align a template with a stretch of words, and judge the differences."""
+    wanted, near = template.words, words[start:end]
     edits = SequenceMatcher(None, wanted, near, autojunk=False).get_opcodes()
     same = [(first, last) for kind, _, _, first, last in edits if kind == "equal"]
     if not same:
@@ -167,7 +203,7 @@ def _confirm(
     changes = [(old, new) for old, new in changes if old != new]
     similarity = 2 * sum(b - a for a, b in same) / (len(wanted) + last - first)
     changed = {word for old, new in changes for word in old + new}
-    is_altered = any(word in DECISIVE_WORDS or word[0].isdigit() for word in changed)
+    is_altered = any(map(_is_decisive, changed))
     word_before = words[max(start + first - 1, 0) : start + first]
     is_denied = wanted[0] == "licensed" and not NEGATIONS.isdisjoint(word_before)
     if similarity < LEAST_SIMILARITY or is_altered or is_denied:

@@ -53,6 +53,26 @@ def test_every_template_is_found_as_itself_alone_and_inside_prose(spark):
     assert found == [[(name, [])] for name, _ in TEMPLATES] * 2
 
 
+def test_a_short_notice_is_found_beside_an_unlisted_or_denied_one(spark):
+    # Notices that are made up or deliberately altered for the test.
+    neighbours = [
+        "SPDX-License-Identifier: BSL-1.0",
+        GRANTS["GPL-2.0"].replace("version 2", "version 1"),
+        "This file is not licensed under the MIT License.",
+    ]
+    notices = {
+        "Copyright 2020 Example. All rights reserved.": PROPRIETARY,
+        "Released under the MIT License.": "MIT",
+    }
+    cases = {
+        "\n".join(lines): [name]
+        for notice, name in notices.items()
+        for neighbour in neighbours
+        for lines in [(neighbour, notice), (notice, neighbour)]
+    }
+    assert {row.text: [n.license for n in row.notices] for row in scan(spark, cases)} == cases
+
+
 def test_a_notice_tells_where_it_stands_and_how_it_differs(spark):
     notice = GRANTS["ISC"].replace("this software", "the program").replace("hereby ", "")
     (row,) = scan(spark, [f"Préface 𝔘\n{notice}"])
