@@ -7,14 +7,18 @@ words, such as "Mary Ann" or "twenty-five".
 
 Names are told by their capital, so every text is also read a second time without names. That
 finds a question whose case was changed.
+
+A window of mostly placeholders is vague: with other values it fits any list or table. So it counts
+only where it continues a passage that other windows have tied to the question.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +40,7 @@ STOCK_COUNT = 32
 _WINDOW_BYTES = 256
 _WINDOWS = (
     "id long, text_key long, key long, words long, places array<long>, "
-    "kinds array<tinyint>, values array<long>"
+    "kinds array<tinyint>, values array<long>, reading tinyint, term long, vague boolean"
 )
 _ASSESSMENT = pa.struct(
     {
@@ -69,6 +73,11 @@ class Matching:
     coverage: float = 0.6
     consistency: float = 0.75
 
+    @property
+    def drift(self) -> int:
+        """How many words may be added or missing between two windows of one occurrence."""
+        return self.window // 2
+
 
 def find_benchmark_matches(
     docs: DataFrame,
@@ -85,7 +94,8 @@ def find_benchmark_matches(
 
     A Bloom filter of at most 32 MB keeps the windows that no item has out of the join. A stock
     phrase does not pair a document with every item that has it, unless it is long enough to be a
-    match by itself. No contaminated pair is lost that way, whatever the `stock_count`.
+    match by itself or with the item's vague windows. No contaminated pair is lost that way,
+    whatever the `stock_count`.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").distinct().groupBy("text")
@@ -94,23 +104,35 @@ def find_benchmark_matches(
     item_windows = stage(item_windows.join(items.select(identity(items)[1], "copies"), "text_key"))
     sizes = [size for (size,) in item_windows.select(F.size("kinds")).distinct().collect()]
     known = spark.sparkContext.broadcast(_bloom_filter(item_windows))
-    doc_windows = _texts(docs).mapInArrow(partial(_doc_windows, sizes, known), _WINDOWS)
+
+    def windows_in(rows: DataFrame, vague: bool) -> DataFrame:
+        windows = _texts(rows).mapInArrow(partial(_doc_windows, sizes, known, vague), _WINDOWS)
+        where = ["places[0] AS place", "term AS doc_term"]
+        return windows.selectExpr("id AS doc_id", "text_key", "key", *where, "values AS found")
 
     @F.arrow_udf(from_arrow_type(_ASSESSMENT))
     def assess(matches: pa.Array, item_words: pa.Array) -> pa.Array:
         pairs = zip(map(_unpack, matches), as_list(item_words))
         return pa.array([_best(found, words, matching) for found, words in pairs], _ASSESSMENT)
 
-    found = doc_windows.selectExpr(
-        "id AS doc_id", "text_key", "key", "places[0] AS place", "values AS found"
-    )
     asked = item_windows.withColumnsRenamed(
         {"id": "item_id", "text_key": "item_key", "values": "asked"}
     )
-    match = F.expr("struct(place - places[0] AS shift, places, kinds, asked, found)")
+    firm, vague = asked.where("NOT vague"), asked.where("vague")
+    met = _join_windows(windows_in(docs, vague=False), firm, vague, matching, stock_count)
+    if not vague.isEmpty():
+        met = stage(met)
+        anchors = stage(_anchors(met, vague))
+        tied = join_on_identity(docs, anchors.select("doc_id", "text_key"), "left_semi")
+        continued = _join_vague(windows_in(tied, vague=True), vague, anchors, matching)
+        met = met.union(continued.select(met.columns))
+
+    match = F.expr(
+        "struct(place - places[0] AS shift, places, kinds, asked, found, "
+        "reading, doc_term - term AS term_shift, vague)"
+    )
     return (
-        _join_windows(found, asked, matching, stock_count)
-        .groupBy("doc_id", "text_key", "item_id", "item_key", "copies", "words")
+        met.groupBy("doc_id", "text_key", "item_id", "item_key", "copies", "words")
         .agg(F.collect_set(match).alias("matches"))
         .withColumn("best", assess("matches", "words"))
         .select("doc_id", "text_key", "item_id", "copies", "best.*")
@@ -154,19 +176,20 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _join_windows(
-    found: DataFrame, asked: DataFrame, matching: Matching, stock_count: int
+    found: DataFrame, asked: DataFrame, vague: DataFrame, matching: Matching, stock_count: int
 ) -> DataFrame:
     """All equal windows of each document and item that can be a match.
 
-    Where an item's stock phrases cannot make a match by themselves, they are looked up only for
-    the documents that share another window with it.
+    Where an item's stock phrases cannot make a match, even with its `vague` windows, they are
+    looked up only for the documents that share another window with it.
     """
     stock_keys = asked.groupBy("key").count().where(F.col("count") > stock_count)
     if stock_keys.isEmpty():
         return found.join(broadcast_if_few(asked, _WINDOW_BYTES), "key")
 
     stock = stage(among(asked, stock_keys, "key"))
-    deferred = stage(stock.join(_unproven(stock, matching), "item_key", "left_semi"))
+    unproven = _unproven(stock.unionByName(vague), matching)
+    deferred = stage(stock.join(unproven, "item_key", "left_semi"))
     leading = stage(asked.join(deferred, ["item_key", "key"], "left_anti"))
     found = stage(found)
     met = found.join(broadcast_if_few(leading, _WINDOW_BYTES), "key")
@@ -174,11 +197,36 @@ def _join_windows(
     wanted = candidates.join(broadcast_if_few(deferred, _WINDOW_BYTES), "item_key")
     in_document = F.struct("doc_id", "text_key", "key").alias("in_document")
     completed = wanted.select("*", in_document).join(
-        found.select("place", "found", in_document), "in_document"
+        found.select("place", "doc_term", "found", in_document), "in_document"
     )
     return met.union(completed.select(met.columns))
 
 
+def _anchors(met: DataFrame, vague: DataFrame) -> DataFrame:
+    """For items with vague windows: how many terms later a document has their other windows."""
+    shifts = met.selectExpr(
+        "doc_id", "text_key", "item_key", "reading", "doc_term - term AS term_shift"
+    )
+    return among(shifts, vague, "item_key").distinct()
+
+
+def _join_vague(
+    found: DataFrame, vague: DataFrame, anchors: DataFrame, matching: Matching
+) -> DataFrame:
+    """The vague windows that a document has about where an anchor expects them.
+
+    The place is part of the key, so a long table does not meet each window of a list many times.
+    """
+    nearby = f"explode(sequence(term_shift - {matching.drift}, term_shift + {matching.drift}))"
+    shifts = anchors.withColumn("term_shift", F.expr(nearby)).distinct()
+    wanted = shifts.join(broadcast_if_few(vague, _WINDOW_BYTES), ["item_key", "reading"])
+    wanted = wanted.withColumn("doc_term", F.expr("term + term_shift"))
+    in_document = F.struct("doc_id", "text_key", "key", "doc_term").alias("in_document")
+    return wanted.select("*", in_document).join(
+        found.select("place", "found", in_document), "in_document"
+    )
+
+
 def _unproven(windows: DataFrame, matching: Matching) -> DataFrame:
     """The items that a document would not hold even if it had all these windows of theirs."""
     places = F.flatten(F.collect_list(F.sequence(F.array_min("places"), F.array_max("places"))))
@@ -194,31 +242,37 @@ def _unproven(windows: DataFrame, matching: Matching) -> DataFrame:
 def _item_windows(
     matching: Matching, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    sizes = range(min(matching.shortest_item, matching.window), matching.window + 1)
     for rows in row_chunks(batches):
         for templates in Templates.readings(rows["text"]):
             own_size = np.minimum(templates.text_sizes(), matching.window)
-            for size in range(min(matching.shortest_item, matching.window), matching.window + 1):
-                starts, keys = templates.windows(size)
+            for size, vague in product(sizes, (False, True)):
+                starts, keys = templates.windows(size, vague)
                 fits = own_size[starts] == size
-                yield _window_rows(rows, templates, starts[fits], keys[fits], size)
+                yield _window_rows(rows, templates, starts[fits], keys[fits], size, vague)
 
 
 def _doc_windows(
-    sizes: Sequence[int], known: Broadcast, batches: Iterator[pa.RecordBatch]
+    sizes: Sequence[int], known: Broadcast, vague: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows in row_chunks(batches):
         for templates in Templates.readings(rows["text"]):
             for size in sizes:
-                starts, keys = templates.windows(size)
+                starts, keys = templates.windows(size, vague)
                 for shift in (0, 32):
                     bits = keys >> shift & 64 * len(known.value) - 1
                     passed = known.value[bits >> 6] >> (bits & 63) & 1 == 1
                     starts, keys = starts[passed], keys[passed]
-                yield _window_rows(rows, templates, starts, keys, size)
+                yield _window_rows(rows, templates, starts, keys, size, vague)
 
 
 def _window_rows(
-    rows: pa.RecordBatch, templates: Templates, starts: np.ndarray, keys: np.ndarray, size: int
+    rows: pa.RecordBatch,
+    templates: Templates,
+    starts: np.ndarray,
+    keys: np.ndarray,
+    size: int,
+    vague: bool,
 ) -> pa.RecordBatch:
     owners = templates.words.owners[templates.places[starts]]
     terms = (starts[:, None] + np.arange(size)).ravel()
@@ -233,6 +287,9 @@ def _window_rows(
             "places": pa.ListArray.from_arrays(bounds, places),
             "kinds": pa.ListArray.from_arrays(bounds, templates.kinds[terms]),
             "values": pa.ListArray.from_arrays(bounds, templates.values[terms].view(np.int64)),
+            "reading": np.full(len(starts), templates.reading, np.int8),
+            "term": starts - np.searchsorted(templates.places, templates.words.bounds[owners]),
+            "vague": np.full(len(starts), vague),
         }
     )
 
@@ -250,36 +307,72 @@ def _bloom_filter(windows: DataFrame) -> np.ndarray:
 
 
 class _Match(NamedTuple):
-    """A window's terms at `places` in an item, found `shift` words later in a document."""
+    """A window's terms at `places` in an item, found `shift` words later in a document.
+
+    `term_shift` is the same in terms of its `reading`, which values of several words do not move.
+    """
 
     shift: int
     places: list[int]
     kinds: list[int]
     asked: list[int]
     found: list[int]
+    reading: int
+    term_shift: int
+    vague: bool
+
+    def starts(self) -> set[tuple[str, int, int]]:
+        """What tells this window from the others of the item, and from those of the document."""
+        first = self.places[0]
+        return {("item", self.reading, first), ("document", self.reading, first + self.shift)}
 
 
 def _unpack(matches: pa.ListScalar) -> list[_Match]:
-    shifts, *per_term = matches.values.flatten()
+    shifts, *per_term, readings, term_shifts, vague = matches.values.flatten()
     tables = (lists.flatten().to_numpy().reshape(len(lists), -1).tolist() for lists in per_term)
-    return sorted(map(_Match, as_list(shifts), *tables))
+    origins = as_list(readings), as_list(term_shifts), vague.to_pylist()
+    return sorted(map(_Match, as_list(shifts), *tables, *origins))
 
 
 def _best(matches: list[_Match], item_words: int, matching: Matching) -> tuple:
     """The assessment of an item's best occurrence in a document.
 
     Windows belong to one occurrence if they lie about equally far from their place in the item,
-    which allows for a few added or missing words.
+    which allows for a few added or missing words. Each is assessed with and without the vague
+    windows that continue it, so that those can make a match but never undo one.
     """
-    occurrences = [[matches[0]]]
-    for match in matches[1:]:
-        if match.shift - occurrences[-1][-1].shift > matching.window // 2:
-            occurrences.append([])
-        occurrences[-1].append(match)
+    occurrences, vague = [], defaultdict(list)
+    for match in matches:
+        if match.vague:
+            vague[match.reading, match.term_shift].append(match)
+        elif occurrences and match.shift - occurrences[-1][-1].shift <= matching.drift:
+            occurrences[-1].append(match)
+        else:
+            occurrences.append([match])
+    if vague:
+        occurrences += [_extend(occurrence, vague, matching.drift) for occurrence in occurrences]
     assessments = (_assess(occurrence, item_words, matching) for occurrence in occurrences)
     return max(assessments, key=lambda assessment: assessment[:3])
 
 
+def _extend(
+    occurrence: list[_Match], vague: dict[tuple[int, int], list[_Match]], drift: int
+) -> list[_Match]:
+    """An occurrence with the vague windows that lie in line with its wording, the nearest first.
+
+    No window is used twice, so a short list cannot cover a long one. Equal values without any
+    word, such as 1 to 8, tie no list to the question.
+    """
+    lines = Counter((m.reading, m.term_shift) for m in occurrence if WORD in m.kinds).most_common()
+    extended, taken = list(occurrence), {start for m in occurrence for start in m.starts()}
+    for step, ((reading, shift), _) in product(sorted(range(-drift, drift + 1), key=abs), lines):
+        for match in vague.get((reading, shift + step), ()):
+            if taken.isdisjoint(match.starts()):
+                taken.update(match.starts())
+                extended.append(match)
+    return extended
+
+
 def _assess(matches: list[_Match], item_words: int, matching: Matching) -> tuple:
     windows_by_shift = Counter(match.shift for match in matches)
     aligned, kinds, covered = {}, {}, set()

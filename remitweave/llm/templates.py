@@ -82,20 +82,23 @@ class Templates(NamedTuple):
         counts = np.diff(np.searchsorted(self.places, self.words.bounds))
         return np.repeat(counts, counts)
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, size: int, vague: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The first term and the key of every window.
 
         A window of mostly placeholders would match any list or table, so it keeps its values.
+        With `vague`, only those windows are given, and they are keyed by their placeholders.
         """
         is_slot = self.kinds != WORD
         placeholders = mix(np.arange(NAME + 1, dtype=np.uint64))
         keys = window_hashes(np.where(is_slot, placeholders[self.kinds], self.values), size)
         slots = np.append(0, np.cumsum(is_slot))
-        vague = 2 * (slots[size:] - slots[: len(keys)]) > size + 2
-        if vague.any():
-            keys[vague] = window_hashes(self.values, size)[vague]
+        mostly_slots = 2 * (slots[size:] - slots[: len(keys)]) > size + 2
         owners = self.words.owners[self.places]
         starts = np.flatnonzero(owners[: len(keys)] == owners[size - 1 :])
+        if vague:
+            starts = starts[mostly_slots[starts]]
+        elif mostly_slots.any():
+            keys[mostly_slots] = window_hashes(self.values, size)[mostly_slots]
         return starts, keys[starts].view(np.int64) ^ self.reading
 
 

@@ -111,6 +111,44 @@ def test_a_stock_phrase_makes_no_pairs_and_no_match_is_lost(wide_spark):
     assert bag(find_benchmark_matches(docs, benchmark)) == bag(matches)
 
 
+def mean_question(values):
+    """A benchmark question that is made up for the test."""
+    *leading, last = values
+    return f"What is the mean of {', '.join(map(str, leading))} and {last}?"
+
+
+def test_a_question_of_mostly_numbers_is_found_with_other_numbers(wide_spark):
+    items = [(1, mean_question(range(12, 34, 3)))]
+    spelt = [f"forty-{digit}" for digit in "one two three four five six seven eight".split()]
+    texts = [mean_question(range(50, 58)), mean_question(spelt), items[0][1]]
+    docs = documents(wide_spark, enumerate(f"Ann Lee {prose(1, 9)} {text}" for text in texts))
+    found = contamination_report(docs, documents(wide_spark, items, ITEMS))
+    assert bag(found["doc_id", "contaminated", "coverage", "changed_slots"]) == bag(
+        [(0, True, 1, 8), (1, True, 1, 8), (2, True, 1, 0)]
+    )
+
+
+def test_a_list_counts_only_where_it_continues_the_question(spark):
+    table = " ".join(map(str, range(100, 3000)))
+    cases = {
+        mean_question(range(50, 74)): True,
+        mean_question(range(50, 74)).replace("62", "then 62"): True,
+        table: False,
+        f"What is the mean of 3, 4, 5? {prose(1, 30)} {table}": False,
+        "What is the mean of 51, 52, 53, 54, 55, 56, 57, 58, 59, 60?": False,
+        " ".join(map(str, range(1, 32))): False,
+    }
+    benchmark = documents(spark, [(1, mean_question([*range(1, 9), *range(80, 96)]))], ITEMS)
+    found = contamination_report(documents(spark, enumerate(cases)), benchmark)
+    assert bag(found["doc_id", "contaminated"]) == bag(enumerate(cases.values()))
+
+
+def test_a_stock_phrase_and_a_list_make_a_match_together(spark):
+    items = [(n, mean_question(range(10 * n, 10 * n + 8))) for n in range(40)]
+    docs = documents(spark, [(None, mean_question(range(900, 908)))])
+    assert contamination_report(docs, documents(spark, items, ITEMS)).first().n_items == 40
+
+
 def test_copies_of_an_item_are_compared_once_and_all_counted(spark):
     docs = documents(spark, [(1, ORIGINAL)])
     benchmark = documents(spark, [(n, ORIGINAL) for n in range(5, 505)], ITEMS)
