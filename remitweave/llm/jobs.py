@@ -1,8 +1,9 @@
 """Each corpus operator applied to a folder of Parquet tables, with its production settings.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality,
-toxic), `benchmark` (item_id, text) and `pages` (page_id, url, html). The jobs return compact
-reports with checksums in place of texts and token ids; the operators give the full output.
+toxic), `benchmark` (item_id, text), `pages` (page_id, url, html) and `conversations` (conv_id,
+turn, role, text). Most jobs return compact reports with checksums in place of texts and token
+ids; the operators give the full output.
 """
 
 from __future__ import annotations
@@ -10,13 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitweave.llm.chat import format_chats, gather_conversations
+from remitweave.llm.chat_layouts import canonical_turns
 from remitweave.llm.decontamination import contamination_report
+from remitweave.llm.filter_audit import audit_text_filters
+from remitweave.llm.inverted_index import build_index
 from remitweave.llm.language import fit_language_model, identify_language
 from remitweave.llm.licenses import scan_licenses
 from remitweave.llm.main_text import extract_main_text
 from remitweave.llm.packing import pack_documents
 from remitweave.llm.quality import judge_quality, trusted_by_label
 from remitweave.llm.repeats import remove_repeated_passages
+from remitweave.llm.search import search
 from remitweave.llm.sharding import assign_shards
 from remitweave.llm.simhash import near_duplicate_groups
 from remitweave.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -121,6 +127,28 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that fit its terms best."""
+    index = build_index(read_table(spark, data_dir))
+    hits = search(index, read_table(spark, data_dir, "benchmark"), k=10)
+    return hits.select("item_id", "rank", "doc_id", "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five text filters removes at each step of each of their orders."""
+    audit = audit_text_filters(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
+    return audit.select(
+        *("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails"),
+        *("good_lost", "toxic_lost", "shapley", "filter"),
+    )
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans of the assistant's words."""
+    records = canonical_turns(read_table(spark, data_dir, "conversations"))
+    return format_chats(gather_conversations(records))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A split by a checksum of the id that any tool can repeat. A null id is in no fold."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

@@ -55,3 +55,80 @@ SELECT doc_id, len(words) AS n_words,
 FROM lined
 LEFT JOIN (SELECT row_no, count(*) AS hits FROM marked WHERE hit GROUP BY row_no) USING (row_no)
 """
+
+_TERMS = r"""regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )"""
+
+BEST_DOCUMENTS = f"""
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, {_TERMS} AS terms
+    FROM documents WHERE len(terms) > 0
+), totals AS (
+    SELECT count(*) AS documents, sum(len(terms))::BIGINT AS length FROM split
+), postings AS MATERIALIZED (
+    SELECT row_no, doc_id, n, term, count(*) AS tf
+    FROM (SELECT row_no, doc_id, len(terms) AS n, unnest(terms) AS term FROM split) GROUP BY ALL
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, totals GROUP BY term, documents
+), items AS MATERIALIZED (
+    SELECT row_number() OVER () AS item_no, item_id, {_TERMS} AS terms FROM benchmark
+), scores AS (
+    SELECT item_no, item_id, row_no, doc_id, sum(
+        weight * ((1000000000 * tf) // (1000 * tf + 8 * (25 + (75 * n * documents) // length)))
+    )::BIGINT AS score
+    FROM (SELECT item_no, item_id, unnest(terms) AS term FROM items)
+    JOIN weights USING (term) JOIN postings USING (term), totals
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_no ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)
+), steps AS (
+    SELECT filter_order, step::INT AS step, filter_order[step] AS letter,
+           string_split(left(filter_order, step - 1), '') AS earlier
+    FROM orders, range(1, 6) AS numbers(step) WHERE length(filter_order) = 5
+), split AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part, list_distinct([
+               CASE WHEN len(words) < 50 THEN 'A' END,
+               CASE WHEN 100 * len(list_distinct(words)) < 65 * len(words) THEN 'B' END,
+               CASE WHEN 100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body)
+                    THEN 'C' END,
+               CASE WHEN regexp_matches(body, '[#$%&*|]') THEN 'D' END,
+               CASE WHEN min(doc_id) OVER (PARTITION BY body) < doc_id THEN 'E' END
+           ]) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM split
+), walked AS (
+    SELECT *, list_contains(failed, letter) AS fails, list_has_any(failed, earlier) AS gone
+    FROM judged, steps
+), counted AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (NOT fails AND NOT gone) AS kept,
+           count(*) FILTER (fails AND NOT gone) AS removed,
+           count(*) FILTER (fails AND gone) AS redundant,
+           count(*) FILTER (fails AND len(failed) = 1) AS unique_fails,
+           count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+           count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost
+    FROM walked GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley,
+       letter AS "filter"
+FROM counted
+"""

@@ -46,7 +46,8 @@ def bag(rows):
 
 def ask_duckdb(folder, statement):
     database = duckdb.connect()
-    database.read_parquet(str(Path(folder, "documents.parquet"))).create_view("documents")
+    for table in ("documents", "benchmark", "labels"):
+        database.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
     return database.execute(statement).fetchall()
 
 
