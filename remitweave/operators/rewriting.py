@@ -2,14 +2,14 @@
 
 A rewriter sees four fields of a case and hands back only a key and a sentence. The sentence is
 joined to the case by that key; status, balance and action never leave Spark.
+
+A task that is run again makes the very same calls, so they carry the same idempotency keys.
 """
 
 from __future__ import annotations
 
-import threading
 import warnings
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import Future
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from remitweave.functions.verdicts import case_key
+from remitweave.operators.calls import Call, Caller, Rewriter
 from remitweave.scaling.joins import lookup, not_among, spread_out
 from remitweave.scaling.ordered import number_rows
 from remitweave.scaling.scratch import materialize, stage
@@ -28,10 +29,6 @@ from remitweave.sources.stored import AppendLog
 
 REQUEST_FIELDS = ("key", "flag", "rule_reason", "note_text")
 
-# Takes a batch of requests and returns replies in any order, each a (key, explanation) pair or a
-# mapping with those two members.
-Rewriter = Callable[[list[dict[str, str]]], Iterable]
-
 
 @dataclass(frozen=True)
 class CallLimits:
@@ -39,8 +36,8 @@ class CallLimits:
 
     Attributes:
         batch_size: the most requests in one call.
-        timeout: the seconds after which a call counts as failed.
-        parallel_calls: the most tasks that call at once; by default one per core of the cluster.
+        timeout: the seconds after which a call is broken off and counts as failed.
+        parallel_calls: the most calls in flight at once; by default one per core of the cluster.
         calls_per_save: about how many calls each task makes before a resumable run saves.
     """
 
@@ -61,7 +58,7 @@ _SENT = pa.schema(
         **dict.fromkeys(("call_no", "place"), pa.int64()),
         **dict.fromkeys(("invoice_id", "payment_id", "case_key", "ai_explanation"), pa.string()),
         "reworded": pa.bool_(),
-        "error": pa.string(),
+        **dict.fromkeys(("error", "idempotency_key"), pa.string()),
     }
 )
 
@@ -107,7 +104,7 @@ def reword_in_order(
 
     Payments come in feed order, then unpaid invoices by id, `limits.batch_size` to a call. Returns
     each case's ids, `place` and `call_no`, its `ai_explanation`, whether that was `reworded`, and
-    the `error` of a call that failed. Two cases with one key in one call share their reply.
+    its call's `idempotency_key` and `error`. Two cases with one key in one call share their reply.
     """
     order = [F.isnull("payment_id"), "payment_seq", "invoice_id"]
     told = ("invoice_id", "payment_id", "payment_seq", "status", "explanation", "note_text")
@@ -120,27 +117,28 @@ def reword_in_order(
         requests = spread_out(requests, "call_no")
 
     def answer(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for chunk in chunks for row in chunk.to_pylist())
-        for _, members in groupby(rows, itemgetter("call_no")):
-            sent, replies, message = list(members), {}, None
-            try:
+        with Caller(rewriter, limits.timeout) as caller:
+            for _, members in groupby(_rows(chunks), itemgetter("call_no")):
+                sent = list(members)
                 batch = [{name: row[name] for name in REQUEST_FIELDS} for row in sent]
-                replies = _replies_to(batch, rewriter, limits.timeout)
-            except Exception as error:
-                message = (str(error) or type(error).__name__).encode(errors="replace").decode()
-            for row in sent:
-                row.update(case_key=row["key"], reworded=row["key"] in replies, error=message)
-                row["ai_explanation"] = replies.get(row["key"], row["rule_reason"])
-            yield pa.RecordBatch.from_pylist(sent, _SENT)
+                replies, error = caller.ask(batch)
+                of_call = {"error": error, "idempotency_key": Call(batch).idempotency_key}
+                for row in sent:
+                    row.update(of_call, case_key=row["key"], reworded=row["key"] in replies)
+                    row["ai_explanation"] = replies.get(row["key"], row["rule_reason"])
+                yield pa.RecordBatch.from_pylist(sent, _SENT)
 
     in_order = requests.sortWithinPartitions("place")
     return stage(in_order.mapInArrow(answer, from_arrow_schema(_SENT)))
 
 
-def call_log(sent: DataFrame) -> DataFrame:
-    """One row per call of `reword_in_order`. `kept_keys` are the cases that kept the rule text."""
+def call_log(sent: DataFrame, *also: str) -> DataFrame:
+    """One row per call of `reword_in_order`, `also` with these columns that its cases share.
+
+    `kept_keys` are the cases that kept the rule text.
+    """
     kept = F.when(~F.col("reworded"), F.struct("place", "case_key"))
-    return sent.groupBy("call_no").agg(
+    return sent.groupBy("call_no", *also).agg(
         F.count("*").alias("request_count"),
         F.when(F.count("error") > 0, "failed").otherwise("answered").alias("outcome"),
         F.min("error").alias("error"),
@@ -258,21 +256,22 @@ def _call_in_batches(cases: DataFrame, rewriter: Rewriter, limits: CallLimits) -
         requests = requests.repartition(limits.parallel_calls, "case_id")
 
     def answer(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            outcomes = []
-            for case_ids, batch in _batches(chunk.to_pylist(), limits.batch_size):
-                try:
-                    replies = _replies_to(batch, rewriter, limits.timeout)
-                except Exception as error:
-                    outcomes.append({"error": ascii(error), "cases": len(case_ids)})
-                else:
-                    outcomes += [{"case_id": case_ids[k], "wording": v} for k, v in replies.items()]
-            yield pa.RecordBatch.from_pylist(outcomes, _OUTCOMES)
+        with Caller(rewriter, limits.timeout) as caller:
+            for case_ids, batch in _batches(_rows(chunks), limits.batch_size):
+                replies, error = caller.ask(batch)
+                answers = [{"case_id": case_ids[key], "wording": replies[key]} for key in replies]
+                outcomes = [{"error": error, "cases": len(batch)}] if error else answers
+                yield pa.RecordBatch.from_pylist(outcomes, _OUTCOMES)
 
-    return stage(requests.mapInArrow(answer, from_arrow_schema(_OUTCOMES)))
+    in_order = requests.sortWithinPartitions("case_id")
+    return stage(in_order.mapInArrow(answer, from_arrow_schema(_OUTCOMES)))
 
 
-def _batches(requests: list[dict], size: int) -> Iterator[tuple[dict[str, str], list[dict]]]:
+def _rows(chunks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for chunk in chunks for row in chunk.to_pylist())
+
+
+def _batches(requests: Iterable[dict], size: int) -> Iterator[tuple[dict[str, str], list[dict]]]:
     """Batches in which no key occurs twice, each with the case that every key stands for."""
     case_ids, batch = {}, []
     for request in requests:
@@ -297,29 +296,3 @@ def _warn_of_failures(failures: list[Row]) -> None:
     if failed := [failure for failure in failures if failure[0]]:
         batches, cases, errors = zip(*failed)
         warnings.warn(RewordingIncomplete(sum(batches), sum(cases), errors[0]), stacklevel=3)
-
-
-def _replies_to(batch: list[dict], rewriter: Rewriter, timeout: float) -> dict[str, str]:
-    """The last well-formed reply per key. A reply cannot speak for a case outside its batch."""
-    asked = {request["key"] for request in batch}
-    outcome: Future = Future()
-
-    def call() -> None:
-        try:
-            outcome.set_result([_key_and_text(reply) for reply in rewriter(batch)])
-        except Exception as error:
-            outcome.set_exception(error)
-
-    # A call that hangs is left behind in its thread, which does not keep the worker alive.
-    threading.Thread(target=call, daemon=True).start()
-    return {
-        key: text.encode(errors="replace").decode()
-        for key, text in outcome.result(timeout)
-        if isinstance(key, str) and isinstance(text, str) and key in asked
-    }
-
-
-def _key_and_text(reply: object) -> tuple:
-    if isinstance(reply, Mapping):
-        return reply.get("key"), reply.get("explanation")
-    return tuple(reply) if isinstance(reply, (tuple, list)) and len(reply) == 2 else (None, None)

@@ -17,7 +17,8 @@ from remitweave.rewriters import URL_SETTING, HostedModel, StatusEcho
 from remitweave.rules import DEFAULT_RULES, UNMATCHED, Rules
 from remitweave.scaling.scratch import concurrently, new_folder, stage
 from remitweave.sources.feeds import REWRITE_REPLIES
-from remitweave.sources.sinks import write_json, write_table
+from remitweave.sources.releases import Release
+from remitweave.sources.sinks import write_json
 
 # Offline stand-ins, with which a run can be rehearsed before anything is sent out.
 ECHO_ALL = StatusEcho()
@@ -77,15 +78,17 @@ def rewrite_call_log(
 ) -> DataFrame:
     """Reword all cases and log every call: its outcome, its error and the cases left as they were.
 
-    Stores the log in `calls` and each case's wording in `explanations`. Warns if calls failed.
+    Stores the log in `calls`, there with each call's `idempotency_key`, and each case's wording in
+    `explanations`. Warns if calls failed.
     """
-    output_dir = output_dir or new_folder(spark)
     sent = rewriting.reword_in_order(Ledger.read(spark, data_dir, rules).cases, rewriter, limits)
-    log, _ = concurrently(
-        spark,
-        lambda: write_table(rewriting.call_log(sent), f"{output_dir}/calls"),
-        lambda: write_table(sent.drop("place", "error"), f"{output_dir}/explanations"),
-    )
+    with Release(spark, output_dir or new_folder(spark)) as release:
+        concurrently(
+            spark,
+            lambda: release.table("calls", rewriting.call_log(sent, "idempotency_key")),
+            lambda: release.table("explanations", sent.drop("place", "error", "idempotency_key")),
+        )
+    log = release.read("calls").drop("idempotency_key")
     rewriting.warn_of_failed_calls(log)
     return log
 

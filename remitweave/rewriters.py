@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import time
@@ -49,6 +50,8 @@ class HostedModel:
 
     The access key is read on the executor from the variable REMITWEAVE_MODEL_KEY, so it never
     becomes part of a plan. A busy service is tried again after each of the `pauses`, in seconds.
+    The header Idempotency-Key is a digest of the whole question, model included, so that a service
+    which honours it does not work or charge twice when a call is repeated.
     """
 
     url: str
@@ -82,6 +85,7 @@ class HostedModel:
     def _post(self, question: dict) -> dict:
         request = urllib.request.Request(self.url, json.dumps(question).encode())
         request.add_header("Content-Type", "application/json")
+        request.add_header("Idempotency-Key", hashlib.sha256(request.data).hexdigest())
         if key := os.environ.get(KEY_VARIABLE):
             request.add_unredirected_header("Authorization", f"Bearer {key}")
         pauses = list(self.pauses)

@@ -1,4 +1,4 @@
-"""Listing and marking folders on whatever storage the cluster's Hadoop settings reach."""
+"""Listing, marking and renaming on whatever storage the cluster's Hadoop settings reach."""
 
 from __future__ import annotations
 
@@ -18,17 +18,46 @@ def count_names(spark: SparkSession, folder: str) -> int:
     return len(_entries(spark, folder))
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    storage, path = _locate(spark, location)
+    return storage.exists(path)
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location as a URI that means the same on every machine."""
+    storage, path = _locate(spark, location)
+    return storage.makeQualified(path).toUri().toASCIIString()
+
+
+def parent_and_name(spark: SparkSession, location: str) -> tuple[str, str]:
+    """The folder that a location lies in, and its name there."""
+    storage, path = _locate(spark, location)
+    path = storage.makeQualified(path)
+    return path.getParent().toString(), path.getName()
+
+
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, and fail if it exists already."""
     storage, path = _locate(spark, file)
     storage.create(path, False).close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free, creating the folders above it."""
+    storage, path = _locate(spark, target)
+    if storage.exists(path):
+        raise FileExistsError(target)
+    storage.mkdirs(path.getParent())
+    if not storage.rename(_locate(spark, source)[1], path):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def _entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
     storage, path = _locate(spark, folder)
     return storage.listStatus(path) if storage.exists(path) else []
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import time
 import urllib.error
 from functools import partial
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitweave import MissingColumnsError
+from remitweave.operators.calls import Caller
 from remitweave.operators.rewriting import (
     CallLimits,
     RewordingIncomplete,
@@ -39,6 +41,12 @@ def cases(spark):
     return spark.createDataFrame(rows, ", ".join(f"{name} string" for name in columns)).coalesce(1)
 
 
+def numbered_cases(spark, count):
+    ids = ("concat('I', id) AS invoice_id", "concat('P', id) AS payment_id")
+    texts = ("'Matched' AS status", "'Rule.' AS explanation", "string(NULL) AS note_text")
+    return spark.range(count).selectExpr(*ids, *texts)
+
+
 def wordings(reworded):
     return [row.ai_explanation for row in reworded.sort("invoice_id").collect()]
 
@@ -86,6 +94,47 @@ def test_only_the_batch_in_trouble_keeps_its_rule_texts(cases, trouble):
     assert wordings(reworded) == ["Rule 0.", "Rule 1.", "Rule 2.", "New.", "New.", "New."]
 
 
+def test_calls_that_hang_never_pile_up_or_outlive_their_task(spark, tmp_path):
+    def in_flight():
+        return sum(Path("/proc", caller.name).exists() for caller in tmp_path.iterdir())
+
+    def hang(requests):
+        own = tmp_path / str(os.getpid())
+        own.touch()
+        own.write_text(str(in_flight()))
+        time.sleep(60)
+
+    limits = CallLimits(batch_size=1, timeout=0.5, parallel_calls=2)
+    with pytest.warns(RewordingIncomplete, match="8 calls failed"):
+        reword_cases(numbered_cases(spark, 8), hang, limits)
+    seen = [int(caller.read_text()) for caller in tmp_path.iterdir()]
+    assert len(seen) == 8 and max(seen) <= 2 and in_flight() == 0
+
+
+def test_a_rewriter_keeps_its_state_between_calls_and_a_crash_fails_only_one():
+    made = []
+
+    def fragile(requests):
+        made.append(requests)
+        return os._exit(1) if len(made) == 3 else [("P1", f"Call {len(made)}.")]
+
+    with Caller(fragile, timeout=30) as caller:
+        outcomes = [caller.ask([REQUEST]) for _ in range(4)]
+    assert [replies.get("P1") for replies, _ in outcomes] == ["Call 1.", "Call 2.", None, "Call 1."]
+    assert [bool(error) for _, error in outcomes] == [False, False, True, False]
+
+
+def test_cases_that_arrive_in_another_order_are_sent_under_the_same_keys(wide_spark):
+    def tell_key(call):
+        return [(request["key"], call.idempotency_key) for request in call]
+
+    cases, limits = numbered_cases(wide_spark, 200), CallLimits(batch_size=7, parallel_calls=3)
+    first = wordings(reword_cases(cases, tell_key, limits))
+    wide_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    assert wordings(reword_cases(cases.sort(F.rand(1)), tell_key, limits)) == first
+    assert 200 / 7 <= len(set(first)) <= 200 / 7 + 3
+
+
 def test_every_call_is_logged_with_its_own_outcome(cases):
     def moody(requests):
         if requests[0]["key"] == "P3":
@@ -112,6 +161,7 @@ def test_the_call_log_is_stored_with_the_wordings_and_failures_are_told(
     log = spark.read.parquet(f"{tmp_path}/calls").collect()
     explained = spark.read.parquet(f"{tmp_path}/explanations")
     assert warned.pop(RewordingIncomplete).message.batches == sum(bool(c.error) for c in log)
+    assert len({call.idempotency_key for call in log}) == len(log)
     assert explained.count() == sum(call.request_count for call in log)
     assert explained.where("reworded").count() == sum(call.reworded_count for call in log)
 
@@ -248,6 +298,10 @@ def test_hosted_model_retries_a_busy_service_and_sends_the_key(monkeypatch):
     assert model([REQUEST]) == []
     assert sent[-1].get_header("Authorization") == "Bearer made-up"
     assert json.loads(sent[-1].data)["temperature"] == 0
+    other, sent_by_other = scripted_model({"content": '{"items": []}'})
+    other([REQUEST | {"key": "P2"}])
+    keys = [request.get_header("Idempotency-key") for request in sent + sent_by_other]
+    assert keys[0] == keys[1] == keys[2] != keys[3]
 
 
 @pytest.mark.parametrize(
