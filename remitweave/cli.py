@@ -55,8 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _reconcile_files(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> DataFrame:
     folder, model = Folder(spark, options.input), HostedModel.from_settings(spark)
     parsed, limits = folder.parse(options.date_format), _limits(options)
-    report = reconcile_uploads(parsed, options.output, rules, model, limits, folder.unclaimed())
-    write_table(folder.catalogue, f"{options.output}/quarantine/catalogue")
+    report = reconcile_uploads(parsed, options.output, rules, model, limits, folder)
     counts = dict(report.groupBy("status").count().collect())
     for status in STATUSES:
         print(f"{status:<14}{counts.get(status, 0):>12}")

@@ -15,6 +15,7 @@ from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.scaling.scratch import concurrently, new_folder, stage
 from remitweave.sources import uploads
 from remitweave.sources.feeds import INBOX_FILES, INVOICES, LEDGER_FEEDS, NOTES, PAYMENTS, Feed
+from remitweave.sources.releases import Release
 from remitweave.sources.sinks import write_table
 
 
@@ -82,16 +83,17 @@ def accepted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the invoice and payment rows whose id is missing or conflicting, and list them."""
-    written = write_quarantine(Ledger.read(spark, data_dir), output_dir or new_folder(spark))
+    with Release(spark, output_dir or new_folder(spark)) as release:
+        write_quarantine(Ledger.read(spark, data_dir), release)
     invoices, payments = (
-        rows.select(
+        release.read(f"quarantine/{feed.name}").select(
             F.lit(feed.name).alias("table_name"),
             "seq",
             F.col(feed.id_column).alias("record_id"),
             "reason",
             "copies",
         )
-        for feed, rows in zip((INVOICES, PAYMENTS), written)
+        for feed in (INVOICES, PAYMENTS)
     )
     return invoices.union(payments)
 
@@ -104,12 +106,12 @@ def control_totals(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 
 def _load(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None) -> DataFrame:
     """Parse once, then store the feed's table and its quarantine."""
-    output_dir = output_dir or new_folder(spark)
     parsed = stage(uploads.parse_uploads(INBOX_FILES.read(spark, data_dir), feed))
     rejects = uploads.unreadable(parsed, feed)
-    table, _ = concurrently(
-        spark,
-        lambda: write_table(uploads.loaded(parsed), f"{output_dir}/{feed.name}"),
-        lambda: write_table(rejects, f"{output_dir}/quarantine/{feed.name}_files"),
-    )
-    return table
+    with Release(spark, output_dir or new_folder(spark)) as release:
+        concurrently(
+            spark,
+            lambda: release.table(feed.name, uploads.loaded(parsed)),
+            lambda: release.table(f"quarantine/{feed.name}_files", rejects),
+        )
+    return release.read(feed.name)

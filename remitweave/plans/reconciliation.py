@@ -20,8 +20,10 @@ from remitweave.operators.rewriting import DEFAULT_LIMITS, CallLimits, Rewriter,
 from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.scaling.scratch import concurrently, new_folder, stage
 from remitweave.sources import sinks, uploads
-from remitweave.sources.delivery import StoredDelivery
+from remitweave.sources.delivery import StoredDelivery, replay_dates, store_delivery
 from remitweave.sources.feeds import INBOX_FILES, INVOICES, LEDGER_FEEDS, MOMENT, PAYMENTS, Feed
+from remitweave.sources.folder import Folder
+from remitweave.sources.releases import Release
 from remitweave.streaming.live_report import LiveReport
 
 Result = TypeVar("Result")
@@ -37,14 +39,14 @@ def reconcile_report(
 
     Stores the records as Parquet in `report` and the rows with bad ids in `quarantine`.
     """
-    ledger, output_dir = Ledger.read(spark, data_dir, rules), output_dir or new_folder(spark)
+    ledger = Ledger.read(spark, data_dir, rules).prepare(*LEDGER_FEEDS)
+    with Release(spark, output_dir or new_folder(spark)) as release:
 
-    def publish() -> DataFrame:
-        return sinks.write_table(
-            ledger.records.select(*sinks.REPORT_FIELDS), f"{output_dir}/report"
-        )
+        def write_report() -> None:
+            release.table("report", ledger.records.select(*sinks.REPORT_FIELDS))
 
-    return with_record_key(with_quarantine(ledger.prepare(*LEDGER_FEEDS), output_dir, publish))
+        with_quarantine(ledger, release, write_report)
+    return with_record_key(release.read("report"))
 
 
 def reconcile_cases(
@@ -55,8 +57,8 @@ def reconcile_cases(
     Stores the rows with bad ids in `quarantine`.
     """
     ledger = Ledger.read(spark, data_dir, rules).prepare(*LEDGER_FEEDS)
-    cases = with_quarantine(ledger, output_dir or new_folder(spark), lambda: ledger.cases)
-    return cases.select(*CASE_COLUMNS)
+    with Release(spark, output_dir or new_folder(spark)) as release:
+        return with_quarantine(ledger, release, lambda: ledger.cases.select(*CASE_COLUMNS))
 
 
 def export_records_json(
@@ -73,7 +75,11 @@ def reconcile_folder(
 ) -> DataFrame:
     """The command-line job, on the raw files that the `inbox_files` table holds."""
     files = INBOX_FILES.read(spark, data_dir)
-    parsed = {feed.name: uploads.parse_uploads(files, feed) for feed in LEDGER_FEEDS}
+
+    def parse(feed: Feed) -> tuple[str, DataFrame]:
+        return feed.name, stage(uploads.parse_uploads(files, feed))
+
+    parsed = dict(concurrently(spark, *(partial(parse, feed) for feed in LEDGER_FEEDS)))
     return reconcile_uploads(parsed, output_dir or new_folder(spark), rules)
 
 
@@ -83,25 +89,26 @@ def reconcile_uploads(
     rules: Rules = DEFAULT_RULES,
     rewriter: Rewriter | None = None,
     limits: CallLimits = DEFAULT_LIMITS,
-    unclaimed: DataFrame | None = None,
+    folder: Folder | None = None,
 ) -> DataFrame:
     """Reconcile the parsed files of each feed, write the JSON report and return it as written.
 
-    Unreadable files and records go to `quarantine/files` first, so they cause no id conflict.
-    The `unclaimed` files, which fit no feed, go there too. The readable records are kept in
-    `records`, for `replay_quarantine`. Warns if no payment quotes an invoice id, which mostly means
-    that `rules.id_digits` is wrong.
+    `parsed` is read several times, so it should be staged. Unreadable files and records go to
+    `quarantine/files` and cause no id conflict. If they come from a `folder`, its files that fit no
+    feed go there too, and its catalogue to `quarantine/catalogue`. The readable records are kept in
+    `records`, for `replay_quarantine`. All of this replaces an earlier run's results together.
+    Warns if no payment quotes an invoice id, which mostly means that `rules.id_digits` is wrong.
     """
-    spark = parsed[INVOICES.name].sparkSession
-    staged = concurrently(spark, *(partial(stage, parsed[feed.name]) for feed in LEDGER_FEEDS))
-    ledger = Ledger.of(*map(uploads.as_feed, staged), rules)
-    by_name = {feed.name: rows for feed, rows in zip(LEDGER_FEEDS, staged)}
-    concurrently(
-        spark,
-        lambda: StoredDelivery(spark, output_dir).replace(by_name, unclaimed),
-        lambda: ledger.prepare(*LEDGER_FEEDS),
-    )
-    return _publish(ledger, output_dir, rewriter, limits)
+    ledger = Ledger.of(*(uploads.as_feed(parsed[feed.name]) for feed in LEDGER_FEEDS), rules)
+    with Release(ledger.spark, output_dir) as release:
+        concurrently(
+            ledger.spark,
+            lambda: store_delivery(release, parsed, folder and folder.unclaimed()),
+            lambda: _write_report(ledger, release, rewriter, limits),
+        )
+        if folder:
+            release.table("quarantine/catalogue", folder.catalogue)
+    return with_record_key(sinks.read_report(ledger.spark, f"{output_dir}/report"))
 
 
 def quarantine_replay(
@@ -130,12 +137,14 @@ def replay_quarantine(
     The delivered files are not needed. Recovered records take their old places among the stored
     ones, so one of them can also put an accepted id in conflict and out of the report. Returns
     every record replayed so far, with its `outcome`: the reason why it is still unreadable,
-    'repeat', 'missing_id', 'conflicting_id' or 'accepted'. Replaying again changes nothing.
+    'repeat', 'missing_id', 'conflicting_id' or 'accepted'. Replaying again changes nothing, and a
+    stop leaves the records, the quarantine and the report either all old or all new.
     """
+    with Release(spark, output_dir) as release:
+        ledger = Ledger.of(*replay_dates(release, date_formats), rules)
+        _write_report(ledger, release, rewriter, limits)
     delivery = StoredDelivery(spark, output_dir)
-    delivery.replay_dates(date_formats)
-    ledger = Ledger.of(*map(delivery.records, LEDGER_FEEDS), rules).prepare(*LEDGER_FEEDS)
-    report = _publish(ledger, output_dir, rewriter, limits)
+    report = sinks.read_report(spark, f"{output_dir}/report")
 
     def trace(feed: Feed, accepted: DataFrame) -> DataFrame:
         recovered = delivery.records(feed).where("replayed")
@@ -171,34 +180,37 @@ def report_upsert(
 
 def publish_json(records: DataFrame, folder: str) -> None:
     """Write the seven fields of each record in report order, in place of any earlier report."""
-    sinks.write_json(in_report_order(records).select(*sinks.REPORT_FIELDS), folder)
+    sinks.write_json(_as_published(records), folder)
 
 
-def with_quarantine(ledger: Ledger, output_dir: str, job: Callable[[], Result]) -> Result:
+def with_quarantine(ledger: Ledger, release: Release, job: Callable[[], Result]) -> Result:
     """Run a job on a prepared ledger while its rejected rows are written to `quarantine`."""
-    result, _ = concurrently(ledger.spark, job, partial(write_quarantine, ledger, output_dir))
+    result, _ = concurrently(ledger.spark, job, partial(write_quarantine, ledger, release))
     return result
 
 
-def write_quarantine(ledger: Ledger, output_dir: str) -> list[DataFrame]:
-    """Store the rejected invoice rows and payment rows in full, and return both as written."""
+def write_quarantine(ledger: Ledger, release: Release) -> None:
+    """Add the rejected rows in full to a release, as `quarantine/invoices` and `/payments`."""
 
-    def write(feed: Feed) -> DataFrame:
-        return sinks.write_table(ledger.rejected(feed), f"{output_dir}/quarantine/{feed.name}")
+    def write(feed: Feed) -> None:
+        release.table(f"quarantine/{feed.name}", ledger.rejected(feed))
 
-    return concurrently(ledger.spark, partial(write, INVOICES), partial(write, PAYMENTS))
+    concurrently(ledger.spark, partial(write, INVOICES), partial(write, PAYMENTS))
 
 
-def _publish(
-    ledger: Ledger, output_dir: str, rewriter: Rewriter | None, limits: CallLimits
-) -> DataFrame:
-    """Write a prepared ledger's JSON report and rejected rows, and return the report as written."""
-    payments, folder = ledger.payments, f"{output_dir}/report"
+def _write_report(
+    ledger: Ledger, release: Release, rewriter: Rewriter | None, limits: CallLimits
+) -> None:
+    """Add a ledger's JSON report and rejected rows to a release."""
+    payments = ledger.prepare(*LEDGER_FEEDS).payments
     if payments.where(F.isnotnull("quoted_invoice_id")).isEmpty() and not payments.isEmpty():
         warn_of_id_lengths(payments.select(invoice_id_lengths("reference")), ledger.rules.id_digits)
     records = partial(_records, ledger, rewriter, limits)
-    with_quarantine(ledger, output_dir, lambda: publish_json(records(), folder))
-    return with_record_key(sinks.read_report(ledger.spark, folder))
+    with_quarantine(ledger, release, lambda: release.json("report", _as_published(records())))
+
+
+def _as_published(records: DataFrame) -> DataFrame:
+    return in_report_order(records).select(*sinks.REPORT_FIELDS)
 
 
 def _records(ledger: Ledger, rewriter: Rewriter | None, limits: CallLimits) -> DataFrame:

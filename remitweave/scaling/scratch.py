@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -56,6 +56,16 @@ def stage(rows: DataFrame) -> DataFrame:
     return Workspace(rows.sparkSession).stage("rows", rows)
 
 
+def measured(
+    rows: DataFrame, *figures: Column, store: Callable[[DataFrame], Result] = stage
+) -> tuple[Result, list]:
+    """Stage the rows, and return them with aggregates that were taken during that same write."""
+    observation, names = Observation(), [f"figure_{place}" for place in range(len(figures))]
+    named = (figure.alias(name) for figure, name in zip(figures, names))
+    stored, taken = store(rows.observe(observation, *named)), observation.get
+    return stored, [taken[name] for name in names]
+
+
 class Workspace:
     """A new scratch folder for a job that stages the same tables batch after batch."""
 

@@ -2,7 +2,8 @@
 
 Records are in `records/<feed>` and the rest is in `quarantine/files`. A quarantined record keeps
 its text and its file's column layout, so it can be read again without the file. In both places,
-`replayed` marks the records that were.
+`replayed` marks the records that were. They change only together, in a release, so a stop never
+leaves a record in both places or in neither.
 """
 
 from __future__ import annotations
@@ -15,64 +16,75 @@ from pyspark.sql import functions as F
 
 from remitweave.scaling.scratch import concurrently, stage
 from remitweave.sources import uploads
-from remitweave.sources.feeds import INVOICES, LEDGER_FEEDS, PAYMENTS, Feed
-from remitweave.sources.sinks import write_table
+from remitweave.sources.feeds import INVOICES, LEDGER_FEEDS, NOTES, PAYMENTS, Feed
+from remitweave.sources.releases import Release, locate
 
 RECORD_PLACE = ["file_id", "record_no"]
+QUARANTINE = "quarantine/files"
 
 
 class StoredDelivery:
-    """The delivery under an output folder. It has one writer at a time."""
+    """The delivery that was last published in an output folder."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._spark = spark
-        self._records, self._quarantine = f"{output_dir}/records", f"{output_dir}/quarantine/files"
+        self._spark, self._output_dir = spark, output_dir
 
     def records(self, feed: Feed) -> DataFrame:
         """A feed's readable records, with their place in the files as `seq`."""
-        table = self._spark.read.parquet(f"{self._records}/{feed.name}")
-        return table.withColumn("seq", F.struct(*RECORD_PLACE))
+        return _with_seq(self._read(_table_of(feed)))
 
     def quarantine(self) -> DataFrame:
         """The files and records that could not be read, each with its `reason`."""
-        return self._spark.read.parquet(self._quarantine)
-
-    def replace(self, parsed: Mapping[str, DataFrame], unclaimed: DataFrame | None = None) -> None:
-        """Store parsed files, which are read twice, in place of any earlier delivery."""
-        rejects = [uploads.unreadable(parsed[feed.name], feed) for feed in LEDGER_FEEDS]
-        if unclaimed is not None:
-            rejects.append(unclaimed)
-        tables = {f"{self._records}/{name}": uploads.loaded(rows) for name, rows in parsed.items()}
-        tables[self._quarantine] = reduce(_union_by_name, rejects)
-
-        def write(folder: str) -> None:
-            write_table(tables[folder].withColumn("replayed", F.lit(False)), folder)
-
-        concurrently(self._spark, *(partial(write, folder) for folder in tables))
-
-    def replay_dates(self, date_formats: Sequence[str]) -> None:
-        """Read the records that have a bad date again, also accepting these datetime patterns.
-
-        Those that are now readable move to their feed's table. The others stay, with the reason
-        that applies now. Records are added before they leave the quarantine and never twice, so
-        the call can be repeated, also after a stop.
-        """
-        quarantine, is_due = self.quarantine(), F.col("reason") == uploads.BAD_DATE
-
-        def recover(feed: Feed) -> DataFrame:
-            due = quarantine.where(is_due & (F.col("kind") == feed.name))
-            parsed = stage(uploads.parse_again(due, feed, date_formats))
-            known = self.records(feed).where("replayed")
-            new = uploads.loaded(parsed).join(known, RECORD_PLACE, "left_anti")
-            writer = new.withColumn("replayed", F.lit(True)).write
-            writer.parquet(f"{self._records}/{feed.name}", mode="append")
-            marks = {"replayed": F.lit(True), "piece": F.lit(0)}
-            return uploads.unreadable(parsed, feed).withColumns(marks).select(quarantine.columns)
-
-        left = concurrently(self._spark, partial(recover, INVOICES), partial(recover, PAYMENTS))
-        remaining = stage(reduce(DataFrame.union, left, quarantine.where(~is_due)))
-        write_table(remaining, self._quarantine)
-
-
-def _union_by_name(rows: DataFrame, more: DataFrame) -> DataFrame:
-    return rows.unionByName(more, allowMissingColumns=True)
+        return self._read(QUARANTINE)
+
+    def _read(self, name: str) -> DataFrame:
+        return self._spark.read.parquet(*locate(self._spark, self._output_dir, name))
+
+
+def store_delivery(
+    release: Release, parsed: Mapping[str, DataFrame], unclaimed: DataFrame | None = None
+) -> None:
+    """Add parsed files, which are read twice, to a release, in place of any earlier delivery."""
+    rejects = [uploads.unreadable(parsed[feed.name], feed) for feed in LEDGER_FEEDS]
+    if unclaimed is not None:
+        rejects.append(unclaimed)
+    tables = {_table_of(feed): uploads.loaded(parsed[feed.name]) for feed in LEDGER_FEEDS}
+    tables[QUARANTINE] = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rejects)
+
+    def write(name: str) -> None:
+        release.table(name, tables[name].withColumn("replayed", F.lit(False)))
+
+    concurrently(release.spark, *(partial(write, name) for name in tables))
+
+
+def replay_dates(release: Release, date_formats: Sequence[str]) -> list[DataFrame]:
+    """Read the stored records that have a bad date again, also accepting these datetime patterns.
+
+    With the release, those that are now readable move to their feed's table. The others stay, with
+    the reason that applies now. Returns the three feeds as they will then be.
+    """
+    stored = StoredDelivery(release.spark, release.output_dir)
+    quarantine, is_due = stored.quarantine(), F.col("reason") == uploads.BAD_DATE
+
+    def recover(feed: Feed) -> tuple[DataFrame, DataFrame]:
+        due = quarantine.where(is_due & (F.col("kind") == feed.name))
+        parsed = stage(uploads.parse_again(due, feed, date_formats))
+        recovered = uploads.loaded(parsed).withColumn("replayed", F.lit(True))
+        release.extend(_table_of(feed), recovered)
+        marks = {"replayed": F.lit(True), "piece": F.lit(0)}
+        left = uploads.unreadable(parsed, feed).withColumns(marks).select(quarantine.columns)
+        feed_rows = stored.records(feed).unionByName(_with_seq(recovered), allowMissingColumns=True)
+        return feed_rows, left
+
+    jobs = (partial(recover, feed) for feed in (INVOICES, PAYMENTS))
+    feeds, left = zip(*concurrently(release.spark, *jobs))
+    release.table(QUARANTINE, reduce(DataFrame.union, left, quarantine.where(~is_due)))
+    return [*feeds, stored.records(NOTES)]
+
+
+def _table_of(feed: Feed) -> str:
+    return f"records/{feed.name}"
+
+
+def _with_seq(records: DataFrame) -> DataFrame:
+    return records.withColumn("seq", F.struct(*RECORD_PLACE))

@@ -1,55 +1,54 @@
 """Reading a folder of invoice, payment and note files.
 
-A file belongs to the feed that its name or its folder's name mentions, in any case:
-`invoices.csv`, `payments/2025-03.csv`, `Notes-12.JSON`. Files are taken in the order of their
-paths, with numbers compared as numbers. Names that begin with `.` or `_` are hidden, as everywhere
-in Spark; every other file is either loaded or set aside with a reason.
-
-A small file is parsed whole by one task. A large CSV file, and notes written as JSON Lines
-(`.jsonl`), are split over many tasks. Either way a file gives the same records, numbers and
-reasons. In JSON Lines, `record_no` is the line.
+A file belongs to the feed that its name mentions, or else the nearest folder above it, in any case:
+`invoices.csv`, `payments/2025/03.csv`, `_Notes-12.JSON`. The input folder itself counts only if it
+is named exactly like a feed. Files are taken in the order of their paths, with numbers compared as
+numbers. No name is hidden: every file is either loaded or set aside with a reason. The unfinished
+output of another Spark job, which lies in a folder `_temporary`, is always set aside.
+
+CSV files, JSON arrays and JSON Lines (`.jsonl`) of any size are cut into segments for many tasks,
+and give the same records, numbers and reasons however they are cut. In JSON Lines, `record_no` is
+the line.
 """
 
 from __future__ import annotations
 
-import re
+import posixpath
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
-import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitweave.functions.text import first_match
 from remitweave.scaling.joins import lookup
-from remitweave.scaling.ordered import number_rows, scan
-from remitweave.scaling.scratch import concurrently, stage
+from remitweave.scaling.ordered import number_rows
+from remitweave.scaling.scratch import concurrently, measured, stage
 from remitweave.sources import uploads
+from remitweave.sources.boundaries import CSV, JSON_ARRAY, JSON_LINES
 from remitweave.sources.feeds import INVOICES, LEDGER_FEEDS, NOTES, PAYMENTS, Feed
-from remitweave.sources.lines import join_quoted_lines, number_as_read
-
-WHOLE_FILE_BYTES = 16 << 20
-# A JSON array is one value, so it cannot be split, and Spark's values end at 2 GB.
-LARGEST_JSON_BYTES = 1 << 30
-# A file that is set aside is kept in numbered pieces of about this size.
-PIECE_BYTES = 32 << 20
+from remitweave.sources.segments import OPENING_BYTES, RANGE_BYTES, read_pieces, read_segments
+from remitweave.sources.tree import Tree
 
 NO_FEED = "other"
 
-_BYTE_ORDER_MARK = "\ufeff"
+_TEXT_FORMS = (CSV, JSON_ARRAY, JSON_LINES, "tsv", "txt")
 
 
 def parse_folder(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES
 ) -> dict[str, DataFrame]:
     """The parsed records of each feed by name, in the form that `uploads.parse_uploads` gives."""
-    return Folder(spark, folder, whole_file_bytes).parse()
+    return Folder(spark, folder, range_bytes).parse()
 
 
 class Folder:
-    """The files under a folder.
+    """The files under a folder. Their list stays in Spark, which reports only totals per kind.
 
     Raises FileNotFoundError if the caller `needs_ledger` and no file holds invoices or payments.
+    `storage` is as in `Tree`.
 
     Attributes:
         catalogue: each file's `file_id`, `path`, `length` and `kind`, a feed's name or 'other'.
@@ -59,156 +58,95 @@ class Folder:
         self,
         spark: SparkSession,
         folder: str,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        range_bytes: int = RANGE_BYTES,
         needs_ledger: bool = True,
+        storage: fs.FileSystem | None = None,
     ):
-        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-        # The reader leaves out empty files, which its list of inputs still has.
-        listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-        files = files.withColumn("file_path", _plain_uri("_metadata.file_path"))
-        listing = listed.select(_plain_uri("uri").alias("file_path")).join(
-            files.select("file_path", "path", "length"), "file_path", "left"
-        )
-        described = _describe("file_path", "length", whole_file_bytes)
-        listing = listing.fillna({"length": 0}).withColumn("path", F.coalesce("path", "file_path"))
-        order = [_natural_order(F.lower("file_path")), "file_path"]
-        numbered = stage(number_rows(listing.withColumns(described), "file_id", order=order))
-
-        # Spark holds the list of a folder's files in one place anyway; this is a part of that list.
-        split_paths = F.collect_list(F.when(F.col("reading") == "split", F.col("path")))
-        self._split_paths = dict(numbered.groupBy("kind").agg(split_paths).collect())
-        if needs_ledger and not {INVOICES.name, PAYMENTS.name} & set(self._split_paths):
+        self._spark, self._range_bytes = spark, range_bytes
+        self._tree = Tree(spark, folder, storage)
+        described = self._tree.walk(spark).withColumns(_describe(self._tree.location))
+        order = [_natural_order(F.lower("name")), "name"]
+        self._files = stage(number_rows(described, "file_id", order=order))
+        path = F.concat(F.lit(f"{self._tree.location}/"), "name").alias("path")
+        self.catalogue = self._files.select("file_id", path, "length", "kind")
+
+        self._work, self._longest = defaultdict(int), defaultdict(int)
+        totals = F.sum(F.col("length") + OPENING_BYTES), F.max("length")
+        for kind, work, longest in self._files.groupBy("kind").agg(*totals).collect():
+            self._work[kind], self._longest[kind] = work, longest
+        if needs_ledger and not {INVOICES.name, PAYMENTS.name} & set(self._work):
             raise FileNotFoundError(f"{folder} holds no invoice or payment CSV files")
 
-        self._spark, self._numbered = spark, numbered
-        self.catalogue = numbered.select("file_id", "path", "length", "kind")
-        # A filter on the metadata keeps the other files from being opened at all.
-        described = _describe("_metadata.file_path", "_metadata.file_size", whole_file_bytes)
-        whole = files.withColumns(described).where("reading = 'whole'")
-        self._bodies = (
-            whole.join(numbered.select("file_path", "file_id"), "file_path")
-            .selectExpr("file_id", "kind", "string(content) AS body")
-            .union(numbered.where("reading = 'empty'").selectExpr("file_id", "kind", "''"))
-        )
-
     def parse(self, date_formats: Sequence[str] = ()) -> dict[str, DataFrame]:
-        """As `parse_folder`. The rows of one unreadable file are in the order of their `piece`."""
-
-        def parse(feed: Feed) -> tuple[str, DataFrame]:
-            parts = [uploads.parse_uploads(self._bodies, feed, date_formats)]
-            if lines := self._lines(feed.name):
-                parts += self._parse_lines(lines, feed, date_formats)
-            return feed.name, _combine(parts)
-
-        return dict(concurrently(self._spark, *(partial(parse, feed) for feed in LEDGER_FEEDS)))
+        """As `parse_folder`, staged. An unreadable file has a row for each `piece` of its text."""
+        jobs = (partial(self._parse, feed, date_formats) for feed in LEDGER_FEEDS)
+        return dict(zip((feed.name for feed in LEDGER_FEEDS), concurrently(self._spark, *jobs)))
 
     def unclaimed(self) -> DataFrame:
         """The files that fit no feed, in the form of `uploads.unreadable`.
 
-        Text files come with their content. Of any other, such as an archive, and of a JSON array
-        that is too large to read, only the catalogue's entry is kept.
+        Text files come with their content. Of any other, such as an archive, only the catalogue's
+        entry is kept.
         """
-        parts = [
-            self._bodies.where(F.col("kind") == NO_FEED).selectExpr("file_id", "body AS raw"),
-            self._numbered.where("reading IS NULL").select("file_id"),
-        ]
-        if lines := self._lines(NO_FEED):
-            parts.append(self._in_pieces(lines))
-        return _combine(parts).selectExpr(
+        files, is_text = self._of_kind(NO_FEED), F.col("form").isin(*_TEXT_FORMS)
+        texts = read_pieces(self._tree, files.where(is_text), self._work[NO_FEED])
+        others = files.where(~is_text).selectExpr("file_id", "0L", "string(NULL)")
+        return texts.union(others).selectExpr(
             *("file_id", "0L AS record_no", f"'{NO_FEED}' AS kind", "'unknown_file' AS reason"),
-            *("make_valid_utf8(raw) AS raw", "piece"),
+            *("raw", "piece"),
         )
 
-    def _lines(self, kind: str) -> DataFrame | None:
-        """The `file_id`, `line_no` and `raw` text of all lines in the split files of one kind."""
-        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", p) for p in self._split_paths.get(kind, ())]
-        if not paths:
-            return None
-        lines = number_as_read(self._spark.read.text(paths, lineSep="\n"), "line_no", per_file=True)
-        without_mark = F.substring("value", 2, F.length("value"))
-        is_marked = (F.col("line_no") == 1) & F.col("value").startswith(_BYTE_ORDER_MARK)
-        raw = F.when(is_marked, without_mark).otherwise(F.col("value"))
-        ids = self._numbered.select("file_path", "file_id")
-        placed = lookup(lines.withColumn("file_path", _plain_uri("file_path")), ids, "file_path")
-        return placed.select("file_id", "line_no", raw.alias("raw"))
-
-    def _parse_lines(self, lines: DataFrame, feed: Feed, formats: Sequence[str]) -> list[DataFrame]:
-        files = lines.groupBy("file_id").agg(F.bool_and(F.is_valid_utf8("raw")).alias("readable"))
-        if feed is NOTES:
-            files = stage(files)
-            records = lines.where(F.col("raw").rlike(r"\S")).toDF("file_id", "record_no", "raw")
-            type_records = uploads.type_note_lines
-        else:
-            filled = join_quoted_lines(lines).where("raw != ''")
-            records = number_rows(filled, "place", per=["file_id"], order=["line_no"])
-            records = stage(records.selectExpr("file_id", "place - 1 AS record_no", "raw"))
-            layout = uploads.csv_layout(F.col("raw"), feed).alias("layout")
-            headers = records.where("record_no = 0").select("file_id", layout)
-            files = files.join(headers, "file_id", "left")
-            files = stage(files.withColumn("readable", F.col("readable") & F.isnotnull("layout")))
-            type_records = partial(uploads.type_csv_records, feed=feed, date_formats=formats)
-
-        parts = [type_records(lookup(records, files.where("readable"), "file_id", how="inner"))]
-        if not (unreadable := files.where("NOT readable")).isEmpty():
-            pieces = self._in_pieces(lookup(lines, unreadable, "file_id", how="left_semi"))
-            verdict = {"record_no": F.lit(0).cast("long"), "reason": F.lit(uploads.BAD_FILE)}
-            parts.append(pieces.withColumns(verdict))
-        return parts
-
-    def _in_pieces(self, lines: DataFrame) -> DataFrame:
-        """The whole content of files again, as `raw` text in numbered pieces."""
-        size = F.octet_length("raw") + 1
-        extents = lines.groupBy("file_id").agg(F.sum(size).alias("size"))
-        # The line reader drops a byte-order mark and a last line feed. The file's length tells.
-        extents = extents.join(self.catalogue, "file_id").selectExpr(
-            "file_id", "size", "length - size + 1 AS dropped"
-        )
-        placed = scan(lines, per=["file_id"], order=["line_no"], totals={"end": size})
-        mark = F.when(F.expr("line_no = 1 AND dropped >= 3"), _BYTE_ORDER_MARK)
-        line_feed = F.when(F.expr("end < size OR dropped % 3 = 1"), "\n")
-        line = F.struct("line_no", F.concat_ws("", mark, "raw", line_feed).alias("text"))
-        content = F.array_join(F.sort_array(F.collect_list(line))["text"], "")
-        return (
-            lookup(placed, extents, "file_id")
-            .groupBy("file_id", F.floor((F.col("end") - size) / PIECE_BYTES).alias("piece"))
-            .agg(F.make_valid_utf8(content).alias("raw"))
-        )
-
-
-def _describe(uri: str, size: str, whole_file_bytes: int) -> dict[str, Column]:
-    """A file's `kind`, and its way of `reading`: 'whole', 'split', 'empty', or null for none."""
-    path, length = F.lower(uri), F.col(size)
-    names = "|".join(feed.name for feed in LEDGER_FEEDS)
-    kind = F.coalesce(
-        first_match(path, f"({names})[^/]*$", group=1),
-        first_match(path, f"/({names})/[^/]*$", group=1),
+    def _parse(self, feed: Feed, date_formats: Sequence[str]) -> DataFrame:
+        files, work = self._of_kind(feed.name), self._work[feed.name]
+        cut_at = self._range_bytes if self._longest[feed.name] > self._range_bytes else None
+        parsed = _parse_segments(read_segments(self._tree, files, work, cut_at), feed, date_formats)
+        parsed, (faults,) = measured(parsed, F.count_if("spoils_file"))
+        if not faults:
+            return parsed.drop("spoils_file")
+
+        spoilt = stage(parsed.where("spoils_file").select("file_id").distinct())
+        pieces = read_pieces(self._tree, files.join(spoilt, "file_id", "left_semi"), work)
+        verdicts = pieces.selectExpr("*", "0L AS record_no", f"'{uploads.BAD_FILE}' AS reason")
+        others = lookup(parsed.drop("spoils_file"), spoilt, "file_id", how="left_anti")
+        return others.unionByName(verdicts, allowMissingColumns=True)
+
+    def _of_kind(self, kind: str) -> DataFrame:
+        return self._files.where(F.col("kind") == kind)
+
+
+def _parse_segments(segments: DataFrame, feed: Feed, date_formats: Sequence[str]) -> DataFrame:
+    """Parse each segment as a file. One that is unreadable `spoils_file`, unless it is whole."""
+    as_files = segments.withColumn("file_id", F.struct("file_id", "before", "is_whole"))
+    if feed is NOTES:
+        parsed = uploads.parse_note_files(as_files, in_lines=F.col("form") == JSON_LINES)
+    else:
+        parsed = uploads.parse_csv_files(as_files, feed, date_formats)
+    spoils_file = F.col("reason").eqNullSafe(uploads.BAD_FILE) & ~F.col("file_id.is_whole")
+    return parsed.withColumns(
+        {
+            "file_id": F.col("file_id.file_id"),
+            "record_no": F.col("file_id.before") + F.col("record_no"),
+            "raw": F.when(~spoils_file, F.col("raw")),
+            "piece": F.lit(0).cast("long"),
+            "spoils_file": spoils_file,
+        }
     )
-    is_array = path.endswith(".json") & (length <= LARGEST_JSON_BYTES)
-    is_lines = path.endswith(".jsonl")
-    fits = F.when(kind == NOTES.name, is_array | is_lines).otherwise(path.endswith(".csv"))
-    is_text = path.rlike(r"\.(csv|tsv|txt)$")
-    reading = (
-        F.when(length == 0, "empty")
-        .when(is_array | (is_text & (length <= whole_file_bytes)), "whole")
-        .when(is_lines | is_text, "split")
-    )
-    return {"kind": F.coalesce(F.when(fits, kind), F.lit(NO_FEED)), "reading": reading}
-
-
-def _combine(parts: list[DataFrame]) -> DataFrame:
-    rows = parts[0].withColumn("piece", F.lit(0).cast("long"))
-    for part in parts[1:]:
-        rows = rows.unionByName(part, allowMissingColumns=True)
-    return rows.fillna({"piece": 0})
 
 
-def _plain_uri(uri: str) -> Column:
-    """Spark writes a place without a host with one slash or with three."""
-    return F.regexp_replace(uri, r"^(\w+):///", "$1:/")
+def _describe(root: str) -> dict[str, Column]:
+    """A file's `form`, which is the ending of its name, and its `kind`."""
+    name, feeds = F.lower("name"), [feed.name for feed in LEDGER_FEEDS]
+    mentions = F.transform(F.split(name, "/"), lambda part: first_match(part, "|".join(feeds)))
+    root_name = posixpath.basename(root).lower()
+    nearest = F.try_element_at(F.array_compact(mentions), F.lit(-1))
+    kind = F.coalesce(nearest, F.lit(root_name if root_name in feeds else NO_FEED))
+    form = F.regexp_extract(name, r"\.([^./]*)\z", 1)
+    fits = F.when(kind == NOTES.name, form.isin(JSON_ARRAY, JSON_LINES)).otherwise(form == CSV)
+    is_finished = ~name.rlike("(^|/)_temporary/")
+    return {"form": form, "kind": F.when(fits & is_finished, kind).otherwise(NO_FEED)}
 
 
-def _natural_order(uri: Column) -> Column:
+def _natural_order(path: Column) -> Column:
     """A sort key in which every number is padded to twenty digits."""
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     padded = F.regexp_replace(path, r"\d+", "0" * 19 + "$0")
     return F.regexp_replace(padded, r"0*(\d{20,})", "$1")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from remitweave.sources.filesystem import list_names
-from remitweave.sources.lines import number_as_read
+from remitweave.sources.filesystem import parent_and_name
+from remitweave.sources.numbering import number_as_read
+from remitweave.sources.releases import Release, locate
 
 # The seven fields of a published record, in the order in which they are written.
 REPORT_FIELDS = {
@@ -21,31 +22,27 @@ REPORT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in REPORT_FIELDS.items
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return it as written."""
-    _replacing_writer(rows, folder).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Publish a Parquet table in place of any earlier one, in a `Release` of its own."""
+    output_dir, name = parent_and_name(rows.sparkSession, folder)
+    with Release(rows.sparkSession, output_dir) as release:
+        release.table(name, rows)
+    return release.read(name)
 
 
 def write_json(rows: DataFrame, folder: str) -> None:
-    """Write one JSON object per line, with explicit nulls, in place of any earlier export."""
-    _replacing_writer(rows, folder).json(folder, ignoreNullFields=False)
+    """Publish one JSON object per line in place of any earlier export, likewise."""
+    output_dir, name = parent_and_name(rows.sparkSession, folder)
+    with Release(rows.sparkSession, output_dir) as release:
+        release.json(name, rows)
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a JSON report. A damaged line is an error, not a row of nulls."""
-    return spark.read.json(folder, schema=REPORT_SCHEMA, mode="FAILFAST")
+    folders = locate(spark, *parent_and_name(spark, folder))
+    return spark.read.json(folders, schema=REPORT_SCHEMA, mode="FAILFAST")
 
 
 def read_report_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """As `read_report`, with each record's `report_position` in the files taken by name."""
-    numbered = number_as_read(read_report(spark, folder), "report_position", per_file=False)
+    numbered = number_as_read(read_report(spark, folder), "report_position")
     return numbered.select("report_position", *REPORT_FIELDS)
-
-
-def _replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces earlier Spark output in the folder, and refuses anything else."""
-    names = list_names(rows.sparkSession, folder)
-    foreign = [name for name in names if not name.startswith(("part-", "_SUCCESS", "_temporary"))]
-    if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not an earlier result")
-    return rows.write.mode("overwrite")

@@ -73,13 +73,48 @@ def parse_uploads(uploads: DataFrame, feed: Feed, date_formats: Sequence[str] =
     """
     files = uploads.where(F.col("kind") == feed.name)
     if feed is NOTES:
-        return _parse_note_arrays(files)
+        return parse_note_files(files, in_lines=F.lit(False))
     is_large = F.octet_length("body") > _LARGE_FILE_BYTES
     in_place = _split_csv_files(files.where(~is_large), feed)
     shared_out = spread_out(_split_csv_files(files.where(is_large), feed), "file_id", "record_no")
     return type_csv_records(in_place.union(shared_out), feed, date_formats)
 
 
+def parse_csv_files(files: DataFrame, feed: Feed, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Parse rows of `file_id` and a `body` of moderate size where they are, in one pass."""
+    return type_csv_records(_split_csv_files(files, feed), feed, date_formats)
+
+
+def parse_note_files(files: DataFrame, in_lines: Column) -> DataFrame:
+    """Parse rows of `file_id` and `body`: a JSON array or, where `in_lines`, an object per line.
+
+    One fault spoils a whole array, but only its own line.
+    """
+
+    def entry(note: Column, reason: Column, raw: Column) -> Column:
+        return F.struct(note.alias("note"), reason.alias("reason"), raw.alias("raw"))
+
+    def line_entry(line: Column) -> Column:
+        def judged(notes: Column) -> Column:
+            return entry(F.get(notes, 0), F.when(~holds(F.size(notes) == 1), "bad_json"), line)
+
+        framed = F.concat(F.lit("["), line, F.lit("]"))
+        return F.when(line.rlike(r"\S"), let(_notes_in(framed), judged))
+
+    nothing, body = F.lit(None), F.col("body")
+    of_lines = F.transform(F.split(F.regexp_replace(body, r"\A\uFEFF", ""), "\n"), line_entry)
+    of_array = F.transform(_notes_in(body), lambda note: entry(note, nothing, nothing))
+    readable = F.when(F.is_valid_utf8(body), F.when(in_lines, of_lines).otherwise(of_array))
+    entries = F.coalesce(readable, F.array(entry(nothing, F.lit(BAD_FILE), body)))
+    records = (
+        files.select("file_id", F.posexplode_outer(entries).alias("place", "entry"))
+        .dropna(subset="entry")
+        .select("file_id", "place", "entry.*")
+        .withColumn("record_no", F.expr(f"if(reason = '{BAD_FILE}', 0, place + 1)"))
+    )
+    return _parsed(records, {name: F.col("note")[name] for name in NOTES.values})
+
+
 def parse_again(rejects: DataFrame, feed: Feed, date_formats: Sequence[str]) -> DataFrame:
     """Parse CSV records in the form of `unreadable` once more, with further date formats."""
     places = ", ".join(f"{name} int" for name in ("width", *feed.values))
@@ -143,13 +178,6 @@ def type_csv_records(records: DataFrame, feed: Feed, date_formats: Sequence[str]
     return _parsed(named.withColumn("reason", reason), values, F.to_json("layout"))
 
 
-def type_note_lines(lines: DataFrame) -> DataFrame:
-    """Turn rows of `file_id`, `record_no` and one `raw` JSON object into parsed notes."""
-    notes = lines.withColumn("notes", _notes_in(F.concat(F.lit("["), "raw", F.lit("]"))))
-    checked = notes.withColumn("reason", F.when(~holds(F.size("notes") == 1), "bad_json"))
-    return _parsed(checked, {name: F.get("notes", 0)[name] for name in NOTES.values})
-
-
 def _split_csv_files(files: DataFrame, feed: Feed) -> DataFrame:
     split = files.withColumn("records", F.regexp_extract_all("body", F.lit(_RECORD), 1))
     layout = F.when(F.is_valid_utf8("body"), csv_layout(F.get("records", 0), feed))
@@ -206,18 +234,6 @@ def _notes_in(text: Column) -> Column:
     return let(F.from_json(framed, schema, _STRICT_JSON), if_intact)
 
 
-def _parse_note_arrays(files: DataFrame) -> DataFrame:
-    read = files.withColumn("notes", F.when(F.is_valid_utf8("body"), _notes_in(F.col("body"))))
-    checked = read.withColumn("raw", F.when(F.isnull("notes"), F.col("body")))
-    records = (
-        checked.select("file_id", "raw", F.posexplode_outer("notes").alias("place", "note"))
-        .where(F.isnotnull("place") | F.isnotnull("raw"))
-        .withColumn("record_no", F.zeroifnull(F.col("place") + 1))
-        .withColumn("reason", F.when(F.isnotnull("raw"), BAD_FILE))
-    )
-    return _parsed(records, {name: F.col("note")[name] for name in NOTES.values})
-
-
 def _parsed(
     records: DataFrame, values: dict[str, Column], layout: Column | None = None
 ) -> DataFrame:

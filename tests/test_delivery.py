@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from remitweave.cli import main
 from remitweave.operators.receipts import COUNTS, FileNotRead, NoInvoiceIds
@@ -17,6 +18,7 @@ from remitweave.plans.reconciliation import (
 )
 from remitweave.sources import delivery
 from remitweave.sources.feeds import INVOICES, PAYMENTS
+from remitweave.sources.releases import Release
 from remitweave.sources.sinks import read_report
 from remitweave.sources.uploads import parse_uploads
 from tests import awkward
@@ -113,6 +115,33 @@ def test_checking_a_folder_names_unread_files_and_the_id_length_found(spark, tmp
     assert not Path(tmp_path, "out", "report").exists()
 
 
+def test_every_file_under_the_folder_has_a_receipt_whatever_its_name_and_depth(spark, tmp_path):
+    expected = {
+        ".hidden/payments.csv": ("payments", "read", 1),
+        ".payments.csv.crc": ("other", "unknown_kind", 0),
+        "2024/Payments [bank] 100%/a+b/9.csv": ("payments", "read", 1),
+        "2024/Payments [bank] 100%/a+b/10.csv": ("payments", "read", 1),
+        "_payments_march.csv": ("payments", "read", 1),
+        "_SUCCESS": ("other", "unknown_kind", 0),
+        "invoices/late/payments: ñ.csv": ("payments", "read", 1),
+        "payments/2025/03.csv": ("payments", "read", 1),
+        "payments/_temporary/0/part-0.csv": ("other", "unknown_kind", 0),
+        "payments/invoices/03.csv": ("invoices", "bad_file", 0),
+        "stray.csv": ("other", "unknown_kind", 0),
+    }
+    root = tmp_path / "payments" / "all invoices, 5%"
+    for number, name in enumerate(expected):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(f"{HEADER}\nP{number},,,,,INV-00000001\n")
+    (root / "empty").mkdir()
+    with pytest.warns(FileNotRead):
+        main([str(root), "--check", str(tmp_path / "out")])
+    receipts = spark.read.parquet(f"{tmp_path}/out/receipts").sort("file_id").collect()
+    assert [(r.path, r.kind, r.state, r.accepted_count) for r in receipts] == [
+        (f"file://{root}/{name}", *receipt) for name, receipt in expected.items()
+    ]
+
+
 def test_replay_merges_each_record_once_even_after_a_stop(spark, tmp_path, monkeypatch, capsys):
     files = [
         {"file_id": number, "kind": kind, "body": "\n".join(lines)}
@@ -123,12 +152,25 @@ def test_replay_merges_each_record_once_even_after_a_stop(spark, tmp_path, monke
     assert {row.invoice_id for row in before.collect()} == {"INV-00000001", "INV-00000003"}
     stored = delivery.StoredDelivery(spark, out)
 
-    def stop(rows, folder):
-        raise InterruptedError
+    def state():
+        report = read_report(spark, f"{out}/report").select("invoice_id", "matched_payment_ids")
+        return (
+            report.sort("invoice_id").collect(),
+            sorted(stored.quarantine().select("file_id", "record_no", "reason").collect()),
+            [stored.records(feed).count() for feed in (INVOICES, PAYMENTS)],
+        )
+
+    untouched = state()
+    for method, doomed in (("table", delivery.QUARANTINE), ("json", "report")):
+
+        def write_or_stop(release, name, rows, write=getattr(Release, method), doomed=doomed):
+            failing = rows.withColumn("fault", F.raise_error("stopped on purpose").cast("string"))
+            write(release, name, failing if name == doomed else rows)
 
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(delivery, "write_table", stop)
-        stored.replay_dates(FURTHER_DATE_FORMATS)
+        with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped on purpose"):
+            patched.setattr(Release, method, write_or_stop)
+            replay_quarantine(spark, out, FURTHER_DATE_FORMATS)
+        assert state() == untouched
 
     first, second, paid, due = (datetime(2024, 1, day) for day in (1, 2, 20, 31))
     night, late_id = datetime(2024, 3, 10, 2, 30), "INV-00000002"
@@ -143,14 +185,6 @@ def test_replay_merges_each_record_once_even_after_a_stop(spark, tmp_path, monke
         (2, 6, "payments", "accepted", "C", paid, None, None, "Unmatched"),
     ]
 
-    def state():
-        report = read_report(spark, f"{out}/report").select("invoice_id", "matched_payment_ids")
-        return (
-            report.sort("invoice_id").collect(),
-            sorted(stored.quarantine().select("file_id", "record_no", "reason").collect()),
-            [stored.records(feed).count() for feed in (INVOICES, PAYMENTS)],
-        )
-
     expected = (
         [(None, ["C"]), ("INV-00000001", ["A"]), (late_id, [])],
         [(1, 5, "bad_date"), (2, 5, "bad_amount"), (2, 7, "field_count")],

@@ -69,6 +69,11 @@ NOTE_FILES = [
     '[{"text": "a"}, null]',
     '[{"text": "a"},]',
     "[{'text': 'a'}]",
+    '[{"text": "a"}, {"text": "b"},, {"text": "c"}]',
+    '[{"text": "a"}, {"text": "b"}, {"text": "c"},    ]',
+    '[{"text": "a"}, {"text": "b"}, {"text": "c"}, 4, {"text": "e"}]',
+    json.dumps([{"text": text, "more": [[], {}]} for text in ['"},{"', "\\", '\\"]', "[,", "é"]]),
+    json.dumps([{"text": "𠮷,\n" * n} for n in range(5)], indent=2, ensure_ascii=False),
 ]
 LOADERS = {
     "invoices": ingestion.load_invoice_files,
@@ -145,7 +150,10 @@ def inbox(files, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def folder(files, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("files")
+    return write_folder(tmp_path_factory.mktemp("files"), files)
+
+
+def write_folder(folder, files):
     for file in files:
         suffix = "json" if file["kind"] == "notes" else "csv"
         (folder / f"{file['file_id']} [{file['kind']}].{suffix}").write_bytes(file["body"].encode())
@@ -169,13 +177,21 @@ def test_report_from_files_equals_the_report_from_their_records(spark, files, in
     assert_same_rows(reconcile_folder(spark, inbox), expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**9, 0], ids=["whole", "split"])
+@pytest.mark.parametrize("range_bytes", [10**9, 997], ids=["whole", "split"])
 def test_files_on_disk_give_the_same_records_in_the_same_order(
-    wide_spark, files, folder, whole_file_bytes
+    wide_spark, files, folder, range_bytes
 ):
-    wide_spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    wide_spark.conf.set("spark.sql.files.openCostInBytes", "0")
-    parsed = parse_folder(wide_spark, folder, whole_file_bytes)
+    assert_read_as_by_hand(parse_folder(wide_spark, folder, range_bytes), files)
+
+
+def test_ranges_of_three_bytes_give_the_same_records_numbers_and_verdicts(wide_spark, tmp_path):
+    bodies = [("payments", body) for body in PAYMENT_FILES if len(body) < 1000]
+    bodies += [("notes", body) for body in NOTE_FILES]
+    files = [dict(file_id=n, kind=kind, body=body) for n, (kind, body) in enumerate(bodies, 1)]
+    assert_read_as_by_hand(parse_folder(wide_spark, write_folder(tmp_path, files), 3), files)
+
+
+def assert_read_as_by_hand(parsed, files):
     loaded, rejects = expected_from(files)
     for kind, records in parsed.items():
         rows = collected(records)
@@ -189,8 +205,8 @@ def test_files_on_disk_give_the_same_records_in_the_same_order(
             assert row["reason"] != "bad_file" or row["raw"] == files[row["file_id"] - 1]["body"]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**9, 0], ids=["whole", "split"])
-def test_every_file_is_loaded_or_set_aside_whatever_its_size(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("range_bytes", [10**9, 5], ids=["whole", "split"])
+def test_every_file_is_loaded_or_set_aside_whatever_its_size(spark, tmp_path, range_bytes):
     contents = {
         "bank.csv": "\ufeffwho,knows\r\n\r\n1,2".encode(),
         "Payments-1.CSV": f'{HEADER}\nA,,"two\nlines",,,\n\nB,,,,,\n'.encode(),
@@ -200,7 +216,7 @@ def test_every_file_is_loaded_or_set_aside_whatever_its_size(spark, tmp_path, wh
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    folder = Folder(spark, str(tmp_path), whole_file_bytes)
+    folder = Folder(spark, str(tmp_path), range_bytes)
     listed = folder.catalogue.sort("file_id").collect()
     assert [file.path.rpartition("/")[2] for file in listed] == list(contents)
 
