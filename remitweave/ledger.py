@@ -4,18 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remitweave.operators import intake, linking
 from remitweave.operators.cases import CASE_COLUMNS, assess
-from remitweave.operators.notes import NoteChoices, choose_notes, scope_notes
+from remitweave.operators.notes import NoteChoices, choose_notes, note_bytes, scope_notes
 from remitweave.operators.report import RECORD_COLUMNS, roll_up
 from remitweave.rules import DEFAULT_RULES, Rules
-from remitweave.scaling.scratch import concurrently, stage
+from remitweave.scaling.scratch import concurrently, measured
 from remitweave.sources.feeds import INVOICES, NOTES, PAYMENTS, Feed
 
 
+class _Staged(NamedTuple):
+    """A cleaned feed, with what was measured while it was written.
+
+    Attributes:
+        size: the bytes of what is joined back later: the notes, or else the conflicting ids.
+    """
+
+    rows: DataFrame
+    count: int
+    size: int
+
+
 class Ledger:
     """Invoices, payments and notes, with the tables that derive from them.
 
@@ -29,7 +43,7 @@ class Ledger:
         self.rules = rules
         self._load = load
         self._raw: dict[str, DataFrame] = {}
-        self._staged: dict[str, DataFrame] = {}
+        self._staged: dict[str, _Staged] = {}
 
     @classmethod
     def of(
@@ -63,28 +77,30 @@ class Ledger:
 
     def rejected(self, feed: Feed) -> DataFrame:
         """The invoice or payment rows that take no part, in full, with the `reason`."""
-        return intake.rejected(self.raw(feed), self._prepared(feed), feed)
+        checked = self._prepared(feed)
+        return intake.rejected(self.raw(feed), checked.rows, feed, checked.size)
 
     @cached_property
     def invoices(self) -> DataFrame:
         """The accepted invoices."""
-        return intake.accepted(self._prepared(INVOICES))
+        return intake.accepted(self._prepared(INVOICES).rows)
 
     @cached_property
     def payments(self) -> DataFrame:
         """The accepted payments, with the identifiers that they quote."""
-        return intake.accepted(self._prepared(PAYMENTS))
+        return intake.accepted(self._prepared(PAYMENTS).rows)
 
     @cached_property
     def notes(self) -> DataFrame:
         """All notes, with their scope and target."""
-        return self._prepared(NOTES)
+        return self._prepared(NOTES).rows
 
     @cached_property
     def note_choices(self) -> NoteChoices:
         """Which note applies to each accepted invoice, without the notes' texts."""
         self.prepare(INVOICES, NOTES)
-        return choose_notes(self.invoices, self.notes)
+        count, size = self._prepared(INVOICES).count, self._prepared(NOTES).size
+        return choose_notes(self.invoices, self.notes, invoice_count=count, size=size)
 
     @cached_property
     def noted_invoices(self) -> DataFrame:
@@ -132,7 +148,7 @@ class Ledger:
     def routes(self) -> linking.Routes:
         """The accepted payments, each with the only invoice that it can be for."""
         self.prepare(INVOICES, PAYMENTS)
-        return linking.route_payments(self.payments, self.invoices)
+        return linking.route_payments(self.payments, self.invoices, self._prepared(PAYMENTS).count)
 
     @cached_property
     def _both_sides(self) -> tuple[linking.Routes, NoteChoices]:
@@ -141,9 +157,11 @@ class Ledger:
         concurrently(self.spark, lambda: self.routes, lambda: self.note_choices)
         return self.routes, self.note_choices
 
-    def _prepared(self, feed: Feed) -> DataFrame:
+    def _prepared(self, feed: Feed) -> _Staged:
         if feed.name not in self._staged:
-            self._staged[feed.name] = stage(self._cleaned(feed))
+            size = note_bytes() if feed is NOTES else intake.conflict_bytes(feed)
+            rows, figures = measured(self._cleaned(feed), F.count("*"), size)
+            self._staged[feed.name] = _Staged(rows, *figures)
         return self._staged[feed.name]
 
     def _cleaned(self, feed: Feed) -> DataFrame:

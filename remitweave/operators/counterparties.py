@@ -85,7 +85,7 @@ def fuzzy_vendor_notes(invoices: DataFrame, scoped_notes: DataFrame) -> DataFram
             F.col("seq").alias("note_seq"), F.explode(words).alias("word")
         )
     )
-    alike = similar_words(vendor_tokens(invoices), occurrences)
+    alike = similar_words(stage(vendor_tokens(invoices).distinct()), occurrences)
     return (
         tiled_join(occurrences, alike, ["word"])
         .groupBy("token", "note_seq")

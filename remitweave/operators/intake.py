@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitweave.scaling.joins import among, lookup
+from remitweave.scaling.joins import among, bytes_in_memory, fits_broadcast, lookup
 from remitweave.scaling.scratch import materialize, stage
 from remitweave.sources.feeds import Feed
 from remitweave.sources.stored import DELETED
@@ -20,21 +22,22 @@ def collapse_repeats(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.groupBy(*feed.values).agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
 
 
-def check_ids(rows: DataFrame, feed: Feed) -> DataFrame:
+def check_ids(rows: DataFrame, feed: Feed, per: Sequence[str] = ()) -> DataFrame:
     """One row per id: its content, lowest `seq` and `copies`, and whether it is `conflicting`.
 
     An id's rows all say the same exactly if its lowest content equals its highest. Both combine
-    before the shuffle, so an id sent any number of times costs one row per task.
+    before the shuffle, so an id sent any number of times costs one row per task. Rows that differ
+    in the `per` columns are checked apart.
     """
     content = F.struct(*(name for name in feed.values if name != feed.id_column))
     named = rows.where(F.isnotnull(feed.id_column))
-    per_id = named.groupBy(feed.id_column).agg(
+    per_id = named.groupBy(feed.id_column, *per).agg(
         F.min("seq").alias("seq"),
         F.min(content).alias("content"),
         F.count("*").alias("copies"),
         (F.min(content) < F.max(content)).alias("conflicting"),
     )
-    return per_id.select(feed.id_column, "seq", "content.*", "copies", "conflicting")
+    return per_id.select(feed.id_column, *per, "seq", "content.*", "copies", "conflicting")
 
 
 def accepted(checked_ids: DataFrame) -> DataFrame:
@@ -42,12 +45,24 @@ def accepted(checked_ids: DataFrame) -> DataFrame:
     return checked_ids.where(~F.col("conflicting")).drop("conflicting")
 
 
-def rejected(rows: DataFrame, checked_ids: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that are not accepted, in full, with repeats collapsed and a `reason`."""
+def conflict_bytes(feed: Feed) -> Column:
+    """Aggregate over checked ids: the size of those that conflict."""
+    return bytes_in_memory(feed.id_column, where=F.col("conflicting"))
+
+
+def rejected(
+    rows: DataFrame, checked_ids: DataFrame, feed: Feed, size: int | None = None
+) -> DataFrame:
+    """The rows that are not accepted, in full, with repeats collapsed and a `reason`.
+
+    Conflicting ids are mostly few, and then the feed need not be shuffled to find their rows.
+    Unless their `size` by `conflict_bytes` shows that, they are staged so that Spark can see it.
+    """
     lacks_id = F.isnull(feed.id_column)
-    # Staged, so that Spark sees how few they are and need not shuffle the feed to find their rows.
-    conflicts = stage(checked_ids.where("conflicting").select(feed.id_column))
-    in_conflict = among(rows, conflicts, feed.id_column)
+    is_few = size is not None and fits_broadcast(rows.sparkSession, size)
+    conflicts = checked_ids.where("conflicting").select(feed.id_column)
+    conflicts = F.broadcast(conflicts) if is_few else stage(conflicts)
+    in_conflict = lookup(rows.where(~lacks_id), conflicts, feed.id_column, how="left_semi")
     collapsed = collapse_repeats(rows.where(lacks_id).unionByName(in_conflict), feed)
     return collapsed.withColumn("reason", F.when(lacks_id, MISSING_ID).otherwise(CONFLICTING_ID))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from remitweave.functions.identifiers import mentioned_invoice_ids, quoted_invoice_id, quoted_po
 from remitweave.functions.logic import holds
+from remitweave.functions.signals import match_signals
 from remitweave.functions.verdicts import case_key
 from remitweave.operators.cases import add_unpaid, assess, pair_up
 from remitweave.operators.notes import NoteChoices
@@ -53,28 +55,36 @@ class Routes(NamedTuple):
     busy_ids: dict[str, int]
 
 
-def route_payments(quoting: DataFrame, invoices: DataFrame) -> Routes:
+def busy_quotes(quoting: DataFrame, payment_count: float = math.inf) -> dict[str, int]:
+    """The ids and PO numbers that very many payments quote, as `lookup` takes them."""
+    quotes = quoting.select(F.explode(F.array("quoted_invoice_id", "quoted_po")).alias("quote"))
+    return find_hot_keys(quotes, "quote", most_rows=payment_count)
+
+
+def route_payments(
+    quoting: DataFrame, invoices: DataFrame, payment_count: float = math.inf
+) -> Routes:
     """Decide from its quoted ids which invoice each payment is for.
 
     That is the quoted invoice, which may not exist. If it does not and a PO is quoted, it is the
     PO's owner, and `po_invoice_count` says how many invoices have that PO. Few payments quote a
-    PO, and only those are shuffled here. `quoting` is read several times.
+    PO, and only those are shuffled here. `quoting` is read several times, and once less if the
+    `payment_count` shows that it cannot hold a hot key.
     """
     known_ids = invoices.selectExpr("invoice_id AS quoted_invoice_id", "invoice_id AS known_id")
     owners = po_owners(invoices).toDF("quoted_po", "po_owner", "po_invoice_count")
 
-    quotes = quoting.select(F.explode(F.array("quoted_invoice_id", "quoted_po")).alias("quote"))
-    busy_quotes = find_hot_keys(quotes, "quote")
+    busy = busy_quotes(quoting, payment_count)
     with_po = quoting.where(F.isnotnull("quoted_po"))
     for table, key in ((owners, "quoted_po"), (known_ids, "quoted_invoice_id")):
-        with_po = lookup(with_po, table, key, spread_by="seq", hot_keys=busy_quotes)
+        with_po = lookup(with_po, table, key, spread_by="seq", hot_keys=busy)
     with_po = with_po.withColumn("invoice_id", F.coalesce("known_id", "po_owner"))
     routed = (
         quoting.where(F.isnull("quoted_po"))
         .withColumn("invoice_id", F.col("quoted_invoice_id"))
         .unionByName(materialize(with_po.drop("known_id", "po_owner")), allowMissingColumns=True)
     )
-    return Routes(routed, find_hot_keys(routed, "invoice_id") if busy_quotes else {})
+    return Routes(routed, find_hot_keys(routed, "invoice_id") if busy else {})
 
 
 def link_payments(routes: Routes, invoices: DataFrame) -> DataFrame:
@@ -100,7 +110,7 @@ def assemble_cases(routes: Routes, noted: NoteChoices, rules: Rules) -> DataFram
 
 def with_note_texts(cases: DataFrame, routes: Routes, noted: NoteChoices) -> DataFrame:
     """Add the text and source of each case's note."""
-    return noted.with_busy_invoices(routes.busy_ids).add_texts(cases, spread_by=case_key())
+    return noted.with_busy_invoices(routes.busy_ids).add_texts(cases, case_key(), match_signals())
 
 
 def orphan_payments(links: DataFrame) -> DataFrame:

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.functions.identifiers import quoted_invoice_id, quoted_po
+from remitweave.functions.logic import where_computed
 from remitweave.functions.names import vendor_token
 from remitweave.rules import Rules
-from remitweave.scaling.joins import among, find_hot_keys, lookup, not_among
-from remitweave.scaling.scratch import concurrently, materialize, stage
+from remitweave.scaling.joins import (
+    among,
+    bytes_in_memory,
+    find_hot_keys,
+    fits_broadcast,
+    lookup,
+    not_among,
+)
+from remitweave.scaling.scratch import concurrently, stage
 from remitweave.scaling.substrings import first_text_containing, texts_containing_any
 
 INVOICE_SCOPE = "invoice"
@@ -45,9 +54,13 @@ def in_scope(scoped_notes: DataFrame, scope: str) -> DataFrame:
 
 
 def vendor_tokens(invoices: DataFrame) -> DataFrame:
-    """The `token` of each vendor, worked out once per name. Vendors that share one repeat it."""
-    vendors = invoices.select("vendor").distinct()
-    return materialize(vendors.select(vendor_token("vendor").alias("token")))
+    """The `token` of each invoice's vendor."""
+    return invoices.select(vendor_token("vendor").alias("token"))
+
+
+def note_bytes() -> Column:
+    """Aggregate: the size by which `choose_notes` decides how the texts are joined."""
+    return bytes_in_memory("text", "source")
 
 
 def policy_notes(invoices: DataFrame, loose_notes: DataFrame) -> DataFrame:
@@ -66,25 +79,50 @@ def vendor_policy_notes(invoices: DataFrame, scoped_notes: DataFrame) -> DataFra
 
 
 class NoteChoices(NamedTuple):
-    """Invoices with their `note_seq`, the notes, and the seqs that very many invoices share."""
+    """Invoices with their `note_seq`, the notes, and what decides how they are joined.
+
+    Attributes:
+        busy_seqs: the notes that very many invoices share, with their number of salts.
+        is_small: whether all notes were measured to fit in a broadcast.
+    """
 
     invoices: DataFrame
     notes: DataFrame
     busy_seqs: dict[str, int]
+    is_small: bool = False
 
-    def add_texts(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+    def add_texts(
+        self, rows: DataFrame, spread_by: Column | str, costly: Mapping[str, Column] | None = None
+    ) -> DataFrame:
         """Add `note_text` and `note_source` to rows that have a `note_seq`.
 
-        This is what copies a long text onto many rows, so it should follow all other joins.
+        This is what copies a long text onto many rows, so it should follow all other joins. With
+        small notes no row is shuffled, and otherwise only those that have a note. The two kinds of
+        row then share the shuffles before, and each works out the `costly` columns for itself.
         """
-        # A file stores a repeated text only once, so its size is no bound for a broadcast.
-        texts = self.notes.select("seq", "text", "source").toDF(*NOTE_COLUMNS).hint("merge")
-        noted = lookup(rows, texts, "note_seq", spread_by=spread_by, hot_keys=self.busy_seqs)
-        return noted.select(*rows.columns, *NOTE_COLUMNS[1:])
+        texts = self.notes.select("seq", "text", "source").toDF(*NOTE_COLUMNS)
+        if self.is_small:
+            noted = rows.join(F.broadcast(texts), "note_seq", "left")
+            return noted.select(*rows.columns, *NOTE_COLUMNS[1:])
+        with_note, without = (
+            where_computed(rows, test("note_seq")).withColumns(dict(costly or {}))
+            for test in (F.isnotnull, F.isnull)
+        )
+        salted = {"spread_by": spread_by, "hot_keys": self.busy_seqs}
+        noted = lookup(with_note, texts.hint("merge"), "note_seq", **salted)
+        both = noted.unionByName(without, allowMissingColumns=True)
+        return both.select(*rows.columns, *NOTE_COLUMNS[1:])
+
+    def for_batch(self, rows: DataFrame) -> NoteChoices:
+        """The same for some stored rows with a `note_seq`, so that only their notes are joined."""
+        if self.is_small:
+            return self
+        needed = among(self.notes, rows.selectExpr("note_seq AS seq"), "seq")
+        return NoteChoices(rows, needed, find_hot_keys(rows, "note_seq", BUSY_NOTE_ROWS))
 
     def with_busy_invoices(self, busy_ids: dict[str, int]) -> NoteChoices:
         """Also salt the notes of the invoices that have very many payments."""
-        if not busy_ids:
+        if self.is_small or not busy_ids:
             return self
         busy = self.invoices.where(F.col("invoice_id").isin(*busy_ids)).dropna(subset="note_seq")
         salts = Counter(self.busy_seqs)
@@ -98,29 +136,45 @@ def choose_notes(
     scoped_notes: DataFrame,
     policies: DataFrame | None = None,
     store: Callable[[DataFrame], DataFrame] = stage,
+    invoice_count: float = math.inf,
+    size: int | None = None,
 ) -> NoteChoices:
     """Give each accepted invoice at most one `note_seq`, and say in `attached_by` how it was found.
 
     The latest note that names the invoice comes first, then the latest that names its PO, then
     its vendor's policy note. `policies` may give the `seq` of that for each `token`. Only numbers
     pass through these joins, and a vendor or PO with very many invoices is salted.
+
+    Giving the `invoice_count` and the notes' `size` by `note_bytes` saves the jobs that find out.
     """
-    keys = invoices.select("invoice_id", "po_number", vendor_token("vendor").alias("token"))
-    shared = keys.select(F.explode(F.array("po_number", "token")).alias("key"))
-    loose = in_scope(scoped_notes, LOOSE_SCOPE)
-    policies, busy_keys = concurrently(
-        invoices.sparkSession,
-        lambda: policies or first_text_containing(vendor_tokens(invoices), loose),
-        lambda: find_hot_keys(shared, "key", BUSY_NOTE_ROWS),
+    spark, loose = invoices.sparkSession, in_scope(scoped_notes, LOOSE_SCOPE)
+    with_token = invoices.withColumn("token", vendor_token("vendor"))
+
+    def size_up() -> tuple[bool, dict[str, int]]:
+        total = scoped_notes.agg(note_bytes()).first()[0] if size is None else size
+        if fits_broadcast(spark, total):
+            return True, {}
+        shared = with_token.select(F.explode(F.array("po_number", "token")).alias("key"))
+        return False, find_hot_keys(shared, "key", BUSY_NOTE_ROWS, invoice_count)
+
+    policies, (is_small, busy_keys) = concurrently(
+        spark, lambda: policies or first_text_containing(vendor_tokens(invoices), loose), size_up
     )
 
-    salted = {"spread_by": "invoice_id", "hot_keys": busy_keys}
-    by_po = _latest_notes(scoped_notes, PO_SCOPE).toDF("po_number", "po_seq")
-    offers = lookup(keys, by_po, "po_number", **salted)
-    offers = lookup(offers, policies.selectExpr("token", "seq AS policy_seq"), "token", **salted)
-    offers = offers.drop("po_number", "token").dropna("all", subset=["po_seq", "policy_seq"])
+    def with_shared_notes(rows: DataFrame) -> DataFrame:
+        salted = {"spread_by": "invoice_id", "hot_keys": busy_keys}
+        by_po = _latest_notes(scoped_notes, PO_SCOPE).toDF("po_number", "po_seq")
+        rows = lookup(rows, by_po, "po_number", **salted)
+        return lookup(rows, policies.selectExpr("token", "seq AS policy_seq"), "token", **salted)
+
+    if is_small:
+        offered = with_shared_notes(with_token)
+    else:
+        offers = with_shared_notes(with_token.select("invoice_id", "po_number", "token"))
+        offers = offers.drop("po_number", "token").dropna("all", subset=["po_seq", "policy_seq"])
+        offered = invoices.join(offers, "invoice_id", "left")
     own = _latest_notes(scoped_notes, INVOICE_SCOPE).toDF("invoice_id", "own_seq")
-    offered = invoices.join(own, "invoice_id", "left").join(offers, "invoice_id", "left")
+    offered = offered.join(own, "invoice_id", "left")
     attached_by = (
         F.when(F.isnotnull("own_seq"), INVOICE_SCOPE)
         .when(F.isnotnull("po_seq"), PO_SCOPE)
@@ -130,7 +184,7 @@ def choose_notes(
     note_seq = F.coalesce("own_seq", "po_seq", "policy_seq").alias("note_seq")
     chosen = store(offered.select(*invoices.columns, attached_by.alias("attached_by"), note_seq))
     busy_seqs = find_hot_keys(chosen, "note_seq", BUSY_NOTE_ROWS) if busy_keys else {}
-    return NoteChoices(chosen, scoped_notes, busy_seqs)
+    return NoteChoices(chosen, scoped_notes, busy_seqs, is_small)
 
 
 def unused_notes(

@@ -7,18 +7,20 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitweave.scaling.scratch import materialize
 
 TILE_ROWS = 500
 HOT_KEY_ROWS = 10_000
+MOST_BROADCAST_BYTES = 32 << 20
 
 _SAMPLED_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 100
 _SALTS_PER_TASK = 16
 _MOST_BROADCAST_KEYS = 50_000
+_ROW_BYTES = 64
 
 
 def lookup(
@@ -56,12 +58,32 @@ def lookup(
     return rows.join(table, ["_slot", key], how).drop("_slot", "_salt")
 
 
-def find_hot_keys(rows: DataFrame, key: str, least_rows: int = HOT_KEY_ROWS) -> dict[str, int]:
+def bytes_in_memory(*texts: str, where: Column | None = None) -> Column:
+    """Aggregate: about what a broadcast of these text columns would take.
+
+    A file stores a repeated text only once, so its size is no bound for that.
+    """
+    size = _ROW_BYTES + sum(F.zeroifnull(F.octet_length(text)).cast("long") for text in texts)
+    return F.zeroifnull(F.sum(size if where is None else F.when(where, size)))
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether so many bytes may be broadcast, which is never if the session has turned that off."""
+    is_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return size <= MOST_BROADCAST_BYTES and not is_off
+
+
+def find_hot_keys(
+    rows: DataFrame, key: str, least_rows: int = HOT_KEY_ROWS, most_rows: float = math.inf
+) -> dict[str, int]:
     """The most frequent keys with over `least_rows` rows, as text, each with its number of salts.
 
     They are judged from a sample and share a fixed number of salts by size. The result only
-    steers `lookup`: a key that it misses is still joined in full.
+    steers `lookup`: a key that it misses is still joined in full. If the caller knows that no key
+    can have over `most_rows`, and that is too few, no job runs.
     """
+    if most_rows <= least_rows:
+        return {}
     sample = rows.select(key).sample(_SAMPLED_PER_HOT_KEY / least_rows, seed=0).dropna()
     counts = sample.groupBy(F.col(key).cast("string")).count()
     frequent = counts.where(F.col("count") > _SAMPLED_PER_HOT_KEY)

@@ -1,4 +1,4 @@
-"""'Which texts contain which tokens' as an equi-join, with no side held in memory.
+"""'Which texts contain which tokens' as an equi-join, in which no side has to fit in memory.
 
 A token has no white space, so it can only lie within one word of a text. Each distinct word is
 cut into its pieces of the lengths that tokens have, and those are joined to the tokens. The work
@@ -14,8 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.functions.text import all_matches
-from remitweave.scaling.joins import among, lookup, spread_out, tiled_join
-from remitweave.scaling.scratch import materialize
+from remitweave.scaling.joins import (
+    among,
+    bytes_in_memory,
+    fits_broadcast,
+    lookup,
+    spread_out,
+    tiled_join,
+)
+from remitweave.scaling.scratch import materialize, measured
 
 _LONGEST_PIECE = 32
 
@@ -46,17 +53,28 @@ def _with_digest(words: DataFrame) -> DataFrame:
 def _tokens_in(vocabulary: DataFrame, tokens: DataFrame) -> DataFrame:
     """Replace `word` by each `token` that it contains."""
     capped_length = F.least(F.length("token"), F.lit(_LONGEST_PIECE + 1))
-    lengths = sorted(tokens.dropna().select(F.collect_set(capped_length)).first()[0])
-    short_lengths = [length for length in lengths if length <= _LONGEST_PIECE]
-    found = among(_pieces(vocabulary, short_lengths or [1]), tokens, "token")
-    if lengths != short_lengths:
+    figures = F.collect_set(capped_length), bytes_in_memory("token")
+    tokens, (lengths, size) = measured(tokens.select("token").distinct(), *figures)
+    if fits_broadcast(tokens.sparkSession, size):
+        return _few_tokens_in(vocabulary, tokens, {min(own, _LONGEST_PIECE) for own in lengths})
+    short_lengths = sorted(length for length in lengths if length <= _LONGEST_PIECE)
+    found = lookup(_pieces(vocabulary, short_lengths or [1]), tokens, "token", how="left_semi")
+    if len(lengths) > len(short_lengths):
         found = found.unionByName(_long_tokens_in(vocabulary, tokens).select(found.columns))
     return found
 
 
+def _few_tokens_in(vocabulary: DataFrame, tokens: DataFrame, lengths: set[int]) -> DataFrame:
+    """No piece is shuffled here, so each can keep its word at hand for a long token."""
+    pieces = _pieces(vocabulary.withColumn("whole", F.col("word")), sorted(lengths) or [1])
+    wanted = F.broadcast(tokens.withColumn("start", F.substring("token", 1, _LONGEST_PIECE)))
+    met = pieces.withColumnRenamed("token", "start").join(wanted, "start")
+    return met.where("token = start OR contains(whole, token)").drop("start", "whole")
+
+
 def _long_tokens_in(vocabulary: DataFrame, tokens: DataFrame) -> DataFrame:
     words = materialize(_with_digest(vocabulary.where(F.length("word") > _LONGEST_PIECE)))
-    long_tokens = tokens.where(F.length("token") > _LONGEST_PIECE).select("token").distinct()
+    long_tokens = tokens.where(F.length("token") > _LONGEST_PIECE)
     wanted = long_tokens.withColumn("start", F.substring("token", 1, _LONGEST_PIECE))
     pieces = _pieces(words.select("word", "digest"), [_LONGEST_PIECE]).toDF("digest", "start")
     starts = materialize(among(pieces, wanted, "start").distinct())
@@ -69,7 +87,7 @@ def _pieces(vocabulary: DataFrame, lengths: list[int]) -> DataFrame:
     from_each_position = all_matches("word", f"(?s)(?=(.{{1,{max(lengths)}}})).", group=1)
     return (
         spread_out(vocabulary)
-        .withColumn("stretch", F.explode(from_each_position))
+        .withColumn("stretch", F.explode(F.array_distinct(from_each_position)))
         .withColumn("length", F.explode(F.lit(lengths)))
         .where(F.col("length") <= F.length("stretch"))
         .withColumn("token", F.left("stretch", "length"))

@@ -5,9 +5,10 @@ that stops half way therefore leaves the table as it was, and a step that is off
 skipped. With a stream's batch number as the step, every batch takes effect exactly once. Nothing
 is ever overwritten. A table has one writer at a time.
 
-Two things keep a small batch from paying for all history. A large step is also stored in hash
-buckets of each lookup key, and a read for a few keys opens only their buckets. And steps of
-similar size are compacted into one, so that a read has few folders and a row is seldom rewritten.
+Rows are stored once. A large step also gets a narrow sorted index from each lookup value to its
+block of rows, and *fences* with the first and last value in each block of that index. A batch finds
+its index blocks by the fences and its row blocks by the index, and Parquet skips the files, row
+groups and pages that hold none of them. Steps of similar size are compacted into one.
 """
 
 from __future__ import annotations
@@ -15,33 +16,39 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from remitweave.scaling.joins import among
+from remitweave.scaling.scratch import measured
 from remitweave.sources.filesystem import count_names, create_marker, list_names
 
 DELETED = "deleted"
 
-# n rows go into about sqrt(n / 400) buckets, so both their number and their size grow slowly.
-_BUCKET_SCALE = 400
-_MOST_PROBES = 10_000
+_FEW_ROWS = 400
+_LEAST_INDEXED_ROWS = 16_000
+_MOST_BLOCKS = 100_000
+_MOST_GAPS = 32
+_LAYOUT = {"parquet.block.size": 2**20, "parquet.page.row.count.limit": 2048, "compression": "zstd"}
+_INDEX = "key string, file int, block long"
 
 # By the name of a lookup, a DataFrame whose only column holds the values that are wanted.
 Near = Mapping[str, DataFrame]
 
 
 class Run(NamedTuple):
-    """A folder that holds the steps from `first` to `last`."""
+    """A folder that holds the steps from `first` to `last`. It has an index unless `is_plain`."""
 
     name: str
     last: int
     first: int
     rows: int = 0
-    buckets: int = 1
+    is_plain: int = 1
 
 
 class AppendLog:
@@ -63,7 +70,7 @@ class AppendLog:
         compact_after: int = 8,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        self._spark, self._folder, self._schema = spark, folder, StructType.fromDDL(schema)
+        self._spark, self._folder, self._schema = spark, folder, schema
         self._lookups, self._compact_after, self._condense = lookups or {}, compact_after, condense
         self._done: list[str] = []
 
@@ -83,24 +90,20 @@ class AppendLog:
         self._write(rows, step, step)
         tail: list[Run] = []
         for run in reversed(self.runs()):
-            if tail and run.rows > 2 * sum(later.rows for later in tail) + _BUCKET_SCALE:
+            if tail and run.rows > 2 * sum(later.rows for later in tail) + _FEW_ROWS:
                 break
             tail.append(run)
         if len(tail) >= self._compact_after:
             self._write(self._condense(self.read_runs(tail)), tail[-1].first, tail[0].last)
 
     def read(self, before: int | None = None, near: Near | None = None) -> DataFrame:
-        """The rows of all steps, or of those before the given one.
-
-        With `near`, rows that have none of the wanted values may be left out.
-        """
+        """The rows of all steps or those before one; with `near`, at least the wanted ones."""
         runs = self.runs(before)
-        return self.read_runs(runs, self.probes(runs, near))
+        return self.read_runs(runs, self.blocks_near(runs, near))
 
     def read_steps(self, steps: Sequence[int]) -> DataFrame:
         """The rows of these steps."""
-        single = (run for run in self._all_runs() if run.first == run.last)
-        return self.read_runs([run for run in single if run.last in steps])
+        return self.read_runs([run for run in self._all_runs() if run.first == run.last in steps])
 
     def runs(self, before: int | None = None) -> list[Run]:
         """The fewest runs that hold every step before the given one, oldest first."""
@@ -111,59 +114,54 @@ class AppendLog:
                 limit = run.first
         return chosen[::-1]
 
-    def probes(self, runs: Sequence[Run], near: Near | None) -> list[tuple[str, int]] | None:
-        """Each wanted value's lookup and hash; None if the runs are better read whole."""
-        if not near or all(run.buckets == 1 for run in runs):
-            return None
-        hashed = (
-            values.toDF("value").dropna().select(F.lit(name), F.xxhash64("value"))
-            for name, values in near.items()
-        )
-        probes = reduce(DataFrame.union, hashed).distinct().take(_MOST_PROBES + 1)
-        return probes if len(probes) <= _MOST_PROBES else None
-
-    def read_runs(self, runs: Sequence[Run], probes: Sequence[tuple] | None = None) -> DataFrame:
-        """The rows of these runs, or at least those in the buckets that the probes fall in."""
-        whole, parts = [], []
-        for run in runs:
-            wanted = {(name, hashed % run.buckets) for name, hashed in probes or ()}
-            if probes is None or len(wanted) >= run.buckets:
-                whole.append(f"{self._folder}/{run.name}")
-            else:
-                parts += self._read_buckets(run, wanted)
-        return reduce(DataFrame.union, parts, self._read(whole))
-
-    def _read_buckets(self, run: Run, wanted: set[tuple[str, int]]) -> list[DataFrame]:
-        """The wanted buckets of each lookup, without the rows that an earlier lookup gave."""
-        parts, given = [], F.lit(False)
-        for name, value in self._lookups.items():
-            if buckets := [bucket for lookup, bucket in wanted if lookup == name]:
-                index = f"{self._folder}/buckets/{run.name}/_lookup={name}"
-                filled = {f"_bucket={b}" for b in buckets} & set(list_names(self._spark, index))
-                parts.append(self._read([f"{index}/{bucket}" for bucket in filled]).where(~given))
-                given |= value.isNotNull() & _bucket_of(value, run.buckets).isin(buckets)
-        return parts
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def blocks_near(self, runs: Sequence[Run], near: Near | None) -> str:
+        """A filter that keeps at least the blocks of rows in which a wanted value stands."""
+        if not near or not (names := [run.name for run in runs if not run.is_plain]):
+            return "true"
+        keyed = (values.select(_key(name, values[0])) for name, values in near.items())
+        wanted = reduce(DataFrame.union, keyed).dropna().distinct()
+        # A block can hold a wanted key only if something sorts between its two fences.
+        fences = self._read("fences/", names, f"{_INDEX}, side int").drop("_block")
+        marks = fences.union(wanted.selectExpr("key", "NULL", "NULL", "0")).sort("key", "side")
+        placed = marks.withColumn("place", F.monotonically_increasing_id()).groupBy("file", "block")
+        hit = placed.agg(F.expr("max(place) - min(place) > 1 AS is_hit")).where("is_hit")
+        index = self._read("index/", names, _INDEX).where(_in_blocks(hit.dropna()))
+        return _in_blocks(among(index, wanted, "key").select("file", "block").distinct())
+
+    def read_runs(self, runs: Sequence[Run], blocks: str = "true") -> DataFrame:
+        """The rows of these runs; of those with an index, only the `blocks_near` some values."""
+        sifted = [run.name for run in runs if not run.is_plain and blocks != "true"]
+        rows = self._read("", [run.name for run in runs if run.name not in sifted], self._schema)
+        rows = rows.union(self._read("", sifted, self._schema).where(blocks)) if sifted else rows
+        return rows.drop("_block")
+
+    def _read(self, part: str, names: Sequence[str], schema: str) -> DataFrame:
+        reader = self._spark.read.schema(f"{schema}, _block long")
+        rows = reader.parquet(*(f"{self._folder}/{part}{name}" for name in names))
+        return rows if names else rows.limit(0)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         name = f"{'step' if first == last else 'compacted'}-{last:09d}-{uuid.uuid4().hex}"
-        typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        rows.select(*typed).write.parquet(f"{self._folder}/{name}")
-        written = self._read([f"{self._folder}/{name}"])
-        count = written.count()
-        buckets = max(math.isqrt(count // _BUCKET_SCALE), 1) if self._lookups else 1
-        if buckets > 1:
-            values = F.map_from_arrays(F.lit(list(self._lookups)), F.array(*self._lookups.values()))
-            copies = written.select("*", F.explode(values).alias("_lookup", "_bucket"))
-            copies = copies.dropna(subset="_bucket")
-            copies = copies.withColumn("_bucket", _bucket_of(F.col("_bucket"), buckets))
-            writer = copies.hint("rebalance", "_lookup", "_bucket").write
-            writer.partitionBy("_lookup", "_bucket").parquet(f"{self._folder}/buckets/{name}")
-        marker = f"{name}-{first}-{count}-{buckets}"
+
+        def in_blocks(part: str, schema: str, rows: DataFrame) -> DataFrame:
+            number = F.shiftright(F.monotonically_increasing_id(), 10) + (last % 2**19 << 44)
+            writer = rows.withColumn("_block", number).write.options(**_LAYOUT)
+            writer.parquet(f"{self._folder}/{part}{name}")
+            place = {"file": F.hash("_metadata.file_name"), "block": F.col("_block")}
+            return self._read(part, [name], schema).withColumns(place)
+
+        fields = StructType.fromDDL(self._schema)
+        rows = rows.select([F.col(field.name).cast(field.dataType) for field in fields])
+        rows = rows.sortWithinPartitions(*self._lookups.values()) if self._lookups else rows
+        written, (count,) = measured(rows, F.count("*"), store=partial(in_blocks, "", self._schema))
+        if not (is_plain := not self._lookups or count < _LEAST_INDEXED_ROWS):
+            keys = F.array_compact(F.array(*(_key(*lookup) for lookup in self._lookups.items())))
+            entries = written.select(F.explode(keys).alias("key"), "file", "block")
+            index = in_blocks("index/", _INDEX, entries.sort("key", "block"))
+            ends = "array(struct(min(key) key, -1 side), struct(max(key) key, 1 side)) AS ends"
+            fences = index.groupBy("file", "block").agg(F.expr(ends))
+            in_blocks("fences/", _INDEX, fences.selectExpr("file", "block", "inline(ends)"))
+        marker = f"{name}-{first}-{count}-{is_plain:d}"
         create_marker(self._spark, f"{self._folder}/_done/{marker}")
         self._done = [*self._done, marker]
 
@@ -200,6 +198,10 @@ class KeyedTable:
         """The steps that are complete, in order."""
         return self._changes.steps(before)
 
+    def versions(self, before: int | None = None) -> int:
+        """How many rows are stored, replaced and deleted ones included. It takes no job."""
+        return sum(run.rows for run in self._changes.runs(before))
+
     def merge(self, rows: DataFrame, step: int | None = None) -> None:
         """Insert or replace rows by key. A row whose `deleted` column is true removes its key."""
         step = self._changes.next_step() if step is None else step
@@ -213,11 +215,11 @@ class KeyedTable:
     def read(self, before: int | None = None, near: Near | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given step. `near` as in `AppendLog`."""
         runs = self._changes.runs(before)
-        probes = self._changes.probes(runs, near)
-        base = _live(self._changes.read_runs(runs[:1], probes))
+        blocks = self._changes.blocks_near(runs, near)
+        base = _live(self._changes.read_runs(runs[:1], blocks))
         if len(runs) < 2:
             return base
-        changes = self._changes.read_runs(runs[1:], probes)
+        changes = self._changes.read_runs(runs[1:], blocks)
         if len(runs) > 2:
             changes = self._newest(changes)
         untouched = base.select("*", self._key).join(changes.select(self._key), "_key", "left_anti")
@@ -233,8 +235,20 @@ def by_columns(*names: str) -> dict[str, Column]:
     return {name: F.col(name) for name in names}
 
 
-def _bucket_of(value: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(buckets))
+def _key(lookup: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{lookup}="), value).alias("key")
+
+
+def _in_blocks(places: DataFrame) -> str:
+    """A filter for these blocks, unless they are very many. Pages are skipped only by its gaps."""
+    chosen = places.select("file", "block").take(_MOST_BLOCKS + 1)
+    if not 0 < len(chosen) <= _MOST_BLOCKS:
+        return "true" if chosen else "false"
+    files, blocks = (sorted(set(numbers)) for numbers in zip(*chosen))
+    gaps = sorted(pairwise(blocks), key=lambda gap: gap[0] - gap[1])[:_MOST_GAPS]
+    listed = {"hash(_metadata.file_name)": files, "_block": blocks}
+    tests = [f"{name} IN ({', '.join(map(str, numbers))})" for name, numbers in listed.items()]
+    return " AND ".join(tests + [f"(_block <= {low} OR _block >= {high})" for low, high in gaps])
 
 
 def _live(changes: DataFrame) -> DataFrame:

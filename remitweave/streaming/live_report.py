@@ -22,26 +22,38 @@ from remitweave.operators.notes import (
 from remitweave.operators.report import RECORD_COLUMNS, RECORD_KEY, compare_reports, roll_up
 from remitweave.rules import DEFAULT_RULES, Rules
 from remitweave.scaling.joins import among, among_any, lookup, not_among
-from remitweave.scaling.scratch import Workspace, concurrently
+from remitweave.scaling.scratch import Workspace, concurrently, measured
 from remitweave.scaling.substrings import first_text_containing
-from remitweave.sources.feeds import INVOICES, LEDGER_FEEDS, NOTES, PAYMENTS
+from remitweave.sources.feeds import INVOICES, LEDGER_FEEDS, NOTES, PAYMENTS, Feed
 from remitweave.sources.sinks import REPORT_SCHEMA
 from remitweave.sources.stored import DELETED, KeyedTable, by_columns
 from remitweave.streaming.job import StreamJob
 
+LARGE_SHARE = 0.1
+
 
 class LiveReport:
     """The report over all rows delivered so far, stored together with the cleaned feeds.
 
     Deliveries are numbered from 0. The report is the last table that a delivery changes, so a
     stop at any point leaves the complete old report, and merging again finishes the work.
+
+    A delivery that makes up `large_share` of the stored rows would touch nearly all of their
+    blocks. Then every record is recomputed, which is less work and gives the same report.
     """
 
-    def __init__(self, spark: SparkSession, store: str, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: str,
+        rules: Rules = DEFAULT_RULES,
+        large_share: float = LARGE_SHARE,
+    ):
         def table(name: str, schema: str, key: Sequence[str], **lookups: Column) -> KeyedTable:
             return KeyedTable(spark, f"{store}/{name}", schema, key, lookups)
 
         self._spark, self._rules, self._work = spark, rules, Workspace(spark)
+        self._large_share = large_share
         self._invoices = table(
             "invoices",
             intake_schema(INVOICES),
@@ -74,14 +86,33 @@ class LiveReport:
             return
         if delivery > merged:
             raise ValueError(f"delivery {merged} has to be merged before delivery {delivery}")
-        concurrently(
-            self._spark,
-            partial(self._merge_invoices, delivery, INVOICES.conform(invoices)),
-            partial(self._merge_payments, delivery, PAYMENTS.conform(payments)),
-            partial(self._notes.merge, scope_notes(NOTES.conform(notes), self._rules), delivery),
-        )
-        self._merge_policies(delivery)
-        self._report.merge(self._revisions(delivery) if merged else self._all_records(), delivery)
+        invoices, payments, notes = map(Feed.conform, LEDGER_FEEDS, (invoices, payments, notes))
+        is_large = not merged or self._is_large(delivery, invoices, payments, notes)
+
+        def changes(table: KeyedTable, rows: DataFrame, feed: Feed) -> DataFrame:
+            near = None if is_large else {feed.id_column: rows.select(intake_lookup(feed))}
+            return intake_changes(table.read(delivery, near), rows, feed)
+
+        def merge_invoices_and_notes() -> None:
+            concurrently(
+                self._spark,
+                lambda: self._invoices.merge(changes(self._invoices, invoices, INVOICES), delivery),
+                lambda: self._notes.merge(scope_notes(notes, self._rules), delivery),
+            )
+            self._merge_policies(delivery)
+
+        def merge_payments() -> None:
+            new = changes(self._payments, payments, PAYMENTS)
+            self._payments.merge(linking.with_quoted_ids(new, self._rules), delivery)
+
+        concurrently(self._spark, merge_invoices_and_notes, merge_payments)
+        if not merged:
+            revisions = self._all_records()
+        elif is_large:
+            revisions = _revisions(self._report.read(), self._all_records())
+        else:
+            revisions = _revisions(*self._stale_and_fresh(delivery))
+        self._report.merge(revisions, delivery)
 
     def records(self, before: int | None = None) -> DataFrame:
         """The report as it is now, or as it was before the given delivery."""
@@ -100,14 +131,10 @@ class LiveReport:
             for feed, table in ((INVOICES, self._invoices), (PAYMENTS, self._payments))
         }
 
-    def _merge_invoices(self, delivery: int, rows: DataFrame) -> None:
-        stored = self._invoices.read(delivery, {"invoice_id": rows.select(intake_lookup(INVOICES))})
-        self._invoices.merge(intake_changes(stored, rows, INVOICES), delivery)
-
-    def _merge_payments(self, delivery: int, rows: DataFrame) -> None:
-        stored = self._payments.read(delivery, {"payment_id": rows.select(intake_lookup(PAYMENTS))})
-        changes = intake_changes(stored, rows, PAYMENTS)
-        self._payments.merge(linking.with_quoted_ids(changes, self._rules), delivery)
+    def _is_large(self, delivery: int, *feeds: DataFrame) -> bool:
+        new = reduce(DataFrame.union, (rows.select(F.lit(1)) for rows in feeds)).count()
+        tables = self._invoices, self._payments, self._notes
+        return new >= self._large_share * (new + sum(table.versions(delivery) for table in tables))
 
     def _merge_policies(self, delivery: int) -> None:
         """Search all loose notes only for new vendor tokens, and new notes for the known ones."""
@@ -115,10 +142,11 @@ class LiveReport:
         invoices = self._invoices.read() if is_first else self._invoices.written_in(delivery)
         tokens = vendor_tokens(invoices).dropna().distinct()
         known = self._policies.read(delivery, {"token": tokens})
-        new_tokens = self._work.stage("tokens", not_among(tokens, known, "token"))
+        new_tokens, store = not_among(tokens, known, "token"), partial(self._work.stage, "tokens")
+        new_tokens, (count,) = measured(new_tokens, F.count("*"), store=store)
 
         changes = known.limit(0)
-        if not new_tokens.isEmpty():
+        if count:
             found = _earliest_notes(new_tokens, in_scope(self._notes.read(), LOOSE_SCOPE))
             changes = new_tokens.join(found, "token", "left")
         new_notes = in_scope(self._notes.written_in(delivery), LOOSE_SCOPE)
@@ -130,29 +158,38 @@ class LiveReport:
         self._policies.merge(changes, delivery)
 
     def _all_records(self) -> DataFrame:
-        invoices, payments = _accepted(self._invoices.read()), _accepted(self._payments.read())
+        def current(name: str, table: KeyedTable) -> DataFrame:
+            """Several joins read a feed, so its steps are laid over each other only once."""
+            rows = _accepted(table.read())
+            return self._work.stage(name, rows) if len(table.steps()) > 1 else rows
+
+        invoices, payments = concurrently(
+            self._spark,
+            partial(current, "invoices", self._invoices),
+            partial(current, "payments", self._payments),
+        )
         routes, noted = concurrently(
             self._spark,
-            lambda: linking.route_payments(payments, invoices),
+            lambda: linking.route_payments(payments, invoices, self._payments.versions()),
             lambda: self._choose_notes(invoices, self._notes.read(), self._policies.read()),
         )
         return roll_up(linking.assemble_cases(routes, noted, self._rules))
 
-    def _revisions(self, delivery: int) -> DataFrame:
-        """The records that a delivery inserts, updates or deletes."""
+    def _stale_and_fresh(self, delivery: int) -> tuple[DataFrame, DataFrame]:
+        """The records that a delivery can affect, as they are stored and as they should be."""
         moved = self._work.stage("moved", self._moved_payments(delivery))
         affected = self._work.stage("affected", self._affected_invoices(delivery, moved))
 
         new_invoices = self._invoices.written_in(delivery)
         invoice_ids = affected.select("invoice_id").union(new_invoices.select("invoice_id"))
         orphan_ids = moved.selectExpr("payment_id AS orphan_payment_id")
-        stored = self._report.read(delivery, dict(zip(RECORD_KEY, (invoice_ids, orphan_ids))))
-        stale = among(stored, invoice_ids, "invoice_id").unionByName(
-            among(stored, orphan_ids, "orphan_payment_id")
+        stored, fresh = concurrently(
+            self._spark,
+            partial(self._report.read, delivery, dict(zip(RECORD_KEY, (invoice_ids, orphan_ids)))),
+            partial(self._fresh_records, affected, moved),
         )
-        revisions = compare_reports(stale, self._fresh_records(affected, moved))
-        change = F.col("change_type")
-        return revisions.where(change != "unchanged").withColumn(DELETED, change == "delete")
+        stale = among(stored, invoice_ids, "invoice_id")
+        return stale.unionByName(among(stored, orphan_ids, "orphan_payment_id")), fresh
 
     def _moved_payments(self, delivery: int) -> DataFrame:
         """The payments that may come, go or change invoice: new ones, or quoting a new invoice."""
@@ -185,12 +222,12 @@ class LiveReport:
         """All payments for the affected invoices, and the moved payments that are orphans."""
         wanted = {"payment_id": moved.select("payment_id"), **_quotes_of(affected)}
         nearby = among_any(_accepted(self._payments.read(near=wanted)), wanted, spread_by="seq")
-        nearby = self._work.stage("payments", nearby)
+        nearby, (count,) = measured(nearby, F.count("*"), store=partial(self._work.stage, "nearby"))
         ids, po_numbers = nearby.select("quoted_invoice_id"), nearby.select("quoted_po")
         invoices = self._invoices.read(near={"invoice_id": ids, "po_number": po_numbers})
         numbers = _accepted(invoices).select("seq", "invoice_id", "po_number")
         quoted = self._work.stage("quoted", linking.quoted_invoices(nearby, numbers))
-        routed, busy_ids = linking.route_payments(nearby, quoted)
+        routed, busy_ids = linking.route_payments(nearby, quoted, count)
         # A payment can quote the PO of an affected invoice and still be for another one.
         others = quoted.select("invoice_id").join(affected, "invoice_id", "left_anti")
         own = lookup(
@@ -235,6 +272,13 @@ def follow_feeds(
     return StreamJob(stream, store, merge, report.records)
 
 
+def _revisions(stale: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The records to insert, update or delete."""
+    change = F.col("change_type")
+    differing = compare_reports(stale, fresh).where(change != "unchanged")
+    return differing.withColumn(DELETED, change == "delete")
+
+
 def _accepted(intake: DataFrame) -> DataFrame:
     return intake.where(F.col("intake_state") == ACCEPTED).drop("intake_state")
 

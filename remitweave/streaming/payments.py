@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from remitweave.functions.numbers import total
 from remitweave.operators import linking
 from remitweave.operators.cases import classify, score
 from remitweave.operators.intake import MISSING_ID, intake_changes, intake_lookup, intake_schema
-from remitweave.operators.notes import BUSY_NOTE_ROWS, NoteChoices
+from remitweave.operators.notes import NoteChoices
 from remitweave.rules import DEFAULT_RULES, Rules
-from remitweave.scaling.joins import among, find_hot_keys, tiled_join
-from remitweave.scaling.scratch import Workspace
+from remitweave.scaling.joins import among, tiled_join
+from remitweave.scaling.scratch import Workspace, measured
 from remitweave.sources.feeds import PAYMENTS
 from remitweave.sources.stored import AppendLog, KeyedTable, by_columns
 from remitweave.streaming.job import StreamJob, first_arrivals
@@ -62,9 +63,8 @@ def payment_cases(
         lacks_id = F.isnull("payment_id")
         quarantine.append(batch.where(lacks_id).withColumn("reason", F.lit(MISSING_ID)), step)
         links = work.stage("links", link(batch.where(~lacks_id)))
-        needed = among(noted.notes, links.selectExpr("note_seq AS seq"), "seq")
-        texts = NoteChoices(links, needed, find_hot_keys(links, "note_seq", BUSY_NOTE_ROWS))
-        log.append(score(classify(texts.add_texts(links, "payment_id"), rules), rules), step)
+        cases = noted.for_batch(links).add_texts(links, "payment_id")
+        log.append(score(classify(cases, rules), rules), step)
 
     return StreamJob(first_arrivals(payments, PAYMENTS.values), store, append, log.read)
 
@@ -138,11 +138,12 @@ def _linker(invoices: DataFrame, rules: Rules) -> Callable[[DataFrame], DataFram
     def link(batch: DataFrame) -> DataFrame:
         # These jobs do not depend on the order of payments. `seq` only spreads them over tasks.
         spread = batch.withColumn("seq", F.xxhash64(*batch.columns))
-        quoting = work.stage("payments", linking.with_quoted_ids(spread, rules))
+        quoting = linking.with_quoted_ids(spread, rules)
+        quoting, (count,) = measured(quoting, F.count("*"), store=partial(work.stage, "payments"))
         needed = invoices
-        if quoting.count() < invoice_count * _SMALL_BATCH:
+        if count < invoice_count * _SMALL_BATCH:
             needed = work.stage("quoted", linking.quoted_invoices(quoting, invoices))
-        return linking.link_payments(linking.route_payments(quoting, needed), needed)
+        return linking.link_payments(linking.route_payments(quoting, needed, count), needed)
 
     return link
 

@@ -128,6 +128,18 @@ def side_by_side(tasks):
     pool.shutdown(cancel_futures=True)
 
 
+def bytes_read_by(spark, action):
+    """How many bytes Spark reads from local files during an action."""
+    file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem
+
+    def so_far():
+        return file_systems.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def executed_plan(result):
     """The physical plan as it stands after running the query."""
     result.collect()

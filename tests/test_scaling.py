@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from remitweave import Ledger
 from remitweave.operators import exploratory
-from remitweave.scaling import nearest_names, scratch
+from remitweave.plans.reconciliation import reconcile_report
+from remitweave.scaling import joins, nearest_names, scratch
 from remitweave.scaling.components import connected_components
 from remitweave.scaling.joins import find_hot_keys, lookup, tiled_join
 from remitweave.scaling.ordered import number_rows, scan
@@ -71,6 +72,44 @@ def test_a_long_policy_note_of_a_large_vendor_is_copied_late_and_over_all_tasks(
         assert "Exchange" not in executed_plan(lengths).partition("Join")[0]
 
 
+def test_measured_bytes_choose_the_text_join_and_both_ways_agree(
+    spark, awkward_tables, monkeypatch
+):
+    broadcast = Ledger.read(spark, awkward_tables)
+    assert broadcast.note_choices.is_small
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", 1000)
+    shuffled = Ledger.read(spark, awkward_tables)
+    assert not shuffled.note_choices.is_small
+    assert_same_rows(shuffled.cases, broadcast.cases)
+
+
+def test_cases_without_a_note_are_not_shuffled_for_the_texts(wide_spark, small_tables):
+    def shuffle_sizes(step):
+        if step.nodeName().endswith("QueryStage"):
+            yield from shuffle_sizes(step.plan())
+        if step.nodeName() == "Exchange":
+            yield step.metrics().apply("shuffleRecordsWritten").value()
+        for place in range(step.children().size()):
+            yield from shuffle_sizes(step.children().apply(place))
+
+    ledger = Ledger.read(wide_spark, small_tables)
+    with_note = sum(case.note_seq is not None for case in ledger.cases.collect())
+    shuffled = list(shuffle_sizes(ledger.cases._jdf.queryExecution().executedPlan().executedPlan()))
+    assert with_note in shuffled and max(shuffled) == ledger.payments.count()
+    assert shuffled.count(max(shuffled)) == 1
+
+
+def test_a_small_ledger_is_never_sampled_and_takes_few_jobs(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "sample", None)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "small report")
+    try:
+        reconcile_report(spark, small_tables).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("small report")) < 40
+
+
 def test_status_and_explanation_run_in_generated_code(spark, small_tables):
     verdicts = Ledger.read(spark, small_tables).cases.select("status", "explanation")
     plan = executed_plan(verdicts).splitlines()

@@ -11,7 +11,7 @@ from remitweave.plans.reconciliation import export_records_json, reconcile_repor
 from remitweave.sources.sinks import REPORT_FIELDS, write_table
 from remitweave.sources.stored import AppendLog, KeyedTable, by_columns
 from tests import awkward
-from tests.support import assert_same_rows, by_sql, invoice, note, payment
+from tests.support import assert_same_rows, by_sql, bytes_read_by, invoice, note, payment
 
 
 def written_lines(folder):
@@ -53,7 +53,7 @@ def test_log_ignores_an_unfinished_step_and_skips_a_finished_one(spark, tmp_path
     assert (log.steps(), log.read().count()) == ([0, 1], 5)
 
 
-def test_a_read_for_a_few_keys_opens_few_files_and_sees_their_latest_rows_once(spark, tmp_path):
+def test_a_read_for_a_few_keys_reads_few_rows_and_sees_their_latest_rows_once(spark, tmp_path):
     schema, lookups = "key string, other string, value int", by_columns("key", "other")
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], lookups)
     columns = ("string(id) AS key", "string(nullif(id % 9000, 5)) AS other", "0 AS value")
@@ -65,7 +65,28 @@ def test_a_read_for_a_few_keys_opens_few_files_and_sees_their_latest_rows_once(s
     found, wanted = table.read(near=near), "key IN ('5', '7') OR other = '7'"
     assert_same_rows(found.where(wanted), table.read().where(wanted))
     assert found.where(wanted).count() == 5
-    assert len(found.inputFiles()) < 8 and found.count() < 15_000
+    assert found.count() < 6000
+
+
+def test_rows_are_stored_once_and_a_large_batch_reads_little_of_a_large_table(spark, tmp_path):
+    def keyed(ids):
+        return ids.selectExpr("format_string('K%08d', id) AS key", "md5(string(id)) AS value")
+
+    log = AppendLog(spark, str(tmp_path), "key string, value string", by_columns("key"))
+    log.append(keyed(spark.range(600_000)))
+    rows, everything = (
+        sum(file.stat().st_size for file in tmp_path.glob(f"{folders}/part-*"))
+        for folders in ("step-*", "**")
+    )
+    assert everything < 1.1 * rows
+
+    batch = keyed(spark.range(600_000, 620_000).union(spark.range(0, 600_000, 50_000)))
+    found = []
+
+    def look_up():
+        found.extend(log.read(near={"key": batch.select("key")}).intersect(batch).collect())
+
+    assert bytes_read_by(spark, look_up) < rows / 3 and len(found) == 12
 
 
 def test_small_steps_are_compacted_without_rewriting_a_large_one(spark, tmp_path):

@@ -154,7 +154,8 @@ def test_one_run_can_take_the_files_in_several_batches(spark, tmp_path):
     assert len(list(tmp_path.glob("store/payments/changes/step-*"))) == 3
 
 
-def test_each_kind_of_news_changes_exactly_the_records_it_should(spark, tmp_path):
+@pytest.mark.parametrize("large_share", [2, 0], ids=["affected records", "all records"])
+def test_each_kind_of_news_changes_exactly_the_records_it_should(spark, tmp_path, large_share):
     def number(n):
         return f"INV-{n:08d}"
 
@@ -191,7 +192,7 @@ def test_each_kind_of_news_changes_exactly_the_records_it_should(spark, tmp_path
         "payments": [payment("withdrawn", "rent", seq=20)],
         "notes": [note("Ombra often pays twice")],
     }
-    report = LiveReport(spark, str(tmp_path / "store"))
+    report = LiveReport(spark, str(tmp_path / "store"), large_share=large_share)
     for delivery, tables in enumerate([first, second, second]):
         report.merge(delivery, *(frame(spark, name, tables[name]) for name in LEDGER))
 
@@ -214,22 +215,22 @@ def test_each_kind_of_news_changes_exactly_the_records_it_should(spark, tmp_path
 def test_a_small_delivery_reads_few_stored_rows_and_gives_the_whole_report(
     spark, medium_tables, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(stored, "_BUCKET_SCALE", 10)
+    monkeypatch.setattr(stored, "_LEAST_INDEXED_ROWS", 1000)
     tables = {name: read_table(medium_tables, name) for name in LEDGER}
     report = LiveReport(spark, str(tmp_path))
     report.merge(0, *(frame(spark, name, rows[:-1]) for name, rows in tables.items()))
 
-    opened = []
+    read_whole = []
 
-    def note_what_is_opened(log, folders, read=stored.AppendLog._read):
-        opened.extend(folders)
-        return read(log, folders)
+    def note_what_is_read(log, runs, blocks="true", read=stored.AppendLog.read_runs):
+        read_whole.extend(log._folder for run in runs if run.last == 0 and blocks == "true")
+        return read(log, runs, blocks)
 
     with monkeypatch.context() as patched:
-        patched.setattr(stored.AppendLog, "_read", note_what_is_opened)
+        patched.setattr(stored.AppendLog, "read_runs", note_what_is_read)
         report.merge(1, *(frame(spark, name, rows[-1:]) for name, rows in tables.items()))
     for table in ("invoices", "payments", "report"):
-        assert not any(f"/{table}/changes/step-000000000" in folder for folder in opened)
+        assert f"{tmp_path}/{table}/changes" not in read_whole
     assert_same_rows(report.records(), by_sql("reconcile_report", medium_tables))
 
 
