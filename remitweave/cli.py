@@ -10,6 +10,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +90,7 @@ def _replay(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> D
 def _run_table_job(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> DataFrame:
     job, model = jobs()[options.job], HostedModel.from_settings(spark)
     offered = {"output_dir": options.output, "rules": rules, "rewriter": model}
-    offered["date_formats"] = options.date_format
+    offered |= {"date_formats": options.date_format, "closing_days": options.closing_day}
     parameters = inspect.signature(job).parameters
     if "limits" in parameters:
         offered["limits"] = _limits(options, parameters["limits"].default)
@@ -136,6 +137,13 @@ def _parser() -> argparse.ArgumentParser:
         metavar="PATTERN",
         help="a further way in which the files write dates, such as dd.MM.yyyy; may be repeated",
     )
+    parser.add_argument(
+        "--closing-day",
+        action="append",
+        type=date.fromisoformat,
+        metavar="YYYY-MM-DD",
+        help="a close for the job report_history; may be repeated",
+    )
     parser.add_argument("--show", type=int, metavar="N", help="also print N of the records")
     parser.add_argument("--master", help="Spark master, when not run through spark-submit")
     parser.add_argument("--model", help="language model that rewords the explanations")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from remitweave.learning.logistic import (
 from remitweave.operators.cases import pair_up, score
 from remitweave.rules import Rules
 from remitweave.scaling.joins import lookup
-from remitweave.scaling.scratch import stage
+from remitweave.scaling.scratch import measured, stage
 
 PAIR_KEY = ["payment_id", "invoice_id"]
 WEIGHT_PENALTY = 0.0005
@@ -42,6 +45,30 @@ def labelled_pairs(
     return scored.select(*PAIR_KEY, "label_id", "is_match", *_EVIDENCE)
 
 
+def accuracy_by_method(proposals: Mapping[str, DataFrame], labelled: DataFrame) -> DataFrame:
+    """Per method: how many pairs it proposes, how many of them were judged, and how many right.
+
+    A label speaks only for its own pair. `precision` is the right share of the judged pairs, and
+    `recall` the share of all pairs labelled 1 that the method finds; null where there are none.
+    """
+    labels, (true_pairs,) = measured(labelled.select(*PAIR_KEY, "is_match"), F.sum("is_match"))
+    named = (proposals[name].select(F.lit(name).alias("method"), *PAIR_KEY) for name in proposals)
+    judged = reduce(DataFrame.union, named).join(labels, PAIR_KEY, "left")
+    methods = labels.sparkSession.range(1).select(F.explode(F.lit([*proposals])).alias("method"))
+    right = F.count_if(F.col("is_match") == 1)
+    return (
+        judged.unionByName(methods, allowMissingColumns=True)
+        .groupBy("method")
+        .agg(
+            F.count("payment_id").alias("proposed_count"),
+            F.count("is_match").alias("judged_count"),
+            right.alias("right_count"),
+            F.try_divide(right, F.count("is_match")).alias("precision"),
+            F.try_divide(right, F.lit(true_pairs or 0)).alias("recall"),
+        )
+    )
+
+
 def reliability(labelled: DataFrame) -> DataFrame:
     """Per hundredth of confidence: its match rate, and precision and recall from there up."""
     band = F.rint(clipped(F.col("confidence")) * 100).cast("int").alias("band")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,20 +33,20 @@ def in_payment_order(*columns: str) -> Column:
     return F.sort_array(F.collect_list(entry))
 
 
-def roll_up(cases: DataFrame) -> DataFrame:
+def roll_up(cases: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The report's records, plus the `first_payment_seq` by which orphans are ordered.
 
     A record has the verdict of its first case and the mean confidence of all. Payments are not
     summed, and a later case does not change the verdict even if it is worse.
 
     A record lists its payments, so their ids and confidences do meet in one row. Everything else
-    is reduced to the first case before the shuffle.
+    is reduced to the first case before the shuffle. Cases that differ in `per` are kept apart.
     """
     orphan_payment_id = F.when(F.isnull("invoice_id"), F.col("payment_id"))
     verdict = F.struct(
         "status", "confidence", "remaining_balance", "suggested_action", "explanation"
     )
-    grouped = cases.groupBy("invoice_id", orphan_payment_id.alias("orphan_payment_id")).agg(
+    grouped = cases.groupBy("invoice_id", orphan_payment_id.alias("orphan_payment_id"), *per).agg(
         of_first_case(verdict).alias("first"),
         in_payment_order("payment_id", "confidence").alias("payments"),
     )
@@ -59,6 +61,7 @@ def roll_up(cases: DataFrame) -> DataFrame:
         "first.suggested_action",
         "first.explanation",
         F.get("payments.payment_seq", 0).alias("first_payment_seq"),
+        *per,
     )
 
 

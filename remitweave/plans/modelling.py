@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitweave.learning import approval, confidence
 from remitweave.ledger import Ledger
+from remitweave.operators.assignment import assign_orphans
+from remitweave.operators.linking import BY_ID, BY_PO
 from remitweave.operators.reviews import valid_events
+from remitweave.operators.suggestions import best_invoices
 from remitweave.rules import DEFAULT_RULES, Rules
-from remitweave.scaling.scratch import new_folder
+from remitweave.scaling.scratch import concurrently, new_folder, stage
 from remitweave.sources.feeds import INVOICES, MATCH_LABELS, PAYMENTS, REVIEW_EVENTS
 from remitweave.sources.sinks import write_table
 
@@ -22,6 +25,19 @@ def confidence_reliability(
     return confidence.reliability(_labelled(Ledger.read(spark, data_dir, rules)))
 
 
+def link_accuracy(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Precision and recall of id links, PO links and both kinds of suggestion for orphans."""
+    ledger = Ledger.read(spark, data_dir, rules)
+    links = ledger.links
+    open_ends = concurrently(spark, lambda: stage(ledger.orphans), lambda: stage(ledger.unpaid))
+    best, assigned = concurrently(
+        spark, lambda: best_invoices(*open_ends), lambda: assign_orphans(*open_ends)
+    )
+    proposals = {method: links.where(links.link_method == method) for method in (BY_ID, BY_PO)}
+    proposals |= {"best_invoice": best.dropna(subset="invoice_id"), "assignment": assigned}
+    return confidence.accuracy_by_method(proposals, _labelled(ledger))
+
+
 def confidence_weights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date, timedelta
 from functools import partial
 from typing import TypeVar
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from remitweave.functions.identifiers import invoice_id_lengths
 from remitweave.functions.logic import holds
 from remitweave.ledger import Ledger
+from remitweave.operators import history
 from remitweave.operators.cases import CASE_COLUMNS
 from remitweave.operators.receipts import warn_of_id_lengths
 from remitweave.operators.replay import trace_recovered
@@ -23,7 +25,7 @@ from remitweave.sources import sinks, uploads
 from remitweave.sources.delivery import StoredDelivery, replay_dates, store_delivery
 from remitweave.sources.feeds import INBOX_FILES, INVOICES, LEDGER_FEEDS, MOMENT, PAYMENTS, Feed
 from remitweave.sources.folder import Folder
-from remitweave.sources.releases import Release
+from remitweave.sources.releases import Release, locate
 from remitweave.streaming.live_report import LiveReport
 
 Result = TypeVar("Result")
@@ -31,6 +33,9 @@ Result = TypeVar("Result")
 # Common spellings of a date that files are not expected to use: 2024-01-31T10:00:00, 31.01.2024.
 FURTHER_DATE_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "dd.MM.yyyy")
 
+# The last day of each month of 2024 and 2025.
+MONTH_ENDS = tuple(date(2024 + n // 12, n % 12 + 1, 1) - timedelta(1) for n in range(1, 25))
+
 
 def reconcile_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
@@ -178,6 +183,29 @@ def report_upsert(
     return report.changes(1)
 
 
+def report_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    closing_days: Sequence[date] = MONTH_ENDS,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Every version that each record had over the closes, from `valid_from` to before `valid_to`.
+
+    Stores them in `history`, in place of any earlier one. `report_at_close` reads a close from it.
+    """
+    ledger = Ledger.read(spark, data_dir, rules)
+    feeds = ledger.raw(INVOICES), ledger.raw(PAYMENTS), ledger.notes
+    versions = history.record_versions(*feeds, closing_days, rules)
+    by_age = versions.sortWithinPartitions("valid_from")
+    return sinks.write_table(by_age, f"{output_dir or new_folder(spark)}/history")
+
+
+def report_at_close(spark: SparkSession, output_dir: str, day: date) -> DataFrame:
+    """The report as it stood at the last close on or before a day, from the stored history."""
+    return history.as_of(spark.read.parquet(*locate(spark, output_dir, "history")), day)
+
+
 def publish_json(records: DataFrame, folder: str) -> None:
     """Write the seven fields of each record in report order, in place of any earlier report."""
     sinks.write_json(_as_published(records), folder)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remitweave.functions.verdicts import case_key
 from remitweave.ledger import Ledger
 from remitweave.operators import rewriting
 from remitweave.operators.cases import CASE_KEY
+from remitweave.operators.fact_check import PASSED, check_wordings
 from remitweave.operators.report import RECORD_COLUMNS
 from remitweave.operators.rewriting import DEFAULT_LIMITS, CallLimits, Rewriter
 from remitweave.plans.reconciliation import publish_json
@@ -18,7 +20,7 @@ from remitweave.rules import DEFAULT_RULES, UNMATCHED, Rules
 from remitweave.scaling.scratch import concurrently, new_folder, stage
 from remitweave.sources.feeds import REWRITE_REPLIES
 from remitweave.sources.releases import Release
-from remitweave.sources.sinks import write_json
+from remitweave.sources.sinks import write_json, write_table
 
 # Offline stand-ins, with which a run can be rehearsed before anything is sent out.
 ECHO_ALL = StatusEcho()
@@ -102,6 +104,23 @@ def realign_rewrites(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     )
 
 
+def rewrite_fact_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each answered case with a verdict on its reply: blank, with invented figures, or passed.
+
+    A case whose reply failed keeps its rule text, and the reply goes to `quarantine/replies`.
+    """
+    cases = Ledger.read(spark, data_dir, rules).cases
+    answered = rewriting.apply_replies(cases, REWRITE_REPLIES.read(spark, data_dir), case_key())
+    judged = (*CASE_KEY, "reply_seq", "invented_figures", "dropped_figures", "verdict")
+    checked = check_wordings(answered.dropna(subset="reply_seq"))
+    checked = stage(checked.select(*judged, "checked_explanation", "ai_explanation"))
+    failed = checked.where(F.col("verdict") != PASSED).drop("checked_explanation")
+    write_table(failed, f"{output_dir or new_folder(spark)}/quarantine/replies")
+    return checked.drop("ai_explanation")
+
+
 def resume_rewrites(
     spark: SparkSession,
     data_dir: str,

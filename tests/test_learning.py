@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from remitweave.learning.logistic import load_weights
-from remitweave.plans import modelling
+from remitweave.plans import matching, modelling
 from tests.support import by_sql, collected, read_table, write_tables
 
 
@@ -123,3 +123,21 @@ def test_approval_model_ranks_well_without_seeing_test_labels(spark, medium_tabl
 def test_nulls_and_extreme_amounts_still_give_probabilities(spark, awkward_tables, job):
     scored = collected(job(spark, awkward_tables))
     assert scored and all(0 <= row["probability"] <= 1 for row in scored)
+
+
+def test_each_method_is_held_against_the_labels_of_its_own_pairs(spark, medium_tables):
+    def pairs(rows):
+        return [(row["payment_id"], row["invoice_id"]) for row in rows if row["invoice_id"]]
+
+    links, labelled = (by_sql(name, medium_tables) for name in ("payment_links", "labelled_pairs"))
+    labels = dict(zip(pairs(labelled), (row["is_match"] for row in labelled)))
+    proposals = {by: [row for row in links if row["link_method"] == by] for by in ("id", "po")}
+    proposals["best_invoice"] = by_sql("orphan_best_invoice", medium_tables)
+    proposals["assignment"] = collected(matching.orphan_assignment(spark, medium_tables))
+
+    expected = []
+    for method, rows in proposals.items():
+        judged = [labels[pair] for pair in pairs(rows) if pair in labels]
+        shares = sum(judged) / len(judged) if judged else None, sum(judged) / sum(labels.values())
+        expected.append((method, len(pairs(rows)), len(judged), sum(judged), *shares))
+    assert sorted(modelling.link_accuracy(spark, medium_tables).collect()) == sorted(expected)

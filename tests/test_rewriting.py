@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from remitweave import MissingColumnsError
 from remitweave.operators.calls import Caller
+from remitweave.operators.fact_check import check_wordings
 from remitweave.operators.rewriting import (
     CallLimits,
     RewordingIncomplete,
@@ -166,6 +167,31 @@ def test_the_call_log_is_stored_with_the_wordings_and_failures_are_told(
     assert explained.where("reworded").count() == sum(call.reworded_count for call in log)
 
 
+def test_a_wording_may_drop_or_respell_figures_but_not_invent_them(spark):
+    reason, both = "Paid 1300.0 of 4300.50 USD.", ["1300", "4300.5"]
+    verdicts = {
+        "PAY-007 brought -1,300.00 of 4,300.5, due in 30 days.": ([], [], "passed"),
+        "Part of it came.": ([], both, "passed"),
+        "Payment 7 brought 13, or 1,3000.": (["1", "13", "3000", "7"], both, "invented"),
+        "\u00a0\n": ([], both, "blank"),
+    }
+    rows = [("PAY-007", reason, "net 30", wording) for wording in verdicts]
+    columns = ["case_key", "explanation", "note_text", "ai_explanation"]
+    for row in check_wordings(spark.createDataFrame(rows, columns)).collect():
+        assert row[4:7] == verdicts[row.ai_explanation]
+        assert row.checked_explanation == (row[3] if row.verdict == "passed" else reason)
+
+
+def test_replies_that_fail_the_check_are_quarantined_with_their_text(spark, small_tables, tmp_path):
+    checked = rewording.rewrite_fact_check(spark, small_tables, str(tmp_path))
+    replies = spark.read.parquet(f"{small_tables}/rewrite_replies.parquet")
+    failed = checked.where("verdict != 'passed'").join(replies, checked.reply_seq == replies.seq)
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine/replies")
+    expected = failed.withColumnRenamed("explanation", "ai_explanation").select(quarantined.columns)
+    assert_same_rows(quarantined, expected)
+    assert not quarantined.isEmpty()
+
+
 def test_stored_replies_must_have_the_reply_columns(spark, cases):
     with pytest.raises(MissingColumnsError, match="explanation"):
         apply_replies(cases, frame(spark, "rewrite_replies", []).drop("explanation"), F.lit(""))
