@@ -10,6 +10,9 @@ finds a question whose case was changed.
 
 A window of mostly placeholders is vague: with other values it fits any list or table. So it counts
 only where it continues a passage that other windows have tied to the question.
+
+Wording that many different questions share, such as an instruction, is a stock phrase. It is no
+evidence of any one of them, and it does not pair a document with them.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -28,18 +31,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from remitweave.llm.frames import broadcast_if_few, identity, join_on_identity, whole_text
+from remitweave.llm.frames import broadcast_if_few, identity, join_on_identity, measures, whole_text
 from remitweave.llm.templates import NUMBER, WORD, Templates
 from remitweave.llm.words import as_list, row_chunks
-from remitweave.scaling.joins import among
+from remitweave.scaling.joins import among, lookup
 from remitweave.scaling.scratch import stage
 
-# A window that items hold more often than this, counting both readings, is a stock phrase.
-STOCK_COUNT = 32
-
 _WINDOW_BYTES = 256
 _WINDOWS = (
-    "id long, text_key long, key long, words long, places array<long>, "
+    "id long, text_key long, key long, words long, start long, places array<long>, "
     "kinds array<tinyint>, values array<long>, reading tinyint, term long, vague boolean"
 )
 _ASSESSMENT = pa.struct(
@@ -61,10 +61,13 @@ class Matching:
 
     Attributes:
         window: the words of a window. A shorter question is one window.
-        shortest_item: questions with fewer words than this prove nothing and are ignored.
+        shortest_item: a question with fewer words is only matched whole and unchanged. It may be
+            there by chance, so it is reported apart and contaminates only if `short_items_count`.
         passage: so many words in a row unchanged, or the whole question, are a match.
         coverage: otherwise matching windows must cover `passage` words and this share of it,
         consistency: and this share of the slots that recur must be filled as they were before.
+        stock_count: a window of more templates than this is a stock phrase. Of a question's other
+            words, a match must cover `passage` or the share `coverage`; if it has none, all words.
     """
 
     window: int = 8
@@ -72,6 +75,8 @@ class Matching:
     passage: int = 13
     coverage: float = 0.6
     consistency: float = 0.75
+    stock_count: int = 16
+    short_items_count: bool = False
 
     @property
     def drift(self) -> int:
@@ -80,46 +85,43 @@ class Matching:
 
 
 def find_benchmark_matches(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    matching: Matching = Matching(),
-    stock_count: int = STOCK_COUNT,
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """One row for each document and benchmark item (`item_id`, `text`) that it may hold.
 
     Besides `doc_id`, `text_key` and `item_id`, it describes the best occurrence: whether it makes
     the document `contaminated`, its `coverage` of the item, its `slot_consistency`, the number of
     `changed_slots` and its `first_word` in the document. Rows with one id and text count once.
-    Items with one text go by their smallest id, and `copies` is their number.
+    `is_short` marks an item that is too short for a template.
 
-    A Bloom filter of at most 32 MB keeps the windows that no item has out of the join. A stock
-    phrase does not pair a document with every item that has it, unless it is long enough to be a
-    match by itself or with the item's vague windows. No contaminated pair is lost that way,
-    whatever the `stock_count`.
+    Items with one text go by their smallest id, and `copies` is their number. A `family` has as
+    `members` the items that fill one template. Windows that many items hold lead only to the first
+    of a family, whose `copies` then count them all. A Bloom filter of at most 32 MB keeps the
+    windows that no item has out of the join.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").distinct().groupBy("text")
     items = items.agg(F.min("item_id").alias("doc_id"), F.count("*").alias("copies"))
     item_windows = _texts(items).mapInArrow(partial(_item_windows, matching), _WINDOWS)
-    item_windows = stage(item_windows.join(items.select(identity(items)[1], "copies"), "text_key"))
+    item_windows = stage(item_windows.join(_in_families(items), "text_key"))
     sizes = [size for (size,) in item_windows.select(F.size("kinds")).distinct().collect()]
     known = spark.sparkContext.broadcast(_bloom_filter(item_windows))
 
     def windows_in(rows: DataFrame, vague: bool) -> DataFrame:
-        windows = _texts(rows).mapInArrow(partial(_doc_windows, sizes, known, vague), _WINDOWS)
+        sift = partial(_doc_windows, sizes, known, vague, matching)
+        windows = _texts(rows).mapInArrow(sift, _WINDOWS)
         where = ["places[0] AS place", "term AS doc_term"]
         return windows.selectExpr("id AS doc_id", "text_key", "key", *where, "values AS found")
 
     @F.arrow_udf(from_arrow_type(_ASSESSMENT))
-    def assess(matches: pa.Array, item_words: pa.Array) -> pa.Array:
-        pairs = zip(map(_unpack, matches), as_list(item_words))
-        return pa.array([_best(found, words, matching) for found, words in pairs], _ASSESSMENT)
+    def assess(matches: pa.Array, item_words: pa.Array, own_words: pa.Array) -> pa.Array:
+        pairs = zip(map(_unpack, matches), map(_Size, as_list(item_words), as_list(own_words)))
+        return pa.array([_best(found, size, matching) for found, size in pairs], _ASSESSMENT)
 
-    asked = item_windows.withColumnsRenamed(
-        {"id": "item_id", "text_key": "item_key", "values": "asked"}
-    )
+    names = {"id": "item_id", "text_key": "item_key", "values": "asked"}
+    asked = _with_stock_phrases(item_windows.withColumnsRenamed(names), matching)
     firm, vague = asked.where("NOT vague"), asked.where("vague")
-    met = _join_windows(windows_in(docs, vague=False), firm, vague, matching, stock_count)
+    met = _join_windows(windows_in(docs, vague=False), firm)
     if not vague.isEmpty():
         met = stage(met)
         anchors = stage(_anchors(met, vague))
@@ -129,13 +131,17 @@ def find_benchmark_matches(
 
     match = F.expr(
         "struct(place - places[0] AS shift, places, kinds, asked, found, "
-        "reading, doc_term - term AS term_shift, vague)"
+        "stock, start, reading, doc_term - term AS term_shift, vague)"
     )
+    counts = ~F.col("is_short") | F.lit(matching.short_items_count)
+    pair = ("doc_id", "text_key", "item_id", "family", "members")
     return (
-        met.groupBy("doc_id", "text_key", "item_id", "item_key", "copies", "words")
-        .agg(F.collect_set(match).alias("matches"))
-        .withColumn("best", assess("matches", "words"))
-        .select("doc_id", "text_key", "item_id", "copies", "best.*")
+        met.groupBy(*pair, "item_key", "words", "own_words")
+        .agg(F.collect_set(match).alias("matches"), F.max("copies").alias("copies"))
+        .withColumn("best", assess("matches", "words", "own_words"))
+        .withColumn("is_short", F.col("words") < matching.shortest_item)
+        .select(*pair, "copies", "is_short", "best.*")
+        .withColumn("contaminated", F.col("contaminated") & counts)
     )
 
 
@@ -145,21 +151,32 @@ def contamination_report(
     """Per row of `docs`: `doc_id`, whether it is `contaminated`, and by how many items.
 
     `item_id`, `coverage` and `changed_slots` describe the item that it covers most, the smallest
-    id on a tie, and are null for a clean document. A null or empty text is clean, and so is every
-    document if the benchmark is empty. Other columns are not passed on.
+    id on a tie, and are null for a clean document. `n_short_items` counts the short items that it
+    holds word for word. A null or empty text is clean, and so is every document if the benchmark
+    is empty. An item without a word matches nothing. Other columns are not passed on.
     """
-    matches = stage(find_benchmark_matches(docs, benchmark, matching)).where("contaminated")
-    best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "changed_slots"))
-    per_document = matches.groupBy("doc_id", "text_key")
-    found = per_document.agg(F.sum("copies").alias("n"), best.alias("best"))
+    matches = stage(find_benchmark_matches(docs, benchmark, matching))
+    described = F.struct(-F.col("coverage"), "item_id", "coverage", "changed_slots")
+    found = (
+        matches.where("contaminated OR is_short")
+        .groupBy("doc_id", "text_key", "family", "members")
+        .agg(
+            F.expr("least(sum(if(contaminated, copies, 0)), members) AS n"),
+            F.expr("sum(if(is_short, copies, 0)) AS n_short"),
+            F.min(F.when(F.col("contaminated"), described)).alias("best"),
+        )
+        .groupBy("doc_id", "text_key")
+        .agg(F.sum("n").alias("n"), F.sum("n_short").alias("n_short"), F.min("best").alias("best"))
+    )
     keys = docs.select(identity(docs))
     return join_on_identity(keys, stage(found), "left", [keys["doc_id"], keys["text_key"]]).select(
         keys["doc_id"],
-        F.isnotnull("n").alias("contaminated"),
+        F.isnotnull("best").alias("contaminated"),
         F.zeroifnull("n").alias("n_items"),
         "best.item_id",
         "best.coverage",
         "best.changed_slots",
+        F.zeroifnull("n_short").alias("n_short_items"),
     )
 
 
@@ -175,22 +192,59 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(*identity(docs), whole_text()).toDF("id", "text_key", "text")
 
 
-def _join_windows(
-    found: DataFrame, asked: DataFrame, vague: DataFrame, matching: Matching, stock_count: int
-) -> DataFrame:
-    """All equal windows of each document and item that can be a match.
+def _in_families(items: DataFrame) -> DataFrame:
+    """Each item's `text_key` and `copies`, its `family` and `members`, and if it is the `first`."""
 
-    Where an item's stock phrases cannot make a match, even with its `vague` windows, they are
-    looked up only for the documents that share another window with it.
+    def families(texts: pa.Array) -> dict[str, list[int]]:
+        return {"family": Templates.readings(texts)[0].families()}
+
+    family = measures(families, "family long")["family"].alias("family")
+    items = stage(items.select(*identity(items), "copies", family))
+    first = F.min(F.struct("doc_id", "text_key"))["text_key"]
+    totals = items.groupBy("family").agg(F.sum("copies").alias("members"), first.alias("first"))
+    return lookup(items, totals, "family").selectExpr(
+        "text_key", "copies", "family", "members", "text_key = first AS first"
+    )
+
+
+def _with_stock_phrases(asked: DataFrame, matching: Matching) -> DataFrame:
+    """Add whether an item's window `leads` to it, its `stock` words, and the item's `own_words`.
+
+    Of a family's first item, all windows lead that are no stock phrase, and at least the rarest.
     """
-    stock_keys = asked.groupBy("key").count().where(F.col("count") > stock_count)
-    if stock_keys.isEmpty():
+    holders = [F.count_distinct(name).alias(f"{name}_count") for name in ("item_key", "family")]
+    crowded = asked.where("NOT vague").groupBy("key").agg(*holders)
+    crowded = stage(crowded.where(F.col("item_key_count") > matching.stock_count))
+    if crowded.isEmpty():
+        none = "CAST(array() AS array<long>) AS stock"
+        return asked.selectExpr("*", "true AS leads", none, "words AS own_words")
+
+    rated = lookup(asked, crowded, "key")
+    is_stock = F.zeroifnull("family_count") > matching.stock_count
+    spanned = F.sequence("start", F.array_max("places"))
+    stock_words = F.array_distinct(F.flatten(F.collect_list(F.when(is_stock, spanned))))
+    rarity = F.struct("vague", F.zeroifnull("family_count"), "reading", "key")
+    items = rated.groupBy("item_key").agg(
+        stock_words.alias("stock_words"), F.min(rarity)["key"].alias("rarest")
+    )
+    is_crowded = F.isnotnull("item_key_count")
+    for_family = is_crowded & F.col("first") & (~is_stock | (F.col("key") == F.col("rarest")))
+    added = {
+        "leads": ~is_crowded | for_family,
+        "stock": F.array_intersect(spanned, "stock_words"),
+        "own_words": F.col("words") - F.size("stock_words"),
+    }
+    copies = F.when(for_family, F.col("members")).otherwise(F.col("copies"))
+    rated = rated.join(items, "item_key").withColumns({**added, "copies": copies})
+    return stage(rated.select(*asked.columns, *added))
+
+
+def _join_windows(found: DataFrame, asked: DataFrame) -> DataFrame:
+    """All equal windows of each document and item that share a window which leads to the item."""
+    leading, deferred = asked.where("leads"), asked.where("NOT leads")
+    if deferred.isEmpty():
         return found.join(broadcast_if_few(asked, _WINDOW_BYTES), "key")
 
-    stock = stage(among(asked, stock_keys, "key"))
-    unproven = _unproven(stock.unionByName(vague), matching)
-    deferred = stage(stock.join(unproven, "item_key", "left_semi"))
-    leading = stage(asked.join(deferred, ["item_key", "key"], "left_anti"))
     found = stage(found)
     met = found.join(broadcast_if_few(leading, _WINDOW_BYTES), "key")
     candidates = met.select("doc_id", "text_key", "item_key").distinct()
@@ -227,43 +281,47 @@ def _join_vague(
     )
 
 
-def _unproven(windows: DataFrame, matching: Matching) -> DataFrame:
-    """The items that a document would not hold even if it had all these windows of theirs."""
-    places = F.flatten(F.collect_list(F.sequence(F.array_min("places"), F.array_max("places"))))
-    items = windows.groupBy("item_key", "words").agg(
-        F.sort_array(F.array_distinct(places)).alias("covered")
-    )
-    needed, size = F.least(F.lit(matching.passage), "words").cast("int"), F.size("covered")
-    passages = F.filter("covered", lambda at, n: F.get("covered", n + needed - 1) < at + needed)
-    enough = (size >= needed) & (size / F.col("words") >= matching.coverage)
-    return items.where((F.size(passages) == 0) & ~enough).select("item_key")
-
-
 def _item_windows(
     matching: Matching, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sizes = range(min(matching.shortest_item, matching.window), matching.window + 1)
     for rows in row_chunks(batches):
         for templates in Templates.readings(rows["text"]):
             own_size = np.minimum(templates.text_sizes(), matching.window)
-            for size, vague in product(sizes, (False, True)):
-                starts, keys = templates.windows(size, vague)
+            for size, vague in product(np.unique(own_size).tolist(), (False, True)):
+                starts, keys = _windows_of(templates, size, vague, matching)
                 fits = own_size[starts] == size
                 yield _window_rows(rows, templates, starts[fits], keys[fits], size, vague)
 
 
 def _doc_windows(
-    sizes: Sequence[int], known: Broadcast, vague: bool, batches: Iterator[pa.RecordBatch]
+    sizes: Sequence[int],
+    known: Broadcast,
+    vague: bool,
+    matching: Matching,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for rows in row_chunks(batches):
-        for templates in Templates.readings(rows["text"]):
-            for size in sizes:
-                starts, keys = templates.windows(size, vague)
-                for shift in (0, 32):
-                    bits = keys >> shift & 64 * len(known.value) - 1
-                    passed = known.value[bits >> 6] >> (bits & 63) & 1 == 1
-                    starts, keys = starts[passed], keys[passed]
-                yield _window_rows(rows, templates, starts, keys, size, vague)
+        for templates, size in product(Templates.readings(rows["text"]), sizes):
+            starts, keys = _windows_of(templates, size, vague, matching)
+            for shift in (0, 32):
+                bits = keys >> shift & 64 * len(known.value) - 1
+                passed = known.value[bits >> 6] >> (bits & 63) & 1 == 1
+                starts, keys = starts[passed], keys[passed]
+            if size < matching.shortest_item:
+                owners = templates.words.owners[templates.places[starts]]
+                _, firsts = np.unique(np.stack([owners, keys]), axis=1, return_index=True)
+                starts, keys = starts[firsts], keys[firsts]
+            yield _window_rows(rows, templates, starts, keys, size, vague)
+
+
+def _windows_of(
+    templates: Templates, size: int, vague: bool, matching: Matching
+) -> tuple[np.ndarray, np.ndarray]:
+    """Windows as short as a short item are only read word by word, with their values."""
+    is_short = size < matching.shortest_item
+    if is_short and (vague or templates.reading == 0):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return templates.windows(size, vague, literal=is_short)
 
 
 def _window_rows(
@@ -284,6 +342,7 @@ def _window_rows(
             "text_key": rows["text_key"].take(owners),
             "key": keys,
             "words": templates.words.counts[owners],
+            "start": np.append(0, templates.places + 1)[starts] - templates.words.bounds[owners],
             "places": pa.ListArray.from_arrays(bounds, places),
             "kinds": pa.ListArray.from_arrays(bounds, templates.kinds[terms]),
             "values": pa.ListArray.from_arrays(bounds, templates.values[terms].view(np.int64)),
@@ -306,10 +365,18 @@ def _bloom_filter(windows: DataFrame) -> np.ndarray:
     return words
 
 
+class _Size(NamedTuple):
+    """An item's number of `words`, and of those that are in no stock phrase."""
+
+    words: int
+    own_words: int
+
+
 class _Match(NamedTuple):
     """A window's terms at `places` in an item, found `shift` words later in a document.
 
     `term_shift` is the same in terms of its `reading`, which values of several words do not move.
+    `start` is its first word in the item, and `stock` those of its words that are in stock phrases.
     """
 
     shift: int
@@ -317,6 +384,8 @@ class _Match(NamedTuple):
     kinds: list[int]
     asked: list[int]
     found: list[int]
+    stock: list[int]
+    start: int
     reading: int
     term_shift: int
     vague: bool
@@ -328,13 +397,16 @@ class _Match(NamedTuple):
 
 
 def _unpack(matches: pa.ListScalar) -> list[_Match]:
-    shifts, *per_term, readings, term_shifts, vague = matches.values.flatten()
-    tables = (lists.flatten().to_numpy().reshape(len(lists), -1).tolist() for lists in per_term)
-    origins = as_list(readings), as_list(term_shifts), vague.to_pylist()
-    return sorted(map(_Match, as_list(shifts), *tables, *origins))
+    def split(lists: pa.ListArray) -> list[list[int]]:
+        values, offsets = as_list(lists.flatten()), lists.offsets.to_numpy()
+        return [values[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
+
+    columns = matches.values.flatten()
+    fields = (split(own) if pa.types.is_list(own.type) else as_list(own) for own in columns)
+    return sorted(map(_Match, *fields))
 
 
-def _best(matches: list[_Match], item_words: int, matching: Matching) -> tuple:
+def _best(matches: list[_Match], size: _Size, matching: Matching) -> tuple:
     """The assessment of an item's best occurrence in a document.
 
     Windows belong to one occurrence if they lie about equally far from their place in the item,
@@ -351,7 +423,7 @@ def _best(matches: list[_Match], item_words: int, matching: Matching) -> tuple:
             occurrences.append([match])
     if vague:
         occurrences += [_extend(occurrence, vague, matching.drift) for occurrence in occurrences]
-    assessments = (_assess(occurrence, item_words, matching) for occurrence in occurrences)
+    assessments = (_assess(occurrence, size, matching) for occurrence in occurrences)
     return max(assessments, key=lambda assessment: assessment[:3])
 
 
@@ -373,12 +445,12 @@ def _extend(
     return extended
 
 
-def _assess(matches: list[_Match], item_words: int, matching: Matching) -> tuple:
+def _assess(matches: list[_Match], size: _Size, matching: Matching) -> tuple:
     windows_by_shift = Counter(match.shift for match in matches)
     aligned, kinds, covered = {}, {}, set()
     # Where windows compete for a word, the last wins: the commonest shift, then an unchanged one.
     for match in sorted(matches, key=lambda m: (windows_by_shift[m.shift], m.asked == m.found)):
-        covered.update(range(match.places[0], match.places[-1] + 1))
+        covered.update(range(match.start, match.places[-1] + 1))
         for place, kind, asked, found in zip(match.places, match.kinds, match.asked, match.found):
             aligned[place], kinds[place] = (asked, found), max(kind, kinds.get(place, WORD))
 
@@ -386,7 +458,7 @@ def _assess(matches: list[_Match], item_words: int, matching: Matching) -> tuple
     for place, (asked, found) in sorted(aligned.items()):
         if asked == found:
             runs[place] = runs.get(place - 1, 0) + 1
-    needed, coverage = min(matching.passage, item_words), len(covered) / item_words
+    needed, coverage = min(matching.passage, size.words), len(covered) / size.words
     consistency = _slot_consistency(
         (kinds[place], *aligned[place]) for place in sorted(aligned) if kinds[place] != WORD
     )
@@ -395,6 +467,9 @@ def _assess(matches: list[_Match], item_words: int, matching: Matching) -> tuple
         and coverage >= matching.coverage
         and consistency >= matching.consistency
     )
+    own = len(covered.difference(*(match.stock for match in matches)))
+    enough = min(matching.passage, matching.coverage * size.own_words)
+    contaminated &= own >= enough if size.own_words else coverage == 1
     first_word = min(match.shift + match.places[0] for match in matches)
     return contaminated, coverage, consistency, len(aligned) - len(runs), first_word
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from remitweave.llm.stop_words import STOP_WORDS
-from remitweave.llm.words import Words, cut_at, is_digit, mix, window_hashes
+from remitweave.llm.words import Words, cut_at, is_digit, mix, utf8, window_hashes
 
 WORD, NUMBER, UNIT, NAME = range(4)
 
@@ -31,6 +33,10 @@ UNITS = """mm cm km millimeter millimetre centimeter centimetre meter metre kilo
 # Pronouns that change along with a name.
 PRONOUNS = "he she him her his hers himself herself".split()
 
+# Chinese and Japanese have no spaces, so each of their characters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
+_LEAST_UNSPACED_BYTE = 0xE2
+
 
 class Templates(NamedTuple):
     """Some texts as terms, which are words or slots of several words.
@@ -56,6 +62,8 @@ class Templates(NamedTuple):
         known by its last word, since the first may only open the sentence. A number takes in the
         number words after it, as in "twenty-five" or "3 million".
         """
+        if utf8(texts)[0].max(initial=0) >= _LEAST_UNSPACED_BYTE:
+            texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
         cased = Words.without_punctuation(texts)
         values = cased.lowered().hashes()
         spelt = _among(values, NUMBER_WORDS)
@@ -82,17 +90,30 @@ class Templates(NamedTuple):
         counts = np.diff(np.searchsorted(self.places, self.words.bounds))
         return np.repeat(counts, counts)
 
-    def windows(self, size: int, vague: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    def families(self) -> list[int]:
+        """Per text, a hash that is the same for all texts that fill one template consistently."""
+        hashes = []
+        for first, last in pairwise(np.searchsorted(self.places, self.words.bounds)):
+            kinds, values = self.kinds[first:last], self.values[first:last]
+            _, first_places, numbers = np.unique(values, return_index=True, return_inverse=True)
+            terms = np.where(kinds == WORD, values, first_places[numbers].astype(np.uint64))
+            hashes.append(xxhash.xxh3_64_intdigest(kinds.tobytes() + terms.tobytes()) >> 1)
+        return hashes
+
+    def windows(
+        self, size: int, vague: bool = False, literal: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The first term and the key of every window.
 
         A window of mostly placeholders would match any list or table, so it keeps its values.
         With `vague`, only those windows are given, and they are keyed by their placeholders.
+        With `literal`, every window keeps its values.
         """
         is_slot = self.kinds != WORD
         placeholders = mix(np.arange(NAME + 1, dtype=np.uint64))
         keys = window_hashes(np.where(is_slot, placeholders[self.kinds], self.values), size)
         slots = np.append(0, np.cumsum(is_slot))
-        mostly_slots = 2 * (slots[size:] - slots[: len(keys)]) > size + 2
+        mostly_slots = (2 * (slots[size:] - slots[: len(keys)]) > size + 2) | literal
         owners = self.words.owners[self.places]
         starts = np.flatnonzero(owners[: len(keys)] == owners[size - 1 :])
         if vague:

@@ -1,10 +1,12 @@
 """Benchmark questions are found under other values, and look-alikes are left alone."""
 
+import random
 import re
 
 import pytest
 
 from remitweave.llm.decontamination import (
+    Matching,
     contamination_report,
     drop_contaminated,
     find_benchmark_matches,
@@ -97,18 +99,82 @@ def test_long_values_in_an_item_match_short_ones_and_its_edges_do_not_blur(spark
     assert bag(found["doc_id", "contaminated", "changed_slots"]) == bag([(0, 1, 4), (1, 1, 0)])
 
 
-def test_a_stock_phrase_makes_no_pairs_and_no_match_is_lost(wide_spark):
-    phrase, preamble = "which of the following is the most likely cause of", prose("preamble", 14)
+def test_a_stock_phrase_makes_no_pairs_and_is_no_evidence(wide_spark):
+    phrase, preamble = "which of the following is the most likely cause of", prose("preamble", 17)
     items = [(n, f"{phrase} topic{n} {prose(n, 4)}") for n in range(60)]
     items += [(n, f"{preamble} topic{n} {prose(n, 20)}") for n in range(100, 120)]
-    rows = [(n, f"{prose(-n, 20)} {phrase} rain") for n in range(1, 90)]
-    rows += [(None, items[3][1]), (200, f"{items[5][1]}. {items[6][1]}"), (201, preamble)]
+    rows = [(n, f"{prose(-n, 20)} {phrase} rain. {preamble}") for n in range(1, 90)]
+    rows += [(None, items[3][1]), (200, f"{items[5][1]}. {items[6][1]}"), (201, items[60][1])]
+    rows += [(202, f"{preamble} topic101 and more"), (203, items[62][1].removeprefix(preamble))]
     docs, benchmark = documents(wide_spark, rows), documents(wide_spark, items, ITEMS)
 
-    every_pair = find_benchmark_matches(docs, benchmark, stock_count=10**6).collect()
-    matches = [row for row in every_pair if row.contaminated]
-    assert len(every_pair) > 5000 and len(matches) == 23
-    assert bag(find_benchmark_matches(docs, benchmark)) == bag(matches)
+    pairs = find_benchmark_matches(docs, benchmark)["doc_id", "item_id", "contaminated"]
+    held = [(None, 3), (200, 5), (200, 6), (201, 100), (203, 102)]
+    assert bag(pairs) == bag([(202, 101, False), *((*pair, True) for pair in held)])
+
+
+def test_an_item_made_only_of_stock_phrases_must_be_there_whole(spark):
+    preamble = prose("preamble", 17)
+    items = [(0, preamble), *((n, f"{preamble} topic{n} {prose(n, 9)}") for n in range(1, 30))]
+    docs = documents(spark, enumerate([preamble, preamble.rpartition(" ")[0]]))
+    found = contamination_report(docs, documents(spark, items, ITEMS))
+    assert bag(found["doc_id", "n_items", "item_id"]) == bag([(0, 1, 0), (1, 0, None)])
+
+
+def test_short_and_unspaced_items_and_a_tie(spark):
+    # Benchmark questions that are made up for the test.
+    chinese = "小明有12个苹果，他给了小红5个，又从商店买了8个，请问小明现在一共有多少个苹果？"
+    gift = "Mary Ann gave twenty-five apples to Bo Diaz"
+    benchmark = documents(spark, [(1, "Who wrote Moby Dick?"), (3, chinese), (2, gift)], ITEMS)
+    cases = {
+        "Quiz: who wrote MOBY DICK? Who wrote Moby Dick!": (0, None, 1),
+        "Who wrote Oliver Twist?": (0, None, 0),
+        f"今天的题目{chinese}答案如下": (1, 3, 0),
+        chinese.replace("12", "40").replace("5", "7"): (1, 3, 0),
+        f"{chinese} {gift}": (2, 2, 0),
+        "Raj gave 7 apples to Cy": (1, 2, 0),
+    }
+    docs = documents(spark, enumerate(cases))
+    found = contamination_report(docs, benchmark).sort("doc_id")
+    assert found["n_items", "item_id", "n_short_items"].collect() == list(cases.values())
+    strictly = drop_contaminated(docs, benchmark, Matching(short_items_count=True))
+    assert [row.doc_id for row in strictly.collect()] == [1]
+
+
+def test_random_items_are_found_as_by_matching_their_template_everywhere(spark):
+    draw = random.Random(7)
+    values = {
+        "name": ["Mia", "Mary Ann", "Jean-Luc Roy", "Omar", "Bo Diaz"],
+        "number": ["7", "twenty-five", "3 million", "1,250.5", "forty"],
+        "unit": ["km", "miles", "hours", "kg", "euros"],
+    }
+
+    def fill(template):
+        chosen = {kind: draw.sample(own, 2) for kind, own in values.items()}
+        return " ".join(chosen[kind][n] if kind in values else kind for kind, n in template)
+
+    def pattern(template):
+        anything = {kind: f"(?:{'|'.join(map(re.escape, own))})" for kind, own in values.items()}
+        return re.compile(rf"\b{' '.join(anything.get(kind, kind) for kind, _ in template)}\b")
+
+    def term(item, place):
+        is_slot = (item + place) % 2 and item > 1 and draw.random() < 0.7
+        return draw.choice([*values]) if is_slot else f"w{item}x{place}", draw.randrange(2)
+
+    templates = {item: [term(item, place) for place in range(item // 2 + 1)] for item in range(60)}
+    items = {item: fill(template) for item, template in templates.items()}
+    texts = [*items.values(), *map(fill, templates.values()), prose(1, 50)]
+    texts = [f"{prose(n, 5)} {text} {prose(-n, 5)}" for n, text in enumerate(texts)]
+
+    def is_held(item, text):
+        if len(templates[item]) >= 5:
+            return pattern(templates[item]).search(text)
+        return f" {items[item]} " in text
+
+    expected = {(n, item) for n, text in enumerate(texts) for item in items if is_held(item, text)}
+    frames = documents(spark, enumerate(texts)), documents(spark, items.items(), ITEMS)
+    found = find_benchmark_matches(*frames).where("contaminated OR is_short")
+    assert set(bag(found["doc_id", "item_id"])) == expected and len(expected) > 100
 
 
 def mean_question(values):
