@@ -98,6 +98,13 @@ SYNONYMS = {
 
 NEGATIONS = frozenset("not no never neither nor non without".split())
 
+# Words that deny a notice from anywhere earlier in its clause, and words that begin a new clause.
+DENIALS = frozenset("not no never neither nor cannot none nothing".split())
+CONJUNCTIONS = frozenset("and but which while although".split())
+
+# The only words that a one-line notice may leave out or replace.
+FILLERS = frozenset("the a version international license".split())
+
 # Adding, dropping or changing one of these, or any number, makes it another license or none.
 DECISIVE_WORDS = NEGATIONS | frozenset(
     """affero agpl apache bsd cc eclipse epl general gnu gpl isc lesser lgpl mit mozilla mpl

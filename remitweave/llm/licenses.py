@@ -21,7 +21,16 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from remitweave.llm.frames import measures
-from remitweave.llm.license_texts import CUES, DECISIVE_WORDS, NEGATIONS, SYNONYMS, TEMPLATES
+from remitweave.llm.license_texts import (
+    CONJUNCTIONS,
+    CUES,
+    DECISIVE_WORDS,
+    DENIALS,
+    FILLERS,
+    NEGATIONS,
+    SYNONYMS,
+    TEMPLATES,
+)
 
 LEAST_SIMILARITY = 0.75
 
@@ -29,8 +38,13 @@ _LEVEL = 6
 _CONTEXT_CHARS = 250
 _BLOCK_WORDS = 400
 _SLACK_WORDS = 12
+_ONE_LINE_WORDS = 12
+_FIXED_PHRASE_WORDS = 3
 # A list number at the start of a line, which is skipped, or else a word or a version number.
-_WORD = re.compile(r"^\W{0,8}\d[.)]\s|([^\W\d_]+|\d+(?:\.\d+)*)", re.MULTILINE)
+_WORD = re.compile(r"^\W{0,8}\d[.)]\s|([^\W\d_]+(['’][tT]\b)?|\d+(?:\.\d+)*)", re.MULTILINE)
+_CLAUSE_END = re.compile(r"[.,;:!?()]|\n\W*\n|\n\W*[A-Z][a-z]")
+_SPDX_TAG = re.compile(r"SPDX-Licen[sc]e-Identifier:?", re.IGNORECASE)
+_SPDX_ID = re.compile(r"[\s(]*(\w+(?:[.-]\w+)*)\+?(?: +WITH +[\w.-]+)?[ )]*(OR\b|AND\b)?", re.I)
 _RESULT = (
     "license string, license_cue boolean, notices array<struct<license: string, start: long, "
     "end: long, saved_bytes: int, similarity: double, differences: array<string>>>"
@@ -71,6 +85,15 @@ class _Notice(NamedTuple):
     differences: list[str]
 
 
+class _Word(str):
+    """A word in one spelling, which knows whether it `opens` a clause."""
+
+    def __new__(cls, spelling: str, opens: bool = False) -> _Word:
+        word = super().__new__(cls, spelling)
+        word.opens = opens
+        return word
+
+
 class _Template:
     """One wording, as normalised words and as a compressor that knows it."""
 
@@ -80,11 +103,13 @@ class _Template:
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         self.compress = zstandard.ZstdCompressor(_LEVEL, dict_data=dictionary).compress
         self.most_saved = max(len(plain.compress(content)) - len(self.compress(content)), 1)
-        self._decisive = set(filter(_is_decisive, self.words))
+        self.is_one_line = len(self.words) <= _ONE_LINE_WORDS
+        self.decisive = set(filter(_is_decisive, self.words))
+        self.decisive |= set(self.words) - FILLERS if self.is_one_line else set()
 
     def may_be_among(self, present: set[str]) -> bool:
         """False only if no text made of these words can be confirmed as this wording."""
-        if not self._decisive <= present:
+        if not self.decisive <= present:
             return False
         shared = sum(word in present for word in self.words)
         return shared > 0 and 2 * shared / (len(self.words) + shared) >= LEAST_SIMILARITY
@@ -154,11 +179,44 @@ class _Scanner:
         return sorted(savings, key=lambda pair: -pair[0] * abs(pair[0]) / pair[1].most_saved)
 
 
-def _words(text: str, start: int, end: int) -> tuple[list[str], list[tuple[int, int]]]:
-    """The words in a stretch of text, in one spelling, and where each stands."""
-    found = [match for match in _WORD.finditer(text, start, end) if match[1]]
-    words = [match[1].lower().removesuffix(".0") for match in found]
-    return [SYNONYMS.get(word, word) for word in words], [match.span() for match in found]
+def _words(text: str, start: int, end: int) -> tuple[list[_Word], list[tuple[int, int]]]:
+    """The words in a stretch of text, and where each stands."""
+    words, spans, last_end = [], [], start
+    while match := _WORD.search(text, start, end):
+        start = match.end()
+        if tag := _SPDX_TAG.match(text, match.start()):
+            found = list(_spdx_words(text, tag))
+        else:
+            spelling = "not" if match[2] else (match[1] or "").lower().removesuffix(".0")
+            ended = _CLAUSE_END.search(text, last_end, min(match.start() + 2, match.end()))
+            word = _Word(SYNONYMS.get(spelling, spelling), bool(ended) or spelling in CONJUNCTIONS)
+            found = [(word, match.span())] if word else []
+        for word, span in found:
+            words.append(word)
+            spans.append(span)
+            start = last_end = span[1]
+    return words, spans
+
+
+def _spdx_words(text: str, tag: re.Match) -> Iterator[tuple[_Word, tuple[int, int]]]:
+    """An SPDX expression as if each id had a tag of its own. An id is one word, matched whole."""
+    start, named = tag.start(), _SPDX_ID.match(text, tag.end())
+    while named:
+        spdx_id = named[1].lower().removesuffix("-only").removesuffix("-or-later")
+        for word in (_Word("spdx", opens=True), _Word("license"), _Word(f"id:{spdx_id}")):
+            yield word, (start, named.end(1))
+        named = named[2] and _SPDX_ID.match(text, named.end())
+        start = named and named.start(1)
+
+
+def _is_denied(words: list[_Word], first: int) -> bool:
+    """Whether the clause says no before the notice that begins at a word."""
+    for place in range(first, max(first - _SLACK_WORDS, 0), -1):
+        if words[place].opens:
+            break
+        if words[place - 1] in (NEGATIONS | DENIALS if place == first else DENIALS):
+            return True
+    return False
 
 
 def _merit(notice: _Notice) -> float:
@@ -204,8 +262,14 @@ def _confirm(
     similarity = 2 * sum(b - a for a, b in same) / (len(wanted) + last - first)
     changed = {word for old, new in changes for word in old + new}
     is_altered = any(map(_is_decisive, changed))
-    word_before = words[max(start + first - 1, 0) : start + first]
-    is_denied = wanted[0] == "licensed" and not NEGATIONS.isdisjoint(word_before)
+    is_altered |= any(template.decisive.intersection(old) for old, _ in changes)
+    if template.is_one_line:
+        # A name that is cut short must end its clause, or else it goes on as another name.
+        goes_on = any(not word.opens for word in words[start + last : start + last + 1])
+        is_altered |= goes_on and near[last - 1] != wanted[-1]
+        is_altered |= len(wanted) <= _FIXED_PHRASE_WORDS and bool(changes)
+    can_be_denied = template.is_one_line or wanted[0] == "licensed"
+    is_denied = can_be_denied and _is_denied(words, start + first)
     if similarity < LEAST_SIMILARITY or is_altered or is_denied:
         return None
     differences = [f"{' '.join(old)} -> {' '.join(new)}".strip() for old, new in changes]

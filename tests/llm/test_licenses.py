@@ -1,11 +1,13 @@
 """License scans: each wording is told from its neighbours, and altered terms are not confirmed."""
 
+import random
 import textwrap
 
 import pytest
 
+from remitweave.llm import licenses
 from remitweave.llm.jobs import license_notices, read_table
-from remitweave.llm.license_texts import GRANTS, PROPRIETARY, TEMPLATES
+from remitweave.llm.license_texts import CUES, GRANTS, PROPRIETARY, TEMPLATES
 from remitweave.llm.licenses import scan_licenses
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
@@ -27,6 +29,18 @@ CASES = {
     GRANTS["ISC"].replace("any purpose", "any noncommercial purpose"): [],
     GRANTS["ISC"].replace("hereby granted", "not granted"): [],
     "She lost her driving licence and asked for permission to leave.": [],
+    "No rights reserved.": [],
+    "Some rights reserved. That is all.": [],
+    "It is no longer licensed under the MIT License.": [],
+    "It isn't licensed under the MIT License.": [],
+    "It is not and has never been\nreleased under the MIT License.": [],
+    "If not stated otherwise, it is released under the MIT License.": ["MIT"],
+    "It has no warranty and is licensed under MIT.": ["MIT"],
+    "Licensed under the MIT Media Lab agreement.": [],
+    "SPDX-License-Identifier: MIT-0": [],
+    "SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-License": [],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+    "SPDX-License-Identifier: (GPL-2.0-only WITH Some-note OR Zlib) AND ISC": ["GPL-2.0", "ISC"],
 }
 
 
@@ -73,6 +87,31 @@ def test_a_short_notice_is_found_beside_an_unlisted_or_denied_one(spark):
     assert {row.text: [n.license for n in row.notices] for row in scan(spark, cases)} == cases
 
 
+def test_the_scan_equals_trying_every_template_at_every_position():
+    draw, scanner = random.Random(3), licenses._Scanner(TEMPLATES, CUES)
+    lines = [text for text in (*CASES, *(wording for _, wording in TEMPLATES)) if len(text) < 90]
+    for number in range(25):
+        text = f".\n{prose(number, 14)}.\n".join(draw.sample(lines, 2))
+        words, _ = licenses._words(text, 0, len(text))
+        tried = (
+            licenses._confirm(template, 0, words, start, start + len(template.words) + 3)
+            for template in scanner._templates
+            for start in range(len(words))
+        )
+        chosen = []
+        for notice in sorted(filter(None, tried), key=licenses._merit, reverse=True):
+            if all(notice.end <= other.start or other.end <= notice.start for other in chosen):
+                chosen.append(notice)
+        expected = [notice.license for notice in sorted(chosen, key=lambda notice: notice.start)]
+        assert [notice.license for notice in scanner.scan(text)] == expected, text
+
+
+def test_of_equally_long_notices_the_first_gives_the_license(spark):
+    notices = ["Released under the ISC License.", "Released under the MIT License."]
+    found = scan(spark, [" ".join(notices), " ".join(notices[::-1])])
+    assert [row.license for row in found] == ["ISC", "MIT"]
+
+
 def test_a_notice_tells_where_it_stands_and_how_it_differs(spark):
     notice = GRANTS["ISC"].replace("this software", "the program").replace("hereby ", "")
     (row,) = scan(spark, [f"Préface 𝔘\n{notice}"])
