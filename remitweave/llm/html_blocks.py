@@ -39,6 +39,16 @@ ARTICLE_HINTS = frozenset(
     main-content post post-body post-content story story-body""".split()
 )
 
+# Of those hints, the ones that mark adverts, and the everyday words that any name may hold.
+ADVERT_HINTS = frozenset(hint for hint in FURNITURE_HINTS if hint.startswith("ad"))
+EVERYDAY_HINTS = frozenset("alert notice related reply respond share sharing social".split())
+# Words that only say which piece of furniture is meant.
+LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box button buttons container content form item left link
+    links list main page panel post posts primary right secondary section site slot stories text
+    thread top user wrap wrapper""".split()
+)
+
 # Class names that describe a layout or file a post under a topic, whatever words follow.
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+")
@@ -67,6 +77,7 @@ class Block(NamedTuple):
     Attributes:
         article: the innermost article element around it, if any.
         furniture: the outermost element that makes it page furniture, if any.
+        doubtful: the outermost element whose name may or may not mean furniture, if any.
     """
 
     text: str
@@ -75,6 +86,7 @@ class Block(NamedTuple):
     tag: str
     article: Position | None
     furniture: Position | None
+    doubtful: Position | None
 
 
 def split_into_blocks(html: str) -> list[Block]:
@@ -112,6 +124,8 @@ class _Element(NamedTuple):
     position: Position | None = None
     article: Position | None = None
     furniture_depth: int = 0
+    doubtful: Position | None = None
+    is_advert: bool = False
 
 
 class _Splitter(HTMLParser):
@@ -161,8 +175,8 @@ class _Splitter(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        inline_furniture = element.zone is Zone.FURNITURE and element.block_zone is not element.zone
-        if element.zone is Zone.UNSEEN or inline_furniture:
+        inline_advert = element.is_advert and element.block_zone is not Zone.FURNITURE
+        if element.zone is Zone.UNSEEN or inline_advert:
             return
         self._parts.append(data)
         self._after_break &= data.isspace()
@@ -176,9 +190,11 @@ class _Splitter(HTMLParser):
     def _new_element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         outer, position = self._open[-1], self.getpos()
         if position in self._unlabelled:
-            zone = outer.zone if tag == "form" else _zone_of(tag, {}, outer.zone)
+            labels = _Labels()
+            zone = outer.zone if tag == "form" else _zone_of(tag, {}, labels, outer.zone)
         else:
-            zone = _zone_of(tag, attributes, outer.zone)
+            labels = _labels(tag, attributes)
+            zone = _zone_of(tag, attributes, labels, outer.zone)
         block = (tag, zone) if tag in BLOCK_TAGS else (outer.block_tag, outer.block_zone)
         # A link that a menu left open does not reach into the article.
         in_link = outer.in_link and outer.zone is not Zone.WRAPPER
@@ -186,7 +202,10 @@ class _Splitter(HTMLParser):
         article = position if tag == "article" else outer.article
         is_furniture = zone in (Zone.WRAPPER, Zone.FURNITURE)
         depth = (outer.furniture_depth or len(self._open)) if is_furniture else 0
-        return _Element(tag, zone, *block, in_link, position, article, depth)
+        inherited = None if tag in ("article", "main") else outer.doubtful
+        doubtful = inherited or (position if labels.is_doubtful and tag in BLOCK_TAGS else None)
+        is_advert = is_furniture and (outer.is_advert or bool(labels.hints & ADVERT_HINTS))
+        return _Element(tag, zone, *block, in_link, position, article, depth, doubtful, is_advert)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
@@ -194,7 +213,7 @@ class _Splitter(HTMLParser):
             density = self._link_chars and self._link_chars / sum(map(str.isalnum, text))
             furniture = self._open[element.furniture_depth].position
             place = element.block_zone, element.block_tag, element.article, furniture
-            self.blocks.append(Block(text, density, *place))
+            self.blocks.append(Block(text, density, *place, element.doubtful))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _close(self, tag: str) -> None:
@@ -206,29 +225,51 @@ class _Splitter(HTMLParser):
             self._open_tags[self._open.pop().tag] -= 1
 
 
-def _zone_of(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
+class _Labels(NamedTuple):
+    """An element's whole `names`, the `hints` that make it furniture, and whether more might."""
+
+    names: frozenset[str] = frozenset()
+    hints: frozenset[str] = frozenset()
+    is_doubtful: bool = False
+
+
+def _zone_of(tag: str, attributes: dict[str, str | None], labels: _Labels, outer: Zone) -> Zone:
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
     if outer is Zone.UNSEEN or tag in UNSEEN_TAGS or (hidden and tag not in ("html", "body")):
         return Zone.UNSEEN
     if tag == "main" or (tag in HEADINGS and outer is Zone.ARTICLE_HEADER):
         return Zone.ARTICLE
 
-    is_labelled = attributes and tag not in ("html", "body", *HEADINGS)
-    names, hints = _labels(attributes) if is_labelled else ((), ())
-    if outer is Zone.FURNITURE or tag in FURNITURE_TAGS or FURNITURE_HINTS.intersection(hints):
+    if outer is Zone.FURNITURE or tag in FURNITURE_TAGS or labels.hints:
         return Zone.FURNITURE
     if tag == "header" and outer is Zone.ARTICLE:
         return Zone.ARTICLE_HEADER
-    if tag in WRAPPER_TAGS or "header" in names:
+    if tag in WRAPPER_TAGS or "header" in labels.names:
         return Zone.WRAPPER
-    if tag == "article" or (outer is Zone.UNMARKED and ARTICLE_HINTS.intersection(names)):
+    if tag == "article" or (outer is Zone.UNMARKED and ARTICLE_HINTS & labels.names):
         return Zone.ARTICLE
     return outer
 
 
-def _labels(attributes: dict[str, str | None]) -> tuple[list[str], list[str]]:
-    """An element's whole names and their words, in lower case. A capital may begin a word."""
-    labels = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-    names = " ".join(name for name in labels.split() if not name.lower().startswith(_DESCRIPTIVE))
-    words = [*_NAME_WORD.findall(f"{names} {names.lower()}"), attributes.get("aria-label") or ""]
-    return names.lower().split(), [word.lower() for word in words]
+def _labels(tag: str, attributes: dict[str, str | None]) -> _Labels:
+    """What class, id and role say. A capital may begin a word of a name.
+
+    A name with words of its own, like "market-share", may just be the topic. It is only doubtful if
+    its hint is an everyday word, or if it is an id, which sites often make from a heading.
+    """
+    if not attributes or tag in ("html", "body", *HEADINGS):
+        return _Labels()
+    names, hints, is_doubtful = set(), {(attributes.get("aria-label") or "").lower()}, False
+    for key in ("class", "id", "role", "itemprop"):
+        for name in (attributes.get(key) or "").split():
+            if name.lower().startswith(_DESCRIPTIVE):
+                continue
+            names.add(name.lower())
+            words = {word.lower() for word in _NAME_WORD.findall(name)}
+            own = FURNITURE_HINTS & {*words, *_NAME_WORD.findall(name.lower())}
+            has_topic = words - FURNITURE_HINTS - LAYOUT_WORDS
+            if own and has_topic and (key == "id" or own <= EVERYDAY_HINTS):
+                is_doubtful = True
+            else:
+                hints |= own
+    return _Labels(frozenset(names), FURNITURE_HINTS & hints, is_doubtful)

@@ -4,9 +4,10 @@ The first pass judges each block alone. Running prose is long and full of stop w
 teasers are full of links. Short blocks prove nothing either way, so the second pass gives them the
 label of their nearest decided neighbours, since main text and boilerplate both come in runs.
 
-Markup supplies the context. Blocks in menus, footers, adverts, comments and the like are decided
-as boilerplate. If a page marks its article, so is everything outside it, and the article's edges
-count as main text. That keeps an article that is short, a table, or in an unlisted language.
+The first pass also heeds markup. Blocks in menus, footers, adverts, comments and the like are
+boilerplate even if they read like prose, and so are those outside an article that the page marks.
+A name that only might mean furniture, like "related-work", yields to the measures. In the second
+pass a marked article's edges count as main text, which keeps one that is short or a table.
 """
 
 from __future__ import annotations
@@ -31,6 +32,14 @@ _COMMENTS_HEADING = re.compile(
     r"|(?:\d+|(?:add|leave|post) a) (?:comment|reply|replies|responses?)",
     re.IGNORECASE,
 )
+# Labels of adverts, and the way in which cookie notices begin.
+_NOTICE = re.compile(
+    r"(?:advertisement|sponsored(?: content)?|anzeige|werbung|publicité|publicidad)\W*\Z"
+    r"|(?:we|this (?:web)?site) uses? cookies",
+    re.IGNORECASE,
+)
+_OTHER_SCRIPT = re.compile(r"[^\W\x00-\u024f]")
+_WIDE_CHARACTER = re.compile(r"[\u3040-\u9fff\uac00-\ud7a3]")
 # Short blocks of these kinds belong to the prose before them.
 _CONTINUING_TAGS = frozenset("blockquote dd dt li pre".split())
 
@@ -42,9 +51,11 @@ class BlockRules:
     Attributes:
         short_chars: a block below this length is left to its neighbours.
         long_chars: prose from this length on is main text; shorter prose needs one good neighbour.
-        stop_density: the share of `stop_words` from which a block is prose.
+        stop_density: the share of `stop_words` from which a block is prose. One that is mostly in
+            another script than Latin is judged by its length and links alone.
         link_density: a block with more of its characters in links is boilerplate.
-        article_link_density: the same, inside a marked article.
+        article_link_density: the same, inside a marked article, where a linked heading or
+            paragraph is left to its neighbours.
     """
 
     short_chars: int = 70
@@ -79,20 +90,43 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = split_into_blocks(html)
-    article = _marked_article(blocks, rules)
-    blocks, edge = (article, _Label.GOOD) if article else (list(map(_unmarked, blocks)), _Label.BAD)
+    blocks = _with_article_marked(split_into_blocks(html), rules)
     labels = [_judge_alone(block, rules) for block in blocks]
+    with_prose = {None, *(b.doubtful for b, label in zip(blocks, labels) if label is _Label.GOOD)}
+    labels = [own if b.doubtful in with_prose else _Label.BAD for b, own in zip(blocks, labels)]
     comments = _start_of_comments(blocks, labels)
     labels[comments:] = [_Label.BAD] * (len(labels) - comments)
     if _Label.GOOD not in labels:
         labels = [_Label.GOOD if label is _Label.LIKELY else label for label in labels]
 
-    before, after = _nearest_decided(labels, edge), _nearest_decided(labels[::-1], edge)[::-1]
+    has_article = any(block.zone is Zone.ARTICLE for block in blocks)
+    edge = _Label.GOOD if has_article else _Label.BAD
+    # An advert in the middle of an article does not cut off the blocks around it.
+    heeded = [
+        _Label.SHORT if has_article and block.zone is not Zone.ARTICLE else label
+        for block, label in zip(blocks, labels)
+    ]
+    before, after = _nearest_decided(heeded, edge), _nearest_decided(heeded[::-1], edge)[::-1]
     verdicts = map(_judge_in_context, blocks, labels, before, after)
     return "\n".join(block.text for block, kept in zip(blocks, verdicts) if kept)
 
 
+def _with_article_marked(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """All blocks, with the zone of the article only where the prose bears the markup out."""
+    blocks = [b._replace(zone=Zone.ARTICLE) if _is_lead(b, rules) else b for b in blocks]
+    if article := set(map(id, _marked_article(blocks, rules))):
+        zones = (Zone.ARTICLE if id(block) in article else Zone.FURNITURE for block in blocks)
+    else:
+        zones = (Zone.UNMARKED if block.zone is Zone.ARTICLE else block.zone for block in blocks)
+    return [block._replace(zone=zone) for block, zone in zip(blocks, zones)]
+
+
+def _is_lead(block: Block, rules: BlockRules) -> bool:
+    """Whether this is a paragraph in the article's own header, rather than a byline or a date."""
+    is_plain = block.zone is Zone.ARTICLE_HEADER and block.link_density <= rules.link_density
+    return is_plain and _length(block.text) >= rules.short_chars and _is_prose(block.text, rules)
+
+
 def _marked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The blocks of the narrowest marked part that has the title or most of the prose, if any."""
     blocks = [block for block in blocks if block.zone in (Zone.UNMARKED, Zone.ARTICLE)]
@@ -116,23 +150,33 @@ def _marked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     return []
 
 
-def _unmarked(block: Block) -> Block:
-    return block._replace(zone=Zone.UNMARKED) if block.zone is Zone.ARTICLE else block
-
-
 def _judge_alone(block: Block, rules: BlockRules) -> _Label:
     in_article = block.zone is Zone.ARTICLE
-    most_links = rules.article_link_density if in_article else rules.link_density
-    if block.link_density > most_links or not (in_article or block.zone is Zone.UNMARKED):
+    if not in_article and (block.zone is not Zone.UNMARKED or "©" in block.text):
         return _Label.BAD
-    if "©" in block.text and not in_article:
+    if block.link_density > (rules.article_link_density if in_article else rules.link_density):
+        may_link = block.tag == "h1" or (in_article and block.tag in ("p", *HEADINGS))
+        return _Label.SHORT if may_link else _Label.BAD
+    length = _length(block.text)
+    if length < rules.long_chars and block.tag != "h1" and _NOTICE.match(block.text):
         return _Label.BAD
-    if len(block.text) < rules.short_chars or block.tag in HEADINGS:
+    if length < rules.short_chars or block.tag in HEADINGS:
         return _Label.SHORT
-    words = block.text.lower().replace(",", " ").replace(".", " ").split()
-    if sum(map(rules.stop_words.__contains__, words)) <= rules.stop_density * len(words):
+    if not _is_prose(block.text, rules):
         return _Label.LIKELY if in_article else _Label.BAD
-    return _Label.GOOD if len(block.text) >= rules.long_chars else _Label.LIKELY
+    return _Label.GOOD if length >= rules.long_chars else _Label.LIKELY
+
+
+def _length(text: str) -> int:
+    """A Chinese, Japanese or Korean character says about as much as three letters."""
+    return len(text) + (0 if text.isascii() else 2 * len(_WIDE_CHARACTER.findall(text)))
+
+
+def _is_prose(text: str, rules: BlockRules) -> bool:
+    words = text.lower().replace(",", " ").replace(".", " ").split()
+    if sum(map(rules.stop_words.__contains__, words)) > rules.stop_density * len(words):
+        return True
+    return 2 * len(_OTHER_SCRIPT.findall(text)) > len(text)
 
 
 def _start_of_comments(blocks: list[Block], labels: list[_Label]) -> int:

@@ -106,6 +106,47 @@ def test_a_section_of_the_article_is_not_taken_for_comments(blocks):
     assert main_text(page) == re.sub("<[^>]*>", "", "\n".join(blocks))
 
 
+@pytest.mark.parametrize(
+    "inside",
+    [
+        f"<h1><a href=/a>Title</a></h1><p>{LONG}</p><h2><a href=#b>More</a></h2><p>{LONG}</p>",
+        f"<p>{LONG}</p><p><a href=/report>The whole report</a></p><p>{LONG}</p>",
+        f"<p>{LONG}</p><p>It holds <span class=market-share>41</span> <b class=share>%</b>.</p>",
+        f"<p>{LONG}</p><section id=related-work><h2>Related work</h2><p>{LONG}</p></section>",
+        f"<p>{LONG}</p><div id=social-history><p>{LONG}</p><p>So it was.</p></div>",
+        f"<header><h1>Title</h1><p>{MEDIUM}</p></header><p>{LONG}</p>",
+    ],
+)
+def test_all_of_an_article_stays_but_for_notices_and_doubtful_parts_without_prose(inside):
+    trailer = f"<div class=related-reading><h3>Read on</h3><p>{MEDIUM}</p></div>"
+    trailer += "<div>Advertisement</div><p>We use cookies. Accept all</p>"
+    expected = re.sub("<[^>]*>", "", re.sub("</(p|h1|h2)>", "\n", inside)).strip()
+    assert main_text(f"{LINKS}<article>{inside}{trailer}</article>") == expected
+
+
+@pytest.mark.parametrize("sentence", ["Старая мельница стояла у реки. ", "老磨坊坐落在河边，年代久远。"])
+def test_prose_in_another_script_is_told_by_length_and_links(sentence):
+    assert main_text(f"{LINKS}<div>{sentence * 8}</div>{LINKS}") == (sentence * 8).strip()
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([LONG, MEDIUM, "Short.", KEYWORDS, LINKS]), max_size=9))
+def test_pages_without_hints_follow_the_two_passes_written_plainly(texts):
+    firm = {LONG: "good", MEDIUM: "likely" if LONG in texts else "good", "Short.": "short"}
+    labels = [firm.get(text, "bad") for text in texts]
+
+    def is_kept(at):
+        sides = labels[:at][::-1], labels[at + 1 :]
+        decided = [next((own for own in side if own in ("good", "bad")), "bad") for side in sides]
+        nearest = [next((own for own in side if own != "short"), "bad") for side in sides]
+        if labels[at] == "short":
+            return "good" in decided and "bad" not in nearest
+        return labels[at] == "good" or (labels[at] == "likely" and "good" in decided)
+
+    kept = [text for at, text in enumerate(texts) if is_kept(at)]
+    assert main_text("".join(f"<div>{text}</div>" for text in texts)) == "\n".join(kept)
+
+
 def test_references_white_space_and_unclosed_tags():
     page = """<nav><a href=/>Home<article><p> A &amp;amp; B&#233;&#x21;\n &lt;b&gt;<b>bo</b>ld<br>on
         <p><i>open<br><br>next<ul><li>one<li>two</ul><table><tr><td>x<td>y</table></span>tail"""
