@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ _BATCH_ROWS = 32
 _LEAST_STEPS = 300
 _CHUNK_BYTES = 1 << 18
 _MOST_EXHAUSTIVE = 6
+_SLICE_BYTES = 2 << 20
 _DRAWS = 1 << 40
 
 
@@ -115,19 +117,33 @@ def identify_language(
 
 
 def hashed_ngrams(texts: pa.Array) -> Rows:
-    """The buckets of each text's byte n-grams, in lower case and with ASCII marks as spaces."""
+    """The buckets of each text's byte n-grams, in lower case and with ASCII marks as spaces.
+
+    The working arrays are many times the size of their text, so a long one is hashed in slices.
+    """
     space = pa.scalar(" ", texts.type)
     data, offsets = utf8(pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, space))
     is_letter = (data >= ord("a")) & (data <= ord("z")) | (data >= 0x80)
     padded = np.where(is_letter, data, np.uint8(ord(" "))).tobytes() + b"   "
-    four_from = np.ndarray(len(data), "<u4", padded, strides=(1,)).copy()
-    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
     # Two spaces frame each text on either side, so an n-gram that begins at the very last byte is
     # the only one that could reach a letter of the next text.
-    four_from[offsets[1:] - 1] = int.from_bytes(b"    ")
-    ngrams = np.concatenate([four_from & np.uint32(256**size - 1) for size in NGRAM_BYTES])
-    buckets = ngrams * np.uint32(0x9E3779B1) >> (32 - BUCKET_BITS)
-    return Rows.distinct(np.tile(owners, len(NGRAM_BYTES)), buckets, len(texts))
+    last_bytes = offsets[1:] - 1
+
+    def ngrams_from(start: int) -> Rows:
+        end = min(start + _SLICE_BYTES, len(data))
+        four_from = np.ndarray(end - start, "<u4", padded, start, strides=(1,)).copy()
+        ending = last_bytes[(start <= last_bytes) & (last_bytes < end)]
+        four_from[ending - start] = int.from_bytes(b"    ")
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets.clip(start, end)))
+        ngrams = np.concatenate([four_from & np.uint32(256**size - 1) for size in NGRAM_BYTES])
+        buckets = ngrams * np.uint32(0x9E3779B1) >> (32 - BUCKET_BITS)
+        return Rows.distinct(np.tile(owners, len(NGRAM_BYTES)), buckets, len(texts))
+
+    def united(*slices: Rows) -> Rows:
+        owners = np.concatenate([rows.spread(np.arange(len(texts))) for rows in slices])
+        return Rows.distinct(owners, np.concatenate([rows.features for rows in slices]), len(texts))
+
+    return reduce(united, map(ngrams_from, range(0, max(len(data), 1), _SLICE_BYTES)))
 
 
 def codebook(languages: int) -> np.ndarray:

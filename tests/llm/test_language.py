@@ -1,6 +1,7 @@
 """Language identification: codes that correct errors, and accuracy on held-out texts."""
 
 import random
+import re
 import zlib
 from itertools import combinations
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from remitweave.llm import language
 from remitweave.llm.jobs import document_languages, read_table
 from remitweave.llm.language import (
     OutputCodeModel,
@@ -47,6 +49,30 @@ def test_decoding_survives_wrong_bits_and_heeds_the_reliable_ones():
     assert weighted.decode(np.array([[2.0, -2.0, -2.0]])).argmax() == 0
 
 
+def test_ngrams_hashed_in_slices_equal_those_taken_one_by_one(monkeypatch):
+    def buckets(text):
+        plain = re.sub(rb"[^a-z\x80-\xff]", b" ", f"  {text.lower()}  ".encode())
+        grams = (
+            (plain + b"   ")[start : start + size]
+            for start in range(len(plain))
+            for size in language.NGRAM_BYTES
+        )
+        hashes = (int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 for gram in grams)
+        return sorted({hashed >> 32 - language.BUCKET_BITS for hashed in hashes})
+
+    monkeypatch.setattr(language, "_SLICE_BYTES", 7)
+    texts = ["", speech(1, 1, 200), "A, b!", "", speech(2, 2, 3)]
+    rows = hashed_ngrams(pa.array(texts))
+    found = [rows.take(np.array([number])).features.tolist() for number in range(len(texts))]
+    assert found == list(map(buckets, texts))
+
+
+def test_a_tie_goes_to_the_first_name_and_is_ambiguous(spark):
+    blind = np.zeros((1 << language.BUCKET_BITS, 1))
+    model = OutputCodeModel(np.array(["aa", "bb"]), codebook(2), blind, np.ones((2, 1)))
+    assert identify_language(documents(spark, [(1, "ok")]), model).first()[2:] == ("aa", 0.5, True)
+
+
 def test_a_text_has_the_same_ngrams_whatever_stands_beside_it():
     alone = hashed_ngrams(pa.array(["Grüße, world"])).to_arrow()
     assert hashed_ngrams(pa.array(["x", "grüße! WORLD", "yz"])).to_arrow()[1] == alone[0]

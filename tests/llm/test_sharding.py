@@ -9,7 +9,7 @@ import pytest
 
 from remitweave.llm.jobs import document_shards, read_table
 from remitweave.llm.sharding import assign_shards, curve_index, shard_ranges, write_shards
-from tests.llm.corpus import bag, documents, plan_of
+from tests.llm.corpus import bag, documents, odd_rows, plan_of
 
 
 def assert_even_runs(rows, shards):
@@ -65,6 +65,30 @@ def test_fewer_rows_than_shards(spark):
     assert_even_runs(assign_shards(spark.range(3).toDF("doc_id"), ["doc_id"], 16).collect(), 16)
 
 
+def test_the_job_equals_quantising_sorting_and_cutting_odd_rows_by_hand(spark, tmp_path):
+    texts = [text for _, text in odd_rows()] + ["x" * (n % 7) for n in range(90)]
+    rows = [(n, text, [None, "de", "en"][n % 3], f"s{n % 5}") for n, text in enumerate(texts)]
+    table = documents(spark, rows, "doc_id long, text string, lang string, source string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    points = [(lang or "", site, len((text or "").encode()) + 1) for _, text, lang, site in rows]
+
+    def cell(axis, value):
+        column = [point[axis] for point in points]
+        twice_the_middle_rank = 2 * sum(other < value for other in column) + column.count(value)
+        return twice_the_middle_rank * 256 // (2 * len(column)) if value else 0
+
+    cells = spark.createDataFrame([tuple(map(cell, range(3), point)) for point in points])
+    places = cells.select(curve_index([cells[axis] for axis in range(3)], 8)).collect()
+    in_order = sorted(range(len(rows)), key=lambda n: (places[n], points[n], n))
+    shards = [rank * 16 // len(rows) for rank in range(len(rows))]
+    expected = [
+        (n, points[n][2], zlib.crc32((texts[n] or "").encode()), shard, rank - shards.index(shard))
+        for rank, (n, shard) in enumerate(zip(in_order, shards))
+    ]
+    found = document_shards(spark, str(tmp_path))["doc_id", "size", "text_crc32", "shard", "slot"]
+    assert bag(found) == bag(expected)
+
+
 def test_the_job_describes_every_document_without_python(spark, small_tables):
     shards = document_shards(spark, small_tables)
     assert_even_runs(shards.collect(), 16)
