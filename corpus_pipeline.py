@@ -2,7 +2,9 @@
 
 Each stage takes a session, what the stage before it kept, and the data folder that holds `labels`
 and `benchmark`. All but the last return exactly the columns that they were given, whatever their
-names. An empty table passes through every stage and stays empty.
+names. An empty table passes through every stage and stays empty, and a text of any length is read
+whole. Stages can be run one by one, so each lowers the size of the session's Arrow batches unless
+the session has set its own.
 """
 
 from __future__ import annotations
@@ -21,19 +23,29 @@ from remitweave.scaling.scratch import stage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, repetitive or unlike the trusted documents, null texts included."""
+    """Drop what is too short, repetitive or unlike the trusted documents.
+
+    Null and empty texts go. Rows that repeat all get the same verdict.
+    """
     prefer_small_batches(spark)
     return drop_low_quality(docs, trusted_by_label(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates or repeated rows: that with the smallest id."""
+    """Keep one row of each group of near duplicates or repeated rows: that with the smallest id.
+
+    Null ids come last. Null, empty and blank texts are one group.
+    """
     prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 50 words that a smaller id has, and drop documents that lose all."""
+    """Cut out passages of 50 words that a smaller id has, and drop documents that lose all.
+
+    A null id counts as the largest, and rows with one id do not cut each other. Null and empty
+    texts stay. A column `n_chars` is set to the new length.
+    """
     prefer_small_batches(spark)
     cut = drop_repeated_passages(docs, window=50)
     if "n_chars" not in docs.columns:
@@ -42,13 +54,16 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item. Null and empty texts stay."""
+    """Drop documents that hold a benchmark item. Null and empty texts stay; repeats go alike."""
     prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into power-of-two sequences, with their token ids."""
+    """Turn every row, repeats too, into power-of-two sequences with their token ids.
+
+    A null or empty text is just the end-of-text token.
+    """
     prefer_small_batches(spark)
     return describe_sequences(pack_documents(docs, max_length=1024))
 

@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from remitweave.llm.count_min import DIRECT_SHARDS, ShardedSketch
 from remitweave.llm.frames import whole_text
 from remitweave.llm.words import Words, as_list, covered, window_hashes
+from remitweave.scaling.joins import find_hot_keys, lookup
 from remitweave.scaling.scratch import stage
 
 BLOCK_BYTES = 4 << 20
@@ -79,7 +80,7 @@ def remove_repeated_passages(
         lambda block, answers: read_block(block).digests(answers), _DIGESTS
     )
     beaten = (
-        digests.withColumn("earliest", F.min("first_id").over(Window.partitionBy("high", "low")))
+        _with_earliest(digests, is_crowded=block_count > direct_shards)
         .where("earliest < first_id")
         .groupBy("block")
         .agg(F.collect_list("digest_no").alias("beaten"))
@@ -107,6 +108,20 @@ def drop_repeated_passages(docs: DataFrame, *, window: int = 50) -> DataFrame:
     return cut.where("n_removed = 0 OR n_removed < n_words").select(names).toDF(*docs.columns)
 
 
+def _with_earliest(digests: DataFrame, is_crowded: bool) -> DataFrame:
+    """Add the smallest id that has each digest, at least where several blocks have it.
+
+    A digest has one row a block at most. With very many blocks, that is too many for one task.
+    """
+    earliest = F.min("first_id")
+    if not is_crowded:
+        return digests.withColumn("earliest", earliest.over(Window.partitionBy("high", "low")))
+    keyed = stage(digests).withColumn("digest", F.struct("high", "low"))
+    shared = keyed.groupBy("digest").agg(earliest.alias("earliest"), F.count("*").alias("n"))
+    salted = {"spread_by": "block", "hot_keys": find_hot_keys(keyed, "digest")}
+    return lookup(keyed, shared.where("n > 1"), "digest", how="inner", **salted)
+
+
 def _deal_into_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """The rows with a `block` that is the same at every reading, and the number of blocks.
 

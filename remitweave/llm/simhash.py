@@ -75,7 +75,10 @@ def drop_near_duplicates(
         .agg(F.min(precedence).alias("first"))
         .select("first.doc_id", "first.text_key", "first.count")
     )
-    kept = join_on_identity(docs, survivors.where("count = 1"), "left_semi")
+    # Those that go are far fewer than those that stay, so their list can be broadcast for longer.
+    staying = survivors.where("count = 1").drop("count")
+    going = stage(members.select(staying.columns).distinct().exceptAll(staying))
+    kept = join_on_identity(docs, going, "left_anti")
     repeated = survivors.where("count > 1")
     if repeated.isEmpty():
         return kept

@@ -1,5 +1,7 @@
 """The pipeline, stage by stage and as a whole, and every job on tables without rows."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -15,9 +17,14 @@ SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 CLEAN = {number: prose(number, 400) for number in range(40)}
 ITEM, PASSAGE = prose("item", 25), " ".join(CLEAN[4].split()[100:160])
+ODD_ROWS_KEPT = {
+    "quality_rules": [905, 908, 908, 908, None, -5],
+    "simhash_near_dedup": [900, 903, 904, 905, 906, 907, 908, 908, None, -5],
+}
 
 
 def write_folder(spark, folder, **tables):
@@ -72,7 +79,8 @@ def test_each_stage_takes_odd_rows_and_columns_named_like_its_own(spark, planted
     clashing = ("kept", "fingerprint", "text_key", "n_words", "contaminated", "ids", "`a.b`")
     docs = documents(spark, odd_rows()).selectExpr("*", *(f"'mine' AS {c}" for c in clashing))
     result = stage(step(spark, docs, planted))
-    assert result.count() >= 5
+    ids = [row.doc_id for row in result.collect() if name != "packing" or row.start == 0]
+    assert Counter(ids) == Counter(ODD_ROWS_KEPT.get(name) or [row[0] for row in odd_rows()])
     if name != "packing":
         assert result.dtypes == docs.dtypes
         assert {tuple(row[2:]) for row in result.collect()} == {("mine",) * len(clashing)}
@@ -91,6 +99,9 @@ def test_each_stage_takes_odd_rows_and_columns_named_like_its_own(spark, planted
         jobs.document_shards,
         jobs.repeated_passages,
         jobs.simhash_groups,
+        jobs.best_documents,
+        jobs.filter_interactions,
+        jobs.formatted_chats,
         corpus_pipeline.run,
     ],
 )
