@@ -29,7 +29,6 @@ from pyspark.sql.types import StructType
 from remitweave.llm.count_min import DIRECT_SHARDS, ShardedSketch
 from remitweave.llm.frames import whole_text
 from remitweave.llm.words import Words, as_list, covered, window_hashes
-from remitweave.scaling.joins import find_hot_keys, lookup
 from remitweave.scaling.scratch import stage
 
 BLOCK_BYTES = 4 << 20
@@ -80,7 +79,7 @@ def remove_repeated_passages(
         lambda block, answers: read_block(block).digests(answers), _DIGESTS
     )
     beaten = (
-        _with_earliest(digests, is_crowded=block_count > direct_shards)
+        _with_earliest(digests, math.isqrt(block_count) if block_count > direct_shards else 1)
         .where("earliest < first_id")
         .groupBy("block")
         .agg(F.collect_list("digest_no").alias("beaten"))
@@ -108,18 +107,19 @@ def drop_repeated_passages(docs: DataFrame, *, window: int = 50) -> DataFrame:
     return cut.where("n_removed = 0 OR n_removed < n_words").select(names).toDF(*docs.columns)
 
 
-def _with_earliest(digests: DataFrame, is_crowded: bool) -> DataFrame:
-    """Add the smallest id that has each digest, at least where several blocks have it.
+def _with_earliest(digests: DataFrame, salts: int) -> DataFrame:
+    """Add `earliest`, which is below `first_id` exactly if another block has a smaller id.
 
-    A digest has one row a block at most. With very many blocks, that is too many for one task.
+    A digest has one row a block at most. With very many blocks that is too many for one task, so
+    they first meet in `salts` groups, and only the groups' winners meet each other.
     """
-    earliest = F.min("first_id")
-    if not is_crowded:
-        return digests.withColumn("earliest", earliest.over(Window.partitionBy("high", "low")))
-    keyed = stage(digests).withColumn("digest", F.struct("high", "low"))
-    shared = keyed.groupBy("digest").agg(earliest.alias("earliest"), F.count("*").alias("n"))
-    salted = {"spread_by": "block", "hot_keys": find_hot_keys(keyed, "digest")}
-    return lookup(keyed, shared.where("n > 1"), "digest", how="inner", **salted)
+    earliest, digest = F.min("first_id"), ("high", "low")
+    if salts == 1:
+        return digests.withColumn("earliest", earliest.over(Window.partitionBy(*digest)))
+    group = Window.partitionBy(*digest, F.col("block") % salts)
+    winners = Window.partitionBy(*digest, F.expr("if(in_group < first_id, block, NULL)"))
+    grouped = digests.withColumn("in_group", earliest.over(group))
+    return grouped.withColumn("earliest", F.least("in_group", earliest.over(winners)))
 
 
 def _deal_into_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
