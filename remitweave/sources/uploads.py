@@ -62,7 +62,11 @@ _RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 # Finding a file's records is quick. Beyond this size, typing them is shared among all tasks.
 _LARGE_FILE_BYTES = 1 << 20
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def parse_uploads(uploads: DataFrame, feed: Feed, date_formats: Sequence[str] = ()) -> DataFrame:

@@ -129,7 +129,11 @@ def side_by_side(tasks):
 
 
 def bytes_read_by(spark, action):
-    """How many bytes Spark reads from local files during an action."""
+    """How many bytes a session reads from local files during an action.
+
+    Vectored reads are not counted by the file system, so they are turned off in that session.
+    """
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
     file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem
 
     def so_far():

@@ -103,6 +103,13 @@ def test_a_large_array_is_shared_among_tasks_in_small_segments(spark, tmp_path):
         segments.collect()
 
 
+def test_a_note_longer_than_several_ranges_is_read_whole(spark, tmp_path):
+    (tmp_path / "notes.json").write_text(json.dumps([{}, {"text": "x" * 21_000_000}, {"text": ""}]))
+    notes = Folder(spark, str(tmp_path), needs_ledger=False).parse()["notes"]
+    read = sorted(notes.selectExpr("record_no", "length(text)", "reason").collect())
+    assert read == [(1, None, None), (2, 21_000_000, None), (3, 0, None)]
+
+
 def test_pieces_end_between_characters(spark, tmp_path):
     text = "\ufeffa𠮷é\r\n€€" * 5
     (tmp_path / "readme.txt").write_bytes(text.encode())

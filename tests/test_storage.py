@@ -72,6 +72,7 @@ def test_rows_are_stored_once_and_a_large_batch_reads_little_of_a_large_table(sp
     def keyed(ids):
         return ids.selectExpr("format_string('K%08d', id) AS key", "md5(string(id)) AS value")
 
+    spark = spark.newSession()
     log = AppendLog(spark, str(tmp_path), "key string, value string", by_columns("key"))
     log.append(keyed(spark.range(600_000)))
     rows, everything = (
@@ -87,6 +88,7 @@ def test_rows_are_stored_once_and_a_large_batch_reads_little_of_a_large_table(sp
         found.extend(log.read(near={"key": batch.select("key")}).intersect(batch).collect())
 
     assert bytes_read_by(spark, look_up) < rows / 3 and len(found) == 12
+    assert bytes_read_by(spark, log.read().intersect(batch).collect) > 0.9 * rows
 
 
 def test_small_steps_are_compacted_without_rewriting_a_large_one(spark, tmp_path):
