@@ -47,7 +47,7 @@ class ImpactLists:
         """The `k` highest weighted sums of at least `floor`; of equal ones, the lowest documents.
 
         The search stops only once the threshold is strictly below the kth score, since a document
-        that equals it could still win the tie. To need few rounds, each reads ahead from the best
+        that equals it could still win the tie. To need few passes, each reads ahead from the best
         positions by `growth` times the depth read so far. With 0, it reads one position a list.
         """
         ahead, ends = self._bounds[lists], self._bounds[lists + 1]

@@ -3,7 +3,8 @@
 A record's fingerprint is a hash of the nested field paths at which it has a value, such as
 `messages[].role`. It selects a `Layout`, which declares where the turns are. Sources with
 different layouts can so be read or united into one table and converted row by row, in one pass
-and with column expressions alone.
+and with column expressions alone. Only sources that give one field different types have to be read
+and converted apart, since Spark would read that field as text.
 """
 
 from __future__ import annotations

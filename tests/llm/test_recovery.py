@@ -3,6 +3,7 @@
 import pytest
 
 from remitweave.llm import jobs
+from remitweave.llm.chat import chat_digests
 from tests.llm.corpus import bag
 
 
@@ -20,7 +21,20 @@ def lose_every_other_output(spark, shuffle, size):
         environment.mapOutputTracker().unregisterMapOutput(shuffle, output, holder)
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.simhash_groups, jobs.document_shards])
+def digested_chats(spark, data_dir):
+    return chat_digests(jobs.formatted_chats(spark, data_dir))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.repeated_passages,
+        jobs.simhash_groups,
+        jobs.document_shards,
+        jobs.filter_interactions,
+        digested_chats,
+    ],
+)
 def test_outputs_that_are_made_again_fit_those_that_survived(wide_spark, small_tables, job):
     result = job(wide_spark, small_tables)
     earlier = max(shuffle_sizes(wide_spark), default=-1)
