@@ -25,9 +25,13 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def full_uri(spark: SparkSession, location: str) -> str:
-    """A location as a URI that means the same on every machine."""
+    """A location as a URI that needs neither a default file system nor a mount table."""
     storage, path = _locate(spark, location)
-    return storage.makeQualified(path).toUri().toASCIIString()
+    if not storage.exists(path):
+        raise FileNotFoundError(f"{location} does not exist")
+    is_mounted = storage.getUri().getScheme() == "viewfs"
+    path = storage.resolvePath(path) if is_mounted else storage.makeQualified(path)
+    return path.toUri().toString()
 
 
 def parent_and_name(spark: SparkSession, location: str) -> tuple[str, str]:

@@ -110,6 +110,13 @@ def test_a_note_longer_than_several_ranges_is_read_whole(spark, tmp_path):
     assert read == [(1, None, None), (2, 21_000_000, None), (3, 0, None)]
 
 
+def test_a_folder_behind_a_mount_table_is_reached(spark, tmp_path):
+    (tmp_path / "in é").mkdir()
+    (tmp_path / "in é" / "_a.csv").write_text("abc")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.inbox.link./all", tmp_path.as_uri())
+    assert Tree(spark, "viewfs://inbox/all/in é").walk(spark).collect() == [("_a.csv", 3)]
+
+
 def test_pieces_end_between_characters(spark, tmp_path):
     text = "\ufeffa𠮷é\r\n€€" * 5
     (tmp_path / "readme.txt").write_bytes(text.encode())
