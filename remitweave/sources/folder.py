@@ -71,8 +71,8 @@ class Folder:
         self.catalogue = self._files.select("file_id", path, "length", "kind")
 
         self._work, self._longest = defaultdict(int), defaultdict(int)
-        totals = F.sum(F.col("length") + OPENING_BYTES), F.max("length")
-        for kind, work, longest in self._files.groupBy("kind").agg(*totals).collect():
+        totals = self._files.groupBy("kind").agg(_work(), F.max("length"))
+        for kind, work, longest in totals.collect():
             self._work[kind], self._longest[kind] = work, longest
         if needs_ledger and not {INVOICES.name, PAYMENTS.name} & set(self._work):
             raise FileNotFoundError(f"{folder} holds no invoice or payment CSV files")
@@ -104,8 +104,9 @@ class Folder:
         if not faults:
             return parsed.drop("spoils_file")
 
-        spoilt = stage(parsed.where("spoils_file").select("file_id").distinct())
-        pieces = read_pieces(self._tree, files.join(spoilt, "file_id", "left_semi"), work)
+        ids = parsed.where("spoils_file").select("file_id").distinct()
+        spoilt, (work,) = measured(files.join(ids, "file_id", "left_semi"), _work())
+        pieces = read_pieces(self._tree, spoilt, work)
         verdicts = pieces.selectExpr("*", "0L AS record_no", f"'{uploads.BAD_FILE}' AS reason")
         others = lookup(parsed.drop("spoils_file"), spoilt, "file_id", how="left_anti")
         return others.unionByName(verdicts, allowMissingColumns=True)
@@ -133,6 +134,11 @@ def _parse_segments(segments: DataFrame, feed: Feed, date_formats: Sequence[str]
     )
 
 
+def _work() -> Column:
+    """Aggregate over files: the work of reading them, in bytes."""
+    return F.sum(F.col("length") + OPENING_BYTES)
+
+
 def _describe(root: str) -> dict[str, Column]:
     """A file's `form`, which is the ending of its name, and its `kind`."""
     name, feeds = F.lower("name"), [feed.name for feed in LEDGER_FEEDS]

@@ -144,9 +144,10 @@ class AppendLog:
         name = f"{'step' if first == last else 'compacted'}-{last:09d}-{uuid.uuid4().hex}"
 
         def in_blocks(part: str, schema: str, rows: DataFrame) -> DataFrame:
+            """Write 1,024 rows to a block. The step in the high bits keeps runs apart."""
             number = F.shiftright(F.monotonically_increasing_id(), 10) + (last % 2**19 << 44)
-            writer = rows.withColumn("_block", number).write.options(**_LAYOUT)
-            writer.parquet(f"{self._folder}/{part}{name}")
+            layout, folder = _LAYOUT if self._lookups else {}, f"{self._folder}/{part}{name}"
+            rows.withColumn("_block", number).write.options(**layout).parquet(folder)
             place = {"file": F.hash("_metadata.file_name"), "block": F.col("_block")}
             return self._read(part, [name], schema).withColumns(place)
 
