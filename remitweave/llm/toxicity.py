@@ -8,7 +8,10 @@ takes time linear in the number of terms.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +21,15 @@ from pyspark.sql import functions as F
 
 from remitweave.llm.frames import measures
 from remitweave.llm.training import AdaGrad, Rows, collect_examples, minibatches, sigmoid
-from remitweave.llm.words import Words
+from remitweave.llm.words import Words, cut_at, utf8
 
 BUCKETS = 1 << 20
 # Each word also counts by its beginnings, so that its inflections share what is learned.
 STEM_BYTES = (4, 5, 6, 7)
 THRESHOLD = 0.3
 
+_SLICE_BYTES = 2 << 20
+_SPACE = re.compile(rb"\s")
 _BATCH_ROWS = 64
 _LEAST_STEPS = 400
 # A term is half trusted at this G statistic against the labels, or in this many examples.
@@ -98,7 +103,26 @@ def score_toxicity(
 
 
 def hashed_terms(texts: pa.Array) -> Rows:
-    """The buckets of each text's lower-cased words and of their beginnings."""
+    """The buckets of each text's lower-cased words and of their beginnings.
+
+    The working arrays are many times the size of their text, so a long one is hashed in slices.
+    """
+    return reduce(Rows.united, map(_terms_in, _slices(texts)))
+
+
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts cut at white space. A slice has all the rows; those outside it are empty."""
+    (data, offsets), start = utf8(texts), 0
+    while True:
+        space = _SPACE.search(data, start + _SLICE_BYTES)
+        end = space.start() if space else len(data)
+        yield cut_at(data[start:end], offsets[:-1].clip(start, end) - start)
+        if not space:
+            return
+        start = end
+
+
+def _terms_in(texts: pa.Array) -> Rows:
     words = Words.without_punctuation(pc.utf8_lower(texts))
     owners, hashes = [words.owners], [words.hashes()]
     for size in STEM_BYTES:

@@ -54,6 +54,12 @@ class Rows(NamedTuple):
         """The same rows with some of their features, given one flag for each."""
         return Rows(self.features[kept], np.append(0, np.cumsum(kept))[self.bounds])
 
+    def united(self, other: Rows) -> Rows:
+        """Each row with the features that it has here or in `other`."""
+        numbers = np.arange(len(self.sizes))
+        owners = np.append(self.spread(numbers), other.spread(numbers))
+        return Rows.distinct(owners, np.append(self.features, other.features), len(numbers))
+
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Per row, the sum of one value or vector for each of its features."""
         sums = np.zeros((len(self.bounds) - 1, *values.shape[1:]), values.dtype)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from remitweave.llm import toxicity
 from remitweave.llm.jobs import read_table, toxicity_scores
 from remitweave.llm.toxicity import (
     BUCKETS,
@@ -33,6 +35,26 @@ def test_the_score_sums_over_every_pair_of_terms():
     assert list(model.score(texts)) == pytest.approx(expected, rel=1e-4)
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 7, 200])
+def test_slices_of_any_size_give_the_same_terms(monkeypatch, slice_bytes):
+    texts = pa.array(["", "ÉTÉ 1,250.75\t𠮷𠮷 İi", " ", "x" * 500, "y", prose(1, 300), ""])
+    whole = hashed_terms(texts).to_arrow()
+    monkeypatch.setattr(toxicity, "_SLICE_BYTES", slice_bytes)
+    assert hashed_terms(texts).to_arrow() == whole
+
+
+def test_a_text_of_30_mb_is_read_to_its_last_word_in_little_memory():
+    part = prose(2, 500) + " "
+    texts = pa.array([part * (30_000_000 // len(part)) + "finale"])
+    tracemalloc.start()
+    try:
+        terms, (_, peak) = hashed_terms(texts), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert terms.to_arrow() == hashed_terms(pa.array([part + "finale"])).to_arrow()
+    assert peak < 4 * texts.nbytes
+
+
 def test_pairs_catch_what_single_weights_cannot(spark):
     # Made-up groups and jibes: each jibe offends one group and is harmless about the other.
     draw, rows = random.Random(7), []
