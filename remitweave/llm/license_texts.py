@@ -102,6 +102,9 @@ NEGATIONS = frozenset("not no never neither nor non without".split())
 DENIALS = frozenset("not no never neither nor cannot none nothing".split())
 CONJUNCTIONS = frozenset("and but which while although".split())
 
+# Verbs whose denial reaches across an aside, as in "is not, however, licensed".
+AUXILIARIES = frozenset("is are was were has have had may must shall will".split())
+
 # The only words that a one-line notice may leave out or replace.
 FILLERS = frozenset("the a version international license".split())
 

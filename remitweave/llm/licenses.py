@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 
 from remitweave.llm.frames import measures
 from remitweave.llm.license_texts import (
+    AUXILIARIES,
     CONJUNCTIONS,
     CUES,
     DECISIVE_WORDS,
@@ -43,6 +44,7 @@ _FIXED_PHRASE_WORDS = 3
 # A list number at the start of a line, which is skipped, or else a word or a version number.
 _WORD = re.compile(r"^\W{0,8}\d[.)]\s|([^\W\d_]+(['’][tT]\b)?|\d+(?:\.\d+)*)", re.MULTILINE)
 _CLAUSE_END = re.compile(r"[.,;:!?()]|\n\W*\n|\n\W*[A-Z][a-z]")
+_ASIDE = re.compile(r"\s*(?:,[^.,;:!?()]{1,60},|\([^.;:!?()]{1,60}\))")
 _SPDX_TAG = re.compile(r"SPDX-Licen[sc]e-Identifier:?", re.IGNORECASE)
 _SPDX_ID = re.compile(r"[\s(]*(\w+(?:[.-]\w+)*)\+?(?: +WITH +[\w.-]+)?[ )]*(OR\b|AND\b)?", re.I)
 _RESULT = (
@@ -181,16 +183,20 @@ class _Scanner:
 
 def _words(text: str, start: int, end: int) -> tuple[list[_Word], list[tuple[int, int]]]:
     """The words in a stretch of text, and where each stands."""
-    words, spans, last_end = [], [], start
+    words, spans, last_end, aside_end = [], [], start, start
     while match := _WORD.search(text, start, end):
         start = match.end()
         if tag := _SPDX_TAG.match(text, match.start()):
             found = list(_spdx_words(text, tag))
         else:
             spelling = "not" if match[2] else (match[1] or "").lower().removesuffix(".0")
-            ended = _CLAUSE_END.search(text, last_end, min(match.start() + 2, match.end()))
+            gap = max(last_end, aside_end), min(match.start() + 2, match.end())
+            ended = _CLAUSE_END.search(text, *gap)
             word = _Word(SYNONYMS.get(spelling, spelling), bool(ended) or spelling in CONJUNCTIONS)
             found = [(word, match.span())] if word else []
+            denies_verb = word in DENIALS and (match[2] or not AUXILIARIES.isdisjoint(words[-1:]))
+            if denies_verb and (aside := _ASIDE.match(text, match.end())):
+                aside_end = aside.end()
         for word, span in found:
             words.append(word)
             spans.append(span)

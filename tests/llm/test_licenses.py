@@ -34,6 +34,11 @@ CASES = {
     "It is no longer licensed under the MIT License.": [],
     "It isn't licensed under the MIT License.": [],
     "It is not and has never been\nreleased under the MIT License.": [],
+    "It is not, however, licensed under the MIT License.": [],
+    "It was never (to our knowledge) released under the MIT License.": [],
+    "It isn't, in fact, licensed under the MIT License.": [],
+    "If not, however, it is released under the MIT License.": ["MIT"],
+    "It is not, we admit, finished. Released under the MIT License.": ["MIT"],
     "If not stated otherwise, it is released under the MIT License.": ["MIT"],
     "It has no warranty and is licensed under MIT.": ["MIT"],
     "Licensed under the MIT Media Lab agreement.": [],
