@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,35 +45,36 @@ def audit_trail(valid: DataFrame) -> DataFrame:
     )
 
 
-def case_states(valid: DataFrame) -> DataFrame:
-    """Per `case_key`: its latest decision, who made it and when, and how many there were."""
-    return combine_states(
-        valid.selectExpr(
-            "case_key",
-            "decision AS current_state",
-            "reviewer",
-            "event_time AS decided_at",
-            "event_id AS deciding_event_id",
-            "event_time AS first_decided_at",
-            "1 AS event_count",
-        )
-    )
-
+def case_states(valid: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Per `case_key`: its latest decision, who made it and when, and how many there were.
 
-def combine_states(states: DataFrame) -> DataFrame:
-    """Merge states that sum up different events of a case. Their order does not matter."""
-    latest = F.max(F.struct("decided_at", "deciding_event_id", "current_state", "reviewer"))
+    Events that differ in the `per` columns are summed up apart. Their order does not matter.
+    """
+    decided = F.expr(
+        "struct(event_time AS decided_at, event_id AS deciding_event_id, "
+        "decision AS current_state, reviewer)"
+    )
     return (
-        states.groupBy("case_key")
+        valid.groupBy("case_key", *per)
         .agg(
-            latest.alias("latest"),
-            F.min("first_decided_at").alias("first_decided_at"),
-            F.sum("event_count").alias("event_count"),
+            F.max(decided).alias("latest"),
+            F.min("event_time").alias("first_decided_at"),
+            F.count("*").alias("event_count"),
         )
-        .select("case_key", "latest.*", "first_decided_at", "event_count")
+        .select("case_key", *per, "latest.*", "first_decided_at", "event_count")
     )
 
 
+def states_and_rejects(distinct_events: DataFrame) -> DataFrame:
+    """The `case_states`, and a row for each unusable event, which it holds as `rejected`.
+
+    Both come from a single aggregation, since a stream may have only one.
+    """
+    rejected = F.struct(*distinct_events.columns, _fault().alias("reason"))
+    sorted_out = {"rejected": F.when(_fault().isNotNull(), rejected), "decision": _decision()}
+    return case_states(distinct_events.withColumns(sorted_out), per=["rejected"])
+
+
 def review_queue(cases: DataFrame, valid: DataFrame) -> DataFrame:
     """The doubtful cases that nobody has decided, ranked per currency by the money at stake."""
     needs_a_person = F.col("status").isin(NEEDS_REVIEW, SUSPICIOUS, UNMATCHED)

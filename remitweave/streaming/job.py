@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,3 +67,17 @@ def first_arrivals(stream: DataFrame, columns: Iterable[str]) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
+
+
+def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
+    """One row of a stream for each id, however late its copies come. An aggregation may follow.
+
+    `dropDuplicates` would send all copies of a row to one task, so the tasks that read them first
+    drop those within each Arrow batch.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[id_column].unique(), batch[id_column]))
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])

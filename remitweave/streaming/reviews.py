@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from remitweave.functions.verdicts import case_key
 from remitweave.operators import reviews
 from remitweave.operators.cases import CASE_KEY
-from remitweave.scaling.joins import among
 from remitweave.scaling.scratch import concurrently
 from remitweave.sources.feeds import REVIEW_EVENTS
-from remitweave.sources.stored import DELETED, AppendLog, KeyedTable, by_columns
-from remitweave.streaming.job import StreamJob, first_arrivals
+from remitweave.sources.stored import DELETED, AppendLog, KeyedTable
+from remitweave.streaming.job import StreamJob, once_per_id
 
 REVIEWED_CASES = """invoice_id string, payment_id string, status string, current_state string,
     reviewer string, decided_at timestamp_ntz, event_count bigint"""
 CASE_STATES = """case_key string, current_state string, reviewer string, decided_at timestamp_ntz,
-    first_decided_at timestamp_ntz, event_count bigint, deciding_event_id bigint"""
+    first_decided_at timestamp_ntz, event_count bigint"""
 
 _QUARANTINE = f"{REVIEW_EVENTS.schema}, reason string"
 
@@ -64,19 +63,18 @@ class ReviewDesk:
 
 
 def review_states(events: DataFrame, store: str) -> StreamJob:
-    """Keep the current state of every case that has a valid event, in whatever order they come."""
+    """Keep the current state of every case that has a valid event, in whatever order they come.
+
+    The cases live in Spark's keyed state, which hands over the new state of just those that a batch
+    changes. So the stored table is only written to, and a batch costs the same however many cases
+    came before.
+    """
     quarantine = AppendLog(events.sparkSession, f"{store}/quarantine", _QUARANTINE)
-    lookups = by_columns("case_key")
-    table = KeyedTable(events.sparkSession, f"{store}/states", CASE_STATES, ["case_key"], lookups)
+    table = KeyedTable(events.sparkSession, f"{store}/states", CASE_STATES, ["case_key"])
 
     def upsert(batch: DataFrame, step: int) -> None:
-        quarantine.append(reviews.invalid_events(batch), step)
-        news = reviews.case_states(reviews.valid_events(batch))
-        stored = table.read(before=step, near={"case_key": batch.select("case_key")})
-        before = among(stored, batch, "case_key")
-        table.merge(reviews.combine_states(news.unionByName(before)), step)
-
-    def result() -> DataFrame:
-        return table.read().drop("deciding_event_id")
+        quarantine.append(batch.where(F.isnotnull("rejected")).select("rejected.*"), step)
+        table.merge(batch.where(F.isnull("rejected")), step)
 
-    return StreamJob(first_arrivals(events, REVIEW_EVENTS.values), store, upsert, result)
+    distinct = once_per_id(events.select(*REVIEW_EVENTS.values), "event_id")
+    return StreamJob(reviews.states_and_rejects(distinct), store, upsert, table.read)

@@ -7,14 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from remitweave.operators.reviews import invalid_events
 from remitweave.plans import live
 from remitweave.plans.reconciliation import report_upsert
 from remitweave.sources import stored
-from remitweave.sources.feeds import PAYMENTS
+from remitweave.sources.feeds import PAYMENTS, REVIEW_EVENTS
 from remitweave.sources.filesystem import create_marker
 from remitweave.streaming.live_report import LiveReport
 from remitweave.streaming.payments import CASE_LOG, payment_intake
-from remitweave.streaming.reviews import ReviewDesk
+from remitweave.streaming.reviews import ReviewDesk, review_states
 from tests import awkward
 from tests.support import (
     assert_same_rows,
@@ -154,6 +155,26 @@ def test_one_run_can_take_the_files_in_several_batches(spark, tmp_path):
     assert len(list(tmp_path.glob("store/payments/changes/step-*"))) == 3
 
 
+def test_review_states_follow_redelivered_events_without_reading_their_table(
+    spark, tmp_path, monkeypatch
+):
+    events = awkward.tables(seed=4)["review_events"]
+    for rows in (events[::2], events[::-1] + events[:1] * 30_000):
+        data_dir = write_tables(tmp_path / "data", {"review_events": rows})
+    job = review_states(REVIEW_EVENTS.read_stream(spark, data_dir, 1), str(tmp_path / "store"))
+    with monkeypatch.context() as patched:
+        patched.delattr(stored.AppendLog, "read_runs")
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+
+    assert_same_rows(job.result(), by_sql("stream_review_state", data_dir))
+    quarantine = spark.read.parquet(f"{tmp_path}/store/quarantine/step-*").drop("_block")
+    assert_same_rows(quarantine, invalid_events(frame(spark, "review_events", events)))
+    steps = [step for batch in query.recentProgress for step in batch.stateOperators]
+    shuffled_copies = sum(step.customMetrics.get("numDroppedDuplicateRows", 0) for step in steps)
+    assert 0 < shuffled_copies < len(events)
+
+
 @pytest.mark.parametrize("large_share", [2, 0], ids=["affected records", "all records"])
 def test_each_kind_of_news_changes_exactly_the_records_it_should(spark, tmp_path, large_share):
     def number(n):
