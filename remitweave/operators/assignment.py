@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from remitweave.functions.names import vendor_token
 from remitweave.operators.queues import plan, walk
-from remitweave.scaling.joins import lookup
+from remitweave.scaling.joins import lookup, stage_with_hot_keys
 from remitweave.scaling.ordered import number_rows
 from remitweave.scaling.scratch import stage
 
@@ -48,7 +48,7 @@ def assign_orphans(
     )
     found = []
     while True:
-        rows = _in_two_sided_pools(stage(waiting))
+        rows = _in_two_sided_pools(waiting)
         is_crowded = F.col("pool_size") > rows_per_task
         found.append(_walked(rows.where(~is_crowded), ["pool"], last_gap=F.lit(None).cast("int")))
         crowded = rows.where(is_crowded).drop("pool_size")
@@ -75,11 +75,12 @@ def _queued(rows: DataFrame, is_payment: bool, id_column: str, name: str, date:
 
 
 def _in_two_sided_pools(rows: DataFrame) -> DataFrame:
+    rows, crowded = stage_with_hot_keys(rows, "pool")
     pools = rows.groupBy("pool").agg(
         F.count("*").alias("pool_size"), F.count_if("is_payment").alias("payments")
     )
     two_sided = pools.where("0 < payments AND payments < pool_size").drop("payments")
-    return stage(lookup(rows, two_sided, "pool", how="inner"))
+    return stage(lookup(rows, two_sided, "pool", spread_by="seq", hot_keys=crowded, how="inner"))
 
 
 def _walked(rows: DataFrame, per: list[str], last_gap: Column) -> DataFrame:

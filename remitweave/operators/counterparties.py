@@ -11,7 +11,7 @@ from remitweave.operators.linking import invoice_mentions
 from remitweave.operators.notes import LOOSE_SCOPE, in_scope, vendor_tokens
 from remitweave.rules import Rules
 from remitweave.scaling.components import connected_components
-from remitweave.scaling.joins import find_hot_keys, lookup, tiled_join
+from remitweave.scaling.joins import find_hot_keys, lookup, stage_with_hot_keys, tiled_join
 from remitweave.scaling.misspellings import similar_words
 from remitweave.scaling.near_duplicates import similar_texts
 from remitweave.scaling.scratch import stage
@@ -32,9 +32,11 @@ def alias_groups(linked: DataFrame, tie_above: float = 0.8) -> DataFrame:
     pairs = stage(name_pairs(linked))
     ties = pairs.where(F.col("similarity") > tie_above).select("vendor", "payer_name")
     tied = connected_components(ties).toDF("name", "group_name")
+    tied, giants = stage_with_hot_keys(tied, "group_name")
     sizes = tied.groupBy("group_name").agg(F.count("*").alias("group_size"))
+    sized = lookup(tied, sizes, "group_name", spread_by="name", hot_keys=giants)
     names = pairs.select(F.explode(F.array("vendor", "payer_name")).alias("name")).distinct()
-    return names.join(lookup(tied, sizes, "group_name"), "name", "left").select(
+    return names.join(sized, "name", "left").select(
         "name",
         F.coalesce("group_name", "name").alias("group_name"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -58,15 +60,16 @@ def remittance_clusters(invoices: DataFrame, payments: DataFrame, rules: Rules)
     tied = connected_components(ties).toDF("invoice_id", "component")
 
     anchored = bundles.groupBy("invoice_id").count()
-    members = stage(
+    members = (
         invoices.join(tied, "invoice_id", "left")
         .join(anchored, "invoice_id", "left")
         .select("invoice_id", F.coalesce("component", "invoice_id").alias("cluster_id"), "count")
     )
+    members, giants = stage_with_hot_keys(members, "cluster_id")
     clusters = members.groupBy("cluster_id").agg(
         F.count("*").alias("invoice_count"), F.zeroifnull(F.sum("count")).alias("payment_count")
     )
-    return lookup(members, clusters, "cluster_id").select(
+    return lookup(members, clusters, "cluster_id", spread_by="invoice_id", hot_keys=giants).select(
         "invoice_id", "cluster_id", "invoice_count", "payment_count"
     )
 

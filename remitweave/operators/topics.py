@@ -14,7 +14,7 @@ from remitweave.functions.identifiers import with_bare_invoice_ids
 from remitweave.functions.keywords import keyword_status
 from remitweave.functions.text import all_matches, jvm_regex, matches
 from remitweave.rules import Rules
-from remitweave.scaling.joins import lookup, spread_out
+from remitweave.scaling.joins import lookup, spread_out, stage_with_hot_keys
 from remitweave.scaling.ordered import number_rows
 from remitweave.scaling.scratch import stage
 
@@ -31,10 +31,10 @@ def assign_topics(notes: DataFrame, rules: Rules, min_notes: int = 3) -> DataFra
     has_words = matches("text", _WORD)
     uncovered = stage(spread_out(notes.select("seq", "text").where(undecided & has_words)))
     plain = uncovered.withColumn("text", with_bare_invoice_ids("text", rules.id_digits))
-    sentences = stage(_phrasings(plain, min_notes))
+    sentences, common = stage_with_hot_keys(_phrasings(plain, min_notes), "phrasing")
     recurring = sentences.groupBy("phrasing").count().where(F.col("count") >= min_notes)
     leading = (
-        lookup(sentences, recurring, "phrasing", how="left_semi")
+        lookup(sentences, recurring, "phrasing", spread_by="seq", hot_keys=common, how="left_semi")
         .groupBy("seq")
         .agg(F.min_by("phrasing", "sentence_no").alias("phrasing"))
     )
@@ -63,7 +63,8 @@ def _phrasings(notes: DataFrame, min_uses: int) -> DataFrame:
     words = sentences.select(
         "seq", "sentence_no", F.posexplode(all_matches("text", _WORD)).alias("place", "written")
     ).withColumn("word", F.when(~matches("written", r"\d"), F.lower("written")))
-    marked = lookup(words, _wording(words, min_uses), "word", spread_by="seq")
+    words, common = stage_with_hot_keys(words, "word")
+    marked = lookup(words, _wording(words, min_uses), "word", spread_by="seq", hot_keys=common)
     shown = F.when(F.col("is_wording"), F.col("word")).otherwise(BLANK).alias("shown")
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("place", shown)))["shown"], " ")
     return (

@@ -2,7 +2,8 @@
 
 Every node joins the member of its neighbourhood that has the lowest hash. That removes a fixed
 share of the nodes on average, be the graph a long chain or one huge star, so the passes are
-logarithmic in number and each is cheaper than the last.
+logarithmic in number and each is cheaper than the last. The joins on a hub or on a giant component
+are salted.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitweave.scaling.joins import lookup
-from remitweave.scaling.scratch import stage
+from remitweave.scaling.joins import find_hot_keys, lookup, stage_with_hot_keys
+from remitweave.scaling.scratch import measured
 
 # A graph with no more edges than this is finished by one task in about a second.
 SMALL_GRAPH = 200_000
@@ -26,31 +27,36 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> Da
     `edges` has two columns of strings or of longs, without nulls. Direction, repeats and loops do
     not matter.
     """
-    members = stage(_representatives(edges.toDF("a", "b"), small_graph, level=0))
+    members = _representatives(edges.toDF("a", "b"), small_graph, level=0)
+    members, giants = stage_with_hot_keys(members, "representative")
     smallest = members.groupBy("representative").agg(F.min("node").alias("component"))
-    return lookup(members, smallest, "representative").select("node", "component")
+    named = lookup(members, smallest, "representative", spread_by="node", hot_keys=giants)
+    return named.select("node", "component")
 
 
 def _representatives(edges: DataFrame, small_graph: int, level: int) -> DataFrame:
     """Each `node` with a `representative` that it shares with exactly its component."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    edges = stage(ordered.where("a != b").distinct())
-    if edges.count() <= small_graph:
+    edges, (count,) = measured(ordered.where("a != b").distinct(), F.count("*"))
+    if count <= small_graph:
         kind = edges.schema["a"].dataType.simpleString()
         return edges.repartition(1).mapInArrow(_union_find, f"node {kind}, representative {kind}")
 
     ends = F.array("a", "b")
-    leaders = stage(
+    leaders = (
         edges.select(F.explode(ends).alias("node"), "a", "b")
         .select("node", F.explode(ends).alias("near"))
         .groupBy("node")
         .agg(F.min_by("near", F.struct(F.xxhash64(F.lit(level), "near"), "near")).alias("leader"))
     )
-    for end in ("a", "b"):
-        edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), end)
-    contracted = edges.selectExpr("a_leader AS a", "b_leader AS b")
+    leaders, popular = stage_with_hot_keys(leaders, "leader")
+    led = edges
+    for end, other in (("a", "b"), ("b", "a")):
+        hubs = find_hot_keys(edges, end, most_rows=count)
+        led = lookup(led, leaders.toDF(end, f"{end}_leader"), end, spread_by=other, hot_keys=hubs)
+    contracted = led.selectExpr("a_leader AS a", "b_leader AS b")
     above = _representatives(contracted, small_graph, level + 1).toDF("leader", "representative")
-    return lookup(leaders, above, "leader").select(
+    return lookup(leaders, above, "leader", spread_by="node", hot_keys=popular).select(
         "node", F.coalesce("representative", "leader").alias("representative")
     )
 

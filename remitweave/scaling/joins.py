@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitweave.scaling.scratch import materialize
+from remitweave.scaling.scratch import materialize, measured
 
 TILE_ROWS = 500
 HOT_KEY_ROWS = 10_000
@@ -92,6 +92,12 @@ def find_hot_keys(
     return {value: math.ceil(salts * count / hot_rows) for value, count in hot.items()}
 
 
+def stage_with_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, dict[str, int]]:
+    """Stage rows and `find_hot_keys` in them. The write counts them, so few are never sampled."""
+    staged, (count,) = measured(rows, F.count(key))
+    return staged, find_hot_keys(staged, key, most_rows=count)
+
+
 def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `others`, however often."""
     keyed = rows.where(F.isnotnull(key))
