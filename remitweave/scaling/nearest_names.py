@@ -1,13 +1,17 @@
 """For each payer, the few vendors of its group that are most like it, without listing all pairs.
 
 In a crowded group, a payer who has a vendor's very name meets only the names one letter away, and
-one who misspells it only the names that hold one of its rarest grams. The other payers meet their
-whole group, cut into tiles. Within a tile, a cheap upper bound on the similarity is worked out for
-all vendors at once, and they are measured from the highest bound down until none can compete.
-Nothing that could compete is left out.
+one who misspells it only the names that hold one of its rarest grams. A stranger goes through the
+crowd in growing waves. It carries its best score so far into every later tile, as the bar to
+reach. Payers of other groups meet their whole group.
+
+Names meet in tiles. Within a tile, a cheap upper bound on the similarity is worked out for all
+vendors at once, and they are measured from the highest bound down until none can compete. Nothing
+that could compete is left out.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +20,8 @@ from pyspark.sql import functions as F
 
 from remitweave.functions.names import gestalt_ratio
 from remitweave.functions.text import all_matches
-from remitweave.scaling.joins import cut_into_tiles, find_hot_keys, lookup, spread_out
-from remitweave.scaling.scratch import materialize
+from remitweave.scaling.joins import cut_into_tiles, find_hot_keys, lookup, spread_out, tiled_join
+from remitweave.scaling.scratch import materialize, measured, stage
 
 _WORD_BITS = 64
 _FEW_VENDORS = 20
@@ -27,6 +31,8 @@ _GRAM = "(?s).{4}"
 _SCOUTED_GRAMS = 2
 _RARE_SHARE = 0.1
 _WHOLE_GROUP = 0
+_FIRST_WAVE = 400
+_WAVE_GROWTH = 10.0
 _FOUND = "array<struct<payer: int, vendor: int, similarity: double>>"
 
 
@@ -43,15 +49,52 @@ def nearest_names(
     crowded = sizes.where(F.col("group_size") > _CROWD)
     if crowded.isEmpty():
         return _compare_in_tiles(payers, vendors, keys, margin)
-    sides = _split_crowds(materialize(payers), vendors, vendors.join(crowded, keys), keys, margin)
-    return _compare_in_tiles(*sides, [*keys, "variant"], margin).drop("variant").distinct()
+
+    crowd, others = vendors.join(crowded, keys), vendors.join(crowded, keys, "left_anti")
+    asking, filed = _split_crowds(materialize(payers), crowd, keys, margin)
+    filed = filed.unionByName(others.withColumn("variant", F.lit(_WHOLE_GROUP)))
+    found = _compare_in_tiles(asking, filed, [*keys, "variant"], margin).drop("variant")
+    unplaced = asking.where(F.col("variant") == _WHOLE_GROUP).drop("variant")
+    strangers, (count,) = measured(unplaced.join(crowded, keys, "left_semi"), F.count("*"))
+    if count:
+        found = found.unionByName(_search_in_waves(strangers, crowd, keys, margin))
+    return found.distinct()
+
+
+def _search_in_waves(
+    payers: DataFrame, crowd: DataFrame, keys: list[str], margin: float
+) -> DataFrame:
+    """Exactly the pairs within the margin, for payers that nothing ties to a few vendors.
+
+    Each wave is a random part of the group, a fixed multiple of all before it. So about equally few
+    of its vendors reach the bar so far, and the names that are measured grow with the number of
+    waves rather than of tiles.
+    """
+    asker = [*keys, "payer_name"]
+    place = F.pmod(F.xxhash64("vendor"), "group_size") + 0.5
+    wave = F.ceil(F.log(_WAVE_GROWTH, F.greatest(place / _FIRST_WAVE, F.lit(1))))
+    crowd, (last_wave,) = measured(crowd.withColumn("wave", wave).drop("group_size"), F.max("wave"))
+
+    asking, found = stage(payers.select(asker).distinct().withColumn("bar", F.lit(0.0))), []
+    for number in range(last_wave + 1):
+        vendors = crowd.where(F.col("wave") == number).drop("wave")
+        met = stage(_compare_in_tiles(asking, vendors, keys, margin))
+        raised = met.where("sets_the_bar").select(*asker, F.col("similarity") - margin)
+        asking = stage(asking.union(raised).groupBy(asker).agg(F.max("bar").alias("bar")))
+        found.append(met)
+    contenders = reduce(DataFrame.union, found).join(asking, asker).where("similarity >= bar")
+    return tiled_join(payers, stage(contenders.drop("bar")), asker)
 
 
 def _split_crowds(
-    payers: DataFrame, vendors: DataFrame, crowd: DataFrame, keys: list[str], margin: float
+    payers: DataFrame, crowd: DataFrame, keys: list[str], margin: float
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides with the finer key `variant`, on which all pairs that matter still meet."""
+    """Both sides with the finer key `variant`, on which all pairs that matter still meet.
+
+    A payer that cannot be narrowed down like this asks for the whole group.
+    """
     name, whole_group = F.col("name"), F.lit(_WHOLE_GROUP).cast("long")
+    vendors = crowd.drop("group_size")
     places = F.sequence(F.lit(1), F.length(name) + 1)
     variants = F.transform(places, lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1)))
     crowd = crowd.withColumn("name", F.lower("vendor"))
@@ -67,10 +110,8 @@ def _split_crowds(
     asking = asking.join(telling, [*keys, "payer_name"], "left")
     asked_under = F.coalesce(F.when(settled, variants), "telling", F.array(whole_group))
     filed = crowd.select(*vendors.columns, F.explode(F.concat(variants, grams)).alias("variant"))
-    return (
-        materialize(asking.select(*payers.columns, F.explode(asked_under).alias("variant"))),
-        filed.unionByName(vendors.withColumn("variant", whole_group)),
-    )
+    asking = asking.select(*payers.columns, F.explode(asked_under).alias("variant"))
+    return materialize(asking), filed
 
 
 def _telling_grams(
@@ -119,6 +160,8 @@ def _in_group(grams: Column, keys: list[str]) -> Column:
 def _compare_in_tiles(
     payers: DataFrame, vendors: DataFrame, keys: list[str], margin: float
 ) -> DataFrame:
+    """The pairs that reach the bar that their own tile sets, and the payer's `bar` if any."""
+    payers = payers if "bar" in payers.columns else payers.withColumn("bar", F.lit(0.0))
     payers, vendors, tile = cut_into_tiles(payers, vendors, keys)
 
     def gathered(rows: DataFrame, name: str) -> DataFrame:
@@ -133,25 +176,30 @@ def _compare_in_tiles(
         return found.withField("payer", payer).withField("vendor", vendor)
 
     found = F.arrow_udf(search, _FOUND)(
-        "payers.payer_name", "vendors.vendor", "vendors.sets_the_bar"
+        "payers.payer_name", "payers.bar", "vendors.vendor", "vendors.sets_the_bar"
     )
     return (
         gathered(payers, "payers")
         .join(gathered(vendors, "vendors").hint("merge"), tile)
         .select(*keys, F.inline(F.transform(found, rows_of)))
         .select(*keys, "payer.*", "vendor.*", "similarity")
+        .drop("bar")
     )
 
 
 def _contenders(
-    payers: list[str], vendors: list[str], sets_the_bar: list[bool], margin: float
+    payers: list[str],
+    bars: list[float],
+    vendors: list[str],
+    sets_the_bar: list[bool],
+    margin: float,
 ) -> list[dict]:
     vendors = [vendor.lower() for vendor in vendors]
     bounds = SimilarityBounds(vendors) if len(vendors) > _FEW_VENDORS else None
 
-    def shortlist(payer: str) -> list[tuple[int, float]]:
+    def shortlist(payer: str, bar: float) -> list[tuple[int, float]]:
         at_most = bounds.against(payer) if bounds else np.ones(len(vendors))
-        bar, scores = 0.0, []
+        scores = []
         for at in np.argsort(-at_most).tolist():
             if at_most[at] < bar:
                 break
@@ -160,7 +208,7 @@ def _contenders(
                 bar = max(bar, score - margin)
         return [(at, score) for at, score in scores if score >= bar]
 
-    shortlists = {payer: shortlist(payer.lower()) for payer in set(payers)}
+    shortlists = {payer: shortlist(payer.lower(), bar) for payer, bar in set(zip(payers, bars))}
     return [
         {"payer": place, "vendor": at, "similarity": score}
         for place, payer in enumerate(payers)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitweave import Ledger
+from remitweave.functions.names import gestalt_ratio
 from remitweave.operators import exploratory
 from remitweave.plans.reconciliation import reconcile_report
 from remitweave.scaling import joins, nearest_names, scratch
@@ -174,6 +175,50 @@ def test_misspelt_payers_meet_few_of_the_vendors_under_their_first_word(spark, m
     assert sum(meetings) < 10 * len(names)
 
 
+def test_strangers_carry_their_bar_from_tile_to_tile_and_lose_no_vendor(spark, monkeypatch):
+    draw, from_scratch = random.Random(8), spark.sparkContext.accumulator(0)
+
+    def count_fresh_starts(payers, bars, vendors, *rest, search=nearest_names._contenders):
+        from_scratch.add(bars.count(0) * len(vendors))
+        return search(payers, bars, vendors, *rest)
+
+    monkeypatch.setattr(nearest_names, "_contenders", count_fresh_starts)
+
+    def name():
+        letters = draw.choice(["abcdefgh ", "abcdÉİ𠮷"])
+        return "Grupo " + "".join(draw.choices(letters, k=draw.choice([5, 9, 20, 45, 70])))
+
+    vendors = {name(): draw.random() < 0.7 for _ in range(1500)}
+    payers = [name() for _ in range(40)]
+    found = nearest_names.nearest_names(
+        spark.createDataFrame(
+            [("grupo", payer, amount) for payer in payers for amount in (1, 2)],
+            ["token", "payer_name", "amount"],
+        ),
+        spark.createDataFrame(
+            [("grupo", *vendor) for vendor in vendors.items()], ["token", "vendor", "sets_the_bar"]
+        ),
+        ["token"],
+        margin=0.03,
+    )
+    wanted = set()
+    for payer in payers:
+        scores = {vendor: gestalt_ratio(vendor.lower(), payer.lower()) for vendor in vendors}
+        bar = max(score for vendor, score in scores.items() if vendors[vendor]) - 0.03
+        close = [scored for scored in scores.items() if scored[1] >= bar]
+        wanted |= {(payer, amount, *scored) for scored in close for amount in (1, 2)}
+    pairs = set(found.select("payer_name", "amount", "vendor", "similarity").collect())
+    assert wanted <= pairs and len(pairs) < 1.5 * len(wanted)
+    assert 0 < from_scratch.value < 0.5 * len(payers) * len(vendors)
+
+
+def test_a_giant_component_around_one_hub_is_spread_over_tasks(wide_spark):
+    star = wide_spark.range(1, 40_001).selectExpr("id", "0L AS hub")
+    members = connected_components(star, small_graph=1000)
+    assert members.groupBy("component").count().collect() == [(0, 40_001)]
+    assert largest_task_share(members) < 0.25
+
+
 def test_report_plan_has_no_nested_loop_row_udf_or_single_partition(wide_spark, small_tables):
     plan = executed_plan(Ledger.read(wide_spark, small_tables).records)
     for unwanted in ("Cartesian", "NestedLoop", "BatchEvalPython", "Broadcast", "SinglePartition"):
