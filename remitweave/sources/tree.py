@@ -3,16 +3,21 @@
 Spark's own readers keep the list of all files in one process, and skip names that begin with `_`
 or `.`. Here every file is a row. Each level of the tree is listed by one job, in which the folders
 of that level are shared among tasks.
+
+On a mounted disk, links are followed. One that leads nowhere, or back to a folder above it, is
+listed as an empty file, so that it is reported and nothing is read over and over.
 """
 
 from __future__ import annotations
 
 import math
+import os
 import posixpath
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
+from pathlib import PurePosixPath
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -31,6 +36,10 @@ _FOLDERS_PER_TASK = 500
 _ENTRIES_PER_BATCH = 10_000
 _ENTRIES = pa.schema({"name": pa.string(), "length": pa.int64(), "is_folder": pa.bool_()})
 
+# A byte of a name that is not UTF-8 travels through Spark as a private-use character.
+_AS_TEXT = {0xDC00 + byte: 0x10FE00 + byte for byte in range(0x80, 0x100)}
+_AS_ON_DISK = {stand_in: escape for escape, stand_in in _AS_TEXT.items()}
+
 
 class Tree:
     """A folder that all executors can reach. Raises FileNotFoundError if it is none.
@@ -43,6 +52,7 @@ class Tree:
         uri = folder if storage else full_uri(spark, folder)
         self.location = (uri if storage else unquote(uri)).rstrip("/")
         self._storage, self._root = (storage, folder) if storage else _reach(uri)
+        self._is_mounted = isinstance(self._storage, fs.LocalFileSystem)
         if self._storage.get_file_info(self._root).type != fs.FileType.Directory:
             raise FileNotFoundError(f"{folder} is not a folder")
 
@@ -65,22 +75,46 @@ class Tree:
         """
         rows = (row for batch in batches for row in batch.to_pylist())
         for (name, length), own in groupby(rows, itemgetter("name", "length")):
-            path = posixpath.join(self._root, name)
-            with self._storage.open_input_file(path) if length else pa.BufferReader(b"") as file:
+            with self._open(name) if length else pa.BufferReader(b"") as file:
                 if file.size() != length:
                     raise OSError(f"{name} changed while it was being read")
                 yield from ((file, row) for row in own)
 
+    def _open(self, name: str) -> pa.NativeFile:
+        if self._is_mounted:
+            return pa.OSFile(self._on_disk(name))
+        return self._storage.open_input_file(posixpath.join(self._root, name))
+
     def _list(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (name for batch in batches for name in batch["name"].to_pylist()):
-            path = posixpath.join(self._root, folder).rstrip("/") or "/"
-            entries = self._storage.get_file_info(fs.FileSelector(path))
-            columns = [
-                [posixpath.join(folder, entry.base_name) for entry in entries],
-                [entry.size or 0 for entry in entries],
-                [entry.type == fs.FileType.Directory for entry in entries],
-            ]
-            yield from pa.table(columns, schema=_ENTRIES).to_batches(_ENTRIES_PER_BATCH)
+        inside = self._mounted_entries if self._is_mounted else self._stored_entries
+        folders = (name for batch in batches for name in batch["name"].to_pylist())
+        entries = (
+            (posixpath.join(folder, name), length, is_folder)
+            for folder in folders
+            for name, length, is_folder in inside(folder)
+        )
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=_ENTRIES)
+
+    def _stored_entries(self, folder: str) -> Iterator[tuple[str, int, bool]]:
+        path = posixpath.join(self._root, folder).rstrip("/") or "/"
+        for entry in self._storage.get_file_info(fs.FileSelector(path)):
+            yield entry.base_name, entry.size or 0, entry.type == fs.FileType.Directory
+
+    def _mounted_entries(self, folder: str) -> Iterator[tuple[str, int, bool]]:
+        """Arrow's listing would skip broken links, and hold all of a folder's entries at once."""
+        way_here = (folder, *map(str, PurePosixPath(folder).parents))
+        above = {os.path.realpath(self._on_disk(step)) for step in way_here}
+        with os.scandir(self._on_disk(folder)) as entries:
+            for entry in entries:
+                length = os.path.getsize(entry) if os.path.isfile(entry) else 0
+                is_folder = os.path.isdir(entry) and os.path.realpath(entry) not in above
+                name = entry.name.decode(errors="surrogateescape").translate(_AS_TEXT)
+                yield name, length, is_folder
+
+    def _on_disk(self, name: str) -> bytes:
+        path = posixpath.join(self._root, name.translate(_AS_ON_DISK))
+        return path.encode(errors="surrogateescape")
 
 
 def _reach(uri: str) -> tuple[fs.FileSystem, str]:

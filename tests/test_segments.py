@@ -1,6 +1,7 @@
 """Cutting files anywhere changes no record. The contents are made up, many broken on purpose."""
 
 import json
+import os
 import random
 
 import pyarrow as pa
@@ -117,6 +118,27 @@ def test_a_folder_behind_a_mount_table_is_reached(spark, tmp_path):
     assert Tree(spark, "viewfs://inbox/all/in é").walk(spark).collect() == [("_a.csv", 3)]
 
 
+def test_links_are_followed_but_never_in_a_circle(spark, tmp_path):
+    for name, other in ("ab", "ba"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / other).symlink_to(tmp_path / other)
+    (tmp_path / "a" / "file").write_text("abc")
+    (tmp_path / "itself").symlink_to("itself")
+    (tmp_path / "top").symlink_to(".")
+    listed = dict(Tree(spark, str(tmp_path)).walk(spark).collect())
+    assert listed == {"a/file": 3, "b/a/file": 3, "a/b/a": 0, "b/a/b": 0, "itself": 0, "top": 0}
+
+
+def test_a_broken_link_is_set_aside_and_a_name_in_another_encoding_is_read(spark, tmp_path):
+    march = tmp_path / os.fsdecode("notes-märz".encode("latin-1"))
+    march.mkdir()
+    (march / f"{march.name}.json").write_text('[{"text": "paid"}]')
+    (tmp_path / "notes-april.json").symlink_to("gone")
+    notes = Folder(spark, str(tmp_path), needs_ledger=False).parse()["notes"]
+    read = sorted(notes.select("file_id", "text", "reason").collect())
+    assert read == [(1, None, "bad_file"), (2, "paid", None)]
+
+
 def test_pieces_end_between_characters(spark, tmp_path):
     text = "\ufeffa𠮷é\r\n€€" * 5
     (tmp_path / "readme.txt").write_bytes(text.encode())
