@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -110,6 +111,18 @@ def test_one_language_or_none(spark, lang, expected):
     assert identified.select("lang_pred", "score").first() == expected
 
 
+def test_a_text_of_thirty_megabytes_is_hashed_whole_in_bounded_memory():
+    part = speech("aa", 1, 2000) + " "
+    texts = pa.array([part * (30_000_000 // len(part.encode())) + "quixotic"])
+    tracemalloc.start()
+    try:
+        ngrams, (_, peak) = hashed_ngrams(texts), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ngrams.to_arrow() == hashed_ngrams(pa.array([part * 2 + "quixotic"])).to_arrow()
+    assert peak < 10 * texts.nbytes
+
+
 def test_the_sample_keeps_to_both_bounds(spark):
     labelled = documents(spark, [(prose(n, 50), "aa") for n in range(60)], ["text", "label"])
     rows, labels = collect_examples(labelled, hashed_ngrams, max_examples=10, max_features=10**6)
