@@ -12,7 +12,8 @@ A window of mostly placeholders is vague: with other values it fits any list or
 only where it continues a passage that other windows have tied to the question.
 
 Wording that many different questions share, such as an instruction, is a stock phrase. It is no
-evidence of any one of them, and it does not pair a document with them.
+evidence of any one of them, and it does not pair a document with them. Wording that only a few
+share is no evidence either if it is as short as an instruction. A longer one is a reading passage.
 """
 
 from __future__ import annotations
@@ -68,6 +69,8 @@ class Matching:
         consistency: and this share of the slots that recur must be filled as they were before.
         stock_count: a window of more templates than this is a stock phrase. Of a question's other
             words, a match must cover `passage` or the share `coverage`; if it has none, all words.
+        longest_instruction: up to so many words that a question shares with any other template
+            count as a stock phrase too, if that leaves it `shortest_item` words of its own.
     """
 
     window: int = 8
@@ -76,6 +79,7 @@ class Matching:
     coverage: float = 0.6
     consistency: float = 0.75
     stock_count: int = 16
+    longest_instruction: int = 50
     short_items_count: bool = False
 
     @property
@@ -213,21 +217,26 @@ def _with_stock_phrases(asked: DataFrame, matching: Matching) -> DataFrame:
     Of a family's first item, all windows lead that are no stock phrase, and at least the rarest.
     """
     holders = [F.count_distinct(name).alias(f"{name}_count") for name in ("item_key", "family")]
-    crowded = asked.where("NOT vague").groupBy("key").agg(*holders)
-    crowded = stage(crowded.where(F.col("item_key_count") > matching.stock_count))
-    if crowded.isEmpty():
+    is_crowded = F.zeroifnull("item_key_count") > matching.stock_count
+    is_stock, is_shared = (F.zeroifnull("family_count") > n for n in (matching.stock_count, 1))
+    common = asked.where("NOT vague").groupBy("key").agg(*holders)
+    common = stage(common.where(is_crowded | is_shared))
+    if common.isEmpty():
         none = "CAST(array() AS array<long>) AS stock"
         return asked.selectExpr("*", "true AS leads", none, "words AS own_words")
 
-    rated = lookup(asked, crowded, "key")
-    is_stock = F.zeroifnull("family_count") > matching.stock_count
+    rated = lookup(asked, common, "key")
     spanned = F.sequence("start", F.array_max("places"))
-    stock_words = F.array_distinct(F.flatten(F.collect_list(F.when(is_stock, spanned))))
+    in_stock, in_shared = (
+        F.array_distinct(F.flatten(F.collect_list(F.when(chosen, spanned))))
+        for chosen in (is_stock, is_shared)
+    )
+    longest = F.least(F.lit(matching.longest_instruction), F.max("words") - matching.shortest_item)
+    stock_words = F.when(F.size(in_shared) <= longest, in_shared).otherwise(in_stock)
     rarity = F.struct("vague", F.zeroifnull("family_count"), "reading", "key")
     items = rated.groupBy("item_key").agg(
         stock_words.alias("stock_words"), F.min(rarity)["key"].alias("rarest")
     )
-    is_crowded = F.isnotnull("item_key_count")
     for_family = is_crowded & F.col("first") & (~is_stock | (F.col("key") == F.col("rarest")))
     added = {
         "leads": ~is_crowded | for_family,

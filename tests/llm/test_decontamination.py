@@ -113,6 +113,17 @@ def test_a_stock_phrase_makes_no_pairs_and_is_no_evidence(wide_spark):
     assert bag(pairs) == bag([(202, 101, False), *((*pair, True) for pair in held)])
 
 
+def test_of_what_few_items_share_an_instruction_is_no_evidence_but_a_passage_is(spark):
+    instruction, passage, stem = prose("instruction", 17), prose("passage", 80), prose("stem", 25)
+    items = [(n, f"{instruction} topic{n} {prose(n, 9)}") for n in (1, 2)]
+    items += [(n, f"{passage} topic{n} {prose(n, 9)}") for n in (3, 4, 5)]
+    items += [(6, f"{stem} more"), (7, f"{stem} less")]
+    cases = {instruction: 0, items[0][1]: 1, passage: 3, stem: 2}
+    docs = documents(spark, enumerate(f"{prose(-1, 20)} {text}" for text in cases))
+    found = contamination_report(docs, documents(spark, items, ITEMS))
+    assert bag(found["doc_id", "n_items"]) == bag(enumerate(cases.values()))
+
+
 def test_an_item_made_only_of_stock_phrases_must_be_there_whole(spark):
     preamble = prose("preamble", 17)
     items = [(0, preamble), *((n, f"{preamble} topic{n} {prose(n, 9)}") for n in range(1, 30))]
