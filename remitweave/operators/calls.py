@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import json
 import multiprocessing
+import os
 import signal
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from multiprocessing.connection import Connection
 from typing import NamedTuple
 
@@ -37,9 +39,9 @@ class Caller:
     """A `with` block in which a task makes its calls.
 
     A thread cannot be stopped, so calls that hang would pile up in threads. The rewriter runs in a
-    forked process instead, which is ended with its connections when a call takes too long. So a
-    task never has more than one call in flight, and leaves none behind. Whatever the rewriter keeps
-    in memory lasts from call to call until then.
+    forked process instead. When a call takes too long, that is ended with its connections and the
+    programs that it started. So a task never has more than one call in flight, and leaves none
+    behind. Whatever the rewriter keeps in memory lasts from call to call until then.
     """
 
     def __init__(self, rewriter: Rewriter, timeout: float):
@@ -70,11 +72,13 @@ class Caller:
         self._line, far_end = forking.Pipe()
         self._process = forking.Process(target=self._answer_calls, args=[far_end])
         self._process.start()
+        os.setpgid(self._process.pid, self._process.pid)
         far_end.close()
 
     def _end_process(self) -> None:
         if self._process is not None:
-            self._process.kill()
+            with suppress(ProcessLookupError, PermissionError):
+                os.killpg(self._process.pid, signal.SIGKILL)
             self._process.join()
             self._line.close()
             self._process = None

@@ -3,6 +3,8 @@
 import io
 import json
 import os
+import select
+import subprocess
 import time
 import urllib.error
 from functools import partial
@@ -125,6 +127,20 @@ def test_a_rewriter_keeps_its_state_between_calls_and_a_crash_fails_only_one():
     assert [bool(error) for _, error in outcomes] == [False, False, True, False]
 
 
+def test_a_timeout_also_ends_the_programs_that_the_rewriter_started():
+    reading, writing = os.pipe()
+
+    def run_program(requests):
+        subprocess.run(["sh", "-c", "echo started; sleep 60"], stdout=writing)
+
+    with Caller(run_program, timeout=3) as caller, open(reading, "rb", buffering=0) as output:
+        assert caller.ask([REQUEST]).error == "TimeoutError"
+        os.close(writing)
+        assert output.readline() == b"started\n"
+        # A pipe ends only when no process is left that could write to it.
+        assert select.select([output], [], [], 20)[0] and output.read() == b""
+
+
 def test_cases_that_arrive_in_another_order_are_sent_under_the_same_keys(wide_spark):
     def tell_key(call):
         return [(request["key"], call.idempotency_key) for request in call]
