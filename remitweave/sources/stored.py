@@ -209,9 +209,10 @@ class KeyedTable:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         self._changes.append(rows.withColumns({DELETED: deleted, "step": F.lit(step)}), step)
 
-    def written_in(self, step: int) -> DataFrame:
-        """The rows that one step inserted or replaced."""
-        return _live(self._changes.read_steps([step]))
+    def written_in(self, step: int, deleted_too: bool = False) -> DataFrame:
+        """The rows that one step inserted or replaced, and on request those that it `deleted`."""
+        rows = self._changes.read_steps([step])
+        return rows if deleted_too else _live(rows)
 
     def read(self, before: int | None = None, near: Near | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given step. `near` as in `AppendLog`."""

@@ -122,6 +122,15 @@ class LiveReport:
         """Every record with what the given delivery did to it."""
         return compare_reports(self.records(before=delivery), self.records(before=delivery + 1))
 
+    def revisions(self, delivery: int) -> DataFrame:
+        """The `changes` without the unchanged records, for a system that follows the report.
+
+        The old versions are found by the index, so the work grows with the delivery's effect.
+        """
+        touched = self._report.written_in(delivery, deleted_too=True)
+        old = self._records_of(*map(touched.select, RECORD_KEY), before=delivery)
+        return compare_reports(old, self._report.written_in(delivery))
+
     def quarantine(self) -> dict[str, DataFrame]:
         """Per feed, the rows that are set aside for their id, with the `reason`."""
         return {
@@ -183,13 +192,18 @@ class LiveReport:
         new_invoices = self._invoices.written_in(delivery)
         invoice_ids = affected.select("invoice_id").union(new_invoices.select("invoice_id"))
         orphan_ids = moved.selectExpr("payment_id AS orphan_payment_id")
-        stored, fresh = concurrently(
+        stale, fresh = concurrently(
             self._spark,
-            partial(self._report.read, delivery, dict(zip(RECORD_KEY, (invoice_ids, orphan_ids)))),
+            partial(self._records_of, invoice_ids, orphan_ids, before=delivery),
             partial(self._fresh_records, affected, moved),
         )
-        stale = among(stored, invoice_ids, "invoice_id")
-        return stale.unionByName(among(stored, orphan_ids, "orphan_payment_id")), fresh
+        return stale, fresh
+
+    def _records_of(self, invoice_ids: DataFrame, orphan_ids: DataFrame, before: int) -> DataFrame:
+        """The records of these invoices and orphan payments, as they were before a delivery."""
+        stored = self._report.read(before, dict(zip(RECORD_KEY, (invoice_ids, orphan_ids))))
+        of_invoices = among(stored, invoice_ids, "invoice_id")
+        return of_invoices.unionByName(among(stored, orphan_ids, "orphan_payment_id"))
 
     def _moved_payments(self, delivery: int) -> DataFrame:
         """The payments that may come, go or change invoice: new ones, or quoting a new invoice."""

@@ -229,6 +229,10 @@ def test_each_kind_of_news_changes_exactly_the_records_it_should(spark, tmp_path
         "early": "delete",
     }
     assert {row.change_type for row in report.changes(2).collect()} == {"unchanged"}
+    revised = [row.asDict() for row in changes.values() if row.change_type != "unchanged"]
+    assert_same_rows(report.revisions(1), revised)
+    assert report.revisions(2).isEmpty()
+    assert {row.change_type for row in report.revisions(0).collect()} == {"insert"}
     data_dir = write_tables(write_tables(tmp_path / "data", first), second)
     assert_same_rows(report.records(), by_sql("reconcile_report", data_dir))
 
@@ -250,6 +254,8 @@ def test_a_small_delivery_reads_few_stored_rows_and_gives_the_whole_report(
     with monkeypatch.context() as patched:
         patched.setattr(stored.AppendLog, "read_runs", note_what_is_read)
         report.merge(1, *(frame(spark, name, rows[-1:]) for name, rows in tables.items()))
+        revised = collected(report.revisions(1))
+    assert_same_rows(report.changes(1).where("change_type != 'unchanged'"), revised)
     for table in ("invoices", "payments", "report"):
         assert f"{tmp_path}/{table}/changes" not in read_whole
     assert_same_rows(report.records(), by_sql("reconcile_report", medium_tables))
