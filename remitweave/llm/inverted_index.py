@@ -2,14 +2,16 @@
 
 A term is a run of ASCII letters, digits and any non-ASCII characters, with A-Z in lower case. A
 segment covers a bounded run of documents, so even a term that every document holds has only short
-lists. Lists store counts rather than scores, and stay valid when the scoring changes.
+lists. Lists store counts rather than scores, so they stay valid when the scoring changes or when
+further documents are indexed beside them.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -74,9 +76,14 @@ def build_index(
     return open_index(docs.sparkSession, folder)
 
 
-def open_index(spark: SparkSession, folder: str) -> InvertedIndex:
-    """The index that `build_index` wrote to a folder."""
-    lists = spark.read.schema(from_arrow_schema(_LISTS)).parquet(folder)
+def open_index(spark: SparkSession, folder: str, *others: str) -> InvertedIndex:
+    """What `build_index` wrote to these folders. It ranks as one index of all their documents."""
+
+    def renumbered(place: int, path: str) -> DataFrame:
+        own = spark.read.schema(from_arrow_schema(_LISTS)).parquet(path)
+        return own.withColumn("segment", F.col("segment") * (1 + len(others)) + place)
+
+    lists = reduce(DataFrame.union, starmap(renumbered, enumerate((folder, *others))))
     totals = (F.zeroifnull(F.sum(name)) for name in ("holders", "occurrences"))
     return InvertedIndex(lists, *lists.where(F.col("term") == EVERY_DOCUMENT).agg(*totals).first())
 
