@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
+from time import monotonic
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -23,7 +24,7 @@ from remitweave.functions.verdicts import case_key
 from remitweave.operators.calls import Call, Caller, Rewriter
 from remitweave.scaling.joins import lookup, not_among, spread_out
 from remitweave.scaling.ordered import number_rows
-from remitweave.scaling.scratch import materialize, stage
+from remitweave.scaling.scratch import materialize, measured, stage
 from remitweave.sources.feeds import REWRITE_REPLIES
 from remitweave.sources.stored import AppendLog
 
@@ -38,17 +39,22 @@ class CallLimits:
         batch_size: the most requests in one call.
         timeout: the seconds after which a call is broken off and counts as failed.
         parallel_calls: the most calls in flight at once; by default one per core of the cluster.
-        calls_per_save: about how many calls each task makes before a resumable run saves.
+        calls_per_save: about how many calls each task makes before a resumable run saves. By
+            default as many as take about a minute, and at least ten.
     """
 
     batch_size: int = 100
     timeout: float = 30.0
     parallel_calls: int | None = None
-    calls_per_save: int = 10
+    calls_per_save: int | None = None
 
 
 DEFAULT_LIMITS = CallLimits()
 
+_SECONDS_PER_SAVE = 60
+_LEAST_CALLS_PER_SAVE = 10
+_MOST_GROWTH = 8
+
 _OUTCOMES = pa.schema(
     {"case_id": pa.string(), "wording": pa.string(), "error": pa.string(), "cases": pa.int64()}
 )
@@ -215,20 +221,24 @@ def resume_rewording(
     sets, so a stop wastes the calls of at most one.
     """
     spark = cases.sparkSession
-    keyed = materialize(cases.withColumns({"case_key": case_key(), "case_id": _case_id()}))
+    keyed = stage(cases.withColumns({"case_key": case_key(), "case_id": _case_id()}))
     stored = AppendLog(spark, f"{store}/stored", REWRITE_REPLIES.schema)
     requested = AppendLog(spark, f"{store}/requested", "case_id string, wording string")
     stored.append(valid_replies(received).join(stored.read(), "seq", "left_anti"))
 
     calls = limits.parallel_calls or spark.sparkContext.defaultParallelism
-    size = calls * limits.calls_per_save * limits.batch_size
+    limits = replace(limits, parallel_calls=calls)
     waiting = not_among(not_among(keyed, stored.read(), "case_key"), requested.read(), "case_id")
+    requests = rewrite_requests(waiting, "case_id").select("case_id", *REQUEST_FIELDS)
+    waiting, (count,) = measured(requests, F.count("*"))
     # Sorted by `place`, so that an instalment reads only its own part of the files.
     waiting = stage(number_rows(waiting, "place", order=["case_id"]).sortWithinPartitions("place"))
+    # Whole calls are dealt to the tasks, so a call is the same wherever the instalments are cut.
+    task = F.expr(f"int((place - 1) div {limits.batch_size:d} % {calls:d})")
     failures = []
-    for first in range(1, waiting.count() + 1, size):
-        due = waiting.where(F.col("place").between(first, first + size - 1))
-        outcomes = _call_in_batches(due, rewriter, replace(limits, parallel_calls=calls))
+    for first, last in _instalments(count, limits):
+        due = waiting.where(F.col("place").between(first, last)).repartitionById(calls, task)
+        outcomes = _send(due.drop("place"), rewriter, limits)
         requested.append(_answers(outcomes))
         failures.append(_failures(outcomes))
     _warn_of_failures(failures)
@@ -244,16 +254,36 @@ def resume_rewording(
     )
 
 
+def _instalments(count: int, limits: CallLimits) -> Iterator[tuple[int, int]]:
+    """The first and last place of each instalment, sized by how long the one before it took.
+
+    A save costs several Spark jobs however little it holds. At a fixed size those would take
+    nearly all the time of a run with a fast rewriter.
+    """
+    done, calls = 0, limits.calls_per_save or _LEAST_CALLS_PER_SAVE
+    while done < count:
+        last, began = done + calls * limits.parallel_calls * limits.batch_size, monotonic()
+        yield done + 1, last
+        done = last
+        if not limits.calls_per_save:
+            took = max(monotonic() - began, _SECONDS_PER_SAVE / _MOST_GROWTH)
+            calls = max(int(calls * _SECONDS_PER_SAVE / took), _LEAST_CALLS_PER_SAVE)
+
+
 def _case_id() -> Column:
     """Unlike the key, this differs between a payment and an unpaid invoice with the same id."""
     return F.concat(F.when(F.isnull("payment_id"), "invoice ").otherwise("payment "), case_key())
 
 
 def _call_in_batches(cases: DataFrame, rewriter: Rewriter, limits: CallLimits) -> DataFrame:
-    """Stored rows: one per answered case, and one with the `error` and `cases` per failed batch."""
     requests = rewrite_requests(cases).select(_case_id().alias("case_id"), *REQUEST_FIELDS)
     if limits.parallel_calls:
         requests = requests.repartition(limits.parallel_calls, "case_id")
+    return _send(requests, rewriter, limits)
+
+
+def _send(requests: DataFrame, rewriter: Rewriter, limits: CallLimits) -> DataFrame:
+    """Stored rows: one per answered case, and one with the `error` and `cases` per failed batch."""
 
     def answer(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with Caller(rewriter, limits.timeout) as caller:

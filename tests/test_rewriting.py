@@ -8,12 +8,14 @@ import subprocess
 import time
 import urllib.error
 from functools import partial
+from itertools import count as counting
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from remitweave import MissingColumnsError
+from remitweave.operators import rewriting
 from remitweave.operators.calls import Caller
 from remitweave.operators.fact_check import check_wordings
 from remitweave.operators.rewriting import (
@@ -274,6 +276,24 @@ def test_a_stopped_job_repeats_one_instalment_and_a_rehearsal_blocks_nothing(
     assert finished.where("origin = 'requested' AND ai_explanation = 'Real.'").count() == waiting
 
 
+def test_a_fast_rewriter_gets_the_same_calls_in_fewer_instalments(spark, tmp_path, monkeypatch):
+    cases, no_replies = numbered_cases(spark, 150), frame(spark, "rewrite_replies", [])
+
+    def rewriter(call):
+        return [(request["key"], call.idempotency_key) for request in call]
+
+    def run(seconds):
+        monkeypatch.setattr(rewriting, "monotonic", counting(0, seconds).__next__, raising=False)
+        store, limits = tmp_path / str(seconds), CallLimits(batch_size=2, parallel_calls=2)
+        rows = collected(resume_rewording(cases, no_replies, rewriter, str(store), limits))
+        return rows, len(list(store.glob("requested/step-*")))
+
+    (fast, few_saves), (slow, many_saves) = run(seconds=1), run(seconds=300)
+    assert (few_saves, many_saves) == (2, 4)
+    assert [row["origin"] for row in fast] == ["requested"] * 150
+    assert_same_rows(fast, slow)
+
+
 def test_a_payment_and_an_unpaid_invoice_with_one_id_get_their_own_answers(spark, cases, tmp_path):
     rows = [("A", "X", "Matched", "Rule.", None), ("X", None, "Unmatched", "Rule.", None)]
     twins = spark.createDataFrame(rows, cases.schema)
