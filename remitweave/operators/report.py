@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitweave.functions.numbers import round_to_hundredths
+from remitweave.scaling.joins import lookup
 
 RECORD_KEY = ("invoice_id", "orphan_payment_id")
 RECORD_VALUES = (
@@ -76,23 +77,23 @@ def with_record_key(published: DataFrame) -> DataFrame:
     return published.withColumn("orphan_payment_id", orphan_payment_id).select(*RECORD_COLUMNS)
 
 
-def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each record of either report with its `change_type`, `old_status` and new values."""
-
-    def keyed(report: DataFrame, name: str) -> DataFrame:
-        return report.select(
-            F.struct(*RECORD_KEY).alias("key"), F.struct(*RECORD_VALUES).alias(name)
-        )
+def compare_reports(old: DataFrame, new: DataFrame, deleted: str | None = None) -> DataFrame:
+    """Each record of either report with its `change_type`, `old_status` and new values.
 
+    If `new` marks the records that are gone in a column `deleted`, it may leave out the unchanged.
+    """
+    key, values = F.struct(*RECORD_KEY).alias("key"), F.struct(*RECORD_VALUES)
+    is_gone = F.col(deleted) if deleted else F.lit(False)
+    listed = new.select(key, values.alias("new"), is_gone.alias("is_gone"))
+    both = lookup(old.select(key, values.alias("old")), listed, "key", how="full")
+    if deleted:
+        standing = "CASE WHEN is_gone IS NULL THEN old WHEN NOT is_gone THEN new END"
+        both = both.withColumn("new", F.expr(standing))
     change_type = (
         F.when(F.isnull("old"), "insert")
         .when(F.isnull("new"), "delete")
         .when(F.col("old") == F.col("new"), "unchanged")
         .otherwise("update")
     )
-    return (
-        keyed(old, "old")
-        .join(keyed(new, "new"), "key", "full")
-        .withColumns({"change_type": change_type, "old_status": F.col("old.status")})
-        .select("key.*", "change_type", "old_status", "new.*")
-    )
+    compared = both.withColumns({"change_type": change_type, "old_status": F.col("old.status")})
+    return compared.select("key.*", "change_type", "old_status", "new.*")

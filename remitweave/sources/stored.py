@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from remitweave.scaling.joins import among
+from remitweave.scaling.joins import among, lookup
 from remitweave.scaling.scratch import measured
 from remitweave.sources.filesystem import count_names, create_marker, list_names
 
@@ -156,8 +156,8 @@ class AppendLog:
         rows = rows.sortWithinPartitions(*self._lookups.values()) if self._lookups else rows
         written, (count,) = measured(rows, F.count("*"), store=partial(in_blocks, "", self._schema))
         if not (is_plain := not self._lookups or count < _LEAST_INDEXED_ROWS):
-            keys = F.array_compact(F.array(*(_key(*lookup) for lookup in self._lookups.items())))
-            entries = written.select(F.explode(keys).alias("key"), "file", "block")
+            keys = F.array(*(_key(name, value) for name, value in self._lookups.items()))
+            entries = written.select(F.explode(keys).alias("key"), "file", "block").dropna()
             index = in_blocks("index/", _INDEX, entries.sort("key", "block"))
             ends = "array(struct(min(key) key, -1 side), struct(max(key) key, 1 side)) AS ends"
             fences = index.groupBy("file", "block").agg(F.expr(ends))
@@ -224,7 +224,8 @@ class KeyedTable:
         changes = self._changes.read_runs(runs[1:], blocks)
         if len(runs) > 2:
             changes = self._newest(changes)
-        untouched = base.select("*", self._key).join(changes.select(self._key), "_key", "left_anti")
+        keyed, changed = base.select("*", self._key), changes.select(self._key)
+        untouched = lookup(keyed, changed, "_key", how="left_anti")
         return untouched.drop("_key").unionByName(_live(changes))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
@@ -237,8 +238,8 @@ def by_columns(*names: str) -> dict[str, Column]:
     return {name: F.col(name) for name in names}
 
 
-def _key(lookup: str, value: Column) -> Column:
-    return F.concat(F.lit(f"{lookup}="), value).alias("key")
+def _key(name: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{name}="), value).alias("key")
 
 
 def _in_blocks(places: DataFrame) -> str:

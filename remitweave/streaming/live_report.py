@@ -39,7 +39,7 @@ class LiveReport:
     stop at any point leaves the complete old report, and merging again finishes the work.
 
     A delivery that makes up `large_share` of the stored rows would touch nearly all of their
-    blocks. Then every record is recomputed, which is less work and gives the same report.
+    blocks. Then the affected records are found by scanning, which is less work than the index.
     """
 
     def __init__(
@@ -109,7 +109,7 @@ class LiveReport:
         if not merged:
             revisions = self._all_records()
         elif is_large:
-            revisions = _revisions(self._report.read(), self._all_records())
+            revisions = _revisions(*self._stale_and_fresh_by_scan(delivery))
         else:
             revisions = _revisions(*self._stale_and_fresh(delivery))
         self._report.merge(revisions, delivery)
@@ -120,7 +120,8 @@ class LiveReport:
 
     def changes(self, delivery: int) -> DataFrame:
         """Every record with what the given delivery did to it."""
-        return compare_reports(self.records(before=delivery), self.records(before=delivery + 1))
+        touched = self._report.written_in(delivery, deleted_too=True)
+        return compare_reports(self.records(before=delivery), touched, DELETED)
 
     def revisions(self, delivery: int) -> DataFrame:
         """The `changes` without the unchanged records, for a system that follows the report.
@@ -167,16 +168,7 @@ class LiveReport:
         self._policies.merge(changes, delivery)
 
     def _all_records(self) -> DataFrame:
-        def current(name: str, table: KeyedTable) -> DataFrame:
-            """Several joins read a feed, so its steps are laid over each other only once."""
-            rows = _accepted(table.read())
-            return self._work.stage(name, rows) if len(table.steps()) > 1 else rows
-
-        invoices, payments = concurrently(
-            self._spark,
-            partial(current, "invoices", self._invoices),
-            partial(current, "payments", self._payments),
-        )
+        invoices, payments = _accepted(self._invoices.read()), _accepted(self._payments.read())
         routes, noted = concurrently(
             self._spark,
             lambda: linking.route_payments(payments, invoices, self._payments.versions()),
@@ -199,20 +191,54 @@ class LiveReport:
         )
         return stale, fresh
 
+    def _stale_and_fresh_by_scan(self, delivery: int) -> tuple[DataFrame, DataFrame]:
+        """The same without the index: all records but those of the invoices that are unaffected."""
+        stage = self._work.stage
+
+        def affected_ids() -> DataFrame:
+            moved = self._moved_payments(delivery, by_index=False).drop("payment_id")
+            affected = self._affected_invoices(delivery, stage("moved", moved), by_index=False)
+            return stage("affected", affected.select("invoice_id"))
+
+        # Several joins read a feed, so its steps are laid over each other only once.
+        invoices, payments, affected = concurrently(
+            self._spark,
+            lambda: stage("invoices", _accepted(self._invoices.read())),
+            lambda: stage("payments", _accepted(self._payments.read())),
+            affected_ids,
+        )
+        others = stage("others", not_among(invoices.select("invoice_id"), affected, "invoice_id"))
+        outside = partial(lookup, table=others, key="invoice_id", how="left_anti")
+
+        def routes() -> linking.Routes:
+            routed, busy_ids = linking.route_payments(payments, invoices, self._payments.versions())
+            own = outside(routed, spread_by="seq", hot_keys=busy_ids)
+            return linking.Routes(stage("routed", own), busy_ids)
+
+        def noted() -> NoteChoices:
+            own = stage("unsettled", among(invoices, affected, "invoice_id"))
+            return self._choose_notes(own, self._notes.read(), self._policies.read())
+
+        cases = linking.assemble_cases(*concurrently(self._spark, routes, noted), self._rules)
+        return outside(self._report.read(), spread_by="orphan_payment_id"), roll_up(cases)
+
     def _records_of(self, invoice_ids: DataFrame, orphan_ids: DataFrame, before: int) -> DataFrame:
         """The records of these invoices and orphan payments, as they were before a delivery."""
         stored = self._report.read(before, dict(zip(RECORD_KEY, (invoice_ids, orphan_ids))))
         of_invoices = among(stored, invoice_ids, "invoice_id")
         return of_invoices.unionByName(among(stored, orphan_ids, "orphan_payment_id"))
 
-    def _moved_payments(self, delivery: int) -> DataFrame:
+    def _moved_payments(self, delivery: int, by_index: bool = True) -> DataFrame:
         """The payments that may come, go or change invoice: new ones, or quoting a new invoice."""
         quotes = _quotes_of(self._invoices.written_in(delivery))
-        quoting_new = among_any(self._payments.read(near=quotes), quotes, spread_by="seq")
+        stored = self._payments.read(near=quotes if by_index else None)
+        quoting_new = among_any(stored, quotes, spread_by="seq")
         moved = self._payments.written_in(delivery).unionByName(quoting_new)
         return moved.select("payment_id", "quoted_invoice_id", "quoted_po")
 
-    def _affected_invoices(self, delivery: int, moved: DataFrame) -> DataFrame:
+    def _affected_invoices(
+        self, delivery: int, moved: DataFrame, by_index: bool = True
+    ) -> DataFrame:
         """The accepted invoices that are new, that a moved payment quotes or a new note fits."""
         new_ids = self._invoices.written_in(delivery).select("invoice_id")
         targets = self._notes.written_in(delivery).select("target")
@@ -221,7 +247,7 @@ class LiveReport:
             "po_number": moved.select("quoted_po").union(targets),
             "token": self._policies.written_in(delivery).dropna(subset="seq").select("token"),
         }
-        invoices = _accepted(self._invoices.read(near=wanted))
+        invoices = _accepted(self._invoices.read(near=wanted if by_index else None))
         with_token = invoices.withColumn("token", vendor_token("vendor"))
         return among_any(with_token, wanted, spread_by="seq").drop("token")
 

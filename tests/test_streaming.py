@@ -13,6 +13,7 @@ from remitweave.plans.reconciliation import report_upsert
 from remitweave.sources import stored
 from remitweave.sources.feeds import PAYMENTS, REVIEW_EVENTS
 from remitweave.sources.filesystem import create_marker
+from remitweave.streaming import live_report
 from remitweave.streaming.live_report import LiveReport
 from remitweave.streaming.payments import CASE_LOG, payment_intake
 from remitweave.streaming.reviews import ReviewDesk, review_states
@@ -261,6 +262,24 @@ def test_a_small_delivery_reads_few_stored_rows_and_gives_the_whole_report(
     assert_same_rows(report.records(), by_sql("reconcile_report", medium_tables))
 
 
+def test_a_large_delivery_recomputes_only_the_records_it_can_affect(spark, tmp_path, monkeypatch):
+    invoices = frame(spark, "invoices", [invoice(f"INV-{n:08d}") for n in range(20)])
+    payments = frame(spark, "payments", [payment(f"P{n}", f"INV-{n:08d}") for n in range(5)])
+    no_notes, rolled_up = frame(spark, "notes", []), []
+
+    def count_cases(cases, roll_up=live_report.roll_up):
+        rolled_up.append(cases.count())
+        return roll_up(cases)
+
+    report = LiveReport(spark, str(tmp_path))
+    report.merge(0, invoices, payments.limit(0), no_notes)
+    monkeypatch.setattr(live_report, "roll_up", count_cases)
+    report.merge(1, invoices.limit(0), payments, no_notes)
+    assert rolled_up == [5]
+    kinds = dict(report.changes(1).groupBy("change_type").count().collect())
+    assert kinds == {"update": 5, "unchanged": 15}
+
+
 def test_upsert_lists_the_difference_between_the_two_reports(spark, awkward_tables, tmp_path):
     def early(table, column):
         return [r for r in read_table(awkward_tables, table) if f"{r[column] or 9}" < "2025-10-01"]
