@@ -128,6 +128,24 @@ def test_payments_that_quote_both_id_and_po_are_not_paired_when_repeats_do_not_c
     assert amounts == {("P", 100): 1000, ("A", 100): 1, ("A", 7): 1}
 
 
+def test_only_candidates_that_lack_a_field_are_shuffled_by_po_number(spark, monkeypatch):
+    joined = []
+
+    def count_rows(left, *others, **options):
+        joined.append(left.count())
+        return tiled_join(left, *others, **options)
+
+    monkeypatch.setattr(exploratory, "tiled_join", count_rows)
+    monkeypatch.setattr(exploratory, "find_hot_keys", lambda *_: {"INV-0001": 500})
+    invoices = [invoice(f"INV-000{n}", po_number=f"PO-000{n}") for n in (1, 2)]
+    payments = [payment(f"P{n}", "INV-0001") for n in range(50)] + [payment("B", "PO-0002")]
+    ledger = ledger_of(spark, [*invoices, invoice("INV-0003")], payments)
+    rows = exploratory.payment_candidates(ledger.invoices, ledger.payments, ledger.rules, False)
+    expected = [*(("INV-0001", f"P{n}") for n in range(50)), ("INV-0002", "B"), ("INV-0003", None)]
+    assert Counter((row.invoice_id, row.payment_id) for row in rows.collect()) == Counter(expected)
+    assert joined == [1]
+
+
 @pytest.fixture
 def meetings(monkeypatch):
     """How many pairs of names meet in each pass of a search."""
